@@ -1,0 +1,43 @@
+"""Literals, identifiers and small expression idioms."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A dollar sign is escaped so that text is never taken for a ${variable}.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def literal(text: str) -> str:
+    """Any text as a string literal."""
+    return f"'{text.translate(_ESCAPES)}'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """An array of string literals, typed even when empty."""
+    return f"cast(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
+def one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether the value is exactly one of the texts."""
+    return f"{value} IN ({', '.join(map(literal, texts)) or 'NULL'})"
+
+
+def quoted(name: str) -> str:
+    """A column or table name as an identifier, whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def once(value: str) -> str:
+    """A select item that later filters read instead of evaluating its expression again.
+
+    Catalyst pushes a filter below a projection by pasting the projected expression into it, once
+    per mention. It cannot push one below a generator. A select may hold one such item.
+    """
+    return f"explode(array({value}))"
+
+
+def exprs(texts: Iterable[str]) -> list[Column]:
+    """Expression texts as columns, for methods such as `agg` that take no text."""
+    return [F.expr(text) for text in texts]
