@@ -14,6 +14,11 @@ def literal(text: str) -> str:
     return f"'{text.translate(_ESCAPES)}'"
 
 
+def double(number: float) -> str:
+    """A finite number as a double literal, to the last digit."""
+    return f"{float(number)!r}D"
+
+
 def text_array(texts: Iterable[str]) -> str:
     """An array of string literals, typed even when empty."""
     return f"cast(array({', '.join(map(literal, texts))}) AS array<string>)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions.means import growth
-from panelmart.functions.sql import exprs, once, text_array
+from panelmart.functions.sql import double, exprs, once, text_array
 from panelmart.operators.cells import keep_indicators, to_points, to_series, year_array
 from panelmart.scratch import materialize, materialize_with
 from panelmart.study import BY_AREA, DECADE, PANEL_YEARS, STUDY_INDICATORS, year_columns
@@ -60,7 +60,7 @@ def impute(
 
 
 def _matrix(values: np.ndarray) -> str:
-    return "array(" + ", ".join(f"array({', '.join(f'{value!r}D' for value in row)})" for row in values.tolist()) + ")"
+    return "array(" + ", ".join(f"array({', '.join(map(double, row))})" for row in values) + ")"
 
 
 def _ordinary(change: str) -> str:

@@ -8,14 +8,21 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.errors import LayoutError
 from panelmart.functions.means import array_median, clipped
-from panelmart.functions.sql import exprs, literal, text_array
-from panelmart.operators.cells import keep_indicators, labelled, to_observations, to_series, year_array
-from panelmart.scratch import materialize_with
+from panelmart.functions.sql import double, text_array
+from panelmart.models.scaling import standardize
+from panelmart.operators.cells import (
+    distinct_values,
+    greatest_per_indicator,
+    keep_indicators,
+    labelled,
+    to_observations,
+    to_points,
+    to_series,
+)
 from panelmart.study import BY_AREA, DECADE, LIFE_TOTAL
 
 IS_HELD_OUT = "(right(country_code, 1) IN ('0', '1'))"
@@ -25,38 +32,6 @@ _MAX_CLASSES = 100
 _MAX_SCORE = 4
 
 
-def _side_by_side(rows: DataFrame, keys: Sequence[str], value: str, indicators: dict[str, str]) -> DataFrame:
-    """One row per keys, with each indicator's greatest value in a column of its own."""
-    columns = [f"max(if(indicator_name = {literal(name)}, {value}, NULL)) AS {column}" for column, name in indicators.items()]
-    return rows.groupBy(*keys).agg(*exprs([*columns, f"{IS_HELD_OUT} AS held_out"]))
-
-
-def _prepare(rows: DataFrame, features: Sequence[str], is_training: str) -> tuple[DataFrame, int]:
-    """Materialize the rows with a vector of their features' z-scores, and count those that train.
-
-    The scores rest on the training rows alone. A missing or constant feature scores 0.
-    """
-    known = {name: f"if({is_training}, {name}, NULL)" for name in features}
-    rows, seen = materialize_with(
-        rows,
-        f"count_if({is_training}) AS n",
-        *(f"avg({value}) AS mean_{name}" for name, value in known.items()),
-        *(f"if(min({value}) < max({value}), stddev_pop({value}), NULL) AS std_{name}" for name, value in known.items()),
-    )
-
-    def score(name: str) -> str:
-        mean, std = seen[f"mean_{name}"], seen[f"std_{name}"]
-        scaled = f"coalesce(({name} - {mean!r}D) / {std!r}D, 0D)" if std else "0D"
-        return clipped(scaled, _MAX_SCORE)
-
-    scores = F.expr(f"array({', '.join(map(score, features)) or '0D'})")
-    return rows.withColumn("features", array_to_vector(scores)), seen["n"]
-
-
-def _feature_columns(indicators: Sequence[str]) -> dict[str, str]:
-    return {f"x{place}": name for place, name in enumerate(indicators)}
-
-
 def regress_indicator(panel: DataFrame, predictors: Sequence[str], target: str = LIFE_TOTAL) -> DataFrame:
     """A linear estimate of the target for every country and year that has all the predictors.
 
@@ -69,13 +44,13 @@ def regress_indicator(panel: DataFrame, predictors: Sequence[str], target: str =
     values = to_observations(series.repartition("country_code"), BY_AREA)
     years = _side_by_side(values, ["country_code", "obs_year"], "obs_value", features | {"actual": target})
     is_training = "actual IS NOT NULL AND NOT held_out"
-    rows, n_training = _prepare(labelled(years, ["country_code", *features]), list(features), is_training)
+    rows, n_training = _with_scores(labelled(years, ["country_code", *features]), list(features), is_training)
+    predicted = "double(NULL)"
     if n_training:
-        learner = LinearRegression(labelCol="actual", predictionCol="predicted", solver="normal", regParam=1e-6)
-        rows = learner.fit(rows.where(is_training)).transform(rows)
-    else:
-        rows = rows.withColumn("predicted", F.lit(None).cast("double"))
-    return rows.select("country_code", "obs_year", "held_out", "actual", "predicted")
+        learner = LinearRegression(solver="normal", regParam=1e-6)
+        model = learner.fit(_examples(rows.where(is_training), "actual"))
+        predicted = _linear(model.coefficients.toArray(), model.intercept)
+    return rows.selectExpr("country_code", "obs_year", "held_out", "actual", f"{predicted} AS predicted")
 
 
 def classify_income(panel: DataFrame, countries: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -86,26 +61,46 @@ def classify_income(panel: DataFrame, countries: DataFrame, predictors: Sequence
     """
     features = _feature_columns(predictors)
     series = to_series(keep_indicators(panel, predictors), BY_AREA, DECADE)
-    medians = series.selectExpr(*BY_AREA, f"{array_median(f'array_compact({year_array(DECADE)})')} AS typical")
-    described = _side_by_side(medians, ["country_code"], "typical", features)
-    listed = described.where(f"coalesce({', '.join([*features, 'NULL'])}) IS NOT NULL").join(
-        countries.select("country_code", "income_group"), "country_code"
-    )
+    medians = to_points(series, BY_AREA, DECADE).where("size(amounts) > 0")
+    described = _side_by_side(medians, ["country_code"], array_median("amounts"), features)
+    listed = described.join(countries.select("country_code", "income_group"), "country_code")
     is_training = "income_group IS NOT NULL AND NOT held_out"
-    rows, _ = _prepare(listed, list(features), is_training)
-    groups = _classes(rows.where(is_training), F.col("income_group"))
+    rows, _ = _with_scores(listed, list(features), is_training)
+    groups = distinct_values(rows.where(is_training), "income_group", _MAX_CLASSES)
+    best = "0"
     if len(groups) > 1:
-        label = F.expr(f"double(array_position({text_array(groups)}, income_group) - 1)")
+        label = f"array_position({text_array(groups)}, income_group) - 1"
         learner = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4)
-        rows = learner.fit(rows.where(is_training).withColumn("label", label)).transform(rows)
-    else:
-        rows = rows.withColumn("prediction", F.lit(0))
-    predicted = f"get({text_array(groups)}, int(prediction)) AS predicted_group"
+        model = learner.fit(_examples(rows.where(is_training), label))
+        margins = f"array({', '.join(map(_linear, model.coefficientMatrix.toArray(), model.interceptVector.toArray()))})"
+        best = f"int(array_position({margins}, array_max({margins}))) - 1"
+    predicted = f"get({text_array(groups)}, {best}) AS predicted_group"
     return rows.selectExpr("country_code", "held_out", "income_group", predicted)
 
 
-def _classes(rows: DataFrame, label: Column) -> list[str]:
-    classes = sorted(row[0] for row in rows.select(label).distinct().limit(_MAX_CLASSES + 1).collect())
-    if len(classes) > _MAX_CLASSES:
-        raise LayoutError(f"a label with more than {_MAX_CLASSES} values is not a classification")
-    return classes
+def _feature_columns(indicators: Sequence[str]) -> dict[str, str]:
+    return {f"x{place}": name for place, name in enumerate(indicators)}
+
+
+def _side_by_side(rows: DataFrame, keys: Sequence[str], value: str, indicators: dict[str, str]) -> DataFrame:
+    """One row per keys, with each indicator's greatest value in a column of its own."""
+    return rows.groupBy(*keys).agg(*greatest_per_indicator(value, indicators), F.expr(f"{IS_HELD_OUT} AS held_out"))
+
+
+def _with_scores(rows: DataFrame, features: Sequence[str], is_training: str) -> tuple[DataFrame, int]:
+    """Materialize the rows with the array of their features' z-`scores`, and count those that train.
+
+    The scores rest on the training rows alone. A missing or constant feature scores 0.
+    """
+    rows, scores, n_training = standardize(rows, features, is_training)
+    bounded = ", ".join(clipped(f"coalesce({score}, 0D)", _MAX_SCORE) for score in scores)
+    return rows.withColumn("scores", F.expr(f"array({bounded or '0D'})")), n_training
+
+
+def _examples(rows: DataFrame, label: str) -> DataFrame:
+    return rows.select(array_to_vector(F.col("scores")).alias("features"), F.expr(f"double({label}) AS label"))
+
+
+def _linear(weights: Sequence[float], intercept: float) -> str:
+    """A fitted model as a plain expression, which is compiled with the query and sends no model to tasks."""
+    return " + ".join([double(intercept), *(f"scores[{place}] * {double(weight)}" for place, weight in enumerate(weights))])

@@ -4,12 +4,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs
+from panelmart.functions.sql import double, exprs
+from panelmart.models.scaling import standardize
 from panelmart.operators.cells import labelled
 from panelmart.operators.neighbours import nearest_neighbours
 from panelmart.operators.ordering import with_row_index
 from panelmart.operators.refining import study_means
-from panelmart.scratch import materialize_with
 from panelmart.study import RATES
 
 AXES = list(RATES)
@@ -17,17 +17,8 @@ AXES = list(RATES)
 
 def health_profiles(panel: DataFrame) -> DataFrame:
     """The countries that have all five means, each mean as a z-score. A constant mean scores 0."""
-    profiles, seen = materialize_with(
-        labelled(study_means(panel, RATES), AXES),
-        *(f"avg({axis}) AS mean_{axis}" for axis in AXES),
-        *(f"if(min({axis}) < max({axis}), stddev_pop({axis}), NULL) AS std_{axis}" for axis in AXES),
-    )
-
-    def score(axis: str) -> str:
-        mean, std = seen[f"mean_{axis}"], seen[f"std_{axis}"]
-        return f"({axis} - {mean!r}D) / {std!r}D" if std else "0D"
-
-    return profiles.selectExpr("country_name", *(f"{score(axis)} AS {axis}" for axis in AXES))
+    profiles, scores, _ = standardize(labelled(study_means(panel, RATES), AXES), AXES)
+    return profiles.selectExpr("country_name", *scores).toDF("country_name", *AXES)
 
 
 def nearest_peers(profiles: DataFrame, k: int = 5) -> DataFrame:
@@ -44,7 +35,7 @@ def principal_score(profiles: DataFrame) -> DataFrame:
     variances, directions = np.linalg.eigh(covariance)
     weights = directions[:, -1]
     leading = next(weight for weight in (weights[AXES.index("life_total")], *weights) if abs(weight) > 1e-12)
-    score = " + ".join(f"{axis} * {weight!r}D" for axis, weight in zip(AXES, (weights * np.sign(leading)).tolist()))
+    score = " + ".join(f"{axis} * {double(weight)}" for axis, weight in zip(AXES, weights * np.sign(leading)))
     share = float(variances[-1] / covariance.trace()) if covariance.trace() else None
     return profiles.select("country_name", F.expr(f"{score} AS score"), F.lit(share).cast("double").alias("explained_share"))
 
@@ -84,7 +75,7 @@ def _cluster_means(members: DataFrame) -> tuple[dict[int, list[float]], float]:
 def _squared_distances(centres: dict[int, list[float]]) -> Column:
     """A profile's `squared` distance to each centre, with the centre's `number`."""
     entries = ", ".join(
-        f"struct({' + '.join(f'pow({axis} - {value!r}D, 2)' for axis, value in zip(AXES, centre))}, {number})"
+        f"struct({' + '.join(f'pow({axis} - {double(value)}, 2)' for axis, value in zip(AXES, centre))}, {number})"
         for number, centre in centres.items()
     )
     return F.expr(f"cast(array({entries}) AS array<struct<squared: double, number: int>>)")

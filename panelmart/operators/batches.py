@@ -1,5 +1,6 @@
 """Cutting a stored log into the batches in which it would have arrived."""
 
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,10 @@ from pyspark.sql import DataFrame
 
 def in_batches(rows: DataFrame, arrival: str, n_batches: int = 3) -> list[DataFrame]:
     """All rows, in batches that cover equal spans of `arrival`, a non-null integer or time, in order."""
-    if rows.selectExpr(arrival).dtypes[0][1] == "timestamp_ntz":
-        arrival = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {arrival})"
-    first, last = rows.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
-    bounds = [first + (last + 1 - first) * batch // n_batches for batch in range(n_batches + 1)]
-    return [rows.where(f"{arrival} BETWEEN {start} AND {end - 1}") for start, end in pairwise(bounds)]
+    first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
+    if first is None:
+        return [rows]
+    cuts = [first + (last - first) * batch // n_batches for batch in range(1, n_batches)]
+    literals = [f"TIMESTAMP_NTZ '{cut}'" if isinstance(cut, datetime) else cut for cut in cuts]
+    has_arrived = ["false", *(f"{arrival} <= {cut}" for cut in literals), "true"]
+    return [rows.where(f"{now} AND NOT {before}") for before, now in pairwise(has_arrived)]

@@ -4,11 +4,12 @@ Repeats are settled while the years are still columns, so a shuffle carries each
 rather than once per year. The long form is made afterwards, inside the tasks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from panelmart.functions.sql import exprs, once, one_of
+from panelmart.errors import LayoutError
+from panelmart.functions.sql import exprs, literal, once, one_of
 from panelmart.study import BY_NAME, PANEL_YEARS, STUDY_INDICATORS, year_columns
 
 
@@ -22,6 +23,22 @@ def labelled(rows: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
     return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
+def distinct_values(rows: DataFrame, column: str, at_most: int) -> list[str]:
+    """A column's distinct non-null values in ascending order. More than `at_most` are an error."""
+    distinct = labelled(rows, [column]).select(column).distinct()
+    values = sorted(row[0] for row in distinct.limit(at_most + 1).collect())
+    if len(values) > at_most:
+        raise LayoutError(f"{column} has more than {at_most} distinct values")
+    return values
+
+
+def greatest_per_indicator(value: str, indicators: Mapping[str, str]) -> list[Column]:
+    """Aggregates that put the greatest `value` of each indicator into the column that maps to its name."""
+    return exprs(
+        f"max(if(indicator_name = {literal(name)}, {value}, NULL)) AS {column}" for column, name in indicators.items()
+    )
+
+
 def to_series(panel: DataFrame, keys: Sequence[str] = BY_NAME, years: range = PANEL_YEARS) -> DataFrame:
     """One row per non-null keys, each year holding the greatest value reported for it."""
     greatest = exprs(f"max({column}) AS {column}" for column in year_columns(years))

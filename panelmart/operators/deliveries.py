@@ -86,5 +86,5 @@ def data_age(requests: DataFrame, files: DataFrame) -> DataFrame:
     return placed.where("request_id IS NOT NULL").selectExpr(
         "request_id",
         "latest.download_id AS download_id",
-        "timestampdiff(SECOND, latest.moment, moment) AS age_seconds",
+        "(moment - latest.moment) DIV INTERVAL 1 SECOND AS age_seconds",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelmart.functions.means import complete_mean, count_present, present_mean
 from panelmart.functions.sql import exprs, literal, one_of
 from panelmart.functions.text import fold_name, folded
-from panelmart.operators.cells import keep_indicators, labelled, to_observations
+from panelmart.operators.cells import greatest_per_indicator, keep_indicators, labelled, to_observations
 from panelmart.study import (
     BY_CODE,
     BY_NAME,
@@ -125,12 +125,7 @@ def totals_outside_sexes(panel: DataFrame) -> DataFrame:
     """The years in which a country's total life expectancy is above or below that of both sexes."""
     parts = {short: STUDY[short] for short in ("life_female", "life_male", "life_total")}
     values = to_observations(labelled(keep_indicators(panel, parts.values())))
-    side_by_side = values.groupBy("country_name", "obs_year").agg(
-        *exprs(
-            f"max(if(indicator_name = {literal(name)}, obs_value, NULL)) AS {short}"
-            for short, name in parts.items()
-        )
-    )
+    side_by_side = values.groupBy("country_name", "obs_year").agg(*greatest_per_indicator("obs_value", parts))
     problem = """CASE WHEN life_total > life_female AND life_total > life_male THEN 'above_both'
                       WHEN life_total < life_female AND life_total < life_male THEN 'below_both' END"""
     return side_by_side.withColumn("problem", F.expr(problem)).where("problem IS NOT NULL")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from panelmart.errors import LayoutError
 from panelmart.functions.csv import COUNTRY_FIELD, INDICATOR_FIELD, LABEL_FIELDS
 from panelmart.functions.means import complete_mean, count_present, present_mean, zero_filled_mean
-from panelmart.functions.sql import exprs, literal, quoted, text_array
-from panelmart.operators.cells import keep_indicators, labelled
+from panelmart.functions.sql import quoted, text_array
+from panelmart.operators.cells import distinct_values, greatest_per_indicator, keep_indicators, labelled
 from panelmart.operators.ordering import with_row_index
 from panelmart.scratch import materialize
 from panelmart.study import (
@@ -49,11 +49,7 @@ def series_means(panel: DataFrame, mean: str = complete_mean(), keys: Sequence[s
 
 def indicator_names(panel: DataFrame) -> list[str]:
     """The distinct indicators in ascending order. Each becomes a column, which limits their number."""
-    distinct = labelled(panel, ["indicator_name"]).select("indicator_name").distinct()
-    names = sorted(row.indicator_name for row in distinct.limit(MAX_MEASURES + 1).collect())
-    if len(names) > MAX_MEASURES:
-        raise LayoutError(f"more than {MAX_MEASURES} indicators cannot be columns; keep the table long")
-    return names
+    return distinct_values(panel, "indicator_name", MAX_MEASURES)
 
 
 def country_matrix(
@@ -70,8 +66,8 @@ def country_matrix(
     if not names:
         matrix = means.select("country_name")
     elif len(names) <= _FEW_MEASURES:
-        greatest = exprs(f"max(if(indicator_name = {literal(name)}, avg_value, NULL))" for name in names)
-        matrix = means.groupBy("country_name").agg(*greatest)
+        columns = {f"_{place}": name for place, name in enumerate(names)}
+        matrix = means.groupBy("country_name").agg(*greatest_per_indicator("avg_value", columns))
     else:
         places = panel.sparkSession.sql(f"SELECT posexplode({text_array(names)}) AS (place, indicator_name)")
         placed = means.join(F.broadcast(places), "indicator_name")

@@ -41,4 +41,7 @@ def write_json_records(records: DataFrame, path: str) -> None:
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     """What `write_json_records` wrote."""
-    return spark.read.schema("json_record string, requested_data_column string").text(path)
+    records = spark.read.schema("json_record string").text(path)
+    # An export without records has no folders to take the column from.
+    measure = "requested_data_column" if "requested_data_column" in records.columns else "NULL"
+    return records.selectExpr("json_record", f"string({measure}) AS requested_data_column")

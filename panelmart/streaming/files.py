@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelmart.functions.means import zero_filled_mean
-from panelmart.functions.sql import exprs, literal
-from panelmart.operators.cells import labelled
+from panelmart.functions.sql import exprs
+from panelmart.operators.cells import greatest_per_indicator, labelled
 from panelmart.operators.deliveries import current_panel_files, is_panel_file
 from panelmart.operators.joins import lookup
 from panelmart.operators.panel_files import clean_files
@@ -68,12 +68,9 @@ class LiveRefresh(StreamJob):
         records = labelled(clean_files(newer, ["rel_path"]))
         new = records.selectExpr("rel_path", "country_name AS country", "indicator_name", f"{zero_filled_mean()} AS mean")
         old = self.file_means.read(before=batch, matching=self.versions.changes(batch).select("rel_path"))
-        means = [
-            f"max(if(indicator_name = {literal(name)}, mean, NULL)) AS {measure}"
-            for name, measure in zip(STUDY_INDICATORS, MEASURES)
-        ]
+        means = greatest_per_indicator("mean", dict(zip(MEASURES, STUDY_INDICATORS)))
         both = new.unionByName(old.select("rel_path", "country"), allowMissingColumns=True)
-        return both.groupBy("rel_path", "country").agg(*exprs([*means, f"count(mean) = 0 AS {DELETED}"]))
+        return both.groupBy("rel_path", "country").agg(*means, F.expr(f"count(mean) = 0 AS {DELETED}"))
 
     def _recomputed_countries(self, batch: int) -> DataFrame:
         touched = self.file_means.changes(batch).select("country")
