@@ -7,31 +7,28 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelmart.errors import PanelmartError
 from panelmart.jobs import refresh as refreshing
-from panelmart.jobs.cleaning import clean_raw_zone, clean_release
-from panelmart.jobs.landing import land_files, open_ledger
+from panelmart.jobs.cleaning import Selection, clean_raw_zone, clean_release
+from panelmart.jobs.landing import land as land_downloads
+from panelmart.jobs.landing import open_ledger
 from panelmart.jobs.profiling import profile_zone
+from panelmart.jobs.quarantine import quarantine_records
 from panelmart.jobs.refining import refine_trusted_zone
+from panelmart.jobs.revising import RevisedPanel
 from panelmart.operators import measures
 from panelmart.operators.charts import chart_series
+from panelmart.operators.deliveries import current_panel_files
 from panelmart.plans.registry import QUERIES
 from panelmart.session import get_session
 from panelmart.sources.catalog import countries_below, publish_refined
 from panelmart.sources.exports import write_csv, write_json_records
-from panelmart.sources.raw_zone import read_extracted_folder
-from panelmart.sources.tables import SCHEMAS
+from panelmart.sources.tables import read_like
 from panelmart.sources.zones import read_refined, read_zone
-from panelmart.study import (
-    LIFE_TOTAL,
-    LOW_LIFE_EXPECTANCY,
-    PANEL_SUFFIX,
-    STUDY_INDICATORS,
-    TRUSTED_YEARS,
-    measure_name,
-)
+from panelmart.streaming.registry import STREAMS
+from panelmart.study import LIFE_TOTAL, LOW_LIFE_EXPECTANCY, PANEL_SUFFIX, STUDY_INDICATORS, TRUSTED_YEARS, measure_name
 
 # Exit codes besides 0: the command could not do its work, or it did but some files were unreadable.
 FAILED = 1
@@ -40,121 +37,138 @@ FILES_FAILED = 3
 Arguments = argparse.Namespace
 
 
-def _downloads(args: Arguments) -> DataFrame:
-    if args.from_table:
-        return get_session().read.schema(SCHEMAS["extracted_files"]).parquet(args.source)
-    return read_extracted_folder(get_session(), args.source)
-
-
-def _years(args: Arguments) -> range:
-    return range(args.first_year, args.first_year + len(TRUSTED_YEARS))
-
-
-def _lake(args: Arguments) -> refreshing.Lake:
-    return refreshing.Lake(args.lake, tuple(args.indicators), _years(args), args.panel_suffix)
-
-
-def _deliver(rows: DataFrame, args: Arguments) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(args.show, truncate=False)
-
-
-def land(args: Arguments) -> int:
+def land(spark: SparkSession, args: Arguments) -> int:
     """Put downloaded files into the raw zone."""
-    landing = land_files(_downloads(args), args.raw, args.ledger)
+    landing = land_downloads(spark, _downloads(spark, args), args.raw, args.ledger)
     print(landing)
     return 0 if landing.succeeded else FILES_FAILED
 
 
-def clean(args: Arguments) -> None:
+def clean(spark: SparkSession, args: Arguments) -> None:
     """Replace the trusted zone from the panel files of the raw zone, and list rejected files."""
-    spark = get_session()
     ledger = open_ledger(spark, args.ledger).read() if args.ledger else None
-    cleaning = clean_raw_zone(spark, args.raw, args.trusted, args.indicators, _years(args), args.panel_suffix, ledger)
+    cleaning = clean_raw_zone(spark, args.raw, args.trusted, _selection(args), ledger=ledger)
     print(cleaning)
     _deliver(cleaning.rejected, args)
 
 
-def slice_release(args: Arguments) -> None:
+def slice_release(spark: SparkSession, args: Arguments) -> None:
     """Replace the trusted zone from one CSV release, whichever years it ends with."""
-    print(f"{clean_release(get_session(), args.csv, args.trusted, args.indicators)} records")
+    print(f"{clean_release(spark, args.csv, args.trusted, args.indicators)} records")
 
 
-def refine(args: Arguments) -> None:
+def refine(spark: SparkSession, args: Arguments) -> None:
     """Replace the refined zone from the trusted zone."""
     options = {"strict": args.strict, "include_last_year": args.include_last_year, "skip_gaps": args.skip_gaps}
-    print(f"{refine_trusted_zone(get_session(), args.trusted, args.refined, **options)} countries")
+    print(f"{refine_trusted_zone(spark, args.trusted, args.refined, **options)} countries")
 
 
-def refresh(args: Arguments) -> int:
+def refresh(spark: SparkSession, args: Arguments) -> int:
     """Land, clean and refine in one go. This is the command to schedule."""
-    outcomes = refreshing.refresh(_downloads(args), _lake(args), args.until)
+    lake = refreshing.Lake(args.lake, _selection(args))
+    outcomes = refreshing.refresh(spark, _downloads(spark, args), lake, args.until)
     print(json.dumps(outcomes))
     return 0 if outcomes["land"]["succeeded"] else FILES_FAILED
 
 
-def resume(args: Arguments) -> None:
+def resume(spark: SparkSession, args: Arguments) -> None:
     """Finish a refresh that stopped."""
-    print(json.dumps(refreshing.resume(get_session(), _lake(args))))
+    print(json.dumps(refreshing.resume(spark, refreshing.Lake(args.lake, _selection(args)))))
+
+
+def quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Set aside the bad records of the current panel files in a table of files, and count them per file."""
+    files = current_panel_files(read_like(spark, args.files, "extracted_files"))
+    _deliver(quarantine_records(files, args.folder).counts, args)
+
 
+def merge(spark: SparkSession, args: Arguments) -> None:
+    """Upsert a table of corrections into a stored panel. Merging the same ones again changes nothing."""
+    panel = RevisedPanel(spark, args.folder)
+    if args.start_from:
+        panel.initialize(read_like(spark, args.start_from, "raw_panel"))
+    panel.merge(args.batch, read_like(spark, args.revisions, "cell_revisions"))
+    _deliver(panel.read(), args)
 
-def publish(args: Arguments) -> None:
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on an inbox of Parquet files, from where it last stopped."""
+    job = STREAMS[args.job].open(spark, args.folder, args.tables)
+    job.start(args.inbox, args.every, args.max_files).awaitTermination()
+    _deliver(job.result(), args)
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
     """Declare the refined zone as an external table in the session's catalog."""
-    print(publish_refined(get_session(), args.refined, args.database, args.table, args.indicators))
+    print(publish_refined(spark, args.refined, args.database, args.table, args.indicators))
 
 
-def below(args: Arguments) -> None:
+def below(spark: SparkSession, args: Arguments) -> None:
     """Publish the refined zone and report the countries whose measure is below a threshold."""
-    table = publish_refined(get_session(), args.refined, args.database, args.table, args.indicators)
-    _deliver(countries_below(get_session(), table, args.measure, args.threshold), args)
+    table = publish_refined(spark, args.refined, args.database, args.table, args.indicators)
+    _deliver(countries_below(spark, table, args.measure, args.threshold), args)
 
 
-def list_measures(args: Arguments) -> None:
+def list_measures(spark: SparkSession, args: Arguments) -> None:
     """Print the names of the refined zone's measures as JSON."""
-    print(json.dumps({"available_data_columns": measures.measure_names(read_refined(get_session(), args.refined))}))
+    print(json.dumps({"available_data_columns": measures.measure_names(read_refined(spark, args.refined))}))
 
 
-def measure(args: Arguments) -> None:
+def measure(spark: SparkSession, args: Arguments) -> None:
     """Give one measure, named in any case, for all countries."""
-    _deliver(measures.select_measure(read_refined(get_session(), args.refined), args.name), args)
+    _deliver(measures.select_measure(read_refined(spark, args.refined), args.name), args)
 
 
-def profile(args: Arguments) -> None:
+def profile(spark: SparkSession, args: Arguments) -> None:
     """Give the shape and the descriptive statistics of any Parquet zone."""
-    profiled = profile_zone(get_session(), args.zone)
+    profiled = profile_zone(spark, args.zone)
     print(profiled)
     _deliver(profiled.statistics, args)
 
 
-def chart(args: Arguments) -> None:
+def chart(spark: SparkSession, args: Arguments) -> None:
     """Give the line and bar chart data of the refined zone."""
-    _deliver(chart_series(read_refined(get_session(), args.refined)), args)
+    _deliver(chart_series(read_refined(spark, args.refined)), args)
 
 
-def export_csv(args: Arguments) -> None:
+def export_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace a CSV export of any Parquet zone."""
-    write_csv(read_zone(get_session(), args.zone), args.target, args.single_file)
+    write_csv(read_zone(spark, args.zone), args.target, args.single_file)
 
 
-def export_json(args: Arguments) -> None:
+def export_json(spark: SparkSession, args: Arguments) -> None:
     """Replace a JSON Lines export of the refined zone, with one folder per measure."""
-    write_json_records(measures.json_records(read_refined(get_session(), args.refined)), args.target)
+    write_json_records(measures.json_records(read_refined(spark, args.refined)), args.target)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a folder of input tables."""
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
 
 
-def list_queries(args: Arguments) -> None:
+def list_queries() -> None:
     """List the named queries."""
     for name, function in QUERIES.items():
         print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
 
 
-def query(args: Arguments) -> None:
-    """Run a named query on a folder of input tables."""
-    _deliver(QUERIES[args.name](get_session(), args.data_dir), args)
+def _downloads(spark: SparkSession, args: Arguments) -> DataFrame | str:
+    return read_like(spark, args.source, "extracted_files") if args.from_table else args.source
+
+
+def _selection(args: Arguments) -> Selection:
+    return Selection(args.indicators, range(args.first_year, args.first_year + len(TRUSTED_YEARS)), args.panel_suffix)
+
+
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each public function above, named and described by it."""
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
     output.add_argument("--show", type=int, default=20, help="rows to show")
@@ -182,39 +196,55 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(land, "raw", "ledger", parents=[downloads])
-    add(clean, "raw", "trusted", parents=[layout, output]).add_argument("--ledger", help="the landing's ledger")
+    command = add(clean, "raw", "trusted", parents=[layout, output])
+    command.add_argument("--ledger", help="the landing's ledger, to cover empty and hidden files too")
     add(slice_release, "csv", "trusted", parents=[studied])
-    refining = add(refine, "trusted", "refined")
-    refining.add_argument("--strict", action="store_true", help="fail on null countries, missing and repeated rows")
-    refining.add_argument("--include-last-year", action="store_true", help="average the last trusted year too")
-    refining.add_argument("--skip-gaps", action="store_true", help="average the years present instead of giving 0")
-    add(refresh, "lake", parents=[downloads, layout]).add_argument(
-        "--until", choices=refreshing.STAGES, default=refreshing.STAGES[-1], help="the last stage to run"
-    )
+    command = add(refine, "trusted", "refined")
+    command.add_argument("--strict", action="store_true", help="fail on null countries, missing and repeated rows")
+    command.add_argument("--include-last-year", action="store_true", help="average the last trusted year too")
+    command.add_argument("--skip-gaps", action="store_true", help="average the years present instead of giving 0")
+    command = add(refresh, "lake", parents=[downloads, layout])
+    command.add_argument("--until", choices=refreshing.STAGES, default="refine", help="the last stage to run")
     add(resume, "lake", parents=[layout])
+    add(quarantine, "files", "folder", parents=[output])
+    command = add(merge, "revisions", "folder", parents=[output])
+    command.add_argument("--batch", type=int, required=True, help="rises from run to run; one that is done is skipped")
+    command.add_argument("--start-from", help="the raw panel to store first, if the folder holds none yet")
+    command = add(stream, parents=[output])
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("inbox")
+    command.add_argument("folder", help="where the job keeps its tables and its progress")
+    command.add_argument("--tables", default=".", help="the folder with the catalogue and the raw panel, if needed")
+    command.add_argument("--every", help="keep running at this interval, such as '20 minutes'")
+    command.add_argument("--max-files", type=int, help="the most files in one batch")
     add(publish, "refined", parents=[table])
-    report = add(below, "refined", parents=[table, output])
-    report.add_argument("--measure", default=measure_name(LIFE_TOTAL))
-    report.add_argument("--threshold", type=float, default=LOW_LIFE_EXPECTANCY)
+    command = add(below, "refined", parents=[table, output])
+    command.add_argument("--measure", default=measure_name(LIFE_TOTAL))
+    command.add_argument("--threshold", type=float, default=LOW_LIFE_EXPECTANCY)
     add(list_measures, "refined")
     add(measure, "refined", "name", parents=[output])
     add(profile, "zone", parents=[output])
     add(chart, "refined", parents=[output])
-    add(export_csv, "zone", "target").add_argument("--single-file", action="store_true", help="for small zones only")
+    command = add(export_csv, "zone", "target")
+    command.add_argument("--single-file", action="store_true", help="for small zones only")
     add(export_json, "refined", "target")
+    command = add(query, parents=[output])
+    command.add_argument("name", choices=QUERIES, metavar="name")
+    command.add_argument("data_dir")
     add(list_queries)
-    named = add(query, parents=[output])
-    named.add_argument("name", choices=QUERIES, metavar="name")
-    named.add_argument("data_dir")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = build_parser().parse_args(arguments)
+    if args.run is list_queries:
+        list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("panelmart").setLevel(logging.INFO)
     try:
-        return args.run(args) or 0
+        return args.run(get_session(), args) or 0
     except PanelmartError as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return FAILED

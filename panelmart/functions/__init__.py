@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions.
-
-They take and return expression text for `selectExpr`, `where` and `expr`. A panel has dozens of
-year columns, and text reaches the JVM in one call where column objects need several per operator.
-"""
+"""Column expressions that several operators share. All are built from Spark's own functions."""

@@ -8,96 +8,98 @@ Spark's CSV reader fits all files to one schema and pads or cuts records without
 file has its own columns and the number of fields matters, so lines are split into arrays instead.
 """
 
-from panelmart.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from panelmart.study import COUNTRY_HEADER, INDICATOR_HEADER, TRUSTED_YEARS
 
 LABEL_FIELDS = 4
 COUNTRY_FIELD = 0
 INDICATOR_FIELD = 2
 
+# From the narrowest to the widest.
+FIELD_TYPES = ("int", "bigint", "double", "string")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+)?+[^,]*+'
-_QUOTE = r'"("?)'
+# Inside quotes: a doubled quote, or the closing one with whatever follows it.
+_INNER_QUOTE = r'(?s)"("|.*+)'
 _NUMBER = r"^-?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 _WHOLE_NUMBER = r"^-?[0-9]++\z"
 _YEAR = r"^[0-9]{4}\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def split_lines(text: str) -> str:
+def split_lines(text: Column) -> Column:
     """All lines of a file without their line ends, empty ones too."""
-    content = f"if(startswith({text}, {literal(_BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
-    return rf"split(replace({content}, '\r\n', '\n'), '\n')"
-
+    content = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
 
-def _unquoted(field: str) -> str:
-    inner = f"regexp_replace(substr({field}, 2), {literal(_QUOTE)}, '$1')"
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
 
-
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The array of a line's fields."""
-    raw = f"regexp_extract_all(concat(',', {line}), {literal(f',({_FIELD})')})"
-    return f"transform({raw}, raw_field -> {_unquoted('raw_field')})"
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")), _unquoted)
 
 
-def field_at(line: str, index: int) -> str:
+def field_at(line: Column, index: int) -> Column:
     """One field of a line, counted from 0, without looking at those after it."""
-    return _unquoted(f"regexp_extract({line}, {literal(f'^(?:{_FIELD},){{{index}}}({_FIELD})')})")
+    return _unquoted(F.regexp_extract(line, f"^(?:{_FIELD},){{{index}}}({_FIELD})", 1))
 
 
-def is_number(field: str) -> str:
-    """Whether all of a field is a plain decimal number, with or without an exponent."""
-    return f"({field} RLIKE {literal(_NUMBER)})"
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(F.substr(field, F.lit(2)), _INNER_QUOTE, "$1")
+    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def to_number(field: str) -> str:
-    """A numeric field as a double; anything else, such as `..` or `1,204.5`, is null."""
-    return f"if({is_number(field)}, try_cast({field} AS double), NULL)"
+def is_number(field: Column) -> Column:
+    """Whether all of a field is a plain decimal number, with or without an exponent."""
+    return field.rlike(_NUMBER)
 
 
-FIELD_TYPES = ("int", "bigint", "double", "string")
+def to_number(field: Column) -> Column:
+    """A numeric field as a double. Anything else, such as `..` or `1,204.5`, is null."""
+    return F.when(is_number(field), field.try_cast("double"))
 
 
-def type_rank(field: str) -> str:
-    """The place in `FIELD_TYPES` of the narrowest type that holds the field; null if it is null."""
-    return f"""CASE
-        WHEN {field} IS NULL THEN NULL
-        WHEN NOT {is_number(field)} THEN 3
-        WHEN NOT {field} RLIKE {literal(_WHOLE_NUMBER)} OR try_cast({field} AS bigint) IS NULL THEN 2
-        WHEN try_cast({field} AS int) IS NULL THEN 1
-        ELSE 0 END"""
+def to_year(field: Column) -> Column:
+    """The year that a header field names with exactly four digits, else null."""
+    return F.when(field.rlike(_YEAR), field.try_cast("int"))
 
 
-def has_labels(header: str) -> str:
-    """Whether a header has the country name first and the indicator name third."""
+def type_rank(field: Column) -> Column:
+    """The place in `FIELD_TYPES` of the narrowest type that holds a field, or null if the field is."""
+    rank = FIELD_TYPES.index
     return (
-        f"(get({header}, {COUNTRY_FIELD}) <=> {literal(COUNTRY_HEADER)}"
-        f" AND get({header}, {INDICATOR_FIELD}) <=> {literal(INDICATOR_HEADER)})"
+        F.when(field.isNull(), None)
+        .when(~is_number(field), rank("string"))
+        .when(~field.rlike(_WHOLE_NUMBER) | field.try_cast("bigint").isNull(), rank("double"))
+        .when(field.try_cast("int").isNull(), rank("bigint"))
+        .otherwise(rank("int"))
     )
 
 
-def to_year(field: str) -> str:
-    """The year that a header field names with exactly four digits, else null."""
-    return f"if({field} RLIKE {literal(_YEAR)}, try_cast({field} AS int), NULL)"
+def has_labels(header: Column) -> Column:
+    """Whether a header has the country name first and the indicator name third."""
+    country, indicator = F.get(header, COUNTRY_FIELD), F.get(header, INDICATOR_FIELD)
+    return country.eqNullSafe(COUNTRY_HEADER) & indicator.eqNullSafe(INDICATOR_HEADER)
 
 
-def window_start(header: str, n_years: int = len(TRUSTED_YEARS)) -> str:
+def window_start(header: Column, n_years: int = len(TRUSTED_YEARS)) -> Column:
     """The index of the first of the `n_years` fields that stand just before a header's last."""
-    return f"(size({header}) - {n_years + 1})"
+    return F.size(header) - (n_years + 1)
 
 
-def header_verdict(header: str, years: range = TRUSTED_YEARS) -> str:
+def header_verdict(header: Column, years: range = TRUSTED_YEARS) -> Column:
     """'ok' if slicing by position picks the two names and these years, else the first obstacle."""
-    n_years = len(years)
-    start = window_start(header, n_years)
-    window = f"transform(slice({header}, {start} + 1, {n_years}), name -> {to_year('name')})"
-    first = to_year(f"{header}[{start}]")
-    return f"""CASE
-        WHEN {header} IS NULL THEN 'empty'
-        WHEN NOT {has_labels(header)} THEN 'wrong_labels'
-        WHEN {start} < {LABEL_FIELDS} THEN 'too_few_columns'
-        WHEN exists({window}, named -> named IS NULL) THEN 'not_years'
-        WHEN {window} != sequence({first}, {first} + {n_years - 1}) THEN 'year_gap'
-        WHEN {first} != {years[0]} THEN 'other_years'
-        ELSE 'ok' END"""
+    start = window_start(header, len(years))
+    window = F.transform(F.slice(header, start + 1, len(years)), to_year)
+    first = to_year(F.get(header, start))
+    return (
+        F.when(header.isNull(), "empty")
+        .when(~has_labels(header), "wrong_labels")
+        .when(start < LABEL_FIELDS, "too_few_columns")
+        .when(F.exists(window, lambda year: year.isNull()), "not_years")
+        .when(window != F.sequence(first, first + (len(years) - 1)), "year_gap")
+        .when(first != years[0], "other_years")
+        .otherwise("ok")
+    )

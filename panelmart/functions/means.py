@@ -1,47 +1,35 @@
-"""Averages across the year columns of one row.
+"""Averages across the year columns of one panel row.
 
 Years are added from left to right in double precision and the mean is then narrowed to 32 bits,
 so a row has the same mean in every job.
 """
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from panelmart.study import DECADE, year_columns
 
 
-def complete_mean(years: Iterable[int] = DECADE) -> str:
+def complete_mean(years: range = DECADE) -> Column:
     """The mean of the years, or null if any is missing."""
-    columns = year_columns(years)
-    return f"cast(({' + '.join(columns)}) / {len(columns)} AS float)"
+    return (F.expr(" + ".join(year_columns(years))) / len(years)).cast("float")
 
 
-def zero_filled_mean(years: Iterable[int] = DECADE) -> str:
+def zero_filled_mean(years: range = DECADE) -> Column:
     """The refined zone's rule: the mean of the years, or 0 if any is missing."""
-    return f"coalesce({complete_mean(years)}, 0F)"
+    return F.coalesce(complete_mean(years), F.lit(0).cast("float"))
 
 
-def count_present(years: Iterable[int] = DECADE) -> str:
+def count_present(years: range = DECADE) -> Column:
     """The number of years that have a value."""
-    return "(" + " + ".join(f"int({column} IS NOT NULL)" for column in year_columns(years)) + ")"
+    return F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in year_columns(years)))
 
 
-def present_mean(years: Iterable[int] = DECADE) -> str:
-    """The mean of the years that have a value, or null if none has."""
-    total = " + ".join(f"coalesce({column}, 0D)" for column in year_columns(years))
-    return f"cast(try_divide({total}, {count_present(years)}) AS float)"
-
-
-def array_median(values: str) -> str:
-    """The median of an array without nulls, or null if it is empty."""
-    middle = "(get(sorted, (size(sorted) - 1) DIV 2) + get(sorted, size(sorted) DIV 2)) / 2"
-    return f"transform(array(sort_array({values})), sorted -> {middle})[0]"
+def sum_present(years: range = DECADE) -> Column:
+    """The sum of the years that have a value."""
+    return F.expr(" + ".join(f"coalesce({column}, 0D)" for column in year_columns(years)))
 
 
-def growth(before: str, after: str) -> str:
-    """The change as a share of the earlier value's size, or null if that is 0."""
-    return f"try_divide({after} - {before}, abs({before}))"
-
-
-def clipped(value: str, limit: float) -> str:
-    """A non-null value moved to within `limit` of zero."""
-    return f"greatest(-{limit}D, least({limit}D, {value}))"
+def present_mean(years: range = DECADE) -> Column:
+    """The mean of the years that have a value, or null if none has."""
+    return F.try_divide(sum_present(years), count_present(years)).cast("float")

@@ -1,6 +1,7 @@
 """Comparing names as people type them."""
 
-from panelmart.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -14,6 +15,6 @@ def fold_name(name: str) -> str:
     return name.strip(WHITE_SPACE).lower()
 
 
-def folded(value: str) -> str:
-    """The expression that does to a column what `fold_name` does to a string."""
-    return f"lower(btrim({value}, {literal(WHITE_SPACE)}))"
+def folded(name: Column | str) -> Column:
+    """What `fold_name` does to a string, done to a column."""
+    return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))

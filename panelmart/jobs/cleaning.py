@@ -1,4 +1,4 @@
-"""Cleaning: from the raw zone's CSV files to the trusted zone, and the quarantine of bad records."""
+"""Cleaning: from raw panels to the trusted zone, which keeps two names, eleven years and the study's indicators."""
 
 import logging
 from collections.abc import Sequence
@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.functions import csv
-from panelmart.functions.sql import exprs, once
+from panelmart.functions.columns import evaluated_once
 from panelmart.operators.cells import keep_indicators
 from panelmart.operators.deliveries import is_panel_file
-from panelmart.operators.joins import lookup
-from panelmart.operators.panel_files import judge_records, trusted_records
+from panelmart.operators.panel_files import reports_one_of, trusted_records
 from panelmart.operators.refining import slice_panel, to_trusted
-from panelmart.scratch import materialize, materialize_with
+from panelmart.scratch import materialize, observed, scratch_folder
 from panelmart.sources.exports import read_wide_csv
 from panelmart.sources.raw_zone import read_lines, relative_path
 from panelmart.sources.zones import from_trusted_layout, replace_table, to_trusted_layout, write_zone
@@ -23,6 +22,18 @@ from panelmart.study import COUNTRY_HEADER, PANEL_SUFFIX, STUDY_INDICATORS, TRUS
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What cleaning keeps: the files whose path ends in `suffix`, and in them these indicators and years."""
+
+    indicators: Sequence[str] = STUDY_INDICATORS
+    years: range = TRUSTED_YEARS
+    suffix: str = PANEL_SUFFIX
+
+
+STUDY_SELECTION = Selection()
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """The outcome of one cleaning. `rejected` has the `rel_path` and `verdict` of each refused file."""
@@ -37,93 +48,83 @@ def clean_raw_zone(
     spark: SparkSession,
     raw: str,
     trusted: str,
-    indicators: Sequence[str] = STUDY_INDICATORS,
-    years: range = TRUSTED_YEARS,
-    suffix: str = PANEL_SUFFIX,
+    selection: Selection = STUDY_SELECTION,
+    report: str | None = None,
     ledger: DataFrame | None = None,
 ) -> Cleaning:
-    """Replace the trusted zone with the indicators' records from every panel file under `raw`.
+    """Replace the trusted zone with the selected records of every CSV panel file under `raw`.
 
     Files may start with different years, so each is sliced by its own header. A file is rejected
-    unless `years` stand just before its last column. Spark lists neither files without bytes nor
-    folders that start with `_` or `.`; given the landing's `ledger`, those are covered too.
+    unless the selected years stand just before its last column. Every file's verdict is stored as a
+    table in `report`, by default a scratch folder. The raw zone is scanned once.
+
+    Spark lists neither files without bytes nor folders that start with `_` or `.`. Given the rows of
+    the landing's `ledger`, those are covered too.
     """
-    empty, hidden = None, []
-    if ledger is not None:
-        landed = ledger.where(is_panel_file(suffix))
-        empty = landed.where("n_bytes = 0").selectExpr("rel_path", "'empty' AS verdict")
-        unlisted = landed.where("n_bytes > 0 AND rel_path RLIKE '(^|/)[_.]'")
-        hidden = [row.rel_path for row in unlisted.select("rel_path").toLocalIterator()]
-
-    lines = read_lines(spark, raw, suffix, hidden)
-    files = _judge_headers(lines, relative_path(spark, raw, "file_uri"), years).where(is_panel_file(suffix))
-    if empty is not None:
-        files = files.unionByName(empty, allowMissingColumns=True)
-    files, counts = materialize_with(files, "count(*) AS n_files", "count_if(verdict != 'ok') AS n_rejected")
-
-    accepted = lookup(files.where("verdict = 'ok'").select("file_uri", "window_start"))
-    records = trusted_records(lines.join(accepted, "file_uri"), [], "window_start", indicators, years)
-    cleaning = Cleaning(
-        **counts,
-        n_records=write_zone(to_trusted_layout(records), trusted),
-        rejected=files.where("verdict != 'ok'").select("rel_path", "verdict"),
-    )
+    landed = None if ledger is None else ledger.where(is_panel_file(selection.suffix))
+    hidden = [] if landed is None else _hidden_paths(landed)
+    lines = materialize(_sift(read_lines(spark, raw, selection.suffix, hidden), selection.indicators))
+
+    files = _judge_headers(lines, raw, selection)
+    if landed is not None:
+        without_bytes = landed.where("n_bytes = 0").select("rel_path", F.lit("empty").alias("verdict"))
+        files = files.unionByName(without_bytes, allowMissingColumns=True)
+    is_accepted = F.col("verdict") == "ok"
+    files, counts = observed(files, n_files=F.count("*"), n_rejected=F.count_if(~is_accepted))
+    files = replace_table(files, report or scratch_folder(spark, "verdicts"))
+
+    accepted = lines.where("is_record").join(files.where(is_accepted).select("file_uri", "window_start"), "file_uri")
+    repeated = accepted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    n_records = write_zone(to_trusted_layout(trusted_records(repeated, [], selection.years)), trusted)
+    rejected = files.where(~is_accepted).select("rel_path", "verdict")
+    cleaning = Cleaning(**counts.get, n_records=n_records, rejected=rejected)
     log.log(logging.WARNING if cleaning.n_rejected else logging.INFO, "cleaned %s: %s", raw, cleaning)
     return cleaning
 
 
-def _judge_headers(lines: DataFrame, rel_path: str, years: range) -> DataFrame:
-    """Each file's `verdict` on its first line, and the `window_start` of the years in its records.
+def _hidden_paths(landed: DataFrame) -> list[str]:
+    """The files that Spark's listing would pass over. They join that listing, which is held in memory too."""
+    unlisted = landed.where((F.col("n_bytes") > 0) & F.col("rel_path").rlike("(^|/)[_.]"))
+    return [row.rel_path for row in unlisted.select("rel_path").collect()]
+
+
+def _sift(lines: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """The distinct lines of each file split that matter, with their `copies` and first `position`.
 
-    A first line that does not name the country column is rejected whatever else it says. All such
-    lines are blanked, which leaves each task a row or two per file to shuffle.
+    A line matters if it reports one of the indicators (`is_record`) or could be a valid header. All
+    others, which are most, are blanked before the shuffle and so collapse into one row per split.
+    That row still shows if such a line comes first in its file. Empty lines become null.
     """
-    candidates = lines.selectExpr(
-        "file_uri",
-        "block",
-        f"if(contains(line, '{COUNTRY_HEADER}'), line, '') AS line",
-        "monotonically_increasing_id() AS position",
+    line = F.col("line")
+    placed = lines.withColumns(
+        {"is_record": reports_one_of(line, indicators), "position": F.monotonically_increasing_id()}
     )
-    firsts = candidates.groupBy("file_uri", "block", "line").agg(F.expr("min(position) AS position"))
-    files = firsts.groupBy("file_uri").agg(F.expr("min(struct(block, position, line)).line AS line"))
-    return files.selectExpr("file_uri", f"{once(csv.split_fields('line'))} AS header").selectExpr(
-        "file_uri",
-        f"{rel_path} AS rel_path",
-        f"{csv.header_verdict('header', years)} AS verdict",
-        f"{csv.window_start('header', len(years))} AS window_start",
+    matters = F.col("is_record") | line.contains(COUNTRY_HEADER)
+    blanked = F.when(matters, line).when(line != "", "")
+    return placed.groupBy("file_uri", "block", "is_record", blanked.alias("line")).agg(
+        F.count("*").alias("copies"), F.min("position").alias("position")
     )
 
 
+def _judge_headers(lines: DataFrame, raw: str, selection: Selection) -> DataFrame:
+    """Each panel file's `verdict` on its first line, and the `window_start` of the years in its records."""
+    first = F.min(F.when(F.isnotnull("line"), F.struct("block", "position", "line")))
+    files = lines.groupBy("file_uri").agg(first["line"].alias("line"))
+    headers = files.select("file_uri", evaluated_once(csv.split_fields(F.col("line"))).alias("header"))
+    return headers.select(
+        relative_path(lines.sparkSession, raw, F.col("file_uri")).alias("rel_path"),
+        csv.header_verdict(F.col("header"), selection.years).alias("verdict"),
+        "file_uri",
+        csv.window_start(F.col("header"), len(selection.years)).alias("window_start"),
+    ).where(is_panel_file(selection.suffix))
+
+
 def clean_panel(panel: DataFrame, trusted: str, indicators: Sequence[str] = STUDY_INDICATORS) -> int:
     """Replace the trusted zone from a raw panel that is already typed, and return its number of rows."""
     return write_zone(to_trusted_layout(to_trusted(panel, indicators)), trusted)
 
 
-def clean_release(
-    spark: SparkSession, path: str, trusted: str, indicators: Sequence[str] = STUDY_INDICATORS
-) -> int:
+def clean_release(spark: SparkSession, path: str, trusted: str, indicators: Sequence[str] = STUDY_INDICATORS) -> int:
     """Replace the trusted zone from one release: CSV with a single header, sliced to its own last years."""
-    sliced = from_trusted_layout(slice_panel(read_wide_csv(spark, path)))
+    sliced = from_trusted_layout(slice_panel(read_wide_csv(spark, path, infer_types=False)))
     return write_zone(to_trusted_layout(keep_indicators(sliced, indicators)), trusted)
-
-
-@dataclass(frozen=True)
-class Quarantine:
-    """The stored bad `records`, and the stored `counts` of good and bad records per file."""
-
-    records: DataFrame
-    counts: DataFrame
-
-
-def quarantine_records(files: DataFrame, folder: str) -> Quarantine:
-    """Replace the quarantine with the records that a lenient read would silently pad, cut or blank."""
-    bad_only = [f"nvl2(reason, {column}, NULL) AS {column}" for column in ("line_no", "line_text")]
-    judged = judge_records(files).selectExpr("rel_path", "reason", *bad_only, "line_text IS NOT NULL AS is_record")
-    # A file's good records collapse into one row, so that the files are parsed once for both results.
-    tallies = judged.groupBy("rel_path", "line_no", "reason", "line_text").agg(F.expr("count_if(is_record) AS n"))
-    tallies = materialize(tallies)
-    per_file = exprs(["sum(nvl2(reason, 0, n)) AS n_good", "count(reason) AS n_bad"])
-    return Quarantine(
-        records=replace_table(tallies.where("reason IS NOT NULL").drop("n"), f"{folder}/records"),
-        counts=replace_table(tallies.groupBy("rel_path").agg(*per_file), f"{folder}/counts"),
-    )

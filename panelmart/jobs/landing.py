@@ -1,20 +1,26 @@
-"""Landing: put downloaded files into the raw zone."""
+"""Landing: put downloaded files into the raw zone.
+
+A ledger records the version that each path holds. It keeps a version that arrives late from
+replacing a newer one, and an unchanged one from being written again.
+"""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs
-from panelmart.operators.deliveries import IS_ARCHIVE, latest_versions
+from panelmart.operators.deliveries import is_archive, latest_versions, version
+from panelmart.scratch import observed
+from panelmart.session import task_count
 from panelmart.sources.keyed_table import KeyedTable
-from panelmart.sources.raw_zone import write_files
+from panelmart.sources.raw_zone import copy_files, list_files, write_files
 
 log = logging.getLogger(__name__)
 
 _LEDGER = (
     "rel_path string, fetched_at timestamp_ntz, file_id bigint, n_bytes bigint, sha256 string, "
-    "uploads bigint, failures bigint, written boolean"
+    "uploads bigint, failures bigint"
 )
 
 
@@ -37,27 +43,56 @@ def open_ledger(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _LEDGER, ["rel_path"])
 
 
+def land(spark: SparkSession, downloads: DataFrame | str, raw: str, ledger_path: str) -> Landing:
+    """Land either a table of files or the folder of an unpacked download."""
+    if isinstance(downloads, str):
+        return land_folder(spark, downloads, raw, ledger_path)
+    return land_files(downloads, raw, ledger_path)
+
+
 def land_files(files: DataFrame, raw: str, ledger_path: str) -> Landing:
-    """Write each path's latest readable version under `raw`, leaving out the archive.
+    """Write each path's latest readable version in a table of files under `raw`, leaving out the archive.
 
-    An unreadable version is counted as a failure and stops nothing. The ledger keeps a version that
-    arrives late from replacing a newer one, and an unchanged one from being written again.
+    An unreadable version is counted as a failure. It replaces nothing and stops nothing.
     """
     ledger = open_ledger(files.sparkSession, ledger_path)
-    held = ledger.read().selectExpr("rel_path", "struct(fetched_at, file_id, n_bytes, sha256) AS held")
-    is_newer = "held IS NULL OR struct(fetched_at, file_id) > struct(held.fetched_at, held.file_id)"
-    offered = "struct(fetched_at, file_id, bigint(octet_length(file_text)) AS n_bytes, sha2(file_text, 256) AS sha256)"
-    planned = (
-        latest_versions(files.where(f"NOT {IS_ARCHIVE}"))
-        .join(held, "rel_path", "left")
-        .selectExpr("*", f"file_text IS NOT NULL AND ({is_newer}) AS written")
-        .selectExpr("*", f"if(written, {offered}, held) AS landed", "if(written, binary(file_text), NULL) AS content")
-        .selectExpr("rel_path", "landed.*", "uploads", "failures", "written", "content")
+    offers = _with_held(latest_versions(files.where(~is_archive())), ledger)
+    contents = offers.withColumn("content", F.when(F.col("wanted"), F.col("file_text").cast("binary")))
+    return _record(write_files(contents.drop("file_text"), raw), ledger)
+
+
+def land_folder(spark: SparkSession, folder: str, raw: str, ledger_path: str) -> Landing:
+    """Copy an unpacked download under `raw`, leaving out the archive.
+
+    A file's modification time is its version. Tasks stream the files, so they may be of any size.
+    """
+    ledger = open_ledger(spark, ledger_path)
+    files = list_files(spark, folder).where(~is_archive())
+    offers = _with_held(files.selectExpr("rel_path", "modified_at AS fetched_at", "0L AS file_id"), ledger)
+    copied = copy_files(offers.repartition(task_count(spark), "rel_path"), folder, raw)
+    failures = (F.col("wanted") & F.isnull("receipt")).cast("bigint")
+    return _record(copied.withColumns({"uploads": 1 - failures, "failures": failures}), ledger)
+
+
+def _with_held(offers: DataFrame, ledger: KeyedTable) -> DataFrame:
+    """Add what the raw zone has `held` at each path, and whether the offer is newer and so `wanted`."""
+    entries = ledger.read().select("rel_path", F.struct("fetched_at", "file_id", "n_bytes", "sha256").alias("held"))
+    is_newer = F.isnull("held") | (version() > F.struct("held.fetched_at", "held.file_id"))
+    return offers.join(entries, "rel_path", "left").withColumn("wanted", F.isnotnull("file_id") & is_newer)
+
+
+def _record(stored: DataFrame, ledger: KeyedTable) -> Landing:
+    """Run the writes, and enter their receipts in the ledger."""
+    stored, totals = observed(
+        stored,
+        uploads=F.coalesce(F.sum("uploads"), F.lit(0)),
+        failures=F.coalesce(F.sum("failures"), F.lit(0)),
+        n_written=F.count("receipt"),
     )
-    totals = Observation()
-    counts = [f"coalesce(sum({name}), 0) AS {name}" for name in ("uploads", "failures")]
+    written = F.when(F.isnotnull("receipt"), F.struct("fetched_at", "file_id", "receipt.*"))
+    landed = stored.withColumn("landed", F.coalesce(written, "held"))
     batch = ledger.next_batch()
-    ledger.commit(batch, write_files(planned, raw).observe(totals, *exprs([*counts, "count_if(written) AS n_written"])))
+    ledger.commit(batch, landed.select("rel_path", "landed.*", "uploads", "failures"))
     landing = Landing(batch, **totals.get)
-    log.log(logging.INFO if landing.succeeded else logging.WARNING, "landed in %s: %s", raw, landing)
+    log.log(logging.INFO if landing.succeeded else logging.WARNING, "landed: %s", landing)
     return landing

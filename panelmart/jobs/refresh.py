@@ -4,12 +4,10 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.jobs.cleaning import clean_raw_zone
-from panelmart.jobs.landing import land_files, open_ledger
+from panelmart.jobs.cleaning import STUDY_SELECTION, Selection, clean_raw_zone
+from panelmart.jobs.landing import land, open_ledger
 from panelmart.jobs.refining import refine_trusted_zone
 from panelmart.sources.storage import Storage
-from panelmart.sources.zones import write_zone
-from panelmart.study import PANEL_SUFFIX, STUDY_INDICATORS, TRUSTED_YEARS
 
 STAGES = ("land", "clean", "refine")
 
@@ -22,47 +20,50 @@ class Lake:
     """The folders under one root, and what is kept in them. One refresh may run on it at a time."""
 
     root: str
-    indicators: tuple[str, ...] = STUDY_INDICATORS
-    years: range = TRUSTED_YEARS
-    panel_suffix: str = PANEL_SUFFIX
+    selection: Selection = STUDY_SELECTION
 
     @property
     def raw(self) -> str:
+        """The delivered files."""
         return f"{self.root}/raw"
 
     @property
     def trusted(self) -> str:
+        """The selected records of the accepted files."""
         return f"{self.root}/trusted"
 
     @property
     def refined(self) -> str:
+        """One row of means per country."""
         return f"{self.root}/refined"
 
     @property
-    def rejected(self) -> str:
-        return f"{self.root}/rejected"
+    def verdicts(self) -> str:
+        """Which files the last cleaning accepted, and why it rejected the others."""
+        return f"{self.root}/verdicts"
 
     @property
     def ledger(self) -> str:
+        """The version that each path of the raw zone holds."""
         return f"{self.root}/ledger"
 
-    @property
-    def journal(self) -> str:
-        return f"{self.root}/journal"
+    def journal(self, run: int) -> str:
+        """One run's finished stages."""
+        return f"{self.root}/journal/run_{run}"
 
 
-def refresh(files: DataFrame, lake: Lake, until: str = STAGES[-1]) -> Outcomes:
-    """Land the files and rebuild the zones, up to and including the stage `until`.
+def refresh(spark: SparkSession, downloads: DataFrame | str, lake: Lake, until: str = STAGES[-1]) -> Outcomes:
+    """Land a table of files or an unpacked folder, and rebuild the zones up to and including `until`.
 
     Unreadable and rejected files are reported and stop nothing. A stage that fails raises, and the
     zones after it keep their previous content.
     """
     if until not in STAGES:
         raise ValueError(f"until must be one of {STAGES}, not {until!r}")
-    landing = land_files(files, lake.raw, lake.ledger)
-    journal = Storage(files.sparkSession, f"{lake.journal}/run_{landing.batch}")
+    landing = land(spark, downloads, lake.raw, lake.ledger)
+    journal = Storage(spark, lake.journal(landing.batch))
     journal.create_json("land.json", asdict(landing) | {"succeeded": landing.succeeded})
-    return resume(files.sparkSession, lake, until)
+    return resume(spark, lake, until)
 
 
 def resume(spark: SparkSession, lake: Lake, until: str = STAGES[-1]) -> Outcomes:
@@ -70,24 +71,24 @@ def resume(spark: SparkSession, lake: Lake, until: str = STAGES[-1]) -> Outcomes
     run = open_ledger(spark, lake.ledger).next_batch() - 1
     if run < 0:
         return {}
-    journal = Storage(spark, f"{lake.journal}/run_{run}")
+    journal = Storage(spark, lake.journal(run))
+    steps = {"clean": _clean, "refine": _refine}
     outcomes = {}
     for stage in STAGES[: STAGES.index(until) + 1]:
         entry = f"{stage}.json"
         if journal.exists(entry):
             outcomes[stage] = journal.read_json(entry)
-        elif stage != "land":
-            outcomes[stage] = _clean(spark, lake) if stage == "clean" else _refine(spark, lake)
+        elif stage in steps:
+            outcomes[stage] = steps[stage](spark, lake)
             journal.create_json(entry, outcomes[stage])
     return outcomes
 
 
 def _clean(spark: SparkSession, lake: Lake) -> dict:
     ledger = open_ledger(spark, lake.ledger).read()
-    cleaning = clean_raw_zone(spark, lake.raw, lake.trusted, lake.indicators, lake.years, lake.panel_suffix, ledger)
-    write_zone(cleaning.rejected, lake.rejected)
+    cleaning = clean_raw_zone(spark, lake.raw, lake.trusted, lake.selection, lake.verdicts, ledger)
     return {"n_files": cleaning.n_files, "n_rejected": cleaning.n_rejected, "n_records": cleaning.n_records}
 
 
 def _refine(spark: SparkSession, lake: Lake) -> dict:
-    return {"n_countries": refine_trusted_zone(spark, lake.trusted, lake.refined, lake.indicators)}
+    return {"n_countries": refine_trusted_zone(spark, lake.trusted, lake.refined, lake.selection.indicators)}

@@ -5,28 +5,14 @@ from pyspark.sql import functions as F
 
 from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import to_series
-from panelmart.operators.joins import lookup
-from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, apply_updates, series_updates
+from panelmart.operators.joins import broadcast_if_small
+from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, apply_updates, count_corrected, series_updates
 from panelmart.sources.keyed_table import KeyedTable
 from panelmart.study import BY_CODE, DECADE, PANEL_YEARS, year_columns
 
 _APPLIED_TYPE = f"map<int, {REVISION_TYPE}>"
 
 
-def _series_table(spark: SparkSession, path: str, years: range, *more_columns: str) -> KeyedTable:
-    columns = [f"{code} string" for code in BY_CODE] + [f"{year} double" for year in year_columns(years)]
-    return KeyedTable(spark, path, ", ".join([*columns, f"applied {_APPLIED_TYPE}", *more_columns]), BY_CODE)
-
-
-def _unrevised(panel: DataFrame, years: range) -> DataFrame:
-    return to_series(panel, BY_CODE, years).withColumn("applied", F.lit(None).cast(_APPLIED_TYPE))
-
-
-def _revised(table: KeyedTable, revisions: DataFrame, years: range) -> DataFrame:
-    touched = lookup(revisions.where(addresses_cell(years)).select(*BY_CODE).distinct())
-    return apply_updates(table.read(matching=touched), series_updates(revisions, years), years)
-
-
 class RevisedPanel:
     """The wide panel with one row per pair of codes, and a quarantine for revisions that fit no cell."""
 
@@ -42,13 +28,12 @@ class RevisedPanel:
         """Upsert corrections and withdrawals. Batch numbers rise; one that is done already is skipped."""
         if self.table.has(batch):
             return
-        unusable = revisions.where(f"NOT {addresses_cell()}")
-        unusable.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch}")
+        revisions.where(~addresses_cell()).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch}")
         self.table.commit(batch, _revised(self.table, revisions, PANEL_YEARS))
 
     def read(self) -> DataFrame:
         """The panel, with each series' number of corrected years."""
-        return self.table.read().selectExpr(*BY_CODE, *year_columns(), "nvl2(applied, size(applied), 0) AS n_revised")
+        return self.table.read().select(*BY_CODE, *year_columns(), count_corrected("applied").alias("n_revised"))
 
 
 class RevisedMeans:
@@ -59,16 +44,31 @@ class RevisedMeans:
 
     def initialize(self, panel: DataFrame) -> None:
         """Store the means of the raw panel, unless means are stored already."""
-        means = [f"{zero_filled_mean()} AS avg_value", "float(NULL) AS old_avg"]
-        self.table.initialize(_unrevised(panel, DECADE).selectExpr("*", *means))
+        means = {"avg_value": zero_filled_mean(), "old_avg": F.lit(None).cast("float")}
+        self.table.initialize(_unrevised(panel, DECADE).withColumns(means))
 
     def apply(self, revisions: DataFrame) -> DataFrame:
-        """Recompute the means that the revisions touch, and return those that are new or changed."""
+        """Recompute the means that revisions of the decade touch, and return those that are new or changed."""
         batch = self.table.next_batch()
-        means = {"old_avg": F.col("avg_value"), "avg_value": F.expr(zero_filled_mean())}
+        means = {"old_avg": F.col("avg_value"), "avg_value": zero_filled_mean()}
         self.table.commit(batch, _revised(self.table, revisions, DECADE).withColumns(means))
-        changed = self.table.changes(batch).where("NOT old_avg <=> avg_value")
-        return changed.selectExpr(*BY_CODE, "old_avg", "avg_value AS new_avg")
+        changed = self.table.changes(batch).where("old_avg IS DISTINCT FROM avg_value")
+        return changed.select(*BY_CODE, "old_avg", F.col("avg_value").alias("new_avg"))
 
     def read(self) -> DataFrame:
+        """All means as they are now."""
         return self.table.read().select(*BY_CODE, "avg_value")
+
+
+def _series_table(spark: SparkSession, path: str, years: range, *more_columns: str) -> KeyedTable:
+    columns = [f"{code} string" for code in BY_CODE] + [f"{year} double" for year in year_columns(years)]
+    return KeyedTable(spark, path, ", ".join([*columns, f"applied {_APPLIED_TYPE}", *more_columns]), BY_CODE)
+
+
+def _unrevised(panel: DataFrame, years: range) -> DataFrame:
+    return to_series(panel, BY_CODE, years).withColumn("applied", F.lit(None).cast(_APPLIED_TYPE))
+
+
+def _revised(table: KeyedTable, revisions: DataFrame, years: range) -> DataFrame:
+    touched = broadcast_if_small(revisions.where(addresses_cell(years)).select(*BY_CODE).distinct())
+    return apply_updates(table.read(matching=touched), series_updates(revisions, years), years)

@@ -1,14 +1,18 @@
-"""Finding the years in which a series jumps to a new level and stays there."""
+"""Finding the years in which a series jumps to a new level and stays there, as after a change of method."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from panelmart.functions.means import array_median
-from panelmart.functions.sql import once
+from panelmart.functions.columns import evaluated_once
+from panelmart.functions.numbers import array_median
 from panelmart.operators.cells import to_points
 from panelmart.study import BY_NAME, DECADE
 
 # Scales a median absolute deviation to the standard deviation of normal noise.
 _MAD_TO_STD = 1.4826
+# The least noise that is assumed: half a unit for whole numbers, and a share of the level for any series.
+_ROUNDING_NOISE = 0.5
+_RELATIVE_NOISE = 0.001
 
 
 def level_breaks(
@@ -22,39 +26,55 @@ def level_breaks(
     noise, and `shift` is the jump beyond the drift, which must be at least the share `min_shift` of
     the level. `splits_mean` marks breaks that put both levels into the mean of `mean_years`.
     """
-    rise, span = "amounts[i] - amounts[i - 1]", "(years[i] - years[i - 1])"
-    steps = "transform(sequence(1, size(amounts) - 1), i -> {})"
-    drift = array_median(steps.format(f"({rise}) / {span}"))
-    spread = array_median(steps.format(f"abs({rise} - drift * {span})"))
-    # Counts cannot vary by less than a half, and no series is taken to be exact to more than 0.1%.
-    floor = "if(forall(amounts, amount -> amount = rint(amount)), 0.5D, 0D)"
-    described = (
-        to_points(series)
-        .where(f"size(amounts) >= {2 * run + 2}")
-        .selectExpr("*", f"{once(drift)} AS drift")
-        .selectExpr("*", f"{once(f'greatest({_MAD_TO_STD}D * {spread}, {floor})')} AS noise")
-    )
+    points = to_points(series).where(F.size("amounts") >= 2 * run + 2)
+    shift, noise, after = F.col("shift"), F.col("noise"), F.col("step") + 1
+    # The clear space cannot exceed the jump, so only the few large jumps are looked at more closely.
     jumps = (
-        described.selectExpr("*", f"explode(sequence({run}, size(amounts) - {run})) AS i")
-        .selectExpr("*", f"{rise} - drift * {span} AS shift", "greatest(abs(amounts[i - 1]), abs(amounts[i])) AS level")
-        .where(f"abs(shift) > {min_shift}D * level")
-    )
-    before, after = (
-        ", ".join(f"amounts[i + {offset}] - drift * (years[i + {offset}] - years[i])" for offset in offsets)
-        for offsets in (range(-run, 0), range(run))
-    )
-    clearance = (
-        f"if(shift > 0, array_min(array({after})) - array_max(array({before})),"
-        f" array_min(array({before})) - array_max(array({after})))"
+        _with_shifts(points)
+        .where(F.greatest(F.array_max("shifts"), -F.array_min("shifts")) >= min_score * noise)
+        .select("*", F.posexplode("shifts").alias("step", "shift"))
+        .where((F.abs(shift) >= min_score * noise) & after.between(run, F.size("amounts") - run))
     )
-    scored = jumps.selectExpr(
+
+    def year(offset: int) -> Column:
+        return F.get("years", after + offset)
+
+    def amount(offset: int) -> Column:
+        return F.get("amounts", after + offset)
+
+    def without_drift(offsets: range) -> Column:
+        return F.array(*(amount(offset) - F.col("drift") * (year(offset) - year(0)) for offset in offsets))
+
+    old, new = without_drift(range(-run, 0)), without_drift(range(run))
+    clearance = F.when(shift > 0, F.array_min(new) - F.array_max(old)).otherwise(F.array_min(old) - F.array_max(new))
+    level = F.greatest(F.abs(amount(-1)), F.abs(amount(0)))
+    score = F.try_divide(clearance, F.greatest(noise, _RELATIVE_NOISE * level) * F.sqrt(year(0) - year(-1)))
+    breaks = jumps.where(F.abs(shift) > min_shift * level).select(
         *BY_NAME,
-        "years[i] AS break_year",
-        "years[i - 1] AS year_before",
-        "amounts[i - 1] AS value_before",
-        "amounts[i] AS value_after",
-        "shift",
-        f"{clearance} / (greatest(noise, 0.001D * level) * sqrt({span})) AS score",
-        f"years[i - 1] >= {mean_years[0]} AND years[i] <= {mean_years[-1]} AS splits_mean",
+        year(0).alias("break_year"),
+        year(-1).alias("year_before"),
+        amount(-1).alias("value_before"),
+        amount(0).alias("value_after"),
+        shift,
+        evaluated_once(score).alias("score"),
+        ((year(-1) >= mean_years[0]) & (year(0) <= mean_years[-1])).alias("splits_mean"),
+    )
+    return breaks.where(F.col("score") >= min_score)
+
+
+def _with_shifts(points: DataFrame) -> DataFrame:
+    """Add the median yearly `drift`, each step's `shifts` beyond it, and the `noise` in those."""
+
+    def change(values: str, step: Column) -> Column:
+        return F.get(values, step + 1) - F.get(values, step)
+
+    steps = F.sequence(F.lit(0), F.size("amounts") - 2)
+    drift = array_median(F.transform(steps, lambda step: change("amounts", step) / change("years", step)))
+    shifts = F.transform(steps, lambda step: change("amounts", step) - F.col("drift") * change("years", step))
+    spread = _MAD_TO_STD * array_median(F.transform("shifts", F.abs))
+    rounding = F.when(F.forall("amounts", lambda amount: amount == F.rint(amount)), _ROUNDING_NOISE)
+    return (
+        points.withColumn("drift", evaluated_once(drift))
+        .withColumn("shifts", evaluated_once(shifts))
+        .withColumn("noise", evaluated_once(F.greatest(spread, rounding)))
     )
-    return scored.where(f"score >= {min_score}")

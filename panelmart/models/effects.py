@@ -3,9 +3,9 @@
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelmart.functions.means import count_present
-from panelmart.functions.sql import exprs
+from panelmart.functions.means import count_present, sum_present
 from panelmart.operators.cells import to_observations
 from panelmart.session import send_with_tasks
 from panelmart.study import PANEL_YEARS, year_columns
@@ -16,39 +16,41 @@ _SCHEMA = "indicator_name string, obs_year int, n_countries bigint, raw_mean dou
 
 
 def adjusted_trends(series: DataFrame) -> DataFrame:
-    """Each indicator's plain mean per year, and its mean under a fit of country plus year effects.
+    """Each indicator's plain mean per year, and its mean under a least-squares fit of country plus year effects.
 
     The country effects are eliminated by measuring each value from its series' mean. What remains
     is one linear equation per year, whose coefficients are sums over countries. Spark adds them up
     in one pass, and a task solves each indicator's small system exactly. The adjusted mean is null
     if the years are not all linked through shared countries, since the fit then has no single answer.
     """
-    columns = year_columns()
-    sized = series.selectExpr("*", f"{count_present(PANEL_YEARS)} AS n_years").selectExpr(
-        "*",
-        f"try_divide({' + '.join(f'coalesce({column}, 0D)' for column in columns)}, n_years) AS level",
-        f"array({', '.join(f'nvl2({column}, 1 / n_years, 0D)' for column in columns)}) AS shares",
+    columns, share, value = year_columns(), F.col("share"), F.col("obs_value")
+    weighted = series.withColumn("share", F.try_divide(F.lit(1.0), count_present(PANEL_YEARS))).withColumns(
+        {
+            "level": sum_present(PANEL_YEARS) * share,
+            "shares": F.array(*(F.when(F.isnull(column), 0.0).otherwise(share) for column in columns)),
+        }
+    )
+    values = to_observations(weighted, ["indicator_name", "share", "level", "shares"])
+    equations = values.groupBy("indicator_name", "obs_year").agg(
+        F.count("*").alias("n_countries"),
+        F.avg(value).alias("raw_mean"),
+        F.sum(value - F.col("level")).alias("excess"),
+        F.sum(share).alias("weight"),
+        F.sum(value * share).alias("weighted_value"),
+        F.array(*(F.sum(F.get("shares", place)) for place in range(len(columns)))).alias("overlap"),
     )
-    sums = [
-        "count(*) AS n_countries",
-        "avg(obs_value) AS raw_mean",
-        "sum(obs_value - level) AS excess",
-        "sum(1 / n_years) AS weight",
-        "sum(obs_value / n_years) AS weighted_value",
-        f"array({', '.join(f'sum(shares[{place}])' for place in range(len(columns)))}) AS overlap",
-    ]
-    values = to_observations(sized, ["indicator_name", "n_years", "level", "shares"])
-    equations = values.groupBy("indicator_name", "obs_year").agg(*exprs(sums))
     return equations.groupBy("indicator_name").applyInPandas(_solve, _SCHEMA)
 
 
 def _solve(years: pd.DataFrame) -> pd.DataFrame:
     """Solve one indicator's equations, given one row per year."""
     overlap = np.stack(years["overlap"])[:, years["obs_year"] - PANEL_YEARS[0]]
+    all_linked = np.linalg.matrix_power(overlap > 0, len(years)).all()
     adjusted = np.nan
-    if np.linalg.matrix_power(overlap > 0, len(years)).all():
-        # Year effects are fixed only up to a constant; adding it to every entry makes them sum to 0.
+    if all_linked:
+        # Year effects are fixed only up to a constant; adding one to every entry makes them sum to 0.
         system = np.diag(years["n_countries"]) - overlap + years["n_countries"].mean() / len(years)
         effects = np.linalg.solve(system, years["excess"])
-        adjusted = effects + (years["weighted_value"].sum() - years["weight"] @ effects) / years["weight"].sum()
+        mean_country_effect = (years["weighted_value"].sum() - years["weight"] @ effects) / years["weight"].sum()
+        adjusted = effects + mean_country_effect
     return years[["indicator_name", "obs_year", "n_countries", "raw_mean"]].assign(adjusted_mean=adjusted)

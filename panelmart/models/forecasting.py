@@ -1,16 +1,19 @@
 """Forecasting a series one year ahead."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.means import array_median, clipped, growth
-from panelmart.functions.sql import exprs, once
-from panelmart.operators.cells import labelled
-from panelmart.operators.joins import lookup
+from panelmart.functions.columns import evaluated_once
+from panelmart.functions.numbers import array_median, clipped, growth
+from panelmart.operators.cells import with_all_of, year_array
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.scratch import materialize
-from panelmart.study import BY_NAME, PANEL_YEARS, TRUSTED_YEARS, year_columns
+from panelmart.study import BY_NAME, PANEL_YEARS, TRUSTED_YEARS, year_column, year_columns
 
 _MAX_DRIFT = 0.1
+# A last value that is further than this share from the median of the last three is taken for a slip.
 _MAX_PLAUSIBLE_JUMP = 0.5
 
 
@@ -23,29 +26,35 @@ def forecast(series: DataFrame, year: int = TRUSTED_YEARS[-1], n_required: int =
     other, across countries. Neither `year` nor later ones are looked at.
     """
     history = range(PANEL_YEARS[0], year)
-    steps = ", ".join(growth(f"y{past - 1}", f"y{past}") for past in history[1:])
-    recent = array_median(f"array_compact(array({', '.join(year_columns(history[-3:]))}))")
-
-    def drift(values: str) -> str:
-        return clipped(f"coalesce({array_median(values)}, 0D)", _MAX_DRIFT)
-
-    described = materialize(
-        labelled(series, year_columns(history[-n_required:]))
-        .selectExpr("*", f"{once(f'array_compact(array({steps}))')} AS steps")
-        .selectExpr(
-            *BY_NAME,
-            f"y{year} AS actual",
-            f"y{year - 1} AS last",
-            f"{recent} AS recent",
-            f"{drift('steps')} AS drift",
-            f"{drift('slice(steps, 1, int(size(steps) / 2))')} AS early",
-            f"{drift('slice(steps, int(size(steps) / 2) + 1, size(steps))')} AS late",
-        )
-    )
+    described = materialize(_describe_history(with_all_of(series, year_columns(history[-n_required:])), history))
+    last, recent, drift, early, late = map(F.col, ("last", "recent", "drift", "early", "late"))
+
     # The covariance of the halves estimates the variance of true growth between countries.
-    trust = "greatest(0D, least(1D, try_divide(covar_pop(early, late), var_pop((early + late) / 2)))) AS trust"
-    learned = described.groupBy("indicator_name").agg(*exprs(["avg(drift) AS common_drift", trust]))
-    start = f"if(abs(last - recent) > {_MAX_PLAUSIBLE_JUMP} * abs(recent), recent, last)"
-    ahead = "start + abs(start) * (common_drift + trust * (drift - common_drift)) AS forecast"
-    started = described.join(lookup(learned), "indicator_name").withColumn("start", F.expr(start))
-    return started.selectExpr(*BY_NAME, ahead, "actual")
+    trust = clipped(F.try_divide(F.covar_pop(early, late), F.var_pop((early + late) / 2)), 0, 1)
+    learned = described.groupBy("indicator_name").agg(F.avg(drift).alias("common_drift"), trust.alias("trust"))
+
+    start = F.when(F.abs(last - recent) > _MAX_PLAUSIBLE_JUMP * F.abs(recent), recent).otherwise(last)
+    expected_growth = F.col("common_drift") + F.col("trust") * (drift - F.col("common_drift"))
+    return described.join(broadcast_if_small(learned), "indicator_name").select(
+        *BY_NAME, (start + F.abs(start) * expected_growth).alias("forecast"), "actual"
+    )
+
+
+def _describe_history(series: DataFrame, history: range) -> DataFrame:
+    """Each series' `last` and `recent` level, its `drift` overall, `early` and `late`, and the next `actual` value."""
+
+    def drift(steps: Column) -> Column:
+        return clipped(F.coalesce(array_median(steps), F.lit(0.0)), -_MAX_DRIFT, _MAX_DRIFT)
+
+    growths = F.array(*(growth(before, after) for before, after in pairwise(map(F.col, year_columns(history)))))
+    steps = F.col("steps")
+    half = F.shiftright(F.size(steps), 1)
+    return series.withColumn("steps", evaluated_once(F.array_compact(growths))).select(
+        *BY_NAME,
+        F.col(year_column(history.stop)).alias("actual"),
+        F.col(year_column(history[-1])).alias("last"),
+        array_median(F.array_compact(year_array(history[-3:]))).alias("recent"),
+        drift(steps).alias("drift"),
+        drift(F.slice(steps, 1, half)).alias("early"),
+        drift(F.slice(steps, half + 1, F.size(steps))).alias("late"),
+    )

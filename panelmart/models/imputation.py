@@ -1,26 +1,28 @@
 """Estimating the missing years of a series from other years, other countries and other indicators."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.means import growth
-from panelmart.functions.sql import double, exprs, once, text_array
-from panelmart.operators.cells import keep_indicators, to_points, to_series, year_array
+from panelmart.functions.columns import evaluated_once, text_array
+from panelmart.functions.numbers import growth
+from panelmart.operators.cells import in_year, keep_indicators, to_points, to_series, year_array
 from panelmart.scratch import materialize, materialize_with
 from panelmart.study import BY_AREA, DECADE, PANEL_YEARS, STUDY_INDICATORS, year_columns
 
 # A relative change or error beyond this is a slip or a break, and nothing is learned from it.
 _MAX_ORDINARY_CHANGE = 0.3
+_RIDGE = 0.1
 
 
 def impute(
     panel: DataFrame,
     indicators: Sequence[str] = STUDY_INDICATORS,
     years: range = DECADE,
-    held_out: str = "false",
+    held_out: Column | None = None,
     hidden_years: Sequence[int] = (),
 ) -> DataFrame:
     """An `imputed` value for each missing year of the series that have a value in `years`.
@@ -33,79 +35,96 @@ def impute(
     To measure the error, the `hidden_years` of the series that meet the condition `held_out` are
     treated as missing throughout, and come back as `actual`.
     """
-    series = to_series(keep_indicators(panel, indicators), BY_AREA)
-    visible = [f"if({held_out}, NULL, y{year}) AS y{year}" if year in hidden_years else f"y{year}" for year in PANEL_YEARS]
-    place = f"int(array_position({text_array(indicators)}, indicator_name)) - 1 AS place"
-    series = materialize(series.selectExpr("country_code", place, f"{year_array(years)} AS actuals", *visible))
-
-    estimates = _carry(series.repartition("country_code"), _usual_paths(series, len(indicators)), years)
-    places = range(len(indicators))
-    fields = {
-        name: f"array({', '.join(f'max(if(place = {place}, {name}, NULL))' for place in places)}) AS {name}"
-        for name in ("estimate", "miss", "actual")
-    }
-    products = [f"sum(miss[{a}] * miss[{b}]) AS product_{a}_{b}" for a in places for b in places]
-    country_years, sums = materialize_with(estimates.groupBy("country_code", "obs_year").agg(*exprs(fields.values())), *products)
-    weights = _cross_weights(np.array([[sums[f"product_{a}_{b}"] or 0.0 for b in places] for a in places]))
-
-    correction = " + ".join(f"coalesce(miss[{other}], 0D) * {_matrix(weights)}[place][{other}]" for other in places)
-    cells = country_years.selectExpr("*", "posexplode_outer(estimate) AS (place, carried)")
-    return cells.where("carried IS NOT NULL").selectExpr(
+    series = to_series(keep_indicators(panel, indicators), BY_AREA).select(
         "country_code",
-        f"{text_array(indicators)}[place] AS indicator_name",
-        "obs_year",
-        f"carried + abs(carried) * ({correction}) AS imputed",
-        "actual[place] AS actual",
+        (F.array_position(text_array(indicators), F.col("indicator_name")).cast("int") - 1).alias("place"),
+        year_array(years).alias("actuals"),
+        *year_columns(),
     )
+    if held_out is not None:
+        series = series.withColumns({column: F.when(~held_out, F.col(column)) for column in year_columns(hidden_years)})
+    series = materialize(series)
 
+    carried = _carry(series.repartition("country_code"), _usual_paths(series, len(indicators)), years)
+    country_years, weights = _learn_corrections(carried, len(indicators))
 
-def _matrix(values: np.ndarray) -> str:
-    return "array(" + ", ".join(f"array({', '.join(map(double, row))})" for row in values) + ")"
+    own_weights = F.get(F.lit(weights.tolist()), "place")
+    correction = sum(F.get("misses", other) * F.get(own_weights, other) for other in range(len(indicators)))
+    cells = country_years.select("*", F.posexplode_outer("estimates").alias("place", "estimate"))
+    return cells.where("estimate IS NOT NULL").select(
+        "country_code",
+        F.get(text_array(indicators), "place").alias("indicator_name"),
+        "obs_year",
+        (F.col("estimate") + F.abs("estimate") * correction).alias("imputed"),
+        F.get("actuals", "place").alias("actual"),
+    )
 
 
-def _ordinary(change: str) -> str:
-    return f"if(abs({change}) <= {_MAX_ORDINARY_CHANGE}D, {change}, NULL)"
+def _ordinary(change: Column) -> Column:
+    return F.when(F.abs(change) <= _MAX_ORDINARY_CHANGE, change)
 
 
 def _usual_paths(series: DataFrame, n_indicators: int) -> np.ndarray:
     """For each indicator and year, the level that the mean yearly growth of all countries leads to."""
-    steps = [f"coalesce(avg({_ordinary(growth(f'y{year - 1}', f'y{year}'))}), 0D)" for year in PANEL_YEARS[1:]]
+    growths = F.array(*(growth(before, after) for before, after in pairwise(map(F.col, year_columns()))))
+    steps = series.select("place", F.posexplode(growths).alias("step", "growth"))
     factors = np.ones((n_indicators, len(PANEL_YEARS)))
-    for row in series.groupBy("place").agg(F.expr(f"array({', '.join(steps)}) AS steps")).collect():
-        factors[row.place, 1:] += row.steps
+    for place, step, mean in steps.groupBy("place", "step").agg(F.avg(_ordinary(F.col("growth")))).collect():
+        factors[place, step + 1] += mean or 0.0
     return factors.cumprod(axis=1)
 
 
 def _carry(series: DataFrame, paths: np.ndarray, years: range) -> DataFrame:
     """Each year as its neighbours suggest it: an `estimate` if it is missing, else the estimate's relative `miss`."""
-    first = PANEL_YEARS[0]
-    reported = series.where(f"coalesce({', '.join(year_columns(years))}) IS NOT NULL")
-    cells = (
-        to_points(reported.withColumn("seen", F.expr(year_array())), ["country_code", "place", "actuals", "seen"])
-        .selectExpr("*", f"{_matrix(paths)}[place] AS path", f"explode(sequence({years[0]}, {years[-1]})) AS obs_year")
-        .selectExpr("*", f"{once('array_max(filter(years, year -> year < obs_year))')} AS before")
-        .selectExpr("*", f"{once('array_min(filter(years, year -> year > obs_year))')} AS after")
+    reported = series.where(F.coalesce(*year_columns(years)).isNotNull()).withColumn("cells", year_array())
+    year, before, after = F.col("obs_year"), F.col("nearest.before"), F.col("nearest.after")
+    nearest = F.struct(
+        F.array_max(F.filter("years", lambda other: other < year)).alias("before"),
+        F.array_min(F.filter("years", lambda other: other > year)).alias("after"),
     )
-    left, right = (f"(get(seen, {side} - {first}) / get(path, {side} - {first}))" for side in ("before", "after"))
-    between = f"{left} + ({right} - {left}) * (obs_year - before) / (after - before)"
-    carried = cells.selectExpr(
-        "*", f"coalesce({between}, {left}, {right}) * path[obs_year - {first}] AS carried", f"seen[obs_year - {first}] AS own"
-    )
-    return carried.selectExpr(
-        "country_code",
-        "obs_year",
-        "place",
-        "if(own IS NULL, carried, NULL) AS estimate",
-        f"{_ordinary(growth('carried', 'own'))} AS miss",
-        f"actuals[obs_year - {years[0]}] AS actual",
+    path = F.get(F.lit(paths.tolist()), "place")
+    left, right = (in_year("cells", side) / in_year(path, side) for side in (before, after))
+    between = left + (right - left) * (year - before) / (after - before)
+    own, carried = in_year("cells", year), F.col("carried")
+    return (
+        to_points(reported, ["country_code", "place", "actuals", "cells"])
+        .withColumn("obs_year", F.explode(F.lit(list(years))))
+        .withColumn("nearest", evaluated_once(nearest))
+        .withColumn("carried", F.coalesce(between, left, right) * in_year(path, year))
+        .select(
+            "country_code",
+            "obs_year",
+            "place",
+            F.when(own.isNull(), carried).alias("estimate"),
+            _ordinary(growth(carried, own)).alias("miss"),
+            in_year("actuals", year, years).alias("actual"),
+        )
     )
 
 
-def _cross_weights(products: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Row i holds the ridge regression of indicator i's misses on those of the others."""
+def _learn_corrections(carried: DataFrame, n_indicators: int) -> tuple[DataFrame, np.ndarray]:
+    """Each country's years with one array slot per indicator, and the weights between the indicators.
+
+    Row i of the weights is the ridge regression of indicator i's misses on those of the others.
+    """
+    places = range(n_indicators)
+
+    def per_indicator(column: str) -> list[Column]:
+        return [F.max(F.when(F.col("place") == place, F.col(column))) for place in places]
+
+    country_years = carried.groupBy("country_code", "obs_year").agg(
+        F.array(*per_indicator("estimate")).alias("estimates"),
+        F.array(*(F.coalesce(miss, F.lit(0.0)) for miss in per_indicator("miss"))).alias("misses"),
+        F.array(*per_indicator("actual")).alias("actuals"),
+    )
+    misses = [F.get("misses", place) for place in places]
+    sums = F.array(*(F.coalesce(F.sum(one * other), F.lit(0.0)) for one in misses for other in misses))
+    country_years, seen = materialize_with(country_years, products=sums)
+
+    products = np.reshape(seen["products"], (n_indicators, n_indicators))
+    damped = products + _RIDGE * np.diag(products.diagonal())
     weights = np.zeros_like(products)
-    damped = products + ridge * np.diag(products.diagonal())
-    for place in range(len(products)):
-        others = np.arange(len(products)) != place
+    for place in places:
+        others = np.arange(n_indicators) != place
         weights[place, others] = np.linalg.lstsq(damped[np.ix_(others, others)], products[others, place])[0]
-    return weights
+    return country_years, weights

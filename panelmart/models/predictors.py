@@ -3,35 +3,38 @@
 Whole countries are held out for evaluation, because the years of one country resemble each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.means import array_median, clipped
-from panelmart.functions.sql import double, text_array
+from panelmart.functions.columns import text_array
+from panelmart.functions.numbers import array_median, clipped
 from panelmart.models.scaling import standardize
 from panelmart.operators.cells import (
     distinct_values,
     greatest_per_indicator,
     keep_indicators,
-    labelled,
     to_observations,
     to_points,
     to_series,
+    with_all_of,
 )
 from panelmart.study import BY_AREA, DECADE, LIFE_TOTAL
 
-IS_HELD_OUT = "(right(country_code, 1) IN ('0', '1'))"
-
 _MAX_CLASSES = 100
 # Features are cut off at this many standard deviations, so that a slipped decimal point does little harm.
 _MAX_SCORE = 4
 
 
+def is_held_out() -> Column:
+    """Whether a country is among the fifth that no model may learn from: those whose code ends in 0 or 1."""
+    return F.right("country_code", F.lit(1)).isin("0", "1")
+
+
 def regress_indicator(panel: DataFrame, predictors: Sequence[str], target: str = LIFE_TOTAL) -> DataFrame:
     """A linear estimate of the target for every country and year that has all the predictors.
 
@@ -42,15 +45,15 @@ def regress_indicator(panel: DataFrame, predictors: Sequence[str], target: str =
     series = to_series(keep_indicators(panel, [*predictors, target]), BY_AREA)
     # Bringing a country's series together while they are wide leaves nothing to shuffle per year.
     values = to_observations(series.repartition("country_code"), BY_AREA)
-    years = _side_by_side(values, ["country_code", "obs_year"], "obs_value", features | {"actual": target})
-    is_training = "actual IS NOT NULL AND NOT held_out"
-    rows, n_training = _with_scores(labelled(years, ["country_code", *features]), list(features), is_training)
-    predicted = "double(NULL)"
+    years = _side_by_side(values, ["country_code", "obs_year"], F.col("obs_value"), features | {"actual": target})
+    is_training = F.isnotnull("actual") & ~F.col("held_out")
+    rows, n_training = _with_scores(with_all_of(years, ["country_code", *features]), list(features), is_training)
+    predicted = F.lit(None).cast("double")
     if n_training:
         learner = LinearRegression(solver="normal", regParam=1e-6)
-        model = learner.fit(_examples(rows.where(is_training), "actual"))
+        model = learner.fit(_examples(rows.where(is_training), F.col("actual")))
         predicted = _linear(model.coefficients.toArray(), model.intercept)
-    return rows.selectExpr("country_code", "obs_year", "held_out", "actual", f"{predicted} AS predicted")
+    return rows.select("country_code", "obs_year", "held_out", "actual", predicted.alias("predicted"))
 
 
 def classify_income(panel: DataFrame, countries: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -61,46 +64,48 @@ def classify_income(panel: DataFrame, countries: DataFrame, predictors: Sequence
     """
     features = _feature_columns(predictors)
     series = to_series(keep_indicators(panel, predictors), BY_AREA, DECADE)
-    medians = to_points(series, BY_AREA, DECADE).where("size(amounts) > 0")
-    described = _side_by_side(medians, ["country_code"], array_median("amounts"), features)
+    reported = to_points(series, BY_AREA, DECADE).where("size(amounts) > 0")
+    medians = reported.withColumn("median", array_median(F.col("amounts")))
+    described = _side_by_side(medians, ["country_code"], F.col("median"), features)
     listed = described.join(countries.select("country_code", "income_group"), "country_code")
-    is_training = "income_group IS NOT NULL AND NOT held_out"
+    is_training = F.isnotnull("income_group") & ~F.col("held_out")
     rows, _ = _with_scores(listed, list(features), is_training)
     groups = distinct_values(rows.where(is_training), "income_group", _MAX_CLASSES)
-    best = "0"
+    best = F.lit(0)
     if len(groups) > 1:
-        label = f"array_position({text_array(groups)}, income_group) - 1"
+        label = F.array_position(text_array(groups), F.col("income_group")) - 1
         learner = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4)
         model = learner.fit(_examples(rows.where(is_training), label))
-        margins = f"array({', '.join(map(_linear, model.coefficientMatrix.toArray(), model.interceptVector.toArray()))})"
-        best = f"int(array_position({margins}, array_max({margins}))) - 1"
-    predicted = f"get({text_array(groups)}, {best}) AS predicted_group"
-    return rows.selectExpr("country_code", "held_out", "income_group", predicted)
+        margins = F.array(*map(_linear, model.coefficientMatrix.toArray(), model.interceptVector.toArray()))
+        best = F.array_position(margins, F.array_max(margins)).cast("int") - 1
+    predicted = F.get(text_array(groups), best)
+    return rows.select("country_code", "held_out", "income_group", predicted.alias("predicted_group"))
 
 
 def _feature_columns(indicators: Sequence[str]) -> dict[str, str]:
     return {f"x{place}": name for place, name in enumerate(indicators)}
 
 
-def _side_by_side(rows: DataFrame, keys: Sequence[str], value: str, indicators: dict[str, str]) -> DataFrame:
-    """One row per keys, with each indicator's greatest value in a column of its own."""
-    return rows.groupBy(*keys).agg(*greatest_per_indicator(value, indicators), F.expr(f"{IS_HELD_OUT} AS held_out"))
+def _side_by_side(rows: DataFrame, keys: Sequence[str], value: Column, indicators: Mapping[str, str]) -> DataFrame:
+    """One row per keys, with each indicator's greatest value in a column of its own, and `held_out`."""
+    return rows.groupBy(*keys).agg(*greatest_per_indicator(value, indicators), is_held_out().alias("held_out"))
 
 
-def _with_scores(rows: DataFrame, features: Sequence[str], is_training: str) -> tuple[DataFrame, int]:
+def _with_scores(rows: DataFrame, features: Sequence[str], is_training: Column) -> tuple[DataFrame, int]:
     """Materialize the rows with the array of their features' z-`scores`, and count those that train.
 
     The scores rest on the training rows alone. A missing or constant feature scores 0.
     """
     rows, scores, n_training = standardize(rows, features, is_training)
-    bounded = ", ".join(clipped(f"coalesce({score}, 0D)", _MAX_SCORE) for score in scores)
-    return rows.withColumn("scores", F.expr(f"array({bounded or '0D'})")), n_training
+    bounded = [clipped(F.coalesce(score, F.lit(0.0)), -_MAX_SCORE, _MAX_SCORE) for score in scores]
+    return rows.withColumn("scores", F.array(bounded or [F.lit(0.0)])), n_training
 
 
-def _examples(rows: DataFrame, label: str) -> DataFrame:
-    return rows.select(array_to_vector(F.col("scores")).alias("features"), F.expr(f"double({label}) AS label"))
+def _examples(rows: DataFrame, label: Column) -> DataFrame:
+    return rows.select(array_to_vector(F.col("scores")).alias("features"), label.cast("double").alias("label"))
 
 
-def _linear(weights: Sequence[float], intercept: float) -> str:
+def _linear(weights: Sequence[float], intercept: float) -> Column:
     """A fitted model as a plain expression, which is compiled with the query and sends no model to tasks."""
-    return " + ".join([double(intercept), *(f"scores[{place}] * {double(weight)}" for place, weight in enumerate(weights))])
+    terms = (F.get("scores", place) * float(weight) for place, weight in enumerate(weights))
+    return sum(terms, F.lit(float(intercept)))

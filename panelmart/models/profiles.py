@@ -4,40 +4,42 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import double, exprs
 from panelmart.models.scaling import standardize
-from panelmart.operators.cells import labelled
+from panelmart.operators.cells import with_all_of
 from panelmart.operators.neighbours import nearest_neighbours
-from panelmart.operators.ordering import with_row_index
+from panelmart.operators.ordering import band, with_row_index
 from panelmart.operators.refining import study_means
 from panelmart.study import RATES
 
 AXES = list(RATES)
 
+# The mean profile of each cluster, by the cluster's number.
+Centres = dict[int, list[float]]
+
 
 def health_profiles(panel: DataFrame) -> DataFrame:
     """The countries that have all five means, each mean as a z-score. A constant mean scores 0."""
-    profiles, scores, _ = standardize(labelled(study_means(panel, RATES), AXES), AXES)
-    return profiles.selectExpr("country_name", *scores).toDF("country_name", *AXES)
+    profiles, scores, _ = standardize(with_all_of(study_means(panel, RATES), AXES), AXES)
+    return profiles.select("country_name", *scores).toDF("country_name", *AXES)
 
 
 def nearest_peers(profiles: DataFrame, k: int = 5) -> DataFrame:
     """Each country's `k` most similar others, exactly."""
-    return nearest_neighbours(profiles.withColumnRenamed("country_name", "name"), AXES, k).toDF(
-        "country_name", "place", "peer_name", "distance"
-    )
+    neighbours = nearest_neighbours(profiles.withColumnRenamed("country_name", "name"), AXES, k)
+    return neighbours.toDF("country_name", "place", "peer_name", "distance")
 
 
 def principal_score(profiles: DataFrame) -> DataFrame:
     """Each profile's first principal component, higher for longer lives, and its share of the variance."""
-    products = ", ".join(f"coalesce(avg({a} * {b}), 0D)" for a in AXES for b in AXES)
-    covariance = np.reshape(profiles.selectExpr(f"array({products})").first()[0], (len(AXES), len(AXES)))
+    axes = list(map(F.col, AXES))
+    products = F.array(*(F.coalesce(F.avg(one * other), F.lit(0.0)) for one in axes for other in axes))
+    covariance = np.reshape(profiles.agg(products).first()[0], (len(axes), len(axes)))
     variances, directions = np.linalg.eigh(covariance)
     weights = directions[:, -1]
     leading = next(weight for weight in (weights[AXES.index("life_total")], *weights) if abs(weight) > 1e-12)
-    score = " + ".join(f"{axis} * {double(weight)}" for axis, weight in zip(AXES, weights * np.sign(leading)))
+    score = sum(axis * float(weight) for axis, weight in zip(axes, weights * np.sign(leading)))
     share = float(variances[-1] / covariance.trace()) if covariance.trace() else None
-    return profiles.select("country_name", F.expr(f"{score} AS score"), F.lit(share).cast("double").alias("explained_share"))
+    return profiles.select("country_name", score.alias("score"), F.lit(share).cast("double").alias("explained_share"))
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 5, max_passes: int = 30, tolerance: float = 0.002) -> DataFrame:
@@ -47,35 +49,34 @@ def cluster_profiles(profiles: DataFrame, k: int = 5, max_passes: int = 30, tole
     depend on how the rows are partitioned, and it is never worse than those bands. Passes end once
     one lowers the sum of squared distances by less than the share `tolerance`.
     """
-    ranked = with_row_index(profiles, ["life_total", "country_name"])
-    members = ranked.withColumn("cluster_id", F.expr(f"int({k} * row_index DIV group_size)"))
+    members = with_row_index(profiles, ["life_total", "country_name"]).withColumn("cluster_id", band(k))
     centres, cost = _cluster_means(members)
     for _ in range(max_passes if centres else 0):
-        # Dropping the last digits keeps the order of a sum from deciding a tie.
-        nearest = _squared_distances({number: np.round(centre, 10).tolist() for number, centre in centres.items()})
-        members = profiles.withColumn("cluster_id", F.array_min(nearest)["number"])
+        members = profiles.withColumn("cluster_id", _nearest(centres))
         previous_cost = cost
         centres, cost = _cluster_means(members)
         if previous_cost - cost <= tolerance * previous_cost:
             break
-    own = F.filter(_squared_distances(centres), lambda centre: centre["number"] == F.col("cluster_id"))
-    return members.select("country_name", "cluster_id", F.sqrt(own[0]["squared"]).alias("distance"))
+    own_centre = F.get(F.lit([centres.get(number, [0.0] * len(AXES)) for number in range(k)]), "cluster_id")
+    return members.select("country_name", "cluster_id", F.sqrt(_squared_distance(own_centre)).alias("distance"))
 
 
-def _cluster_means(members: DataFrame) -> tuple[dict[int, list[float]], float]:
+def _cluster_means(members: DataFrame) -> tuple[Centres, float]:
     """The mean of each cluster that has members, and the sum of squared distances to those means."""
-    summary = [
-        f"array({', '.join(f'avg({axis})' for axis in AXES)}) AS centre",
-        f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in AXES)}) AS cost",
-    ]
-    clusters = sorted(members.groupBy("cluster_id").agg(*exprs(summary)).collect())
+    summaries = members.groupBy("cluster_id").agg(
+        F.array(*map(F.avg, AXES)).alias("centre"), (F.count("*") * sum(map(F.var_pop, AXES))).alias("cost")
+    )
+    clusters = sorted(summaries.collect())
     return {cluster.cluster_id: cluster.centre for cluster in clusters}, sum(cluster.cost for cluster in clusters)
 
 
-def _squared_distances(centres: dict[int, list[float]]) -> Column:
-    """A profile's `squared` distance to each centre, with the centre's `number`."""
-    entries = ", ".join(
-        f"struct({' + '.join(f'pow({axis} - {double(value)}, 2)' for axis, value in zip(AXES, centre))}, {number})"
-        for number, centre in centres.items()
-    )
-    return F.expr(f"cast(array({entries}) AS array<struct<squared: double, number: int>>)")
+def _nearest(centres: Centres) -> Column:
+    """The number of the centre nearest to a profile; of several, the smallest."""
+    # Dropping the last digits keeps the order of a sum from deciding a tie.
+    points = F.lit(np.round(list(centres.values()), 10).tolist())
+    distances = F.transform(points, lambda point, place: F.struct(_squared_distance(point), place.alias("place")))
+    return F.get(F.lit(list(centres)), F.array_min(distances)["place"])
+
+
+def _squared_distance(point: Column) -> Column:
+    return sum((F.col(axis) - point[place]) ** 2 for place, axis in enumerate(AXES))

@@ -1,28 +1,38 @@
 """Putting features on one scale."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from panelmart.functions.sql import double
+from panelmart.functions.numbers import varies
 from panelmart.scratch import materialize_with
 
 
-def standardize(rows: DataFrame, columns: Sequence[str], among: str = "true") -> tuple[DataFrame, list[str], int]:
+class Standardized(NamedTuple):
+    """Materialized `rows`, the z-score of each chosen column, and the number of rows those were learned from."""
+
+    rows: DataFrame
+    scores: list[Column]
+    n_learned: int
+
+
+def standardize(rows: DataFrame, columns: Sequence[str], among: Column | None = None) -> Standardized:
     """Materialize rows, and learn in the same pass the z-scores of columns from the rows that meet `among`.
 
-    Returns the rows, one expression per column, and the number of rows learned from. The deviation
-    is that of the population, and a constant column scores 0.
+    The deviation is that of the population, and a constant column scores 0.
     """
-    moments = []
+    among = F.lit(True) if among is None else among
+    moments = {}
     for column in columns:
-        value = f"if({among}, {column}, NULL)"
-        moments.append(f"avg({value}) AS mean_{column}")
-        moments.append(f"if(min({value}) < max({value}), stddev_pop({value}), NULL) AS std_{column}")
-    rows, seen = materialize_with(rows, f"count_if({among}) AS n", *moments)
+        value = F.when(among, F.col(column))
+        moments[f"mean_{column}"] = F.avg(value)
+        moments[f"std_{column}"] = F.when(varies(value), F.stddev_pop(value))
+    rows, seen = materialize_with(rows, n_learned=F.count_if(among), **moments)
 
-    def score(column: str) -> str:
+    def score(column: str) -> Column:
         mean, std = seen[f"mean_{column}"], seen[f"std_{column}"]
-        return f"({column} - {double(mean)}) / {double(std)}" if std else "0D"
+        return (F.col(column) - mean) / std if std else F.lit(0.0)
 
-    return rows, [score(column) for column in columns], seen["n"]
+    return Standardized(rows, [score(column) for column in columns], seen["n_learned"])

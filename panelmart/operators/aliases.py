@@ -3,11 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs
-from panelmart.operators.joins import lookup, splittable
+from panelmart.operators.joins import broadcast_if_small, splittable
 from panelmart.scratch import materialize, save_step, scratch_folder
 
 
+def alias_groups(panel: DataFrame) -> DataFrame:
+    """Each country name with its rows, its group's most used name, and the group's numbers of names and codes."""
+    named = panel.where("country_name IS NOT NULL")
+    uses = materialize(named.groupBy("country_name", "country_code").agg(F.count("*").alias("n_rows")))
+    # Linking a code's names to the first of them connects them as well as linking all to all would.
+    codes = uses.where("country_code IS NOT NULL").groupBy("country_code").agg(F.min("country_name").alias("first"))
+    codes = broadcast_if_small(codes)
+    roots = connected_components(uses.join(codes, "country_code").select("country_name", "first"))
+
+    # Every code is counted once, under its first name.
+    facts = (
+        uses.selectExpr("country_name", "n_rows", "0L AS n_codes", "country_name AS root")
+        .union(codes.selectExpr("first", "0L", "1L", "first"))
+        .union(roots.selectExpr("node", "0L", "0L", "root"))
+    )
+    names = materialize(
+        facts.groupBy("country_name").agg(
+            F.sum("n_rows").alias("n_rows"), F.sum("n_codes").alias("own_codes"), F.min("root").alias("root")
+        )
+    )
+    groups = names.groupBy("root").agg(
+        F.min(F.struct(-F.col("n_rows"), "country_name"))["country_name"].alias("main_name"),
+        F.count("*").alias("n_names"),
+        F.sum("own_codes").alias("n_codes"),
+    )
+    return names.join(splittable(groups), "root").select("country_name", "main_name", "n_rows", "n_names", "n_codes")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges in two columns: each `node` that is not its component's least, and that `root`.
 
@@ -19,12 +46,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links, _ = save_step(_small_star(_large_star(links)), folder, "count(*) AS n")
+        links = save_step(_small_star(_large_star(links)), folder)
     return links
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return splittable(links.groupBy("node").agg(F.expr("min(root) AS lowest")))
+    return splittable(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -42,29 +69,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether no node has a second link, up or down."""
     ends = links.selectExpr("posexplode(array(node, root)) AS (is_root, name)")
-    roles = ends.groupBy("name").agg(F.expr("count(*) > 1 AND min(is_root) = 0 AS unsettled"))
-    return not roles.selectExpr("bool_or(unsettled)").first()[0]
-
-
-def alias_groups(panel: DataFrame) -> DataFrame:
-    """Each country name with its group's most used name and its numbers of names and codes."""
-    named = panel.where("country_name IS NOT NULL")
-    uses = materialize(named.groupBy("country_name", "country_code").agg(F.expr("count(*) AS n_rows")))
-    # Linking a code's names to the first of them connects them as well as linking all to all would.
-    firsts = lookup(
-        uses.where("country_code IS NOT NULL").groupBy("country_code").agg(F.expr("min(country_name) AS first"))
-    )
-    roots = connected_components(uses.join(firsts, "country_code").select("country_name", "first"))
-
-    tallies = uses.selectExpr("country_name", "n_rows", "0L AS n_codes", "country_name AS root")
-    tallies = tallies.union(firsts.selectExpr("first", "0L", "1L", "first"))
-    tallies = tallies.union(roots.selectExpr("node", "0L", "0L", "root"))
-    totals = ["sum(n_rows) AS n_rows", "sum(n_codes) AS own_codes", "min(root) AS root"]
-    names = materialize(tallies.groupBy("country_name").agg(*exprs(totals)))
-    summary = [
-        "min(struct(-n_rows, country_name)).country_name AS main_name",
-        "count(*) AS n_names",
-        "sum(own_codes) AS n_codes",
-    ]
-    groups = splittable(names.groupBy("root").agg(*exprs(summary)))
-    return names.join(groups, "root").select("country_name", "main_name", "n_rows", "n_names", "n_codes")
+    roles = ends.groupBy("name").agg(((F.count("*") > 1) & (F.min("is_root") == 0)).alias("unsettled"))
+    return not roles.agg(F.bool_or("unsettled")).first()[0]

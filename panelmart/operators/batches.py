@@ -3,15 +3,18 @@
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from panelmart.functions.columns import moment
 
-def in_batches(rows: DataFrame, arrival: str, n_batches: int = 3) -> list[DataFrame]:
+
+def in_batches(rows: DataFrame, arrival: Column, n_batches: int = 3) -> list[DataFrame]:
     """All rows, in batches that cover equal spans of `arrival`, a non-null integer or time, in order."""
-    first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return [rows]
     cuts = [first + (last - first) * batch // n_batches for batch in range(1, n_batches)]
-    literals = [f"TIMESTAMP_NTZ '{cut}'" if isinstance(cut, datetime) else cut for cut in cuts]
-    has_arrived = ["false", *(f"{arrival} <= {cut}" for cut in literals), "true"]
-    return [rows.where(f"{now} AND NOT {before}") for before, now in pairwise(has_arrived)]
+    literal = moment if isinstance(first, datetime) else F.lit
+    has_arrived = [F.lit(False), *(arrival <= literal(cut) for cut in cuts), F.lit(True)]
+    return [rows.where(now & ~before) for before, now in pairwise(has_arrived)]

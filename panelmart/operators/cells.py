@@ -1,77 +1,93 @@
 """From panel rows, which may repeat, to one value per country, indicator and year.
 
-Repeats are settled while the years are still columns, so a shuffle carries each series' labels once
-rather than once per year. The long form is made afterwards, inside the tasks.
+A *series* is one country's values of one indicator, and a *cell* is its value in one year: the
+greatest that any panel row reports. Repeats are settled while the years are still columns, so a
+shuffle carries each series' labels once rather than once per year. The long form is made
+afterwards, inside the tasks.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelmart.errors import LayoutError
-from panelmart.functions.sql import exprs, literal, once, one_of
+from panelmart.functions.columns import evaluated_once
 from panelmart.study import BY_NAME, PANEL_YEARS, STUDY_INDICATORS, year_columns
 
 
 def keep_indicators(rows: DataFrame, indicators: Iterable[str] = STUDY_INDICATORS) -> DataFrame:
     """The rows whose indicator name is exactly one of these."""
-    return rows.where(one_of("indicator_name", indicators))
+    return rows.where(F.col("indicator_name").isin(list(indicators)))
 
 
-def labelled(rows: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
-    """The rows in which none of the keys is null."""
-    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+def with_all_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which none of the columns is null. Unlike `dropna`, this is pushed down to the scan."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
 def distinct_values(rows: DataFrame, column: str, at_most: int) -> list[str]:
     """A column's distinct non-null values in ascending order. More than `at_most` are an error."""
-    distinct = labelled(rows, [column]).select(column).distinct()
+    distinct = with_all_of(rows, [column]).select(column).distinct()
     values = sorted(row[0] for row in distinct.limit(at_most + 1).collect())
     if len(values) > at_most:
         raise LayoutError(f"{column} has more than {at_most} distinct values")
     return values
 
 
-def greatest_per_indicator(value: str, indicators: Mapping[str, str]) -> list[Column]:
-    """Aggregates that put the greatest `value` of each indicator into the column that maps to its name."""
-    return exprs(
-        f"max(if(indicator_name = {literal(name)}, {value}, NULL)) AS {column}" for column, name in indicators.items()
-    )
+def greatest_per_indicator(value: Column, indicators: Mapping[str, str]) -> list[Column]:
+    """Aggregates that put each indicator's greatest `value` into a column, given {column: indicator name}."""
+    indicator = F.col("indicator_name")
+    return [F.max(F.when(indicator == name, value)).alias(column) for column, name in indicators.items()]
 
 
 def to_series(panel: DataFrame, keys: Sequence[str] = BY_NAME, years: range = PANEL_YEARS) -> DataFrame:
-    """One row per non-null keys, each year holding the greatest value reported for it."""
-    greatest = exprs(f"max({column}) AS {column}" for column in year_columns(years))
-    return labelled(panel, keys).groupBy(*keys).agg(*greatest)
+    """One row per series with non-null keys, each year column holding its cell."""
+    return with_all_of(panel, keys).groupBy(*keys).agg(*(F.max(column).alias(column) for column in year_columns(years)))
+
+
+def year_array(years: range = PANEL_YEARS) -> Column:
+    """The year columns as one array, gaps included."""
+    return F.array(*year_columns(years))
 
 
-def year_array(years: range = PANEL_YEARS) -> str:
-    """The expression for the year columns as one array, gaps included."""
-    return f"array({', '.join(year_columns(years))})"
+def in_year(values: Column | str, year: Column, years: range = PANEL_YEARS) -> Column:
+    """The element of a `year_array` for a year, or null if that lies outside it."""
+    return F.get(values, year - years[0])
 
 
 def to_observations(series: DataFrame, keep: Sequence[str] = BY_NAME, years: range = PANEL_YEARS) -> DataFrame:
     """One row per value: the kept columns, `obs_year` and `obs_value`. Gaps give no row."""
     return (
-        series.selectExpr(*keep, f"posexplode({year_array(years)}) AS (position, obs_value)")
+        series.select(*keep, F.posexplode(year_array(years)).alias("position", "obs_value"))
         .where("obs_value IS NOT NULL")
-        .selectExpr(*keep, f"position + {years[0]} AS obs_year", "obs_value")
+        .select(*keep, (F.col("position") + years[0]).alias("obs_year"), "obs_value")
     )
 
 
 def to_points(series: DataFrame, keep: Sequence[str] = BY_NAME, years: range = PANEL_YEARS) -> DataFrame:
     """One row per series, with its reported `years` and their `amounts` as two arrays without gaps."""
-    reported = ", ".join(f"nvl2(y{year}, {year}, NULL)" for year in years)
-    points = f"struct(array_compact(array({reported})) AS years, array_compact({year_array(years)}) AS amounts)"
-    return series.selectExpr(*keep, f"{once(points)} AS points").selectExpr(*keep, "points.*")
+    year_or_zero = [F.when(F.isnull(column), 0).otherwise(year) for year, column in zip(years, year_columns(years))]
+    points = F.struct(
+        F.array_remove(F.array(*year_or_zero), 0).alias("years"), F.array_compact(year_array(years)).alias("amounts")
+    )
+    return series.select(*keep, evaluated_once(points).alias("points")).select(*keep, "points.*")
 
 
 def reported_observations(panel: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
-    """The long table, with the number of rows that report each value and whether they disagree."""
-    cells = ", ".join(
-        f"struct({year} AS obs_year, max(y{year}) AS obs_value, count(y{year}) AS n_reports,"
-        f" min(y{year}) < max(y{year}) AS conflicting)"
-        for year in years
+    """The long table of cells, with the number of rows that report each and whether they disagree."""
+    columns = year_columns(years)
+    series = with_all_of(panel, BY_NAME).groupBy(*BY_NAME).agg(
+        F.array(*map(F.max, columns)).alias("highs"),
+        F.array(*map(F.min, columns)).alias("lows"),
+        F.array(*map(F.count, columns)).alias("counts"),
+    )
+    place = F.col("place")
+    cells = series.select("*", F.posexplode_outer("highs").alias("place", "obs_value"))
+    return cells.where("obs_value IS NOT NULL").select(
+        *BY_NAME,
+        (place + years[0]).alias("obs_year"),
+        "obs_value",
+        F.get("counts", place).alias("n_reports"),
+        (F.get("lows", place) < F.col("obs_value")).alias("conflicting"),
     )
-    series = labelled(panel).groupBy(*BY_NAME).agg(*exprs([f"array({cells}) AS cells"]))
-    return series.selectExpr(*BY_NAME, "inline_outer(cells)").where("n_reports > 0")

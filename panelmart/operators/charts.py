@@ -6,68 +6,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.errors import NoNumericColumn
-from panelmart.functions.sql import exprs
-from panelmart.operators.measures import stack_columns
-from panelmart.operators.ordering import with_row_index
+from panelmart.operators.ordering import band, with_row_index
 from panelmart.operators.profiling import numeric_columns
+from panelmart.operators.stacking import stack_columns
 from panelmart.study import COUNTRY_KEY
 
 
-def _measure_values(matrix: DataFrame, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """`rows` in long form, with one `measure` and `value` for each numeric column of the matrix."""
-    measures = numeric_columns(matrix)
-    if not measures:
-        raise NoNumericColumn(f"none of the columns {matrix.columns} is numeric")
-    types = dict(matrix.dtypes)
-    data_type = "float" if all(types[name] == "float" for name in measures) else "double"
-    return stack_columns(rows, keep, measures, data_type).selectExpr(*keep, "name AS measure", "value")
-
-
-def _value_ranges(matrix: DataFrame) -> DataFrame:
-    """Each measure's `low` and `high`. It is broadcast, having at most one row per column."""
-    extremes = exprs(["double(min(value)) AS low", "double(max(value)) AS high"])
-    return F.broadcast(_measure_values(matrix, matrix, []).groupBy("measure").agg(*extremes))
-
-
 def chart_series(matrix: DataFrame) -> DataFrame:
     """Each measure by the country's position. `draw_line` is false for a measure that never varies."""
     ranges = _value_ranges(matrix)
     points = _measure_values(matrix, with_row_index(matrix, [COUNTRY_KEY]), [COUNTRY_KEY, "row_index"])
-    return points.join(ranges, "measure").selectExpr(
+    return points.join(ranges, "measure").select(
         "measure",
-        f"{COUNTRY_KEY} AS country",
+        F.col(COUNTRY_KEY).alias("country"),
         "row_index",
-        "value AS avg_value",
-        "coalesce(low < high, false) AS draw_line",
+        F.col("value").alias("avg_value"),
+        F.coalesce(F.col("low") < F.col("high"), F.lit(False)).alias("draw_line"),
+    )
+
+
+def variation(matrix: DataFrame) -> DataFrame:
+    """Each measure's exact numbers of values, zeros and distinct values, and whether it makes a line chart."""
+    measures = _measure_values(matrix, matrix).groupBy("measure")
+    counts = measures.agg(
+        F.count("value").alias("n_values"),
+        F.count_if(F.col("value") == 0).alias("n_zeros"),
+        F.count_distinct("value").alias("n_unique"),
     )
+    return counts.withColumn("has_variation", F.col("n_unique") > 1)
 
 
 def histograms(matrix: DataFrame, n_bins: int = 20) -> DataFrame:
     """The number of countries in each of `n_bins` equal steps of each measure, empty steps too."""
-    values = _measure_values(matrix, matrix, []).where("value IS NOT NULL").join(_value_ranges(matrix), "measure")
-    step = f"if(low = high, 0, least(int(floor({n_bins} * (value - low) / (high - low))), {n_bins - 1})) AS bin"
-    filled = values.groupBy("measure", "low", "high", F.expr(step)).agg(F.expr("count(*) AS n"))
-    counts = filled.groupBy("measure", "low", "high").agg(
-        F.expr("map_from_entries(collect_list(struct(bin, n))) AS counts")
+    values = _measure_values(matrix, matrix).where("value IS NOT NULL").join(_value_ranges(matrix), "measure")
+    low, width = F.col("low"), F.col("high") - F.col("low")
+    step = F.least(F.floor(n_bins * (F.col("value") - low) / width).cast("int"), F.lit(n_bins - 1))
+    filled = values.groupBy("measure", "low", "high", F.when(width == 0, 0).otherwise(step).alias("bin")).count()
+    measures = filled.groupBy("measure", "low", "high").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts")
     )
-    return counts.selectExpr("*", f"explode(sequence(0, {n_bins - 1})) AS bin").selectExpr(
+    return measures.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1)))).select(
         "measure",
         "bin",
-        f"low + bin * (high - low) / {n_bins} AS bin_start",
-        "coalesce(try_element_at(counts, bin), 0) AS n_countries",
+        (low + F.col("bin") * width / n_bins).alias("bin_start"),
+        F.coalesce(F.try_element_at("counts", "bin"), F.lit(0)).alias("n_countries"),
     )
 
 
 def downsample(matrix: DataFrame, n_points: int = 200) -> DataFrame:
     """Each measure's line in at most `n_points` segments, keeping every segment's peak and dip."""
-    segment = F.expr(f"int({n_points} * row_index DIV group_size)")
-    segments = with_row_index(matrix, [COUNTRY_KEY]).withColumn("segment", segment)
-    summary = [
-        f"min({COUNTRY_KEY}) AS first_country",
-        "count(*) AS n_countries",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        "avg(value) AS mean",
-    ]
+    segments = with_row_index(matrix, [COUNTRY_KEY]).withColumn("segment", band(n_points))
     points = _measure_values(matrix, segments, [COUNTRY_KEY, "segment"])
-    return points.groupBy("measure", "segment").agg(*exprs(summary))
+    return points.groupBy("measure", "segment").agg(
+        F.min(COUNTRY_KEY).alias("first_country"),
+        F.count("*").alias("n_countries"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean"),
+    )
+
+
+def _measure_values(matrix: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`rows` in long form, with one `measure` and `value` for each numeric column of the matrix."""
+    measures = numeric_columns(matrix)
+    if not measures:
+        raise NoNumericColumn(f"none of the columns {matrix.columns} is numeric")
+    types = dict(matrix.dtypes)
+    data_type = "float" if all(types[name] == "float" for name in measures) else "double"
+    return stack_columns(rows, keep, measures, data_type).select(*keep, F.col("name").alias("measure"), "value")
+
+
+def _value_ranges(matrix: DataFrame) -> DataFrame:
+    """Each measure's `low` and `high`. It is broadcast, having at most one row per column of the matrix."""
+    value = F.col("value").cast("double")
+    measures = _measure_values(matrix, matrix).groupBy("measure")
+    return F.broadcast(measures.agg(F.min(value).alias("low"), F.max(value).alias("high")))

@@ -1,19 +1,38 @@
 """Comparing countries with each other, and groups of countries."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs, literal
-from panelmart.operators.cells import keep_indicators, to_observations, to_series, year_array
+from panelmart.functions.columns import text_array
+from panelmart.functions.numbers import correlation, varies
+from panelmart.operators.cells import in_year, keep_indicators, to_observations, to_series, with_all_of, year_array
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.ordering import with_standing
 from panelmart.operators.refining import series_means, study_means
-from panelmart.study import BY_AREA, INFANT_DEATHS, PANEL_YEARS, POPULATION, RATES, STUDY, UNKNOWN
+from panelmart.operators.stacking import stack_columns
+from panelmart.scratch import materialize
+from panelmart.study import (
+    BY_AREA,
+    DECADE,
+    INFANT_DEATHS,
+    PANEL_YEARS,
+    POPULATION,
+    RATES,
+    STUDY,
+    UNKNOWN,
+    year_columns,
+)
+
+_BY_SEX = ("life_female", "life_male", "mortality_female", "mortality_male")
+# With this many buckets per place, hardly more cells clear a bar than there are places.
+_BUCKETS_PER_PLACE = 4
 
 
 def gender_gaps(panel: DataFrame) -> DataFrame:
     """How much longer women live, and how much more often men die, in each country with the data."""
-    by_sex = {short: name for short, name in STUDY.items() if short.endswith("male")}
-    gaps = study_means(panel, by_sex).selectExpr(
+    gaps = study_means(panel, {short: STUDY[short] for short in _BY_SEX}).selectExpr(
         "country_name",
         "double(life_female) - life_male AS life_gap",
         "double(mortality_male) - mortality_female AS mortality_gap",
@@ -22,52 +41,77 @@ def gender_gaps(panel: DataFrame) -> DataFrame:
     return gaps.where("life_gap IS NOT NULL OR mortality_gap IS NOT NULL")
 
 
-def _with_attributes(rows: DataFrame, countries: DataFrame, *attributes: str) -> DataFrame:
-    """The rows of registered countries, with attributes from the register in which null is '(unknown)'."""
-    known = [f"coalesce({name}, {literal(UNKNOWN)}) AS {name}" for name in attributes]
-    return rows.join(countries.selectExpr("country_code", *known), "country_code")
-
-
 def group_cube(panel: DataFrame, countries: DataFrame) -> DataFrame:
     """Each indicator's decade means by continent and income group, by either alone, and overall."""
-    means = _with_attributes(series_means(panel, keys=BY_AREA), countries, "continent", "income_group")
     name, continent, income = "indicator_name", "continent", "income_group"
-    breakdowns = [[name, continent, income], [name, continent], [name, income], [name]]
-    statistics = [
-        "array('both', 'continent', 'income', 'total')[int(grouping_id())] AS breakdown",
-        "count(*) AS n_countries",
-        "avg(avg_value) AS mean",
-        "double(min(avg_value)) AS min_value",
-        "double(max(avg_value)) AS max_value",
-    ]
-    cube = means.groupingSets(breakdowns, name, continent, income).agg(*exprs(statistics))
-    return cube.fillna("(all)", [continent, income]).selectExpr(
+    means = _with_attributes(series_means(panel, keys=BY_AREA), countries, [continent, income])
+    # In the order of their `grouping_id`.
+    breakdowns = {"both": [continent, income], "continent": [continent], "income": [income], "total": []}
+    value = F.col("avg_value").cast("double")
+    cube = means.groupingSets([[name, *used] for used in breakdowns.values()], name, continent, income).agg(
+        F.get(text_array(breakdowns), F.grouping_id().cast("int")).alias("breakdown"),
+        F.count("*").alias("n_countries"),
+        F.avg(value).alias("mean"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+    return cube.fillna("(all)", [continent, income]).select(
         name, "breakdown", continent, income, "n_countries", "mean", "min_value", "max_value"
     )
 
 
-def _values_with_population(panel: DataFrame, indicators: list[str], countries: DataFrame) -> DataFrame:
-    """The indicators' yearly values in registered areas, with the area's kind, continent and `people`.
+def variance_shares(
+    panel: DataFrame, countries: DataFrame, attributes: Sequence[str] = ("continent", "income_group")
+) -> DataFrame:
+    """For each indicator and attribute, the share of the variance of decade means that lies between its groups.
 
-    Series are joined while they are wide, which is one row where the long form would have 25.
+    Near 1, knowing a country's continent all but tells its value; near 0 it tells nothing. The share
+    is null if all countries have the same mean.
     """
-    series = to_series(keep_indicators(panel, indicators), BY_AREA)
-    population = to_series(keep_indicators(panel, [POPULATION]), ["country_code"])
-    joined = series.join(population.selectExpr("country_code", f"{year_array()} AS people"), "country_code", "left")
-    placed = _with_attributes(joined, countries, "continent", "area_kind")
-    values = to_observations(placed, [*BY_AREA, "continent", "area_kind", "people"])
-    return values.withColumn("people", F.expr(f"people[obs_year - {PANEL_YEARS[0]}]"))
+    means = _with_attributes(series_means(panel, keys=BY_AREA), countries, attributes)
+    memberships = stack_columns(means, ["indicator_name", "avg_value"], attributes, "string")
+    groups = memberships.groupBy("indicator_name", F.col("name").alias("attribute"), "value").agg(
+        F.count("*").alias("n"), F.avg("avg_value").alias("centre"), F.var_pop("avg_value").alias("spread")
+    )
+    n, centre = F.col("n"), F.col("centre")
+    within = F.sum(n * F.col("spread"))
+    between = F.when(varies(centre), F.sum(n * centre**2) - F.sum(n * centre) ** 2 / F.sum(n)).otherwise(0.0)
+    return groups.groupBy("indicator_name", "attribute").agg(
+        F.count("*").alias("n_groups"),
+        F.sum(n).alias("n_countries"),
+        F.try_divide(between, between + within).alias("between_share"),
+    )
+
+
+def convergence(panel: DataFrame, countries: DataFrame, years: range = DECADE) -> DataFrame:
+    """Per continent and indicator: whether the countries that started behind have been catching up.
+
+    Only countries with cells in both the first and the last of the years count. A `slope` below 0,
+    from regressing the change on the starting value, means that they have. `std_first` and
+    `std_last` tell whether the spread between them has narrowed as well, and `persistence` is the
+    correlation of the two years.
+    """
+    ends = year_columns([years[0], years[-1]])
+    first, last = map(F.col, ends)
+    series = _with_attributes(with_all_of(to_series(panel, BY_AREA, years), ends), countries, ["continent"])
+    return series.groupBy("continent", "indicator_name").agg(
+        F.count("*").alias("n_countries"),
+        F.avg(last - first).alias("mean_change"),
+        F.stddev_pop(first).alias("std_first"),
+        F.stddev_pop(last).alias("std_last"),
+        F.when(varies(first), F.regr_slope(last - first, first)).alias("slope"),
+        correlation(first, last).alias("persistence"),
+    )
 
 
 def weighted_trends(panel: DataFrame, countries: DataFrame) -> DataFrame:
     """Population-weighted rates by continent and year. Kinds of area are kept apart, as they overlap."""
     values = _values_with_population(panel, list(RATES.values()), countries).where("people > 0")
-    totals = [
-        "count(*) AS n_countries",
-        "sum(people) AS population",
-        "sum(obs_value * people) / sum(people) AS weighted_mean",
-    ]
-    return values.groupBy("continent", "area_kind", "indicator_name", "obs_year").agg(*exprs(totals))
+    return values.groupBy("continent", "area_kind", "indicator_name", "obs_year").agg(
+        F.count("*").alias("n_countries"),
+        F.sum("people").alias("population"),
+        (F.sum(F.col("obs_value") * F.col("people")) / F.sum("people")).alias("weighted_mean"),
+    )
 
 
 def death_concentration(panel: DataFrame, countries: DataFrame) -> DataFrame:
@@ -80,9 +124,15 @@ def death_concentration(panel: DataFrame, countries: DataFrame) -> DataFrame:
         "obs_value AS deaths",
         "if(people > 0, obs_value * 100000 / people, NULL) AS per_100k",
     )
-    ranked = with_standing(burdens, ["obs_year", "area_kind"], "deaths", "country_code", weight="deaths")
-    shares = ["deaths / total AS death_share", "least((above + tied) / total, 1D) AS running_share"]
-    return ranked.selectExpr("country_code", "obs_year", "area_kind", "deaths", *shares, "per_100k")
+    return with_standing(burdens, ["obs_year", "area_kind"], "deaths", "country_code", weight="deaths").selectExpr(
+        "country_code",
+        "obs_year",
+        "area_kind",
+        "deaths",
+        "deaths / total AS death_share",
+        "least((above + tied) / total, 1D) AS running_share",
+        "per_100k",
+    )
 
 
 def rank_countries(panel: DataFrame) -> DataFrame:
@@ -98,9 +148,66 @@ def rank_countries(panel: DataFrame) -> DataFrame:
 
 
 def extremes(series: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` highest and `n` lowest countries of each indicator and year. Ties go to the smaller name."""
-    sided = to_observations(series).selectExpr("*", "explode(array('top', 'bottom')) AS side")
-    place = """row_number() OVER (PARTITION BY obs_year, indicator_name, side
-                                  ORDER BY if(side = 'top', -obs_value, obs_value), country_name)"""
-    placed = sided.withColumn("place", F.expr(place)).where(f"place <= {n}")
-    return placed.select("indicator_name", "obs_year", "side", "place", "country_name", "obs_value")
+    """The `n` highest and `n` lowest countries of each indicator and year. Ties go to the smaller name.
+
+    Ranking needs a sort, so cells that provably cannot place are dropped first. Spark then applies
+    the rank limit inside every task before it shuffles, which takes care of long runs of ties.
+    """
+    series = materialize(series)
+    barred = series.join(broadcast_if_small(_entry_bars(series, n)), "indicator_name")
+    value, year = F.col("obs_value"), F.col("obs_year")
+    is_middling = (in_year("bottom_bars", year) < value) & (value < in_year("top_bars", year))
+    contenders = to_observations(barred, ["indicator_name", "country_name", "top_bars", "bottom_bars"]).where(
+        ~is_middling.eqNullSafe(True)
+    )
+    most_extreme_first = Window.partitionBy("obs_year", "indicator_name", "side").orderBy(
+        F.when(F.col("side") == "top", -value).otherwise(value), "country_name"
+    )
+    return (
+        contenders.withColumn("side", F.explode(text_array(["top", "bottom"])))
+        .withColumn("place", F.row_number().over(most_extreme_first))
+        .where(F.col("place") <= n)
+        .select("indicator_name", "obs_year", "side", "place", "country_name", "obs_value")
+    )
+
+
+def _entry_bars(series: DataFrame, n: int) -> DataFrame:
+    """Per indicator, for each year: a value that `n` countries reach or exceed, and one that `n` do not exceed.
+
+    Countries are hashed into a fixed number of buckets. The buckets' maxima belong to different
+    countries, so the n-th greatest of them is such a value. It is null if fewer buckets have a cell.
+    """
+    columns = year_columns()
+    bucket = F.pmod(F.xxhash64("country_name"), _BUCKETS_PER_PLACE * n)
+    buckets = series.groupBy("indicator_name", bucket).agg(
+        F.array(*map(F.max, columns)).alias("highs"), F.array(*map(F.min, columns)).alias("lows")
+    )
+
+    def bars(per_bucket: str, ascending: bool) -> Column:
+        def bar(place: Column) -> Column:
+            values = F.array_compact(F.transform(F.collect_list(per_bucket), lambda years: years[place]))
+            return F.get(F.sort_array(values, ascending), n - 1)
+
+        return F.transform(F.sequence(F.lit(0), F.lit(len(PANEL_YEARS) - 1)), bar)
+
+    return buckets.groupBy("indicator_name").agg(
+        bars("highs", ascending=False).alias("top_bars"), bars("lows", ascending=True).alias("bottom_bars")
+    )
+
+
+def _with_attributes(rows: DataFrame, countries: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The rows of registered countries, with attributes from the register in which null is '(unknown)'."""
+    return rows.join(countries.select("country_code", *attributes).fillna(UNKNOWN, list(attributes)), "country_code")
+
+
+def _values_with_population(panel: DataFrame, indicators: list[str], countries: DataFrame) -> DataFrame:
+    """The indicators' yearly values in registered areas, with the area's kind, continent and `people`.
+
+    Series are joined while they are wide, which is one row where the long form would have 25.
+    """
+    series = to_series(keep_indicators(panel, indicators), BY_AREA)
+    population = to_series(keep_indicators(panel, [POPULATION]), ["country_code"])
+    joined = series.join(population.select("country_code", year_array().alias("people")), "country_code", "left")
+    placed = _with_attributes(joined, countries, ["continent", "area_kind"])
+    values = to_observations(placed, [*BY_AREA, "continent", "area_kind", "people"])
+    return values.withColumn("people", in_year("people", F.col("obs_year")))

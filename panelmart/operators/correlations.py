@@ -5,12 +5,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions.means import count_present
-from panelmart.functions.sql import exprs
-from panelmart.operators.joins import lookup
+from panelmart.functions.numbers import correlation
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.ordering import with_standing
 from panelmart.scratch import materialize
 from panelmart.session import send_with_tasks
@@ -20,6 +20,8 @@ send_with_tasks(__name__)
 
 _YEARS = year_columns()
 _TILE = ["country_name", "low_block", "high_block"]
+_PAIR = ["indicator_a", "indicator_b"]
+# Of each side of a pair, over the cells that both sides have: mean, centred squares, least and greatest.
 _SIDE_MOMENTS = ("mean", "squares", "low", "high")
 _PARTIAL_SCHEMA = "indicator_a string, indicator_b string, n double, products double, " + ", ".join(
     f"{moment}_{side} double" for side in "ab" for moment in _SIDE_MOMENTS
@@ -27,24 +29,25 @@ _PARTIAL_SCHEMA = "indicator_a string, indicator_b string, n double, products do
 
 
 def rank_correlations(means: DataFrame, target: str, min_countries: int = 10) -> DataFrame:
-    """Spearman's coefficient of each indicator's means with the target's, over countries that have both."""
+    """Spearman's coefficient of each indicator's means with the target's, over countries that have both.
+
+    Both sides are ranked among just those countries, and ties get their average rank.
+    """
     means = materialize(means)
     is_target = F.col("indicator_name") == target
-    targets = means.where(is_target).selectExpr("country_name", "avg_value AS target_value")
-    sides = (
-        means.where(~is_target)
-        .join(targets, "country_name")
-        .selectExpr("indicator_name", "country_name", "posexplode(array(avg_value, target_value)) AS (side, value)")
-    )
+    targets = means.where(is_target).select("country_name", F.col("avg_value").alias("target_value"))
+    both_sides = F.posexplode(F.array("avg_value", "target_value")).alias("side", "value")
+    sides = means.where(~is_target).join(targets, "country_name").select("indicator_name", "country_name", both_sides)
+    average_rank = F.col("above") + F.col("tied") / 2
     ranks = (
         with_standing(sides, ["indicator_name", "side"], "value", "country_name")
         .groupBy("indicator_name", "country_name")
-        .agg(*exprs(f"max(if(side = {side}, above + tied / 2, NULL)) AS {name}" for side, name in enumerate("xy")))
+        .agg(*(F.max(F.when(F.col("side") == side, average_rank)).alias(name) for side, name in enumerate("xy")))
     )
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    coefficient = f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS rank_correlation"
-    indicators = ranks.groupBy("indicator_name").agg(*exprs(["count(*) AS n_countries", coefficient]))
-    return indicators.where(f"n_countries >= {min_countries}")
+    indicators = ranks.groupBy("indicator_name").agg(
+        F.count("*").alias("n_countries"), correlation("x", "y").alias("rank_correlation")
+    )
+    return indicators.where(F.col("n_countries") >= min_countries)
 
 
 def pairwise_correlations(series: DataFrame, min_pairs: int = 30, block_size: int = 256) -> DataFrame:
@@ -56,14 +59,24 @@ def pairwise_correlations(series: DataFrame, min_pairs: int = 30, block_size: in
     partials = _tiles(series, min_pairs, block_size).mapInPandas(
         lambda frames: _partial_moments(frames, capacity=4 * block_size), _PARTIAL_SCHEMA
     )
-    pair = "OVER (PARTITION BY indicator_a, indicator_b)"
-    shifts = [f"mean_{side} - sum(n * mean_{side}) {pair} / sum(n) {pair} AS shift_{side}" for side in "ab"]
-    a, b = (f"sqrt(sum(squares_{side} + n * shift_{side} * shift_{side}))" for side in "ab")
-    coefficient = f"try_divide(sum(products + n * shift_a * shift_b), {a} * {b})"
-    both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    totals = ["bigint(sum(n)) AS n_pairs", f"if({both_vary}, {coefficient}, NULL) AS correlation"]
-    merged = partials.selectExpr("*", *shifts).groupBy("indicator_a", "indicator_b").agg(*exprs(totals))
-    return merged.where(f"n_pairs >= {min_pairs}")
+    n, of_pair = F.col("n"), Window.partitionBy(_PAIR)
+
+    def shift(side: str) -> Column:
+        """How far a task's mean lies from that of the whole pair."""
+        mean = F.col(f"mean_{side}")
+        return mean - F.sum(n * mean).over(of_pair) / F.sum(n).over(of_pair)
+
+    def spread(side: str) -> Column:
+        """The root of a side's centred squares, or null if it is constant."""
+        squares = F.sum(F.col(f"squares_{side}") + n * F.col(f"shift_{side}") ** 2)
+        return F.when(F.min(f"low_{side}") < F.max(f"high_{side}"), F.sqrt(squares))
+
+    products = F.sum(F.col("products") + n * F.col("shift_a") * F.col("shift_b"))
+    by_pair = partials.withColumns({f"shift_{side}": shift(side) for side in "ab"}).groupBy(_PAIR)
+    pairs = by_pair.agg(
+        F.sum(n).cast("bigint").alias("n_pairs"), F.try_divide(products, spread("a") * spread("b")).alias("correlation")
+    )
+    return pairs.where(F.col("n_pairs") >= min_pairs)
 
 
 def _tiles(series: DataFrame, min_pairs: int, block_size: int) -> DataFrame:
@@ -71,17 +84,18 @@ def _tiles(series: DataFrame, min_pairs: int, block_size: int) -> DataFrame:
 
     An indicator with fewer than `min_pairs` values can be in no reported pair and is left out.
     """
-    series = materialize(series.where(f"coalesce({', '.join(_YEARS)}) IS NOT NULL"))
-    sizes = series.groupBy("indicator_name").agg(F.expr(f"sum({count_present(PANEL_YEARS)}) AS n"))
-    usable = series.join(lookup(sizes.where(f"n >= {min_pairs}")), "indicator_name", "semi")
-    blocks = usable.groupBy("country_name").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS n_blocks"))
+    series = materialize(series.where(F.coalesce(*_YEARS).isNotNull()))
+    sizes = series.groupBy("indicator_name").agg(F.sum(count_present(PANEL_YEARS)).alias("n_values"))
+    usable = series.join(broadcast_if_small(sizes.where(F.col("n_values") >= min_pairs)), "indicator_name", "semi")
+    countries = usable.groupBy("country_name").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
     paired = (
-        usable.join(lookup(blocks.where("n_blocks > 1")), "country_name", "left")
+        usable.join(broadcast_if_small(countries.where("n_blocks > 1")), "country_name", "left")
         .fillna(1, "n_blocks")
-        .selectExpr("*", "pmod(hash(indicator_name), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
+        .withColumn("block", F.pmod(F.hash("indicator_name"), "n_blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
     )
-    tile = ["country_name", "least(block, other) AS low_block", "greatest(block, other) AS high_block"]
-    return paired.selectExpr(*tile, "block", "indicator_name", *_YEARS).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return paired.select(*_TILE, "block", "indicator_name", *_YEARS).repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
 def _partial_moments(frames: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:

@@ -1,19 +1,26 @@
-"""Downloads and the versions of the files in them. A version's order is `fetched_at`, then `file_id`."""
+"""Downloads, and the versions of the files in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs, literal
 from panelmart.operators.ordering import Running, with_running
 from panelmart.scratch import materialize
 from panelmart.study import ARCHIVE_PATH, PANEL_SUFFIX
 
-IS_ARCHIVE = f"(rel_path = {literal(ARCHIVE_PATH)})"
 
+def is_archive() -> Column:
+    """Whether `rel_path` names the downloaded archive itself."""
+    return F.col("rel_path") == ARCHIVE_PATH
 
-def is_panel_file(suffix: str = PANEL_SUFFIX) -> str:
-    """The expression for whether `rel_path` names a panel file."""
-    return f"endswith(rel_path, {literal(suffix)})"
+
+def is_panel_file(suffix: str = PANEL_SUFFIX) -> Column:
+    """Whether `rel_path` names a panel file."""
+    return F.col("rel_path").endswith(suffix)
+
+
+def version(*payload: str) -> Column:
+    """A struct that orders a path's versions, by `fetched_at` and then `file_id`, and carries other columns."""
+    return F.struct("fetched_at", "file_id", *payload)
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
@@ -21,54 +28,52 @@ def latest_versions(files: DataFrame) -> DataFrame:
 
     Each task keeps one version per path before the shuffle, however often a path is delivered.
     """
-    latest = "max(if(file_text IS NULL, NULL, struct(fetched_at, file_id, file_text))) AS latest"
-    counts = ["count(file_text) AS uploads", "count_if(file_text IS NULL) AS failures"]
-    per_path = files.groupBy("rel_path").agg(*exprs([latest, *counts]))
-    return per_path.selectExpr("rel_path", "latest.*", "uploads", "failures")
+    paths = files.groupBy("rel_path").agg(
+        F.max(F.when(F.isnotnull("file_text"), version("file_text"))).alias("latest"),
+        F.count("file_text").alias("uploads"),
+        F.count_if(F.isnull("file_text")).alias("failures"),
+    )
+    return paths.select("rel_path", "latest.*", "uploads", "failures")
 
 
 def current_panel_files(files: DataFrame, suffix: str = PANEL_SUFFIX) -> DataFrame:
     """The latest readable version of every panel file."""
-    readable = files.where(f"{is_panel_file(suffix)} AND file_text IS NOT NULL")
+    readable = files.where(is_panel_file(suffix) & F.isnotnull("file_text"))
     return latest_versions(readable).drop("uploads", "failures")
 
 
 def download_changes(files: DataFrame, suffix: str = PANEL_SUFFIX) -> DataFrame:
-    """Per download: what was uploaded, failed, was new or changed, and whether a refresh is needed."""
-    versions = materialize(
-        files.selectExpr(
-            "download_id",
-            "rel_path",
-            "fetched_at",
-            "file_id",
-            f"if({IS_ARCHIVE}, NULL, unhex(sha2(file_text, 256))) AS digest",
-        )
-    )
-    readable_before = Running("max", "if(digest IS NULL, NULL, struct(fetched_at, file_id, digest))")
-    compared = with_running(versions, ["rel_path"], ["fetched_at", "file_id"], previous=readable_before)
-    flagged = compared.selectExpr(
-        "*",
-        f"digest IS NULL AND NOT {IS_ARCHIVE} AS failed",
-        "digest IS NOT NULL AND previous IS NULL AS is_new",
-        "coalesce(digest != previous.digest, false) AS changed",
+    """Per download: what was uploaded, failed, was new or changed, and whether a refresh is needed.
+
+    Texts are read once and compared by their SHA-256, so that none of them is shuffled.
+    """
+    digest = F.when(~is_archive(), F.unhex(F.sha2("file_text", 256)))
+    versions = materialize(files.withColumn("digest", digest).drop("file_text"))
+    uploaded = F.isnotnull("digest")
+    last_upload = Running("max", F.when(uploaded, version("digest")))
+    compared = with_running(versions, ["rel_path"], ["fetched_at", "file_id"], previous=last_upload)
+
+    failed = ~uploaded & ~is_archive()
+    is_new = uploaded & F.isnull("previous")
+    changed = F.coalesce(F.col("digest") != F.col("previous.digest"), F.lit(False))
+    return compared.groupBy("download_id").agg(
+        F.max("fetched_at").alias("fetched_at"),
+        F.count_if(uploaded).alias("n_uploaded"),
+        F.count_if(failed).alias("n_failed"),
+        F.count_if(is_archive()).alias("n_skipped"),
+        F.count_if(is_new).alias("n_new"),
+        F.count_if(changed).alias("n_changed"),
+        F.bool_and(~failed).alias("succeeded"),
+        F.bool_or((is_new | changed) & is_panel_file(suffix)).alias("needs_refresh"),
     )
-    totals = [
-        "max(fetched_at) AS fetched_at",
-        "count(digest) AS n_uploaded",
-        "count_if(failed) AS n_failed",
-        f"count_if({IS_ARCHIVE}) AS n_skipped",
-        "count_if(is_new) AS n_new",
-        "count_if(changed) AS n_changed",
-        "NOT bool_or(failed) AS succeeded",
-        f"bool_or((is_new OR changed) AND {is_panel_file(suffix)}) AS needs_refresh",
-    ]
-    return flagged.groupBy("download_id").agg(*exprs(totals))
 
 
 def complete_downloads(files: DataFrame) -> DataFrame:
     """The downloads in which no file but the archive failed, with the time of their last file."""
-    totals = ["max(fetched_at) AS fetched_at", f"bool_and(file_text IS NOT NULL OR {IS_ARCHIVE}) AS complete"]
-    return files.groupBy("download_id").agg(*exprs(totals)).where("complete").drop("complete")
+    downloads = files.groupBy("download_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.bool_and(F.isnotnull("file_text") | is_archive()).alias("complete")
+    )
+    return downloads.where("complete").drop("complete")
 
 
 def data_age(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -79,10 +84,10 @@ def data_age(requests: DataFrame, files: DataFrame) -> DataFrame:
     """
     asked = requests.selectExpr("requested_at AS moment", "request_id").distinct()
     fetched = complete_downloads(files).selectExpr("fetched_at AS moment", "download_id")
-    timeline = asked.unionByName(fetched, allowMissingColumns=True).withColumn("line", F.lit(0))
-    last_download = Running("max", "if(download_id IS NULL, NULL, struct(moment, download_id))")
+    timeline = asked.unionByName(fetched, allowMissingColumns=True)
+    last_download = Running("max", F.when(F.isnotnull("download_id"), F.struct("moment", "download_id")))
     # A download has no request id, and nulls sort first: it precedes the requests of its moment.
-    placed = with_running(timeline, ["line"], ["moment", "request_id"], latest=last_download)
+    placed = with_running(timeline, [], ["moment", "request_id"], latest=last_download)
     return placed.where("request_id IS NOT NULL").selectExpr(
         "request_id",
         "latest.download_id AS download_id",

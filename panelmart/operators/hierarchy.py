@@ -1,27 +1,24 @@
 """Summaries over all the areas below each area, at any depth.
 
 Pairs of an area and its members are never formed. Summaries are sent up the hierarchy over 1, 2,
-4, ... links, so there is always one row per area and a chain of n links takes about log n passes.
-The register may hold cycles. Every area on a cycle has all of the cycle, and all that hangs from it,
-as its members.
+4, ... links (pointer doubling), so there is always one row per area and a chain of n links takes
+about log n passes. A parent with many children is a hot key only for aggregates, which combine
+before they shuffle.
+
+The register may hold cycles. An area on a cycle has the rest of the cycle, and all that hangs from
+it, as its members. Doubling cannot finish there, so it only numbers each cycle's areas in order, and
+running aggregates along that order do the rest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs
 from panelmart.operators.ordering import Running, with_running
-from panelmart.scratch import materialize, save_step, scratch_folder
+from panelmart.scratch import materialize, observed, save_step, scratch_folder
 
-# The parts of a summary, and how each is merged.
+# The parts of a summary of some areas, and how each is merged. `height` is the most links from any of them.
 _MERGES = {"n": "sum", "n_values": "sum", "total": "sum", "low": "min", "high": "max", "height": "max"}
-_MERGED = [f"{merge}({part}) AS {part}" for part, merge in _MERGES.items()]
-_OWN = ["1L AS n", "nvl2(value, 1L, 0L) AS n_values", "value AS total", "value AS low", "value AS high", "0 AS height"]
-
-
-def _raised(links: int) -> list[str]:
-    """A summary as seen from this many links further up."""
-    return [*list(_MERGES)[:-1], f"height + {links} AS height"]
+_COUNTS_AND_VALUES = [part for part in _MERGES if part != "height"]
 
 
 def roll_up(areas: DataFrame) -> DataFrame:
@@ -29,15 +26,14 @@ def roll_up(areas: DataFrame) -> DataFrame:
 
     Returns `area`, `n_members`, `n_levels`, `n_values`, `min_value`, `max_value` and `mean`.
     """
-    areas = materialize(areas)
-    climbed = _climb(areas)
-    placed = areas.join(climbed, "area")
-    from_children = placed.where("NOT reached").selectExpr("parent AS area", *_raised(1))
-    members = from_children.unionByName(_from_own_cycle(placed.where("reached"), from_children))
-    return areas.join(members.groupBy("area").agg(*exprs(_MERGED)), "area", "left").selectExpr(
+    climbed, has_cycles = _climb(areas)
+    members = climbed.where("NOT reached").select(F.col("parent").alias("area"), *_raised(1))
+    if has_cycles:
+        members = members.unionByName(_from_own_cycle(climbed.where("reached"), members))
+    return climbed.select("area").join(members.groupBy("area").agg(*_merged()), "area", "left").selectExpr(
         "area",
         "coalesce(n, 0) AS n_members",
-        "coalesce(int(height), 0) AS n_levels",
+        "coalesce(height, 0) AS n_levels",
         "coalesce(n_values, 0) AS n_values",
         "low AS min_value",
         "high AS max_value",
@@ -45,53 +41,83 @@ def roll_up(areas: DataFrame) -> DataFrame:
     )
 
 
-def _climb(areas: DataFrame) -> DataFrame:
-    """Double the reach of every area until only areas on cycles are still `reached` from below.
+def _own() -> list[Column]:
+    """The summary of one area alone."""
+    value = F.col("value")
+    parts = [F.lit(1).cast("bigint"), value.isNotNull().cast("bigint"), value, value, value, F.lit(0)]
+    return [part.alias(name) for name, part in zip(_MERGES, parts)]
+
+
+def _raised(links: int) -> list[Column | str]:
+    """A summary as seen from this many links further up."""
+    return [*_COUNTS_AND_VALUES, (F.col("height") + links).alias("height")]
+
+
+def _merged() -> list[Column]:
+    """The aggregates that merge summaries."""
+    return [F.call_function(merge, part).alias(part) for part, merge in _MERGES.items()]
+
+
+def _climb(areas: DataFrame) -> tuple[DataFrame, bool]:
+    """Double every area's reach until only areas on cycles are still `reached` from below, and tell if any are.
 
     The others then hold the summary of themselves and their members. Those on cycles hold `mark`:
     the cycle's least area and the number of links to it.
     """
     folder = scratch_folder(areas.sparkSession, "hierarchy")
-    state = areas.selectExpr("area", "parent AS up", "struct(area AS cycle, 0 AS links) AS mark", *_OWN)
+    own_mark = F.struct(F.col("area").alias("cycle"), F.lit(0).alias("links"))
+    state = save_step(areas, folder).select("*", F.col("parent").alias("up"), own_mark.alias("mark"), *_own())
     links, n_reached = 1, None
     while True:
-        senders = state.where("up IS NOT NULL")
-        beyond = state.selectExpr("area AS up", "up AS next", f"struct(mark.cycle, mark.links + {links} AS links) AS far")
-        news = [
-            senders.selectExpr("up AS area", "true AS reached", *_raised(links)),
-            senders.join(beyond, "up").select("area", "next", "far"),
-        ]
-        merged = state.drop("reached")
-        for rows in news:
-            merged = merged.unionByName(rows, allowMissingColumns=True)
-        pointers = [
-            "max(next) AS up",
-            "least(min(mark), min(far)) AS mark",
-            "min(far) < min(mark) AS remarked",
-            "count(reached) > 0 AS reached",
-        ]
-        listed = merged.groupBy("area").agg(*exprs(pointers + _MERGED)).where("mark IS NOT NULL")
-        state, seen = save_step(listed, folder, "count_if(reached) AS n", "count_if(reached AND remarked) AS moved")
-        if seen["n"] == 0 or (seen["n"] == n_reached and seen["moved"] == 0):
-            return state
-        links, n_reached = 2 * links, seen["n"]
+        state, progress = observed(
+            _doubled(state, links),
+            n_reached=F.count_if("reached"),
+            n_remarked=F.count_if(F.col("reached") & F.col("remarked")),
+        )
+        state, seen = save_step(state, folder), progress.get
+        if seen["n_reached"] == 0 or (seen["n_reached"] == n_reached and seen["n_remarked"] == 0):
+            return state, seen["n_reached"] > 0
+        links, n_reached = 2 * links, seen["n_reached"]
+
+
+def _doubled(state: DataFrame, links: int) -> DataFrame:
+    """One pass. Before it, `up` lies `links` above an area, and its summary and mark cover fewer links than that."""
+    senders = state.where("up IS NOT NULL")
+    received = senders.select(F.col("up").alias("area"), F.lit(True).alias("sent"), *_raised(links))
+    far_mark = F.struct("mark.cycle", (F.col("mark.links") + links).alias("links"))
+    above = state.select(F.col("area").alias("up"), F.col("up").alias("next_up"), far_mark.alias("far_mark"))
+    learned = senders.select("area", "up").join(above, "up").drop("up")
+    news = (
+        state.select("area", "parent", "value", "mark", *_MERGES)
+        .unionByName(received, allowMissingColumns=True)
+        .unionByName(learned, allowMissingColumns=True)
+    )
+    merged = news.groupBy("area").agg(
+        F.max("parent").alias("parent"),
+        F.max("value").alias("value"),
+        F.max("next_up").alias("up"),
+        F.least(F.min("mark"), F.min("far_mark")).alias("mark"),
+        (F.min("far_mark") < F.min("mark")).alias("remarked"),
+        (F.count("sent") > 0).alias("reached"),
+        *_merged(),
+    )
+    # A parent that is not listed has received summaries but has no mark of its own.
+    return merged.where("mark IS NOT NULL")
 
 
 def _from_own_cycle(on_cycles: DataFrame, from_children: DataFrame) -> DataFrame:
     """What each area on a cycle gets from the cycle's other areas and from the trees below those."""
-    stops = on_cycles.selectExpr("area", "mark.*")
-    hanging = on_cycles.selectExpr("area", *_OWN).unionByName(from_children)
-    trees = stops.join(hanging.groupBy("area").agg(*exprs(_MERGED)), "area")
+    hanging = on_cycles.select("area", *_own()).unionByName(from_children).groupBy("area").agg(*_merged())
+    trees = on_cycles.select("area", "mark.*").join(hanging, "area")
+    seen_from_mark = materialize(trees.withColumn("height", F.col("height") + F.col("links")))
     running = {
-        f"{side}_{part}": Running(merge, "height + links" if part == "height" else part, side)
-        for side in ("before", "after")
-        for part, merge in _MERGES.items()
+        f"{side}_{part}": Running(merge, part, side) for side in ("before", "after") for part, merge in _MERGES.items()
     }
-    around = with_running(materialize(trees), ["cycle"], ["links"], length=Running("sum", "1", "all"), **running)
+    around = with_running(seen_from_mark, ["cycle"], ["links"], length=Running("sum", F.lit(1), "all"), **running)
 
-    def seen_from(side: str, detour: str) -> str:
-        parts = [f"{side}_{part} AS {part}" for part in list(_MERGES)[:-1]]
-        return f"struct({', '.join(parts)}, int({side}_height - links + {detour}) AS height)"
+    def summary(side: str, detour: Column | int) -> Column:
+        height = (F.col(f"{side}_height") - F.col("links") + detour).cast("int")
+        return F.struct(*(F.col(f"{side}_{part}").alias(part) for part in _COUNTS_AND_VALUES), height.alias("height"))
 
     # Areas that are nearer to the mark have to go all the way around.
-    return around.select("area", F.expr(f"inline(array({seen_from('after', '0')}, {seen_from('before', 'length')}))"))
+    return around.select("area", F.inline(F.array(summary("after", 0), summary("before", F.col("length")))))

@@ -1,27 +1,40 @@
 """Joining a lookup table to rows whose keys may be badly skewed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from panelmart.functions.sql import quoted
+from panelmart.functions.columns import quoted
 from panelmart.scratch import materialize_with
 
 BROADCAST_LIMIT_SETTING = "spark.panelmart.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
+_ROW_BYTES, _SLOT_BYTES = 16, 8
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare flat rows to be the right side of a join, by computing and measuring them.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare rows to be the right side of a join, by computing them and measuring their bytes.
 
     Up to the broadcast limit they are broadcast, and the other side stays where it is however hot
     its keys are. Beyond it both sides are shuffled. Adaptive execution then splits hot partitions,
     which it cannot do while a side is still an aggregate on the join keys.
     """
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{16 + 8 * len(rows.columns)}L", *texts])
-    rows, measured = materialize_with(rows, f"coalesce(sum({row_bytes}), 0) AS n_bytes")
+    lengths = [F.coalesce(length, F.lit(0)) for length in map(_variable_bytes, rows.schema) if length is not None]
+    row_bytes = sum(lengths, F.lit(_ROW_BYTES + _SLOT_BYTES * len(rows.columns)).cast("bigint"))
+    rows, measured = materialize_with(rows, n_bytes=F.sum(row_bytes))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if measured["n_bytes"] <= limit else rows.hint("merge")
+    return F.broadcast(rows) if (measured["n_bytes"] or 0) <= limit else rows.hint("merge")
+
+
+def _variable_bytes(field: StructField) -> Column | None:
+    """What a value takes beyond its slot in the row, or None for a type of fixed width."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.octet_length(quoted(field.name))
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return _SLOT_BYTES * F.array_size(quoted(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return None
+    raise TypeError(f"cannot measure the column {field.simpleString()}")
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:

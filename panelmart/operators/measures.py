@@ -1,16 +1,20 @@
 """What a data service asks of the refined matrix: which measures exist, and one measure by name."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.errors import KeyNotAMeasure, MeasureNotFound, MeasureRequired
-from panelmart.functions.sql import exprs, literal, quoted, text_array
+from panelmart.functions.columns import quoted, text_array
 from panelmart.functions.text import fold_name, folded
+from panelmart.operators.profiling import column_info
+from panelmart.operators.stacking import numbered_names
 from panelmart.study import COUNTRY_KEY, MEASURE_ROUTE
 
-_ERROR_STATUS = {
+# The HTTP status of each outcome of a request.
+STATUS = {
+    "ok": 200,
     "missing": MeasureRequired.status,
     "key_column": KeyNotAMeasure.status,
     "not_found": MeasureNotFound.status,
@@ -25,17 +29,12 @@ def measure_names(matrix: DataFrame) -> list[str]:
 def list_measures(matrix: DataFrame) -> DataFrame:
     """One row per measure with its place and type. Only the schema is read."""
     names, types = zip(*matrix.dtypes)
-    columns = matrix.sparkSession.sql(f"SELECT posexplode({text_array(names)}) AS (column_index, measure)")
-    return columns.where(F.col("measure") != COUNTRY_KEY).selectExpr(
-        "measure", "column_index", f"{text_array(types)}[column_index] AS data_type"
+    measures = numbered_names(matrix.sparkSession, names, "measure").where(F.col("measure") != COUNTRY_KEY)
+    return measures.select(
+        "measure", F.col("place").alias("column_index"), F.get(text_array(types), "place").alias("data_type")
     )
 
 
-def _by_folded_name(columns: Sequence[str]) -> dict[str, str]:
-    """Columns by the form in which names are compared. Of two that look alike, the first is found."""
-    return {fold_name(name): name for name in reversed(columns)}
-
-
 def resolve_measure(matrix: DataFrame, typed: str | None) -> str:
     """The stored name of the measure that a caller typed in any case and with outer white space."""
     if not typed:
@@ -50,19 +49,7 @@ def resolve_measure(matrix: DataFrame, typed: str | None) -> str:
 
 def select_measure(matrix: DataFrame, typed: str | None) -> DataFrame:
     """The key and one measure, for all countries."""
-    return matrix.select(COUNTRY_KEY, F.col(quoted(resolve_measure(matrix, typed))))
-
-
-def stack_columns(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], data_type: str) -> DataFrame:
-    """One row per row and column: the kept columns, the column's `place` and `name`, and its `value`.
-
-    Unlike `unpivot`, this stays one small projection for hundreds of columns, whatever their names.
-    """
-    safe = {name: f"_{place}" for place, name in enumerate(columns)}
-    renamed = rows.toDF(*(safe.get(name, name) for name in rows.columns))
-    values = ", ".join(f"cast({name} AS {data_type})" for name in safe.values())
-    stacked = renamed.selectExpr(*keep, f"posexplode(cast(array({values}) AS array<{data_type}>)) AS (place, value)")
-    return stacked.withColumn("name", F.expr(f"{text_array(columns)}[place]"))
+    return matrix.select(COUNTRY_KEY, quoted(resolve_measure(matrix, typed)))
 
 
 def json_records(matrix: DataFrame) -> DataFrame:
@@ -80,47 +67,53 @@ def json_records(matrix: DataFrame) -> DataFrame:
 
 def parse_json_records(records: DataFrame) -> DataFrame:
     """JSON records together with the country and the value that they hold."""
-    members = records.withColumn("members", F.from_json("json_record", "map<string, string>"))
-    return members.selectExpr(
+    members = F.col("members")
+    return records.withColumn("members", F.from_json("json_record", "map<string, string>")).select(
         "requested_data_column",
-        f"members[{literal(COUNTRY_KEY)}] AS country",
-        "float(members[requested_data_column]) AS avg_value",
+        members[COUNTRY_KEY].alias("country"),
+        members[F.col("requested_data_column")].cast("float").alias("avg_value"),
         "json_record",
     )
 
 
 def with_answers(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The requests for one measure, with the `answer` of `resolve_measure` given these columns.
+    """The requests for one measure, each resolved as `resolve_measure` would among these columns.
 
-    The answer is the measure's stored name, or 'missing', 'key_column' or 'not_found'.
+    Adds the `outcome`, a key of `STATUS`, and the stored name of the `measure` if that is 'ok'.
     """
-    known = ", ".join(
-        f"{literal(typed)}, {literal('key_column' if name == COUNTRY_KEY else name)}"
-        for typed, name in _by_folded_name(columns).items()
+    typed = F.col("column_param")
+    found = _look_up(_by_folded_name(columns), folded(typed))
+    asked = requests.where(F.col("route") == MEASURE_ROUTE).withColumn("measure", found)
+    measure = F.col("measure")
+    outcome = (
+        F.when(typed.isNull() | (typed == ""), "missing")
+        .when(measure.isNull(), "not_found")
+        .when(measure == COUNTRY_KEY, "key_column")
+        .otherwise("ok")
     )
-    found = f"coalesce(try_element_at(map({known}), {folded('column_param')}), 'not_found')"
-    answer = f"if(coalesce(column_param, '') = '', 'missing', {found})"
-    return requests.where(F.col("route") == MEASURE_ROUTE).withColumn("answer", F.expr(answer))
+    return asked.withColumns({"outcome": outcome, "measure": F.when(outcome == "ok", measure)})
 
 
 def answer_requests(requests: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Each distinct request's outcome and status, and the size of the reply if there is one."""
-    answers = with_answers(requests, matrix.columns).select("request_id", "answer").distinct()
-    measures = measure_names(matrix)
-    counts = ", ".join(f"count(_{matrix.columns.index(name)})" for name in measures)
-    totals = matrix.toDF(*(f"_{place}" for place in range(len(matrix.columns)))).agg(
-        *exprs(["count(*) AS n_records", f"cast(array({counts}) AS array<bigint>) AS counts"])
-    )
+    """Each distinct request's outcome and status, with the size of the reply or the `available` names."""
+    answers = with_answers(requests, matrix.columns).select("request_id", "outcome", "measure").distinct()
     # One row per column of the matrix, so the schema bounds what is broadcast.
-    sizes = totals.selectExpr("*", f"posexplode({text_array(measures)}) AS (place, measure)").selectExpr(
-        "measure", "n_records", "counts[place] AS n_values"
-    )
-    statuses = " ".join(f"WHEN {literal(outcome)} THEN {status}" for outcome, status in _ERROR_STATUS.items())
-    return answers.join(F.broadcast(sizes), F.expr("answer = measure"), "left").selectExpr(
+    sizes = column_info(matrix).selectExpr("column_name AS measure", "n_rows AS n_records", "n_filled AS n_values")
+    return answers.join(F.broadcast(sizes), "measure", "left").select(
         "request_id",
-        "nvl2(measure, 'ok', answer) AS outcome",
-        f"CASE answer {statuses} ELSE 200 END AS status",
+        "outcome",
+        _look_up(STATUS, F.col("outcome")).alias("status"),
         "measure",
         "n_records",
         "n_values",
+        F.when(F.col("outcome") == "not_found", text_array(measure_names(matrix))).alias("available"),
     )
+
+
+def _by_folded_name(columns: Sequence[str]) -> dict[str, str]:
+    """Columns by the form in which names are compared. Of two that look alike, the first is found."""
+    return {fold_name(name): name for name in reversed(columns)}
+
+
+def _look_up(entries: Mapping[str, str | int], key: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values()))), key)

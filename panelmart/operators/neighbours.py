@@ -10,7 +10,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.scratch import materialize, materialize_with
@@ -34,16 +34,17 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, region_si
     """
     axes = list(axes)
     # Of points at one spot only the first k + 1 can be anyone's neighbour, and they are all the others need.
-    copy = F.expr(f"row_number() OVER (PARTITION BY {', '.join(axes)} ORDER BY name)")
-    firsts, counted = materialize_with(points.withColumn("copy", copy).where(f"copy <= {k + 1}"), "count(*) AS n")
-    twins = firsts.where(f"copy <= {k}").selectExpr(*axes, "copy AS place", "name AS peer")
+    copy = F.row_number().over(Window.partitionBy(axes).orderBy("name"))
+    firsts, seen = materialize_with(points.withColumn("copy", copy).where(F.col("copy") <= k + 1), n=F.count("*"))
+    twins = firsts.where(F.col("copy") <= k).selectExpr(*axes, "copy AS place", "name AS peer")
     crowded = points.join(firsts.select("name"), "name", "anti").join(twins, axes)
 
-    n_regions = max(task_count(points.sparkSession), counted["n"] // region_size)
-    found = _candidates(firsts.select("name", *axes), axes, k, _regions(firsts.select(axes), counted["n"], n_regions))
-    place = "row_number() OVER (PARTITION BY name ORDER BY sqrt(squared), peer) AS place"
-    nearest = found.selectExpr("name", place, "peer", "sqrt(squared) AS distance").where(f"place <= {k}")
-    return nearest.union(crowded.selectExpr("name", "place", "peer", "0D AS distance"))
+    n_regions = max(task_count(points.sparkSession), seen["n"] // region_size)
+    found = _candidates(firsts.select("name", *axes), axes, k, _regions(firsts.select(axes), seen["n"], n_regions))
+    distance = F.sqrt("squared")
+    place = F.row_number().over(Window.partitionBy("name").orderBy(distance, "peer"))
+    nearest = found.select("name", place.alias("place"), "peer", distance.alias("distance")).where(F.col("place") <= k)
+    return nearest.union(crowded.select("name", "place", "peer", F.lit(0.0)))
 
 
 def _regions(points: DataFrame, n_points: int, n_regions: int) -> Cuts:

@@ -1,29 +1,26 @@
 """Window functions over groups that are too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are first cut into slices of similar
-size along the sort order. The window runs inside each slice, and what lies in a group's other
-slices is carried in from a summary that has at most two rows per slice.
+A plain window sends a whole group to one task. Here the rows are first range-partitioned into
+slices of similar size along the sort order. The window runs inside each slice, and what lies in a
+group's other slices is carried in from a summary that has at most two rows per slice.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs
-from panelmart.scratch import materialize
+from panelmart.scratch import materialize_with
 
-_SLICE = "_slice"
-_COMBINE = {
-    "sum": "coalesce({}, 0) + coalesce({}, 0)",
-    "max": "greatest({}, {})",
-    "min": "least({}, {})",
-}
+SLICE = "_slice"
+_FUNCTIONS = {"sum": F.sum, "max": F.max, "min": F.min}
+# `monotonically_increasing_id` counts a partition's rows from 0 in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Running:
     """An aggregate of `value` over a group's rows strictly before or after a row, or over all of them.
 
@@ -31,88 +28,119 @@ class Running:
     """
 
     function: Literal["sum", "max", "min"]
-    value: str
+    value: Column | str
     frame: Literal["before", "after", "all"] = "before"
 
-    def over(self, value: str, group: Sequence[str], order: Sequence[str]) -> str:
-        """This aggregate of `value` as a window expression."""
-        window = f"PARTITION BY {', '.join(group)}"
+    def aggregate(self) -> Column:
+        """The plain aggregate, without a window."""
+        return _FUNCTIONS[self.function](self.value)
+
+    def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a plain window function."""
+        window = Window.partitionBy(*group)
         if self.frame != "all":
             # Spark recomputes a frame that runs to the end for every row, so 'after' sorts backwards.
-            direction = "DESC" if self.frame == "after" else "ASC"
-            window += f" ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
-            window += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{self.function}({value}) OVER ({window})"
+            direction = F.desc if self.frame == "after" else F.asc
+            window = window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate().over(window)
+
+    def combine(self, carried: Column, inside: Column) -> Column:
+        """The result for a row, from what is carried into its slice and what lies inside it."""
+        if self.frame == "all":
+            return F.coalesce(carried, inside)
+        if self.function == "sum":
+            return F.coalesce(carried, F.lit(0)) + F.coalesce(inside, F.lit(0))
+        return F.greatest(carried, inside) if self.function == "max" else F.least(carried, inside)
+
+
+@dataclass(frozen=True, eq=False)
+class Sliced:
+    """`rows` in one partition per slice, with the slice's number in the column `SLICE`."""
+
+    rows: DataFrame
+    keys: list[str]
+    # The same rows before they are moved or extended, which is all that summaries need.
+    source: DataFrame
+    # The hash of every prefix of the keys with which a slice other than the first begins.
+    edges: list[int]
+
+    @classmethod
+    def along(cls, rows: DataFrame, keys: Sequence[str]) -> "Sliced":
+        """Cut rows along two or more ascending keys. Rows that tie in all of them share a slice."""
+        numbered = (
+            rows.repartitionByRange(*keys)
+            .sortWithinPartitions(*keys[:-1])
+            .withColumns({SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        )
+        opens_slice = (F.col(SLICE) > 0) & (F.col("_id") % _IDS_PER_PARTITION == 0)
+        prefixes = F.array(*(F.xxhash64(*keys[:length]) for length in range(1, len(keys))))
+        # Range bounds come from a sample, so a checkpoint has to fix the slices.
+        stored, seen = materialize_with(
+            numbered, last=F.max(SLICE), edges=F.flatten(F.collect_set(F.when(opens_slice, prefixes)))
+        )
+        stored = stored.drop("_id")
+        return cls(stored.repartitionById((seen["last"] or 0) + 1, SLICE), list(keys), stored, list(seen["edges"]))
+
+    def where(self, condition: Column) -> "Sliced":
+        """The rows that meet a condition, in the same slices."""
+        kept = self.rows.where(condition)
+        return replace(self, rows=kept, source=kept)
+
+    def with_running(self, group: Sequence[str], **columns: Running) -> "Sliced":
+        """Add running aggregates. `group` is a prefix of the keys, without nulls; the other keys give the order."""
+        part, order = [SLICE, *group], self.keys[len(group) :]
+        rows, carried = self.rows, dict.fromkeys(columns, F.lit(None))
+        if self.edges:
+            rows, carried = rows.join(F.broadcast(self._carried(group, columns)), part, "left"), F.col("_carried")
+        results = {name: running.combine(carried[name], running.over(part, order)) for name, running in columns.items()}
+        return replace(self, rows=rows.withColumns(results).drop("_carried"))
+
+    def _carried(self, group: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        """What each part of a group needs from the group's other slices.
+
+        A group that lies in several slices begins one of them, and only such groups are summarised.
+        That leaves at most a slice's first and last group, whatever the size of the data.
+        """
+        spanning = self.source.where(F.xxhash64(*group).isin(self.edges))
+        parts = spanning.groupBy(SLICE, *group).agg(
+            *(running.aggregate().alias(name) for name, running in columns.items())
+        )
+        across = [replace(running, value=name).over(group, [SLICE]).alias(name) for name, running in columns.items()]
+        return parts.select(SLICE, *group, F.struct(*across).alias("_carried"))
 
 
 def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running aggregates within each group, in ascending `order`.
+    """Add running aggregates within each group, or over all rows if `group` is empty, in ascending `order`.
 
-    Group columns must not be null. Rows that tie in `order` share a slice, so end it with a column
+    Group columns must not be null. Rows that tie in `order` share a task, so end it with a column
     that tells most rows apart.
     """
-    return _across_slices(_slice(rows, [*group, *order]), group, order, columns).drop(_SLICE)
+    if not group:
+        return with_running(rows.withColumn("_whole", F.lit(0)), ["_whole"], order, **columns).drop("_whole")
+    return Sliced.along(rows, [*group, *order]).with_running(group, **columns).rows.drop(SLICE)
 
 
 def with_row_index(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """Add `row_index`, which numbers each group's rows from 0 without gaps, and `group_size`."""
-    if not group:
-        return with_row_index(rows.withColumn("_whole", F.lit(0)), order, ["_whole"]).drop("_whole")
-    return with_running(
-        rows, group, order, row_index=Running("sum", "1"), group_size=Running("sum", "1", "all")
-    )
+    one = F.lit(1)
+    return with_running(rows, group, order, row_index=Running("sum", one), group_size=Running("sum", one, "all"))
 
 
-def with_standing(rows: DataFrame, group: Sequence[str], value: str, name: str, weight: str = "1") -> DataFrame:
-    """Add the weight of a group's rows `above` each row's value, `tied` with it, and in `total`.
+def band(n_bands: int) -> Column:
+    """After `with_row_index`: which of `n_bands` equal stretches of its group a row lies in, from 0."""
+    return F.call_function("div", n_bands * F.col("row_index"), "group_size").cast("int")
 
-    `name` identifies a row in its group. It lets a long run of ties spread over several slices.
-    """
-    order = ["_falling", name]
-    sliced = _slice(rows.withColumn("_falling", -F.col(value)), [*group, *order])
-    before, overall = Running("sum", weight), Running("sum", weight, "all")
-    placed = _across_slices(sliced, group, order, {"_ahead": before, "total": overall})
-    placed = _across_slices(
-        placed, [*group, "_falling"], [name], {"_tied_ahead": before, "tied": overall}, source=sliced
-    )
-    return placed.selectExpr(*rows.columns, "_ahead - _tied_ahead AS above", "tied", "total")
 
+def with_standing(rows: DataFrame, group: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
+    """Add the number, or `weight`, of a group's rows `above` each row's value, `tied` with it, and in `total`.
 
-def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the slices. Range bounds come from a sample, so the numbers are fixed by a checkpoint."""
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _across_slices(
-    sliced: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    columns: dict[str, Running],
-    source: DataFrame | None = None,
-) -> DataFrame:
-    part = [_SLICE, *group]
-    results = {}
-    for name, running in columns.items():
-        inside = running.over(running.value, part, order)
-        combine = "coalesce({}, {})" if running.frame == "all" else _COMBINE[running.function]
-        results[name] = F.expr(combine.format(f"_carried_{name}", inside))
-    carried = _carried(sliced if source is None else source, group, columns)
-    joined = sliced.join(F.broadcast(carried), part, "left")
-    return joined.withColumns(results).drop(*(f"_carried_{name}" for name in columns))
-
-
-def _carried(sliced: DataFrame, group: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-    """What each part of a group needs from the group's other slices.
-
-    Only the first and the last group of a slice can reach into another one, so the result has at
-    most two rows per slice, whatever the size of the data.
+    `name` identifies a row in its group. It lets a long run of ties spread over several slices.
     """
-    parts = sliced.groupBy(_SLICE, *group).agg(
-        *exprs(f"{running.function}({running.value}) AS _part_{name}" for name, running in columns.items())
+    amount = F.lit(1) if weight is None else weight
+    before, overall = Running("sum", amount), Running("sum", amount, "all")
+    placed = (
+        Sliced.along(rows.withColumn("_falling", -F.col(value)), [*group, "_falling", name])
+        .with_running(group, _ahead=before, total=overall)
+        .with_running([*group, "_falling"], _tied_ahead=before, tied=overall)
     )
-    carried = [
-        f"{running.over(f'_part_{name}', group, [_SLICE])} AS _carried_{name}"
-        for name, running in columns.items()
-    ]
-    n_parts = f"count(*) OVER (PARTITION BY {', '.join(group)}) AS _n_parts"
-    return parts.selectExpr(_SLICE, *group, n_parts, *carried).where("_n_parts > 1").drop("_n_parts")
+    return placed.rows.selectExpr(*rows.columns, "_ahead - _tied_ahead AS above", "tied", "total")

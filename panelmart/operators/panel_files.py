@@ -2,173 +2,245 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions import csv
+from panelmart.functions.columns import evaluated_once, text_array
 from panelmart.functions.means import zero_filled_mean
-from panelmart.functions.sql import exprs, once, one_of, text_array
-from panelmart.operators.cells import labelled
+from panelmart.operators.cells import with_all_of
+from panelmart.operators.deliveries import version
 from panelmart.session import task_count
-from panelmart.study import BY_NAME, STUDY_INDICATORS, TRUSTED_YEARS
+from panelmart.study import BY_NAME, DECADE, STUDY_INDICATORS, TRUSTED_YEARS, year_columns
 
 LINES_PER_PIECE = 500
-_LABELLED = csv.has_labels("header")
-_NAMES = (
-    f"get(fields, {csv.COUNTRY_FIELD}) AS country_name",
-    f"get(fields, {csv.INDICATOR_FIELD}) AS indicator_name",
-)
-_FIELDS = f"{once(csv.split_fields('line'))} AS fields"
 
 
-def open_files(files: DataFrame, keep: Sequence[str], years: range = TRUSTED_YEARS) -> DataFrame:
-    """The kept columns of each file, with its `lines`, its `header` fields, `header_no` and `verdict`."""
-    lines = files.selectExpr(*keep, f"{once(csv.split_lines('file_text'))} AS lines")
-    first = "if(get(lines, 0) != '', 1, array_position(lines, get(array_remove(lines, ''), 0)))"
-    placed = lines.selectExpr("*", f"int({first}) AS header_no")
-    headed = placed.selectExpr("*", f"{once(csv.split_fields('get(lines, header_no - 1)'))} AS header")
-    return headed.selectExpr("*", f"{once(csv.header_verdict('header', years))} AS verdict")
+def open_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The kept columns of each file, with its `lines`, its `header` fields and their line, `header_no`."""
+    lines = F.col("lines")
+    first_filled = F.array_position(lines, F.get(F.array_remove(lines, ""), 0)).cast("int")
+    return (
+        files.select(*keep, evaluated_once(csv.split_lines(F.col("file_text"))).alias("lines"))
+        .withColumn("header_no", F.when(F.get(lines, 0) != "", 1).otherwise(first_filled))
+        .withColumn("header", evaluated_once(csv.split_fields(F.get(lines, F.col("header_no") - 1))))
+    )
+
 
+def with_verdict(opened: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:
+    """Opened files with the `verdict` on their header, and the `window_start` of the years in their records."""
+    header = F.col("header")
+    return opened.select(
+        "*",
+        csv.window_start(header, len(years)).alias("window_start"),
+        evaluated_once(csv.header_verdict(header, years)).alias("verdict"),
+    )
 
-def file_lines(opened: DataFrame, keep: Sequence[str], with_header: bool = False) -> DataFrame:
-    """One row per record of opened files: the kept columns, `header`, `line_no` and `line`.
+
+def file_lines(opened: DataFrame, key: Sequence[str], with_header: bool = False) -> DataFrame:
+    """One row per record of opened files: the file's other columns, `line_no` and `line`.
 
     Files are dealt out to the tasks in pieces, so that one large delivery is parsed by many of them.
-    `keep` must identify a file. With `with_header`, the header gives one more row, whose line is null.
+    `key` must identify a file. With `with_header`, the header gives one more row, whose line is null.
     """
-    pieces = opened.selectExpr(
-        *keep,
-        "header",
-        "header_no",
-        f"posexplode(transform(sequence(1, size(lines), {LINES_PER_PIECE}),"
-        f" start -> slice(lines, start, {LINES_PER_PIECE}))) AS (piece, lines)",
-    ).repartition(task_count(opened.sparkSession), *keep, "piece")
-    lines = pieces.selectExpr(*keep, "header", "header_no", "piece", "posexplode_outer(lines) AS (place, line)")
-    numbered = lines.withColumn("line_no", F.expr(f"piece * {LINES_PER_PIECE}L + place + 1"))
-    wanted = numbered.where("line != ''" if with_header else "line != '' AND line_no > header_no")
-    return wanted.selectExpr(*keep, "header", "line_no", "if(line_no > header_no, line, NULL) AS line")
-
-
-def trusted_records(
-    lines: DataFrame,
-    keep: Sequence[str],
-    window_start: str,
-    indicators: Sequence[str] = STUDY_INDICATORS,
-    years: range = TRUSTED_YEARS,
-) -> DataFrame:
-    """The two names and the years of each `line` that reports one of the indicators.
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_PIECE))
+    cut = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_PIECE))
+    pieces = opened.select("*", F.posexplode(cut).alias("piece", "piece_lines")).drop("lines")
+    lines = (
+        pieces.repartition(task_count(opened.sparkSession), *key, "piece")
+        .select("*", F.posexplode_outer("piece_lines").alias("place", "line"))
+        .withColumn("line_no", F.col("piece").cast("bigint") * LINES_PER_PIECE + F.col("place") + 1)
+        .where("line != ''")
+    )
+    is_record = F.col("line_no") > F.col("header_no")
+    records = lines.withColumn("line", F.when(is_record, F.col("line"))) if with_header else lines.where(is_record)
+    return records.drop("piece", "piece_lines", "place", "header_no")
+
+
+def reports_one_of(line: Column, indicators: Sequence[str]) -> Column:
+    """Whether a line is a record of one of the indicators. This spares most lines from being split."""
+    return csv.field_at(line, csv.INDICATOR_FIELD).isin(list(indicators))
+
+
+def trusted_records(lines: DataFrame, keep: Sequence[str], years: range = TRUSTED_YEARS) -> DataFrame:
+    """The two names of each `line`, and the years from its field `window_start` on.
 
-    `window_start` is the expression for the first year's field index. Years that are absent or not
-    numbers become null. Other indicators' lines, which are most, are dropped before they are split.
+    Years that are absent or not numbers become null.
     """
-    wanted = lines.where(one_of(csv.field_at("line", csv.INDICATOR_FIELD), indicators))
-    records = wanted.selectExpr(*keep, f"{window_start} AS start", _FIELDS)
-    values = [f"{csv.to_number(f'get(fields, start + {place})')} AS y{year}" for place, year in enumerate(years)]
-    return records.selectExpr(*keep, *_NAMES, *values)
+    window = F.transform(F.slice("fields", F.col("window_start") + 1, len(years)), csv.to_number)
+    records = _with_fields(lines).select(*keep, *BY_NAME, evaluated_once(window).alias("numbers"))
+    values = [F.get("numbers", place).alias(column) for place, column in enumerate(year_columns(years))]
+    return records.select(*keep, *BY_NAME, *values)
 
 
 def clean_files(
-    files: DataFrame,
-    keep: Sequence[str],
-    indicators: Sequence[str] = STUDY_INDICATORS,
-    years: range = TRUSTED_YEARS,
+    files: DataFrame, key: Sequence[str], indicators: Sequence[str] = STUDY_INDICATORS, years: range = TRUSTED_YEARS
 ) -> DataFrame:
-    """The trusted records of the files whose header is accepted. Works on streams too."""
-    lines = file_lines(open_files(files, keep, years).where("verdict = 'ok'"), keep)
-    return trusted_records(lines, keep, csv.window_start("header", len(years)), indicators, years)
+    """The trusted records of the files whose header is accepted, each with its file's `key`. Works on streams too."""
+    accepted = with_verdict(open_files(files, key), years).where("verdict = 'ok'")
+    return trusted_records(file_lines(accepted, key).where(reports_one_of(F.col("line"), indicators)), key, years)
+
+
+def check_headers(versions: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:
+    """For each file version, whether it can be cleaned or why not, and its numbers of columns and records."""
+    is_readable = F.isnotnull("lines")
+    n_records = F.greatest(F.size(F.array_remove("lines", "")) - 1, F.lit(0)).cast("bigint")
+    verdict = (
+        F.when(~is_readable, "unreadable")
+        .when((F.col("verdict") == "ok") & (n_records == 0), "no_records")
+        .otherwise(F.col("verdict"))
+    )
+    return with_verdict(open_files(versions, ["file_id", "rel_path"]), years).select(
+        "file_id",
+        "rel_path",
+        verdict.alias("verdict"),
+        F.when(is_readable, F.coalesce(F.array_size("header"), F.lit(0))).alias("n_columns"),
+        F.when(is_readable, n_records).alias("n_records"),
+    )
+
 
+def path_status(versions: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:
+    """Per path: the verdict on the version that the raw zone holds, and the last version that was accepted.
 
-def check_headers(files: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:
-    """For each file version, whether it can be cleaned or why not, and its columns and records."""
-    counted = open_files(files, ["file_id", "rel_path"], years).withColumn(
-        "n_records", F.expr("nvl2(lines, greatest(size(array_remove(lines, '')) - 1L, 0), NULL)")
+    A path has `dropped_out` if a rejected version has replaced an accepted one. Its countries then
+    vanish from the refined zone, since no older version stands in.
+    """
+    judged = with_verdict(open_files(versions, ["rel_path", "fetched_at", "file_id"]), years)
+    is_readable, is_accepted = F.isnotnull("lines"), F.col("verdict") == "ok"
+    outcomes = judged.select(
+        "rel_path",
+        F.when(is_readable, version("verdict")).alias("held"),
+        F.when(is_accepted, version()).alias("accepted"),
     )
-    return counted.selectExpr(
-        "file_id",
+    paths = outcomes.groupBy("rel_path").agg(
+        F.count("*").alias("n_versions"),
+        F.count("accepted").alias("n_accepted"),
+        F.max("held").alias("held"),
+        F.max("accepted").alias("accepted"),
+    )
+    return paths.selectExpr(
         "rel_path",
-        """CASE WHEN lines IS NULL THEN 'unreadable'
-                WHEN verdict = 'ok' AND n_records = 0 THEN 'no_records'
-                ELSE verdict END AS verdict""",
-        "nvl2(lines, coalesce(array_size(header), 0), NULL) AS n_columns",
-        "n_records",
+        "n_versions",
+        "n_accepted",
+        "held.file_id AS file_id",
+        "coalesce(held.verdict, 'unreadable') AS verdict",
+        "accepted.file_id AS last_accepted_id",
+        "accepted.fetched_at AS last_accepted_at",
+        "coalesce(accepted.file_id != held.file_id, false) AS dropped_out",
     )
 
 
 def infer_types(files: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that holds the column, and its filled fields."""
-    lines = file_lines(open_files(files, ["rel_path"]), ["rel_path"], with_header=True)
-    cells = (
-        lines.selectExpr("rel_path", "header", _FIELDS)
-        .selectExpr("rel_path", "fields", "posexplode(header) AS (column_index, column_name)")
-        .withColumn("type_rank", F.expr(csv.type_rank("get(fields, column_index)")))
+    records = _with_fields(file_lines(open_files(files, ["rel_path"]), ["rel_path"], with_header=True))
+    cells = records.select("rel_path", "fields", F.posexplode("header").alias("column_index", "column_name"))
+    typed = cells.withColumn("type_rank", csv.type_rank(F.get("fields", "column_index")))
+    return typed.groupBy("rel_path", "column_index", "column_name").agg(
+        F.coalesce(F.get(text_array(csv.FIELD_TYPES), F.max("type_rank")), F.lit("string")).alias("inferred_type"),
+        F.count("type_rank").alias("n_filled"),
     )
-    widest = f"coalesce(get({text_array(csv.FIELD_TYPES)}, max(type_rank)), 'string') AS inferred_type"
-    columns = cells.groupBy("rel_path", "column_index", "column_name")
-    return columns.agg(*exprs([widest, "count(type_rank) AS n_filled"]))
-
-
-def _labelled_records(opened: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return file_lines(opened.where(_LABELLED), keep).selectExpr("*", _FIELDS)
 
 
 def judge_records(files: DataFrame) -> DataFrame:
     """The records of files with the right labels, each with the `reason` why it is bad, or null.
 
-    Every file also has one row whose `line_text` is null, so that files without records show.
+    Every file also has one row whose `line` is null, so that files without records show.
     """
-    opened = open_files(files, ["rel_path"]).where(_LABELLED)
-    records = file_lines(opened, ["rel_path"], with_header=True).selectExpr("*", _FIELDS)
-    year_fields = f"slice(fields, {csv.LABEL_FIELDS + 1}, size(fields))"
-    reason = f"""CASE
-        WHEN line IS NULL THEN NULL
-        WHEN fields = header THEN 'repeated_header'
-        WHEN size(fields) < size(header) THEN 'too_few_fields'
-        WHEN size(fields) > size(header) THEN 'too_many_fields'
-        WHEN fields[{csv.COUNTRY_FIELD}] IS NULL OR fields[{csv.INDICATOR_FIELD}] IS NULL THEN 'no_name'
-        WHEN exists({year_fields}, field -> NOT {csv.is_number('field')}) THEN 'not_a_number' END"""
-    return records.selectExpr("rel_path", "line_no", f"{reason} AS reason", "line AS line_text")
+    records = _with_fields(file_lines(_open_labelled(files, ["rel_path"]), ["rel_path"], with_header=True))
+    fields, header = F.col("fields"), F.col("header")
+    year_fields = F.slice(fields, csv.LABEL_FIELDS + 1, F.size(fields))
+    reason = (
+        F.when(F.isnull("line"), None)
+        .when(fields == header, "repeated_header")
+        .when(F.size(fields) < F.size(header), "too_few_fields")
+        .when(F.size(fields) > F.size(header), "too_many_fields")
+        .when(F.isnull("country_name") | F.isnull("indicator_name"), "no_name")
+        .when(F.exists(year_fields, lambda field: ~csv.is_number(field)), "not_a_number")
+    )
+    return records.select("rel_path", "line_no", reason.alias("reason"), "line")
 
 
 def positional_means(files: DataFrame, indicators: Sequence[str] = STUDY_INDICATORS) -> DataFrame:
     """Each file's zero-filled means over its own window of years, whichever years those are."""
-    start = csv.window_start("header")
-    opened = open_files(files, ["rel_path"]).where("verdict IN ('ok', 'other_years')")
-    lines = file_lines(opened, ["rel_path"]).withColumn("first_year", F.expr(csv.to_year(f"header[{start}]")))
+    usable = with_verdict(open_files(files, ["rel_path"])).where("verdict IN ('ok', 'other_years')")
+    dated = usable.withColumn("first_year", csv.to_year(F.get("header", "window_start")))
+    lines = file_lines(dated, ["rel_path"]).where(reports_one_of(F.col("line"), indicators))
     # The year columns are named as in the trusted zone but hold the file's own window.
-    records = labelled(trusted_records(lines, ["rel_path", "first_year"], start, indicators))
-    last_year = F.expr(f"first_year + {len(TRUSTED_YEARS) - 2} AS last_year")
+    records = with_all_of(trusted_records(lines, ["rel_path", "first_year"]), BY_NAME)
+    last_year = (F.col("first_year") + (len(DECADE) - 1)).alias("last_year")
     series = records.groupBy("rel_path", *BY_NAME, "first_year", last_year)
-    return series.agg(F.expr(f"max({zero_filled_mean()}) AS avg_value"))
-
-
-def _year_values(opened: DataFrame, keep: Sequence[str], first_of_each_year: bool) -> DataFrame:
-    """One row per numeric field in a column that is named by a year."""
-    year = csv.to_year("name")
-    if first_of_each_year:
-        year = f"if(array_position(header, name) = place + 1, {year}, NULL)"
-    dated = opened.withColumn("years", F.expr(f"transform(header, (name, place) -> {year})"))
-    records = _labelled_records(dated, [*keep, "years"]).where("fields != header")
-    cells = records.selectExpr(*keep, "line_no", *_NAMES, "fields", "posexplode_outer(years) AS (place, obs_year)")
-    value = f"{once(csv.to_number('get(fields, place)'))} AS obs_value"
-    values = cells.where("obs_year IS NOT NULL").selectExpr(*keep, "line_no", "obs_year", *BY_NAME, value)
-    return values.where("obs_value IS NOT NULL")
+    return series.agg(F.max(zero_filled_mean()).alias("avg_value"))
 
 
 def union_by_year(files: DataFrame) -> DataFrame:
     """All files' values as one long table, aligned by year name, each with its file and line."""
-    return _year_values(open_files(files, ["rel_path"]), ["rel_path"], first_of_each_year=True)
+    return _year_values(_open_labelled(files, ["rel_path"]), ["rel_path"], first_of_each_year=True)
+
+
+def conflicts_between_files(files: DataFrame) -> DataFrame:
+    """The cells to which files give different values, with the least and the greatest and where those are.
+
+    A file's own value is the greatest of its records, and of files with equal values the first path is named.
+    """
+    cell = [*BY_NAME, "obs_year"]
+    values = with_all_of(union_by_year(files), BY_NAME)
+    reports = values.groupBy(*cell, "rel_path").agg(F.max("obs_value").alias("value"))
+    value = F.col("value")
+    cells = reports.groupBy(*cell).agg(
+        F.count("*").alias("n_files"),
+        F.min(value).alias("min_value"),
+        F.min(F.struct(value, "rel_path"))["rel_path"].alias("min_path"),
+        F.max(value).alias("max_value"),
+        F.min(F.struct(-value, "rel_path"))["rel_path"].alias("max_path"),
+    )
+    return cells.where("min_value < max_value")
 
 
 def diff_last_versions(versions: DataFrame) -> DataFrame:
-    """The values that each path's last usable version added, removed or changed."""
-    opened = open_files(versions, ["rel_path", "fetched_at", "file_id"]).where(_LABELLED)
-    age = "row_number() OVER (PARTITION BY rel_path ORDER BY fetched_at DESC, file_id DESC)"
+    """The values that each path's last version with the right labels added, removed or changed."""
+    of_path = Window.partitionBy("rel_path")
     # Spark applies the rank limit in every task before the shuffle, so a busy path stays small.
-    last_two = opened.withColumn("age", F.expr(age)).where("age <= 2")
-    paired = last_two.withColumn("n", F.expr("count(*) OVER (PARTITION BY rel_path)")).where("n = 2")
-    values = labelled(_year_values(paired, ["rel_path", "age"], first_of_each_year=False))
+    last_two = (
+        _open_labelled(versions, ["rel_path", "fetched_at", "file_id"])
+        .withColumn("age", F.row_number().over(of_path.orderBy(F.desc("fetched_at"), F.desc("file_id"))))
+        .where("age <= 2")
+        .withColumn("n_versions", F.count("*").over(of_path))
+        .where("n_versions = 2")
+    )
+    values = with_all_of(_year_values(last_two, ["rel_path", "age"], first_of_each_year=False), BY_NAME)
     cell = ["rel_path", *BY_NAME, "obs_year"]
-    sides = ["max(if(age = 2, obs_value, NULL)) AS old_value", "max(if(age = 1, obs_value, NULL)) AS new_value"]
-    changed = values.groupBy(*cell).agg(*exprs(sides)).where("NOT old_value <=> new_value")
-    kind = "CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END"
-    return changed.selectExpr(*cell, f"{kind} AS change_kind", "old_value", "new_value")
+    new, old = (F.max(F.when(F.col("age") == age, F.col("obs_value"))) for age in (1, 2))
+    compared = values.groupBy(*cell).agg(old.alias("old_value"), new.alias("new_value"))
+    kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("changed")
+    changed = compared.where("old_value IS DISTINCT FROM new_value")
+    return changed.select(*cell, kind.alias("change_kind"), "old_value", "new_value")
+
+
+def _open_labelled(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return open_files(files, keep).where(csv.has_labels(F.col("header")))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's `fields`, and the two names among them."""
+    return lines.withColumn("fields", evaluated_once(csv.split_fields(F.col("line")))).withColumns(
+        {"country_name": F.get("fields", csv.COUNTRY_FIELD), "indicator_name": F.get("fields", csv.INDICATOR_FIELD)}
+    )
+
+
+def _year_values(opened: DataFrame, key: Sequence[str], first_of_each_year: bool) -> DataFrame:
+    """One row per numeric field in a column that is named by a year. Repeated headers give none."""
+
+    def year_of(name: Column, place: Column) -> Column:
+        is_first = F.array_position("header", name) == place + 1
+        return F.when(is_first, csv.to_year(name)) if first_of_each_year else csv.to_year(name)
+
+    dated = opened.withColumn("years", F.transform("header", year_of))
+    return (
+        _with_fields(file_lines(dated, key))
+        .where("fields != header")
+        .select(*key, "line_no", *BY_NAME, "fields", F.posexplode_outer("years").alias("place", "obs_year"))
+        .where("obs_year IS NOT NULL")
+        .withColumn("obs_value", evaluated_once(csv.to_number(F.get("fields", "place"))))
+        .where("obs_value IS NOT NULL")
+        .select(*key, "line_no", "obs_year", *BY_NAME, "obs_value")
+    )

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from panelmart.functions.sql import exprs, quoted, text_array
+from panelmart.functions.columns import quoted, text_array
 from panelmart.operators.cells import to_observations, to_series
-from panelmart.operators.measures import stack_columns
 from panelmart.operators.ordering import with_row_index
 from panelmart.operators.quantiles import describe_values
+from panelmart.operators.stacking import numbered_names, stack_columns
 from panelmart.scratch import materialize
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
+    """The columns that are stored as numbers of any kind."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
 def text_columns(rows: DataFrame) -> list[str]:
+    """The columns that are stored as strings, whatever those say."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
@@ -30,64 +32,51 @@ def shape(rows: DataFrame) -> tuple[int, int]:
 def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The first `n` rows by key, numbered from 0, with the shape of the whole table on each."""
     first = rows.orderBy(quoted(key)).limit(n)
-    in_order = first.agg(F.expr(f"sort_array(collect_list(struct({quoted(key)}, struct(*) AS row))) AS rows"))
-    return in_order.selectExpr("posexplode(rows.row) AS (row_index, row)").select(
+    in_order = first.agg(F.sort_array(F.collect_list(F.struct(quoted(key), F.struct("*").alias("row")))).alias("rows"))
+    return in_order.select(F.posexplode("rows.row").alias("row_index", "row")).select(
         "row_index",
         "row.*",
-        rows.selectExpr("count(*)").scalar().alias("n_rows"),
+        rows.agg(F.count("*")).scalar().alias("n_rows"),
         F.lit(len(rows.columns)).alias("n_columns"),
     )
 
 
 def column_info(rows: DataFrame) -> DataFrame:
-    """Each column's type, kind and number of non-null values, with the table's shape."""
+    """Each column's type, kind and number of non-null values, with the table's shape. One pass."""
     names, types = zip(*rows.dtypes)
-    kinds = dict.fromkeys(names, "other") | dict.fromkeys(numeric_columns(rows), "numeric")
-    kinds |= dict.fromkeys(text_columns(rows), "text")
-    places = [f"_{place}" for place in range(len(names))]
-    filled = f"array({', '.join(f'count({place})' for place in places)}) AS filled"
-    totals = rows.toDF(*places).selectExpr("count(*) AS n_rows", filled)
-    return totals.selectExpr("n_rows", "posexplode(filled) AS (column_index, n_filled)").selectExpr(
-        f"{text_array(names)}[column_index] AS column_name",
+    numeric, text = set(numeric_columns(rows)), set(text_columns(rows))
+    kinds = ["numeric" if name in numeric else "text" if name in text else "other" for name in names]
+    aliases = [f"_{place}" for place in range(len(names))]
+    totals = rows.toDF(*aliases).agg(F.count("*").alias("n_rows"), F.array(*map(F.count, aliases)).alias("filled"))
+    return totals.select("n_rows", F.posexplode_outer("filled").alias("column_index", "n_filled")).select(
+        F.get(text_array(names), "column_index").alias("column_name"),
         "column_index",
-        f"{text_array(types)}[column_index] AS data_type",
-        f"{text_array(kinds.values())}[column_index] AS column_kind",
+        F.get(text_array(types), "column_index").alias("data_type"),
+        F.get(text_array(kinds), "column_index").alias("column_kind"),
         "n_filled",
         "n_rows",
-        f"{len(names)} AS n_columns",
+        F.lit(len(names)).alias("n_columns"),
     )
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often (`n`) each non-null `value` occurs in the text column at each `place`."""
-    values = stack_columns(rows, [], columns, "string").where("value IS NOT NULL")
-    return values.groupBy("place", "value").agg(F.expr("count(*) AS n"))
-
-
-def _for_all_columns(statistics: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Name the statistics by column, adding a row with zero counts for each column without values."""
-    names = statistics.sparkSession.sql(f"SELECT posexplode({text_array(columns)}) AS (place, column_name)")
-    return names.join(statistics, "place", "left").drop("place").fillna(0, list(counts))
-
-
 def describe_text(rows: DataFrame) -> DataFrame:
     """For each text column: its values, distinct values, and the most frequent one (ties: the smallest)."""
     columns = text_columns(rows)
-    totals = [
-        "sum(n) AS n_values",
-        "count(*) AS n_unique",
-        "min(struct(-n, value)).value AS top_value",
-        "max(n) AS top_count",
-    ]
-    statistics = _value_counts(rows, columns).groupBy("place").agg(*exprs(totals))
-    return _for_all_columns(statistics, columns, ["n_values", "n_unique"])
+    by_column = _value_counts(rows, columns).groupBy("place")
+    statistics = by_column.agg(
+        F.sum("n").alias("n_values"),
+        F.count("*").alias("n_unique"),
+        F.min(F.struct(-F.col("n"), "value"))["value"].alias("top_value"),
+        F.max("n").alias("top_count"),
+    )
+    return _for_all_columns(statistics, columns, counts=["n_values", "n_unique"])
 
 
 def describe_numeric(rows: DataFrame) -> DataFrame:
     """For each numeric column: count, mean, sample deviation, extremes and exact quartiles."""
     columns = numeric_columns(rows)
     values = stack_columns(rows, [], columns, "double").drop("name")
-    return _for_all_columns(describe_values(values, ["place"]), columns, ["n_values"])
+    return _for_all_columns(describe_values(values, ["place"]), columns, counts=["n_values"])
 
 
 def describe(rows: DataFrame) -> DataFrame:
@@ -97,7 +86,8 @@ def describe(rows: DataFrame) -> DataFrame:
 
 def describe_indicator_years(panel: DataFrame) -> DataFrame:
     """Exact statistics across countries for every indicator and year."""
-    series = materialize(to_series(panel).drop("country_name"))
+    # In indicator order, a task fills one indicator's histograms at a time, which fit the CPU's cache.
+    series = materialize(to_series(panel).drop("country_name").sortWithinPartitions("indicator_name"))
     values = to_observations(series, ["indicator_name"]).withColumnRenamed("obs_value", "value")
     return describe_values(values, ["indicator_name", "obs_year"])
 
@@ -111,3 +101,16 @@ def sorted_labels(panel: DataFrame) -> DataFrame:
         "row_index AS label_index",
         "n AS n_rows",
     )
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often (`n`) each non-null `value` occurs in the text column at each `place`."""
+    values = stack_columns(rows, [], columns, "string").where("value IS NOT NULL")
+    return values.groupBy("place", "value").agg(F.count("*").alias("n"))
+
+
+def _for_all_columns(statistics: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
+    """Name the statistics by column, adding a row with zero counts for each column without values."""
+    names = numbered_names(statistics.sparkSession, columns, "column_name")
+    # One row per column, so the schema bounds what is broadcast.
+    return names.join(F.broadcast(statistics), "place", "left").drop("place").fillna(0, counts)

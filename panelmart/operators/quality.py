@@ -2,14 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.means import complete_mean, count_present, present_mean
-from panelmart.functions.sql import exprs, literal, one_of
+from panelmart.functions.columns import text_array
+from panelmart.functions.means import complete_mean, count_present, present_mean, zero_filled_mean
 from panelmart.functions.text import fold_name, folded
-from panelmart.operators.cells import greatest_per_indicator, keep_indicators, labelled, to_observations
+from panelmart.operators.cells import (
+    greatest_per_indicator,
+    in_year,
+    keep_indicators,
+    to_observations,
+    to_series,
+    with_all_of,
+)
 from panelmart.study import (
+    BY_AREA,
     BY_CODE,
     BY_NAME,
     DECADE,
@@ -30,102 +38,140 @@ def key_violations(trusted: DataFrame, indicators: Sequence[str] = STUDY_INDICAT
     A pair is 'missing', 'repeated' with equal values or 'conflicting'. Rows without a country are
     counted per indicator as 'no_country'.
     """
-    variants = keep_indicators(trusted, indicators).groupBy(trusted.columns).agg(F.expr("count(*) AS copies"))
-    tallies = ", ".join(
-        f"struct({name} AS indicator_name, sum(if(indicator_name = {name}, copies, 0)) AS n_rows,"
-        f" count_if(indicator_name = {name}) AS n_variants)"
-        for name in map(literal, indicators)
+    variants = keep_indicators(trusted, indicators).groupBy(trusted.columns).agg(F.count("*").alias("copies"))
+    # One slot per indicator in each country's row shows the absent pairs without any join.
+    copies = [F.when(F.col("indicator_name") == name, F.col("copies")) for name in indicators]
+    countries = variants.groupBy("country_name").agg(
+        F.array(*map(F.sum, copies)).alias("rows"), F.array(*map(F.count, copies)).alias("variants")
+    )
+    pairs = countries.select("*", F.posexplode(text_array(indicators)).alias("place", "indicator_name"))
+    n_rows, is_named = F.coalesce(F.get("rows", "place"), F.lit(0)), F.isnotnull("country_name")
+    problem = (
+        F.when(~is_named, "no_country")
+        .when(n_rows == 0, "missing")
+        .when(F.get("variants", "place") == 1, "repeated")
+        .otherwise("conflicting")
     )
-    countries = variants.groupBy("country_name").agg(F.expr(f"array({tallies}) AS tallies"))
-    pairs = countries.selectExpr("country_name", "inline_outer(tallies)")
-    problem = """CASE WHEN country_name IS NULL THEN 'no_country' WHEN n_rows = 0 THEN 'missing'
-                      WHEN n_variants = 1 THEN 'repeated' ELSE 'conflicting' END AS problem"""
-    return pairs.where("n_rows != nvl2(country_name, 1, 0)").selectExpr(*BY_NAME, problem, "n_rows")
+    n_expected = is_named.cast("int")
+    return pairs.where(n_rows != n_expected).select(*BY_NAME, problem.alias("problem"), n_rows.alias("n_rows"))
 
 
 def label_problems(panel: DataFrame, register: DataFrame, dimension: str) -> DataFrame:
-    """The codes and names of one dimension, 'country' or 'indicator', that disagree with its register."""
-    code, name = f"{dimension}_code", f"{dimension}_name"
-    labels = panel.groupBy(*exprs([f"{code} AS panel_code", f"{name} AS panel_name"]))
-    listed = register.selectExpr(f"{code} AS listed_code", f"{name} AS listed_name")
-    joined = labels.agg(F.expr("count(*) AS n_rows")).join(listed, F.expr("panel_code = listed_code"), "left")
-    problem = """CASE WHEN panel_code IS NULL THEN 'no_code' WHEN listed_code IS NULL THEN 'unknown_code'
-                      WHEN panel_name IS NULL THEN 'no_name'
-                      WHEN NOT panel_name <=> listed_name THEN 'other_name' END AS problem"""
-    return joined.selectExpr(
-        f"{literal(dimension)} AS dimension", "panel_code", "panel_name", problem, "listed_name", "n_rows"
-    ).where("problem IS NOT NULL")
+    """The codes and names of one dimension, 'country' or 'indicator', that disagree with its register.
+
+    Rows are counted before the join, so each distinct label meets the register once.
+    """
+    label = [f"{dimension}_code", f"{dimension}_name"]
+    used = panel.groupBy(label).count().toDF("panel_code", "panel_name", "n_rows")
+    listed = register.select(label).toDF("listed_code", "listed_name")
+    problem = (
+        F.when(F.isnull("panel_code"), "no_code")
+        .when(F.isnull("listed_code"), "unknown_code")
+        .when(F.isnull("panel_name"), "no_name")
+        .when(~F.equal_null("panel_name", "listed_name"), "other_name")
+    )
+    return (
+        used.join(listed, F.col("panel_code") == F.col("listed_code"), "left")
+        .withColumn("problem", problem)
+        .where("problem IS NOT NULL")
+        .select(F.lit(dimension).alias("dimension"), "panel_code", "panel_name", "problem", "listed_name", "n_rows")
+    )
 
 
 def explain_zeros(panel: DataFrame, threshold: float = LOW_LIFE_EXPECTANCY) -> DataFrame:
     """Why each zero of the refined matrix is there, and whether it makes a false low-life alarm."""
-    rows = labelled(keep_indicators(panel)).withColumn("mean", F.expr(complete_mean()))
-    series = rows.groupBy(*BY_NAME).agg(
-        *exprs(["max(coalesce(mean, 0F)) AS refined", "bool_or(mean <=> 0F) AS true_zero"]),
-        *exprs(f"max({column}) AS {column}" for column in year_columns(DECADE)),
-    )
-    zeros = series.where("refined = 0").selectExpr(
-        *BY_NAME, "true_zero", f"{count_present()} AS n_years", f"{present_mean()} AS avg_present"
+    by_series = with_all_of(keep_indicators(panel), BY_NAME).groupBy(*BY_NAME)
+    series = by_series.agg(
+        F.max(zero_filled_mean()).alias("refined"),
+        F.bool_or(complete_mean().eqNullSafe(0)).alias("true_zero"),
+        *(F.max(column).alias(column) for column in year_columns(DECADE)),
     )
-    return zeros.selectExpr(
-        "country_name AS country",
+    zeros = series.where("refined = 0").withColumns({"n_years": count_present(), "avg_present": present_mean()})
+    cause = F.when(F.col("true_zero"), "true_zero").when(F.col("n_years") == 0, "no_data").otherwise("gap")
+    is_not_low = (F.col("indicator_name") == LIFE_TOTAL) & (F.col("avg_present") >= threshold)
+    return zeros.select(
+        F.col("country_name").alias("country"),
         "indicator_name",
-        "CASE WHEN true_zero THEN 'true_zero' WHEN n_years = 0 THEN 'no_data' ELSE 'gap' END AS cause",
+        cause.alias("cause"),
         "n_years",
         "avg_present",
-        f"coalesce(indicator_name = {literal(LIFE_TOTAL)} AND avg_present >= {threshold}, false) AS false_alarm",
+        F.coalesce(is_not_low, F.lit(False)).alias("false_alarm"),
     )
 
 
 def row_fates(panel: DataFrame, indicators: Sequence[str] = STUDY_INDICATORS) -> DataFrame:
     """How many raw rows, and how many countries, meet each of the `FATES` on the way to the refined zone."""
-    is_studied = one_of("indicator_name", indicators)
-    lost_as = f"""CASE
-        WHEN indicator_name IS NULL THEN 'no_indicator'
-        WHEN {is_studied} THEN nvl2(country_name, NULL, 'no_country')
-        WHEN {one_of(folded('indicator_name'), map(fold_name, indicators))} THEN 'near_miss'
-        ELSE 'other_indicator' END"""
-    refined = " + ".join(
-        f"max(int(lost_as IS NULL AND indicator_name = {literal(name)}))" for name in indicators
-    )
-    countries = (
-        panel.withColumn("lost_as", F.expr(lost_as))
-        .groupBy("country_name")
-        .agg(
-            *exprs(f"count_if(lost_as = '{fate}') AS {fate}" for fate in FATES[:4]),
-            *exprs([f"{refined} AS refined", f"count_if(lost_as IS NULL) - ({refined}) AS repeat"]),
-        )
+    indicator, is_named = F.col("indicator_name"), F.isnotnull("country_name")
+    lost_as = (
+        F.when(indicator.isNull(), "no_indicator")
+        .when(indicator.isin(list(indicators)), F.when(~is_named, "no_country"))
+        .when(folded(indicator).isin(list(map(fold_name, indicators))), "near_miss")
+        .otherwise("other_indicator")
     )
-    totals = ", ".join(
-        f"struct('{fate}' AS fate, coalesce(sum({fate}), 0) AS n_rows,"
-        f" count_if({fate} > 0 AND country_name IS NOT NULL) AS n_countries)"
-        for fate in FATES
+    is_kept = F.isnull("lost_as")
+    n_refined = sum((F.bool_or(is_kept & (indicator == name)).cast("bigint") for name in indicators), F.lit(0))
+    by_country = panel.withColumn("lost_as", lost_as).groupBy("country_name")
+    countries = by_country.agg(
+        *(F.count_if(F.col("lost_as") == fate).alias(fate) for fate in FATES[:-2]),
+        n_refined.alias("refined"),
+        (F.count_if(is_kept) - n_refined).alias("repeat"),
     )
-    return countries.selectExpr(f"array({totals}) AS fates").selectExpr("inline_outer(fates)")
+
+    def total(fate: str) -> Column:
+        return F.struct(
+            F.lit(fate).alias("fate"),
+            F.coalesce(F.sum(fate), F.lit(0)).alias("n_rows"),
+            F.count_if((F.col(fate) > 0) & is_named).alias("n_countries"),
+        )
+
+    return countries.agg(F.array(*map(total, FATES)).alias("fates")).select(F.inline_outer("fates"))
 
 
 def coverage(panel: DataFrame, catalogue: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
     """For each catalogued indicator and year, the share of its countries that report a value."""
-    columns = year_columns(years)
-    series = labelled(panel, BY_CODE).groupBy(*BY_CODE)
-    reported = series.agg(*exprs(f"bool_or({column} IS NOT NULL) AS {column}" for column in columns))
-    per_year = f"array({', '.join(f'count_if({column})' for column in columns)}) AS per_year"
-    counts = reported.groupBy("indicator_code").agg(*exprs(["count(*) AS n_listed", per_year]))
+    # A series' reported years cross the shuffle as the bits of one number.
+    bits = [F.when(F.isnull(column), 0).otherwise(1 << place) for place, column in enumerate(year_columns(years))]
+    series = with_all_of(panel, BY_CODE).groupBy(*BY_CODE).agg(F.bit_or(sum(bits)).alias("reported"))
+    counts = series.groupBy("indicator_code").agg(
+        F.count("*").alias("n_listed"),
+        F.array(*(F.sum(F.getbit("reported", F.lit(place))) for place in range(len(years)))).alias("per_year"),
+    )
     listed = catalogue.select("indicator_code").join(counts, "indicator_code", "left")
-    return listed.selectExpr("*", f"explode(sequence({years[0]}, {years[-1]})) AS obs_year").selectExpr(
+    n_reporting = in_year("per_year", F.col("obs_year"), years)
+    return listed.withColumn("obs_year", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1])))).select(
         "indicator_code",
         "obs_year",
-        "coalesce(n_listed, 0) AS n_listed",
-        f"coalesce(get(per_year, obs_year - {years[0]}), 0) AS n_reporting",
-        f"get(per_year, obs_year - {years[0]}) / n_listed AS coverage",
+        F.coalesce("n_listed", F.lit(0)).alias("n_listed"),
+        F.coalesce(n_reporting, F.lit(0)).alias("n_reporting"),
+        (n_reporting / F.col("n_listed")).alias("coverage"),
     )
 
 
 def totals_outside_sexes(panel: DataFrame) -> DataFrame:
     """The years in which a country's total life expectancy is above or below that of both sexes."""
     parts = {short: STUDY[short] for short in ("life_female", "life_male", "life_total")}
-    values = to_observations(labelled(keep_indicators(panel, parts.values())))
-    side_by_side = values.groupBy("country_name", "obs_year").agg(*greatest_per_indicator("obs_value", parts))
-    problem = """CASE WHEN life_total > life_female AND life_total > life_male THEN 'above_both'
-                      WHEN life_total < life_female AND life_total < life_male THEN 'below_both' END"""
-    return side_by_side.withColumn("problem", F.expr(problem)).where("problem IS NOT NULL")
+    # Bringing a country's three series together while they are wide leaves nothing to shuffle per year.
+    values = to_observations(to_series(keep_indicators(panel, parts.values())).repartition("country_name"))
+    side_by_side = values.groupBy("country_name", "obs_year").agg(*greatest_per_indicator(F.col("obs_value"), parts))
+    female, male, total = map(F.col, parts)
+    is_above, is_below = (total > female) & (total > male), (total < female) & (total < male)
+    problem = F.when(is_above, "above_both").when(is_below, "below_both")
+    return side_by_side.withColumn("problem", problem).where("problem IS NOT NULL")
+
+
+def overfull_areas(panel: DataFrame, countries: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The cells that are smaller than the sum of the area's direct members by more than the share `tolerance`.
+
+    That cannot be right for a head count, however many members do not report. A sum that falls
+    short proves nothing and is not listed.
+    """
+    series = to_series(panel, BY_AREA).join(countries.select("country_code", "parent_code"), "country_code")
+    # Each value counts for its own area and for the one around it, so no area is joined to its members.
+    areas = F.array("country_code", F.nullif("parent_code", "country_code"))
+    roles = series.select("*", F.posexplode(areas).alias("links", "area")).where("area IS NOT NULL")
+    own, member = (F.when(F.col("links") == links, F.col("obs_value")) for links in (0, 1))
+    values = to_observations(roles, ["area", "indicator_name", "links"])
+    cells = values.groupBy(F.col("area").alias("country_code"), "indicator_name", "obs_year").agg(
+        F.max(own).alias("own_value"), F.sum(member).alias("members_value"), F.count(member).alias("n_members")
+    )
+    return cells.where(F.col("members_value") - F.col("own_value") > tolerance * F.abs("own_value"))

@@ -1,72 +1,93 @@
-"""Exact descriptive statistics for groups of any size."""
+"""Exact descriptive statistics for groups of any size.
+
+Spark's `percentile` holds a group's values in the memory of one task. Here one pass builds a
+histogram instead, which gives the moments and tells which bins hold a quartile. A second pass sorts
+the values of those bins only, in as many tasks as they need.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs
-from panelmart.operators.joins import lookup
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.ordering import Running, with_running
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
 
-# Bins rise with the value and are 3% wide. The logarithm of a double lies within 750 of zero, so a
-# group has fewer than 100,000 bins, and usually a few hundred.
-_BIN = "if(value = 0, 0, int(signum(value)) * int(floor((ln(abs(value)) + 750) * 32)))"
+# Bins are 3% wide. The logarithm of a double lies within 750 of zero, so a group has fewer than
+# 100,000 bins, and usually a few hundred.
+_BINS_PER_LOG_UNIT = 32
+_MAX_LOG = 750
 
 
 def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`STATISTICS` of the non-null doubles in `value` for each group of non-null keys.
+    """`STATISTICS` of the doubles in `value` for each group of non-null keys that has any.
 
-    Quartiles are interpolated at position p * (n - 1). Spark's `percentile` would hold a group's
-    values in the memory of one task. Instead, one pass builds a histogram, which gives the moments
-    and tells which bins hold a quartile, and a second pass sorts the values of those bins only.
-    The input is read twice, so materialize it if it is expensive.
+    Nulls and NaNs are missing values. Quartiles are interpolated at position p * (n - 1), and `std`
+    is the sample's deviation. The input is read twice, so materialize it if it is expensive.
     """
-    binned = values.where("value IS NOT NULL").withColumn("bin", F.expr(_BIN))
-    wanted = lookup(_quartile_bins(binned, keys))
+    binned = values.dropna(subset="value").withColumn("bin", _bin_of(F.col("value")))
+    wanted = broadcast_if_small(_quartile_bins(binned, keys))
     in_bin = [*keys, "bin"]
-    candidates = binned.join(wanted, in_bin, "semi").groupBy(*in_bin, "value").agg(F.expr("count(*) AS n"))
+    candidates = binned.join(wanted, in_bin, "semi").groupBy(*in_bin, "value").agg(F.count("*").alias("n"))
     ranked = with_running(candidates, in_bin, ["value"], below_in_bin=Running("sum", "n")).join(wanted, in_bin)
+    below = F.col("below_bin") + F.col("below_in_bin")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((below <= rank) & (rank < below + F.col("n")), F.col("value")))
+
+    def statistic(name: str) -> Column:
+        if name not in QUARTILES:
+            return F.max(name)
+        position = _position(QUARTILES[name])
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        return low + (high - low) * F.max(position - F.floor(position))
+
+    return ranked.groupBy(*keys).agg(*(statistic(name).alias(name) for name in STATISTICS))
 
-    def value_at(rank: str) -> str:
-        return f"max(if({rank} - below - below_in_bin BETWEEN 0 AND n - 1, value, NULL))"
 
-    quartiles = []
-    for name, level in QUARTILES.items():
-        position = f"{level}D * (n_values - 1)"
-        low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        quartiles.append(f"{low} + ({high} - {low}) * max({position} - floor({position})) AS {name}")
-    moments = [f"max({name}) AS {name}" for name in STATISTICS if name not in QUARTILES]
-    return ranked.groupBy(*keys).agg(*exprs(moments + quartiles)).selectExpr(*keys, *STATISTICS)
+def _bin_of(value: Column) -> Column:
+    """A bin number that rises with the value."""
+    magnitude = F.floor((F.least(F.ln(F.abs(value)), F.lit(_MAX_LOG)) + _MAX_LOG) * _BINS_PER_LOG_UNIT)
+    return F.when(value == 0, 0).otherwise((F.signum(value) * magnitude).cast("int"))
+
+
+def _position(level: float) -> Column:
+    return level * (F.col("n_values") - 1)
 
 
 def _quartile_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The at most six bins of each group that hold a quartile's neighbours, with the group's moments."""
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY bin"
-    whole = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     bins = binned.groupBy(*keys, "bin").agg(
-        *exprs(["count(*) AS n", "avg(value) AS center", "var_pop(value) AS spread"]),
-        *exprs(["min(value) AS low", "max(value) AS high"]),
-    )
-    placed = bins.selectExpr(
-        "*",
-        f"sum(n) OVER ({group} ROWS UNBOUNDED PRECEDING) - n AS below",
-        f"sum(n) {whole} AS n_values",
-        f"sum(n * center) {whole} / sum(n) {whole} AS mean",
-        f"min(low) {whole} AS min_value",
-        f"max(high) {whole} AS max_value",
-    ).withColumn("squares", F.expr(f"sum(n * (spread + (center - mean) * (center - mean))) {whole}"))
-    holds_quartile = " OR ".join(
-        f"({level}D * (n_values - 1) > below - 1 AND {level}D * (n_values - 1) < below + n)"
-        for level in QUARTILES.values()
+        F.count("*").alias("n"),
+        F.avg("value").alias("centre"),
+        F.var_pop("value").alias("spread"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
+    rising = Window.partitionBy(*keys).orderBy("bin")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n, centre, mean, below = map(F.col, ("n", "centre", "mean", "below_bin"))
+    placed = bins.withColumns(
+        {
+            "below_bin": F.sum(n).over(rising) - n,
+            "n_values": F.sum(n).over(whole),
+            "mean": F.sum(n * centre).over(whole) / F.sum(n).over(whole),
+            "min_value": F.min("low").over(whole),
+            "max_value": F.max("high").over(whole),
+        }
+    ).withColumn("squares", F.sum(n * (F.col("spread") + (centre - mean) ** 2)).over(whole))
+
+    holds_quartile = reduce(or_, [(below - 1 < at) & (at < below + n) for at in map(_position, QUARTILES.values())])
+    # Rounding must not give equal values a spread, or a mean other than themselves.
     return placed.where(holds_quartile).selectExpr(
         *keys,
         "bin",
-        "below",
+        "below_bin",
         "n_values",
         "if(min_value = max_value, min_value, mean) AS mean",
         "sqrt(try_divide(if(min_value = max_value, 0, squares), n_values - 1)) AS std",

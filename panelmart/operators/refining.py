@@ -1,26 +1,19 @@
 """From the wide panel to the trusted panel, and from there to one row per country."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.errors import LayoutError
+from panelmart.functions.columns import quoted
 from panelmart.functions.csv import COUNTRY_FIELD, INDICATOR_FIELD, LABEL_FIELDS
 from panelmart.functions.means import complete_mean, count_present, present_mean, zero_filled_mean
-from panelmart.functions.sql import quoted, text_array
-from panelmart.operators.cells import distinct_values, greatest_per_indicator, keep_indicators, labelled
+from panelmart.operators.cells import distinct_values, greatest_per_indicator, keep_indicators, with_all_of
 from panelmart.operators.ordering import with_row_index
+from panelmart.operators.stacking import numbered_names
 from panelmart.scratch import materialize
-from panelmart.study import (
-    BY_NAME,
-    COUNTRY_KEY,
-    STUDY,
-    STUDY_INDICATORS,
-    TRUSTED_YEARS,
-    measure_name,
-    year_columns,
-)
+from panelmart.study import BY_NAME, COUNTRY_KEY, STUDY, STUDY_INDICATORS, TRUSTED_YEARS, measure_name, year_columns
 
 MAX_MEASURES = 10_000
 # Up to here one conditional aggregate per measure is faster than a pivot, and saves it a shuffle.
@@ -33,7 +26,7 @@ def slice_panel(panel: DataFrame, n_years: int = len(TRUSTED_YEARS)) -> DataFram
     if len(columns) < LABEL_FIELDS + n_years + 1:
         raise LayoutError(f"{len(columns)} columns cannot hold the labels, {n_years} years and one more")
     kept = [columns[COUNTRY_FIELD], columns[INDICATOR_FIELD], *columns[-n_years - 1 : -1]]
-    return panel.selectExpr(*map(quoted, kept))
+    return panel.select(*map(quoted, kept))
 
 
 def to_trusted(panel: DataFrame, indicators: Sequence[str] = STUDY_INDICATORS) -> DataFrame:
@@ -41,67 +34,70 @@ def to_trusted(panel: DataFrame, indicators: Sequence[str] = STUDY_INDICATORS) -
     return keep_indicators(slice_panel(panel), indicators)
 
 
-def series_means(panel: DataFrame, mean: str = complete_mean(), keys: Sequence[str] = BY_NAME) -> DataFrame:
-    """The greatest row mean, as `avg_value`, of every series that has one."""
-    means = labelled(panel, keys).selectExpr(*keys, f"{mean} AS avg_value").where("avg_value IS NOT NULL")
-    return means.groupBy(*keys).agg(F.expr("max(avg_value) AS avg_value"))
-
-
 def indicator_names(panel: DataFrame) -> list[str]:
     """The distinct indicators in ascending order. Each becomes a column, which limits their number."""
     return distinct_values(panel, "indicator_name", MAX_MEASURES)
 
 
 def country_matrix(
-    panel: DataFrame, indicators: Sequence[str] | None = STUDY_INDICATORS, mean: str = zero_filled_mean()
+    panel: DataFrame, indicators: Sequence[str] = STUDY_INDICATORS, mean: Column | None = None
 ) -> DataFrame:
     """One row per named country: 'Country', then 'Avg <indicator>' in ascending order.
 
     Values are placed by indicator name, so a missing row leaves a null and of repeated rows the
-    greatest mean counts; neither can shift a value into another column. With `indicators=None` the
-    columns are those that the panel holds.
+    greatest mean counts; neither can shift a value into another column. `mean` is the rule for one
+    row, by default the zero-filled mean of the decade. It is applied before the shuffle, which so
+    carries one number per measure instead of ten. Works on streams too.
     """
-    names = indicator_names(panel) if indicators is None else sorted(set(indicators))
-    means = labelled(keep_indicators(panel, names)).selectExpr(*BY_NAME, f"{mean} AS avg_value")
+    names = sorted(set(indicators))
+    rows = with_all_of(keep_indicators(panel, names), BY_NAME)
+    means = rows.select(*BY_NAME, (zero_filled_mean() if mean is None else mean).alias("avg_value"))
     if not names:
         matrix = means.select("country_name")
     elif len(names) <= _FEW_MEASURES:
         columns = {f"_{place}": name for place, name in enumerate(names)}
-        matrix = means.groupBy("country_name").agg(*greatest_per_indicator("avg_value", columns))
+        matrix = means.groupBy("country_name").agg(*greatest_per_indicator(F.col("avg_value"), columns))
     else:
-        places = panel.sparkSession.sql(f"SELECT posexplode({text_array(names)}) AS (place, indicator_name)")
-        placed = means.join(F.broadcast(places), "indicator_name")
-        matrix = placed.groupBy("country_name").pivot("place", list(range(len(names)))).max("avg_value")
+        # One row per column of the result, so the schema bounds what is broadcast.
+        places = F.broadcast(numbered_names(panel.sparkSession, names, "indicator_name"))
+        countries = means.join(places, "indicator_name").groupBy("country_name")
+        matrix = countries.pivot("place", list(range(len(names)))).max("avg_value")
     return matrix.toDF(COUNTRY_KEY, *map(measure_name, names))
 
 
 def with_short_names(matrix: DataFrame) -> DataFrame:
     """A matrix of the study indicators with the columns `country`, `avg_life_female` and so on."""
-    measures = [f"{quoted(measure_name(name))} AS avg_{short}" for short, name in STUDY.items()]
-    return matrix.selectExpr(f"{quoted(matrix.columns[0])} AS country", *measures)
+    stored = [matrix.columns[0], *map(measure_name, STUDY.values())]
+    return matrix.select(*map(quoted, stored)).toDF("country", *(f"avg_{short}" for short in STUDY))
 
 
-def study_means(panel: DataFrame, indicators: dict[str, str] = STUDY) -> DataFrame:
-    """`country_name` and each indicator's mean under its short name, from rows without gaps only."""
+def study_means(panel: DataFrame, indicators: Mapping[str, str] = STUDY) -> DataFrame:
+    """`country_name` and each indicator's decade mean under its short name, from rows without gaps only."""
     by_name = sorted(indicators, key=indicators.get)
     return country_matrix(panel, list(indicators.values()), complete_mean()).toDF("country_name", *by_name)
 
 
+def series_means(panel: DataFrame, mean: Column | None = None, keys: Sequence[str] = BY_NAME) -> DataFrame:
+    """The greatest row mean, as `avg_value`, of every series that has one. By default rows with gaps have none."""
+    means = panel.select(*keys, (complete_mean() if mean is None else mean).alias("avg_value"))
+    return with_all_of(means, means.columns).groupBy(*keys).agg(F.max("avg_value").alias("avg_value"))
+
+
 def mean_variants(panel: DataFrame) -> DataFrame:
     """Each row's mean by the standard rule, with the last trusted year, and with gaps skipped."""
-    return panel.selectExpr(
+    return panel.select(
         *BY_NAME,
-        f"{count_present()} AS n_years",
-        f"{zero_filled_mean()} AS avg_value",
-        f"{zero_filled_mean(TRUSTED_YEARS)} AS avg_with_last",
-        f"{present_mean()} AS avg_present",
+        count_present().alias("n_years"),
+        zero_filled_mean().alias("avg_value"),
+        zero_filled_mean(TRUSTED_YEARS).alias("avg_with_last"),
+        present_mean().alias("avg_present"),
     )
 
 
 def slice_country(panel: DataFrame, country: str) -> DataFrame:
     """One country's row means, numbered from 0 by indicator and then by value. Repeats stay."""
-    means = labelled(panel.where(F.col("country_name") == country)).selectExpr(
-        "indicator_name", f"{zero_filled_mean()} AS avg_value", "monotonically_increasing_id() AS copy"
+    means = with_all_of(panel.where(F.col("country_name") == country), BY_NAME).select(
+        "indicator_name", zero_filled_mean().alias("avg_value"), F.monotonically_increasing_id().alias("copy")
     )
     # The ids let many copies of one row spread over tasks; the checkpoint keeps them the same on a retry.
     numbered = with_row_index(materialize(means), ["indicator_name", "avg_value", "copy"])
@@ -109,13 +105,23 @@ def slice_country(panel: DataFrame, country: str) -> DataFrame:
 
 
 def rolling_means(panel: DataFrame, last_years: range, length: int = 10) -> DataFrame:
-    """Each series' zero-filled mean for the window of `length` years that ends in each of `last_years`."""
-    windows = [complete_mean(range(last - length + 1, last + 1)) for last in last_years]
-    columns = year_columns(last_years)
-    means = labelled(panel).selectExpr(*BY_NAME, *windows).toDF(*BY_NAME, *columns)
-    results = ", ".join(
-        f"struct({last} AS last_year, max(coalesce({column}, 0F)) AS avg_value, count({column}) > 0 AS complete)"
-        for last, column in zip(last_years, columns)
+    """Each series' zero-filled mean for the window of `length` years that ends in each of `last_years`.
+
+    A window is `complete` if one of the series' rows has all its years.
+    """
+    windows = year_columns(last_years)
+    means = [complete_mean(range(last - length + 1, last + 1)) for last in last_years]
+    rows = with_all_of(panel, BY_NAME).select(*BY_NAME, *means).toDF(*BY_NAME, *windows)
+    series = rows.groupBy(*BY_NAME).agg(
+        F.count("*").alias("n_rows"),
+        F.array(*map(F.count, windows)).alias("counts"),
+        F.array(*map(F.max, windows)).alias("means"),
+    )
+    n_complete = F.get("counts", "place")
+    mean_of_rows_with_gaps = F.when(n_complete < F.col("n_rows"), 0).cast("float")
+    return series.select("*", F.posexplode_outer("means").alias("place", "mean")).select(
+        *BY_NAME,
+        (F.col("place") + last_years[0]).alias("last_year"),
+        F.greatest("mean", mean_of_rows_with_gaps).alias("avg_value"),
+        (n_complete > 0).alias("complete"),
     )
-    series = means.groupBy(*BY_NAME).agg(F.expr(f"array({results}) AS windows"))
-    return series.selectExpr(*BY_NAME, "inline_outer(windows)")

@@ -1,33 +1,37 @@
 """Corrections to single cells. The one published last wins; `revision_id` breaks ties."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.sql import exprs, once
-from panelmart.operators.cells import labelled
-from panelmart.operators.ordering import Running, with_running
-from panelmart.study import BY_CODE, CELL, PANEL_YEARS
+from panelmart.functions.columns import evaluated_once
+from panelmart.functions.means import zero_filled_mean
+from panelmart.operators.cells import to_series, with_all_of
+from panelmart.operators.ordering import Running, Sliced, with_running
+from panelmart.study import BY_CODE, CELL, DECADE, PANEL_YEARS, year_column
 
-# Structs compare field by field, so the greatest of these is the winner.
-REVISION = "struct(published_at, revision_id, new_value)"
 REVISION_TYPE = "struct<published_at: timestamp_ntz, revision_id: bigint, new_value: double>"
 
 
-def addresses_cell(years: range = PANEL_YEARS) -> str:
-    """The expression, never null, for whether a revision has both codes and one of these years."""
-    codes = " AND ".join(f"{code} IS NOT NULL" for code in BY_CODE)
-    return f"({codes} AND obs_year IS NOT NULL AND obs_year BETWEEN {years[0]} AND {years[-1]})"
+def revision() -> Column:
+    """A row's revision as a `REVISION_TYPE`. Structs compare field by field, so the greatest is the winner."""
+    return F.struct("published_at", "revision_id", "new_value")
+
+
+def addresses_cell(years: range | None = PANEL_YEARS) -> Column:
+    """Whether a revision has both codes and one of these years, or any year if they are None. Never null."""
+    is_labelled = F.isnotnull("country_code") & F.isnotnull("indicator_code") & F.isnotnull("obs_year")
+    return is_labelled if years is None else is_labelled & F.col("obs_year").between(years[0], years[-1])
 
 
 def winners(revisions: DataFrame) -> DataFrame:
     """Each cell's `winner`."""
-    return revisions.groupBy(*CELL).agg(F.expr(f"max({REVISION}) AS winner"))
+    return revisions.groupBy(*CELL).agg(F.max(revision()).alias("winner"))
 
 
 def series_updates(revisions: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
     """Per series, the map `updates` from each revised year to its winner. `years` bounds its size."""
-    cells = winners(revisions.where(addresses_cell(years)))
-    return cells.groupBy(*BY_CODE).agg(F.expr("map_from_entries(collect_list(struct(obs_year, winner))) AS updates"))
+    series = winners(revisions.where(addresses_cell(years))).groupBy(*BY_CODE)
+    return series.agg(F.map_from_entries(F.collect_list(F.struct("obs_year", "winner"))).alias("updates"))
 
 
 def apply_updates(series: DataFrame, updates: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
@@ -36,31 +40,60 @@ def apply_updates(series: DataFrame, updates: DataFrame, years: range = PANEL_YE
     A series' map `applied` remembers the revision behind each corrected year. An update that is not
     newer is ignored, so neither late nor repeated revisions do harm.
     """
-    newer = "map_filter(updates, (year, update) -> coalesce(update > try_element_at(applied, year), true))"
-    changed = updates.join(series, list(BY_CODE), "left").selectExpr("*", f"{once(newer)} AS newer")
-    results = {f"y{year}": f"nvl2(newer[{year}], newer[{year}].new_value, y{year})" for year in years}
-    results["applied"] = "coalesce(map_zip_with(applied, newer, (year, old, new) -> coalesce(new, old)), newer)"
-    columns = [f"{results.get(column, column)} AS {column}" for column in series.columns]
-    return changed.where("size(newer) > 0").selectExpr(*columns)
+
+    def is_newer(year: Column, update: Column) -> Column:
+        return F.coalesce(update > F.try_element_at("applied", year), F.lit(True))
+
+    joined = updates.join(series, list(BY_CODE), "left")
+    changed = joined.withColumn("newer", evaluated_once(F.map_filter("updates", is_newer))).where("size(newer) > 0")
+    applied = F.coalesce(F.map_zip_with("applied", "newer", lambda _, old, new: F.coalesce(new, old)), "newer")
+    return changed.withColumns(_corrected_years("newer", years) | {"applied": applied}).select(series.columns)
+
+
+def means_as_of(panel: DataFrame, revisions: DataFrame, moment: Column) -> DataFrame:
+    """Each series' zero-filled decade mean as a refresh at that moment would have given it.
+
+    Only revisions that had been received by then count; `n_revised` is the number of years they corrected.
+    """
+    updates = series_updates(revisions.where(F.col("received_at") <= moment), DECADE)
+    series = to_series(panel, BY_CODE, DECADE).join(updates, list(BY_CODE), "full")
+    return series.withColumns(_corrected_years("updates", DECADE)).select(
+        *BY_CODE, zero_filled_mean().alias("avg_value"), count_corrected("updates").alias("n_revised")
+    )
+
+
+def count_corrected(updates: str) -> Column:
+    """The number of years in a map of updates, which may be null."""
+    return F.coalesce(F.array_size(F.map_keys(updates)), F.lit(0))
+
+
+def _corrected_years(updates: str, years: range) -> dict[str, Column]:
+    """The year columns with a map of updates laid over them. An update without a value withdraws the cell."""
+    corrected = {}
+    for year in years:
+        update = F.try_element_at(updates, F.lit(year))
+        corrected[year_column(year)] = F.nvl2(update, update["new_value"], year_column(year))
+    return corrected
 
 
 def value_history(revisions: DataFrame) -> DataFrame:
     """Each cell's versions in order of publication, valid from `valid_from` until just before `valid_to`.
 
-    A revision that restates the value before it starts no version.
+    Of revisions published at one moment the last counts. One that restates the value before it starts
+    no version. A much revised cell is spread over several tasks.
     """
-    last_of_moment = exprs(["max(revision_id) AS revision_id", "max_by(new_value, revision_id) AS new_value"])
-    moments = labelled(revisions, CELL).groupBy(*CELL, "published_at").agg(*last_of_moment)
-    compared = with_running(moments, CELL, ["published_at"], previous=Running("max", REVISION))
-    starts = compared.where("previous IS NULL OR NOT previous.new_value <=> new_value").drop("previous")
-    versions = with_running(
-        starts,
-        CELL,
-        ["published_at"],
-        n_earlier=Running("sum", "1"),
-        valid_to=Running("min", "published_at", "after"),
+    moments = with_all_of(revisions, CELL).groupBy(*CELL, "published_at")
+    kept = moments.agg(
+        F.max("revision_id").alias("revision_id"), F.max_by("new_value", "revision_id").alias("new_value")
+    )
+    starts_version = F.isnull("previous") | ~F.col("previous.new_value").eqNullSafe(F.col("new_value"))
+    versions = (
+        Sliced.along(kept, [*CELL, "published_at"])
+        .with_running(CELL, previous=Running("max", revision()))
+        .where(starts_version)
+        .with_running(CELL, n_earlier=Running("sum", F.lit(1)), valid_to=Running("min", "published_at", "after"))
     )
-    return versions.selectExpr(
+    return versions.rows.selectExpr(
         *CELL,
         "int(n_earlier + 1) AS version_no",
         "revision_id",
@@ -71,14 +104,12 @@ def value_history(revisions: DataFrame) -> DataFrame:
 
 
 def replacements(revisions: DataFrame, cells: DataFrame) -> DataFrame:
-    """The revisions that take effect when applied in order of arrival, each with the `old_value` it replaces.
+    """The distinct revisions that take effect in order of arrival, each with the `old_value` it replaces.
 
-    `cells` holds each cell's `winner` so far. A value that was never revised has a winner without a
-    time, which is older than any revision.
+    `cells` holds each cell's `winner` so far, which is put in front of the cell's arrivals. A value
+    that was never revised has a winner without a time, which is older than any revision.
     """
-    arrival = ["received_at", "revision_id"]
-    placed = with_running(revisions.distinct(), CELL, arrival, earlier=Running("max", REVISION))
-    leading = placed.where(f"earlier IS NULL OR {REVISION} > earlier")
-    compared = leading.join(cells, list(CELL), "left").withColumn("held", F.expr("greatest(earlier, winner)"))
-    applied = compared.where(f"held IS NULL OR {REVISION} > held")
-    return applied.selectExpr(*revisions.columns, "held.new_value AS old_value")
+    arrivals = revisions.unionByName(cells.select(*CELL, "winner.*"), allowMissingColumns=True).distinct()
+    placed = with_running(arrivals, CELL, ["received_at", "revision_id"], held=Running("max", revision()))
+    applied = placed.where(F.isnotnull("received_at") & (F.isnull("held") | (revision() > F.col("held"))))
+    return applied.select(*revisions.columns, F.col("held.new_value").alias("old_value"))

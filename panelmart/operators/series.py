@@ -3,46 +3,41 @@
 A series is one row of `to_series`, so after that one shuffle all of these work inside the row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.means import array_median
-from panelmart.functions.sql import exprs, once
-from panelmart.operators.cells import labelled, to_observations, to_points, year_array
-from panelmart.operators.joins import lookup
+from panelmart.functions.columns import evaluated_once
+from panelmart.functions.numbers import array_median, growth, varies
+from panelmart.operators.cells import in_year, to_observations, to_points, with_all_of, year_array
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.scratch import materialize
-from panelmart.study import BY_NAME, PANEL_YEARS, year_columns
+from panelmart.study import BY_NAME, PANEL_YEARS, year_column, year_columns
 
 
 def latest_values(panel: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
-    """Each series' last reported value, and how many years it lags behind its indicator's latest."""
-    last_year = "CASE " + " ".join(f"WHEN y{year} IS NOT NULL THEN {year}" for year in reversed(years)) + " END"
-    last_value = f"coalesce({', '.join(year_columns(reversed(years)))})"
-    ends = labelled(panel).selectExpr(*BY_NAME, f"{last_year} AS latest_year", f"{last_value} AS latest_value")
-    latest = materialize(
-        ends.where("latest_year IS NOT NULL")
-        .groupBy(*BY_NAME)
-        .agg(F.expr("max(struct(latest_year, latest_value)) AS latest"))
-        .select(*BY_NAME, "latest.*")
+    """Each series' last reported value, and how many years it lags behind its indicator's latest.
+
+    Every panel row is cut down to its last value before the shuffle.
+    """
+    last_year = F.coalesce(*(F.when(F.isnotnull(year_column(year)), year) for year in reversed(years)))
+    last_value = F.coalesce(*year_columns(reversed(years)))
+    ends = with_all_of(panel, BY_NAME).select(
+        *BY_NAME, F.struct(last_year.alias("latest_year"), last_value.alias("latest_value")).alias("latest")
     )
-    fronts = latest.groupBy("indicator_name").agg(F.expr("max(latest_year) AS front"))
-    return latest.join(lookup(fronts), "indicator_name").selectExpr(
+    series = ends.groupBy(*BY_NAME).agg(F.max("latest").alias("latest")).select(*BY_NAME, "latest.*")
+    series = materialize(series.where("latest_year IS NOT NULL"))
+    fronts = broadcast_if_small(series.groupBy("indicator_name").agg(F.max("latest_year").alias("front")))
+    return series.join(fronts, "indicator_name").selectExpr(
         *BY_NAME, "latest_year", "latest_value", "front - latest_year AS years_behind"
     )
 
 
 def yearly_changes(series: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
     """The absolute and relative change from the calendar year before. Gaps are never bridged."""
-    steps = ", ".join(
-        f"struct({year} AS obs_year, y{year} AS obs_value, y{year - 1} AS earlier)" for year in years[1:]
-    )
-    pairs = series.selectExpr(*BY_NAME, f"inline(array({steps}))")
-    return labelled(pairs, ["obs_value", "earlier"]).selectExpr(
-        *BY_NAME,
-        "obs_year",
-        "obs_value",
-        "obs_value - earlier AS abs_change",
-        "try_divide(obs_value - earlier, abs(earlier)) AS rel_change",
+    values = to_observations(series.withColumn("cells", year_array(years)), [*BY_NAME, "cells"], years)
+    value, earlier = F.col("obs_value"), in_year("cells", F.col("obs_year") - 1, years)
+    return values.where(earlier.isNotNull()).select(
+        *BY_NAME, "obs_year", value, (value - earlier).alias("abs_change"), growth(earlier, value).alias("rel_change")
     )
 
 
@@ -57,56 +52,63 @@ def interpolate(series: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
         "amounts[place + 1] - amounts[place] AS rise",
         "explode(sequence(year_before + 1, years[place + 1] - 1)) AS obs_year",
     )
-    filled = "start + rise * (obs_year - year_before) / (year_after - year_before) AS filled_value"
-    return gaps.selectExpr(*BY_NAME, "obs_year", "year_before", "year_after", filled)
+    return gaps.selectExpr(
+        *BY_NAME,
+        "obs_year",
+        "year_before",
+        "year_after",
+        "start + rise * (obs_year - year_before) / (year_after - year_before) AS filled_value",
+    )
 
 
 def linear_trends(series: DataFrame, years: range = PANEL_YEARS) -> DataFrame:
     """The least-squares slope and fit of each series with at least two values."""
-    varies = "min(obs_value) < max(obs_value)"
-    fit = [
-        "int(count(*)) AS n_years",
-        f"{varies} AS has_variation",
-        f"if({varies}, regr_slope(obs_value, obs_year), 0D) AS slope",
-        f"if({varies}, regr_r2(obs_value, obs_year), NULL) AS r_squared",
-    ]
-    return to_observations(series, years=years).groupBy(*BY_NAME).agg(*exprs(fit)).where("n_years >= 2")
+    has_variation = varies("obs_value")
+    by_series = to_observations(series, years=years).groupBy(*BY_NAME)
+    return by_series.agg(
+        F.count("*").cast("int").alias("n_years"),
+        has_variation.alias("has_variation"),
+        F.when(has_variation, F.regr_slope("obs_value", "obs_year")).otherwise(0.0).alias("slope"),
+        F.when(has_variation, F.regr_r2("obs_value", "obs_year")).alias("r_squared"),
+    ).where("n_years >= 2")
 
 
 def spells_below(series: DataFrame, threshold: float, years: range = PANEL_YEARS) -> DataFrame:
     """The unbroken runs of years below the threshold. `recovered` tells whether a value ends the run."""
-    rows = series.selectExpr(*BY_NAME, f"{once(year_array(years))} AS amounts")
 
-    def edges(step: int) -> str:
-        low_neighbour = f"coalesce(get(amounts, place + {step}) < {threshold}, false)"
-        return f"filter(sequence(0, {len(years) - 1}), place -> amounts[place] < {threshold} AND NOT {low_neighbour})"
+    def is_low(place: Column) -> Column:
+        return F.coalesce(F.get("cells", place) < threshold, F.lit(False))
 
-    spells = rows.selectExpr("*", f"inline(arrays_zip({edges(-1)}, {edges(1)})) AS (first, last)")
-    return spells.selectExpr(
+    places = F.sequence(F.lit(0), F.lit(len(years) - 1))
+    starts = F.filter(places, lambda place: is_low(place) & ~is_low(place - 1))
+    ends = F.filter(places, lambda place: is_low(place) & ~is_low(place + 1))
+    rows = series.select(*BY_NAME, evaluated_once(year_array(years)).alias("cells"))
+    first, last = F.col("first"), F.col("last")
+    return rows.select("*", F.inline(F.arrays_zip(starts, ends)).alias("first", "last")).select(
         *BY_NAME,
-        f"first + {years[0]} AS first_year",
-        f"last + {years[0]} AS last_year",
-        "array_min(slice(amounts, first + 1, last - first + 1)) AS min_value",
-        "get(amounts, last + 1) IS NOT NULL AS recovered",
+        (first + years[0]).alias("first_year"),
+        (last + years[0]).alias("last_year"),
+        F.array_min(F.slice("cells", first + 1, last - first + 1)).alias("min_value"),
+        F.get("cells", last + 1).isNotNull().alias("recovered"),
     )
 
 
 def outliers(
-    series: DataFrame,
-    factor: float = 10,
-    margin: float = 1e-6,
-    min_values: int = 8,
-    years: range = PANEL_YEARS,
+    series: DataFrame, factor: float = 10, margin: float = 1e-6, min_values: int = 8, years: range = PANEL_YEARS
 ) -> DataFrame:
     """The values that lie more than `margin` beyond `factor` median absolute deviations of their series."""
-    deviations = "transform(amounts, amount -> abs(amount - series_median))"
+    amounts = F.col("amounts")
+
+    def deviation(value: Column) -> Column:
+        return F.abs(value - F.col("series_median"))
+
     values = (
         to_points(series, years=years)
-        .where(f"size(amounts) >= {min_values}")
-        .selectExpr("*", f"{once(array_median('amounts'))} AS series_median")
-        .selectExpr("*", f"{once(array_median(deviations))} AS series_mad")
-        .selectExpr("*", "posexplode(amounts) AS (place, obs_value)")
+        .where(F.size(amounts) >= min_values)
+        .withColumn("series_median", evaluated_once(array_median(amounts)))
+        .withColumn("series_mad", evaluated_once(array_median(F.transform(amounts, deviation))))
+        .select("*", F.posexplode(amounts).alias("place", "obs_value"))
     )
-    return values.where(f"abs(obs_value - series_median) - {factor} * series_mad > {margin}D").selectExpr(
-        *BY_NAME, "years[place] AS obs_year", "obs_value", "series_median", "series_mad"
+    return values.where(deviation(F.col("obs_value")) - factor * F.col("series_mad") > margin).select(
+        *BY_NAME, F.get("years", "place").alias("obs_year"), "obs_value", "series_median", "series_mad"
     )

@@ -2,54 +2,54 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmart.functions.columns import text_array
 from panelmart.functions.means import zero_filled_mean
-from panelmart.functions.sql import exprs, text_array
-from panelmart.operators.cells import labelled, to_observations, year_array
-from panelmart.operators.measures import stack_columns
+from panelmart.functions.numbers import varies
+from panelmart.operators.cells import to_observations, with_all_of, year_array
 from panelmart.operators.quantiles import QUARTILES
 from panelmart.operators.refining import series_means
+from panelmart.operators.stacking import stack_columns
 from panelmart.scratch import materialize
 
 
 def estimate_quartiles(panel: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each indicator's exact count and extremes over all years, and its quartiles within `rank_error`."""
-    levels = ", ".join(f"{level}D" for level in QUARTILES.values())
-    summary = [
-        "count(*) AS n_values",
-        "min(obs_value) AS min_value",
-        f"percentile_approx(obs_value, array({levels}), {int(1 / rank_error)}) AS quartiles",
-        "max(obs_value) AS max_value",
-    ]
-    values = to_observations(labelled(panel, ["indicator_name"]), ["indicator_name"])
-    quartiles = [f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)]
-    indicators = values.groupBy("indicator_name").agg(*exprs(summary))
-    return indicators.selectExpr("indicator_name", "n_values", "min_value", *quartiles, "max_value")
+    values = to_observations(with_all_of(panel, ["indicator_name"]), ["indicator_name"])
+    indicators = values.groupBy("indicator_name").agg(
+        F.count("*").alias("n_values"),
+        F.min("obs_value").alias("min_value"),
+        F.percentile_approx("obs_value", list(QUARTILES.values()), int(1 / rank_error)).alias("quartiles"),
+        F.max("obs_value").alias("max_value"),
+    )
+    quartiles = [F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES)]
+    return indicators.select("indicator_name", "n_values", "min_value", *quartiles, "max_value")
 
 
 def estimate_distinct(panel: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Each indicator's rows, estimated distinct countries and values, and whether it varies at all.
 
-    The default sketch size has a standard error of 0.8%. The variation flag is exact.
+    The default HyperLogLog sketch has a standard error of 0.8%. The variation flag is exact.
     """
 
-    def estimate(value: str, condition: str) -> str:
-        hashed = f"if({condition}, xxhash64({value}), NULL)"
-        return f"coalesce(hll_sketch_estimate(hll_sketch_agg({hashed}, {log2_buckets})), 0)"
+    def distinct(value: Column) -> Column:
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), log2_buckets)
+        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
 
-    cells = labelled(panel, ["indicator_name"]).selectExpr(
-        "indicator_name", "country_name", f"posexplode({year_array()}) AS (place, value)"
+    cells = with_all_of(panel, ["indicator_name"]).select(
+        "indicator_name", "country_name", F.posexplode(year_array()).alias("place", "value")
     )
     # A row's first year stands for the row itself, so it is kept even without a value.
-    summary = [
-        "count_if(place = 0) AS n_rows",
-        f"{estimate('country_name', 'place = 0 AND country_name IS NOT NULL')} AS approx_countries",
-        f"{estimate('value', 'value IS NOT NULL')} AS approx_values",
-        "coalesce(min(value) < max(value), false) AS has_variation",
-    ]
-    return cells.where("place = 0 OR value IS NOT NULL").groupBy("indicator_name").agg(*exprs(summary))
+    stands_for_row, value = F.col("place") == 0, F.col("value")
+    indicators = cells.where(stands_for_row | value.isNotNull()).groupBy("indicator_name")
+    return indicators.agg(
+        F.count_if(stands_for_row).alias("n_rows"),
+        distinct(F.when(stands_for_row, F.col("country_name"))).alias("approx_countries"),
+        distinct(value).alias("approx_values"),
+        varies(value).alias("has_variation"),
+    )
 
 
 def frequent_codes(rows: DataFrame, dimensions: Mapping[str, str], min_share: float = 0.01) -> DataFrame:
@@ -58,23 +58,26 @@ def frequent_codes(rows: DataFrame, dimensions: Mapping[str, str], min_share: fl
     A frequent-items sketch of m counters errs by at most 3.5 / m of the rows. It is sized for an
     error of a twentieth of `min_share`, and the cut lies a tenth below, so no frequent code is lost.
     """
-    cut = 0.9 * min_share
-    sketch = f"approx_top_k(value, {int(2 / cut)}, {int(70 / min_share)}) AS top"
+    cut, n_counters = 0.9 * min_share, int(3.5 * 20 / min_share)
+    sketch = F.call_function("approx_top_k", "value", F.lit(int(2 / cut)), F.lit(n_counters))
     codes = stack_columns(rows, [], list(dimensions.values()), "string").where("value IS NOT NULL")
-    tops = codes.groupBy("place").agg(*exprs([sketch, "count(*) AS n"])).selectExpr("*", "inline_outer(top)")
-    return tops.where(f"count >= {cut}D * n").selectExpr(
-        f"{text_array(dimensions)}[place] AS dimension", "item AS code", "count AS approx_count"
+    tops = codes.groupBy("place").agg(sketch.alias("top"), F.count("*").alias("n")).select("*", F.inline_outer("top"))
+    return tops.where(F.col("count") >= cut * F.col("n")).select(
+        F.get(text_array(dimensions), "place").alias("dimension"),
+        F.col("item").alias("code"),
+        F.col("count").alias("approx_count"),
     )
 
 
 def sample_countries(panel: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
-    """`n` countries drawn uniformly for each indicator, with their decade means.
+    """`n` countries drawn uniformly for each indicator, with their zero-filled decade means.
 
-    Each pair's lot is a hash of its names, so the draw is the same for any run and row order.
+    Each pair's lot is a hash of its names, so the draw is the same for any run and row order. Spark
+    keeps only each task's `n` best lots per indicator before it shuffles.
     """
     means = materialize(series_means(panel, zero_filled_mean()))
-    lot = f"""row_number() OVER (PARTITION BY indicator_name
-                                 ORDER BY xxhash64({int(seed)}L, indicator_name, country_name), country_name)"""
-    drawn = means.withColumn("lot", F.expr(lot)).where(f"lot <= {n}")
-    sizes = means.groupBy("indicator_name").agg(F.expr("count(*) AS n_countries"))
+    lot = F.xxhash64(F.lit(seed).cast("bigint"), "indicator_name", "country_name")
+    turn = F.row_number().over(Window.partitionBy("indicator_name").orderBy(lot, "country_name"))
+    drawn = means.withColumn("turn", turn).where(F.col("turn") <= n)
+    sizes = means.groupBy("indicator_name").agg(F.count("*").alias("n_countries"))
     return drawn.join(sizes, "indicator_name").select("indicator_name", "country_name", "n_countries", "avg_value")

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 
-from panelmart.study import DECADE, PANEL_YEARS, STUDY, TRUSTED_YEARS
+from panelmart.study import DECADE, PANEL_YEARS, STUDY, TRUSTED_YEARS, measure_name
 
 
 def names(texts: Iterable[str]) -> str:
+    """Texts without quotes in them, as a list of literals."""
     return ", ".join(f"'{text}'" for text in texts)
 
 
@@ -15,36 +16,41 @@ def each_year(template: str, years: Iterable[int], separator: str = ", ") -> str
 
 
 def mean_of(years: range) -> str:
+    """A row's 32-bit mean, null if a year is missing."""
     return f"CAST(({each_year('y{y}', years, ' + ')}) / {len(years)} AS FLOAT)"
 
 
 def mean_of_present(years: range) -> str:
+    """A row's 32-bit mean of the years that it has."""
     total = each_year("coalesce(y{y}, 0)", years, " + ")
     return f"CAST(({total}) / nullif(list_count([{each_year('y{y}', years)}]), 0) AS FLOAT)"
 
 
 def folded(text: str) -> str:
+    """A text in lower case and without outer white space."""
     space = r"[\t\n\v\f\r\x{85}\p{Z}]+"
     return f"lower(regexp_replace({text}, '^{space}|{space}$', '', 'g'))"
 
 
 IS_STUDIED = f"indicator_name IN ({names(STUDY.values())})"
+MEASURE_NAMES = names(map(measure_name, STUDY.values()))
 ZERO_FILLED_MEAN = f"coalesce({mean_of(DECADE)}, 0::FLOAT)"
 
 
 def matrix_of(source: str, mean: str = ZERO_FILLED_MEAN) -> str:
     """The refined matrix of a table of panel rows, under short column names."""
-    measures = ", ".join(f"max({mean}) FILTER (indicator_name = '{name}') AS avg_{short}" for short, name in STUDY.items())
-    return f"SELECT country_name AS country, {measures} FROM {source} WHERE country_name NOTNULL AND {IS_STUDIED} GROUP BY 1"
+    measures = [f"max({mean}) FILTER (indicator_name = '{name}') AS avg_{short}" for short, name in STUDY.items()]
+    return f"""
+    SELECT country_name AS country, {", ".join(measures)} FROM {source}
+    WHERE country_name NOTNULL AND {IS_STUDIED} GROUP BY 1"""
 
 
 MATRIX = f"matrix AS ({matrix_of('raw_panel')})"
 
-MEASURE_VALUES = MATRIX + ", measure_values AS ({})".format(
-    " UNION ALL ".join(
-        f"SELECT 'Avg {name}' AS measure, country, avg_{short} AS avg_value FROM matrix" for short, name in STUDY.items()
-    )
-)
+MEASURE_VALUES = f"""{MATRIX}, measure_values AS (
+    SELECT unnest([{MEASURE_NAMES}]) AS measure, country,
+           unnest([{", ".join(f"avg_{short}" for short in STUDY)}]) AS avg_value
+    FROM matrix)"""
 
 REPORTS = f"""reports AS (
     SELECT * FROM (
@@ -70,13 +76,16 @@ def decade_means(country: str = "country_name") -> str:
 
 
 ALL_PANEL_FILES = "SELECT * FROM extracted_files WHERE ends_with(rel_path, '/panel.csv')"
-LATEST_ONLY = "AND file_text NOTNULL QUALIFY row_number() OVER (PARTITION BY rel_path ORDER BY fetched_at DESC, file_id DESC) = 1"
+LATEST_ONLY = """AND file_text NOTNULL
+    QUALIFY row_number() OVER (PARTITION BY rel_path ORDER BY fetched_at DESC, file_id DESC) = 1"""
 CURRENT_PANEL_FILES = f"{ALL_PANEL_FILES} {LATEST_ONLY}"
 HAS_LABELS = "header[1] = 'Country Name' AND header[3] = 'Indicator Name'"
 
 
 def number(field: str) -> str:
-    return rf"if(regexp_full_match({field}, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'), TRY_CAST({field} AS DOUBLE), NULL)"
+    """A CSV field as a double, null unless it is numeric."""
+    pattern = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+    return f"if(regexp_full_match({field}, '{pattern}'), TRY_CAST({field} AS DOUBLE), NULL)"
 
 
 def parsed(files: str = CURRENT_PANEL_FILES) -> str:
@@ -84,9 +93,11 @@ def parsed(files: str = CURRENT_PANEL_FILES) -> str:
     return rf"""files AS ({files}),
     file_lines AS (
         SELECT file_id, rel_path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
-        FROM (SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{{feff}}', ''), '\r?\n') AS lines FROM files)),
+        FROM (SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{{feff}}', ''), '\r?\n') AS lines
+              FROM files)),
     split AS (
-        SELECT *, [nullif(if(raw[2] = '"', regexp_replace(raw[3:], '"("?)', '\1', 'g'), raw[2:]), '')
+        SELECT *, [nullif(replace(regexp_extract(raw, '^,"(([^"]|"")*)', 1), '""', '"')
+                          || regexp_replace(raw, '^,("([^"]|"")*"?)?', ''), '')
                    FOR raw IN regexp_extract_all(',' || line, ',("([^"]|"")*)?[^,]*')] AS fields
         FROM file_lines WHERE line <> ''),
     headers AS (SELECT file_id, min(line_no) AS header_no, arg_min(fields, line_no) AS header FROM split GROUP BY 1),
@@ -103,3 +114,23 @@ def cleaned(files: str = CURRENT_PANEL_FILES) -> str:
     return f"""{parsed(files)}, trusted AS (
         SELECT file_id, country_name, indicator_name, {WINDOW_VALUES} FROM records
         WHERE {HAS_LABELS} AND header[-12:-2] = [{names(map(str, TRUSTED_YEARS))}] AND {IS_STUDIED})"""
+
+
+def revised_panel(years: range, revisions: str = "cell_revisions") -> str:
+    """The panel by codes, as `unrevised` and as `revised` in these years."""
+    values = "if(list_contains(years, {y}), new_values[list_position(years, {y})], y{y}) AS y{y}"
+    return f"""
+    unrevised AS (
+        SELECT country_code, indicator_code, {each_year('max(y{y}) AS y{y}', years)} FROM raw_panel
+        WHERE country_code NOTNULL AND indicator_code NOTNULL GROUP BY 1, 2),
+    winners AS (
+        SELECT * FROM {revisions}
+        WHERE country_code NOTNULL AND indicator_code NOTNULL AND obs_year BETWEEN {years[0]} AND {years[-1]}
+        QUALIFY row_number() OVER (PARTITION BY country_code, indicator_code, obs_year
+                                   ORDER BY published_at DESC, revision_id DESC) = 1),
+    revised AS (
+        SELECT country_code, indicator_code, {each_year(values, years)}, coalesce(len(years), 0)::INT AS n_revised
+        FROM unrevised FULL JOIN (
+            SELECT country_code, indicator_code, list(obs_year ORDER BY obs_year) AS years,
+                   list(new_value ORDER BY obs_year) AS new_values
+            FROM winners GROUP BY 1, 2) USING (country_code, indicator_code))"""

@@ -42,6 +42,43 @@ GROUP BY 1, 2, 3, 4
 """
 
 
+def group_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the difference between countries lies between continents, and between income groups."""
+    studied = keep_indicators(read_panel(spark, data_dir))
+    return comparisons.variance_shares(studied, read_table(spark, data_dir, "countries"))
+
+
+GROUP_VARIANCE_SHARES_SQL = f"""
+WITH {sql.decade_means('country_code')},
+members AS (
+    SELECT indicator_name, avg_value::DOUBLE AS value, unnest(['continent', 'income_group']) AS attribute,
+           unnest([coalesce(continent, '(unknown)'), coalesce(income_group, '(unknown)')]) AS label
+    FROM means JOIN countries USING (country_code) WHERE {sql.IS_STUDIED})
+SELECT indicator_name, attribute, count(DISTINCT label) AS n_groups, count(*) AS n_countries,
+       var_pop(group_mean) / nullif(var_pop(value), 0) AS between_share
+FROM (SELECT *, avg(value) OVER (PARTITION BY indicator_name, attribute, label) AS group_mean FROM members)
+GROUP BY 1, 2
+"""
+
+
+def continent_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each continent's worst-off countries caught up over the decade, in life expectancy and mortality."""
+    rates = keep_indicators(read_panel(spark, data_dir), RATES.values())
+    return comparisons.convergence(rates, read_table(spark, data_dir, "countries"))
+
+
+CONTINENT_CONVERGENCE_SQL = f"""
+WITH ends AS (
+    SELECT country_code, indicator_name, max(y2013) AS a, max(y2022) AS b FROM raw_panel
+    WHERE indicator_name IN ({sql.names(RATES.values())}) GROUP BY 1, 2 HAVING a NOTNULL AND b NOTNULL)
+SELECT coalesce(continent, '(unknown)') AS continent, indicator_name, count(*) AS n_countries,
+       avg(b - a) AS mean_change, stddev_pop(a) AS std_first, stddev_pop(b) AS std_last,
+       if(count(DISTINCT a) > 1, covar_pop(a, b) / var_pop(a) - 1, NULL) AS slope,
+       if(count(DISTINCT a) > 1 AND count(DISTINCT b) > 1, corr(a, b), NULL) AS persistence
+FROM ends JOIN countries USING (country_code) GROUP BY 1, 2
+"""
+
+
 def weighted_continent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population-weighted life expectancy and adult mortality by continent, kind of area and year."""
     return comparisons.weighted_trends(read_panel(spark, data_dir), read_table(spark, data_dir, "countries"))
@@ -145,9 +182,10 @@ WHERE a.indicator_name < b.indicator_name GROUP BY 1, 2 HAVING n_pairs >= 30
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str, year: int = DECADE[-1]) -> DataFrame:
     """The spread of one year's life expectancy inside each area, over all the areas below it."""
-    life = to_series(keep_indicators(read_panel(spark, data_dir), [LIFE_TOTAL]), ["country_code"], range(year, year + 1))
-    areas = read_table(spark, data_dir, "countries").join(life, "country_code", "left")
-    summaries = roll_up(areas.selectExpr("country_code AS area", "parent_code AS parent", f"y{year} AS value"))
+    life = keep_indicators(read_panel(spark, data_dir), [LIFE_TOTAL])
+    values = to_series(life, ["country_code"], range(year, year + 1))
+    areas = read_table(spark, data_dir, "countries").select("country_code", "parent_code")
+    summaries = roll_up(areas.join(values, "country_code", "left").toDF("area", "parent", "value"))
     return summaries.toDF("country_code", "n_members", "n_levels", "n_reporting", "min_life", "max_life", "mean_life")
 
 

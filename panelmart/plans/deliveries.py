@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.jobs.cleaning import quarantine_records
+from panelmart.jobs.quarantine import quarantine_records
 from panelmart.operators import deliveries, panel_files
 from panelmart.plans import common_sql as sql
 from panelmart.scratch import scratch_folder
@@ -78,6 +78,28 @@ LEFT JOIN (SELECT file_id, count(*) AS n FROM records GROUP BY 1) USING (file_id
 """
 
 
+def panel_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel file: whether its current version is accepted, and if not, the last one that was.
+
+    An office whose latest delivery is rejected drops out of the refined zone without any error.
+    """
+    return panel_files.path_status(_all_versions(spark, data_dir))
+
+
+PANEL_FILE_STATUS_SQL = f"""
+WITH judged AS (
+    SELECT file_id, checked.rel_path, fetched_at, if(verdict = 'no_records', 'ok', verdict) AS outcome
+    FROM ({CSV_HEADER_CHECK_SQL}) checked JOIN extracted_files USING (file_id))
+SELECT *, n_accepted > 0 AND verdict <> 'ok' AS dropped_out FROM (
+    SELECT rel_path, count(*) AS n_versions, count(*) FILTER (outcome = 'ok') AS n_accepted,
+           last(file_id ORDER BY fetched_at, file_id) FILTER (outcome <> 'unreadable') AS file_id,
+           last(outcome ORDER BY outcome <> 'unreadable', fetched_at, file_id) AS verdict,
+           last(file_id ORDER BY fetched_at, file_id) FILTER (outcome = 'ok') AS last_accepted_id,
+           max(fetched_at) FILTER (outcome = 'ok') AS last_accepted_at
+    FROM judged GROUP BY 1)
+"""
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each current panel file, which shows years that would not load as numbers."""
     return panel_files.infer_types(_current_versions(spark, data_dir))
@@ -157,6 +179,21 @@ QUALIFY row_number() OVER (PARTITION BY rel_path, line_no, obs_year ORDER BY pla
 """
 
 
+def csv_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values on which current panel files disagree, which a refresh settles silently by the greatest mean."""
+    return panel_files.conflicts_between_files(_current_versions(spark, data_dir))
+
+
+CSV_FILE_CONFLICTS_SQL = f"""
+SELECT country_name, indicator_name, obs_year, count(*) AS n_files,
+       min(value) AS min_value, first(rel_path ORDER BY value, rel_path) AS min_path,
+       max(value) AS max_value, first(rel_path ORDER BY value DESC, rel_path) AS max_path
+FROM (SELECT country_name, indicator_name, obs_year, rel_path, max(obs_value) AS value
+      FROM ({CSV_UNION_BY_YEAR_SQL}) WHERE country_name NOTNULL AND indicator_name NOTNULL GROUP BY ALL)
+GROUP BY 1, 2, 3 HAVING count(DISTINCT value) > 1
+"""
+
+
 def csv_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the latest delivery of each panel file added, removed or changed."""
     return panel_files.diff_last_versions(_all_versions(spark, data_dir))

@@ -56,7 +56,7 @@ def forecast_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the missing years that zero the refined means. Held-out countries hide 2014 and 2021."""
-    return impute(read_panel(spark, data_dir), held_out=predictors.IS_HELD_OUT, hidden_years=(2014, 2021))
+    return impute(read_panel(spark, data_dir), held_out=predictors.is_held_out(), hidden_years=(2014, 2021))
 
 
 def series_break_detection(spark: SparkSession, data_dir: str) -> DataFrame:

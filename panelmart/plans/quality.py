@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmart.operators import quality, series
 from panelmart.operators.aliases import alias_groups
-from panelmart.operators.cells import to_series
+from panelmart.operators.cells import keep_indicators, to_series
 from panelmart.operators.refining import slice_panel
 from panelmart.plans import common_sql as sql
 from panelmart.sources.tables import read_panel, read_table
-from panelmart.study import DECADE, LIFE_TOTAL, STUDY, STUDY_INDICATORS, TRUSTED_YEARS
+from panelmart.study import DECADE, INFANT_DEATHS, LIFE_TOTAL, POPULATION, STUDY, STUDY_INDICATORS, TRUSTED_YEARS
 
 
 def panel_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +145,27 @@ WHERE f.indicator_name = '{STUDY["life_female"]}' AND m.indicator_name = '{STUDY
 """
 
 
+def member_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which the areas directly inside an area report over 1% more people, or infant deaths, than it does."""
+    head_counts = keep_indicators(read_panel(spark, data_dir), [POPULATION, INFANT_DEATHS])
+    return quality.overfull_areas(head_counts, read_table(spark, data_dir, "countries"))
+
+
+MEMBER_SUM_CHECK_SQL = f"""
+WITH {sql.cells('country_code')},
+counted AS (
+    SELECT * FROM cells JOIN countries USING (country_code)
+    WHERE indicator_name IN ({sql.names([POPULATION, INFANT_DEATHS])})),
+members AS (
+    SELECT parent_code AS country_code, indicator_name, obs_year, sum(obs_value) AS members_value,
+           count(*) AS n_members
+    FROM counted WHERE parent_code <> counted.country_code GROUP BY 1, 2, 3)
+SELECT country_code, indicator_name, obs_year, obs_value AS own_value, members_value, n_members
+FROM counted JOIN members USING (country_code, indicator_name, obs_year)
+WHERE members_value - obs_value > 0.01 * abs(obs_value)
+"""
+
+
 def country_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings that split one country over several refined rows, by following shared codes."""
     return alias_groups(read_panel(spark, data_dir))

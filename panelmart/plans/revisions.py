@@ -1,12 +1,15 @@
 """Applying published corrections, and keeping their history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelmart.functions.columns import moment
 from panelmart.jobs.revising import RevisedMeans, RevisedPanel
 from panelmart.operators.batches import in_batches
 from panelmart.operators.cells import keep_indicators
-from panelmart.operators.joins import lookup
-from panelmart.operators.revisions import value_history
+from panelmart.operators.revisions import means_as_of, value_history
 from panelmart.plans import common_sql as sql
 from panelmart.scratch import scratch_folder
 from panelmart.sources.tables import read_panel, read_table
@@ -14,48 +17,34 @@ from panelmart.sources.zones import replace_table
 from panelmart.study import DECADE, PANEL_YEARS
 
 
+def _studied(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table's rows whose indicator code the catalogue names as a study indicator."""
+    codes = keep_indicators(read_table(spark, data_dir, "indicators")).select("indicator_code")
+    return read_table(spark, data_dir, table).join(codes, "indicator_code", "semi")
+
+
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide panel, upsert the corrections in batches as they arrived, and return the table."""
     panel = RevisedPanel(spark, scratch_folder(spark, "revised"))
     panel.initialize(read_panel(spark, data_dir))
-    for batch, revisions in enumerate(in_batches(read_table(spark, data_dir, "cell_revisions"), "received_at")):
+    arrivals = in_batches(read_table(spark, data_dir, "cell_revisions"), F.col("received_at"))
+    for batch, revisions in enumerate(arrivals):
         panel.merge(batch, revisions)
     return panel.read()
 
 
-def _before_and_after(years: range) -> str:
-    """SQL for the panel by codes, as `unrevised` and as `revised` in these years."""
-    values = "if(list_contains(years, {y}), new_values[list_position(years, {y})], y{y}) AS y{y}"
-    return f"""
-    unrevised AS (
-        SELECT country_code, indicator_code, {sql.each_year('max(y{y}) AS y{y}', years)} FROM raw_panel
-        WHERE country_code NOTNULL AND indicator_code NOTNULL GROUP BY 1, 2),
-    winners AS (
-        SELECT * FROM cell_revisions
-        WHERE country_code NOTNULL AND indicator_code NOTNULL AND obs_year BETWEEN {years[0]} AND {years[-1]}
-        QUALIFY row_number() OVER (PARTITION BY country_code, indicator_code, obs_year
-                                   ORDER BY published_at DESC, revision_id DESC) = 1),
-    revised AS (
-        SELECT country_code, indicator_code, {sql.each_year(values, years)}, coalesce(len(years), 0)::INT AS n_revised
-        FROM unrevised FULL JOIN (
-            SELECT country_code, indicator_code, list(obs_year ORDER BY obs_year) AS years,
-                   list(new_value ORDER BY obs_year) AS new_values
-            FROM winners GROUP BY 1, 2) USING (country_code, indicator_code))"""
-
-
-MERGE_REVISIONS_SQL = f"WITH {_before_and_after(PANEL_YEARS)} SELECT * FROM revised"
+MERGE_REVISIONS_SQL = f"WITH {sql.revised_panel(PANEL_YEARS)} SELECT * FROM revised"
 
 
 def incremental_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the study indicators' means, update only those that corrections touch, and list the changes."""
-    studied = lookup(keep_indicators(read_table(spark, data_dir, "indicators")).select("indicator_code"))
     means = RevisedMeans(spark, scratch_folder(spark, "means"))
-    means.initialize(read_panel(spark, data_dir).join(studied, "indicator_code", "semi"))
-    return means.apply(read_table(spark, data_dir, "cell_revisions").join(studied, "indicator_code", "semi"))
+    means.initialize(_studied(spark, data_dir, "raw_panel"))
+    return means.apply(_studied(spark, data_dir, "cell_revisions"))
 
 
 INCREMENTAL_REFINE_SQL = f"""
-WITH {_before_and_after(DECADE)}
+WITH {sql.revised_panel(DECADE)}
 SELECT country_code, indicator_code, old_avg, new_avg
 FROM (SELECT country_code, indicator_code, {sql.ZERO_FILLED_MEAN} AS new_avg FROM revised)
 LEFT JOIN (SELECT country_code, indicator_code, {sql.ZERO_FILLED_MEAN} AS old_avg FROM unrevised)
@@ -65,6 +54,20 @@ WHERE {sql.IS_STUDIED} AND old_avg IS DISTINCT FROM new_avg
 """
 
 
+def decade_means_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2025, 3, 15)) -> DataFrame:
+    """Reproduce past figures: the study indicators' means with just the corrections received by a given time."""
+    panel, revisions = _studied(spark, data_dir, "raw_panel"), _studied(spark, data_dir, "cell_revisions")
+    return means_as_of(panel, revisions, moment(time))
+
+
+DECADE_MEANS_AS_OF_SQL = f"""
+WITH received AS (SELECT * FROM cell_revisions WHERE received_at <= '2025-03-15'),
+{sql.revised_panel(DECADE, 'received')}
+SELECT country_code, indicator_code, {sql.ZERO_FILLED_MEAN} AS avg_value, n_revised
+FROM revised JOIN indicators USING (indicator_code) WHERE {sql.IS_STUDIED}
+"""
+
+
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each corrected cell's versions with their validity intervals, so past figures can be reproduced."""
     history = value_history(read_table(spark, data_dir, "cell_revisions"))

@@ -1,18 +1,22 @@
 """What the SQL report, the data service and the dashboard read from the refined zone."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.jobs.profiling import profile_zone
 from panelmart.operators import charts, measures, profiling
-from panelmart.operators.refining import country_matrix, to_trusted, with_short_names
+from panelmart.operators.refining import country_matrix, indicator_names, to_trusted, with_short_names
 from panelmart.plans import common_sql as sql
 from panelmart.scratch import scratch_folder
 from panelmart.sources.catalog import countries_below, publish_refined
 from panelmart.sources.exports import read_json_records, write_json_records
 from panelmart.sources.tables import read_panel, read_table
 from panelmart.sources.zones import read_refined, write_zone
-from panelmart.study import LIFE_TOTAL, LOW_LIFE_EXPECTANCY, STUDY_INDICATORS, measure_name
+from panelmart.study import LIFE_TOTAL, LOW_LIFE_EXPECTANCY, STUDY, STUDY_INDICATORS, measure_name
+
+log = logging.getLogger(__name__)
 
 DATABASE = "panelmart_scratch"
 
@@ -21,7 +25,7 @@ def _write_refined(spark: SparkSession, data_dir: str, reported_only: bool = Fal
     """Write the panel's refined zone to a new folder and return its path."""
     refined = scratch_folder(spark, "refined")
     trusted = to_trusted(read_panel(spark, data_dir))
-    write_zone(country_matrix(trusted, None if reported_only else STUDY_INDICATORS), refined)
+    write_zone(country_matrix(trusted, indicator_names(trusted) if reported_only else STUDY_INDICATORS), refined)
     return refined
 
 
@@ -53,7 +57,9 @@ def low_life_expectancy_query(
     return countries_below(spark, table, measure, threshold).toDF("country", "avg_life_total")
 
 
-LOW_LIFE_EXPECTANCY_QUERY_SQL = f"WITH {sql.MATRIX} SELECT country, avg_life_total FROM matrix WHERE avg_life_total < 70"
+LOW_LIFE_EXPECTANCY_QUERY_SQL = f"""
+WITH {sql.MATRIX} SELECT country, avg_life_total FROM matrix WHERE avg_life_total < 70
+"""
 
 
 def measure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +97,16 @@ def measure_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_measure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged requests for a measure in bulk: the measure found, or the service's error."""
-    return measures.answer_requests(read_table(spark, data_dir, "measure_requests"), _refined(spark, data_dir))
+    matrix = _refined(spark, data_dir)
+    log.info("callers who ask for an unknown measure may choose from %s", measures.measure_names(matrix))
+    return measures.answer_requests(read_table(spark, data_dir, "measure_requests"), matrix).drop("available")
 
 
 RESOLVE_MEASURE_REQUESTS_SQL = f"""
 WITH {sql.MEASURE_VALUES},
 sizes AS (
     SELECT measure, count(country) AS n_records, count(avg_value) AS n_values
-    FROM (SELECT unnest([{sql.names(map(measure_name, STUDY_INDICATORS))}]) AS measure)
+    FROM (SELECT unnest([{sql.MEASURE_NAMES}]) AS measure)
     LEFT JOIN measure_values USING (measure) GROUP BY 1)
 SELECT DISTINCT request_id,
        CASE WHEN coalesce(column_param, '') = '' THEN 'missing'
@@ -124,6 +132,34 @@ FROM matrix QUALIFY row_index < 5
 """
 
 
+def dashboard_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refined zone's shape, and each column's stored type and number of non-null values."""
+    return profiling.column_info(_refined(spark, data_dir))
+
+
+DASHBOARD_COLUMN_INFO_SQL = f"""
+WITH {sql.MATRIX}
+SELECT unnest(['Country', {sql.MEASURE_NAMES}]) AS column_name, unnest(range(7))::INT AS column_index,
+       if(column_index = 0, 'string', 'float') AS data_type, if(column_index = 0, 'text', 'numeric') AS column_kind,
+       unnest(filled) AS n_filled, n_rows, 7 AS n_columns
+FROM (SELECT count(*) AS n_rows, [count(country), {", ".join(f"count(avg_{short})" for short in STUDY)}] AS filled
+      FROM matrix)
+"""
+
+
+def measure_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure's numbers of values, zeros and distinct values, to tell which are worth a line chart."""
+    return charts.variation(_refined(spark, data_dir))
+
+
+MEASURE_VARIATION_SQL = f"""
+WITH {sql.MEASURE_VALUES}
+SELECT measure, count(avg_value) AS n_values, count(*) FILTER (avg_value = 0) AS n_zeros,
+       count(DISTINCT avg_value) AS n_unique, n_unique > 1 AS has_variation
+FROM measure_values GROUP BY 1
+"""
+
+
 def dashboard_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of every column of the refined zone, text and numeric."""
     return profile_zone(spark, _write_refined(spark, data_dir), require_rows=False).statistics
@@ -138,7 +174,7 @@ UNION ALL BY NAME
 SELECT measure AS column_name, count(value) AS n_values, avg(value) AS mean, stddev_samp(value) AS std,
        min(value) AS min_value, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
        quantile_cont(value, 0.75) AS p75, max(value) AS max_value
-FROM (SELECT unnest([{sql.names(map(measure_name, STUDY_INDICATORS))}]) AS measure)
+FROM (SELECT unnest([{sql.MEASURE_NAMES}]) AS measure)
 LEFT JOIN (SELECT measure, avg_value::DOUBLE AS value FROM measure_values) USING (measure) GROUP BY 1
 """
 

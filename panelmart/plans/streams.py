@@ -2,21 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.operators.cells import keep_indicators
+from panelmart.operators.refining import slice_panel
 from panelmart.plans import common_sql as sql
 from panelmart.scratch import scratch_folder
 from panelmart.sources.tables import read_panel, read_table
 from panelmart.streaming.counters import RequestOutcomes, RevisionWindows
 from panelmart.streaming.files import LiveRefresh, TrustedHistory
+from panelmart.streaming.job import StreamJob
 from panelmart.streaming.panel import LiveMatrix
 from panelmart.streaming.revisions import LatestCells, ThresholdAlerts
-from panelmart.study import LIFE_TOTAL, STUDY_INDICATORS, measure_name
+from panelmart.study import LIFE_TOTAL
+
+
+def _backfill(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind.open(spark, scratch_folder(spark, "stream"), data_dir)
+    return job.backfill(read_table(spark, data_dir, kind.input_table))
 
 
 def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean panel files as they arrive, appending each version's records to a trusted history once."""
-    job = TrustedHistory(spark, scratch_folder(spark, "stream"))
-    return job.backfill(read_table(spark, data_dir, "extracted_files"))
+    return _backfill(TrustedHistory, spark, data_dir)
 
 
 STREAM_CLEAN_FILES_SQL = f"WITH {sql.cleaned(sql.ALL_PANEL_FILES)} SELECT * FROM trusted"
@@ -24,8 +29,7 @@ STREAM_CLEAN_FILES_SQL = f"WITH {sql.cleaned(sql.ALL_PANEL_FILES)} SELECT * FROM
 
 def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the refined matrix current as downloads replace files, without rebuilding it."""
-    job = LiveRefresh(spark, scratch_folder(spark, "stream"))
-    return job.backfill(read_table(spark, data_dir, "extracted_files"))
+    return _backfill(LiveRefresh, spark, data_dir)
 
 
 STREAM_FULL_REFRESH_SQL = f"WITH {sql.cleaned()} {sql.matrix_of('trusted')}"
@@ -33,7 +37,7 @@ STREAM_FULL_REFRESH_SQL = f"WITH {sql.cleaned()} {sql.matrix_of('trusted')}"
 
 def stream_refined_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the refined matrix current as panel rows arrive."""
-    return LiveMatrix(spark, scratch_folder(spark, "stream")).backfill(read_panel(spark, data_dir))
+    return LiveMatrix(spark, scratch_folder(spark, "stream")).backfill(slice_panel(read_panel(spark, data_dir)))
 
 
 STREAM_REFINED_MATRIX_SQL = sql.matrix_of("raw_panel")
@@ -41,8 +45,7 @@ STREAM_REFINED_MATRIX_SQL = sql.matrix_of("raw_panel")
 
 def stream_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current value of every corrected cell, although revisions come late and repeated."""
-    job = LatestCells(spark, scratch_folder(spark, "stream"))
-    return job.backfill(read_table(spark, data_dir, "cell_revisions"))
+    return _backfill(LatestCells, spark, data_dir)
 
 
 STREAM_LATEST_CELLS_SQL = """
@@ -55,8 +58,7 @@ QUALIFY new_value NOTNULL AND row_number() OVER (
 
 def stream_revision_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count corrections, withdrawals and late arrivals per topic in each 20-minute interval."""
-    job = RevisionWindows(spark, scratch_folder(spark, "stream"), read_table(spark, data_dir, "indicators"))
-    return job.backfill(read_table(spark, data_dir, "cell_revisions"))
+    return _backfill(RevisionWindows, spark, data_dir)
 
 
 STREAM_REVISION_WINDOWS_SQL = """
@@ -69,10 +71,7 @@ FROM (SELECT DISTINCT * FROM cell_revisions) LEFT JOIN indicators USING (indicat
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a correction moves a country's life expectancy for a year across 70."""
-    watched = keep_indicators(read_table(spark, data_dir, "indicators"), [LIFE_TOTAL])
-    job = ThresholdAlerts(spark, scratch_folder(spark, "stream"), watched)
-    job.initialize(read_panel(spark, data_dir))
-    return job.backfill(read_table(spark, data_dir, "cell_revisions"))
+    return _backfill(ThresholdAlerts, spark, data_dir)
 
 
 STREAM_THRESHOLD_ALERTS_SQL = f"""
@@ -97,8 +96,7 @@ QUALIFY (old_value < 70) <> (new_value < 70)
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests and callers per hour for each measure, and for each kind of bad name."""
-    job = RequestOutcomes(spark, scratch_folder(spark, "stream"))
-    return job.backfill(read_table(spark, data_dir, "measure_requests"))
+    return _backfill(RequestOutcomes, spark, data_dir)
 
 
 STREAM_REQUEST_OUTCOMES_SQL = f"""
@@ -108,7 +106,7 @@ SELECT date_trunc('hour', requested_at) AS hour_start,
             ELSE coalesce(measure, 'not_found') END AS outcome,
        count(DISTINCT request_id) AS n_requests, count(DISTINCT caller_id) AS n_callers
 FROM measure_requests
-LEFT JOIN (SELECT unnest([{sql.names(map(measure_name, STUDY_INDICATORS))}]) AS measure)
+LEFT JOIN (SELECT unnest([{sql.MEASURE_NAMES}]) AS measure)
     ON lower(measure) = {sql.folded('column_param')}
 WHERE route = '/all-countries-data-column' GROUP BY 1, 2
 """

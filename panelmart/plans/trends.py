@@ -1,6 +1,7 @@
 """How series move over the years."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelmart.operators import series
 from panelmart.operators.cells import keep_indicators, to_series
@@ -88,9 +89,9 @@ FROM cells GROUP BY 1, 2 HAVING n_years >= 2
 def low_life_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of years in which a country's life expectancy stayed below 70, and how each ended."""
     life = to_series(keep_indicators(read_panel(spark, data_dir), [LIFE_TOTAL]))
-    ending = f"if(recovered, 'reached_{LOW_LIFE_EXPECTANCY}', 'no_data') AS ending"
+    ending = F.when(F.col("recovered"), f"reached_{LOW_LIFE_EXPECTANCY}").otherwise("no_data")
     spells = series.spells_below(life, LOW_LIFE_EXPECTANCY)
-    return spells.selectExpr("country_name", "first_year", "last_year", "min_value", ending)
+    return spells.select("country_name", "first_year", "last_year", "min_value", ending.alias("ending"))
 
 
 LOW_LIFE_SPELLS_SQL = f"""

@@ -5,29 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmart.functions.columns import moment
 from panelmart.functions.means import present_mean
 from panelmart.jobs.cleaning import clean_panel, clean_raw_zone
 from panelmart.jobs.landing import land_files, open_ledger
 from panelmart.jobs.refining import refine_trusted_zone
 from panelmart.jobs.refresh import Lake, refresh, resume
 from panelmart.operators import refining
-from panelmart.operators.cells import labelled, reported_observations
+from panelmart.operators.cells import reported_observations, with_all_of
 from panelmart.operators.deliveries import is_panel_file
-from panelmart.operators.measures import measure_names, stack_columns
+from panelmart.operators.measures import measure_names
+from panelmart.operators.stacking import stack_columns
 from panelmart.plans import common_sql as sql
 from panelmart.scratch import materialize, scratch_folder
 from panelmart.session import settings
 from panelmart.sources.exports import read_csv_export, write_csv
 from panelmart.sources.tables import read_panel, read_table
 from panelmart.sources.zones import from_trusted_layout, read_refined, read_trusted, replace_table, to_trusted_layout
-from panelmart.study import COUNTRY_KEY, DECADE, STUDY_INDICATORS, TRUSTED_YEARS
+from panelmart.study import BY_NAME, COUNTRY_KEY, DECADE, STUDY_INDICATORS, TRUSTED_YEARS
 
 
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all downloads. Per path: the version now in the raw zone, its size and hash, uploads and failures."""
     lake = Lake(scratch_folder(spark, "lake"))
     land_files(read_table(spark, data_dir, "extracted_files"), lake.raw, lake.ledger)
-    return open_ledger(spark, lake.ledger).read().drop("fetched_at", "written")
+    return open_ledger(spark, lake.ledger).read().drop("fetched_at")
 
 
 LAND_RAW_ZONE_SQL = """
@@ -44,13 +46,25 @@ def clean_csv_to_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the panel files, clean them, and return the trusted zone: two names and eleven years per record."""
     lake = Lake(scratch_folder(spark, "lake"))
     land_files(read_table(spark, data_dir, "extracted_files").where(is_panel_file()), lake.raw, lake.ledger)
-    clean_raw_zone(spark, lake.raw, lake.trusted, ledger=open_ledger(spark, lake.ledger).read())
+    clean_raw_zone(spark, lake.raw, lake.trusted, report=lake.verdicts, ledger=open_ledger(spark, lake.ledger).read())
     return read_trusted(spark, lake.trusted)
 
 
 CLEAN_CSV_TO_TRUSTED_SQL = f"WITH {sql.cleaned()} SELECT * EXCLUDE (file_id) FROM trusted"
 
 
+def clean_typed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slice the typed panel by position, keep the study indicators, and return the trusted zone that this gives."""
+    trusted = scratch_folder(spark, "trusted")
+    clean_panel(read_panel(spark, data_dir), trusted)
+    return read_trusted(spark, trusted)
+
+
+CLEAN_TYPED_PANEL_SQL = f"""
+SELECT country_name, indicator_name, {sql.each_year('y{y}', TRUSTED_YEARS)} FROM raw_panel WHERE {sql.IS_STUDIED}
+"""
+
+
 def refine_country_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the typed panel through the trusted zone to the refined one: six decade means per country."""
     lake = Lake(scratch_folder(spark, "lake"))
@@ -65,7 +79,7 @@ REFINE_COUNTRY_MATRIX_SQL = sql.matrix_of("raw_panel")
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, clean and refine all downloads, and return the refined zone."""
     lake = Lake(scratch_folder(spark, "lake"))
-    refresh(read_table(spark, data_dir, "extracted_files"), lake)
+    refresh(spark, read_table(spark, data_dir, "extracted_files"), lake)
     return refining.with_short_names(read_refined(spark, lake.refined))
 
 
@@ -84,8 +98,8 @@ def refresh_after_stop(spark: SparkSession, data_dir: str, first_run: datetime =
         matrix = refining.with_short_names(read_refined(spark, lake.refined))
         return matrix.select(F.lit(phase).alias("phase"), "country", "avg_life_total")
 
-    refresh(files.where(f"fetched_at < TIMESTAMP_NTZ '{first_run}'"), lake)
-    refresh(files, lake, until="clean")
+    refresh(spark, files.where(F.col("fetched_at") < moment(first_run)), lake)
+    refresh(spark, files, lake, until="clean")
     stopped = materialize(seen_by_readers("stopped"))
     resume(spark, lake)
     return stopped.union(seen_by_readers("restarted"))
@@ -111,7 +125,7 @@ REFINE_SKIPPING_GAPS_SQL = sql.matrix_of("raw_panel", sql.mean_of_present(TRUSTE
 
 def refine_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a country matrix with a column for every catalogued indicator, and list its values."""
-    panel = labelled(read_panel(spark, data_dir))
+    panel = with_all_of(read_panel(spark, data_dir), BY_NAME)
     reported = panel.select("indicator_name").distinct()
     names = refining.indicator_names(reported.join(read_table(spark, data_dir, "indicators"), "indicator_name", "semi"))
     # Indicators that differ only in case are different columns, both when written and when read.

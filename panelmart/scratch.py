@@ -4,10 +4,9 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from panelmart.errors import SharedFolderUnset
-from panelmart.functions.sql import exprs
 from panelmart.session import is_local
 from panelmart.sources.storage import Storage
 
@@ -32,25 +31,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Storage(spark, shared_folder(spark)).new_session_folder(purpose)
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """Rows whose next action also computes the named aggregates, and the place to get those from."""
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, so that several readers see the same rows in the same partitions."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
+def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and compute named aggregates over them in the same pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *exprs(aggregates))), observation.get
+    rows, observation = observed(rows, **aggregates)
+    return materialize(rows), observation.get
 
 
-def save_step(rows: DataFrame, folder: str, *aggregates: str) -> tuple[DataFrame, dict]:
-    """Write one step of a loop as a table under `folder`, with named aggregates over its rows.
+def save_step(rows: DataFrame, folder: str) -> DataFrame:
+    """Write one step of a loop as a new table under `folder`, and return that table.
 
     A checkpoint inherits the size estimate of its plan, and the estimates of repeated self-joins
     grow without limit. A written table starts again from its true size.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
-    observation = Observation()
-    rows.observe(observation, *exprs(aggregates)).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmart.errors import LayoutError, TableConflict
-from panelmart.functions.sql import literal, quoted
+from panelmart.functions.columns import quoted
 from panelmart.sources.storage import Storage
 from panelmart.sources.zones import read_refined
 from panelmart.study import LIFE_TOTAL, LOW_LIFE_EXPECTANCY, STUDY_INDICATORS, measure_name
 
+# A dollar sign is escaped so that a path is never taken for a ${variable}.
+_STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
 
 def publish_refined(
     spark: SparkSession,
@@ -29,19 +32,22 @@ def publish_refined(
     if _ignoring_case(declared) != _ignoring_case(stored):
         raise LayoutError(f"the table declares {declared}, but {refined} stores {stored}")
 
-    placed = f" LOCATION {literal(database_location)}" if database_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{placed}")
+    placed = _location_clause(spark, database_location) if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placed}")
     name = f"{quoted(database)}.{quoted(table)}"
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise TableConflict(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in declared.items())
-    location = literal(Storage(spark, refined).location)
-    spark.sql(f"CREATE EXTERNAL TABLE {name} ({columns}) USING PARQUET LOCATION {location}")
+    spark.sql(f"CREATE EXTERNAL TABLE {name} ({columns}) USING PARQUET {_location_clause(spark, refined)}")
     return name
 
 
+def _location_clause(spark: SparkSession, folder: str) -> str:
+    return f"LOCATION '{Storage(spark, folder).location.translate(_STRING_ESCAPES)}'"
+
+
 def _ignoring_case(columns: dict[str, str]) -> dict[str, str]:
     return {name.lower(): data_type for name, data_type in columns.items()}
 

@@ -11,9 +11,9 @@ _CSV_OPTIONS = {
 }
 
 
-def read_wide_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV files that all have the same header. Without a schema, an extra pass infers the types."""
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, **_CSV_OPTIONS)
+def read_wide_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+    """CSV files that all have the same header. Inferring types takes an extra pass; without it all is text."""
+    return spark.read.csv(path, inferSchema=infer_types, **_CSV_OPTIONS)
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,19 +16,25 @@ _COMPLETE = "_SUCCESS"
 _INITIAL = -1
 
 
+class _Folder(NamedTuple):
+    batch: int
+    kind: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.kind}_{self.batch}"
+
+
 class KeyedTable:
     """One row per key, changed in numbered batches by a single writer. Keys are never null.
 
     A batch writes only the rows it changes, to a folder of its own that counts once it is complete.
-    So a batch costs what it changes, a stopped write is never seen, and a batch that runs again
-    replaces only itself. Reading takes the newest row of each key. After `snapshot_every` batches
-    the whole table is written out, which bounds the work of a read; folders older than the newest
-    snapshot are no longer needed and may be expired.
+    So a stopped write is never seen, and a batch that runs again replaces only itself. Reading takes
+    the newest row of each key. After `snapshot_every` batches the whole table is written out, which
+    bounds the work of a read; folders older than the last two snapshots may be expired.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
@@ -38,24 +45,25 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless it has been started before."""
         if not self._live_folders():
-            self._write(_SNAPSHOT, _INITIAL, rows)
+            self._write(_Folder(_INITIAL, _SNAPSHOT), rows)
 
     def has(self, batch: int) -> bool:
         """Whether this batch, or a later one, has been committed."""
         return batch < self.next_batch()
 
     def next_batch(self) -> int:
-        return max((batch for batch, _ in self._live_folders()), default=_INITIAL) + 1
+        """The number after that of the last committed batch; 0 for a new table."""
+        return max((folder.batch for folder in self._live_folders()), default=_INITIAL) + 1
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Upsert one row per key. A row whose optional `DELETED` column is true deletes its key."""
-        self._write(_CHANGES, batch, changes)
-        if sum(kind == _CHANGES for _, kind in self._live_folders()) >= self.snapshot_every:
-            self._write(_SNAPSHOT, batch, self.read(before=batch + 1))
+        self._write(_Folder(batch, _CHANGES), changes)
+        if sum(folder.kind == _CHANGES for folder in self._live_folders()) >= self.snapshot_every:
+            self._write(_Folder(batch, _SNAPSHOT), self.read(before=batch + 1))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote, with their `DELETED` column."""
-        return self._scan(_CHANGES, batch)
+        return self._scan(_Folder(batch, _CHANGES))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch.
@@ -64,37 +72,49 @@ class KeyedTable:
         """
         folders = self._live_folders(before)
         if not folders:
-            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema[:-1]]
-            return self.spark.range(1).select(nothing).limit(0)
-        scans = [self._scan(kind, batch).withColumn("_batch", F.lit(batch)) for batch, kind in folders]
-        rows = reduce(DataFrame.union, scans)
+            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            rows = self.spark.range(1).select(nothing).limit(0)
+        elif matching is None and len(folders) > 1 and folders[-1].kind == _SNAPSHOT:
+            # The snapshot is most of the table. While the changed keys are few, it is not shuffled.
+            changed_keys = self._scan_all(folders[:-1]).select(self.keys)
+            rows = self._newest(folders[:-1]).unionByName(self._scan(folders[-1]).join(changed_keys, self.keys, "anti"))
+        else:
+            rows = self._newest(folders, matching)
+        return rows.where(~F.col(DELETED)).select(self._schema.names[:-1])
+
+    def _newest(self, folders: list[_Folder], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan_all(folders)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi")
         if len(folders) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)"
-            rows = rows.withColumn("_age", F.expr(age)).where("_age = 1")
-        return rows.where(f"NOT {DELETED}").selectExpr(*self._schema.names[:-1])
+            newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_batch"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.drop("_batch", "_age")
 
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The complete folders from the newest back to the last snapshot, as (batch, kind)."""
-        named = [name.split("_") for name in self._storage.names() if name.startswith((_CHANGES, _SNAPSHOT))]
+    def _live_folders(self, before: int | None = None) -> list[_Folder]:
+        """The complete folders from the newest back to the last snapshot."""
+        names = [name.split("_") for name in self._storage.names() if name.startswith((_CHANGES, _SNAPSHOT))]
         live = []
-        for batch, kind in sorted(((int(batch), kind) for kind, batch in named), reverse=True):
-            if (before is None or batch < before) and self._storage.exists(f"{kind}_{batch}/{_COMPLETE}"):
-                live.append((batch, kind))
-                if kind == _SNAPSHOT:
+        for folder in sorted((_Folder(int(batch), kind) for kind, batch in names), reverse=True):
+            if (before is None or folder.batch < before) and self._storage.exists(f"{folder.name}/{_COMPLETE}"):
+                live.append(folder)
+                if folder.kind == _SNAPSHOT:
                     break
         return live
 
-    def _scan(self, kind: str, batch: int) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(f"{self.path}/{kind}_{batch}")
+    def _scan(self, folder: _Folder) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{self.path}/{folder.name}")
+
+    def _scan_all(self, folders: list[_Folder]) -> DataFrame:
+        scans = [self._scan(folder).withColumn("_batch", F.lit(folder.batch)) for folder in folders]
+        return reduce(DataFrame.union, scans)
 
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
+    def _write(self, folder: _Folder, rows: DataFrame) -> None:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         (
             rows.to(self._schema)
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{kind}_{batch}")
+            .parquet(f"{self.path}/{folder.name}")
         )

@@ -1,67 +1,86 @@
-"""The raw zone: delivered files, byte for byte, under their relative paths."""
+"""The raw zone: delivered files, byte for byte, under their relative paths.
+
+Spark's writers choose their own file names, and its listing passes over empty and hidden files. So
+here Spark shares out the paths, and the tasks list, copy and write the files themselves.
+"""
 
 import posixpath
-import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from panelmart.errors import ZoneMissing
-from panelmart.functions.sql import literal
+from panelmart.scratch import materialize_with
 from panelmart.session import settings, task_count
 from panelmart.sources.storage import Storage, escape_glob
+from panelmart.sources.task_files import RECEIPT, TaskFolder
 
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_files(files: DataFrame, raw: str) -> DataFrame:
-    """Write each row's non-null `content` to `rel_path` under `raw` when the result is computed.
+    """Write the binary `content` of each row that is `wanted` to its `rel_path` under `raw`.
 
-    The result is the rows without `content`. A file appears whole or not at all, so a task that is
-    lost or runs twice does no harm. Tasks reach the folder through Arrow's file systems.
+    That happens when the result is computed: the rows without `content`, and with a `receipt` of
+    `n_bytes` and `sha256` for each file written. A task that is lost or runs twice does no harm.
     """
+    return _store(files, raw, lambda row: pa.BufferReader(row["content"]))
+
+
+def copy_files(files: DataFrame, source: str, raw: str) -> DataFrame:
+    """Like `write_files`, for files of any size under `source`. An unreadable file gets no receipt."""
+    origin = TaskFolder(Storage(files.sparkSession, source).uri)
+    return _store(files, raw, lambda row: origin.open(row["rel_path"]))
+
+
+def _store(files: DataFrame, raw: str, content_of: Callable[[dict], pa.NativeFile | None]) -> DataFrame:
     storage = Storage(files.sparkSession, raw)
     storage.create()
-    uri = re.sub(r"^s3[an]:", "s3:", storage.uri)
+    zone = TaskFolder(storage.uri)
+    kept = files.drop("content").schema
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        # An object store shows a file only once it is closed; elsewhere it is renamed into place.
-        renames = system.type_name in ("local", "hdfs")
+    def receipt(row: dict) -> dict | None:
+        content = content_of(row) if row["wanted"] else None
+        return None if content is None else zone.put(row["rel_path"], content)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rel_path, content in zip(batch["rel_path"].to_pylist(), batch["content"]):
-                if not content.is_valid:
-                    continue
-                if {"", ".", ".."} & set(rel_path.split("/")):
-                    raise ValueError(f"{rel_path!r} is not a path inside the raw zone")
-                target = posixpath.join(root, rel_path)
-                draft = target
-                if renames:
-                    system.create_dir(posixpath.dirname(target))
-                    draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                if renames:
-                    system.move(draft, target)
-            yield batch.drop_columns("content")
-
-    return files.mapInArrow(write, files.drop("content").schema)
-
-
-def relative_path(spark: SparkSession, folder: str, file_uri: str) -> str:
-    """The expression for the path under `folder` of a file that Spark names by its URI."""
-    root = unquote(urlsplit(Storage(spark, folder).uri).path).rstrip("/")
-    path = f"regexp_replace({file_uri}, {literal(_SCHEME_AND_HOST)}, '')"
-    return f"substr(url_decode(replace({path}, '+', '%2B')), {len(root) + 2})"
+            receipts = pa.array(map(receipt, batch.to_pylist()), RECEIPT)
+            yield batch.select(kept.names).append_column("receipt", receipts)
+
+    receipt_field = StructField("receipt", StructType.fromDDL("n_bytes bigint, sha256 string"))
+    return files.mapInArrow(store, StructType([*kept, receipt_field]))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `rel_path` and `modified_at` (UTC) of every file under a folder. Tasks list it level by level."""
+    storage = Storage(spark, folder)
+    if not storage.exists():
+        raise ZoneMissing(f"{folder} does not exist")
+    root = TaskFolder(storage.uri)
+
+    def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(root.entries, batch["rel_path"].to_pylist())
+
+    def entries_below(folders: DataFrame) -> DataFrame:
+        listed = folders.mapInArrow(look_inside, "rel_path string, is_file boolean, modified_at timestamp_ntz")
+        entries, seen = materialize_with(listed, n_folders=F.count_if(~F.col("is_file")))
+        if not seen["n_folders"]:
+            return entries
+        subfolders = entries.where("NOT is_file").repartition(min(seen["n_folders"], task_count(spark)), "rel_path")
+        return entries.union(entries_below(subfolders))
+
+    return entries_below(spark.sql("SELECT '' AS rel_path")).where("is_file").drop("is_file")
 
 
 def read_lines(spark: SparkSession, raw: str, suffix: str, hidden: Sequence[str] = ()) -> DataFrame:
-    """The non-empty lines of the files whose name ends like `suffix`, at any depth under `raw`.
+    """The lines of the files whose name ends like `suffix`, at any depth under `raw`.
 
     Columns: `file_uri`, `block` (the offset of the split that holds the line) and `line`. Large files
     are read by many tasks. Spark's listing passes over folders that start with `_` or `.`, so files
@@ -74,26 +93,16 @@ def read_lines(spark: SparkSession, raw: str, suffix: str, hidden: Sequence[str]
     # Left alone, Spark would start one listing task for every folder.
     with settings(spark, {_LISTING_TASKS: task_count(spark)}):
         text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return text.where(r"value NOT IN ('', '\r')").selectExpr(
+    return text.selectExpr(
         "_metadata.file_path AS file_uri",
         "_metadata.file_block_start AS block",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
-def read_extracted_folder(spark: SparkSession, folder: str, download_id: int = 0) -> DataFrame:
-    """An unpacked download as rows like those of `extracted_files`, ready to be landed.
-
-    `file_text` holds the bytes unchanged, and a file's modification time stands for `fetched_at`.
-    """
-    if not Storage(spark, folder).exists():
-        raise ZoneMissing(f"{folder} does not exist")
-    files = spark.read.load(escape_glob(folder), format="binaryFile", recursiveFileLookup=True)
-    rel_path = relative_path(spark, folder, "_metadata.file_path")
-    return files.selectExpr(
-        f"xxhash64({rel_path}, modificationTime) AS file_id",
-        f"{int(download_id)}L AS download_id",
-        "convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS fetched_at",
-        f"{rel_path} AS rel_path",
-        "cast(content AS string) AS file_text",
-    )
+def relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
+    """The path under `folder` of a file that Spark names by its URI."""
+    root = unquote(urlsplit(Storage(spark, folder).uri).path).rstrip("/")
+    encoded = F.regexp_replace(file_uri, _SCHEME_AND_HOST, "")
+    # In a path a plus sign is itself, where `url_decode` would take it for a space.
+    return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))

@@ -20,9 +20,14 @@ SCHEMAS = {
 }
 
 
+def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the columns of an input table. The declared schema spares Spark a job to read footers."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. Its declared schema spares Spark a job to read file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One input table."""
+    return read_like(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,20 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.errors import LayoutError, ZoneEmpty, ZoneLacksColumn, ZoneMissing, ZoneUnreadable
+from panelmart.scratch import observed
 from panelmart.sources.storage import Storage
 from panelmart.study import BY_NAME, COUNTRY_HEADER, COUNTRY_KEY, INDICATOR_HEADER, year_columns
 
 
 def write_zone(rows: DataFrame, path: str) -> int:
     """Replace the content of a Parquet folder and return the number of rows written."""
-    written = Observation()
-    rows.observe(written, F.expr("count(*) AS n")).write.mode("overwrite").parquet(path)
-    return written.get["n"]
+    rows, written = observed(rows, n_rows=F.count("*"))
+    rows.write.mode("overwrite").parquet(path)
+    return written.get["n_rows"]
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,9 +29,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return stored.select(rows.columns) if partition_by else stored
 
 
-def read_zone(
-    spark: SparkSession, path: str, required: Sequence[str] = (), require_rows: bool = False
-) -> DataFrame:
+def read_zone(spark: SparkSession, path: str, required: Sequence[str] = (), require_rows: bool = False) -> DataFrame:
     """A zone's current content, or a `ZoneLoadError` that says what is wrong with it.
 
     A folder without data files is always empty. Files without rows are a valid table, unless
@@ -70,9 +69,9 @@ def to_trusted_layout(trusted: DataFrame) -> DataFrame:
 
 def from_trusted_layout(stored: DataFrame) -> DataFrame:
     """Undo `to_trusted_layout`. Years become doubles, also where inference made them ints or text."""
-    years = year_columns(trusted_years(stored))
-    numbers = [f"try_cast({column} AS double) AS {column}" for column in years]
-    return stored.toDF(*BY_NAME, *years).selectExpr(*BY_NAME, *numbers)
+    panel = stored.toDF(*BY_NAME, *year_columns(trusted_years(stored)))
+    others = [year for year, data_type in panel.dtypes[len(BY_NAME) :] if data_type != "double"]
+    return panel.withColumns({year: F.col(year).try_cast("double") for year in others})
 
 
 def trusted_years(trusted: DataFrame) -> range:

@@ -6,62 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelmart.functions.sql import exprs, literal
-from panelmart.operators.joins import lookup
 from panelmart.operators.measures import with_answers
 from panelmart.scratch import materialize_with
 from panelmart.sources.keyed_table import KeyedTable
+from panelmart.sources.tables import read_table
 from panelmart.streaming.job import StreamJob
 from panelmart.study import COUNTRY_KEY, STUDY_INDICATORS, UNKNOWN, measure_name
 
 _GROUP = ["window_start", "label"]
+_GROUP_SCHEMA = "window_start timestamp_ntz, label string"
 
 
 class DistinctCounter(StreamJob):
     """Counts distinct ids per window and label.
 
-    Without a watermark, a state store would hold every id for ever. The ids are kept in a table
-    instead, and a batch looks up only the span of time that its own events fall in. It adds its
-    unseen ids to the counts of their windows, so a late event corrects an old window.
+    A watermark would drop late events, and without one a state store would hold every id for ever.
+    The ids are kept in a table instead, and a batch looks up only the span of time that its own
+    events fall in. It adds its unseen ids to the counts of their windows, so a late event corrects
+    an old window. Ids, not windows, are the unit of work, so a busy window is spread over all tasks.
     """
 
     counters: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        group = "window_start timestamp_ntz, label string"
         self.seen = f"{folder}/seen"
-        self.seen_schema = f"{group}, counter int, id bigint"
         counts = ", ".join(f"{counter} bigint" for counter in self.counters)
-        self.counts = KeyedTable(spark, f"{folder}/counts", f"{group}, {counts}", _GROUP)
+        self.counts = KeyedTable(spark, f"{folder}/counts", f"{_GROUP_SCHEMA}, {counts}", _GROUP)
 
     @abstractmethod
     def events(self, rows: DataFrame) -> DataFrame:
         """`window_start`, `label` and, under each counter's name, the id that it counts or null."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        ids = self.events(stream).select(*_GROUP, F.posexplode(F.array(*self.counters)).alias("counter", "id"))
+        return ids.where("id IS NOT NULL").writeStream.foreachBatch(self._apply)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def _apply(self, ids: DataFrame, batch: int) -> None:
         if self.counts.has(batch):
             return
-        ids = self.events(rows).selectExpr(*_GROUP, f"posexplode(array({', '.join(self.counters)})) AS (counter, id)")
-        ids, span = materialize_with(
-            ids.where("id IS NOT NULL").distinct(),
-            "string(min(window_start)) AS first",
-            "string(max(window_start)) AS last",
-        )
-        in_span = F.col("window_start").between(*(F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last")))
-        reader = self.spark.read.schema(f"{self.seen_schema}, batch bigint")
+        window = F.col("window_start")
+        # The times travel as text, which no time zone can shift.
+        ends = {"first": F.min(window).cast("string"), "last": F.max(window).cast("string")}
+        ids, span = materialize_with(ids.distinct(), **ends)
+        in_span = window.between(*(F.lit(end).cast("timestamp_ntz") for end in span.values()))
+
+        reader = self.spark.read.schema(f"{_GROUP_SCHEMA}, counter int, id bigint, batch bigint")
         if self.counts.next_batch() > 0:
-            ids = ids.join(reader.parquet(self.seen).where(in_span).where(f"batch < {batch}"), ids.columns, "anti")
+            ids = ids.join(reader.parquet(self.seen).where(in_span & (F.col("batch") < batch)), ids.columns, "anti")
         ids.write.mode("overwrite").parquet(f"{self.seen}/batch={batch}")
+        unseen = reader.parquet(f"{self.seen}/batch={batch}")
+        self.counts.commit(batch, self._raised_counts(unseen, self.counts.read().where(in_span)))
 
-        added = [f"bigint(counter = {place}) AS {counter}" for place, counter in enumerate(self.counters)]
-        unseen = reader.parquet(f"{self.seen}/batch={batch}").selectExpr(*_GROUP, *added, "true AS is_new")
-        both = unseen.unionByName(self.counts.read().where(in_span), allowMissingColumns=True)
-        totals = [f"sum({counter}) AS {counter}" for counter in self.counters]
-        self.counts.commit(batch, both.groupBy(_GROUP).agg(*exprs([*totals, "bool_or(is_new) AS changed"])).where("changed"))
+    def _raised_counts(self, unseen: DataFrame, counts: DataFrame) -> DataFrame:
+        """The new counts of the windows and labels that have unseen ids."""
+        ones = [(F.col("counter") == place).cast("bigint").alias(name) for place, name in enumerate(self.counters)]
+        both = unseen.select(*_GROUP, *ones, F.lit(True).alias("raised")).unionByName(counts, allowMissingColumns=True)
+        totals = [F.sum(name).alias(name) for name in self.counters]
+        return both.groupBy(_GROUP).agg(*totals, F.bool_or("raised").alias("raised")).where("raised")
 
 
 class RevisionWindows(DistinctCounter):
@@ -72,17 +74,22 @@ class RevisionWindows(DistinctCounter):
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame, minutes: int = 20):
         super().__init__(spark, folder)
-        self.topics = lookup(catalogue.select("indicator_code", "topic"))
+        self.topics = catalogue.select("indicator_code", "topic")
         self.minutes = minutes
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> "RevisionWindows":
+        return cls(spark, folder, read_table(spark, data_dir, "indicators"))
+
     def events(self, rows: DataFrame) -> DataFrame:
-        windowed = rows.withColumn("window", F.window("published_at", f"{self.minutes} minutes"))
-        return windowed.join(self.topics, "indicator_code", "left").selectExpr(
-            "window.start AS window_start",
-            f"coalesce(topic, {literal(UNKNOWN)}) AS label",
-            "revision_id AS n_revisions",
-            "if(new_value IS NULL, revision_id, NULL) AS n_withdrawn",
-            f"if(received_at > published_at + INTERVAL {self.minutes} MINUTES, revision_id, NULL) AS n_late",
+        revision_id = F.col("revision_id")
+        is_late = F.col("received_at") > F.col("published_at") + F.make_dt_interval(mins=F.lit(self.minutes))
+        return rows.join(self.topics, "indicator_code", "left").select(
+            F.window("published_at", f"{self.minutes} minutes")["start"].alias("window_start"),
+            F.coalesce("topic", F.lit(UNKNOWN)).alias("label"),
+            revision_id.alias("n_revisions"),
+            F.when(F.isnull("new_value"), revision_id).alias("n_withdrawn"),
+            F.when(is_late, revision_id).alias("n_late"),
         )
 
     def result(self) -> DataFrame:
@@ -96,9 +103,11 @@ class RequestOutcomes(DistinctCounter):
     counters = ("n_requests", "n_callers")
 
     def events(self, rows: DataFrame) -> DataFrame:
-        answered = with_answers(rows, [COUNTRY_KEY, *map(measure_name, STUDY_INDICATORS)])
-        return answered.withColumn("window", F.window("requested_at", "1 hour")).selectExpr(
-            "window.start AS window_start", "answer AS label", "request_id AS n_requests", "caller_id AS n_callers"
+        return with_answers(rows, [COUNTRY_KEY, *map(measure_name, STUDY_INDICATORS)]).select(
+            F.window("requested_at", "1 hour")["start"].alias("window_start"),
+            F.coalesce("measure", "outcome").alias("label"),
+            F.col("request_id").alias("n_requests"),
+            F.col("caller_id").alias("n_callers"),
         )
 
     def result(self) -> DataFrame:

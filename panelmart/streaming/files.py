@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelmart.functions.means import zero_filled_mean
-from panelmart.functions.sql import exprs
-from panelmart.operators.cells import greatest_per_indicator, labelled
-from panelmart.operators.deliveries import current_panel_files, is_panel_file
-from panelmart.operators.joins import lookup
+from panelmart.operators.cells import greatest_per_indicator, with_all_of
+from panelmart.operators.deliveries import current_panel_files, is_panel_file, version
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.panel_files import clean_files
 from panelmart.scratch import materialize
 from panelmart.sources.keyed_table import DELETED, KeyedTable
 from panelmart.streaming.job import StreamJob
 from panelmart.streaming.panel import MATRIX_SCHEMA, MEASURES
-from panelmart.study import STUDY_INDICATORS, TRUSTED_YEARS, year_columns
+from panelmart.study import BY_NAME, STUDY_INDICATORS, TRUSTED_YEARS, year_columns
 
 
 class TrustedHistory(StreamJob):
@@ -36,48 +35,52 @@ class LiveRefresh(StreamJob):
     """Keeps the refined matrix equal to a full refresh while files are replaced.
 
     A maximum cannot be taken back, so each file's own means are stored too. A batch parses only its
-    newer files, and recomputes only the countries that those or their predecessors mention.
+    newer files, and recomputes only the countries that those or their predecessors mention. The
+    matrix is committed last, and the two tables before it are read as they were before the batch,
+    so a batch that stopped between them can simply run again.
     """
 
     input_table = "extracted_files"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        version = "rel_path string, fetched_at timestamp_ntz, file_id bigint"
-        self.versions = KeyedTable(spark, f"{folder}/versions", version, ["rel_path"])
-        self.file_means = KeyedTable(
-            spark, f"{folder}/file_means", f"rel_path string, {MATRIX_SCHEMA}", ["rel_path", "country"]
+        path = "rel_path string"
+        self.versions = KeyedTable(
+            spark, f"{folder}/versions", f"{path}, fetched_at timestamp_ntz, file_id bigint", ["rel_path"]
         )
+        self.file_means = KeyedTable(spark, f"{folder}/file_means", f"{path}, {MATRIX_SCHEMA}", ["rel_path", "country"])
         self.matrix = KeyedTable(spark, f"{folder}/matrix", MATRIX_SCHEMA, ["country"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.where(is_panel_file()).writeStream.foreachBatch(self.apply)
+        return stream.where(is_panel_file()).writeStream.foreachBatch(self._apply)
 
-    def apply(self, files: DataFrame, batch: int) -> None:
+    def result(self) -> DataFrame:
+        return self.matrix.read()
+
+    def _apply(self, files: DataFrame, batch: int) -> None:
         if self.matrix.has(batch):
             return
-        held = self.versions.read(before=batch).selectExpr("rel_path", "struct(fetched_at, file_id) AS held")
+        held = self.versions.read(before=batch).select("rel_path", version().alias("held"))
         offered = current_panel_files(files).join(held, "rel_path", "left")
-        newer = materialize(offered.where("held IS NULL OR struct(fetched_at, file_id) > held"))
+        newer = materialize(offered.where(F.isnull("held") | (version() > F.col("held"))))
         self.versions.commit(batch, newer)
         self.file_means.commit(batch, self._replaced_means(newer, batch))
         self.matrix.commit(batch, self._recomputed_countries(batch))
 
     def _replaced_means(self, newer: DataFrame, batch: int) -> DataFrame:
         """The new files' means by country, and a deletion for each country that a file has lost."""
-        records = labelled(clean_files(newer, ["rel_path"]))
-        new = records.selectExpr("rel_path", "country_name AS country", "indicator_name", f"{zero_filled_mean()} AS mean")
+        new = with_all_of(clean_files(newer, ["rel_path"]), BY_NAME).select(
+            "rel_path", F.col("country_name").alias("country"), "indicator_name", zero_filled_mean().alias("mean")
+        )
         old = self.file_means.read(before=batch, matching=self.versions.changes(batch).select("rel_path"))
-        means = greatest_per_indicator("mean", dict(zip(MEASURES, STUDY_INDICATORS)))
         both = new.unionByName(old.select("rel_path", "country"), allowMissingColumns=True)
-        return both.groupBy("rel_path", "country").agg(*means, F.expr(f"count(mean) = 0 AS {DELETED}"))
+        means = greatest_per_indicator(F.col("mean"), dict(zip(MEASURES, STUDY_INDICATORS)))
+        return both.groupBy("rel_path", "country").agg(*means, (F.count("mean") == 0).alias(DELETED))
 
     def _recomputed_countries(self, batch: int) -> DataFrame:
+        """The touched countries' means over all files, and a deletion for each that no file mentions any more."""
         touched = self.file_means.changes(batch).select("country")
-        sources = self.file_means.read(matching=lookup(touched.distinct()))
-        greatest = exprs(f"max({measure}) AS {measure}" for measure in MEASURES)
+        sources = self.file_means.read(matching=broadcast_if_small(touched.distinct()))
         countries = sources.unionByName(touched, allowMissingColumns=True).groupBy("country")
-        return countries.agg(*greatest, F.expr(f"count(rel_path) = 0 AS {DELETED}"))
-
-    def result(self) -> DataFrame:
-        return self.matrix.read()
+        greatest = [F.max(measure).alias(measure) for measure in MEASURES]
+        return countries.agg(*greatest, (F.count("rel_path") == 0).alias(DELETED))

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelmart.operators.batches import in_batches
@@ -32,12 +33,18 @@ class StreamJob(ABC):
     job writes in such a way that this loses and doubles nothing.
     """
 
+    # The input table whose schema the files in the inbox have.
     input_table: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> "StreamJob":
+        """The job, new or stopped, with whatever else it needs taken from a folder of input tables."""
+        return cls(spark, folder)
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink."""
@@ -62,12 +69,12 @@ class StreamJob(ABC):
         self.start(inbox).awaitTermination()
 
     def backfill(self, rows: DataFrame, n_batches: int = 3) -> DataFrame:
-        """Feed a stored table through the job in order of arrival, and return the result.
+        """Feed a stored table through a new job in order of arrival, and return the result.
 
         The job stops after each batch and resumes from its saved progress, as under a scheduler.
         """
         inbox = f"{self.folder}/inbox"
-        for batch in in_batches(rows, _ARRIVAL[self.input_table], n_batches):
+        for batch in in_batches(rows, F.expr(_ARRIVAL[self.input_table]), n_batches):
             batch.write.mode("append").parquet(inbox)
             self.catch_up(inbox)
         return self.result()

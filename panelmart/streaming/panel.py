@@ -22,10 +22,8 @@ class LiveMatrix(StreamJob):
         self.matrix = KeyedTable(spark, f"{folder}/matrix", MATRIX_SCHEMA, ["country"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return with_short_names(country_matrix(stream)).writeStream.outputMode("update").foreachBatch(self.apply)
-
-    def apply(self, countries: DataFrame, batch: int) -> None:
-        self.matrix.commit(batch, countries)
+        changed_countries = with_short_names(country_matrix(stream)).writeStream.outputMode("update")
+        return changed_countries.foreachBatch(lambda countries, batch: self.matrix.commit(batch, countries))
 
     def result(self) -> DataFrame:
         return self.matrix.read()

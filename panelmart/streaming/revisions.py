@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelmart.operators.cells import to_observations, to_series
-from panelmart.operators.joins import lookup
-from panelmart.operators.revisions import REVISION, REVISION_TYPE, addresses_cell, replacements, winners
+from panelmart.operators.cells import keep_indicators, to_observations, to_series
+from panelmart.operators.joins import broadcast_if_small
+from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, replacements, revision, winners
 from panelmart.scratch import materialize
 from panelmart.sources.keyed_table import DELETED, KeyedTable
+from panelmart.sources.tables import read_panel, read_table
 from panelmart.streaming.job import StreamJob
-from panelmart.study import BY_CODE, CELL, LOW_LIFE_EXPECTANCY
+from panelmart.study import BY_CODE, CELL, LIFE_TOTAL, LOW_LIFE_EXPECTANCY
 
 _CELL_SCHEMA = "country_code string, indicator_code string, obs_year int"
+_ALERT_SCHEMA = (
+    "revision_id bigint, country_code string, obs_year int, old_value double, new_value double, direction string"
+)
 
 
 class LatestCells(StreamJob):
     """Keeps the current value of every corrected cell, and quarantines revisions that name no cell.
 
-    The state holds each cell's winner, withdrawals too, so an older revision cannot revive a value.
+    The state holds one winner per cell, withdrawals too, so an older revision cannot revive a value.
     """
 
     input_table = "cell_revisions"
@@ -31,57 +35,67 @@ class LatestCells(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # A revision without a cell is a group of its own, so that it reaches the sink.
-        stray = F.expr(f"if({' OR '.join(f'{key} IS NULL' for key in CELL)}, revision_id, NULL) AS stray_id")
-        latest = stream.groupBy(*CELL, stray).agg(F.expr(f"max({REVISION}) AS winner"))
-        return latest.writeStream.outputMode("update").foreachBatch(self.apply)
+        stray_id = F.when(~addresses_cell(years=None), F.col("revision_id")).alias("stray_id")
+        latest = stream.groupBy(*CELL, stray_id).agg(F.max(revision()).alias("winner"))
+        return latest.writeStream.outputMode("update").foreachBatch(self._apply)
 
-    def apply(self, changed: DataFrame, batch: int) -> None:
+    def result(self) -> DataFrame:
+        return self.cells.read()
+
+    def _apply(self, changed: DataFrame, batch: int) -> None:
         changed = materialize(changed.select(*CELL, "stray_id", "winner.*"))
         strays = changed.where("stray_id IS NOT NULL").drop("stray_id")
         strays.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch}")
-        cells = changed.where("stray_id IS NULL")
-        self.cells.commit(batch, cells.selectExpr("*", "new_value AS obs_value", f"new_value IS NULL AS {DELETED}"))
-
-    def result(self) -> DataFrame:
-        return self.cells.read()
+        cells = changed.where("stray_id IS NULL").withColumnRenamed("new_value", "obs_value")
+        self.cells.commit(batch, cells.withColumn(DELETED, F.isnull("obs_value")))
 
 
 class ThresholdAlerts(StreamJob):
-    """Appends an alert whenever a correction moves a cell of the watched indicators across a threshold."""
+    """Appends an alert whenever a correction moves a cell of the watched indicators across a threshold.
+
+    Batches must come in order of `received_at`. A stateful function would hand all revisions of a
+    cell to one task, so each batch is ordered by a sliced window, and the cells are kept in a table.
+    """
 
     input_table = "cell_revisions"
 
     def __init__(self, spark: SparkSession, folder: str, watched: DataFrame, threshold: float = LOW_LIFE_EXPECTANCY):
         """`watched` lists the indicators by `indicator_code`."""
         super().__init__(spark, folder)
-        self.watched = lookup(watched.select("indicator_code"))
+        self.watched = watched.select("indicator_code")
         self.threshold = threshold
         self.cells = KeyedTable(spark, f"{folder}/cells", f"{_CELL_SCHEMA}, winner {REVISION_TYPE}", CELL)
+        self.alerts = f"{folder}/alerts"
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> "ThresholdAlerts":
+        """The job that watches total life expectancy, starting from the raw panel."""
+        job = cls(spark, folder, keep_indicators(read_table(spark, data_dir, "indicators"), [LIFE_TOTAL]))
+        job.initialize(read_panel(spark, data_dir))
+        return job
 
     def initialize(self, panel: DataFrame) -> None:
         """Take the cells' first values from the panel, unless the job has been started before."""
         series = to_series(panel.join(self.watched, "indicator_code", "semi"), BY_CODE)
-        unrevised = f"cast(struct(NULL, NULL, obs_value) AS {REVISION_TYPE}) AS winner"
-        self.cells.initialize(to_observations(series, BY_CODE).selectExpr(*CELL, unrevised))
+        unrevised = F.struct(F.lit(None), F.lit(None), "obs_value").cast(REVISION_TYPE)
+        self.cells.initialize(to_observations(series, BY_CODE).select(*CELL, unrevised.alias("winner")))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.where(addresses_cell()).writeStream.foreachBatch(self.apply)
+        revisions = stream.where(addresses_cell()).join(self.watched, "indicator_code", "semi")
+        return revisions.writeStream.foreachBatch(self._apply)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(_ALERT_SCHEMA).parquet(self.alerts).drop("batch")
 
-    def apply(self, revisions: DataFrame, batch: int) -> None:
+    def _apply(self, revisions: DataFrame, batch: int) -> None:
         if self.cells.has(batch):
             return
-        revisions = revisions.join(self.watched, "indicator_code", "semi")
-        cells = self.cells.read(matching=lookup(revisions.select(*CELL).distinct()))
+        cells = self.cells.read(matching=broadcast_if_small(revisions.select(*CELL).distinct()))
         applied = materialize(replacements(revisions, cells))
-        direction = f"if(new_value < {self.threshold}, 'fell_below', 'reached_{self.threshold:g}') AS direction"
-        crossings = applied.where(f"(old_value < {self.threshold}) != (new_value < {self.threshold})")
-        alerts = crossings.selectExpr("revision_id", "country_code", "obs_year", "old_value", "new_value", direction)
-        alerts.write.mode("overwrite").parquet(f"{self.folder}/alerts/batch={batch}")
-        self.cells.commit(batch, winners(applied))
-
-    def result(self) -> DataFrame:
-        schema = (
-            "revision_id bigint, country_code string, obs_year int, old_value double, new_value double, "
-            "direction string"
+        was_low, is_low = F.col("old_value") < self.threshold, F.col("new_value") < self.threshold
+        direction = F.when(is_low, "fell_below").otherwise(f"reached_{self.threshold:g}")
+        alerts = applied.where(was_low != is_low).select(
+            "revision_id", "country_code", "obs_year", "old_value", "new_value", direction.alias("direction")
         )
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/alerts").drop("batch")
+        alerts.write.mode("overwrite").parquet(f"{self.alerts}/batch={batch}")
+        self.cells.commit(batch, winners(applied))

@@ -47,9 +47,14 @@ BY_CODE = ("country_code", "indicator_code")
 CELL = (*BY_CODE, "obs_year")
 
 
+def year_column(year: int) -> str:
+    """The panel's column name for a year."""
+    return f"y{year}"
+
+
 def year_columns(years: Iterable[int] = PANEL_YEARS) -> list[str]:
     """The panel's column names for these years."""
-    return [f"y{year}" for year in years]
+    return [year_column(year) for year in years]
 
 
 def measure_name(indicator: str) -> str:

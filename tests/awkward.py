@@ -130,7 +130,8 @@ def _file_text(rng: random.Random) -> str | None:
         odd_rate = rng.choice([0, 0, 0.2])
         cells = [rng.choice(odd_numbers if rng.random() < odd_rate else [68, 69.5, 72]) for _ in header[4:]]
         record = [rng.choice(ONE_LINE_NAMES), "7", rng.choice([*CATALOGUED[:4], *UNLISTED[::3]]), "I", *cells]
-        records.append(rng.choice([*[record] * 9, record[:-3], record[:2], [*record, 1], header, records[-1], [], [" "]]))
+        damaged = [record[:-3], record[:2], [*record, 1], header, records[-1], [], [" "]]
+        records.append(rng.choice([record] * 9 + damaged))
     dialect = {"lineterminator": rng.choice(["\n", "\r\n"]), "quoting": rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
     text = rng.choice(["", "", "\ufeff", "\n", "\ufeff\r\n\n"]) + csv_text(records, **dialect)
     return text[: -rng.randint(2, 90)].rstrip("\r") if rng.random() < 0.3 else text
@@ -160,14 +161,15 @@ def _revisions(rng: random.Random) -> list[dict]:
         published = 11_600 + 5 * rng.randrange(60)
         received = published + rng.choice([-5, 0, 20, 20.001, 150])
         value = rng.choice([None, 0.0, 69.99, 70.0, 70.0, 71.5])
-        rows.append(revision_row(revision_id, rng.choice([cell, cell, (CODES[1], "I2", 2015)]), value, published, received))
+        busy_cell = (CODES[1], "I2", 2015)
+        rows.append(revision_row(revision_id, rng.choice([cell, cell, busy_cell]), value, published, received))
     return rows + rng.choices(rows, k=30) + [rows[0]] * 100
 
 
 def _requests(rng: random.Random) -> list[dict]:
     name = measure_name(LIFE_TOTAL)
-    typed = [name, name.upper(), f"\t{name}\u00a0\n", f"\u3000{name}", f"{name}\u200b", name[4:], "Avg number of infant deaths"]
-    typed += [None, "", " ", "Country", " cOUNTRY\u2003", "missing", "ok", "x" * 5000]
+    typed = [name, name.upper(), f"\t{name}\u00a0\n", f"\u3000{name}", f"{name}\u200b", name[4:]]
+    typed += ["Avg number of infant deaths", None, "", " ", "Country", " cOUNTRY\u2003", "missing", "ok", "x" * 5000]
     rows = [
         {
             "request_id": request_id,

@@ -63,7 +63,8 @@ def test_stage_by_stage(run, download, tmp_path):
 def test_unreadable_files_show_in_the_exit_code(run, tmp_path):
     data_dir = write_tables(tmp_path / "data", extracted_files=[file_row(1, "a", None)])
     table = f"{data_dir}/extracted_files.parquet"
-    assert "failures=1" in run("land", table, tmp_path / "raw", tmp_path / "ledger", "--from-table", exit_code=FILES_FAILED)
+    printed = run("land", table, tmp_path / "raw", tmp_path / "ledger", "--from-table", exit_code=FILES_FAILED)
+    assert "failures=1" in printed
 
 
 def test_named_queries(run, small_dir):

@@ -1,10 +1,12 @@
 """Splitting lines and judging headers, against Python's own CSV module and by hand."""
 
 import csv
+from collections.abc import Callable
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Column
 
 from panelmart.functions import csv as dialect
 from panelmart.operators import panel_files
@@ -12,33 +14,34 @@ from panelmart.study import LIFE_TOTAL
 from tests.support import LABELS, csv_text, file_row, frame, panel_text, rows_of
 
 
-def evaluate(spark, expression: str, texts: list[str]) -> list:
+def evaluate(spark, function: Callable[[Column], Column], texts: list[str]) -> list:
     rows = spark.createDataFrame(list(enumerate(texts)), "place int, text string")
-    return [value for _, value in sorted(rows.selectExpr("place", expression).collect())]
+    return [value for _, value in sorted(rows.select("place", function(rows["text"])).collect())]
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text('a ,"\\\u00e9', min_size=1, max_size=12), min_size=200, max_size=200))
 def test_any_line_splits_as_python_splits_it(spark, lines):
     expected = [[field or None for field in next(csv.reader([line]))] for line in lines]
-    assert evaluate(spark, dialect.split_fields("text"), lines) == expected
-    assert evaluate(spark, dialect.field_at("text", 2), lines) == [[*fields, None, None][2] for fields in expected]
+    assert evaluate(spark, dialect.split_fields, lines) == expected
+    thirds = [[*fields, None, None][2] for fields in expected]
+    assert evaluate(spark, lambda line: dialect.field_at(line, 2), lines) == thirds
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     field = 'a"b,' * 200_000
-    assert evaluate(spark, dialect.split_fields("text"), [csv_text([[field, "end"]]).strip()]) == [[field, "end"]]
+    assert evaluate(spark, dialect.split_fields, [csv_text([[field, "end"]]).strip()]) == [[field, "end"]]
 
 
 def test_only_plain_decimals_are_numbers(spark):
     numbers = {"1": 1.0, "-2.50": -2.5, "1E-2": 0.01, "007": 7.0}
     others = ["..", "n/a", "1,204.5", " 1", "1 ", "+1", ".5", "1.", "1d", "NaN", "Infinity", "0x1", "1\r", "\u0661"]
-    assert evaluate(spark, dialect.to_number("text"), [*numbers, *others]) == [*numbers.values()] + [None] * len(others)
+    assert evaluate(spark, dialect.to_number, [*numbers, *others]) == [*numbers.values()] + [None] * len(others)
 
 
 def test_types_widen_at_the_limits_of_32_and_64_bits(spark):
     fields = [str(2**31 - 1), str(-(2**31)), str(2**31), str(2**63 - 1), str(2**63), "1.0", "1e3", "x"]
-    types = [dialect.FIELD_TYPES[rank] for rank in evaluate(spark, dialect.type_rank("text"), fields)]
+    types = [dialect.FIELD_TYPES[rank] for rank in evaluate(spark, dialect.type_rank, fields)]
     assert types == ["int", "int", "bigint", "bigint", "double", "double", "double", "string"]
 
 
@@ -56,7 +59,8 @@ def test_header_verdicts(spark):
         ("ok", 16, 2): "\ufeff\n" + csv_text([[*LABELS, *years[:-1], ""], [" "], [], ["x"]]),
     }
     files = [file_row(place, "a/panel.csv", text) for place, text in enumerate(texts.values())]
-    assert [row[2:] for row in rows_of(panel_files.check_headers(frame(spark, "extracted_files", files)))] == list(texts)
+    checked = panel_files.check_headers(frame(spark, "extracted_files", files))
+    assert [row[2:] for row in rows_of(checked)] == list(texts)
 
 
 @pytest.mark.parametrize("n_records", [panel_files.LINES_PER_PIECE - 3, 8 * panel_files.LINES_PER_PIECE])

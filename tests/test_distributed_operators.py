@@ -9,14 +9,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelmart.operators import ordering
 from panelmart.operators.aliases import connected_components
 from panelmart.operators.cells import to_series
 from panelmart.operators.correlations import pairwise_correlations
 from panelmart.operators.hierarchy import roll_up
-from panelmart.operators.joins import BROADCAST_LIMIT_SETTING, lookup
+from panelmart.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from panelmart.operators.neighbours import nearest_neighbours
-from panelmart.operators.ordering import Running, with_row_index, with_running, with_standing
+from panelmart.operators.ordering import SLICE, Running, Sliced, with_row_index, with_running, with_standing
 from panelmart.operators.quantiles import describe_values
 from panelmart.plans.comparisons import INDICATOR_CORRELATIONS_SQL
 from panelmart.session import settings
@@ -70,7 +69,7 @@ def test_standing_counts_ties_that_span_slices(skewed):
 
 
 def test_slices_split_a_hot_group_evenly(skewed):
-    sizes = Counter(row[-1] for row in ordering._slice(skewed, ["team", "value", "id"]).collect())
+    sizes = Counter(row[SLICE] for row in Sliced.along(skewed, ["team", "value", "id"]).rows.collect())
     assert len(sizes) == 4
     assert max(sizes.values()) < 0.35 * 900
 
@@ -101,7 +100,7 @@ def test_statistics_equal_pandas(spark):
 def test_lookup_is_broadcast_only_if_its_bytes_fit(spark, limit, join):
     few_long_rows = spark.range(3).selectExpr("id", "repeat('x', 500) AS text")
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
-        joined = spark.range(10).join(lookup(few_long_rows), "id")
+        joined = spark.range(10).join(broadcast_if_small(few_long_rows), "id")
     assert joined.count() == 3
     assert join in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -135,7 +134,8 @@ def test_roll_up_equals_walking_every_chain(spark, cycle_length):
         spread = (min(known), max(known), sum(known) / len(known)) if known else (None, None, None)
         expected.append((name, len(links), max(links.values(), default=0), len(known), *spread))
 
-    areas = spark.createDataFrame([(name, parents[name], values[name]) for name in names], "area int, parent int, value double")
+    rows = [(name, parents[name], values[name]) for name in names]
+    areas = spark.createDataFrame(rows, "area int, parent int, value double")
     assert rows_of(roll_up(areas)) == expected
 
 

@@ -32,7 +32,13 @@ def standardised_profiles(data_dir: str) -> pd.DataFrame:
 
 
 def living_conditions(data_dir: str) -> list[str]:
-    return sorted(read_pandas(data_dir, "indicators").query("topic == @LIVING_CONDITIONS")["indicator_name"])
+    catalogue = read_pandas(data_dir, "indicators")
+    return sorted(catalogue.loc[catalogue["topic"] == LIVING_CONDITIONS, "indicator_name"])
+
+
+def study_series(data_dir: str, country: str = "country_name") -> pd.DataFrame:
+    series = read_series(data_dir, country)
+    return series[series.index.isin(STUDY_INDICATORS, level="indicator_name")]
 
 
 def median_relative_error(estimate: pd.Series, actual: pd.Series) -> float:
@@ -102,7 +108,8 @@ def test_adjusted_means_equal_a_regression_on_dummies(spark, request, tables):
 
 
 def test_years_without_a_linking_country_have_no_adjusted_mean(spark):
-    rows = [panel_row("a", "split", [1.0, 2.0], 2000), panel_row("b", "split", [5.0], 2010), panel_row("a", "one", [3.0])]
+    rows = [panel_row("a", "split", [1.0, 2.0], 2000), panel_row("b", "split", [5.0], 2010)]
+    rows.append(panel_row("a", "one", [3.0]))
     assert rows_of(adjusted_trends(to_series(frame(spark, "raw_panel", rows)))) == [
         ("one", 2013, 1, 3.0, 3.0),
         ("split", 2000, 1, 1.0, None),
@@ -130,7 +137,7 @@ def test_regression_beats_the_mean_on_held_out_countries(spark, medium_dir):
 
 def test_regression_never_sees_held_out_targets(spark, small_dir):
     panel = read_panel(spark, small_dir)
-    is_secret = F.expr(predictors.IS_HELD_OUT) & (F.col("indicator_name") == LIFE_TOTAL)
+    is_secret = predictors.is_held_out() & (F.col("indicator_name") == LIFE_TOTAL)
     altered = panel.withColumn("y2015", F.when(is_secret, 1e6).otherwise(F.col("y2015")))
     one, other = (predictors.regress_indicator(rows, living_conditions(small_dir)) for rows in (panel, altered))
     assert_same_rows(one.drop("actual").toArrow(), other.drop("actual").toArrow())
@@ -140,13 +147,15 @@ def test_classifier_covers_every_described_country(spark, data_dir):
     series = read_series(data_dir, "country_code")[year_columns(DECADE)].dropna(how="all").reset_index()
     described = series[series["indicator_name"].isin(living_conditions(data_dir))]["country_code"]
     found = learning.income_group_classifier(spark, data_dir).toPandas()
-    assert sorted(found["country_code"]) == sorted(set(described) & set(read_pandas(data_dir, "countries")["country_code"]))
+    registered = read_pandas(data_dir, "countries")["country_code"]
+    assert sorted(found["country_code"]) == sorted(set(described) & set(registered))
     assert set(found["predicted_group"]) <= set(found[~found["held_out"]]["income_group"].dropna())
 
 
 def test_classifier_beats_the_commonest_group_without_held_out_labels(spark, medium_dir):
     countries = read_table(spark, medium_dir, "countries")
-    masked = countries.withColumn("income_group", F.expr(f"if({predictors.IS_HELD_OUT}, 'Secret', income_group)"))
+    secret = F.when(predictors.is_held_out(), "Secret").otherwise(F.col("income_group"))
+    masked = countries.withColumn("income_group", secret)
     found = predictors.classify_income(read_panel(spark, medium_dir), masked, living_conditions(medium_dir)).toPandas()
     truth = found["country_code"].map(read_pandas(medium_dir, "countries").set_index("country_code")["income_group"])
     tested = found["held_out"] & truth.notna()
@@ -164,7 +173,7 @@ def test_predictors_cope_with_a_single_training_row(spark):
 
 
 def test_forecast_covers_every_complete_series(spark, data_dir):
-    series = read_series(data_dir).query("indicator_name in @STUDY_INDICATORS").dropna(subset=year_columns(DECADE))
+    series = study_series(data_dir).dropna(subset=year_columns(DECADE))
     found = learning.forecast_last_year(spark, data_dir).toPandas().set_index(series.index.names).sort_index()
     assert list(found.index) == list(series.index)
     np.testing.assert_array_equal(found["actual"], series["y2023"])
@@ -187,7 +196,7 @@ def test_forecast_ignores_a_slip_in_the_last_year(spark):
 
 def visible_decade(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The study series' decade as it is, and with the held-out countries' 2014 and 2021 hidden."""
-    decade = read_series(data_dir, "country_code").query("indicator_name in @STUDY_INDICATORS")[year_columns(DECADE)]
+    decade = study_series(data_dir, "country_code")[year_columns(DECADE)]
     visible = decade.copy()
     visible.loc[[code[-1] in "01" for code, _ in visible.index], ["y2014", "y2021"]] = np.nan
     return decade, visible.dropna(how="all")
@@ -204,7 +213,7 @@ def test_imputation_covers_every_missing_cell(spark, data_dir):
 
 
 def test_imputation_beats_the_series_mean_without_seeing_hidden_cells(spark, medium_dir):
-    hidden = {column: F.expr(f"if({predictors.IS_HELD_OUT}, NULL, {column})") for column in ("y2014", "y2021")}
+    hidden = {column: F.when(~predictors.is_held_out(), F.col(column)) for column in ("y2014", "y2021")}
     imputed = learning.impute_missing_cells(spark, medium_dir)
     blind = impute(read_panel(spark, medium_dir).withColumns(hidden))
     assert_same_rows(imputed.drop("actual").toArrow(), blind.drop("actual").toArrow())
@@ -233,7 +242,8 @@ def test_breaks_are_told_from_slips_shocks_and_trends(spark):
         for name, factor in factors.items()
         for values in [(60 + 0.2 * (years - 2000) + rng.normal(0, 0.15, 25)) * factor]
     ]
-    rows += [panel_row("c0", "zeros", [0.0] * 25, 2000), panel_row("c0", "few", [1.0, 9.0]), panel_row("c0", "none", [])]
+    rows += [panel_row("c0", "zeros", [0.0] * 25, 2000), panel_row("c0", "few", [1.0, 9.0])]
+    rows.append(panel_row("c0", "none", []))
     breaks = level_breaks(to_series(frame(spark, "raw_panel", rows)))
     assert rows_of(breaks.groupBy("indicator_name", "break_year", "splits_mean").count()) == [
         ("down in 2006", 2006, False, 20),

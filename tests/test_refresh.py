@@ -7,11 +7,11 @@ from pyspark.errors import PythonException
 
 from panelmart.errors import ZoneMissing
 from panelmart.jobs import refresh as refreshing
-from panelmart.jobs.cleaning import clean_raw_zone, quarantine_records
-from panelmart.jobs.landing import land_files, open_ledger
+from panelmart.jobs.cleaning import clean_raw_zone
+from panelmart.jobs.landing import land_files, land_folder, open_ledger
+from panelmart.jobs.quarantine import quarantine_records
 from panelmart.jobs.refresh import Lake, refresh, resume
 from panelmart.session import settings
-from panelmart.sources.raw_zone import read_extracted_folder
 from panelmart.study import LIFE_TOTAL, measure_name
 from tests.support import file_row, frame, panel_text, rows_of
 
@@ -60,7 +60,8 @@ def test_later_landings_write_only_newer_versions(spark, lake):
     late_tied_and_failed = delivery(spark, file_row(4, "a", "a1"), file_row(5, "b", "b2"), file_row(6, "c", None, 40))
     assert land_files(late_tied_and_failed, lake.raw, lake.ledger).n_written == 1
     assert files_in(lake.raw) == {"a": b"a2", "b": b"b2", "c": b"c1"}
-    assert rows_of(open_ledger(spark, lake.ledger).read().select("rel_path", "file_id")) == [("a", 1), ("b", 5), ("c", 3)]
+    ledger = open_ledger(spark, lake.ledger).read()
+    assert rows_of(ledger.select("rel_path", "file_id")) == [("a", 1), ("b", 5), ("c", 3)]
 
 
 def test_a_path_cannot_leave_the_raw_zone(spark, lake):
@@ -75,7 +76,7 @@ def test_an_unpacked_folder_lands_unchanged(spark, lake, tmp_path):
         path = tmp_path / "unpacked" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
-    land_files(read_extracted_folder(spark, str(tmp_path / "unpacked")), lake.raw, lake.ledger)
+    land_folder(spark, str(tmp_path / "unpacked"), lake.raw, lake.ledger)
     assert files_in(lake.raw) == contents
 
 
@@ -103,18 +104,19 @@ def test_refresh_reports_each_stage_and_can_be_repeated(spark, lake):
     bad = [file_row(2, "b/panel.csv", "<html>"), file_row(3, "c/panel.csv", ""), file_row(4, "d/panel.csv", "\n")]
     files = delivery(spark, life_file(1, "a", x=60, y=80), *bad, file_row(5, "e/panel.csv", None))
     for run in range(2):
-        assert refresh(files, lake) == {
+        assert refresh(spark, files, lake) == {
             "land": {"batch": run, "uploads": 4, "failures": 1, "n_written": 0 if run else 4, "succeeded": False},
             "clean": {"n_files": 4, "n_rejected": 3, "n_records": 2},
             "refine": {"n_countries": 2},
         }
         assert life_means(spark, lake) == {"x": 60, "y": 80}
-    assert [verdict for _, verdict in rows_of(spark.read.parquet(lake.rejected))] == ["wrong_labels", "empty", "empty"]
+    verdicts = rows_of(spark.read.parquet(lake.verdicts).select("rel_path", "verdict"))
+    assert [verdict for _, verdict in verdicts] == ["ok", "wrong_labels", "empty", "empty"]
 
 
 def test_a_failed_stage_leaves_the_refined_zone_and_is_resumed(spark, lake, monkeypatch):
     assert resume(spark, lake) == {}
-    refresh(delivery(spark, life_file(1, "a", x=60), life_file(2, "b", y=70)), lake)
+    refresh(spark, delivery(spark, life_file(1, "a", x=60), life_file(2, "b", y=70)), lake)
     before = files_in(lake.refined)
 
     def fail(*_):
@@ -122,7 +124,7 @@ def test_a_failed_stage_leaves_the_refined_zone_and_is_resumed(spark, lake, monk
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
         patch.setattr(refreshing, "refine_trusted_zone", fail)
-        refresh(delivery(spark, life_file(3, "a", 20, z=65)), lake)
+        refresh(spark, delivery(spark, life_file(3, "a", 20, z=65)), lake)
     assert files_in(lake.refined) == before
 
     monkeypatch.setattr(refreshing, "clean_raw_zone", fail)

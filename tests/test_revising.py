@@ -1,13 +1,15 @@
 """Tables that take upserts, and the jobs that merge corrections into them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelmart.jobs.revising import RevisedMeans, RevisedPanel
 from panelmart.operators.batches import in_batches
-from panelmart.plans.common_sql import ZERO_FILLED_MEAN
+from panelmart.plans.common_sql import ZERO_FILLED_MEAN, revised_panel
 from panelmart.plans.revisions import MERGE_REVISIONS_SQL
 from panelmart.sources.keyed_table import DELETED, KeyedTable
 from panelmart.sources.tables import read_panel, read_table
+from panelmart.study import DECADE
 from tests.support import assert_same_rows, frame, panel_row, revision_row, rows_of, run_sql
 
 
@@ -46,7 +48,7 @@ def test_a_half_written_batch_is_invisible_until_it_is_written_again(spark, tabl
 
 def test_batches_hold_every_row_once_in_order(spark, small_dir):
     revisions = read_table(spark, small_dir, "cell_revisions")
-    batches = [rows_of(batch.select("received_at")) for batch in in_batches(revisions, "received_at", 4)]
+    batches = [rows_of(batch.select("received_at")) for batch in in_batches(revisions, F.col("received_at"), 4)]
     assert all(batches)
     assert sum(batches, []) == rows_of(revisions.select("received_at"))
 
@@ -54,7 +56,7 @@ def test_batches_hold_every_row_once_in_order(spark, small_dir):
 def test_merging_backwards_and_twice_gives_the_same_panel(spark, awkward_dir, tmp_path):
     panel = RevisedPanel(spark, str(tmp_path))
     panel.initialize(read_panel(spark, awkward_dir))
-    older, newer = in_batches(read_table(spark, awkward_dir, "cell_revisions"), "published_at", 2)
+    older, newer = in_batches(read_table(spark, awkward_dir, "cell_revisions"), F.col("published_at"), 2)
     for batch, revisions in [(0, newer), (0, newer), (1, older), (2, newer)]:
         RevisedPanel(spark, str(tmp_path)).merge(batch, revisions)
     assert panel.table.changes(2).isEmpty()
@@ -85,7 +87,10 @@ def test_only_new_and_changed_means_are_reported(spark, tmp_path):
 def test_incremental_means_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     means = RevisedMeans(spark, str(tmp_path))
     means.initialize(read_panel(spark, awkward_dir))
-    for revisions in in_batches(read_table(spark, awkward_dir, "cell_revisions"), "received_at", 2):
+    for revisions in in_batches(read_table(spark, awkward_dir, "cell_revisions"), F.col("received_at"), 2):
         means.apply(revisions)
-    rebuilt = f"SELECT country_code, indicator_code, {ZERO_FILLED_MEAN} AS avg_value FROM ({MERGE_REVISIONS_SQL})"
+    # A revision of a year outside the decade adds no series to the means.
+    rebuilt = f"""
+        WITH {revised_panel(DECADE)}
+        SELECT country_code, indicator_code, {ZERO_FILLED_MEAN} AS avg_value FROM revised"""
     assert_same_rows(means.read().toArrow(), run_sql(rebuilt, awkward_dir))

@@ -59,7 +59,8 @@ def test_frequent_codes_are_all_found(spark, data_dir):
 def test_frequent_codes_survive_many_more_codes_than_counters(spark):
     code = "CASE WHEN id % 100 = 0 THEN 'frequent' WHEN id % 150 = 1 THEN 'rare' ELSE string(id) END AS code"
     rows = spark.range(300_000, numPartitions=5).selectExpr(code)
-    assert rows_of(sketches.frequent_codes(rows, {"any": "code"})) == [("any", "frequent", pytest.approx(3000, abs=300))]
+    found = sketches.frequent_codes(rows, {"any": "code"})
+    assert rows_of(found) == [("any", "frequent", pytest.approx(3000, abs=300))]
 
 
 def test_sample_has_twenty_countries_per_indicator_with_their_means(spark, data_dir):

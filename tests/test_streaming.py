@@ -7,10 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from panelmart.operators.cells import keep_indicators
 from panelmart.plans import streams
 from panelmart.sources.keyed_table import KeyedTable
-from panelmart.sources.tables import read_panel, read_table
+from panelmart.sources.tables import read_table
 from panelmart.streaming.counters import RequestOutcomes, RevisionWindows
 from panelmart.streaming.files import LiveRefresh, TrustedHistory
 from panelmart.streaming.job import StreamJob
@@ -33,14 +32,7 @@ STATEMENTS = {
 
 def open_job(kind: type[StreamJob], spark, folder: Path, data_dir: str) -> StreamJob:
     """The job as a new process would open it."""
-    catalogue = read_table(spark, data_dir, "indicators")
-    if kind is RevisionWindows:
-        return RevisionWindows(spark, str(folder), catalogue)
-    if kind is ThresholdAlerts:
-        job = ThresholdAlerts(spark, str(folder), keep_indicators(catalogue, [LIFE_TOTAL]))
-        job.initialize(read_panel(spark, data_dir))
-        return job
-    return kind(spark, str(folder))
+    return kind.open(spark, str(folder), data_dir)
 
 
 def deliver(inbox: Path, table: str, rows: list[dict]) -> str:
@@ -91,7 +83,8 @@ def test_the_matrix_follows_replaced_files_after_every_batch(spark, tmp_path):
     job = LiveRefresh(spark, str(tmp_path))
 
     def after(file_id: int, office: str, minute: int, text: str) -> dict[str, float]:
-        job.catch_up(deliver(tmp_path / "inbox", job.input_table, [file_row(file_id, f"{office}/panel.csv", text, minute)]))
+        file = file_row(file_id, f"{office}/panel.csv", text, minute)
+        job.catch_up(deliver(tmp_path / "inbox", job.input_table, [file]))
         return dict(job.result().select("country", "avg_life_total").collect())
 
     assert after(1, "a", 20, panel_text(("x", LIFE_TOTAL, 80), ("y", LIFE_TOTAL, 60))) == {"x": 80, "y": 60}
