@@ -25,6 +25,7 @@ from panelmart.plans.registry import QUERIES
 from panelmart.session import get_session
 from panelmart.sources.catalog import countries_below, publish_refined
 from panelmart.sources.exports import write_csv, write_json_records
+from panelmart.sources.storage import require_outside
 from panelmart.sources.tables import read_like
 from panelmart.sources.zones import read_refined, read_zone
 from panelmart.streaming.registry import STREAMS
@@ -133,11 +134,13 @@ def chart(spark: SparkSession, args: Arguments) -> None:
 
 def export_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace a CSV export of any Parquet zone."""
+    require_outside(spark, args.zone, args.target)
     write_csv(read_zone(spark, args.zone), args.target, args.single_file)
 
 
 def export_json(spark: SparkSession, args: Arguments) -> None:
     """Replace a JSON Lines export of the refined zone, with one folder per measure."""
+    require_outside(spark, args.refined, args.target)
     write_json_records(measures.json_records(read_refined(spark, args.refined)), args.target)
 
 

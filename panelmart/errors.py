@@ -31,6 +31,10 @@ class ZoneLacksColumn(ZoneLoadError):
     """The zone is readable but a required column is absent."""
 
 
+class OverlappingFolders(PanelmartError):
+    """A job was told to replace a folder that holds its own input."""
+
+
 class LayoutError(PanelmartError):
     """A table's columns are not the ones, or not in the order, that the job needs."""
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from panelmart.study import COUNTRY_HEADER, INDICATOR_HEADER, TRUSTED_YEARS
 
+# A record usually starts with four labels. Cleaning needs only those up to the indicator's name.
 LABEL_FIELDS = 4
+NEEDED_LABEL_FIELDS = 3
 COUNTRY_FIELD = 0
 INDICATOR_FIELD = 2
 
@@ -89,15 +91,18 @@ def window_start(header: Column, n_years: int = len(TRUSTED_YEARS)) -> Column:
     return F.size(header) - (n_years + 1)
 
 
-def header_verdict(header: Column, years: range = TRUSTED_YEARS) -> Column:
-    """'ok' if slicing by position picks the two names and these years, else the first obstacle."""
+def header_verdict(header: Column, years: range = TRUSTED_YEARS, n_labels: int = NEEDED_LABEL_FIELDS) -> Column:
+    """'ok' if slicing by position picks the two names and these years, else the first obstacle.
+
+    At least `n_labels` fields must stand before the years.
+    """
     start = window_start(header, len(years))
     window = F.transform(F.slice(header, start + 1, len(years)), to_year)
     first = to_year(F.get(header, start))
     return (
         F.when(header.isNull(), "empty")
         .when(~has_labels(header), "wrong_labels")
-        .when(start < LABEL_FIELDS, "too_few_columns")
+        .when(start < n_labels, "too_few_columns")
         .when(F.exists(window, lambda year: year.isNull()), "not_years")
         .when(window != F.sequence(first, first + (len(years) - 1)), "year_gap")
         .when(first != years[0], "other_years")

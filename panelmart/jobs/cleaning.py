@@ -16,6 +16,7 @@ from panelmart.operators.refining import slice_panel, to_trusted
 from panelmart.scratch import materialize, observed, scratch_folder
 from panelmart.sources.exports import read_wide_csv
 from panelmart.sources.raw_zone import read_lines, relative_path
+from panelmart.sources.storage import require_outside
 from panelmart.sources.zones import from_trusted_layout, replace_table, to_trusted_layout, write_zone
 from panelmart.study import COUNTRY_HEADER, PANEL_SUFFIX, STUDY_INDICATORS, TRUSTED_YEARS
 
@@ -61,6 +62,7 @@ def clean_raw_zone(
     Spark lists neither files without bytes nor folders that start with `_` or `.`. Given the rows of
     the landing's `ledger`, those are covered too.
     """
+    require_outside(spark, raw, trusted)
     landed = None if ledger is None else ledger.where(is_panel_file(selection.suffix))
     hidden = [] if landed is None else _hidden_paths(landed)
     lines = materialize(_sift(read_lines(spark, raw, selection.suffix, hidden), selection.indicators))
@@ -126,5 +128,6 @@ def clean_panel(panel: DataFrame, trusted: str, indicators: Sequence[str] = STUD
 
 def clean_release(spark: SparkSession, path: str, trusted: str, indicators: Sequence[str] = STUDY_INDICATORS) -> int:
     """Replace the trusted zone from one release: CSV with a single header, sliced to its own last years."""
+    require_outside(spark, path, trusted)
     sliced = from_trusted_layout(slice_panel(read_wide_csv(spark, path, infer_types=False)))
     return write_zone(to_trusted_layout(keep_indicators(sliced, indicators)), trusted)

@@ -9,6 +9,7 @@ from panelmart.errors import KeyViolation, LayoutError
 from panelmart.functions.means import present_mean, zero_filled_mean
 from panelmart.operators.quality import key_violations
 from panelmart.operators.refining import country_matrix, indicator_names
+from panelmart.sources.storage import require_outside
 from panelmart.sources.zones import read_trusted, trusted_years, write_zone
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,7 @@ def refine_trusted_zone(
     averaged, and a mean with a missing year is 0. `strict` refuses null countries and missing or
     repeated rows, and then leaves the refined zone as it was.
     """
+    require_outside(spark, trusted, refined)
     panel = read_trusted(spark, trusted)
     years = trusted_years(panel)[: None if include_last_year else -1]
     if not years:

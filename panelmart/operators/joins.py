@@ -1,4 +1,4 @@
-"""Joining a lookup table to rows whose keys may be badly skewed."""
+"""Joining lookup tables to rows whose keys may be badly skewed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,19 @@ def _variable_bytes(field: StructField) -> Column | None:
     raise TypeError(f"cannot measure the column {field.simpleString()}")
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, max_literals: int = 1000) -> DataFrame:
+    """The rows whose value in the one column of `listed` occurs there. `rows` may be a stream.
+
+    A short list becomes a filter, which reaches the scan and lets it skip row groups. Only a longer
+    one is joined.
+    """
+    [column] = listed.columns
+    values = [value for (value,) in listed.take(max_literals + 1)]
+    if len(values) <= max_literals:
+        return rows.where(F.col(column).isin(values))
+    return rows.join(broadcast_if_small(listed), column, "semi")
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined on its own keys to skewed rows, without computing it first.
 

@@ -27,13 +27,13 @@ def open_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def with_verdict(opened: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:
+def with_verdict(opened: DataFrame, years: range = TRUSTED_YEARS, n_labels: int = csv.NEEDED_LABEL_FIELDS) -> DataFrame:
     """Opened files with the `verdict` on their header, and the `window_start` of the years in their records."""
     header = F.col("header")
     return opened.select(
         "*",
         csv.window_start(header, len(years)).alias("window_start"),
-        evaluated_once(csv.header_verdict(header, years)).alias("verdict"),
+        evaluated_once(csv.header_verdict(header, years, n_labels)).alias("verdict"),
     )
 
 
@@ -82,7 +82,10 @@ def clean_files(
 
 
 def check_headers(versions: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:
-    """For each file version, whether it can be cleaned or why not, and its numbers of columns and records."""
+    """For each file version, whether it has the usual layout or why not, and its numbers of columns and records.
+
+    This is stricter than cleaning, which also accepts a file without records or without the fourth label.
+    """
     is_readable = F.isnotnull("lines")
     n_records = F.greatest(F.size(F.array_remove("lines", "")) - 1, F.lit(0)).cast("bigint")
     verdict = (
@@ -90,7 +93,7 @@ def check_headers(versions: DataFrame, years: range = TRUSTED_YEARS) -> DataFram
         .when((F.col("verdict") == "ok") & (n_records == 0), "no_records")
         .otherwise(F.col("verdict"))
     )
-    return with_verdict(open_files(versions, ["file_id", "rel_path"]), years).select(
+    return with_verdict(open_files(versions, ["file_id", "rel_path"]), years, csv.LABEL_FIELDS).select(
         "file_id",
         "rel_path",
         verdict.alias("verdict"),

@@ -31,12 +31,14 @@ def estimate_quartiles(panel: DataFrame, rank_error: float = 0.001) -> DataFrame
 def estimate_distinct(panel: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Each indicator's rows, estimated distinct countries and values, and whether it varies at all.
 
-    The default HyperLogLog sketch has a standard error of 0.8%. The variation flag is exact.
+    The default HyperLogLog sketch has a standard error of 0.8%, and neither repeats nor the order
+    of the rows change an estimate. The variation flag is exact.
     """
 
     def distinct(value: Column) -> Column:
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), log2_buckets)
-        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+        # A sketch that was never merged estimates from the order of its updates. A union forgets that order.
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union(sketch, sketch)), F.lit(0))
 
     cells = with_all_of(panel, ["indicator_name"]).select(
         "indicator_name", "country_name", F.posexplode(year_array()).alias("place", "value")

@@ -64,13 +64,18 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 _NAMES_YEARS = "len([name FOR name IN header[-12:-2] IF regexp_full_match(name, '[0-9]{4}')]) = 11"
 _YEARS_RISE = "[TRY_CAST(name AS INT) - TRY_CAST(header[-12] AS INT) FOR name IN header[-12:-2]] = range(11)"
 
+
+def _verdict(min_columns: int, otherwise: str) -> str:
+    return f"""CASE
+        WHEN file_text ISNULL THEN 'unreadable' WHEN header ISNULL THEN 'empty'
+        WHEN ({sql.HAS_LABELS}) IS NOT TRUE THEN 'wrong_labels' WHEN len(header) < {min_columns} THEN 'too_few_columns'
+        WHEN NOT {_NAMES_YEARS} THEN 'not_years' WHEN NOT {_YEARS_RISE} THEN 'year_gap'
+        WHEN header[-12] <> '2013' THEN 'other_years' ELSE {otherwise} END"""
+
+
 CSV_HEADER_CHECK_SQL = f"""
 WITH {sql.parsed(sql.ALL_PANEL_FILES)}
-SELECT file_id, rel_path,
-       CASE WHEN file_text ISNULL THEN 'unreadable' WHEN header ISNULL THEN 'empty'
-            WHEN ({sql.HAS_LABELS}) IS NOT TRUE THEN 'wrong_labels' WHEN len(header) < 16 THEN 'too_few_columns'
-            WHEN NOT {_NAMES_YEARS} THEN 'not_years' WHEN NOT {_YEARS_RISE} THEN 'year_gap'
-            WHEN header[-12] <> '2013' THEN 'other_years' WHEN n ISNULL THEN 'no_records' ELSE 'ok' END AS verdict,
+SELECT file_id, rel_path, {_verdict(16, "if(n ISNULL, 'no_records', 'ok')")} AS verdict,
        if(file_text NOTNULL, coalesce(len(header), 0), NULL)::INT AS n_columns,
        if(file_text NOTNULL, coalesce(n, 0), NULL) AS n_records
 FROM files LEFT JOIN headers USING (file_id)
@@ -87,9 +92,8 @@ def panel_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PANEL_FILE_STATUS_SQL = f"""
-WITH judged AS (
-    SELECT file_id, checked.rel_path, fetched_at, if(verdict = 'no_records', 'ok', verdict) AS outcome
-    FROM ({CSV_HEADER_CHECK_SQL}) checked JOIN extracted_files USING (file_id))
+WITH {sql.parsed(sql.ALL_PANEL_FILES)},
+judged AS (SELECT *, {_verdict(15, "'ok'")} AS outcome FROM files LEFT JOIN headers USING (file_id))
 SELECT *, n_accepted > 0 AND verdict <> 'ok' AS dropped_out FROM (
     SELECT rel_path, count(*) AS n_versions, count(*) FILTER (outcome = 'ok') AS n_accepted,
            last(file_id ORDER BY fetched_at, file_id) FILTER (outcome <> 'unreadable') AS file_id,

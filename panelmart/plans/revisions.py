@@ -9,6 +9,7 @@ from panelmart.functions.columns import moment
 from panelmart.jobs.revising import RevisedMeans, RevisedPanel
 from panelmart.operators.batches import in_batches
 from panelmart.operators.cells import keep_indicators
+from panelmart.operators.joins import keep_listed
 from panelmart.operators.revisions import means_as_of, value_history
 from panelmart.plans import common_sql as sql
 from panelmart.scratch import scratch_folder
@@ -20,7 +21,7 @@ from panelmart.study import DECADE, PANEL_YEARS
 def _studied(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table's rows whose indicator code the catalogue names as a study indicator."""
     codes = keep_indicators(read_table(spark, data_dir, "indicators")).select("indicator_code")
-    return read_table(spark, data_dir, table).join(codes, "indicator_code", "semi")
+    return keep_listed(read_table(spark, data_dir, table), codes)
 
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

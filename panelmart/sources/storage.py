@@ -6,12 +6,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from panelmart.errors import OverlappingFolders
+
 
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def require_outside(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a `target` that is the `source` or lies above it, since replacing it would destroy the source."""
+    inner, outer = (Storage(spark, path).location.rstrip("/") + "/" for path in (source, target))
+    if inner.startswith(outer):
+        raise OverlappingFolders(f"replacing {target} would destroy {source}")
+
+
 class Storage:
     """A folder on any file system that the session can reach."""
 
@@ -32,9 +41,11 @@ class Storage:
         return self._root.toUri().toASCIIString()
 
     def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or something under this name inside it, exists."""
         return self._system.exists(self._child(name))
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._root)
 
     def has_data(self) -> bool:
@@ -53,6 +64,7 @@ class Storage:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 
     def read_json(self, name: str) -> dict:
+        """The content of a small file."""
         stream = self._system.open(self._child(name))
         try:
             return json.loads(stream.readAllBytes())

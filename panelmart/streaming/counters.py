@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.measures import with_answers
 from panelmart.scratch import materialize_with
 from panelmart.sources.keyed_table import KeyedTable
@@ -74,7 +75,7 @@ class RevisionWindows(DistinctCounter):
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame, minutes: int = 20):
         super().__init__(spark, folder)
-        self.topics = catalogue.select("indicator_code", "topic")
+        self.topics = broadcast_if_small(catalogue.select("indicator_code", "topic"))
         self.minutes = minutes
 
     @classmethod

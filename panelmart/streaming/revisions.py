@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelmart.operators.cells import keep_indicators, to_observations, to_series
-from panelmart.operators.joins import broadcast_if_small
+from panelmart.operators.joins import broadcast_if_small, keep_listed
 from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, replacements, revision, winners
 from panelmart.scratch import materialize
 from panelmart.sources.keyed_table import DELETED, KeyedTable
@@ -76,13 +76,12 @@ class ThresholdAlerts(StreamJob):
 
     def initialize(self, panel: DataFrame) -> None:
         """Take the cells' first values from the panel, unless the job has been started before."""
-        series = to_series(panel.join(self.watched, "indicator_code", "semi"), BY_CODE)
+        series = to_series(keep_listed(panel, self.watched), BY_CODE)
         unrevised = F.struct(F.lit(None), F.lit(None), "obs_value").cast(REVISION_TYPE)
         self.cells.initialize(to_observations(series, BY_CODE).select(*CELL, unrevised.alias("winner")))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        revisions = stream.where(addresses_cell()).join(self.watched, "indicator_code", "semi")
-        return revisions.writeStream.foreachBatch(self._apply)
+        return keep_listed(stream.where(addresses_cell()), self.watched).writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(_ALERT_SCHEMA).parquet(self.alerts).drop("batch")

@@ -107,6 +107,7 @@ def _header(rng: random.Random) -> list:
         [
             *[[*LABELS, *years]] * 9,
             [*LABELS, *years[:-1], ""],
+            [*LABELS[:3], *range(2013, 2025)],
             [*LABELS, *years, 2025],
             [*LABELS, 2015, "note", *years],
             [*LABELS, *years[:-4], *years[-3:], 2025],

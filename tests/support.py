@@ -3,6 +3,7 @@
 import csv
 import io
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -107,6 +108,13 @@ def rows_of(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, by rounding error."""
     assert [(field.name, field.type) for field in actual.schema] == [

@@ -7,7 +7,7 @@ import pytest
 from panelmart.cli import FAILED, FILES_FAILED, main
 from panelmart.plans.registry import QUERIES
 from panelmart.study import LIFE_TOTAL, STUDY_INDICATORS, measure_name
-from tests.support import file_row, panel_text, rows_of, write_tables
+from tests.support import file_row, panel_row, panel_text, revision_row, rows_of, write_tables
 
 
 @pytest.fixture
@@ -67,6 +67,30 @@ def test_unreadable_files_show_in_the_exit_code(run, tmp_path):
     assert "failures=1" in printed
 
 
+def test_corrections_are_merged_and_streamed(spark, run, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_panel=[panel_row("a", "LIFE", [71.0])],
+        indicators=[{"indicator_code": "LIFE", "indicator_name": LIFE_TOTAL}],
+        cell_revisions=[revision_row(7, ("a", "LIFE", 2013), 69.0, published=0)],
+    )
+    revisions, panel = f"{data_dir}/cell_revisions.parquet", f"{data_dir}/raw_panel.parquet"
+    run("merge", revisions, tmp_path / "revised", "--batch", 0, "--start-from", panel, "--output", tmp_path / "merged")
+    assert rows_of(spark.read.parquet(str(tmp_path / "merged")).select("y2013", "n_revised")) == [(69.0, 1)]
+
+    spark.read.parquet(revisions).write.parquet(str(tmp_path / "inbox"))
+    for _ in range(2):
+        printed = run("stream", "threshold-alerts", tmp_path / "inbox", tmp_path / "alerts", "--tables", data_dir)
+        assert printed.count("fell_below") == 1
+
+
+def test_quarantine_prints_the_counts_per_file(run, tmp_path):
+    text = panel_text(("a", "x", 1), ("b", "x", ".."))
+    data_dir = write_tables(tmp_path / "data", extracted_files=[file_row(1, "a/panel.csv", text)])
+    printed = run("quarantine", f"{data_dir}/extracted_files.parquet", tmp_path / "quarantine")
+    assert "|a/panel.csv|1|1|" in printed.replace(" ", "")
+
+
 def test_named_queries(run, small_dir):
     assert len(run("list-queries").splitlines()) == len(QUERIES)
     assert "near_miss" in run("query", "zone_reconciliation", small_dir)

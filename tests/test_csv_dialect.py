@@ -63,6 +63,12 @@ def test_header_verdicts(spark):
     assert [row[2:] for row in rows_of(checked)] == list(texts)
 
 
+def test_cleaning_needs_no_fourth_label(spark):
+    text = csv_text([[*LABELS[:3], *range(2013, 2025)], ["a", "A", LIFE_TOTAL, *range(12)]])
+    files = frame(spark, "extracted_files", [file_row(1, "a/panel.csv", text)])
+    assert rows_of(panel_files.clean_files(files, ["file_id"])) == [(1, "a", LIFE_TOTAL, *range(11))]
+
+
 @pytest.mark.parametrize("n_records", [panel_files.LINES_PER_PIECE - 3, 8 * panel_files.LINES_PER_PIECE])
 def test_a_large_file_keeps_its_line_numbers(spark, n_records):
     text = "\n" + panel_text(*((f"line {number + 3}", LIFE_TOTAL, 1) for number in range(n_records)))

@@ -13,14 +13,14 @@ from panelmart.operators.aliases import connected_components
 from panelmart.operators.cells import to_series
 from panelmart.operators.correlations import pairwise_correlations
 from panelmart.operators.hierarchy import roll_up
-from panelmart.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from panelmart.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, keep_listed
 from panelmart.operators.neighbours import nearest_neighbours
 from panelmart.operators.ordering import SLICE, Running, Sliced, with_row_index, with_running, with_standing
 from panelmart.operators.quantiles import describe_values
 from panelmart.plans.comparisons import INDICATOR_CORRELATIONS_SQL
 from panelmart.session import settings
 from panelmart.sources.tables import read_panel
-from tests.support import assert_same_rows, frame, panel_row, rows_of, run_sql
+from tests.support import assert_same_rows, frame, panel_row, plan_of, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,17 @@ def test_slices_split_a_hot_group_evenly(skewed):
     assert max(sizes.values()) < 0.35 * 900
 
 
+def test_every_slice_of_a_hot_group_has_a_task_of_its_own(skewed):
+    placed = with_standing(skewed, ["team"], "value", "id").withColumn("task", F.spark_partition_id())
+    assert max(Counter(row.task for row in placed.collect()).values()) < 0.35 * 900
+
+
+def test_statistics_pass_over_nan_and_count_infinity(spark):
+    values = spark.createDataFrame([(0, value) for value in (1.0, 2.0, np.inf, np.nan)], "key int, value double")
+    [found] = describe_values(values, ["key"]).collect()
+    assert (found.n_values, found.min_value, found.p50, found.max_value) == (3, 1.0, 2.0, np.inf)
+
+
 def test_statistics_equal_pandas(spark):
     rng = np.random.default_rng(0)
     groups = {
@@ -102,7 +113,18 @@ def test_lookup_is_broadcast_only_if_its_bytes_fit(spark, limit, join):
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         joined = spark.range(10).join(broadcast_if_small(few_long_rows), "id")
     assert joined.count() == 3
-    assert join in joined._jdf.queryExecution().executedPlan().toString()
+    assert join in plan_of(joined)
+
+
+def test_rows_whose_bytes_cannot_be_measured_are_never_broadcast(spark):
+    with pytest.raises(TypeError, match="cannot measure"):
+        broadcast_if_small(spark.range(1).selectExpr("array('text') AS texts"))
+
+
+@pytest.mark.parametrize(("max_literals", "is_joined"), [(3, False), (2, True)])
+def test_listed_keys_filter_alike_as_literals_and_as_a_join(spark, max_literals, is_joined):
+    kept = keep_listed(spark.range(10), spark.range(0, 15, 5), max_literals)
+    assert ("Join" in plan_of(kept), rows_of(kept)) == (is_joined, [(0,), (5,)])
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

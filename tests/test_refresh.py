@@ -1,17 +1,20 @@
 """Landing, cleaning and the refresh: what they leave in storage, also after stops and repeats."""
 
+import hashlib
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
-from panelmart.errors import ZoneMissing
+from panelmart.errors import OverlappingFolders, ZoneMissing
 from panelmart.jobs import refresh as refreshing
 from panelmart.jobs.cleaning import clean_raw_zone
 from panelmart.jobs.landing import land_files, land_folder, open_ledger
 from panelmart.jobs.quarantine import quarantine_records
 from panelmart.jobs.refresh import Lake, refresh, resume
 from panelmart.session import settings
+from panelmart.sources.raw_zone import list_files
 from panelmart.study import LIFE_TOTAL, measure_name
 from tests.support import file_row, frame, panel_text, rows_of
 
@@ -80,6 +83,27 @@ def test_an_unpacked_folder_lands_unchanged(spark, lake, tmp_path):
     assert files_in(lake.raw) == contents
 
 
+def test_a_folder_lands_again_only_where_it_changed(spark, lake, tmp_path, monkeypatch):
+    folder = tmp_path / "unpacked"
+    folder.mkdir()
+    large = bytes(range(256)) * 10_000
+    for name in ("same", "changed"):
+        (folder / name).write_bytes(b"old")
+        os.utime(folder / name, (0, 0))
+    land_folder(spark, str(folder), lake.raw, lake.ledger)
+    (folder / "changed").write_bytes(large)
+    (folder / "lost after listing").touch()
+    listed = list_files(spark, str(folder))
+    (folder / "lost after listing").unlink()
+    monkeypatch.setattr("panelmart.jobs.landing.list_files", lambda *_: listed)
+
+    landing = land_folder(spark, str(folder), lake.raw, lake.ledger)
+    assert (landing.uploads, landing.failures, landing.n_written) == (2, 1, 1)
+    assert files_in(lake.raw) == {"same": b"old", "changed": large}
+    entry = open_ledger(spark, lake.ledger).read().where("rel_path = 'changed'").first()
+    assert (entry.n_bytes, entry.sha256) == (len(large), hashlib.sha256(large).hexdigest())
+
+
 def test_a_file_split_over_many_tasks_is_cleaned_by_its_first_line(spark, tmp_path):
     good = panel_text(*((f"c{number}", LIFE_TOTAL, number) for number in range(300)), years=range(2005, 2025))
     texts = {"good": "\ufeff" + "\r\n" * 3000 + good + panel_text(), "late header": "preamble\n" + good}
@@ -100,6 +124,15 @@ def test_cleaning_a_missing_raw_zone_keeps_the_trusted_one(spark, lake):
     assert spark.read.parquet(lake.trusted).count() == 1
 
 
+@pytest.mark.parametrize("target", ["raw", "raw/", "."])
+def test_cleaning_never_replaces_its_own_input(spark, tmp_path, target):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "notes.txt").write_text("kept")
+    with pytest.raises(OverlappingFolders):
+        clean_raw_zone(spark, f"{tmp_path}/raw", f"{tmp_path}/{target}")
+    assert files_in(str(tmp_path)) == {"raw/notes.txt": b"kept"}
+
+
 def test_refresh_reports_each_stage_and_can_be_repeated(spark, lake):
     bad = [file_row(2, "b/panel.csv", "<html>"), file_row(3, "c/panel.csv", ""), file_row(4, "d/panel.csv", "\n")]
     files = delivery(spark, life_file(1, "a", x=60, y=80), *bad, file_row(5, "e/panel.csv", None))

@@ -45,6 +45,12 @@ def test_estimated_distinct_counts_are_close(spark, data_dir):
         assert row.has_variation == (n_values > 1)
 
 
+def test_repeats_and_row_order_change_no_distinct_estimate(spark, medium_dir):
+    panel = read_panel(spark, medium_dir)
+    once, twice = (sketches.estimate_distinct(rows) for rows in (panel, panel.union(panel).repartition(5)))
+    assert rows_of(once.drop("n_rows")) == rows_of(twice.drop("n_rows"))
+
+
 def test_frequent_codes_are_all_found(spark, data_dir):
     revisions = read_pandas(data_dir, "cell_revisions")
     found = profiles.approx_most_revised(spark, data_dir).toPandas()

@@ -1,11 +1,12 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
 import inspect
+import re
 
 import pytest
 
 from panelmart.plans.registry import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {
     name: statement
@@ -13,12 +14,17 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+# Joins without a key, and Python called row by row.
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
+    rows = QUERIES[name](spark, data_dir)
+    assert not UNSCALABLE_STEPS.search(plan_of(rows))
+    assert_same_rows(rows.toArrow(), run_sql(STATEMENTS[name], data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
