@@ -129,10 +129,11 @@ def refine_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = panel.select("indicator_name").distinct()
     names = refining.indicator_names(reported.join(read_table(spark, data_dir, "indicators"), "indicator_name", "semi"))
     # Indicators that differ only in case are different columns, both when written and when read.
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+    case_matters = len({name.lower() for name in names}) < len(names)
+    with settings(spark, {"spark.sql.caseSensitive": "true"} if case_matters else {}):
         stored = replace_table(refining.country_matrix(panel, names), scratch_folder(spark, "refined"))
         values = stack_columns(stored, [COUNTRY_KEY], measure_names(stored), "float").where("value IS NOT NULL")
-        if len({name.lower() for name in names}) < len(names):
+        if case_matters:
             values = materialize(values)
     return values.selectExpr(
         f"{COUNTRY_KEY} AS country", "name AS column_name", "place + 1 AS column_index", "value AS avg_value"

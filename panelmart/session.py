@@ -7,16 +7,22 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A stream makes checkpoints in every batch. Spark drops each once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and loops repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "panelmart") -> SparkSession:
     """The running session, or a new one. Master, memory and partitions come from spark-submit."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
