@@ -21,10 +21,11 @@ from panelmart.jobs.revising import RevisedPanel
 from panelmart.operators import measures
 from panelmart.operators.charts import chart_series
 from panelmart.operators.deliveries import current_panel_files
+from panelmart.operators.profiling import column_info
 from panelmart.plans.registry import QUERIES
 from panelmart.session import get_session
 from panelmart.sources.catalog import countries_below, publish_refined
-from panelmart.sources.exports import write_csv, write_json_records
+from panelmart.sources.exports import read_wide_csv, write_csv, write_json_records
 from panelmart.sources.storage import require_outside
 from panelmart.sources.tables import read_like
 from panelmart.sources.zones import read_refined, read_zone
@@ -53,6 +54,11 @@ def clean(spark: SparkSession, args: Arguments) -> None:
     _deliver(cleaning.rejected, args)
 
 
+def inspect_release(spark: SparkSession, args: Arguments) -> None:
+    """Give the inferred type and the number of values of each column of one CSV release."""
+    _deliver(column_info(read_wide_csv(spark, args.csv)), args)
+
+
 def slice_release(spark: SparkSession, args: Arguments) -> None:
     """Replace the trusted zone from one CSV release, whichever years it ends with."""
     print(f"{clean_release(spark, args.csv, args.trusted, args.indicators)} records")
@@ -67,7 +73,7 @@ def refine(spark: SparkSession, args: Arguments) -> None:
 def refresh(spark: SparkSession, args: Arguments) -> int:
     """Land, clean and refine in one go. This is the command to schedule."""
     lake = refreshing.Lake(args.lake, _selection(args))
-    outcomes = refreshing.refresh(spark, _downloads(spark, args), lake, args.until)
+    outcomes = refreshing.refresh(spark, _downloads(spark, args), lake, args.until, args.skip_unchanged)
     print(json.dumps(outcomes))
     return 0 if outcomes["land"]["succeeded"] else FILES_FAILED
 
@@ -201,6 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(land, "raw", "ledger", parents=[downloads])
     command = add(clean, "raw", "trusted", parents=[layout, output])
     command.add_argument("--ledger", help="the landing's ledger, to cover empty and hidden files too")
+    add(inspect_release, "csv", parents=[output])
     add(slice_release, "csv", "trusted", parents=[studied])
     command = add(refine, "trusted", "refined")
     command.add_argument("--strict", action="store_true", help="fail on null countries, missing and repeated rows")
@@ -208,6 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--skip-gaps", action="store_true", help="average the years present instead of giving 0")
     command = add(refresh, "lake", parents=[downloads, layout])
     command.add_argument("--until", choices=refreshing.STAGES, default="refine", help="the last stage to run")
+    command.add_argument("--skip-unchanged", action="store_true", help="keep the zones if no file has changed")
     add(resume, "lake", parents=[layout])
     add(quarantine, "files", "folder", parents=[output])
     command = add(merge, "revisions", "folder", parents=[output])

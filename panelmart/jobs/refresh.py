@@ -52,17 +52,25 @@ class Lake:
         return f"{self.root}/journal/run_{run}"
 
 
-def refresh(spark: SparkSession, downloads: DataFrame | str, lake: Lake, until: str = STAGES[-1]) -> Outcomes:
+def refresh(
+    spark: SparkSession, downloads: DataFrame | str, lake: Lake, until: str = STAGES[-1], skip_unchanged: bool = False
+) -> Outcomes:
     """Land a table of files or an unpacked folder, and rebuild the zones up to and including `until`.
 
     Unreadable and rejected files are reported and stop nothing. A stage that fails raises, and the
-    zones after it keep their previous content.
+    zones after it keep their previous content. With `skip_unchanged`, a landing that writes no file
+    takes over the stages that the run before it finished; leave it off after changing the selection.
     """
     if until not in STAGES:
         raise ValueError(f"until must be one of {STAGES}, not {until!r}")
     landing = land(spark, downloads, lake.raw, lake.ledger)
     journal = Storage(spark, lake.journal(landing.batch))
     journal.create_json("land.json", asdict(landing) | {"succeeded": landing.succeeded})
+    if skip_unchanged and landing.n_written == 0:
+        previous = Storage(spark, lake.journal(landing.batch - 1))
+        for entry in (f"{stage}.json" for stage in STAGES[1:]):
+            if previous.exists(entry):
+                journal.create_json(entry, previous.read_json(entry) | {"skipped": True})
     return resume(spark, lake, until)
 
 

@@ -30,7 +30,8 @@ def forecast(series: DataFrame, year: int = TRUSTED_YEARS[-1], n_required: int =
     last, recent, drift, early, late = map(F.col, ("last", "recent", "drift", "early", "late"))
 
     # The covariance of the halves estimates the variance of true growth between countries.
-    trust = clipped(F.try_divide(F.covar_pop(early, late), F.var_pop((early + late) / 2)), 0, 1)
+    true_share = F.try_divide(F.covar_pop(early, late), F.var_pop((early + late) / 2))
+    trust = clipped(F.coalesce(true_share, F.lit(1.0)), 0, 1)
     learned = described.groupBy("indicator_name").agg(F.avg(drift).alias("common_drift"), trust.alias("trust"))
 
     start = F.when(F.abs(last - recent) > _MAX_PLAUSIBLE_JUMP * F.abs(recent), recent).otherwise(last)

@@ -19,11 +19,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     its keys are. Beyond it both sides are shuffled. Adaptive execution then splits hot partitions,
     which it cannot do while a side is still an aggregate on the join keys.
     """
+    rows, measured = materialize_with(rows, n_bytes=total_bytes(rows))
+    return with_join_hint(rows, measured["n_bytes"])
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate for the bytes that the rows take in memory."""
     lengths = [F.coalesce(length, F.lit(0)) for length in map(_variable_bytes, rows.schema) if length is not None]
-    row_bytes = sum(lengths, F.lit(_ROW_BYTES + _SLOT_BYTES * len(rows.columns)).cast("bigint"))
-    rows, measured = materialize_with(rows, n_bytes=F.sum(row_bytes))
+    fixed = F.lit(_ROW_BYTES + _SLOT_BYTES * len(rows.columns)).cast("bigint")
+    return F.coalesce(F.sum(sum(lengths, fixed)), F.lit(0))
+
+
+def with_join_hint(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Rows of a measured size, marked to be broadcast if that is within the limit and else to be shuffled."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if (measured["n_bytes"] or 0) <= limit else rows.hint("merge")
+    return F.broadcast(rows) if n_bytes <= limit else rows.hint("merge")
 
 
 def _variable_bytes(field: StructField) -> Column | None:

@@ -28,10 +28,10 @@ def estimate_quartiles(panel: DataFrame, rank_error: float = 0.001) -> DataFrame
     return indicators.select("indicator_name", "n_values", "min_value", *quartiles, "max_value")
 
 
-def estimate_distinct(panel: DataFrame, log2_buckets: int = 14) -> DataFrame:
+def estimate_distinct(panel: DataFrame, log2_buckets: int = 15) -> DataFrame:
     """Each indicator's rows, estimated distinct countries and values, and whether it varies at all.
 
-    The default HyperLogLog sketch has a standard error of 0.8%, and neither repeats nor the order
+    The default HyperLogLog sketch has a standard error of 0.6%, and neither repeats nor the order
     of the rows change an estimate. The variation flag is exact.
     """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelmart.operators.joins import broadcast_if_small
+from panelmart.operators.joins import broadcast_if_small, total_bytes, with_join_hint
 from panelmart.operators.measures import with_answers
 from panelmart.scratch import materialize_with
 from panelmart.sources.keyed_table import KeyedTable
@@ -49,12 +49,15 @@ class DistinctCounter(StreamJob):
         window = F.col("window_start")
         # The times travel as text, which no time zone can shift.
         ends = {"first": F.min(window).cast("string"), "last": F.max(window).cast("string")}
-        ids, span = materialize_with(ids.distinct(), **ends)
-        in_span = window.between(*(F.lit(end).cast("timestamp_ntz") for end in span.values()))
+        ids, measured = materialize_with(ids.distinct(), n_bytes=total_bytes(ids), **ends)
+        in_span = window.between(*(F.lit(measured[end]).cast("timestamp_ntz") for end in ends))
 
         reader = self.spark.read.schema(f"{_GROUP_SCHEMA}, counter int, id bigint, batch bigint")
         if self.counts.next_batch() > 0:
-            ids = ids.join(reader.parquet(self.seen).where(in_span & (F.col("batch") < batch)), ids.columns, "anti")
+            # The stored ids far outnumber a batch's. Finding the repeats first spares them a shuffle.
+            earlier = reader.parquet(self.seen).where(in_span & (F.col("batch") < batch))
+            repeats = earlier.join(with_join_hint(ids, measured["n_bytes"]), ids.columns, "semi")
+            ids = ids.join(repeats, ids.columns, "anti")
         ids.write.mode("overwrite").parquet(f"{self.seen}/batch={batch}")
         unseen = reader.parquet(f"{self.seen}/batch={batch}")
         self.counts.commit(batch, self._raised_counts(unseen, self.counts.read().where(in_span)))

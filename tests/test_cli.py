@@ -56,6 +56,7 @@ def test_stage_by_stage(run, download, tmp_path):
     assert "ZoneMissing" in run("refine", trusted, tmp_path / "refined", exit_code=FAILED)
     run("land", download, raw, ledger)
     assert "other_years" in run("clean", raw, trusted, *LAYOUT[:2], "--ledger", ledger)
+    assert "|1990|4|int|numeric|2|" in run("inspect-release", raw / "release.csv").replace(" ", "")
     assert run("slice-release", raw / "release.csv", trusted) == "2 records\n"
     assert run("refine", trusted, tmp_path / "refined", "--strict") == "2 countries\n"
 

@@ -123,6 +123,16 @@ def test_unusable_years_are_refused(spark, tmp_path, years):
         refine_trusted_zone(spark, str(tmp_path / "trusted"), str(tmp_path / "refined"))
 
 
+def test_damaged_trusted_data_leaves_the_refined_zone_as_it_was(spark, tmp_path):
+    trusted, refined = tmp_path / "trusted", str(tmp_path / "refined")
+    clean_panel(frame(spark, "raw_panel", COMPLETE), str(trusted))
+    refine_trusted_zone(spark, str(trusted), refined)
+    (trusted / "part-99999.parquet").write_text("made-up damage")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        refine_trusted_zone(spark, str(trusted), refined, [LIFE_TOTAL])
+    assert rows_of(spark.read.parquet(refined)) == [("a", 1.0, 1.0), ("b", 1.0, 1.0)]
+
+
 def test_a_narrow_panel_is_not_sliced_into_its_labels(spark):
     with pytest.raises(LayoutError):
         slice_panel(frame(spark, "raw_panel", []), n_years=25)

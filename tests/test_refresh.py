@@ -165,6 +165,18 @@ def test_a_failed_stage_leaves_the_refined_zone_and_is_resumed(spark, lake, monk
     assert life_means(spark, lake) == {"y": 70, "z": 65}
 
 
+def test_only_finished_stages_of_an_unchanged_lake_are_skipped(spark, lake):
+    def skipped(*files: dict) -> list[str]:
+        outcomes = refresh(spark, delivery(spark, *files), lake, skip_unchanged=True)
+        return [stage for stage, outcome in outcomes.items() if outcome.get("skipped")]
+
+    first = life_file(1, "a", x=60)
+    refresh(spark, delivery(spark, first), lake, until="clean")
+    assert (skipped(first), life_means(spark, lake)) == (["clean"], {"x": 60})
+    assert skipped(first) == ["clean", "refine"]
+    assert (skipped(life_file(2, "a", 20, x=61)), life_means(spark, lake)) == ([], {"x": 61})
+
+
 def test_quarantine_counts_every_record_once_and_replaces_itself(spark, tmp_path):
     text = panel_text(("a", "x", 1), ("", "x", 1), ("b", "x", "..")) + "\nshort\n" + panel_text()
     files = delivery(spark, file_row(1, "a/panel.csv", text), file_row(2, "b/panel.csv", panel_text()))
