@@ -30,6 +30,7 @@ _NUMBER = r"^-?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 _WHOLE_NUMBER = r"^-?[0-9]++\z"
 _YEAR = r"^[0-9]{4}\z"
 _BYTE_ORDER_MARK = "\ufeff"
+_FIRST_LINE = rf"^{_BYTE_ORDER_MARK}?(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 
 
 def split_lines(text: Column) -> Column:
@@ -38,6 +39,11 @@ def split_lines(text: Column) -> Column:
     return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def header_fields(text: Column) -> Column:
+    """The fields of a file's header, or null if it has none. The other lines are not split."""
+    return split_fields(F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit("")))
+
+
 def split_fields(line: Column) -> Column:
     """The array of a line's fields."""
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")), _unquoted)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.operators.deliveries import is_archive, latest_versions, version
-from panelmart.scratch import observed
+from panelmart.operators.joins import total_bytes, with_join_hint
+from panelmart.scratch import materialize_with, observed
 from panelmart.session import task_count
 from panelmart.sources.keyed_table import KeyedTable
 from panelmart.sources.raw_zone import copy_files, list_files, write_files
@@ -56,9 +57,12 @@ def land_files(files: DataFrame, raw: str, ledger_path: str) -> Landing:
     An unreadable version is counted as a failure. It replaces nothing and stops nothing.
     """
     ledger = open_ledger(files.sparkSession, ledger_path)
-    offers = _with_held(latest_versions(files.where(~is_archive())), ledger)
-    contents = offers.withColumn("content", F.when(F.col("wanted"), F.col("file_text").cast("binary")))
-    return _record(write_files(contents.drop("file_text"), raw), ledger)
+    files = files.where(~is_archive())
+    offers = _with_held(latest_versions(files), ledger)
+    offers, measured = materialize_with(offers, n_bytes=total_bytes(offers))
+    contents = files.select("file_id", F.col("file_text").cast("binary").alias("content"))
+    wanted = contents.join(with_join_hint(offers.where("wanted"), measured["n_bytes"]), "file_id")
+    return _record(write_files(wanted, raw).unionByName(offers.where("NOT wanted"), allowMissingColumns=True), ledger)
 
 
 def land_folder(spark: SparkSession, folder: str, raw: str, ledger_path: str) -> Landing:

@@ -1,8 +1,13 @@
-"""Downloads, and the versions of the files in them."""
+"""Downloads, and the versions of the files in them.
+
+Most versions are superseded, and their texts are nearly all of the data. So versions are chosen by
+their metadata, and only the chosen texts are then fetched, by their unique `file_id`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.ordering import Running, with_running
 from panelmart.scratch import materialize
 from panelmart.study import ARCHIVE_PATH, PANEL_SUFFIX
@@ -24,22 +29,20 @@ def version(*payload: str) -> Column:
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """Per path: its latest readable version, null if none, and its numbers of `uploads` and `failures`.
-
-    Each task keeps one version per path before the shuffle, however often a path is delivered.
-    """
-    paths = files.groupBy("rel_path").agg(
-        F.max(F.when(F.isnotnull("file_text"), version("file_text"))).alias("latest"),
-        F.count("file_text").alias("uploads"),
-        F.count_if(F.isnull("file_text")).alias("failures"),
-    )
-    return paths.select("rel_path", "latest.*", "uploads", "failures")
+    """Per path: `fetched_at` and `file_id` of its latest readable version, if any, its `uploads` and `failures`."""
+    is_readable = F.isnotnull("file_text")
+    by_path = files.select("rel_path", F.when(is_readable, version()).alias("readable")).groupBy("rel_path")
+    return by_path.agg(
+        F.max("readable").alias("latest"),
+        F.count("readable").alias("uploads"),
+        F.count_if(F.isnull("readable")).alias("failures"),
+    ).select("rel_path", "latest.*", "uploads", "failures")
 
 
 def current_panel_files(files: DataFrame, suffix: str = PANEL_SUFFIX) -> DataFrame:
-    """The latest readable version of every panel file."""
-    readable = files.where(is_panel_file(suffix) & F.isnotnull("file_text"))
-    return latest_versions(readable).drop("uploads", "failures")
+    """The latest readable version of every panel file, with its text."""
+    versions = files.where(is_panel_file(suffix))
+    return versions.join(broadcast_if_small(latest_versions(versions).select("file_id")), "file_id", "semi")
 
 
 def download_changes(files: DataFrame, suffix: str = PANEL_SUFFIX) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from panelmart.functions.columns import quoted
 from panelmart.scratch import materialize_with
@@ -25,9 +25,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def total_bytes(rows: DataFrame) -> Column:
     """The aggregate for the bytes that the rows take in memory."""
-    lengths = [F.coalesce(length, F.lit(0)) for length in map(_variable_bytes, rows.schema) if length is not None]
-    fixed = F.lit(_ROW_BYTES + _SLOT_BYTES * len(rows.columns)).cast("bigint")
-    return F.coalesce(F.sum(sum(lengths, fixed)), F.lit(0))
+    row_bytes = F.lit(_ROW_BYTES).cast("bigint")
+    for field in rows.schema:
+        row_bytes += _value_bytes(F.col(quoted(field.name)), field.dataType)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def with_join_hint(rows: DataFrame, n_bytes: int) -> DataFrame:
@@ -36,15 +37,17 @@ def with_join_hint(rows: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(rows) if n_bytes <= limit else rows.hint("merge")
 
 
-def _variable_bytes(field: StructField) -> Column | None:
-    """What a value takes beyond its slot in the row, or None for a type of fixed width."""
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.octet_length(quoted(field.name))
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-        return _SLOT_BYTES * F.array_size(quoted(field.name))
-    if isinstance(field.dataType, AtomicType):
-        return None
-    raise TypeError(f"cannot measure the column {field.simpleString()}")
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    """A value's slot in the row, and whatever it takes beyond that."""
+    if isinstance(data_type, StringType | BinaryType):
+        return _SLOT_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return _SLOT_BYTES * (1 + F.coalesce(F.array_size(value), F.lit(0)))
+    if isinstance(data_type, StructType):
+        return _ROW_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, AtomicType):
+        return _SLOT_BYTES
+    raise TypeError(f"cannot measure values of the type {data_type.simpleString()}")
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, max_literals: int = 1000) -> DataFrame:

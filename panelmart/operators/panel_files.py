@@ -10,6 +10,7 @@ from panelmart.functions.columns import evaluated_once, text_array
 from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import with_all_of
 from panelmart.operators.deliveries import version
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.session import task_count
 from panelmart.study import BY_NAME, DECADE, STUDY_INDICATORS, TRUSTED_YEARS, year_columns
 
@@ -17,14 +18,8 @@ LINES_PER_PIECE = 500
 
 
 def open_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The kept columns of each file, with its `lines`, its `header` fields and their line, `header_no`."""
-    lines = F.col("lines")
-    first_filled = F.array_position(lines, F.get(F.array_remove(lines, ""), 0)).cast("int")
-    return (
-        files.select(*keep, evaluated_once(csv.split_lines(F.col("file_text"))).alias("lines"))
-        .withColumn("header_no", F.when(F.get(lines, 0) != "", 1).otherwise(first_filled))
-        .withColumn("header", evaluated_once(csv.split_fields(F.get(lines, F.col("header_no") - 1))))
-    )
+    """The kept columns of each file, with its `file_text` and the fields of its `header`."""
+    return files.select(*keep, "file_text", evaluated_once(csv.header_fields(F.col("file_text"))).alias("header"))
 
 
 def with_verdict(opened: DataFrame, years: range = TRUSTED_YEARS, n_labels: int = csv.NEEDED_LABEL_FIELDS) -> DataFrame:
@@ -43,11 +38,9 @@ def file_lines(opened: DataFrame, key: Sequence[str], with_header: bool = False)
     Files are dealt out to the tasks in pieces, so that one large delivery is parsed by many of them.
     `key` must identify a file. With `with_header`, the header gives one more row, whose line is null.
     """
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_PIECE))
-    cut = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_PIECE))
-    pieces = opened.select("*", F.posexplode(cut).alias("piece", "piece_lines")).drop("lines")
     lines = (
-        pieces.repartition(task_count(opened.sparkSession), *key, "piece")
+        _in_pieces(opened)
+        .repartition(task_count(opened.sparkSession), *key, "piece")
         .select("*", F.posexplode_outer("piece_lines").alias("place", "line"))
         .withColumn("line_no", F.col("piece").cast("bigint") * LINES_PER_PIECE + F.col("place") + 1)
         .where("line != ''")
@@ -86,8 +79,9 @@ def check_headers(versions: DataFrame, years: range = TRUSTED_YEARS) -> DataFram
 
     This is stricter than cleaning, which also accepts a file without records or without the fourth label.
     """
-    is_readable = F.isnotnull("lines")
-    n_records = F.greatest(F.size(F.array_remove("lines", "")) - 1, F.lit(0)).cast("bigint")
+    is_readable = F.isnotnull("file_text")
+    filled_lines = F.array_remove(csv.split_lines(F.col("file_text")), "")
+    n_records = F.greatest(F.size(filled_lines) - 1, F.lit(0)).cast("bigint")
     verdict = (
         F.when(~is_readable, "unreadable")
         .when((F.col("verdict") == "ok") & (n_records == 0), "no_records")
@@ -109,7 +103,7 @@ def path_status(versions: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:
     vanish from the refined zone, since no older version stands in.
     """
     judged = with_verdict(open_files(versions, ["rel_path", "fetched_at", "file_id"]), years)
-    is_readable, is_accepted = F.isnotnull("lines"), F.col("verdict") == "ok"
+    is_readable, is_accepted = F.isnotnull("file_text"), F.col("verdict") == "ok"
     outcomes = judged.select(
         "rel_path",
         F.when(is_readable, version("verdict")).alias("held"),
@@ -201,22 +195,43 @@ def conflicts_between_files(files: DataFrame) -> DataFrame:
 
 def diff_last_versions(versions: DataFrame) -> DataFrame:
     """The values that each path's last version with the right labels added, removed or changed."""
+    ages = broadcast_if_small(last_two_versions(versions))
+    last_two = open_files(versions.join(ages, "file_id"), ["rel_path", "age"])
+    values = with_all_of(_year_values(last_two, ["rel_path", "age"], first_of_each_year=False), BY_NAME)
+    cell = ["rel_path", *BY_NAME, "obs_year"]
+    new, old = (F.max(F.when(F.col("age") == age, F.col("obs_value"))) for age in (1, 2))
+    compared = values.groupBy(*cell).agg(old.alias("old_value"), new.alias("new_value"))
+    kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("changed")
+    changed = compared.where("old_value IS DISTINCT FROM new_value")
+    return changed.select(*cell, kind.alias("change_kind"), "old_value", "new_value")
+
+
+def last_two_versions(versions: DataFrame) -> DataFrame:
+    """The `file_id` and `age`, 1 or 2, of the last two versions with the right labels, for paths that have two."""
     of_path = Window.partitionBy("rel_path")
     # Spark applies the rank limit in every task before the shuffle, so a busy path stays small.
-    last_two = (
+    return (
         _open_labelled(versions, ["rel_path", "fetched_at", "file_id"])
         .withColumn("age", F.row_number().over(of_path.orderBy(F.desc("fetched_at"), F.desc("file_id"))))
         .where("age <= 2")
         .withColumn("n_versions", F.count("*").over(of_path))
         .where("n_versions = 2")
+        .select("file_id", "age")
+    )
+
+
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """Instead of each file's text: numbered pieces with their `piece_lines`, and the header's line, `header_no`."""
+    lines = F.col("lines")
+    first_filled = F.array_position(lines, F.get(F.array_remove(lines, ""), 0))
+    starts = F.sequence(F.lit(1), F.array_size(lines), F.lit(LINES_PER_PIECE))
+    pieces = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_PIECE))
+    return (
+        files.withColumn("lines", evaluated_once(csv.split_lines(F.col("file_text"))))
+        .withColumn("header_no", F.when(F.get(lines, 0) != "", 1).otherwise(first_filled))
+        .select("*", F.posexplode(pieces).alias("piece", "piece_lines"))
+        .drop("file_text", "lines")
     )
-    values = with_all_of(_year_values(last_two, ["rel_path", "age"], first_of_each_year=False), BY_NAME)
-    cell = ["rel_path", *BY_NAME, "obs_year"]
-    new, old = (F.max(F.when(F.col("age") == age, F.col("obs_value"))) for age in (1, 2))
-    compared = values.groupBy(*cell).agg(old.alias("old_value"), new.alias("new_value"))
-    kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("changed")
-    changed = compared.where("old_value IS DISTINCT FROM new_value")
-    return changed.select(*cell, kind.alias("change_kind"), "old_value", "new_value")
 
 
 def _open_labelled(files: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import greatest_per_indicator, with_all_of
-from panelmart.operators.deliveries import current_panel_files, is_panel_file, version
+from panelmart.operators.deliveries import is_panel_file, latest_versions, version
 from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.panel_files import clean_files
-from panelmart.scratch import materialize
 from panelmart.sources.keyed_table import DELETED, KeyedTable
 from panelmart.streaming.job import StreamJob
 from panelmart.streaming.panel import MATRIX_SCHEMA, MEASURES
@@ -61,9 +60,9 @@ class LiveRefresh(StreamJob):
         if self.matrix.has(batch):
             return
         held = self.versions.read(before=batch).select("rel_path", version().alias("held"))
-        offered = current_panel_files(files).join(held, "rel_path", "left")
-        newer = materialize(offered.where(F.isnull("held") | (version() > F.col("held"))))
-        self.versions.commit(batch, newer)
+        offered = latest_versions(files).where("file_id IS NOT NULL").join(held, "rel_path", "left")
+        self.versions.commit(batch, offered.where(F.isnull("held") | (version() > F.col("held"))))
+        newer = files.join(self.versions.changes(batch).select("file_id"), "file_id", "semi")
         self.file_means.commit(batch, self._replaced_means(newer, batch))
         self.matrix.commit(batch, self._recomputed_countries(batch))
 

@@ -28,6 +28,20 @@ def test_any_line_splits_as_python_splits_it(spark, lines):
     assert evaluate(spark, lambda line: dialect.field_at(line, 2), lines) == thirds
 
 
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("a,\r\n\ufeff", max_size=8), min_size=200, max_size=200))
+def test_the_header_is_the_first_line_that_is_not_empty(spark, texts):
+    def header(text: str) -> list | None:
+        lines = text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
+        return next(([field or None for field in line.split(",")] for line in lines if line), None)
+
+    assert evaluate(spark, dialect.header_fields, texts) == list(map(header, texts))
+
+
+def test_a_header_after_very_many_empty_lines_is_found(spark):
+    assert evaluate(spark, dialect.header_fields, ["\r\n" * 200_000 + "a,b\r\nc"]) == [["a", "b"]]
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     field = 'a"b,' * 200_000
     assert evaluate(spark, dialect.split_fields, [csv_text([[field, "end"]]).strip()]) == [[field, "end"]]

@@ -6,10 +6,12 @@ import pytest
 
 from panelmart import scratch
 from panelmart.errors import SharedFolderUnset
+from panelmart.operators.deliveries import latest_versions
+from panelmart.operators.panel_files import last_two_versions, path_status
 from panelmart.operators.refining import country_matrix
 from panelmart.plans.registry import QUERIES
 from panelmart.sources.keyed_table import KeyedTable
-from panelmart.sources.tables import read_panel
+from panelmart.sources.tables import read_panel, read_table
 from panelmart.study import BY_NAME, DECADE, year_columns
 from tests.support import plan_of
 
@@ -43,11 +45,23 @@ def test_questions_about_single_series_shuffle_once(spark, small_dir, name):
     assert count_shuffles(plan_of(QUERIES[name](spark, small_dir))) == 1
 
 
-@pytest.mark.parametrize("name", ["indicator_extremes", "stratified_panel_sample", "csv_version_diff"])
+@pytest.mark.parametrize("name", ["indicator_extremes", "stratified_panel_sample"])
 def test_rank_limits_apply_before_the_shuffle(spark, small_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, small_dir)))
 
 
+def test_the_last_two_versions_are_limited_before_the_shuffle(spark, small_dir):
+    versions = last_two_versions(read_table(spark, small_dir, "extracted_files"))
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(versions))
+
+
+@pytest.mark.parametrize("choose", [latest_versions, last_two_versions, path_status])
+def test_versions_are_chosen_without_sorting_or_shuffling_their_texts(spark, small_dir, choose):
+    details = plan_of(choose(read_table(spark, small_dir, "extracted_files")), "formatted")
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput .*", details)
+    assert moved and not any("file_text" in columns for columns in moved)
+
+
 def test_catalogue_codes_reach_the_scan(spark, small_dir):
     details = plan_of(QUERIES["decade_means_as_of"](spark, small_dir), "formatted")
     assert len(re.findall(r"PushedFilters: .*In\(indicator_code", details)) == 2
