@@ -157,8 +157,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 def list_queries() -> None:
     """List the named queries."""
-    for name, function in QUERIES.items():
-        print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+    print("\n".join(f"{name:30}{inspect.getdoc(function).splitlines()[0]}" for name, function in QUERIES.items()))
 
 
 def _downloads(spark: SparkSession, args: Arguments) -> DataFrame | str:

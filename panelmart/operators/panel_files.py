@@ -11,7 +11,6 @@ from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import with_all_of
 from panelmart.operators.deliveries import version
 from panelmart.operators.joins import broadcast_if_small
-from panelmart.session import task_count
 from panelmart.study import BY_NAME, DECADE, STUDY_INDICATORS, TRUSTED_YEARS, year_columns
 
 LINES_PER_PIECE = 500
@@ -40,7 +39,7 @@ def file_lines(opened: DataFrame, key: Sequence[str], with_header: bool = False)
     """
     lines = (
         _in_pieces(opened)
-        .repartition(task_count(opened.sparkSession), *key, "piece")
+        .repartition(*key, "piece")
         .select("*", F.posexplode_outer("piece_lines").alias("place", "line"))
         .withColumn("line_no", F.col("piece").cast("bigint") * LINES_PER_PIECE + F.col("place") + 1)
         .where("line != ''")

@@ -33,7 +33,8 @@ def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     binned = values.dropna(subset="value").withColumn("bin", _bin_of(F.col("value")))
     wanted = broadcast_if_small(_quartile_bins(binned, keys))
     in_bin = [*keys, "bin"]
-    candidates = binned.join(wanted, in_bin, "semi").groupBy(*in_bin, "value").agg(F.count("*").alias("n"))
+    # Spark moves a broadcast join below the count. A shuffled one stays above it, where ties are one row.
+    candidates = binned.groupBy(*in_bin, "value").agg(F.count("*").alias("n")).join(wanted, in_bin, "semi")
     ranked = with_running(candidates, in_bin, ["value"], below_in_bin=Running("sum", "n")).join(wanted, in_bin)
     below = F.col("below_bin") + F.col("below_in_bin")
 

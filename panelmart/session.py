@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split a join's hot partitions even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream makes checkpoints in every batch. Spark drops each once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and loops repeat more plans than the default cache of compiled code holds.
