@@ -205,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(land, "raw", "ledger", parents=[downloads])
     command = add(clean, "raw", "trusted", parents=[layout, output])
-    command.add_argument("--ledger", help="the landing's ledger, to cover empty and hidden files too")
+    command.add_argument("--ledger", help="the landing's ledger, which spares a search for the files")
     add(inspect_release, "csv", parents=[output])
     add(slice_release, "csv", "trusted", parents=[studied])
     command = add(refine, "trusted", "refined")

@@ -8,6 +8,8 @@ Spark's CSV reader fits all files to one schema and pads or cuts records without
 file has its own columns and the number of fields matters, so lines are split into arrays instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ FIELD_TYPES = ("int", "bigint", "double", "string")
 _FIELD = r'(?:"(?:[^"]++|"")*+)?+[^,]*+'
 # Inside quotes: a doubled quote, or the closing one with whatever follows it.
 _INNER_QUOTE = r'(?s)"("|.*+)'
-_NUMBER = r"^-?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
+_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _WHOLE_NUMBER = r"^-?[0-9]++\z"
 _YEAR = r"^[0-9]{4}\z"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -44,24 +46,39 @@ def header_fields(text: Column) -> Column:
     return split_fields(F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit("")))
 
 
-def split_fields(line: Column) -> Column:
-    """The array of a line's fields."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")), _unquoted)
+def raw_fields(line: Column) -> Column:
+    """The array of a line's fields as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
 
 
-def field_at(line: Column, index: int) -> Column:
-    """One field of a line, counted from 0, without looking at those after it."""
-    return _unquoted(F.regexp_extract(line, f"^(?:{_FIELD},){{{index}}}({_FIELD})", 1))
+def unquoted(raw_field: Column) -> Column:
+    """What a field says, or null if it is empty."""
+    return (
+        F.when(raw_field.isin("", '"', '""'), None)
+        .when(~raw_field.startswith('"'), raw_field)
+        # Nearly all fields have no third quote, and need no pattern.
+        .when(F.substring_index(raw_field, '"', 3) == raw_field, F.replace(raw_field, F.lit('"')))
+        .otherwise(F.regexp_replace(F.substr(raw_field, F.lit(2)), _INNER_QUOTE, "$1"))
+    )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(F.substr(field, F.lit(2)), _INNER_QUOTE, "$1")
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The array of a line's fields."""
+    return F.transform(raw_fields(line), unquoted)
+
+
+def field_is_one_of(line: Column, index: int, texts: Iterable[str]) -> Column:
+    """Whether one field of a line is one of the texts: bare, quoted, or with its quote left open."""
+    spellings = []
+    for text in texts:
+        opened = '"' + text.replace('"', '""')
+        spellings += [opened, opened + '"'] if text.startswith('"') else [text, opened, opened + '"']
+    return F.regexp_extract(line, f"^(?:{_FIELD},){{{index}}}({_FIELD})", 1).isin(spellings)
 
 
 def is_number(field: Column) -> Column:
     """Whether all of a field is a plain decimal number, with or without an exponent."""
-    return field.rlike(_NUMBER)
+    return field.rlike(rf"^{_NUMBER}\z")
 
 
 def to_number(field: Column) -> Column:
@@ -69,6 +86,12 @@ def to_number(field: Column) -> Column:
     return F.when(is_number(field), field.try_cast("double"))
 
 
+def raw_to_number(raw_field: Column) -> Column:
+    """`to_number` for a field as it is written, which is far cheaper than unquoting it first."""
+    is_numeric = raw_field.rlike(rf'^(?:{_NUMBER}|"{_NUMBER}"?)\z')
+    return F.when(is_numeric, F.replace(raw_field, F.lit('"')).try_cast("double"))
+
+
 def to_year(field: Column) -> Column:
     """The year that a header field names with exactly four digits, else null."""
     return F.when(field.rlike(_YEAR), field.try_cast("int"))

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.functions import csv
-from panelmart.functions.columns import evaluated_once
 from panelmart.operators.cells import keep_indicators
 from panelmart.operators.deliveries import is_panel_file
 from panelmart.operators.panel_files import reports_one_of, trusted_records
 from panelmart.operators.refining import slice_panel, to_trusted
-from panelmart.scratch import materialize, observed, scratch_folder
+from panelmart.scratch import observed, scratch_folder
 from panelmart.sources.exports import read_wide_csv
-from panelmart.sources.raw_zone import read_lines, relative_path
+from panelmart.sources.raw_zone import is_hidden, list_files, read_first_lines, read_lines
 from panelmart.sources.storage import require_outside
 from panelmart.sources.zones import from_trusted_layout, replace_table, to_trusted_layout, write_zone
-from panelmart.study import COUNTRY_HEADER, PANEL_SUFFIX, STUDY_INDICATORS, TRUSTED_YEARS
+from panelmart.study import PANEL_SUFFIX, STUDY_INDICATORS, TRUSTED_YEARS
 
 log = logging.getLogger(__name__)
 
@@ -57,70 +56,47 @@ def clean_raw_zone(
 
     Files may start with different years, so each is sliced by its own header. A file is rejected
     unless the selected years stand just before its last column. Every file's verdict is stored as a
-    table in `report`, by default a scratch folder. The raw zone is scanned once.
+    table in `report`, by default a scratch folder. Judging a file reads only its first line, so the
+    records are scanned once, and only those that are kept are ever shuffled.
 
-    Spark lists neither files without bytes nor folders that start with `_` or `.`. Given the rows of
-    the landing's `ledger`, those are covered too.
+    Given the rows of the landing's `ledger`, the files that it lists are cleaned. That spares a search for them.
     """
     require_outside(spark, raw, trusted)
-    landed = None if ledger is None else ledger.where(is_panel_file(selection.suffix))
-    hidden = [] if landed is None else _hidden_paths(landed)
-    lines = materialize(_sift(read_lines(spark, raw, selection.suffix, hidden), selection.indicators))
-
-    files = _judge_headers(lines, raw, selection)
-    if landed is not None:
-        without_bytes = landed.where("n_bytes = 0").select("rel_path", F.lit("empty").alias("verdict"))
-        files = files.unionByName(without_bytes, allowMissingColumns=True)
+    listed = list_files(spark, raw) if ledger is None else ledger.where("file_id IS NOT NULL")
     is_accepted = F.col("verdict") == "ok"
-    files, counts = observed(files, n_files=F.count("*"), n_rejected=F.count_if(~is_accepted))
+    files, seen = observed(
+        _judge_headers(read_first_lines(listed.where(is_panel_file(selection.suffix)), raw), selection.years),
+        n_files=F.count("*"),
+        n_rejected=F.count_if(~is_accepted),
+        # These paths join Spark's own list of input files, which it holds in memory too.
+        hidden=F.collect_set(F.when(is_accepted & is_hidden(), F.col("rel_path"))),
+    )
     files = replace_table(files, report or scratch_folder(spark, "verdicts"))
 
-    accepted = lines.where("is_record").join(files.where(is_accepted).select("file_uri", "window_start"), "file_uri")
-    repeated = accepted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    n_records = write_zone(to_trusted_layout(trusted_records(repeated, [], selection.years)), trusted)
-    rejected = files.where(~is_accepted).select("rel_path", "verdict")
-    cleaning = Cleaning(**counts.get, n_records=n_records, rejected=rejected)
+    lines = read_lines(spark, raw, selection.suffix, seen.get["hidden"])
+    wanted = lines.where(reports_one_of(F.col("line"), selection.indicators)).join(files.where(is_accepted), "rel_path")
+    # Few lines are kept, so without rebalancing every scan task would leave a tiny file.
+    records = trusted_records(wanted, [], selection.years).hint("rebalance", "country_name")
+    cleaning = Cleaning(
+        n_files=seen.get["n_files"],
+        n_rejected=seen.get["n_rejected"],
+        n_records=write_zone(to_trusted_layout(records), trusted),
+        rejected=files.where(~is_accepted).select("rel_path", "verdict"),
+    )
     log.log(logging.WARNING if cleaning.n_rejected else logging.INFO, "cleaned %s: %s", raw, cleaning)
     return cleaning
 
 
-def _hidden_paths(landed: DataFrame) -> list[str]:
-    """The files that Spark's listing would pass over. They join that listing, which is held in memory too."""
-    unlisted = landed.where((F.col("n_bytes") > 0) & F.col("rel_path").rlike("(^|/)[_.]"))
-    return [row.rel_path for row in unlisted.select("rel_path").collect()]
-
-
-def _sift(lines: DataFrame, indicators: Sequence[str]) -> DataFrame:
-    """The distinct lines of each file split that matter, with their `copies` and first `position`.
-
-    A line matters if it reports one of the indicators (`is_record`) or could be a valid header. All
-    others, which are most, are blanked before the shuffle and so collapse into one row per split.
-    That row still shows if such a line comes first in its file. Empty lines become null.
-    """
-    line = F.col("line")
-    placed = lines.withColumns(
-        {"is_record": reports_one_of(line, indicators), "position": F.monotonically_increasing_id()}
-    )
-    matters = F.col("is_record") | line.contains(COUNTRY_HEADER)
-    blanked = F.when(matters, line).when(line != "", "")
-    return placed.groupBy("file_uri", "block", "is_record", blanked.alias("line")).agg(
-        F.count("*").alias("copies"), F.min("position").alias("position")
+def _judge_headers(first_lines: DataFrame, years: range) -> DataFrame:
+    """Each file's `verdict` on its first line, and the `window_start` of the years in its records."""
+    line, header = F.col("line"), F.col("header")
+    return first_lines.withColumn("header", F.when(line != "", csv.split_fields(line))).select(
+        "rel_path",
+        F.when(line.isNull(), "unreadable").otherwise(csv.header_verdict(header, years)).alias("verdict"),
+        csv.window_start(header, len(years)).alias("window_start"),
     )
 
 
-def _judge_headers(lines: DataFrame, raw: str, selection: Selection) -> DataFrame:
-    """Each panel file's `verdict` on its first line, and the `window_start` of the years in its records."""
-    first = F.min(F.when(F.isnotnull("line"), F.struct("block", "position", "line")))
-    files = lines.groupBy("file_uri").agg(first["line"].alias("line"))
-    headers = files.select("file_uri", evaluated_once(csv.split_fields(F.col("line"))).alias("header"))
-    return headers.select(
-        relative_path(lines.sparkSession, raw, F.col("file_uri")).alias("rel_path"),
-        csv.header_verdict(F.col("header"), selection.years).alias("verdict"),
-        "file_uri",
-        csv.window_start(F.col("header"), len(selection.years)).alias("window_start"),
-    ).where(is_panel_file(selection.suffix))
-
-
 def clean_panel(panel: DataFrame, trusted: str, indicators: Sequence[str] = STUDY_INDICATORS) -> int:
     """Replace the trusted zone from a raw panel that is already typed, and return its number of rows."""
     return write_zone(to_trusted_layout(to_trusted(panel, indicators)), trusted)

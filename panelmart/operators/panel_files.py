@@ -51,7 +51,7 @@ def file_lines(opened: DataFrame, key: Sequence[str], with_header: bool = False)
 
 def reports_one_of(line: Column, indicators: Sequence[str]) -> Column:
     """Whether a line is a record of one of the indicators. This spares most lines from being split."""
-    return csv.field_at(line, csv.INDICATOR_FIELD).isin(list(indicators))
+    return csv.field_is_one_of(line, csv.INDICATOR_FIELD, indicators)
 
 
 def trusted_records(lines: DataFrame, keep: Sequence[str], years: range = TRUSTED_YEARS) -> DataFrame:
@@ -59,8 +59,13 @@ def trusted_records(lines: DataFrame, keep: Sequence[str], years: range = TRUSTE
 
     Years that are absent or not numbers become null.
     """
-    window = F.transform(F.slice("fields", F.col("window_start") + 1, len(years)), csv.to_number)
-    records = _with_fields(lines).select(*keep, *BY_NAME, evaluated_once(window).alias("numbers"))
+    window = F.slice("raw", F.col("window_start") + 1, len(years))
+    records = lines.withColumn("raw", evaluated_once(csv.raw_fields(F.col("line")))).select(
+        *keep,
+        csv.unquoted(F.get("raw", csv.COUNTRY_FIELD)).alias("country_name"),
+        csv.unquoted(F.get("raw", csv.INDICATOR_FIELD)).alias("indicator_name"),
+        evaluated_once(F.transform(window, csv.raw_to_number)).alias("numbers"),
+    )
     values = [F.get("numbers", place).alias(column) for place, column in enumerate(year_columns(years))]
     return records.select(*keep, *BY_NAME, *values)
 

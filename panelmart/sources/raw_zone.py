@@ -34,14 +34,13 @@ def write_files(files: DataFrame, raw: str) -> DataFrame:
 
 def copy_files(files: DataFrame, source: str, raw: str) -> DataFrame:
     """Like `write_files`, for files of any size under `source`. An unreadable file gets no receipt."""
-    origin = TaskFolder(Storage(files.sparkSession, source).uri)
+    origin = _existing(files.sparkSession, source)
     return _store(files, raw, lambda row: origin.open(row["rel_path"]))
 
 
 def _store(files: DataFrame, raw: str, content_of: Callable[[dict], pa.NativeFile | None]) -> DataFrame:
-    storage = Storage(files.sparkSession, raw)
-    storage.create()
-    zone = TaskFolder(storage.uri)
+    Storage(files.sparkSession, raw).create()
+    zone = _existing(files.sparkSession, raw)
     kept = files.drop("content").schema
 
     def receipt(row: dict) -> dict | None:
@@ -59,10 +58,7 @@ def _store(files: DataFrame, raw: str, content_of: Callable[[dict], pa.NativeFil
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `rel_path` and `modified_at` (UTC) of every file under a folder. Tasks list it level by level."""
-    storage = Storage(spark, folder)
-    if not storage.exists():
-        raise ZoneMissing(f"{folder} does not exist")
-    root = TaskFolder(storage.uri)
+    root = _existing(spark, folder)
 
     def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,30 +75,55 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return entries_below(spark.sql("SELECT '' AS rel_path")).where("is_file").drop("is_file")
 
 
+def read_first_lines(files: DataFrame, raw: str) -> DataFrame:
+    """Each `rel_path` with the first `line` of that file which is not empty. The rest is never read.
+
+    The line is '' for a file without one, and null for a file that cannot be opened.
+    """
+    zone = _existing(files.sparkSession, raw)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = map(zone.first_line, batch["rel_path"].to_pylist())
+            yield batch.append_column("line", pa.array(lines, pa.string()))
+
+    paths = files.select("rel_path").repartition(task_count(files.sparkSession), "rel_path")
+    return paths.mapInArrow(read, "rel_path string, line string")
+
+
+def is_hidden() -> Column:
+    """Whether Spark's listing passes over `rel_path`, because a step of it starts with `_` or `.`."""
+    return F.col("rel_path").rlike("(^|/)[_.]")
+
+
 def read_lines(spark: SparkSession, raw: str, suffix: str, hidden: Sequence[str] = ()) -> DataFrame:
-    """The lines of the files whose name ends like `suffix`, at any depth under `raw`.
+    """`rel_path` and `line` for the lines of the files whose name ends like `suffix`, at any depth under `raw`.
 
-    Columns: `file_uri`, `block` (the offset of the split that holds the line) and `line`. Large files
-    are read by many tasks. Spark's listing passes over folders that start with `_` or `.`, so files
-    inside them must be named in `hidden`.
+    Large files are read by many tasks. Files in hidden folders are read only if `hidden` names them.
     """
-    if not Storage(spark, raw).exists():
-        raise ZoneMissing(f"{raw} does not exist")
     paths = [escape_glob(path) for path in (raw, *(f"{raw}/{name}" for name in hidden))]
     pattern = "*" + escape_glob(posixpath.basename(suffix))
     # Left alone, Spark would start one listing task for every folder.
     with settings(spark, {_LISTING_TASKS: task_count(spark)}):
         text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return text.selectExpr(
-        "_metadata.file_path AS file_uri",
-        "_metadata.file_block_start AS block",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
+    # Cutting bytes rather than characters spares a walk over the whole line.
+    without_last_byte = F.left(F.col("value").cast("binary"), F.octet_length("value") - 1).cast("string")
+    line = F.when(F.col("value").endswith("\r"), without_last_byte).otherwise(F.col("value"))
+    return text.select(_relative_path(spark, raw, F.col("_metadata.file_path")).alias("rel_path"), line.alias("line"))
 
 
-def relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
+def _relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
     """The path under `folder` of a file that Spark names by its URI."""
     root = unquote(urlsplit(Storage(spark, folder).uri).path).rstrip("/")
     encoded = F.regexp_replace(file_uri, _SCHEME_AND_HOST, "")
     # In a path a plus sign is itself, where `url_decode` would take it for a space.
-    return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
+    path = F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
+    # Were it nullable, a join on it would decode the path of every line just to test for null.
+    return F.coalesce(path, F.lit(""))
+
+
+def _existing(spark: SparkSession, folder: str) -> TaskFolder:
+    storage = Storage(spark, folder)
+    if not storage.exists():
+        raise ZoneMissing(f"{folder} does not exist")
+    return TaskFolder(storage.uri)

@@ -4,6 +4,7 @@ Arrow's file systems cover local and mounted disks, HDFS and the common object s
 """
 
 import hashlib
+import io
 import posixpath
 import re
 import uuid
@@ -42,6 +43,14 @@ class TaskFolder:
         except OSError:
             return None
 
+    def first_line(self, rel_path: str) -> str | None:
+        """A text file's first line that is not empty, '' if it has none, or None if it cannot be opened."""
+        content = self.open(rel_path)
+        if content is None:
+            return None
+        with io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="\n") as text:
+            return next(filter(None, (re.sub(r"\r?\n", "", line) for line in text)), "")
+
     def put(self, rel_path: str, content: pa.NativeFile) -> dict:
         """Write a file, which appears whole or not at all, and return its `RECEIPT`."""
         if {"", ".", ".."} & set(rel_path.split("/")):

@@ -2,6 +2,7 @@
 
 import csv
 from collections.abc import Callable
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -24,8 +25,16 @@ def evaluate(spark, function: Callable[[Column], Column], texts: list[str]) -> l
 def test_any_line_splits_as_python_splits_it(spark, lines):
     expected = [[field or None for field in next(csv.reader([line]))] for line in lines]
     assert evaluate(spark, dialect.split_fields, lines) == expected
-    thirds = [[*fields, None, None][2] for fields in expected]
-    assert evaluate(spark, lambda line: dialect.field_at(line, 2), lines) == thirds
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_a_field_is_recognised_however_it_is_quoted(spark, quoting):
+    texts = ["".join(letters) for length in range(4) for letters in product('a ,"', repeat=length)]
+    wanted = texts[1::2]
+    records = [[first, "x", third, *rest] for first in ("", 'a,"') for third in texts for rest in ([], ["a"])]
+    lines = csv_text(records, quoting=quoting).splitlines() + ["a", "a,a", *(f',,"{text}' for text in ("a", ",", " "))]
+    expected = [[*next(csv.reader([line])), None, None][2] in wanted for line in lines]
+    assert evaluate(spark, lambda line: dialect.field_is_one_of(line, 2, wanted), lines) == expected
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
@@ -50,7 +59,10 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 def test_only_plain_decimals_are_numbers(spark):
     numbers = {"1": 1.0, "-2.50": -2.5, "1E-2": 0.01, "007": 7.0}
     others = ["..", "n/a", "1,204.5", " 1", "1 ", "+1", ".5", "1.", "1d", "NaN", "Infinity", "0x1", "1\r", "\u0661"]
-    assert evaluate(spark, dialect.to_number, [*numbers, *others]) == [*numbers.values()] + [None] * len(others)
+    fields, expected = [*numbers, *others], [*numbers.values()] + [None] * len(others)
+    assert evaluate(spark, dialect.to_number, fields) == expected
+    written = [form.format(field) for form in ("{}", '"{}"', '"{}', '{}"', '"{}"""') for field in fields]
+    assert evaluate(spark, dialect.raw_to_number, written) == expected * 3 + [None] * 2 * len(fields)
 
 
 def test_types_widen_at_the_limits_of_32_and_64_bits(spark):

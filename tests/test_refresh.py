@@ -117,6 +117,21 @@ def test_a_file_split_over_many_tasks_is_cleaned_by_its_first_line(spark, tmp_pa
     assert rows_of(trusted.select("2013", "2023")) == [(number, number) for number in range(300)]
 
 
+def test_cleaning_finds_hidden_and_empty_files_without_a_ledger(spark, lake):
+    files = [life_file(1, "_late/.x", a=60), life_file(2, "b+c 5%", b=70), file_row(3, "d/panel.csv", "")]
+    land_files(delivery(spark, *files), lake.raw, lake.ledger)
+    cleaning = clean_raw_zone(spark, lake.raw, lake.trusted)
+    assert (cleaning.n_files, rows_of(cleaning.rejected)) == (3, [("d/panel.csv", "empty")])
+    assert rows_of(spark.read.parquet(lake.trusted).select("Country Name", "2013")) == [("a", 60), ("b", 70)]
+
+
+def test_a_landed_file_that_has_gone_is_reported(spark, lake):
+    refresh(spark, delivery(spark, life_file(1, "a", x=60)), lake, until="land")
+    Path(lake.raw, "a", "panel.csv").unlink()
+    assert resume(spark, lake, until="clean")["clean"] == {"n_files": 1, "n_rejected": 1, "n_records": 0}
+    assert spark.read.parquet(lake.verdicts).first().verdict == "unreadable"
+
+
 def test_cleaning_a_missing_raw_zone_keeps_the_trusted_one(spark, lake):
     spark.range(1).write.parquet(lake.trusted)
     with pytest.raises(ZoneMissing):
