@@ -1,5 +1,7 @@
 """Stored tables that batches of corrections keep current. A batch rewrites only the series it changes."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, apply_u
 from panelmart.sources.keyed_table import KeyedTable
 from panelmart.study import BY_CODE, DECADE, PANEL_YEARS, year_columns
 
+log = logging.getLogger(__name__)
+
 _APPLIED_TYPE = f"map<int, {REVISION_TYPE}>"
 
 
@@ -27,6 +31,7 @@ class RevisedPanel:
     def merge(self, batch: int, revisions: DataFrame) -> None:
         """Upsert corrections and withdrawals. Batch numbers rise; one that is done already is skipped."""
         if self.table.has(batch):
+            log.info("batch %d is already merged into %s", batch, self.table.path)
             return
         revisions.where(~addresses_cell()).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch}")
         self.table.commit(batch, _revised(self.table, revisions, PANEL_YEARS))

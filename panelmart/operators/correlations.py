@@ -1,7 +1,8 @@
 """Which indicators go together."""
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,25 @@ _PARTIAL_SCHEMA = "indicator_a string, indicator_b string, n double, products do
 )
 
 
+class _Tile(NamedTuple):
+    """Some series of one country: their `names`, their `values` by year, and which pairs of them are `wanted`."""
+
+    names: np.ndarray
+    values: np.ndarray
+    wanted: np.ndarray | bool
+
+
+class _Moments(NamedTuple):
+    """Square arrays. Entry [i, j] describes indicator i over the cells that it shares with indicator j."""
+
+    n: np.ndarray
+    products: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
 def rank_correlations(means: DataFrame, target: str, min_countries: int = 10) -> DataFrame:
     """Spearman's coefficient of each indicator's means with the target's, over countries that have both.
 
@@ -100,36 +120,43 @@ def _tiles(series: DataFrame, min_pairs: int, block_size: int) -> DataFrame:
 
 def _partial_moments(frames: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
     """One task's moments per pair of indicators, handed over whenever `capacity` indicators are held."""
-    held = _PairMoments(capacity)
-    for names, values, blocks, crosses in _whole_tiles(frames):
-        if not held.has_room(names):
+    held = _RunningMoments(capacity)
+    for tile in _whole_tiles(frames):
+        if not held.has_room(tile.names):
             yield held.to_frame()
-            held = _PairMoments(max(capacity, len(names)))
-        # Pairs inside a block belong to that block's own tile.
-        held.add(names, _tile_moments(values, blocks[:, None] != blocks if crosses else True))
+            held = _RunningMoments(max(capacity, len(tile.names)))
+        held.add(tile.names, _moments_of(tile))
     yield held.to_frame()
 
 
-def _whole_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
-    """Each tile of two or more series: names, values, blocks, and whether it joins two blocks."""
+def _whole_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[_Tile]:
+    """The tiles in a task's sorted rows. A frame's last tile is held back, as it may go on in the next."""
     rest = None
-    for frame in chain(frames, [None]):
-        if frame is None and rest is None:
-            return
+    for frame in frames:
         rows = pd.concat([rest, frame], ignore_index=True)
-        starts = np.flatnonzero((rows[_TILE] != rows[_TILE].shift()).any(axis=1))
-        # The last tile may go on in the next frame, unless there is none.
-        bounds = starts if frame is not None else [*starts, len(rows)]
-        names, values, blocks = (rows[columns].to_numpy() for columns in ("indicator_name", _YEARS, "block"))
-        crosses = (rows["low_block"] != rows["high_block"]).to_numpy()
-        for start, end in pairwise(bounds):
-            if end - start > 1:
-                yield names[start:end], values[start:end], blocks[start:end], crosses[start]
-        rest = rows.iloc[starts[-1] :]
-
-
-def _tile_moments(values: np.ndarray, wanted: np.ndarray | bool) -> tuple[np.ndarray, ...]:
-    """For series i and j over the years they share: n, centred products, and i's `_SIDE_MOMENTS`."""
+        last_start = _tile_starts(rows)[-1]
+        yield from _split_tiles(rows.iloc[:last_start])
+        rest = rows.iloc[last_start:]
+    if rest is not None:
+        yield from _split_tiles(rest)
+
+
+def _tile_starts(rows: pd.DataFrame) -> np.ndarray:
+    return np.flatnonzero((rows[_TILE] != rows[_TILE].shift()).any(axis=1))
+
+
+def _split_tiles(rows: pd.DataFrame) -> Iterator[_Tile]:
+    names, values, blocks = (rows[columns].to_numpy() for columns in ("indicator_name", _YEARS, "block"))
+    joins_two_blocks = (rows["low_block"] != rows["high_block"]).to_numpy()
+    for start, end in pairwise([*_tile_starts(rows), len(rows)]):
+        if end - start > 1:
+            # Pairs inside a block belong to that block's own tile.
+            wanted = blocks[start:end, None] != blocks[start:end] if joins_two_blocks[start] else True
+            yield _Tile(names[start:end], values[start:end], wanted)
+
+
+def _moments_of(tile: _Tile) -> _Moments:
+    _, values, wanted = tile
     seen = ~np.isnan(values)
     present = seen.astype(float)
     # Measuring from each series' median keeps the squares small, so that their differences are accurate.
@@ -138,43 +165,55 @@ def _tile_moments(values: np.ndarray, wanted: np.ndarray | bool) -> tuple[np.nda
     n = present @ present.T * wanted
     sums = offsets @ present.T * wanted
     means = sums / np.maximum(n, 1)
-    products = offsets @ offsets.T * wanted - sums * means.T
-    squares = (offsets * offsets) @ present.T * wanted - sums * means
     shared = np.where(seen.T[:, None, :] & wanted, values.T[:, :, None], np.nan)
-    return n, products, means + median, squares, np.fmin.reduce(shared), np.fmax.reduce(shared)
+    return _Moments(
+        n=n,
+        products=offsets @ offsets.T * wanted - sums * means.T,
+        mean=means + median,
+        squares=(offsets * offsets) @ present.T * wanted - sums * means,
+        low=np.fmin.reduce(shared),
+        high=np.fmax.reduce(shared),
+    )
+
+
+def _merged(old: _Moments, new: _Moments) -> _Moments:
+    """The moments of two sets of cells together, by the update of Chan, Golub and LeVeque (1979)."""
+    share = new.n / np.maximum(old.n + new.n, 1)
+    shift = new.mean - old.mean
+    return _Moments(
+        n=old.n + new.n,
+        products=old.products + new.products + old.n * share * shift * shift.T,
+        mean=old.mean + share * shift,
+        squares=old.squares + new.squares + old.n * share * shift * shift,
+        low=np.where(old.n > 0, np.fmin(old.low, new.low), new.low),
+        high=np.where(old.n > 0, np.fmax(old.high, new.high), new.high),
+    )
 
 
-class _PairMoments:
-    """Running moments for all pairs of a bounded number of indicators, merged by Chan's update."""
+class _RunningMoments:
+    """The moments so far of all pairs of a bounded number of indicators."""
 
     def __init__(self, capacity: int):
         self.capacity = capacity
         self.places: dict[str, int] = {}
-        self.moments = np.zeros((capacity, capacity, 6))
+        self.moments = np.zeros((capacity, capacity, len(_Moments._fields)))
 
     def has_room(self, names: np.ndarray) -> bool:
         return len(self.places) + sum(name not in self.places for name in names) <= self.capacity
 
-    def add(self, names: np.ndarray, tile: tuple[np.ndarray, ...]) -> None:
+    def add(self, names: np.ndarray, new: _Moments) -> None:
         places = np.array([self.places.setdefault(name, len(self.places)) for name in names])
-        n, products, mean, squares, low, high = self.moments[places[:, None], places].transpose(2, 0, 1)
-        new_n, new_products, new_mean, new_squares, new_low, new_high = tile
-        share = new_n / np.maximum(n + new_n, 1)
-        shift = new_mean - mean
-        merged = [
-            n + new_n,
-            products + new_products + n * share * shift * shift.T,
-            mean + share * shift,
-            squares + new_squares + n * share * shift * shift,
-            np.where(n > 0, np.fmin(low, new_low), new_low),
-            np.where(n > 0, np.fmax(high, new_high), new_high),
-        ]
-        self.moments[places[:, None], places] = np.stack(merged, axis=2)
+        old = _Moments(*self.moments[places[:, None], places].transpose(2, 0, 1))
+        self.moments[places[:, None], places] = np.stack(_merged(old, new), axis=2)
 
     def to_frame(self) -> pd.DataFrame:
+        """One row of `_PARTIAL_SCHEMA` for each pair that shares a cell."""
         names = np.array(sorted(self.places), dtype=object)
         places = np.array([self.places[name] for name in names], dtype=int)
-        moments = self.moments[places[:, None], places]
-        a, b = np.nonzero(np.triu(moments[:, :, 0], 1))
-        columns = [names[a], names[b], *moments[a, b].T, *moments[b, a, 2:].T]
-        return pd.DataFrame(dict(enumerate(columns)))
+        moments = _Moments(*self.moments[places[:, None], places].transpose(2, 0, 1))
+        a, b = np.nonzero(np.triu(moments.n, 1))
+        columns = {"indicator_a": names[a], "indicator_b": names[b]}
+        columns |= {"n": moments.n[a, b], "products": moments.products[a, b]}
+        for name in _SIDE_MOMENTS:
+            columns |= {f"{name}_a": getattr(moments, name)[a, b], f"{name}_b": getattr(moments, name)[b, a]}
+        return pd.DataFrame(columns)

@@ -7,6 +7,7 @@ distance. The same cuts, made finer, keep the search inside a region from compar
 
 from collections.abc import Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,14 @@ _SAMPLE_PER_REGION = 32
 _MAX_SAMPLE = 2_000_000
 _BOX_SIZE = 128
 
-# A region's number, or an axis, a value, and the cuts at or below and above that value.
-Cuts = int | tuple[int, float, "Cuts", "Cuts"]
+
+class _Cut(NamedTuple):
+    """Space divided at a `value` on one `axis`. Each side is cut further, or is the number of a region."""
+
+    axis: int
+    value: float
+    below: "_Cut | int"
+    above: "_Cut | int"
 
 
 def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, region_size: int = 50_000) -> DataFrame:
@@ -47,23 +54,25 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, region_si
     return nearest.union(crowded.select("name", "place", "peer", F.lit(0.0)))
 
 
-def _regions(points: DataFrame, n_points: int, n_regions: int) -> Cuts:
+def _regions(points: DataFrame, n_points: int, n_regions: int) -> _Cut | int:
     """Cuts from a bounded sample. They decide how the work is shared, never what is found."""
     size = min(_SAMPLE_PER_REGION * n_regions, _MAX_SAMPLE)
     sample = points.sample(min(1.0, size / max(n_points, 1)), seed=0).toArrow().to_pandas().to_numpy()
     return _cut(sample, max(1.5 * len(sample) / n_regions, 8), count())
 
 
-def _candidates(points: DataFrame, axes: list[str], k: int, regions: Cuts) -> DataFrame:
+def _candidates(points: DataFrame, axes: list[str], k: int, regions: _Cut | int) -> DataFrame:
     """`name`, `peer` and `squared` distance: at most k + 1 per point and region that it has to search."""
 
     def travel(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each point with its own `region` or, once it has a `reach`, with every region within that."""
         for frame in frames:
             reach = frame["reach"].to_numpy() if "reach" in frame else None
             numbers, rows = zip(*_within_reach(regions, frame[axes].to_numpy(), reach))
             yield frame.iloc[np.concatenate(rows)].assign(region=np.repeat(numbers, list(map(len, rows))))
 
     def search(seekers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        """Each seeker's nearest residents of one region, and the squared distance of the farthest as its `reach`."""
         residents = residents.sort_values("name")
         names = residents["name"].to_numpy()
         reach = seekers["reach"].to_numpy() if "reach" in seekers else np.inf
@@ -88,18 +97,20 @@ def _candidates(points: DataFrame, axes: list[str], k: int, regions: Cuts) -> Da
     return found.selectExpr("name", "inline(arrays_zip(peers, squares)) AS (peer, squared)").where("peer != name")
 
 
-def _cut(points: np.ndarray, size: float, numbers: Iterator[int]) -> Cuts:
+def _cut(points: np.ndarray, size: float, numbers: Iterator[int]) -> _Cut | int:
     """Halve the points along their widest axis until no part has more than `size`."""
     if len(points) <= size or (points == points[0]).all():
         return next(numbers)
     axis = int(np.abs(points - np.median(points, axis=0)).sum(axis=0).argmax())
     values = points[:, axis]
     value = float(min(np.median(values), values[values < values.max()].max()))
-    return axis, value, _cut(points[values <= value], size, numbers), _cut(points[values > value], size, numbers)
+    below, above = points[values <= value], points[values > value]
+    return _Cut(axis, value, _cut(below, size, numbers), _cut(above, size, numbers))
 
 
-def _within_reach(cuts: Cuts, points: np.ndarray, reach: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
+def _within_reach(cuts: _Cut | int, points: np.ndarray, reach: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
     """Each region with the points within squared distance `reach` of it, or inside it if that is None."""
+    # `gaps` holds each point's squared distance from the current part of space, axis by axis.
     pending = [(cuts, np.arange(len(points)), np.zeros_like(points))]
     while pending:
         cuts, rows, gaps = pending.pop()

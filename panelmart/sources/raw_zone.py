@@ -92,8 +92,8 @@ def read_first_lines(files: DataFrame, raw: str) -> DataFrame:
 
 
 def is_hidden() -> Column:
-    """Whether Spark's listing passes over `rel_path`, because a step of it starts with `_` or `.`."""
-    return F.col("rel_path").rlike("(^|/)[_.]")
+    """Whether Spark's listing passes over `rel_path`, taking a step of it for hidden or unfinished."""
+    return F.col("rel_path").rlike(r"(^|/)[_.]|\._COPYING_(/|$)")
 
 
 def read_lines(spark: SparkSession, raw: str, suffix: str, hidden: Sequence[str] = ()) -> DataFrame:
@@ -101,11 +101,13 @@ def read_lines(spark: SparkSession, raw: str, suffix: str, hidden: Sequence[str]
 
     Large files are read by many tasks. Files in hidden folders are read only if `hidden` names them.
     """
-    paths = [escape_glob(path) for path in (raw, *(f"{raw}/{name}" for name in hidden))]
+    paths = [raw, *(f"{raw}/{name}" for name in hidden)]
+    # Paths are taken literally. Escaping would not do, as Hadoop cannot expand a pattern with a colon.
+    reader = spark.read.option("__globPaths__", "false")
     pattern = "*" + escape_glob(posixpath.basename(suffix))
     # Left alone, Spark would start one listing task for every folder.
     with settings(spark, {_LISTING_TASKS: task_count(spark)}):
-        text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+        text = reader.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     # Cutting bytes rather than characters spares a walk over the whole line.
     without_last_byte = F.left(F.col("value").cast("binary"), F.octet_length("value") - 1).cast("string")
     line = F.when(F.col("value").endswith("\r"), without_last_byte).otherwise(F.col("value"))

@@ -117,12 +117,13 @@ def test_a_file_split_over_many_tasks_is_cleaned_by_its_first_line(spark, tmp_pa
     assert rows_of(trusted.select("2013", "2023")) == [(number, number) for number in range(300)]
 
 
-def test_cleaning_finds_hidden_and_empty_files_without_a_ledger(spark, lake):
-    files = [life_file(1, "_late/.x", a=60), life_file(2, "b+c 5%", b=70), file_row(3, "d/panel.csv", "")]
-    land_files(delivery(spark, *files), lake.raw, lake.ledger)
+def test_cleaning_finds_hidden_empty_and_oddly_named_files_without_a_ledger(spark, lake):
+    offices = ["_late/.x", "_a=b", "x._COPYING_", "b+c 5%", "#1, or; 2 ", "back\\slash", "cafe\u0301", "_[a]:{b}\tc"]
+    files = [life_file(place, office, x=place) for place, office in enumerate(offices)]
+    land_files(delivery(spark, *files, file_row(-1, "d/panel.csv", "")), lake.raw, lake.ledger)
     cleaning = clean_raw_zone(spark, lake.raw, lake.trusted)
-    assert (cleaning.n_files, rows_of(cleaning.rejected)) == (3, [("d/panel.csv", "empty")])
-    assert rows_of(spark.read.parquet(lake.trusted).select("Country Name", "2013")) == [("a", 60), ("b", 70)]
+    assert (cleaning.n_files, rows_of(cleaning.rejected)) == (len(offices) + 1, [("d/panel.csv", "empty")])
+    assert rows_of(spark.read.parquet(lake.trusted).select("2013")) == [(place,) for place in range(len(offices))]
 
 
 def test_a_landed_file_that_has_gone_is_reported(spark, lake):
