@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelmart.scratch import materialize, materialize_with
@@ -42,15 +42,19 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, region_si
     axes = list(axes)
     # Of points at one spot only the first k + 1 can be anyone's neighbour, and they are all the others need.
     copy = F.row_number().over(Window.partitionBy(axes).orderBy("name"))
-    firsts, seen = materialize_with(points.withColumn("copy", copy).where(F.col("copy") <= k + 1), n=F.count("*"))
-    twins = firsts.where(F.col("copy") <= k).selectExpr(*axes, "copy AS place", "name AS peer")
-    crowded = points.join(firsts.select("name"), "name", "anti").join(twins, axes)
+    firsts = points.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    firsts, seen = materialize_with(firsts, n=F.count("*"), n_crowds=F.count_if(F.col("copy") > k))
 
     n_regions = max(task_count(points.sparkSession), seen["n"] // region_size)
-    found = _candidates(firsts.select("name", *axes), axes, k, _regions(firsts.select(axes), seen["n"], n_regions))
+    regions = _regions(firsts.select(axes), seen["n"], n_regions)
+    found = _candidates(firsts.select("name", *axes), axes, k, regions, n_regions)
     distance = F.sqrt("squared")
     place = F.row_number().over(Window.partitionBy("name").orderBy(distance, "peer"))
     nearest = found.select("name", place.alias("place"), "peer", distance.alias("distance")).where(F.col("place") <= k)
+    if not seen["n_crowds"]:
+        return nearest
+    twins = firsts.where(F.col("copy") <= k).selectExpr(*axes, "copy AS place", "name AS peer")
+    crowded = points.join(firsts.select("name"), "name", "anti").join(twins, axes)
     return nearest.union(crowded.select("name", "place", "peer", F.lit(0.0)))
 
 
@@ -61,7 +65,7 @@ def _regions(points: DataFrame, n_points: int, n_regions: int) -> _Cut | int:
     return _cut(sample, max(1.5 * len(sample) / n_regions, 8), count())
 
 
-def _candidates(points: DataFrame, axes: list[str], k: int, regions: _Cut | int) -> DataFrame:
+def _candidates(points: DataFrame, axes: list[str], k: int, regions: _Cut | int, n_tasks: int) -> DataFrame:
     """`name`, `peer` and `squared` distance: at most k + 1 per point and region that it has to search."""
 
     def travel(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,15 +88,19 @@ def _candidates(points: DataFrame, axes: list[str], k: int, regions: _Cut | int)
             squares=pd.Series([row[np.isfinite(row)] for row in squared], seekers.index, object),
         )
 
-    placed = f"name string, {', '.join(f'{axis} double' for axis in axes)}, region bigint"
+    def by_region(rows: DataFrame) -> GroupedData:
+        """A search costs far more than its bytes suggest, so the tasks are not left to adaptive execution."""
+        return rows.repartitionById(n_tasks, "region").groupBy("region")
+
+    placed = f"name string, {', '.join(f'{axis} double' for axis in axes)}, region int"
     searched = f"{placed}, reach double, peers array<string>, squares array<double>"
-    homes = points.mapInPandas(travel, placed).groupBy("region")
+    homes = by_region(points.mapInPandas(travel, placed))
     at_home = materialize(homes.applyInPandas(lambda rows: search(rows, rows), searched))
 
     leaving = at_home.selectExpr("name", *axes, "reach", "region AS home")
-    arrivals = leaving.mapInPandas(travel, f"{placed}, reach double, home bigint")
-    visitors = arrivals.where("region != home").drop("home").groupBy("region")
-    residents = at_home.select("region", "name", *axes).groupBy("region")
+    arrivals = leaving.mapInPandas(travel, f"{placed}, reach double, home int")
+    visitors = by_region(arrivals.where("region != home").drop("home"))
+    residents = by_region(at_home.select("region", "name", *axes))
     found = at_home.union(visitors.cogroup(residents).applyInPandas(search, searched))
     return found.selectExpr("name", "inline(arrays_zip(peers, squares)) AS (peer, squared)").where("peer != name")
 
