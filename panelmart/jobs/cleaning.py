@@ -61,7 +61,9 @@ def clean_raw_zone(
 
     Given the rows of the landing's `ledger`, the files that it lists are cleaned. That spares a search for them.
     """
-    require_outside(spark, raw, trusted)
+    report = report or scratch_folder(spark, "verdicts")
+    for target in (trusted, report):
+        require_outside(spark, raw, target)
     listed = list_files(spark, raw) if ledger is None else ledger.where("file_id IS NOT NULL")
     is_accepted = F.col("verdict") == "ok"
     files, seen = observed(
@@ -71,7 +73,7 @@ def clean_raw_zone(
         # These paths join Spark's own list of input files, which it holds in memory too.
         hidden=F.collect_set(F.when(is_accepted & is_hidden(), F.col("rel_path"))),
     )
-    files = replace_table(files, report or scratch_folder(spark, "verdicts"))
+    files = replace_table(files, report)
 
     lines = read_lines(spark, raw, selection.suffix, seen.get["hidden"])
     wanted = lines.where(reports_one_of(F.col("line"), selection.indicators)).join(files.where(is_accepted), "rel_path")

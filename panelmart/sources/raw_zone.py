@@ -78,7 +78,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_first_lines(files: DataFrame, raw: str) -> DataFrame:
     """Each `rel_path` with the first `line` of that file which is not empty. The rest is never read.
 
-    The line is '' for a file without one, and null for a file that cannot be opened.
+    The line is '' for a file without one, and null for a file that is gone.
     """
     zone = _existing(files.sparkSession, raw)
 

@@ -10,7 +10,7 @@ from panelmart.errors import OverlappingFolders
 
 
 def escape_glob(path: str) -> str:
-    """A path that Spark's readers take literally."""
+    """A name that a file pattern takes literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 

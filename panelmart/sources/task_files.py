@@ -39,14 +39,18 @@ class TaskFolder:
     def open(self, rel_path: str) -> pa.NativeFile | None:
         """A file's bytes as a stream, or None if it cannot be opened."""
         try:
-            return self._system.open_input_stream(posixpath.join(self._root, rel_path), compression=None)
+            return self._stream(rel_path)
         except OSError:
             return None
 
     def first_line(self, rel_path: str) -> str | None:
-        """A text file's first line that is not empty, '' if it has none, or None if it cannot be opened."""
-        content = self.open(rel_path)
-        if content is None:
+        """A text file's first line that is not empty, '' if it has none, or None if the file is gone.
+
+        Any other error is raised, so that an outage is retried rather than taken for a bad file.
+        """
+        try:
+            content = self._stream(rel_path)
+        except FileNotFoundError:
             return None
         with io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="\n") as text:
             return next(filter(None, (re.sub(r"\r?\n", "", line) for line in text)), "")
@@ -68,3 +72,6 @@ class TaskFolder:
         if draft != target:
             self._system.move(draft, target)
         return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
+
+    def _stream(self, rel_path: str) -> pa.NativeFile:
+        return self._system.open_input_stream(posixpath.join(self._root, rel_path), compression=None)

@@ -133,6 +133,16 @@ def test_a_landed_file_that_has_gone_is_reported(spark, lake):
     assert spark.read.parquet(lake.verdicts).first().verdict == "unreadable"
 
 
+def test_a_storage_error_fails_the_cleaning_instead_of_losing_a_file(spark, lake):
+    refresh(spark, delivery(spark, life_file(1, "a", x=60)), lake, until="land")
+    # A made-up fault: the path exists but cannot be read as a file.
+    Path(lake.raw, "a", "panel.csv").unlink()
+    Path(lake.raw, "a", "panel.csv").mkdir()
+    with pytest.raises(PythonException, match="directory"):
+        resume(spark, lake)
+    assert not Path(lake.trusted).exists()
+
+
 def test_cleaning_a_missing_raw_zone_keeps_the_trusted_one(spark, lake):
     spark.range(1).write.parquet(lake.trusted)
     with pytest.raises(ZoneMissing):
