@@ -1,15 +1,17 @@
 """Joining lookup tables to rows whose keys may be badly skewed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from panelmart.functions.columns import quoted
 from panelmart.scratch import materialize_with
+from panelmart.session import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.panelmart.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _ROW_BYTES, _SLOT_BYTES = 16, 8
+_SALT, _SALTS_PER_TASK = "_lookup_salt", 4
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -33,8 +35,27 @@ def total_bytes(rows: DataFrame) -> Column:
 
 def with_join_hint(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Rows of a measured size, marked to be broadcast if that is within the limit and else to be shuffled."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if n_bytes <= limit else rows.hint("merge")
+    return F.broadcast(rows) if n_bytes <= broadcast_limit(rows.sparkSession) else rows.hint("merge")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor at once."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread: list[str], how: str = "inner") -> DataFrame:
+    """Join rows whose `keys` may be hot to a table with few rows per key, whatever the session's settings.
+
+    The table is computed and measured, and broadcast if it is within the limit. Otherwise the rows
+    are salted by their `spread` columns, and each of the table's rows is copied to just those salts
+    that ask for it.
+    """
+    table, measured = materialize_with(table, n_bytes=total_bytes(table))
+    if measured["n_bytes"] <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), keys, how)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread), F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession))))
+    copies = salted.select(*keys, _SALT).distinct().join(table.hint("merge"), keys)
+    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:

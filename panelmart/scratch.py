@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from panelmart.errors import SharedFolderUnset
-from panelmart.session import is_local
+from panelmart.session import is_local, settings
 from panelmart.sources.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +34,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Storage(spark, shared_folder(spark)).new_session_folder(purpose)
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for the steps of one job, which goes away at the end of the block.
+
+    Inside the block Spark also drops each step's shuffle files as soon as the step is done, so the
+    job needs the disk of its largest step, not of all. Its result must leave through `save_result`.
+    """
+    with (
+        Storage(spark, shared_folder(spark)).temporary_folder(purpose) as folder,
+        settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}),
+    ):
+        yield folder
+
+
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Rows whose next action also computes the named aggregates, and the place to get those from."""
     observation = Observation()
@@ -58,3 +75,14 @@ def save_step(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def save_step_with(rows: DataFrame, folder: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Save a step and compute named aggregates over its rows in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    return save_step(rows, folder), observation.get
+
+
+def save_result(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows as a table that lasts until the application ends, and return that table."""
+    return save_step(rows, scratch_folder(rows.sparkSession, purpose))

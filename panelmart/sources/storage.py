@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -89,5 +91,15 @@ class Storage:
         self._system.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with an unused name, which goes away at the end of the block."""
+        folder = self.new_session_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path_type(folder), True)
+            self._system.cancelDeleteOnExit(self._path_type(folder))
+
     def _child(self, name: str):
         return self._path_type(self._root, name)

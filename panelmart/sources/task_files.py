@@ -8,6 +8,8 @@ import io
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -39,7 +41,7 @@ class TaskFolder:
     def open(self, rel_path: str) -> pa.NativeFile | None:
         """A file's bytes as a stream, or None if it cannot be opened."""
         try:
-            return self._stream(rel_path)
+            return self.stream(rel_path)
         except OSError:
             return None
 
@@ -49,7 +51,7 @@ class TaskFolder:
         Any other error is raised, so that an outage is retried rather than taken for a bad file.
         """
         try:
-            content = self._stream(rel_path)
+            content = self.stream(rel_path)
         except FileNotFoundError:
             return None
         with io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="\n") as text:
@@ -57,21 +59,28 @@ class TaskFolder:
 
     def put(self, rel_path: str, content: pa.NativeFile) -> dict:
         """Write a file, which appears whole or not at all, and return its `RECEIPT`."""
+        n_bytes, digest = 0, hashlib.sha256()
+        with content, self.create(rel_path) as stream:
+            while chunk := content.read_buffer(_CHUNK_BYTES):
+                n_bytes += stream.write(chunk)
+                digest.update(chunk)
+        return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
+
+    @contextmanager
+    def create(self, rel_path: str) -> Iterator[pa.NativeFile]:
+        """A stream to a file that appears, or replaces its namesake, at the end of the block."""
         if {"", ".", ".."} & set(rel_path.split("/")):
-            raise ValueError(f"{rel_path!r} is not a path inside the raw zone")
+            raise ValueError(f"{rel_path!r} is not a path inside the folder")
         target = draft = posixpath.join(self._root, rel_path)
         # An object store shows a file only once it is closed; elsewhere it is renamed into place.
         if self._system.type_name in ("local", "hdfs"):
             self._system.create_dir(posixpath.dirname(target))
             draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-        n_bytes, digest = 0, hashlib.sha256()
-        with content, self._system.open_output_stream(draft, compression=None) as stream:
-            while chunk := content.read_buffer(_CHUNK_BYTES):
-                n_bytes += stream.write(chunk)
-                digest.update(chunk)
+        with self._system.open_output_stream(draft, compression=None) as stream:
+            yield stream
         if draft != target:
             self._system.move(draft, target)
-        return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
-    def _stream(self, rel_path: str) -> pa.NativeFile:
-        return self._system.open_input_stream(posixpath.join(self._root, rel_path), compression=None)
+    def stream(self, rel_path: str, compression: str | None = None) -> pa.NativeFile:
+        """A file's bytes as a stream. With the `compression` "detect" they are unpacked as the name's ending says."""
+        return self._system.open_input_stream(posixpath.join(self._root, rel_path), compression=compression)
