@@ -68,7 +68,7 @@ def test_later_landings_write_only_newer_versions(spark, lake):
 
 
 def test_a_path_cannot_leave_the_raw_zone(spark, lake):
-    with pytest.raises(PythonException, match="not a path inside the raw zone"):
+    with pytest.raises(PythonException, match="not a path inside the folder"):
         land_files(delivery(spark, file_row(1, "../outside", "x")), lake.raw, lake.ledger)
     assert not Path(lake.root, "outside").exists()
 
