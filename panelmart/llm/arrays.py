@@ -91,3 +91,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in ascending order, and each column's sums for them."""
+    order = np.argsort(keys)
+    starts = run_offsets(keys[order])[:-1]
+    return keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in columns)

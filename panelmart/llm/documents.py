@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmart.operators.joins import broadcast_if_small
+from panelmart.operators.joins import broadcast_if_small, total_bytes, with_join_hint
+from panelmart.scratch import materialize_with
 from panelmart.session import task_count
 
 
@@ -27,6 +28,36 @@ def text_length() -> Column:
     return F.coalesce(F.length("text"), F.lit(0))
 
 
+def filter_by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows whose id is ("semi") or is not ("anti") in the one column of `ids`, with their columns in place."""
+    [name] = ids.columns
+    listed = broadcast_if_small(ids.select(F.col(name).alias("listed")))
+    return rows.join(listed, rows[name] == listed["listed"], how)
+
+
+def one_row_per_id(rows: DataFrame, name: str, content: str) -> DataFrame:
+    """Of the rows that share an id in the column `name`, the one with the greatest `content`. Null ids are dropped.
+
+    Only the ids are shuffled to find repeats, and the rows stay where they are unless there are any.
+    """
+    rows = rows.where(F.col(name).isNotNull())
+    counts = rows.select(F.col(name).alias("id")).groupBy("id").count()
+    repeated = counts.where("count > 1").select("id")
+    repeated, measured = materialize_with(repeated, n_bytes=total_bytes(repeated))
+    if not measured["n_bytes"]:
+        return rows
+    repeated = with_join_hint(repeated, measured["n_bytes"])
+    packed = rows.select(F.col(name).alias("id"), F.struct(content).alias("content"), F.struct("*").alias("row"))
+    chosen = packed.join(repeated, "id", "semi").groupBy("id").agg(F.max_by("row", "content").alias("row"))
+    return packed.join(repeated, "id", "anti").select("row.*").union(chosen.select("row.*"))
+
+
+def hash_sample(rows: DataFrame, key: Column, n_rows: int, size: int) -> DataFrame:
+    """About `size` of `n_rows` rows and never more, chosen by a hash of their `key` and in its order."""
+    draw = F.pmod(F.xxhash64(key), F.lit(max(n_rows, 1)))
+    return rows.where(draw < size).orderBy(draw, key).limit(size)
+
+
 def with_offsets(rows: DataFrame, group: str) -> DataFrame:
     """Lay each group's rows end to end in the order of `draw`, and add the `offset` at which each starts.
 

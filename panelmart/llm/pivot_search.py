@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.llm.arrays import as_matrix, matrix_column
+from panelmart.llm.documents import hash_sample
 from panelmart.scratch import save_step, save_step_with, scratch_folder, workspace
 
 _FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
@@ -119,8 +120,7 @@ def top_inner_products(
         candidates, held = save_step_with(_usable(candidates), steps, **measures)
         width = max(asked["width"] or 1, held["width"] or 1)
 
-        draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(held["n"], 1)))
-        sample = candidates.where(draw < pivot_sample).orderBy(draw, "vec_id").limit(pivot_sample).toArrow()
+        sample = hash_sample(candidates, F.col("vec_id"), held["n"], pivot_sample).toArrow()
         pivots = choose_pivots(as_matrix(sample["vector"], width), n_pivots)
         queries, candidates = (save_step(_with_distances(rows, pivots), tables) for rows in (queries, candidates))
 
