@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.llm.documents import read_corpus_table
+from panelmart.llm.embedding_dedup import VectorMatching, embedding_groups
+from panelmart.llm.language_id import identify_languages, train_identifier
+from panelmart.llm.minhash import MinHasher
 from panelmart.llm.mixing import damped_mixture, schedule_blocks
 from panelmart.llm.packing import pack_batches
+from panelmart.llm.pii.detection import find_personal_data, fit_tagger, span_list
+from panelmart.llm.pii.patterns import BASE_KINDS
 from panelmart.llm.pivot_search import quantized, top_inner_products
+from panelmart.llm.quality.classifier import classify_quality, trusted_documents
+from panelmart.llm.text_dedup import TextMatching, near_duplicate_groups
 from panelmart.llm.tokenizer import Tokenizer
 from panelmart.llm.url_filter import hosts_naming, judge_urls
 from panelmart.llm.warc import read_archives, resolve_revisits, write_archives
@@ -26,6 +33,18 @@ URL_RULES = [
 ]
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and digest of the spans in standard notations, and all spans with the tagger's."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_tagger(docs)).withColumn("base", F.expr("filter(findings, x -> x.is_base)"))
+    return found.select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, x -> x.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS),
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+        span_list(F.col("findings")).alias("spans"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 50, the five others with the highest integer inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(
@@ -34,6 +53,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 85% of five-word shingles in common."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), TextMatching(MinHasher(0.85)))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by the crawl's rules, and else unless its host names an unwanted trade."""
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -41,12 +65,31 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules, hosts_naming(pages))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled as good, and whether it passes."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return classify_quality(docs, trusted_documents(docs, read_corpus_table(spark, data_dir, "labels")))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), VectorMatching(threshold=0.95))
+
+
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every part of every document in a stream whose large sources are damped."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return schedule_blocks(docs, damped_mixture(docs))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of them so that the `held_out` rest tests it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    predicted = identify_languages(docs, train_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record as it is read back from deduplicated web archives."""
     with workspace(spark, "archives") as folder:
