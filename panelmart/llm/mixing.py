@@ -117,20 +117,20 @@ def _placed(docs: DataFrame, document: Column, mixture: Mixture, size: Column |
     parts = (
         with_offsets(rows, "source")
         .join(sources, F.col("source").eqNullSafe(F.col("name")), "left")
-        .selectExpr("*", f"explode(sequence(offset div {width}, (offset + size - 1) div {width})) AS cut")
         .selectExpr("*", f"explode(sequence(0, if(weight IS NULL, 0, {mixture.epochs - 1}))) AS epoch")
-        .withColumn("block", F.expr("epoch * n_blocks + cut"))
-        .withColumn("turn", F.expr("coalesce(block % weight, cut)"))
+        .withColumn("offset", F.expr("offset + epoch * coalesce(supply, 0)"))
+        .selectExpr("*", f"explode(sequence(offset div {width}, (offset + size - 1) div {width})) AS block")
+        .withColumn("turn", F.expr("coalesce(block % weight, block)"))
     )
     slot = f"(block div weight) * {period} + first_slot"
     return parts.join(turns, ["number", "turn"], "left").selectExpr(
         "document",
         "source",
         "epoch",
-        f"greatest(cut * {width} - offset, 0) AS start",
-        f"least((cut + 1) * {width} - offset, size) AS end",
+        f"greatest(block * {width} - offset, 0) AS start",
+        f"least((block + 1) * {width} - offset, size) AS end",
         "block",
-        f"greatest(offset - cut * {width}, 0) AS position",
+        f"greatest(offset - block * {width}, 0) AS position",
         f"block * {period} div weight AS release",
         f"((block + 1) * {period} + weight - 1) div weight AS deadline",
         f"{slot} AS slot",
@@ -139,7 +139,7 @@ def _placed(docs: DataFrame, document: Column, mixture: Mixture, size: Column |
 
 
 def _timetable(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
-    """The weighted sources with their numbers of blocks, and the slots of their turns in the first period."""
+    """The weighted sources with their total sizes, and the slots of their turns in the first period."""
     spark = rows.sparkSession
     names = sorted((name for name, weight in mixture.weights.items() if weight), key=lambda name: (name is None, name))
     weights = [mixture.weights[name] for name in names]
@@ -149,7 +149,7 @@ def _timetable(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]
         return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}), schema)
 
     weighted = table("name string, number long, weight long", name=names, number=range(len(names)), weight=weights)
-    supply = rows.groupBy("source").agg(F.expr(f"(sum(size) - 1) div {mixture.block_size} + 1").alias("n_blocks"))
+    supply = rows.groupBy("source").agg(F.sum("size").alias("supply"))
     sources = weighted.join(supply, F.col("source").eqNullSafe(F.col("name"))).drop("source")
     slots = table(
         "number long, turn long, first_slot long",
