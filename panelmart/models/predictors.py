@@ -25,7 +25,6 @@ from panelmart.operators.cells import (
 )
 from panelmart.study import BY_AREA, DECADE, LIFE_TOTAL
 
-_MAX_CLASSES = 100
 # Features are cut off at this many standard deviations, so that a slipped decimal point does little harm.
 _MAX_SCORE = 4
 
@@ -70,7 +69,7 @@ def classify_income(panel: DataFrame, countries: DataFrame, predictors: Sequence
     listed = described.join(countries.select("country_code", "income_group"), "country_code")
     is_training = F.isnotnull("income_group") & ~F.col("held_out")
     rows, _ = _with_scores(listed, list(features), is_training)
-    groups = distinct_values(rows.where(is_training), "income_group", _MAX_CLASSES)
+    groups = distinct_values(rows.where(is_training), "income_group")
     best = F.lit(0)
     if len(groups) > 1:
         label = F.array_position(text_array(groups), F.col("income_group")) - 1

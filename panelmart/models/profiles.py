@@ -42,38 +42,36 @@ def principal_score(profiles: DataFrame) -> DataFrame:
     return profiles.select("country_name", score.alias("score"), F.lit(share).cast("double").alias("explained_share"))
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 5, max_passes: int = 30, tolerance: float = 0.002) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 5) -> DataFrame:
     """k-means: each country's `cluster_id` and its `distance` to the mean of its cluster.
 
     The start is `k` equal bands of life expectancy rather than a random draw. So the result does not
-    depend on how the rows are partitioned, and it is never worse than those bands. Passes end once
-    one lowers the sum of squared distances by less than the share `tolerance`.
+    depend on how the rows are partitioned, and it is never worse than those bands. Passes go on
+    until the centres have settled, when every country is in the cluster with the nearest mean.
     """
     members = with_row_index(profiles, ["life_total", "country_name"]).withColumn("cluster_id", band(k))
-    centres, cost = _cluster_means(members)
-    for _ in range(max_passes if centres else 0):
-        members = profiles.withColumn("cluster_id", _nearest(centres))
-        previous_cost = cost
-        centres, cost = _cluster_means(members)
-        if previous_cost - cost <= tolerance * previous_cost:
-            break
+    centres, visited = _cluster_means(members), []
+    while centres and _rounded(centres) not in visited:
+        visited.append(_rounded(centres))
+        members = profiles.withColumn("cluster_id", _nearest(visited[-1]))
+        centres = _cluster_means(members)
     own_centre = F.get(F.lit([centres.get(number, [0.0] * len(AXES)) for number in range(k)]), "cluster_id")
     return members.select("country_name", "cluster_id", F.sqrt(_squared_distance(own_centre)).alias("distance"))
 
 
-def _cluster_means(members: DataFrame) -> tuple[Centres, float]:
-    """The mean of each cluster that has members, and the sum of squared distances to those means."""
-    summaries = members.groupBy("cluster_id").agg(
-        F.array(*map(F.avg, AXES)).alias("centre"), (F.count("*") * sum(map(F.var_pop, AXES))).alias("cost")
-    )
-    clusters = sorted(summaries.collect())
-    return {cluster.cluster_id: cluster.centre for cluster in clusters}, sum(cluster.cost for cluster in clusters)
+def _cluster_means(members: DataFrame) -> Centres:
+    """The mean of each cluster that has members."""
+    return dict(sorted(members.groupBy("cluster_id").agg(F.array(*map(F.avg, AXES))).collect()))
+
+
+def _rounded(centres: Centres) -> Centres:
+    """Dropping the last digits keeps the order of a sum from deciding a tie."""
+    return {number: np.round(centre, 10).tolist() for number, centre in centres.items()}
 
 
 def _nearest(centres: Centres) -> Column:
     """The number of the centre nearest to a profile; of several, the smallest."""
-    # Dropping the last digits keeps the order of a sum from deciding a tie.
-    points = F.lit(np.round(list(centres.values()), 10).tolist())
+    points = F.lit(list(centres.values()))
     distances = F.transform(points, lambda point, place: F.struct(_squared_distance(point), place.alias("place")))
     return F.get(F.lit(list(centres)), F.array_min(distances)["place"])
 

@@ -11,7 +11,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.errors import LayoutError
 from panelmart.functions.columns import evaluated_once
 from panelmart.study import BY_NAME, PANEL_YEARS, STUDY_INDICATORS, year_columns
 
@@ -26,13 +25,9 @@ def with_all_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def distinct_values(rows: DataFrame, column: str, at_most: int) -> list[str]:
-    """A column's distinct non-null values in ascending order. More than `at_most` are an error."""
-    distinct = with_all_of(rows, [column]).select(column).distinct()
-    values = sorted(row[0] for row in distinct.limit(at_most + 1).collect())
-    if len(values) > at_most:
-        raise LayoutError(f"{column} has more than {at_most} distinct values")
-    return values
+def distinct_values(rows: DataFrame, column: str) -> list[str]:
+    """The distinct non-null values, in ascending order, of a column of labels that become columns or classes."""
+    return sorted(value for (value,) in with_all_of(rows, [column]).select(column).distinct().collect())
 
 
 def greatest_per_indicator(value: Column, indicators: Mapping[str, str]) -> list[Column]:

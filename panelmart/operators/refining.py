@@ -15,8 +15,8 @@ from panelmart.operators.stacking import numbered_names
 from panelmart.scratch import materialize
 from panelmart.study import BY_NAME, COUNTRY_KEY, STUDY, STUDY_INDICATORS, TRUSTED_YEARS, measure_name, year_columns
 
-MAX_MEASURES = 10_000
 # Up to here one conditional aggregate per measure is faster than a pivot, and saves it a shuffle.
+# A stream cannot pivot, so it takes the aggregate for any number.
 _FEW_MEASURES = 32
 
 
@@ -35,8 +35,8 @@ def to_trusted(panel: DataFrame, indicators: Sequence[str] = STUDY_INDICATORS) -
 
 
 def indicator_names(panel: DataFrame) -> list[str]:
-    """The distinct indicators in ascending order. Each becomes a column, which limits their number."""
-    return distinct_values(panel, "indicator_name", MAX_MEASURES)
+    """The distinct indicators in ascending order. Each becomes a column."""
+    return distinct_values(panel, "indicator_name")
 
 
 def country_matrix(
@@ -54,7 +54,7 @@ def country_matrix(
     means = rows.select(*BY_NAME, (zero_filled_mean() if mean is None else mean).alias("avg_value"))
     if not names:
         matrix = means.select("country_name")
-    elif len(names) <= _FEW_MEASURES:
+    elif panel.isStreaming or len(names) <= _FEW_MEASURES:
         columns = {f"_{place}": name for place, name in enumerate(names)}
         matrix = means.groupBy("country_name").agg(*greatest_per_indicator(F.col("avg_value"), columns))
     else:
