@@ -13,6 +13,8 @@ _MAD_TO_STD = 1.4826
 # The least noise that is assumed: half a unit for whole numbers, and a share of the level for any series.
 _ROUNDING_NOISE = 0.5
 _RELATIVE_NOISE = 0.001
+# At either end of a series a run may be this short, if the break scores so many times more.
+_END_RUN, _END_FACTOR = 2, 2
 
 
 def level_breaks(
@@ -25,15 +27,21 @@ def level_breaks(
     does not do that. `score` is the clear space between the two runs in units of the series' yearly
     noise, and `shift` is the jump beyond the drift, which must be at least the share `min_shift` of
     the level. `splits_mean` marks breaks that put both levels into the mean of `mean_years`.
+
+    Near the start and the end of a series two values on the short side suffice, at twice the score.
     """
     points = to_points(series).where(F.size("amounts") >= 2 * run + 2)
     shift, noise, after = F.col("shift"), F.col("noise"), F.col("step") + 1
+
+    def has_runs_of(length: int) -> Column:
+        return after.between(length, F.size("amounts") - length)
+
     # The clear space cannot exceed the jump, so only the few large jumps are looked at more closely.
     jumps = (
         _with_shifts(points)
         .where(F.greatest(F.array_max("shifts"), -F.array_min("shifts")) >= min_score * noise)
         .select("*", F.posexplode("shifts").alias("step", "shift"))
-        .where((F.abs(shift) >= min_score * noise) & after.between(run, F.size("amounts") - run))
+        .where((F.abs(shift) >= min_score * noise) & has_runs_of(min(run, _END_RUN)))
     )
 
     def year(offset: int) -> Column:
@@ -58,8 +66,9 @@ def level_breaks(
         shift,
         evaluated_once(score).alias("score"),
         ((year(-1) >= mean_years[0]) & (year(0) <= mean_years[-1])).alias("splits_mean"),
+        F.when(has_runs_of(run), min_score).otherwise(_END_FACTOR * min_score).alias("needed"),
     )
-    return breaks.where(F.col("score") >= min_score)
+    return breaks.where("score >= needed").drop("needed")
 
 
 def _with_shifts(points: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from panelmart.operators.cells import (
     to_series,
     with_all_of,
 )
-from panelmart.study import BY_AREA, DECADE, LIFE_TOTAL
+from panelmart.study import BY_AREA, DECADE, LIFE_TOTAL, LOW_LIFE_EXPECTANCY
 
 # Features are cut off at this many standard deviations, so that a slipped decimal point does little harm.
 _MAX_SCORE = 4
@@ -34,11 +34,13 @@ def is_held_out() -> Column:
     return F.right("country_code", F.lit(1)).isin("0", "1")
 
 
-def regress_indicator(panel: DataFrame, predictors: Sequence[str], target: str = LIFE_TOTAL) -> DataFrame:
+def regress_indicator(
+    panel: DataFrame, predictors: Sequence[str], target: str = LIFE_TOTAL, prior: float = LOW_LIFE_EXPECTANCY
+) -> DataFrame:
     """A linear estimate of the target for every country and year that has all the predictors.
 
-    Returns `country_code`, `obs_year`, `held_out`, `actual` and `predicted`. The prediction is null
-    only if there is no row to learn from.
+    Returns `country_code`, `obs_year`, `held_out`, `actual` and `predicted`. With no row to learn
+    from, every prediction is the `prior`.
     """
     features = _feature_columns(predictors)
     series = to_series(keep_indicators(panel, [*predictors, target]), BY_AREA)
@@ -47,7 +49,7 @@ def regress_indicator(panel: DataFrame, predictors: Sequence[str], target: str =
     years = _side_by_side(values, ["country_code", "obs_year"], F.col("obs_value"), features | {"actual": target})
     is_training = F.isnotnull("actual") & ~F.col("held_out")
     rows, n_training = _with_scores(with_all_of(years, ["country_code", *features]), list(features), is_training)
-    predicted = F.lit(None).cast("double")
+    predicted = F.lit(float(prior))
     if n_training:
         learner = LinearRegression(solver="normal", regParam=1e-6)
         model = learner.fit(_examples(rows.where(is_training), F.col("actual")))

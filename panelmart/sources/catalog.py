@@ -60,10 +60,11 @@ def countries_below(
 ) -> DataFrame:
     """The countries of a published table whose measure, named in any case, is below the threshold.
 
+    Both are compared as 32-bit floats, so a mean of 70.1 is not below a threshold of 70.1.
     A mean that is 0 because a year is missing is below any positive threshold too.
     """
     spark.catalog.refreshTable(table)
     return spark.sql(
-        "SELECT country, IDENTIFIER(:measure) FROM IDENTIFIER(:table) WHERE IDENTIFIER(:measure) < :limit",
+        "SELECT country, IDENTIFIER(:measure) FROM IDENTIFIER(:table) WHERE IDENTIFIER(:measure) < float(:limit)",
         args={"table": table, "measure": quoted(measure), "limit": float(threshold)},
     )
