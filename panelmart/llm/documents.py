@@ -19,8 +19,8 @@ def document_key() -> Column:
 
 
 def text_column() -> Column:
-    """The column `text` as a string, even if it holds nothing but nulls."""
-    return F.col("text").cast("string").alias("text")
+    """The column `text` as a string, with the replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
 def text_length() -> Column:

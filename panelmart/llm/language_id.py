@@ -21,6 +21,8 @@ from panelmart.scratch import save_step, workspace
 
 UNDETERMINED = "und"
 
+_PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double, bits_per_char double, rejected boolean"
+_SLICE_BYTES = 4 << 20
 _HAS_LETTER = r"\p{L}"
 _LEAST_SAMPLE_SIZE = 200
 _CALIBRATION_PART = 5
@@ -79,7 +81,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*identifier.languages, UNDETERMINED])
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, _SLICE_BYTES):
             best = np.full(len(batch), len(identifier.languages))
             score, cost, rejected = np.zeros(len(batch)), np.zeros(len(batch)), np.ones(len(batch), bool)
             known = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(identifier.languages)
@@ -93,7 +95,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_column())
     texts = texts.withColumn("has_letter", F.coalesce(F.col("text").rlike(_HAS_LETTER), F.lit(False)))
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double, bits_per_char double, rejected boolean")
+    return texts.mapInArrow(predict, _PREDICTION_SCHEMA)
 
 
 def _log_confidences(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
@@ -104,7 +106,7 @@ def _log_confidences(bits: np.ndarray, lengths: np.ndarray, sharpness: float) ->
 
 def _fit_models(sample: DataFrame, languages: tuple[str, ...], symbols: np.ndarray) -> tuple[CharacterModel, ...]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, _SLICE_BYTES):
             for language in pc.unique(batch["lang"]).to_pylist():
                 ngrams, _ = ngrams_of(batch["text"].filter(pc.equal(batch["lang"], language)), symbols)
                 ngrams, counts = np.unique(ngrams.view(np.int64), return_counts=True)
@@ -122,12 +124,13 @@ def _fit_models(sample: DataFrame, languages: tuple[str, ...], symbols: np.ndarr
 
 def _calibrated(identifier: LanguageIdentifier, held_back: DataFrame, false_rejection: float) -> LanguageIdentifier:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, _SLICE_BYTES):
             bits, lengths = cross_entropies(identifier.models, batch["text"], identifier.symbols)
             truth = pc.index_in(batch["lang"], pa.array(identifier.languages))
             yield pa.record_batch({"truth": truth, "length": lengths, "bits": matrix_column(bits)})
 
-    measured = held_back.select("lang", "text").mapInArrow(measure, "truth int, length long, bits array<double>").toArrow()
+    schema = "truth int, length long, bits array<double>"
+    measured = held_back.select("lang", "text").mapInArrow(measure, schema).toArrow()
     if not len(measured):
         return identifier
     truth, lengths = measured["truth"].to_numpy(), measured["length"].to_numpy()

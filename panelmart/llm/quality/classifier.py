@@ -77,7 +77,8 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, bar: QualityBar) -> DataFrame
 
         scored = rows.drop("text").join(reduce(DataFrame.union, scores), "key", "left")
         # Rounding bounds the distinct values that the exact percentile holds.
-        scored = save_step(scored.selectExpr("*", "round(ln(perplexity), 3) AS level", "struct(lang) AS language"), steps)
+        levels = {"level": F.round(F.ln("perplexity"), 3), "language": F.struct("lang")}
+        scored = save_step(scored.withColumns(levels), steps)
         limit = F.percentile("level", bar.quantile) + F.ln(F.lit(bar.tolerance))
         limits = scored.groupBy("language").agg(limit.alias("limit"))
         verdicts = join_lookup(scored, limits, ["language"], ["key"]).selectExpr(

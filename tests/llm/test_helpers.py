@@ -40,7 +40,9 @@ def test_a_chain_that_spans_tasks_is_one_component(spark, tmp_path):
 
 
 def test_a_hot_group_gets_gapless_offsets_from_all_tasks(spark):
-    rows = spark.range(3000).selectExpr("nullif(id % 10 div 9, 0) AS team", "id % 7 + 1 AS size", "xxhash64(id) AS draw")
+    rows = spark.range(3000).selectExpr(
+        "nullif(id % 10 div 9, 0) AS team", "id % 7 + 1 AS size", "xxhash64(id) AS draw"
+    )
     placed = with_offsets(rows, "team").withColumn("task", F.spark_partition_id()).toPandas().sort_values("draw")
     assert (placed.groupby("team", dropna=False)["size"].cumsum() - placed["size"] == placed["offset"]).all()
     assert placed[placed.team.isna()].task.value_counts(normalize=True).max() < 0.5

@@ -40,7 +40,9 @@ def plain_spans(text: str) -> list[tuple]:
         luhn = sum(2 * d - 9 * (d > 4) if place % 2 else d for place, d in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
 
     matches = ((kind, found) for kind, pattern in PLAIN_PATTERNS.items() for found in re.finditer(pattern, text))
     return [(kind, *found.span()) for kind, found in matches if is_valid(kind, found[0])]
@@ -99,7 +101,8 @@ def test_held_out_spans_are_found_exactly(network):
     examples = planted_examples([prose(seed, 80) for seed in range(500, 520)], 800, seed=7)
     texts = [example.text for example in examples]
     truth = {(row, *span) for row, example in enumerate(examples) for span in example.spans}
-    found, base = findings(network, texts), {(row, *span) for row, text in enumerate(texts) for span in base_spans(text)}
+    found = findings(network, texts)
+    base = {(row, *span) for row, text in enumerate(texts) for span in base_spans(text)}
     assert len(found & truth) > 0.95 * len(found) and len(found & truth) > 0.9 * len(truth) > 2 * len(base & truth)
 
 

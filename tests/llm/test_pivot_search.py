@@ -18,7 +18,8 @@ from tests.support import rows_of
 
 
 def integer_vectors(spark, rows):
-    return table(spark, "vec_id long, embedding array<double>", rows).withColumn("vector", quantized(F.col("embedding")))
+    embeddings = table(spark, "vec_id long, embedding array<double>", rows)
+    return embeddings.withColumn("vector", quantized(F.col("embedding")))
 
 
 def test_blocks_give_the_ranking_of_brute_force(spark):

@@ -45,7 +45,7 @@ def test_sharded_joins_give_the_perplexity_of_the_formula(spark, tmp_path):
     vocabulary = learn_vocabulary(training, str(tmp_path), n_words=150)
     model = train_model(training, vocabulary, str(tmp_path), n_shards=5)
     scored = table(spark, "key long, text string", [*texts.items(), (300, None), (301, " ")])
-    found = {row.key: (row.n_tokens, row.perplexity) for row in perplexities(scored, model, cell_trigrams=300).collect()}
+    found = {row.key: row[1:] for row in perplexities(scored, model, cell_trigrams=300).collect()}
 
     probability = kneser_ney(trigrams(vocabulary, *trusted), 3, vocabulary.n_tokens)
     assert len(vocabulary.words) == 150 and found.keys() == texts.keys()

@@ -61,7 +61,8 @@ def test_shingles_overlap_as_the_sets_do(shingle, texts):
 def test_estimates_are_unbiased_and_pairs_at_the_threshold_pass(bits, n_common, n_own):
     hasher, size, n_pairs = MinHasher(0.85, bits), n_common + n_own, 400
     pool = np.random.default_rng(0).integers(1 << 64, size=(n_pairs, size + n_own), dtype=np.uint64)
-    a, b = (hasher.signatures(side.ravel(), np.arange(n_pairs + 1) * size) for side in (pool[:, :size], pool[:, -size:]))
+    offsets = np.arange(n_pairs + 1) * size
+    a, b = (hasher.signatures(side.ravel(), offsets) for side in (pool[:, :size], pool[:, -size:]))
     estimates, similarity = hasher.estimate(a ^ b), n_common / (size + n_own)
     assert estimates.mean() == pytest.approx(similarity, abs=0.006)
     passes = (a == b).any(axis=1) & (estimates >= hasher.least_estimate())
@@ -80,8 +81,10 @@ def test_groups_equal_those_of_all_pairs(spark, broadcast_limit, chunk_rows, war
     texts += [None, None, "", " \n", "One two", "one\tTWO ", "one", "\u00c9", "\u00e9", "x " * 9, "x " * 90]
     rows = list(zip(random.Random(0).sample(range(-50, 500), len(texts)), texts))
 
-    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        groups = near_duplicate_groups(documents(spark, rows), TextMatching(MinHasher(0.85), 5, chunk_rows, ward_shingles))
+    matching = TextMatching(MinHasher(0.85), 5, chunk_rows, ward_shingles)
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit} | small_batches):
+        groups = near_duplicate_groups(documents(spark, rows), matching)
     assert rows_of(groups) == all_pairs(rows, 85)
 
 
@@ -106,5 +109,11 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept.select("doc_id", "text")) == [(None, text), (1, text), (3, "b"), (4, None)]
 
 
+def test_bytes_that_are_not_utf8_do_no_harm(spark):
+    # Deliberately corrupted text.
+    docs = spark.range(2).selectExpr("id AS doc_id", "string(X'61FF2062') AS text")
+    assert rows_of(near_duplicate_groups(docs)) == [(0, 1, 0, True), (1, 1, 0, False)]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []

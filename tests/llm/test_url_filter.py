@@ -43,7 +43,7 @@ def rules(spark, rows):
 
 
 def test_the_cascade_makes_no_mistake_and_is_small(spark):
-    universe = spark.range(60_000).select((F.col("id") % 30_000).alias("id")).withColumn("key", fingerprint(F.col("id")))
+    universe = spark.range(60_000).selectExpr("id % 30000 AS id").withColumn("key", fingerprint(F.col("id")))
     cascade = build_cascade(universe.where("id % 10 = 0"), universe)
     keys = universe.toArrow().combine_chunks()
     assert (cascade.contains(keys["key"].chunk(0)) == (keys["id"].to_numpy() % 10 == 0)).all()
