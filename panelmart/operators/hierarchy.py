@@ -2,8 +2,8 @@
 
 Pairs of an area and its members are never formed. Summaries are sent up the hierarchy over 1, 2,
 4, ... links (pointer doubling), so there is always one row per area and a chain of n links takes
-about log n passes. A parent with many children is a hot key only for aggregates, which combine
-before they shuffle.
+about log n passes. A parent with many children is a hot key for aggregates, which combine before
+they shuffle, and for the lookup of its own parent, which is broadcast or salted.
 
 The register may hold cycles. An area on a cycle has the rest of the cycle, and all that hangs from
 it, as its members. Doubling cannot finish there, so it only numbers each cycle's areas in order, and
@@ -13,6 +13,7 @@ running aggregates along that order do the rest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmart.operators.joins import join_lookup
 from panelmart.operators.ordering import Running, with_running
 from panelmart.scratch import materialize, observed, save_step, scratch_folder
 
@@ -86,7 +87,7 @@ def _doubled(state: DataFrame, links: int) -> DataFrame:
     received = senders.select(F.col("up").alias("area"), F.lit(True).alias("sent"), *_raised(links))
     far_mark = F.struct("mark.cycle", (F.col("mark.links") + links).alias("links"))
     above = state.select(F.col("area").alias("up"), F.col("up").alias("next_up"), far_mark.alias("far_mark"))
-    learned = senders.select("area", "up").join(above, "up").drop("up")
+    learned = join_lookup(senders.select("area", "up"), above, ["up"], ["area"]).drop("up")
     news = (
         state.select("area", "parent", "value", "mark", *_MERGES)
         .unionByName(received, allowMissingColumns=True)

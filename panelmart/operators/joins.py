@@ -12,6 +12,7 @@ BROADCAST_LIMIT_SETTING = "spark.panelmart.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _ROW_BYTES, _SLOT_BYTES = 16, 8
 _SALT, _SALTS_PER_TASK = "_lookup_salt", 4
+_FILTER_WORDS = 1 << 22
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -46,18 +47,42 @@ def broadcast_limit(spark: SparkSession) -> int:
 def join_lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread: list[str], how: str = "inner") -> DataFrame:
     """Join rows whose `keys` may be hot to a table with few rows per key, whatever the session's settings.
 
-    The table is computed and measured, and broadcast if it is within the limit. Otherwise the rows
-    are salted by their `spread` columns, and each of the table's rows is copied to just those salts
-    that ask for it.
+    The table is computed and measured. It is broadcast if it is within the limit, and else the join is salted.
     """
     table, measured = materialize_with(table, n_bytes=total_bytes(table))
     if measured["n_bytes"] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
+    return join_salted(rows, table, keys, spread, how)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, keys: list[str], spread: list[str], how: str = "inner") -> DataFrame:
+    """A shuffled join in which the rows of one key are dealt to all tasks by their `spread` columns.
+
+    Each of the table's rows is copied to just those salts that ask for it, so a rare key is not copied at all.
+    """
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread), F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession))))
     copies = salted.select(*keys, _SALT).distinct().join(table.hint("merge"), keys)
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def fetch(rows: DataFrame, wanted: DataFrame, key: str, n_bytes: int | None = None) -> DataFrame:
+    """Join wide rows to the `wanted` ones of their unique `key`, without shuffling the others.
+
+    `wanted` is computed and measured, unless it has been and `n_bytes` says so. If it is too large to
+    broadcast, a Bloom filter of its keys, whose size is fixed, is broadcast instead and applied first.
+    """
+    if n_bytes is None:
+        wanted, measured = materialize_with(wanted, n_bytes=total_bytes(wanted))
+        n_bytes = measured["n_bytes"]
+    if n_bytes > broadcast_limit(rows.sparkSession):
+        word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+        bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {key}) & 63)" for seed in range(2)))
+        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        rows = rows.join(F.broadcast(words), may_be_wanted, "semi")
+    return rows.join(with_join_hint(wanted, n_bytes), key)
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
     """A value's slot in the row, and whatever it takes beyond that."""
     if isinstance(data_type, StringType | BinaryType):

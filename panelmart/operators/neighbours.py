@@ -14,13 +14,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from panelmart.operators.joins import join_lookup
 from panelmart.scratch import materialize, materialize_with
 from panelmart.session import send_with_tasks, task_count
 
 send_with_tasks(__name__)
 
 _SAMPLE_PER_REGION = 32
-_MAX_SAMPLE = 2_000_000
+_MAX_SAMPLE = 500_000
 _BOX_SIZE = 128
 
 
@@ -54,7 +55,7 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, region_si
     if not seen["n_crowds"]:
         return nearest
     twins = firsts.where(F.col("copy") <= k).selectExpr(*axes, "copy AS place", "name AS peer")
-    crowded = points.join(firsts.select("name"), "name", "anti").join(twins, axes)
+    crowded = join_lookup(points.join(firsts.select("name"), "name", "anti"), twins, axes, ["name"])
     return nearest.union(crowded.select("name", "place", "peer", F.lit(0.0)))
 
 

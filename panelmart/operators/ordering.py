@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmart.scratch import materialize_with
+from panelmart.operators.joins import broadcast_if_small
+from panelmart.scratch import materialize, materialize_with
 
 SLICE = "_slice"
 _FUNCTIONS = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -101,7 +103,8 @@ class Sliced:
         A group that lies in several slices begins one of them, and only such groups are summarised.
         That leaves at most a slice's first and last group, whatever the size of the data.
         """
-        spanning = self.source.where(F.xxhash64(*group).isin(self.edges))
+        edges = self.source.sparkSession.createDataFrame(pa.table({"_edge": self.edges}))
+        spanning = self.source.join(F.broadcast(edges), F.xxhash64(*group) == F.col("_edge"), "semi")
         parts = spanning.groupBy(SLICE, *group).agg(
             *(running.aggregate().alias(name) for name, running in columns.items())
         )
@@ -121,9 +124,21 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **
 
 
 def with_row_index(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """Add `row_index`, which numbers each group's rows from 0 without gaps, and `group_size`."""
-    one = F.lit(1)
-    return with_running(rows, group, order, row_index=Running("sum", one), group_size=Running("sum", one, "all"))
+    """Add `row_index`, which numbers each group's rows from 0 without gaps, and `group_size`.
+
+    The rows are shuffled once, into sorted slices. A row's index is its place in its slice, moved by
+    the number of its group's rows in earlier slices. Group columns must not be null.
+    """
+    keys, part = [*group, *order], [SLICE, *group]
+    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    stored = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    parts = stored.groupBy(part).agg(F.count("*").alias("n"), F.min("_id").alias("first"), F.lit(0).alias("_whole"))
+    earlier, total = (Running("sum", "n", frame).over(["_whole", *group], [SLICE]) for frame in ("before", "all"))
+    shifts = parts.select(*part, (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("_shift"), total.alias("_size"))
+    # Without groups there is one part per slice.
+    shifted = stored.join(broadcast_if_small(shifts) if group else F.broadcast(shifts), part)
+    numbered = shifted.withColumns({"row_index": F.col("_id") + F.col("_shift"), "group_size": F.col("_size")})
+    return numbered.drop(SLICE, "_id", "_shift", "_size")
 
 
 def band(n_bands: int) -> Column:

@@ -16,6 +16,7 @@ from panelmart.operators.cells import (
     to_series,
     with_all_of,
 )
+from panelmart.operators.joins import join_lookup
 from panelmart.study import (
     BY_AREA,
     BY_CODE,
@@ -63,15 +64,15 @@ def label_problems(panel: DataFrame, register: DataFrame, dimension: str) -> Dat
     """
     label = [f"{dimension}_code", f"{dimension}_name"]
     used = panel.groupBy(label).count().toDF("panel_code", "panel_name", "n_rows")
-    listed = register.select(label).toDF("listed_code", "listed_name")
+    listed = register.select(label).toDF("panel_code", "listed_name").withColumn("is_listed", F.lit(True))
     problem = (
         F.when(F.isnull("panel_code"), "no_code")
-        .when(F.isnull("listed_code"), "unknown_code")
+        .when(F.isnull("is_listed"), "unknown_code")
         .when(F.isnull("panel_name"), "no_name")
         .when(~F.equal_null("panel_name", "listed_name"), "other_name")
     )
     return (
-        used.join(listed, F.col("panel_code") == F.col("listed_code"), "left")
+        join_lookup(used, listed, ["panel_code"], ["panel_name"], "left")
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
         .select(F.lit(dimension).alias("dimension"), "panel_code", "panel_name", "problem", "listed_name", "n_rows")
