@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from panelmart.errors import KeyViolation, LayoutError
 from panelmart.functions.means import present_mean, zero_filled_mean
 from panelmart.operators.quality import key_violations
 from panelmart.operators.refining import country_matrix, indicator_names
 from panelmart.sources.storage import require_outside
-from panelmart.sources.zones import read_trusted, trusted_years, write_zone
+from panelmart.sources.zones import exact_names, read_trusted, trusted_years, write_zone
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,16 @@ def refine_trusted_zone(
         if examples:
             raise KeyViolation(f"{trusted} lacks one row per country and indicator, for example: {examples}")
     mean = present_mean(years) if skip_gaps else zero_filled_mean(years)
-    n_countries = write_zone(country_matrix(panel, indicators, mean), refined)
+    n_countries = write_matrix(panel, refined, indicators, mean)
     log.info("refined %s: %d countries", trusted, n_countries)
     return n_countries
+
+
+def write_matrix(panel: DataFrame, refined: str, indicators: Sequence[str], mean: Column | None = None) -> int:
+    """Replace a refined zone with the panel's country matrix, and return its number of rows.
+
+    Indicators that differ only in case get a column each. Spark reads such a zone inside `exact_names`,
+    or in any session with `spark.sql.caseSensitive`.
+    """
+    with exact_names(panel.sparkSession, indicators):
+        return write_zone(country_matrix(panel, indicators, mean), refined)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelmart.errors import SharedFolderUnset
 from panelmart.session import is_local, settings
@@ -48,6 +50,11 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Rows whose next action also computes the named aggregates, and the place to get those from."""
     observation = Observation()

@@ -27,6 +27,7 @@ class Storage:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         path = self._path_type(folder)
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -42,6 +43,11 @@ class Storage:
         """The location, percent-encoded."""
         return self._root.toUri().toASCIIString()
 
+    @property
+    def parent(self) -> "Storage":
+        """The folder that holds this one."""
+        return Storage(self._spark, self._root.getParent().toString())
+
     def exists(self, name: str = ".") -> bool:
         """Whether the folder, or something under this name inside it, exists."""
         return self._system.exists(self._child(name))
@@ -65,6 +71,19 @@ class Storage:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths inside the folder that match a pattern."""
+        found = self._system.globStatus(self._path_type(f"{escape_glob(self.location)}/{pattern}"))
+        return [entry.getPath().toString()[len(self.location) :].lstrip("/") for entry in found or []]
+
+    def take_from(self, staged: str, prefix: str = "") -> None:
+        """Move what a job has just written to `staged` into this folder, with markers such as _SUCCESS last."""
+        source = Storage(self._spark, staged)
+        self.create()
+        for name in sorted(source.names(), key=lambda name: name.startswith("_")):
+            if not self._system.rename(source._child(name), self._child(prefix + name)):
+                raise OSError(f"cannot move {name} from {source.uri} to {self.uri}")
+
     def read_json(self, name: str) -> dict:
         """The content of a small file."""
         stream = self._system.open(self._child(name))
@@ -75,7 +94,7 @@ class Storage:
 
     def create_json(self, name: str, content: dict) -> None:
         """Add a small file. It appears under its name only when it is whole."""
-        draft = self._child(f".{uuid.uuid4().hex}")
+        draft = self._path_type(self._child(name).getParent(), f".{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())

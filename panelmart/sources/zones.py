@@ -2,33 +2,73 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelmart.errors import LayoutError, ZoneEmpty, ZoneLacksColumn, ZoneMissing, ZoneUnreadable
-from panelmart.scratch import observed
+from panelmart.scratch import no_rows, observed
+from panelmart.session import settings
 from panelmart.sources.storage import Storage
 from panelmart.study import BY_NAME, COUNTRY_HEADER, COUNTRY_KEY, INDICATOR_HEADER, year_columns
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def write_zone(rows: DataFrame, path: str) -> int:
     """Replace the content of a Parquet folder and return the number of rows written."""
     rows, written = observed(rows, n_rows=F.count("*"))
-    rows.write.mode("overwrite").parquet(path)
+    _replace(rows, path)
     return written.get["n_rows"]
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the content of a Parquet folder, old partitions included, and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    _replace(rows, path, partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
 
+def append_unseen(rows: DataFrame, path: str, key: str) -> None:
+    """Add to a Parquet folder one row for each `key` that it does not hold yet. Doing so twice adds nothing."""
+    held = read_if_written(rows.sparkSession, path, rows.select(key).schema.toDDL())
+    rows.dropDuplicates([key]).join(held, key, "anti").select(rows.columns).write.mode("append").parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a Parquet folder that a job appends to; none before its first batch."""
+    if Storage(spark, path).exists():
+        return spark.read.schema(schema).parquet(path)
+    return no_rows(spark, StructType.fromDDL(schema))
+
+
+def exact_names(spark: SparkSession, names: Sequence[str]) -> AbstractContextManager:
+    """A block in which columns with these names can be written and read, even if some differ only in case."""
+    clash = len({name.lower() for name in names}) < len(set(names))
+    return settings(spark, {"spark.sql.caseSensitive": "true"} if clash else {})
+
+
+def _replace(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Old content stays readable until the new files are all written beside it. Then they are moved in."""
+
+    def overwrite(content: DataFrame, target: str, **options: str) -> None:
+        writer = content.write.options(partitionOverwriteMode="static", **options)
+        writer.parquet(target, "overwrite", list(partition_by) or None)
+
+    folder = Storage(rows.sparkSession, path)
+    if not folder.exists() or not folder.has_data():
+        overwrite(rows, path)
+        return
+    with folder.parent.temporary_folder(".staged") as staged:
+        overwrite(rows, staged)
+        overwrite(no_rows(rows.sparkSession, rows.schema), path, **{_MARK_SUCCESS: "false"})
+        folder.take_from(staged)
+
+
 def read_zone(spark: SparkSession, path: str, required: Sequence[str] = (), require_rows: bool = False) -> DataFrame:
     """A zone's current content, or a `ZoneLoadError` that says what is wrong with it.
 

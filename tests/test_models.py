@@ -250,3 +250,32 @@ def test_breaks_are_told_from_slips_shocks_and_trends(spark):
         ("up after a gap", 2016, True, 20),
         ("up in 2016", 2016, True, 20),
     ]
+
+
+def test_large_breaks_are_found_two_years_from_either_end(spark):
+    wobble = np.tile([0.0, 0.2, -0.1, 0.1], 3)[:11]
+    levels = {"late": [100] * 9 + [150] * 2, "early": [100] * 2 + [150] * 9, "last only": [100] * 10 + [150]}
+    panel = frame(spark, "raw_panel", [panel_row(name, "x", level + wobble) for name, level in levels.items()])
+    breaks = level_breaks(to_series(panel)).select("country_name", "break_year", "splits_mean")
+    assert rows_of(breaks) == [("early", 2015, True), ("late", 2022, True)]
+
+
+def test_every_profile_ends_in_the_cluster_with_the_nearest_mean(spark, medium_dir):
+    points = standardised_profiles(medium_dir)
+    clusters = learning.health_profile_clusters(spark, medium_dir).toPandas().set_index("country_name")["cluster_id"]
+    means = points.groupby(clusters).mean()
+    distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    assert (means.index[distances.argmin(axis=1)] == clusters[points.index]).all()
+
+
+def test_more_than_a_hundred_income_groups_can_be_learned(spark):
+    codes = [f"{number}-9" for number in range(101)]
+    panel = frame(spark, "raw_panel", [panel_row(code, "x", [float(place)]) for place, code in enumerate(codes)])
+    countries = frame(spark, "countries", [{"country_code": code, "income_group": code} for code in codes])
+    predicted = predictors.classify_income(panel, countries, ["x"]).toPandas()["predicted_group"]
+    assert len(predicted) == 101 and predicted.isin(codes).all()
+
+
+def test_without_training_rows_the_regression_predicts_its_prior(spark):
+    panel = frame(spark, "raw_panel", [panel_row("a9", "x", [1.0])])
+    assert rows_of(predictors.regress_indicator(panel, ["x"])) == [("a9", 2013, False, None, 70.0)]

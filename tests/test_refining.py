@@ -11,6 +11,7 @@ from panelmart.jobs.refining import refine_trusted_zone
 from panelmart.operators.refining import country_matrix, slice_country, slice_panel
 from panelmart.sources.catalog import countries_below, publish_refined
 from panelmart.sources.exports import read_wide_csv
+from panelmart.sources.zones import exact_names
 from panelmart.study import INFANT_DEATHS, LIFE_TOTAL, STUDY, measure_name
 from tests.support import LABELS, csv_text, frame, panel_row, rows_of
 
@@ -159,3 +160,12 @@ def test_matrix_equals_a_loop_over_countries(spark, rng, n_indicators):
     assert matrix.columns == ["Country", *map(measure_name, sorted(names))]
     countries = sorted({row[0] for row in series})
     assert rows_of(matrix) == [(country, *(cell(country, name) for name in sorted(names))) for country in countries]
+
+
+def test_indicators_that_differ_only_in_case_get_a_column_each(spark, tmp_path):
+    trusted, refined, names = str(tmp_path / "trusted"), str(tmp_path / "refined"), ["GDP", "gdp"]
+    rows = [panel_row("a", name, [float(value)] * 10) for value, name in enumerate(names, 1)]
+    clean_panel(frame(spark, "raw_panel", rows), trusted, names)
+    refine_trusted_zone(spark, trusted, refined)
+    with exact_names(spark, names):
+        assert spark.read.parquet(refined).first().asDict() == {"Country": "a", "Avg GDP": 1.0, "Avg gdp": 2.0}
