@@ -1,13 +1,14 @@
 """Downloads, and the versions of the files in them.
 
 Most versions are superseded, and their texts are nearly all of the data. So versions are chosen by
-their metadata, and only the chosen texts are then fetched, by their unique `file_id`.
+their metadata, and only the chosen texts are then fetched, by their unique `file_id`. No superseded
+text crosses a shuffle, however many paths there are.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.operators.joins import broadcast_if_small
+from panelmart.operators.joins import fetch
 from panelmart.operators.ordering import Running, with_running
 from panelmart.scratch import materialize
 from panelmart.study import ARCHIVE_PATH, PANEL_SUFFIX
@@ -29,9 +30,13 @@ def version(*payload: str) -> Column:
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """Per path: `fetched_at` and `file_id` of its latest readable version, if any, its `uploads` and `failures`."""
-    is_readable = F.isnotnull("file_text")
-    by_path = files.select("rel_path", F.when(is_readable, version()).alias("readable")).groupBy("rel_path")
+    """Per path: `fetched_at` and `file_id` of its latest readable version, if any, its `uploads` and `failures`.
+
+    Unreadable versions are found by a filter that reaches the scan, which so skips all pages without one.
+    """
+    failed = files.where("file_text IS NULL").select("file_id", F.lit(True).alias("failed"))
+    versions = files.select("rel_path", "fetched_at", "file_id").join(failed, "file_id", "left")
+    by_path = versions.select("rel_path", F.when(F.isnull("failed"), version()).alias("readable")).groupBy("rel_path")
     return by_path.agg(
         F.max("readable").alias("latest"),
         F.count("readable").alias("uploads"),
@@ -42,7 +47,7 @@ def latest_versions(files: DataFrame) -> DataFrame:
 def current_panel_files(files: DataFrame, suffix: str = PANEL_SUFFIX) -> DataFrame:
     """The latest readable version of every panel file, with its text."""
     versions = files.where(is_panel_file(suffix))
-    return versions.join(broadcast_if_small(latest_versions(versions).select("file_id")), "file_id", "semi")
+    return fetch(versions, latest_versions(versions).select("file_id"), "file_id")
 
 
 def download_changes(files: DataFrame, suffix: str = PANEL_SUFFIX) -> DataFrame:

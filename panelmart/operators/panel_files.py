@@ -10,7 +10,7 @@ from panelmart.functions.columns import evaluated_once, text_array
 from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import with_all_of
 from panelmart.operators.deliveries import version
-from panelmart.operators.joins import broadcast_if_small
+from panelmart.operators.joins import fetch
 from panelmart.study import BY_NAME, DECADE, STUDY_INDICATORS, TRUSTED_YEARS, year_columns
 
 LINES_PER_PIECE = 500
@@ -54,6 +54,16 @@ def reports_one_of(line: Column, indicators: Sequence[str]) -> Column:
     return csv.field_is_one_of(line, csv.INDICATOR_FIELD, indicators)
 
 
+def indicator_lines(opened: DataFrame, key: Sequence[str], indicators: Sequence[str]) -> DataFrame:
+    """One row per record of these indicators in opened files: the file's other columns and the `line`.
+
+    Other records are dropped where the file is read. Only the rest is dealt out in pieces to be parsed.
+    """
+    lines = opened.select("*", F.posexplode_outer(csv.split_lines(F.col("file_text"))).alias("place", "line"))
+    kept = lines.drop("file_text").where(reports_one_of(F.col("line"), indicators))
+    return kept.repartition(*key, F.expr(f"place div {LINES_PER_PIECE}")).drop("place")
+
+
 def trusted_records(lines: DataFrame, keep: Sequence[str], years: range = TRUSTED_YEARS) -> DataFrame:
     """The two names of each `line`, and the years from its field `window_start` on.
 
@@ -75,7 +85,7 @@ def clean_files(
 ) -> DataFrame:
     """The trusted records of the files whose header is accepted, each with its file's `key`. Works on streams too."""
     accepted = with_verdict(open_files(files, key), years).where("verdict = 'ok'")
-    return trusted_records(file_lines(accepted, key).where(reports_one_of(F.col("line"), indicators)), key, years)
+    return trusted_records(indicator_lines(accepted, key, indicators), key, years)
 
 
 def check_headers(versions: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:
@@ -165,7 +175,7 @@ def positional_means(files: DataFrame, indicators: Sequence[str] = STUDY_INDICAT
     """Each file's zero-filled means over its own window of years, whichever years those are."""
     usable = with_verdict(open_files(files, ["rel_path"])).where("verdict IN ('ok', 'other_years')")
     dated = usable.withColumn("first_year", csv.to_year(F.get("header", "window_start")))
-    lines = file_lines(dated, ["rel_path"]).where(reports_one_of(F.col("line"), indicators))
+    lines = indicator_lines(dated, ["rel_path"], indicators)
     # The year columns are named as in the trusted zone but hold the file's own window.
     records = with_all_of(trusted_records(lines, ["rel_path", "first_year"]), BY_NAME)
     last_year = (F.col("first_year") + (len(DECADE) - 1)).alias("last_year")
@@ -199,8 +209,7 @@ def conflicts_between_files(files: DataFrame) -> DataFrame:
 
 def diff_last_versions(versions: DataFrame) -> DataFrame:
     """The values that each path's last version with the right labels added, removed or changed."""
-    ages = broadcast_if_small(last_two_versions(versions))
-    last_two = open_files(versions.join(ages, "file_id"), ["rel_path", "age"])
+    last_two = open_files(fetch(versions, last_two_versions(versions), "file_id"), ["rel_path", "age"])
     values = with_all_of(_year_values(last_two, ["rel_path", "age"], first_of_each_year=False), BY_NAME)
     cell = ["rel_path", *BY_NAME, "obs_year"]
     new, old = (F.max(F.when(F.col("age") == age, F.col("obs_value"))) for age in (1, 2))

@@ -2,10 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import executed_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,14 +35,39 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all rows that the test writes as Parquet or checkpoints, which a result's own plan hides."""
+    plans = []
+
+    def record(owner: type, name: str, rows_of_call):
+        original = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            plans.append(executed_plan(rows_of_call(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

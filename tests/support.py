@@ -115,6 +115,11 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The formatted plan, without printing it, so that it can be taken on a stream's thread too."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, by rounding error."""
     assert [(field.name, field.type) for field in actual.schema] == [

@@ -3,17 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelmart import scratch
 from panelmart.errors import SharedFolderUnset
-from panelmart.operators.deliveries import latest_versions
-from panelmart.operators.panel_files import last_two_versions, path_status
+from panelmart.operators.deliveries import current_panel_files, latest_versions
+from panelmart.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
+from panelmart.operators.ordering import with_row_index
+from panelmart.operators.panel_files import clean_files, last_two_versions, path_status
 from panelmart.operators.refining import country_matrix
 from panelmart.plans.registry import QUERIES
+from panelmart.session import settings
 from panelmart.sources.keyed_table import KeyedTable
+from panelmart.sources.storage import Storage
 from panelmart.sources.tables import read_panel, read_table
-from panelmart.study import BY_NAME, DECADE, year_columns
-from tests.support import plan_of
+from panelmart.study import BY_NAME, DECADE, INFANT_DEATHS, year_columns
+from tests.support import plan_of, rows_of
 
 
 def count_shuffles(plan: str) -> int:
@@ -62,6 +67,42 @@ def test_versions_are_chosen_without_sorting_or_shuffling_their_texts(spark, sma
     assert moved and not any("file_text" in columns for columns in moved)
 
 
+def test_superseded_texts_are_dropped_before_the_shuffle_without_a_broadcast(spark, small_dir):
+    files = read_table(spark, small_dir, "extracted_files")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0}):
+        current = current_panel_files(files)
+    assert re.search(r"Exchange hashpartitioning\(file_id.*\n.*BroadcastHashJoin .*_word.*LeftSemi", plan_of(current))
+    assert rows_of(current) == rows_of(current_panel_files(files))
+
+
+def test_other_indicators_lines_are_dropped_before_the_shuffle(spark, small_dir):
+    plan = plan_of(clean_files(read_table(spark, small_dir, "extracted_files"), ["file_id"]))
+    after_shuffle, before_shuffle = plan.split("Exchange ")
+    assert INFANT_DEATHS in before_shuffle and INFANT_DEATHS not in after_shuffle
+
+
+def test_a_hot_key_is_spread_over_all_tasks_without_adaptive_execution(spark):
+    areas = spark.range(6000).selectExpr("id AS area", "if(id % 3 > 0, 0, id) AS up")
+    parents = spark.range(5000).selectExpr("id AS up", "id + 1 AS next_up")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(areas, parents, ["up"], ["area"], "left")
+        assert rows_of(joined) == rows_of(areas.join(parents, "up", "left"))
+        assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 2600
+
+
+def test_a_row_index_shuffles_the_rows_once(spark, stored_plans):
+    numbered = with_row_index(spark.range(100).selectExpr("-id AS key", "repeat('x', id) AS payload"), ["key"])
+    shuffled = re.findall(r"\) Exchange\nInput .*payload", "".join([*stored_plans, plan_of(numbered, "formatted")]))
+    assert len(shuffled) == 1
+    assert rows_of(numbered.select("key", "row_index", "group_size")) == [(n - 99, n, 100) for n in range(100)]
+
+
+def test_a_workspace_takes_its_steps_away_and_leaves_the_result(spark):
+    with scratch.workspace(spark, "job") as steps:
+        result = scratch.save_result(scratch.save_step(spark.range(3), steps), "result")
+    assert (Storage(spark, steps).exists(), result.count()) == (False, 3)
+
+
 def test_catalogue_codes_reach_the_scan(spark, small_dir):
     details = plan_of(QUERIES["decade_means_as_of"](spark, small_dir), "formatted")
     assert len(re.findall(r"PushedFilters: .*In\(indicator_code", details)) == 2

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from panelmart.plans.registry import QUERIES
+from panelmart.scratch import materialize, save_result
 from tests.support import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {
@@ -20,13 +21,21 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEva
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
+def test_query_matches_its_statement(spark, request, stored_plans, name, tables):
     data_dir = request.getfixturevalue(tables)
     rows = QUERIES[name](spark, data_dir)
-    assert not UNSCALABLE_STEPS.search(plan_of(rows))
+    assert not UNSCALABLE_STEPS.search("".join([*stored_plans, plan_of(rows)]))
     assert_same_rows(rows.toArrow(), run_sql(STATEMENTS[name], data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
-def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, stored_plans, name):
+    rows = QUERIES[name](spark, empty_dir)
+    assert not UNSCALABLE_STEPS.search("".join([*stored_plans, plan_of(rows)]))
+    assert rows.collect() == []
+
+
+def test_the_guard_sees_behind_a_checkpoint_and_a_write(spark, stored_plans):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    assert not UNSCALABLE_STEPS.search(plan_of(materialize(pairs)) + plan_of(save_result(pairs, "pairs")))
+    assert [bool(UNSCALABLE_STEPS.search(plan)) for plan in stored_plans] == [True, True]
