@@ -1,19 +1,15 @@
 """Stored tables that batches of corrections keep current. A batch rewrites only the series it changes."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import to_series
-from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, apply_updates, count_corrected, series_updates
 from panelmart.sources.keyed_table import KeyedTable
+from panelmart.sources.zones import append_unseen
 from panelmart.study import BY_CODE, DECADE, PANEL_YEARS, year_columns
 
-log = logging.getLogger(__name__)
-
 _APPLIED_TYPE = f"map<int, {REVISION_TYPE}>"
 
 
@@ -28,13 +24,10 @@ class RevisedPanel:
         """Store the raw panel, unless a panel is stored already."""
         self.table.initialize(_unrevised(panel, PANEL_YEARS))
 
-    def merge(self, batch: int, revisions: DataFrame) -> None:
-        """Upsert corrections and withdrawals. Batch numbers rise; one that is done already is skipped."""
-        if self.table.has(batch):
-            log.info("batch %d is already merged into %s", batch, self.table.path)
-            return
-        revisions.where(~addresses_cell()).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch}")
-        self.table.commit(batch, _revised(self.table, revisions, PANEL_YEARS))
+    def merge(self, revisions: DataFrame) -> None:
+        """Upsert a batch of corrections and withdrawals. Batches may come in any order, and more than once."""
+        append_unseen(revisions.where(~addresses_cell()), self.quarantine, "revision_id")
+        self.table.commit(self.table.next_batch(), _revised(self.table, revisions, PANEL_YEARS))
 
     def read(self) -> DataFrame:
         """The panel, with each series' number of corrected years."""
@@ -54,10 +47,9 @@ class RevisedMeans:
 
     def apply(self, revisions: DataFrame) -> DataFrame:
         """Recompute the means that revisions of the decade touch, and return those that are new or changed."""
-        batch = self.table.next_batch()
         means = {"old_avg": F.col("avg_value"), "avg_value": zero_filled_mean()}
-        self.table.commit(batch, _revised(self.table, revisions, DECADE).withColumns(means))
-        changed = self.table.changes(batch).where("old_avg IS DISTINCT FROM avg_value")
+        self.table.commit(self.table.next_batch(), _revised(self.table, revisions, DECADE).withColumns(means))
+        changed = self.table.last_changes().where("old_avg IS DISTINCT FROM avg_value")
         return changed.select(*BY_CODE, "old_avg", F.col("avg_value").alias("new_avg"))
 
     def read(self) -> DataFrame:
@@ -75,5 +67,5 @@ def _unrevised(panel: DataFrame, years: range) -> DataFrame:
 
 
 def _revised(table: KeyedTable, revisions: DataFrame, years: range) -> DataFrame:
-    touched = broadcast_if_small(revisions.where(addresses_cell(years)).select(*BY_CODE).distinct())
+    touched = revisions.where(addresses_cell(years)).select(*BY_CODE)
     return apply_updates(table.read(matching=touched), series_updates(revisions, years), years)

@@ -11,10 +11,18 @@ from panelmart.functions.columns import moment
 
 def in_batches(rows: DataFrame, arrival: Column, n_batches: int = 3) -> list[DataFrame]:
     """All rows, in batches that cover equal spans of `arrival`, a non-null integer or time, in order."""
+    has_arrived = [F.lit(False), *(arrival <= cut for cut in _cuts(rows, arrival, n_batches)), F.lit(True)]
+    return [rows.where(now & ~before) for before, now in pairwise(has_arrived)]
+
+
+def batch_number(rows: DataFrame, arrival: Column, n_batches: int = 3) -> Column:
+    """The place of each row's batch among those of `in_batches`."""
+    return sum(((arrival > cut).cast("int") for cut in _cuts(rows, arrival, n_batches)), F.lit(0))
+
+
+def _cuts(rows: DataFrame, arrival: Column, n_batches: int) -> list[Column]:
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
-        return [rows]
-    cuts = [first + (last - first) * batch // n_batches for batch in range(1, n_batches)]
+        return []
     literal = moment if isinstance(first, datetime) else F.lit
-    has_arrived = [F.lit(False), *(arrival <= literal(cut) for cut in cuts), F.lit(True)]
-    return [rows.where(now & ~before) for before, now in pairwise(has_arrived)]
+    return [literal(first + (last - first) * batch // n_batches) for batch in range(1, n_batches)]

@@ -28,9 +28,8 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide panel, upsert the corrections in batches as they arrived, and return the table."""
     panel = RevisedPanel(spark, scratch_folder(spark, "revised"))
     panel.initialize(read_panel(spark, data_dir))
-    arrivals = in_batches(read_table(spark, data_dir, "cell_revisions"), F.col("received_at"))
-    for batch, revisions in enumerate(arrivals):
-        panel.merge(batch, revisions)
+    for revisions in in_batches(read_table(spark, data_dir, "cell_revisions"), F.col("received_at")):
+        panel.merge(revisions)
     return panel.read()
 
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.operators.refining import slice_panel
 from panelmart.plans import common_sql as sql
 from panelmart.scratch import scratch_folder
-from panelmart.sources.tables import read_panel, read_table
+from panelmart.sources.tables import read_table
 from panelmart.streaming.counters import RequestOutcomes, RevisionWindows
 from panelmart.streaming.files import LiveRefresh, TrustedHistory
 from panelmart.streaming.job import StreamJob
@@ -37,7 +36,7 @@ STREAM_FULL_REFRESH_SQL = f"WITH {sql.cleaned()} {sql.matrix_of('trusted')}"
 
 def stream_refined_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the refined matrix current as panel rows arrive."""
-    return LiveMatrix(spark, scratch_folder(spark, "stream")).backfill(slice_panel(read_panel(spark, data_dir)))
+    return _backfill(LiveMatrix, spark, data_dir)
 
 
 STREAM_REFINED_MATRIX_SQL = sql.matrix_of("raw_panel")

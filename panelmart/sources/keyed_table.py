@@ -1,51 +1,73 @@
 """A Parquet table that takes upserts and deletes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelmart.sources.storage import Storage
+from panelmart.operators.joins import total_bytes, with_join_hint
+from panelmart.scratch import materialize_with, no_rows, observed
+from panelmart.sources.storage import Storage, escape_glob
 
 DELETED = "_deleted"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_COMPLETE = "_SUCCESS"
+BUCKETS_SETTING = "spark.panelmart.tableBuckets"
+_BUCKET, _SIDE = "_bucket", "_side"
 _INITIAL = -1
 
 
-class _Folder(NamedTuple):
-    batch: int
-    kind: str
+@dataclass(frozen=True)
+class _State:
+    """Where the rows are after a batch.
 
-    @property
-    def name(self) -> str:
-        return f"{self.kind}_{self.batch}"
+    `base` pairs each bucket with the side that holds it. `pending` pairs the slot of each batch since
+    the last compaction with the buckets that it touched, oldest first.
+    """
+
+    n_buckets: int
+    base: list = field(default_factory=list)
+    pending: list = field(default_factory=list)
 
 
 class KeyedTable:
     """One row per key, changed in numbered batches by a single writer. Keys are never null.
 
-    A batch writes only the rows it changes, to a folder of its own that counts once it is complete.
-    So a stopped write is never seen, and a batch that runs again replaces only itself. Reading takes
-    the newest row of each key. After `snapshot_every` batches the whole table is written out, which
-    bounds the work of a read; folders older than the last two snapshots may be expired.
+    The table is partitioned into buckets: by the integer SQL expression `bucket`, or else by a hash of
+    the key columns `hashed`, by default all. A lookup reads only the buckets of the keys that it asks for.
+
+    A batch writes only the rows it changes, to a slot that counts once it is marked. So a stopped write
+    is never seen, and a batch that runs again replaces only itself. After `compact_every` batches their
+    buckets, and no others, are rewritten to the side that is not in use. Slots and sides are used in
+    turn, so old versions expire by themselves and the table never takes more than about twice its size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        hashed: Sequence[str] | None = None,
+        bucket: str | None = None,
+        compact_every: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._schema = StructType.fromDDL(f"{schema}, {DELETED} boolean")
+        self.compact_every = compact_every
+        self._hashed, self._bucket = list(hashed or keys), bucket
+        self._schema = StructType.fromDDL(f"{schema}, {DELETED} boolean, {_BUCKET} int")
         self._storage = Storage(spark, path)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless it has been started before."""
-        if not self._live_folders():
-            self._write(_Folder(_INITIAL, _SNAPSHOT), rows)
+        if not self._marks():
+            state = self._state()
+            rows, written = self._stored_form(rows, state, spread=True)
+            self._write_base(rows, F.lit(0), "static")
+            self._mark("initial", _INITIAL, replace(state, base=[(bucket, 0) for bucket in written.get["buckets"]]))
 
     def has(self, batch: int) -> bool:
         """Whether this batch, or a later one, has been committed."""
@@ -53,68 +75,106 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch; 0 for a new table."""
-        return max((folder.batch for folder in self._live_folders()), default=_INITIAL) + 1
+        return max(self._marks(), default=_INITIAL) + 1
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Upsert one row per key. A row whose optional `DELETED` column is true deletes its key."""
-        self._write(_Folder(batch, _CHANGES), changes)
-        if sum(folder.kind == _CHANGES for folder in self._live_folders()) >= self.snapshot_every:
-            self._write(_Folder(batch, _SNAPSHOT), self.read(before=batch + 1))
-
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote, with their `DELETED` column."""
-        return self._scan(_Folder(batch, _CHANGES))
+        state = self._state(before=batch)
+        slot = (state.pending[-1][0] + 1) % (2 * self.compact_every) if state.pending else 0
+        changes, written = self._stored_form(changes, state, spread=False)
+        changes.write.mode("overwrite").parquet(f"{self.path}/changes_{slot}")
+        if len(state.pending) >= self.compact_every:
+            state = self._compacted(state)
+        self._mark(f"changes_{slot}", batch, replace(state, pending=[*state.pending, (slot, written.get["buckets"])]))
+
+    def last_changes(self) -> DataFrame:
+        """The rows that the last batch wrote, with their `DELETED` column."""
+        return self._scan_slot(self._state().pending[-1][0]).drop(_BUCKET)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch.
+        """The table as it is, or as it was before one of the last `compact_every` batches.
 
-        `matching` holds values for some of the key columns; other rows are dropped at the scan.
+        `matching` holds values for key columns, among them those that decide the bucket. Only rows with
+        those values are returned, and only their buckets are read.
         """
-        folders = self._live_folders(before)
-        if not folders:
-            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            rows = self.spark.range(1).select(nothing).limit(0)
-        elif matching is None and len(folders) > 1 and folders[-1].kind == _SNAPSHOT:
-            # The snapshot is most of the table. While the changed keys are few, it is not shuffled.
-            changed_keys = self._scan_all(folders[:-1]).select(self.keys)
-            rows = self._newest(folders[:-1]).unionByName(self._scan(folders[-1]).join(changed_keys, self.keys, "anti"))
-        else:
-            rows = self._newest(folders, matching)
-        return rows.where(~F.col(DELETED)).select(self._schema.names[:-1])
-
-    def _newest(self, folders: list[_Folder], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan_all(folders)
+        state, buckets = self._state(before), None
+        if not state.base and not state.pending:
+            return no_rows(self.spark, self._schema[:-2])
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi")
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_batch"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_batch", "_age")
-
-    def _live_folders(self, before: int | None = None) -> list[_Folder]:
-        """The complete folders from the newest back to the last snapshot."""
-        names = [name.split("_") for name in self._storage.names() if name.startswith((_CHANGES, _SNAPSHOT))]
-        live = []
-        for folder in sorted((_Folder(int(batch), kind) for kind, batch in names), reverse=True):
-            if (before is None or folder.batch < before) and self._storage.exists(f"{folder.name}/{_COMPLETE}"):
-                live.append(folder)
-                if folder.kind == _SNAPSHOT:
-                    break
-        return live
-
-    def _scan(self, folder: _Folder) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(f"{self.path}/{folder.name}")
-
-    def _scan_all(self, folders: list[_Folder]) -> DataFrame:
-        scans = [self._scan(folder).withColumn("_batch", F.lit(folder.batch)) for folder in folders]
-        return reduce(DataFrame.union, scans)
-
-    def _write(self, folder: _Folder, rows: DataFrame) -> None:
+            touched = F.collect_set(self._bucket_of(state))
+            matching, seen = materialize_with(matching.distinct(), n_bytes=total_bytes(matching), buckets=touched)
+            matching, buckets = with_join_hint(matching, seen["n_bytes"]), set(seen["buckets"])
+        return self._newest(state, buckets, matching).where(~F.col(DELETED)).select(self._schema.names[:-2])
+
+    def _newest(self, state: _State, buckets: set[int] | None, matching: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row in some buckets or in all. Deletions since the last compaction are rows too."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            rows = rows if buckets is None else rows.where(_is_one_of(buckets))
+            return rows if matching is None else rows.join(matching, matching.columns, "semi")
+
+        base = narrowed(self._scan_base([pair for pair in state.base if buckets is None or pair[0] in buckets]))
+        slots = [slot for slot, touched in state.pending if buckets is None or buckets.intersection(touched)]
+        if not slots:
+            return base
+        scans = [self._scan_slot(slot).withColumn("_age", F.lit(age)) for age, slot in enumerate(reversed(slots))]
+        changed = newest = narrowed(reduce(DataFrame.union, scans))
+        if len(slots) > 1:
+            rank = F.row_number().over(Window.partitionBy(self.keys).orderBy("_age"))
+            newest = changed.withColumn("_age", rank).where("_age = 1")
+        # The base is most of the table. While the changed keys are few, it is not shuffled.
+        return newest.drop("_age").unionByName(base.join(changed.select(self.keys), self.keys, "anti"))
+
+    def _compacted(self, state: _State) -> _State:
+        """Fold the pending batches into their buckets. Their deletions stay one turn, so no bucket is empty."""
+        touched, sides = {bucket for _, buckets in state.pending for bucket in buckets}, dict(state.base)
+        sides |= {bucket: 1 - sides.get(bucket, 1) for bucket in touched}
+        rows = self._newest(state, touched).hint("rebalance", _BUCKET)
+        self._write_base(rows, _is_one_of([bucket for bucket in touched if sides[bucket]]).cast("int"), "dynamic")
+        return replace(state, base=sorted(sides.items()), pending=[])
+
+    def _bucket_of(self, state: _State) -> Column:
+        return F.expr(self._bucket) if self._bucket else F.pmod(F.xxhash64(*self._hashed), state.n_buckets).cast("int")
+
+    def _stored_form(self, rows: DataFrame, state: _State, spread: bool):
+        """Rows in the stored columns and order, and the observation of their `buckets`."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        (
-            rows.to(self._schema)
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{folder.name}")
-        )
+        rows = rows.to(self._schema[:-1]).withColumn(_BUCKET, self._bucket_of(state))
+        rows = rows.hint("rebalance", _BUCKET) if spread else rows.sortWithinPartitions(_BUCKET, *self.keys)
+        return observed(rows, buckets=F.collect_set(_BUCKET))
+
+    def _write_base(self, rows: DataFrame, side: Column, overwrite_mode: str) -> None:
+        rows = rows.withColumn(_SIDE, side).sortWithinPartitions(_BUCKET, _SIDE, *self.keys)
+        writer = rows.write.partitionBy(_BUCKET, _SIDE).option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").parquet(f"{self.path}/base")
+
+    def _scan_base(self, sides: list) -> DataFrame:
+        if not sides:
+            return no_rows(self.spark, self._schema)
+        root = f"{self._storage.location}/base"
+        folders = [f"{escape_glob(root)}/{_BUCKET}={bucket}/{_SIDE}={side}" for bucket, side in sides]
+        rows = self.spark.read.schema(self._schema).option("basePath", root).parquet(*folders)
+        return rows.where(~F.col(DELETED)).drop(_SIDE)
+
+    def _scan_slot(self, slot: int) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{escape_glob(self.path)}/changes_{slot}")
+
+    def _mark(self, folder: str, batch: int, state: _State) -> None:
+        self._storage.create_json(f"{folder}/_batch_{batch}", asdict(state))
+
+    def _marks(self) -> dict[int, str]:
+        return {int(name.rpartition("_")[2]): name for name in self._storage.glob("{initial,changes_*}/_batch_*")}
+
+    def _state(self, before: int | None = None) -> _State:
+        marks = sorted(self._marks().items())
+        earlier = [name for batch, name in marks if before is None or batch < before]
+        if len(marks) - len(earlier) > self.compact_every:
+            raise ValueError(f"{self.path} no longer holds its rows from before batch {before}")
+        if not earlier:
+            return _State(int(self.spark.conf.get(BUCKETS_SETTING, "16")))
+        return _State(**self._storage.read_json(earlier[-1]))
+
+
+def _is_one_of(buckets: Collection[int]) -> Column:
+    return F.expr(f"{_BUCKET} IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "false")

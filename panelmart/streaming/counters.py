@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelmart.operators.joins import broadcast_if_small, total_bytes, with_join_hint
+from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.measures import with_answers
-from panelmart.scratch import materialize_with
 from panelmart.sources.keyed_table import KeyedTable
 from panelmart.sources.tables import read_table
 from panelmart.streaming.job import StreamJob
@@ -16,58 +15,44 @@ from panelmart.study import COUNTRY_KEY, STUDY_INDICATORS, UNKNOWN, measure_name
 
 _GROUP = ["window_start", "label"]
 _GROUP_SCHEMA = "window_start timestamp_ntz, label string"
+_IDENTITY = [*_GROUP, "kind", "id"]
+_DAY = "unix_date(date(window_start))"
 
 
 class DistinctCounter(StreamJob):
     """Counts distinct ids per window and label.
 
     A watermark would drop late events, and without one a state store would hold every id for ever.
-    The ids are kept in a table instead, and a batch looks up only the span of time that its own
-    events fall in. It adds its unseen ids to the counts of their windows, so a late event corrects
-    an old window. Ids, not windows, are the unit of work, so a busy window is spread over all tasks.
+    The ids are kept in a table instead, which like that of the counts is partitioned by day and sorted
+    by window. A batch reads only the days of its own events. It adds its unseen ids to the counts of
+    their windows, so a late event corrects an old window. Ids, not windows, are the unit of work, so a
+    busy window is spread over all tasks.
     """
 
     counters: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = f"{folder}/seen"
-        counts = ", ".join(f"{counter} bigint" for counter in self.counters)
-        self.counts = KeyedTable(spark, f"{folder}/counts", f"{_GROUP_SCHEMA}, {counts}", _GROUP)
+        counts = f"{_GROUP_SCHEMA}, " + ", ".join(f"{counter} bigint" for counter in self.counters)
+        self.seen = KeyedTable(spark, f"{folder}/seen", f"{counts}, kind int, id bigint", _IDENTITY, bucket=_DAY)
+        self.counts = KeyedTable(spark, f"{folder}/counts", counts, _GROUP, bucket=_DAY)
 
     @abstractmethod
     def events(self, rows: DataFrame) -> DataFrame:
-        """`window_start`, `label` and, under each counter's name, the id that it counts or null."""
+        """`window_start`, `label`, a `kind` of id, the `id`, and what its first sight adds to each counter."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        ids = self.events(stream).select(*_GROUP, F.posexplode(F.array(*self.counters)).alias("counter", "id"))
-        return ids.where("id IS NOT NULL").writeStream.foreachBatch(self._apply)
+        return self.events(stream).where("id IS NOT NULL").writeStream.foreachBatch(self._apply)
 
-    def _apply(self, ids: DataFrame, batch: int) -> None:
+    def _apply(self, events: DataFrame, batch: int) -> None:
         if self.counts.has(batch):
             return
-        window = F.col("window_start")
-        # The times travel as text, which no time zone can shift.
-        ends = {"first": F.min(window).cast("string"), "last": F.max(window).cast("string")}
-        ids, measured = materialize_with(ids.distinct(), n_bytes=total_bytes(ids), **ends)
-        in_span = window.between(*(F.lit(measured[end]).cast("timestamp_ntz") for end in ends))
-
-        reader = self.spark.read.schema(f"{_GROUP_SCHEMA}, counter int, id bigint, batch bigint")
-        if self.counts.next_batch() > 0:
-            # The stored ids far outnumber a batch's. Finding the repeats first spares them a shuffle.
-            earlier = reader.parquet(self.seen).where(in_span & (F.col("batch") < batch))
-            repeats = earlier.join(with_join_hint(ids, measured["n_bytes"]), ids.columns, "semi")
-            ids = ids.join(repeats, ids.columns, "anti")
-        ids.write.mode("overwrite").parquet(f"{self.seen}/batch={batch}")
-        unseen = reader.parquet(f"{self.seen}/batch={batch}")
-        self.counts.commit(batch, self._raised_counts(unseen, self.counts.read().where(in_span)))
-
-    def _raised_counts(self, unseen: DataFrame, counts: DataFrame) -> DataFrame:
-        """The new counts of the windows and labels that have unseen ids."""
-        ones = [(F.col("counter") == place).cast("bigint").alias(name) for place, name in enumerate(self.counters)]
-        both = unseen.select(*_GROUP, *ones, F.lit(True).alias("raised")).unionByName(counts, allowMissingColumns=True)
-        totals = [F.sum(name).alias(name) for name in self.counters]
-        return both.groupBy(_GROUP).agg(*totals, F.bool_or("raised").alias("raised")).where("raised")
+        # The stored ids far outnumber a batch's. Finding the repeats first spares them a shuffle.
+        repeats = self.seen.read(batch, events.select(_IDENTITY))
+        self.seen.commit(batch, events.distinct().join(repeats.select(_IDENTITY), _IDENTITY, "anti"))
+        unseen = self.seen.last_changes().select(*_GROUP, *self.counters)
+        both = unseen.union(self.counts.read(matching=unseen.select(_GROUP)))
+        self.counts.commit(batch, both.groupBy(_GROUP).agg(*(F.sum(name).alias(name) for name in self.counters)))
 
 
 class RevisionWindows(DistinctCounter):
@@ -86,14 +71,15 @@ class RevisionWindows(DistinctCounter):
         return cls(spark, folder, read_table(spark, data_dir, "indicators"))
 
     def events(self, rows: DataFrame) -> DataFrame:
-        revision_id = F.col("revision_id")
         is_late = F.col("received_at") > F.col("published_at") + F.make_dt_interval(mins=F.lit(self.minutes))
         return rows.join(self.topics, "indicator_code", "left").select(
             F.window("published_at", f"{self.minutes} minutes")["start"].alias("window_start"),
             F.coalesce("topic", F.lit(UNKNOWN)).alias("label"),
-            revision_id.alias("n_revisions"),
-            F.when(F.isnull("new_value"), revision_id).alias("n_withdrawn"),
-            F.when(is_late, revision_id).alias("n_late"),
+            F.lit(0).alias("kind"),
+            F.col("revision_id").alias("id"),
+            F.lit(1).alias("n_revisions"),
+            F.isnull("new_value").cast("int").alias("n_withdrawn"),
+            is_late.cast("int").alias("n_late"),
         )
 
     def result(self) -> DataFrame:
@@ -107,12 +93,10 @@ class RequestOutcomes(DistinctCounter):
     counters = ("n_requests", "n_callers")
 
     def events(self, rows: DataFrame) -> DataFrame:
-        return with_answers(rows, [COUNTRY_KEY, *map(measure_name, STUDY_INDICATORS)]).select(
-            F.window("requested_at", "1 hour")["start"].alias("window_start"),
-            F.coalesce("measure", "outcome").alias("label"),
-            F.col("request_id").alias("n_requests"),
-            F.col("caller_id").alias("n_callers"),
-        )
+        ids = "stack(2, 0, request_id, 1, 0, 1, caller_id, 0, 1) AS (kind, id, n_requests, n_callers)"
+        answers = with_answers(rows, [COUNTRY_KEY, *map(measure_name, STUDY_INDICATORS)])
+        hourly = answers.withColumn("window_start", F.window("requested_at", "1 hour")["start"])
+        return hourly.selectExpr("window_start", "coalesce(measure, outcome) AS label", ids)
 
     def result(self) -> DataFrame:
         return self.counts.read().toDF("hour_start", "outcome", *self.counters)

@@ -6,52 +6,59 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import greatest_per_indicator, with_all_of
-from panelmart.operators.deliveries import is_panel_file, latest_versions, version
-from panelmart.operators.joins import broadcast_if_small
+from panelmart.operators.deliveries import is_panel_file, version
+from panelmart.operators.joins import fetch
 from panelmart.operators.panel_files import clean_files
 from panelmart.sources.keyed_table import DELETED, KeyedTable
+from panelmart.sources.zones import read_if_written
 from panelmart.streaming.job import StreamJob
 from panelmart.streaming.panel import MATRIX_SCHEMA, MEASURES
 from panelmart.study import BY_NAME, STUDY_INDICATORS, TRUSTED_YEARS, year_columns
 
 
-class TrustedHistory(StreamJob):
-    """Cleans every version of every panel file and appends its records once. Rejected files add none."""
-
+class _PanelFileJob(StreamJob):
     input_table = "extracted_files"
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(is_panel_file() & F.isnotnull("file_text"))
+
+
+class TrustedHistory(_PanelFileJob):
+    """Cleans every version of every panel file and appends its records once. Rejected files add none."""
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = clean_files(stream.where(is_panel_file()), ["file_id"])
+        records = clean_files(stream, ["file_id"])
         return records.writeStream.format("parquet").option("path", f"{self.folder}/history")
 
     def result(self) -> DataFrame:
         years = ", ".join(f"{column} double" for column in year_columns(TRUSTED_YEARS))
         schema = f"file_id bigint, country_name string, indicator_name string, {years}"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/history")
+        return read_if_written(self.spark, f"{self.folder}/history", schema)
 
 
-class LiveRefresh(StreamJob):
+class LiveRefresh(_PanelFileJob):
     """Keeps the refined matrix equal to a full refresh while files are replaced.
 
     A maximum cannot be taken back, so each file's own means are stored too. A batch parses only its
     newer files, and recomputes only the countries that those or their predecessors mention. The
-    matrix is committed last, and the two tables before it are read as they were before the batch,
+    matrix is committed last, and the tables before it are read as they were before the batch,
     so a batch that stopped between them can simply run again.
     """
 
-    input_table = "extracted_files"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         path = "rel_path string"
         self.versions = KeyedTable(
             spark, f"{folder}/versions", f"{path}, fetched_at timestamp_ntz, file_id bigint", ["rel_path"]
         )
-        self.file_means = KeyedTable(spark, f"{folder}/file_means", f"{path}, {MATRIX_SCHEMA}", ["rel_path", "country"])
+        # A file's countries are looked up by path, and a country's means in all files by country.
+        pair = ["rel_path", "country"]
+        self.mentions = KeyedTable(spark, f"{folder}/mentions", f"{path}, country string", pair, ["rel_path"])
+        self.file_means = KeyedTable(spark, f"{folder}/file_means", f"{path}, {MATRIX_SCHEMA}", pair, ["country"])
         self.matrix = KeyedTable(spark, f"{folder}/matrix", MATRIX_SCHEMA, ["country"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.where(is_panel_file()).writeStream.foreachBatch(self._apply)
+        return stream.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.matrix.read()
@@ -59,27 +66,28 @@ class LiveRefresh(StreamJob):
     def _apply(self, files: DataFrame, batch: int) -> None:
         if self.matrix.has(batch):
             return
-        held = self.versions.read(before=batch).select("rel_path", version().alias("held"))
-        offered = latest_versions(files).where("file_id IS NOT NULL").join(held, "rel_path", "left")
-        self.versions.commit(batch, offered.where(F.isnull("held") | (version() > F.col("held"))))
-        newer = files.join(self.versions.changes(batch).select("file_id"), "file_id", "semi")
+        held = self.versions.read(batch, files.select("rel_path")).select("rel_path", version().alias("held"))
+        offered = files.groupBy("rel_path").agg(F.max(version()).alias("latest")).join(held, "rel_path", "left")
+        self.versions.commit(batch, offered.where("held IS NULL OR latest > held").select("rel_path", "latest.*"))
+        newer = fetch(files, self.versions.last_changes().select("file_id"), "file_id")
         self.file_means.commit(batch, self._replaced_means(newer, batch))
-        self.matrix.commit(batch, self._recomputed_countries(batch))
+        self.mentions.commit(batch, self.file_means.last_changes())
+        self.matrix.commit(batch, self._recomputed_countries())
 
     def _replaced_means(self, newer: DataFrame, batch: int) -> DataFrame:
         """The new files' means by country, and a deletion for each country that a file has lost."""
         new = with_all_of(clean_files(newer, ["rel_path"]), BY_NAME).select(
             "rel_path", F.col("country_name").alias("country"), "indicator_name", zero_filled_mean().alias("mean")
         )
-        old = self.file_means.read(before=batch, matching=self.versions.changes(batch).select("rel_path"))
-        both = new.unionByName(old.select("rel_path", "country"), allowMissingColumns=True)
+        old = self.mentions.read(batch, self.versions.last_changes().select("rel_path"))
+        both = new.unionByName(old, allowMissingColumns=True)
         means = greatest_per_indicator(F.col("mean"), dict(zip(MEASURES, STUDY_INDICATORS)))
         return both.groupBy("rel_path", "country").agg(*means, (F.count("mean") == 0).alias(DELETED))
 
-    def _recomputed_countries(self, batch: int) -> DataFrame:
+    def _recomputed_countries(self) -> DataFrame:
         """The touched countries' means over all files, and a deletion for each that no file mentions any more."""
-        touched = self.file_means.changes(batch).select("country")
-        sources = self.file_means.read(matching=broadcast_if_small(touched.distinct()))
+        touched = self.file_means.last_changes().select("country")
+        sources = self.file_means.read(matching=touched)
         countries = sources.unionByName(touched, allowMissingColumns=True).groupBy("country")
         greatest = [F.max(measure).alias(measure) for measure in MEASURES]
         return countries.agg(*greatest, (F.count("rel_path") == 0).alias(DELETED))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelmart.operators.batches import in_batches
+from panelmart.operators.batches import batch_number
 from panelmart.session import settings, task_count
+from panelmart.sources.storage import Storage
 from panelmart.sources.tables import SCHEMAS
 
 _STATE_STORE = {
@@ -45,6 +46,14 @@ class StreamJob(ABC):
         """The job, new or stopped, with whatever else it needs taken from a folder of input tables."""
         return cls(spark, folder)
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """The rows and columns of the input, a table or a stream, that the job has any use for."""
+        return rows
+
+    def side_writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """Further sinks by name. Each runs as a query of its own, with its own progress."""
+        return {}
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink."""
@@ -53,28 +62,46 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Look at the inbox at intervals such as '20 minutes' or, by default, until it is used up."""
+    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
+        """Start the queries that look at the inbox at intervals such as '20 minutes', or until it is used up."""
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = self.writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/progress")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        stream = self.relevant(reader.parquet(inbox))
+        writers = {f"{name}_progress": writer for name, writer in self.side_writers(stream).items()}
+        writers["progress"] = self.writer(stream)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         # RocksDB keeps state on disk. Spark fixes both choices for good at a stream's first start.
         with settings(self.spark, _STATE_STORE | {"spark.sql.shuffle.partitions": task_count(self.spark)}):
-            return writer.start()
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/{progress}").trigger(**trigger).start()
+                for progress, writer in writers.items()
+            ]
 
-    def catch_up(self, inbox: str) -> None:
-        """Process what has arrived since the last run, and stop."""
-        self.start(inbox).awaitTermination()
+    def catch_up(self, inbox: str, every: str | None = None, max_files: int | None = None) -> None:
+        """Process what has arrived since the last run and stop, or keep doing so at intervals.
+
+        If one of the job's queries fails, the others are stopped and its error is raised.
+        """
+        running = self.start(inbox, every, max_files)
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in running:
+                query.stop()
 
     def backfill(self, rows: DataFrame, n_batches: int = 3) -> DataFrame:
         """Feed a stored table through a new job in order of arrival, and return the result.
 
-        The job stops after each batch and resumes from its saved progress, as under a scheduler.
+        The relevant rows are written once, and each batch's files are then moved into the inbox. The job
+        stops after each batch and resumes from its saved progress, as under a scheduler.
         """
-        inbox = f"{self.folder}/inbox"
-        for batch in in_batches(rows, F.expr(_ARRIVAL[self.input_table]), n_batches):
-            batch.write.mode("append").parquet(inbox)
-            self.catch_up(inbox)
+        inbox = Storage(self.spark, f"{self.folder}/inbox")
+        number = batch_number(rows, F.expr(_ARRIVAL[self.input_table]), n_batches)
+        with Storage(self.spark, self.folder).temporary_folder("backfill") as staged:
+            self.relevant(rows).withColumn("batch", number).write.parquet(staged, "append", "batch")
+            for batch in range(n_batches):
+                inbox.take_from(f"{staged}/batch={batch}", prefix=f"{batch}-")
+                self.catch_up(f"{self.folder}/inbox")
         return self.result()

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelmart.operators.cells import keep_indicators
 from panelmart.operators.refining import country_matrix, with_short_names
 from panelmart.sources.keyed_table import KeyedTable
 from panelmart.streaming.job import StreamJob
-from panelmart.study import STUDY
+from panelmart.study import BY_NAME, DECADE, STUDY, year_columns
 
 MEASURES = [f"avg_{short}" for short in STUDY]
 MATRIX_SCHEMA = "country string, " + ", ".join(f"{measure} float" for measure in MEASURES)
@@ -21,6 +22,9 @@ class LiveMatrix(StreamJob):
         super().__init__(spark, folder)
         self.matrix = KeyedTable(spark, f"{folder}/matrix", MATRIX_SCHEMA, ["country"])
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return keep_indicators(rows).select(*BY_NAME, *year_columns(DECADE))
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         changed_countries = with_short_names(country_matrix(stream)).writeStream.outputMode("update")
         return changed_countries.foreachBatch(lambda countries, batch: self.matrix.commit(batch, countries))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelmart.operators.cells import keep_indicators, to_observations, to_series
-from panelmart.operators.joins import broadcast_if_small, keep_listed
-from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, replacements, revision, winners
+from panelmart.operators.joins import keep_listed
+from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, replacements, winners
 from panelmart.scratch import materialize
 from panelmart.sources.keyed_table import DELETED, KeyedTable
 from panelmart.sources.tables import read_panel, read_table
+from panelmart.sources.zones import append_unseen, read_if_written
 from panelmart.streaming.job import StreamJob
 from panelmart.study import BY_CODE, CELL, LIFE_TOTAL, LOW_LIFE_EXPECTANCY
 
@@ -23,6 +24,7 @@ class LatestCells(StreamJob):
     """Keeps the current value of every corrected cell, and quarantines revisions that name no cell.
 
     The state holds one winner per cell, withdrawals too, so an older revision cannot revive a value.
+    Quarantined revisions never enter it. They are kept whole and once, so that they can be repaired and replayed.
     """
 
     input_table = "cell_revisions"
@@ -34,19 +36,18 @@ class LatestCells(StreamJob):
         self.quarantine = f"{folder}/quarantine"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # A revision without a cell is a group of its own, so that it reaches the sink.
-        stray_id = F.when(~addresses_cell(years=None), F.col("revision_id")).alias("stray_id")
-        latest = stream.groupBy(*CELL, stray_id).agg(F.max(revision()).alias("winner"))
+        latest = winners(stream.where(addresses_cell(years=None)))
         return latest.writeStream.outputMode("update").foreachBatch(self._apply)
 
+    def side_writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        strays = stream.where(~addresses_cell(years=None)).writeStream
+        return {"quarantine": strays.foreachBatch(lambda rows, _: append_unseen(rows, self.quarantine, "revision_id"))}
+
     def result(self) -> DataFrame:
         return self.cells.read()
 
     def _apply(self, changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed.select(*CELL, "stray_id", "winner.*"))
-        strays = changed.where("stray_id IS NOT NULL").drop("stray_id")
-        strays.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch}")
-        cells = changed.where("stray_id IS NULL").withColumnRenamed("new_value", "obs_value")
+        cells = changed.select(*CELL, "winner.*").withColumnRenamed("new_value", "obs_value")
         self.cells.commit(batch, cells.withColumn(DELETED, F.isnull("obs_value")))
 
 
@@ -80,16 +81,19 @@ class ThresholdAlerts(StreamJob):
         unrevised = F.struct(F.lit(None), F.lit(None), "obs_value").cast(REVISION_TYPE)
         self.cells.initialize(to_observations(series, BY_CODE).select(*CELL, unrevised.alias("winner")))
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return keep_listed(rows.where(addresses_cell()), self.watched)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return keep_listed(stream.where(addresses_cell()), self.watched).writeStream.foreachBatch(self._apply)
+        return stream.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_ALERT_SCHEMA).parquet(self.alerts).drop("batch")
+        return read_if_written(self.spark, self.alerts, _ALERT_SCHEMA).drop("batch")
 
     def _apply(self, revisions: DataFrame, batch: int) -> None:
         if self.cells.has(batch):
             return
-        cells = self.cells.read(matching=broadcast_if_small(revisions.select(*CELL).distinct()))
+        cells = self.cells.read(matching=revisions.select(*CELL))
         applied = materialize(replacements(revisions, cells))
         was_low, is_low = F.col("old_value") < self.threshold, F.col("new_value") < self.threshold
         direction = F.when(is_low, "fell_below").otherwise(f"reached_{self.threshold:g}")

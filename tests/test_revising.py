@@ -1,5 +1,8 @@
 """Tables that take upserts, and the jobs that merge corrections into them."""
 
+import re
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tests.support import assert_same_rows, frame, panel_row, revision_row, rows
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
 
 
 def changes(spark, **values: int | None):
@@ -23,18 +26,41 @@ def changes(spark, **values: int | None):
     return spark.createDataFrame(rows, f"key string, value int, {DELETED} boolean")
 
 
-def test_every_state_of_a_table_can_be_read_across_snapshots(spark, table, tmp_path):
+def test_a_table_follows_its_changes_through_compactions_in_bounded_space(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "a table 100%"), "key string, value int", ["key"], compact_every=2)
     assert table.read().isEmpty()
     table.initialize(changes(spark, a=0, z=0))
     table.initialize(changes(spark, ignored=0))
-    states = [{"a": 0, "z": 0}]
-    for batch, values in enumerate([{"a": 1, "b": 1}, {"a": None}, {"c": 3, "x": None}, {"a": 4, "z": None}]):
+    state = {"a": 0, "z": 0}
+    batches = [{"a": 1, "b": 1}, {"a": None}, {"c": 3, "x": None}, {"a": 4, "z": None}]
+    batches += [{}, {}, {"b": None}, {"a": 7}, {}]
+    for batch, values in enumerate(batches):
         table.commit(batch, changes(spark, **values))
-        states.append({key: value for key, value in (states[-1] | values).items() if value is not None})
-    assert (tmp_path / "snapshot_2").exists()
-    assert [dict(table.read(before=batch).collect()) for batch in range(5)] == states
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"snapshot_2", "changes_3"}
-    assert rows_of(table.read(matching=changes(spark, a=0, z=0).select("key"))) == [("a", 4)]
+        assert dict(table.read(before=batch).collect()) == state
+        state = {key: value for key, value in (state | values).items() if value is not None}
+        assert dict(table.read().collect()) == state
+    table.commit(8, changes(spark, c=8))
+    assert rows_of(table.read(matching=changes(spark, a=0, c=0, z=0).select("key"))) == [("a", 7), ("c", 8)]
+    assert len(list(tmp_path.glob("*/changes_*"))) == 4
+    assert {side.name for side in tmp_path.glob("*/base/*/_side=*")} == {"_side=0", "_side=1"}
+    with pytest.raises(ValueError, match="no longer"):
+        table.read(before=3)
+
+
+def test_a_merge_reads_and_compacts_only_the_bucket_that_it_touches(spark, small_dir, tmp_path, stored_plans):
+    panel = RevisedPanel(spark, str(tmp_path))
+    panel.initialize(read_panel(spark, small_dir))
+    panel.table.compact_every = 1
+    codes, before = tuple(panel.read().first())[:2], set(tmp_path.glob("panel/base/*/*/*.parquet"))
+    revisions = frame(spark, "cell_revisions", [revision_row(1, (*codes, 2015), 1.0, 0)])
+    [read] = panel.table.read(matching=revisions.select("country_code", "indicator_code")).inputFiles()
+    assert spark.read.parquet(unquote(read)).count() < panel.read().count() / 8
+
+    panel.merge(revisions)
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = ", stored_plans[-1])
+    panel.merge(revisions)
+    after = set(tmp_path.glob("panel/base/*/*/*.parquet"))
+    assert before < after and len(after - before) == 1
 
 
 def test_a_half_written_batch_is_invisible_until_it_is_written_again(spark, table, tmp_path):
@@ -57,9 +83,9 @@ def test_merging_backwards_and_twice_gives_the_same_panel(spark, awkward_dir, tm
     panel = RevisedPanel(spark, str(tmp_path))
     panel.initialize(read_panel(spark, awkward_dir))
     older, newer = in_batches(read_table(spark, awkward_dir, "cell_revisions"), F.col("published_at"), 2)
-    for batch, revisions in [(0, newer), (0, newer), (1, older), (2, newer)]:
-        RevisedPanel(spark, str(tmp_path)).merge(batch, revisions)
-    assert panel.table.changes(2).isEmpty()
+    for revisions in (newer, newer, older, newer):
+        RevisedPanel(spark, str(tmp_path)).merge(revisions)
+    assert panel.table.last_changes().isEmpty()
     assert_same_rows(panel.read().toArrow(), run_sql(MERGE_REVISIONS_SQL, awkward_dir))
 
 
@@ -68,7 +94,7 @@ def test_unusable_revisions_are_quarantined_once(spark, tmp_path):
     revisions = frame(spark, "cell_revisions", [revision_row(place, cell, 1.0, 0) for place, cell in enumerate(cells)])
     panel = RevisedPanel(spark, str(tmp_path))
     for _ in range(2):
-        panel.merge(0, revisions)
+        panel.merge(revisions.union(revisions))
     assert rows_of(spark.read.parquet(panel.quarantine).select("revision_id")) == [(1,), (2,), (3,), (4,)]
     assert rows_of(panel.read()) == [("a", "x", 1.0, *[None] * 24, 1)]
 

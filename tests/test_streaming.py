@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelmart.operators.refining import country_matrix
 from panelmart.plans import streams
 from panelmart.sources.keyed_table import KeyedTable
-from panelmart.sources.tables import read_table
+from panelmart.sources.tables import SCHEMAS, read_table
 from panelmart.streaming.counters import RequestOutcomes, RevisionWindows
 from panelmart.streaming.files import LiveRefresh, TrustedHistory
 from panelmart.streaming.job import StreamJob
@@ -17,7 +18,17 @@ from panelmart.streaming.panel import LiveMatrix
 from panelmart.streaming.revisions import LatestCells, ThresholdAlerts
 from panelmart.study import LIFE_TOTAL
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, file_row, panel_text, revision_row, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    file_row,
+    frame,
+    panel_row,
+    panel_text,
+    revision_row,
+    rows_of,
+    run_sql,
+)
 
 STATEMENTS = {
     TrustedHistory: streams.STREAM_CLEAN_FILES_SQL,
@@ -98,7 +109,7 @@ def test_a_withdrawn_cell_stays_absent_and_strays_are_quarantined(spark, tmp_pat
     cell = ("a", "x", 2015)
     batches = [
         [revision_row(1, cell, 1.0, 0), revision_row(2, ("a", None, 2015), 1.0, 0)],
-        [revision_row(3, cell, None, 20)],
+        [revision_row(3, cell, None, 20), revision_row(2, ("a", None, 2015), 1.0, 0)],
         [revision_row(4, cell, 2.0, 10), revision_row(5, ("a", None, 2015), 1.0, 0)],
     ]
     counts = []
@@ -106,4 +117,26 @@ def test_a_withdrawn_cell_stays_absent_and_strays_are_quarantined(spark, tmp_pat
         job.catch_up(deliver(tmp_path / "inbox", job.input_table, batch))
         counts.append(job.result().count())
     assert counts == [1, 0, 0]
-    assert rows_of(spark.read.parquet(job.quarantine).select("revision_id")) == [(2,), (5,)]
+    quarantined = sorted(spark.read.parquet(job.quarantine).collect())
+    assert [row.asDict() for row in quarantined] == [batches[0][1], batches[2][1]]
+
+
+def test_a_late_event_reads_only_its_own_day(spark, empty_dir, tmp_path):
+    job, day = open_job(RevisionWindows, spark, tmp_path, empty_dir), 24 * 60
+    job.seen.compact_every = 1
+    daily = [revision_row(number, (), 1.0, number * day) for number in range(10)]
+    for batch in (daily[:9], daily[9:]):
+        job.catch_up(deliver(tmp_path / "inbox", job.input_table, batch))
+    late = job.events(frame(spark, job.input_table, [revision_row(10, (), None, 20)]))
+    [read] = job.seen.read(matching=late.select(job.seen.keys)).inputFiles()
+    assert rows_of(spark.read.parquet(read).select("id")) == [(0,)]
+
+
+def test_any_number_of_indicators_can_be_streamed(spark, tmp_path):
+    names = [f"indicator {number:02}" for number in range(40)]
+    inbox = deliver(tmp_path / "inbox", "raw_panel", [panel_row("a", name, [1.0] * 10) for name in names])
+    matrix = country_matrix(spark.readStream.schema(SCHEMAS["raw_panel"]).parquet(inbox), names)
+    rows = []
+    writer = matrix.writeStream.outputMode("update").foreachBatch(lambda batch, _: rows.extend(rows_of(batch)))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert rows == [("a", *[1.0] * 40)]
