@@ -14,10 +14,10 @@ from panelmart.operators.panel_files import reports_one_of, trusted_records
 from panelmart.operators.refining import slice_panel, to_trusted
 from panelmart.scratch import observed, scratch_folder
 from panelmart.sources.exports import read_wide_csv
-from panelmart.sources.raw_zone import is_hidden, list_files, read_first_lines, read_lines
+from panelmart.sources.raw_zone import list_files, read_first_lines, read_lines
 from panelmart.sources.storage import require_outside
-from panelmart.sources.zones import from_trusted_layout, replace_table, to_trusted_layout, write_zone
-from panelmart.study import PANEL_SUFFIX, STUDY_INDICATORS, TRUSTED_YEARS
+from panelmart.sources.zones import from_trusted_layout, replace_table, to_trusted_layout, trusted_years, write_zone
+from panelmart.study import BY_NAME, PANEL_SUFFIX, STUDY_INDICATORS, TRUSTED_YEARS, year_columns
 
 log = logging.getLogger(__name__)
 
@@ -56,8 +56,8 @@ def clean_raw_zone(
 
     Files may start with different years, so each is sliced by its own header. A file is rejected
     unless the selected years stand just before its last column. Every file's verdict is stored as a
-    table in `report`, by default a scratch folder. Judging a file reads only its first line, so the
-    records are scanned once, and only those that are kept are ever shuffled.
+    table in `report`, by default a scratch folder. Judging a file reads only its first line, and only
+    accepted files are then read whole. Only the records that are kept are ever shuffled.
 
     Given the rows of the landing's `ledger`, the files that it lists are cleaned. That spares a search for them.
     """
@@ -70,13 +70,11 @@ def clean_raw_zone(
         _judge_headers(read_first_lines(listed.where(is_panel_file(selection.suffix)), raw), selection.years),
         n_files=F.count("*"),
         n_rejected=F.count_if(~is_accepted),
-        # These paths join Spark's own list of input files, which it holds in memory too.
-        hidden=F.collect_set(F.when(is_accepted & is_hidden(), F.col("rel_path"))),
     )
     files = replace_table(files, report)
 
-    lines = read_lines(spark, raw, selection.suffix, seen.get["hidden"])
-    wanted = lines.where(reports_one_of(F.col("line"), selection.indicators)).join(files.where(is_accepted), "rel_path")
+    lines = read_lines(files.where(is_accepted).select("rel_path", "n_bytes", "window_start"), raw)
+    wanted = lines.where(reports_one_of(F.col("line"), selection.indicators))
     # Few lines are kept, so without rebalancing every scan task would leave a tiny file.
     records = trusted_records(wanted, [], selection.years).hint("rebalance", "country_name")
     cleaning = Cleaning(
@@ -94,6 +92,7 @@ def _judge_headers(first_lines: DataFrame, years: range) -> DataFrame:
     line, header = F.col("line"), F.col("header")
     return first_lines.withColumn("header", F.when(line != "", csv.split_fields(line))).select(
         "rel_path",
+        "n_bytes",
         F.when(line.isNull(), "unreadable").otherwise(csv.header_verdict(header, years)).alias("verdict"),
         csv.window_start(header, len(years)).alias("window_start"),
     )
@@ -104,8 +103,19 @@ def clean_panel(panel: DataFrame, trusted: str, indicators: Sequence[str] = STUD
     return write_zone(to_trusted_layout(to_trusted(panel, indicators)), trusted)
 
 
-def clean_release(spark: SparkSession, path: str, trusted: str, indicators: Sequence[str] = STUDY_INDICATORS) -> int:
-    """Replace the trusted zone from one release: CSV with a single header, sliced to its own last years."""
+def clean_release(
+    spark: SparkSession,
+    path: str,
+    trusted: str,
+    indicators: Sequence[str] = STUDY_INDICATORS,
+    infer_types: bool = False,
+) -> int:
+    """Replace the trusted zone from one release: CSV with a single header, sliced to its own last years.
+
+    Years are stored as doubles, and cells that are not numbers become null. With `infer_types` each
+    year has instead the type that fits all records of the release, which takes one more pass over it.
+    """
     require_outside(spark, path, trusted)
-    sliced = from_trusted_layout(slice_panel(read_wide_csv(spark, path, infer_types=False)))
-    return write_zone(to_trusted_layout(keep_indicators(sliced, indicators)), trusted)
+    sliced = slice_panel(read_wide_csv(spark, path, infer_types, n_labels=csv.LABEL_FIELDS))
+    panel = sliced.toDF(*BY_NAME, *year_columns(trusted_years(sliced))) if infer_types else from_trusted_layout(sliced)
+    return write_zone(to_trusted_layout(keep_indicators(panel, indicators)), trusted)

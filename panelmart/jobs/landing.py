@@ -1,27 +1,32 @@
 """Landing: put downloaded files into the raw zone.
 
 A ledger records the version that each path holds. It keeps a version that arrives late from
-replacing a newer one, and an unchanged one from being written again.
+replacing a newer one, and an unchanged one from being written again. The ledger is never trusted over
+the zone: a held file that is missing or damaged is written again whenever its version is offered.
+
+A file that cannot be read or written is counted as a failure, with its `error` in the ledger, and stops
+no other. If the zone takes no files at all, the landing fails.
 """
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmart.functions.columns import moment
 from panelmart.operators.deliveries import is_archive, latest_versions, version
-from panelmart.operators.joins import total_bytes, with_join_hint
+from panelmart.operators.joins import fetch, total_bytes
 from panelmart.scratch import materialize_with, observed
-from panelmart.session import task_count
 from panelmart.sources.keyed_table import KeyedTable
-from panelmart.sources.raw_zone import copy_files, list_files, write_files
+from panelmart.sources.raw_zone import copy_files, inspect_files, list_files, write_files
 
 log = logging.getLogger(__name__)
 
 _LEDGER = (
     "rel_path string, fetched_at timestamp_ntz, file_id bigint, n_bytes bigint, sha256 string, "
-    "uploads bigint, failures bigint"
+    "uploads bigint, failures bigint, error string"
 )
 
 
@@ -59,44 +64,55 @@ def land_files(files: DataFrame, raw: str, ledger_path: str) -> Landing:
     ledger = open_ledger(files.sparkSession, ledger_path)
     files = files.where(~is_archive())
     offers = _with_held(latest_versions(files), ledger)
+    held_version = F.struct("held.fetched_at", "held.file_id")
+    wanted = F.isnull("held") | (version() > held_version)
+    if ledger.next_batch():
+        offers = inspect_files(offers, raw)
+        wanted |= (version() == held_version) & ~F.equal_null("found.sha256", "held.sha256")
+    offers = offers.withColumn("wanted", F.isnotnull("file_id") & wanted).drop("found")
     offers, measured = materialize_with(offers, n_bytes=total_bytes(offers))
+
     contents = files.select("file_id", F.col("file_text").cast("binary").alias("content"))
-    wanted = contents.join(with_join_hint(offers.where("wanted"), measured["n_bytes"]), "file_id")
-    return _record(write_files(wanted, raw).unionByName(offers.where("NOT wanted"), allowMissingColumns=True), ledger)
+    written = write_files(fetch(contents, offers.where("wanted"), "file_id", measured["n_bytes"]), raw)
+    return _record(written.unionByName(offers.where("NOT wanted"), allowMissingColumns=True), ledger)
 
 
 def land_folder(spark: SparkSession, folder: str, raw: str, ledger_path: str) -> Landing:
-    """Copy an unpacked download under `raw`, leaving out the archive.
+    """Make `raw` hold every file of an unpacked download, but for the archive.
 
-    A file's modification time is its version. Tasks stream the files, so they may be of any size.
+    The landing itself is the version, so the last one wins. Files are compared with what the zone holds
+    by size and hash, whatever their modification times. Tasks stream them, so they may be of any size.
     """
     ledger = open_ledger(spark, ledger_path)
     files = list_files(spark, folder).where(~is_archive())
-    offers = _with_held(files.selectExpr("rel_path", "modified_at AS fetched_at", "0L AS file_id"), ledger)
-    copied = copy_files(offers.repartition(task_count(spark), "rel_path"), folder, raw)
-    failures = (F.col("wanted") & F.isnull("receipt")).cast("bigint")
-    return _record(copied.withColumns({"uploads": 1 - failures, "failures": failures}), ledger)
+    now = moment(datetime.now(UTC).replace(tzinfo=None))
+    offers = files.withColumn("fetched_at", now).selectExpr(
+        "*", f"{ledger.next_batch()}L AS file_id", "1L AS uploads", "0L AS failures"
+    )
+    return _record(copy_files(_with_held(offers, ledger), folder, raw), ledger)
 
 
 def _with_held(offers: DataFrame, ledger: KeyedTable) -> DataFrame:
-    """Add what the raw zone has `held` at each path, and whether the offer is newer and so `wanted`."""
+    """Add the version that the ledger says is `held` at each path."""
     entries = ledger.read().select("rel_path", F.struct("fetched_at", "file_id", "n_bytes", "sha256").alias("held"))
-    is_newer = F.isnull("held") | (version() > F.struct("held.fetched_at", "held.file_id"))
-    return offers.join(entries, "rel_path", "left").withColumn("wanted", F.isnotnull("file_id") & is_newer)
+    return offers.join(entries, "rel_path", "left")
 
 
 def _record(stored: DataFrame, ledger: KeyedTable) -> Landing:
-    """Run the writes, and enter their receipts in the ledger."""
+    """Run the writes, and enter their outcomes in the ledger."""
+    failed = F.isnotnull("error").cast("bigint")
+    # A file that an earlier attempt wrote but never recorded is as new to the later stages.
+    is_news = F.col("written") | (F.isnotnull("receipt") & ~F.equal_null("receipt.sha256", "held.sha256"))
     stored, totals = observed(
-        stored,
+        stored.withColumns({"uploads": F.col("uploads") - failed, "failures": F.col("failures") + failed}),
         uploads=F.coalesce(F.sum("uploads"), F.lit(0)),
         failures=F.coalesce(F.sum("failures"), F.lit(0)),
-        n_written=F.count("receipt"),
+        n_written=F.count_if(is_news),
     )
-    written = F.when(F.isnotnull("receipt"), F.struct("fetched_at", "file_id", "receipt.*"))
-    landed = stored.withColumn("landed", F.coalesce(written, "held"))
+    landed = F.when(is_news, F.struct("fetched_at", "file_id", "receipt.*")).otherwise(F.col("held"))
     batch = ledger.next_batch()
-    ledger.commit(batch, landed.select("rel_path", "landed.*", "uploads", "failures"))
+    entries = stored.withColumn("landed", landed).select("rel_path", "landed.*", "uploads", "failures", "error")
+    ledger.commit(batch, entries)
     landing = Landing(batch, **totals.get)
     log.log(logging.INFO if landing.succeeded else logging.WARNING, "landed: %s", landing)
     return landing

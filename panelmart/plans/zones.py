@@ -9,7 +9,7 @@ from panelmart.functions.columns import moment
 from panelmart.functions.means import present_mean
 from panelmart.jobs.cleaning import clean_panel, clean_raw_zone
 from panelmart.jobs.landing import land_files, open_ledger
-from panelmart.jobs.refining import refine_trusted_zone
+from panelmart.jobs.refining import refine_trusted_zone, write_matrix
 from panelmart.jobs.refresh import Lake, refresh, resume
 from panelmart.operators import refining
 from panelmart.operators.cells import reported_observations, with_all_of
@@ -17,11 +17,17 @@ from panelmart.operators.deliveries import is_panel_file
 from panelmart.operators.measures import measure_names
 from panelmart.operators.stacking import stack_columns
 from panelmart.plans import common_sql as sql
-from panelmart.scratch import materialize, scratch_folder
-from panelmart.session import settings
+from panelmart.scratch import materialize, save_result, scratch_folder
 from panelmart.sources.exports import read_csv_export, write_csv
 from panelmart.sources.tables import read_panel, read_table
-from panelmart.sources.zones import from_trusted_layout, read_refined, read_trusted, replace_table, to_trusted_layout
+from panelmart.sources.zones import (
+    exact_names,
+    from_trusted_layout,
+    read_refined,
+    read_trusted,
+    replace_table,
+    to_trusted_layout,
+)
 from panelmart.study import BY_NAME, COUNTRY_KEY, DECADE, STUDY_INDICATORS, TRUSTED_YEARS
 
 
@@ -29,7 +35,7 @@ def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all downloads. Per path: the version now in the raw zone, its size and hash, uploads and failures."""
     lake = Lake(scratch_folder(spark, "lake"))
     land_files(read_table(spark, data_dir, "extracted_files"), lake.raw, lake.ledger)
-    return open_ledger(spark, lake.ledger).read().drop("fetched_at")
+    return open_ledger(spark, lake.ledger).read().drop("fetched_at", "error")
 
 
 LAND_RAW_ZONE_SQL = """
@@ -128,13 +134,12 @@ def refine_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = with_all_of(read_panel(spark, data_dir), BY_NAME)
     reported = panel.select("indicator_name").distinct()
     names = refining.indicator_names(reported.join(read_table(spark, data_dir, "indicators"), "indicator_name", "semi"))
-    # Indicators that differ only in case are different columns, both when written and when read.
-    case_matters = len({name.lower() for name in names}) < len(names)
-    with settings(spark, {"spark.sql.caseSensitive": "true"} if case_matters else {}):
-        stored = replace_table(refining.country_matrix(panel, names), scratch_folder(spark, "refined"))
+    refined = scratch_folder(spark, "refined")
+    write_matrix(panel, refined, names)
+    with exact_names(spark, names):
+        stored = read_refined(spark, refined)
         values = stack_columns(stored, [COUNTRY_KEY], measure_names(stored), "float").where("value IS NOT NULL")
-        if case_matters:
-            values = materialize(values)
+        values = save_result(values, "values")
     return values.selectExpr(
         f"{COUNTRY_KEY} AS country", "name AS column_name", "place + 1 AS column_index", "value AS avg_value"
     )

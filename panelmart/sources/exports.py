@@ -1,7 +1,7 @@
 """CSV and JSON files for tools that do not read Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 _CSV_OPTIONS = {
     "header": True,
@@ -11,9 +11,18 @@ _CSV_OPTIONS = {
 }
 
 
-def read_wide_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """CSV files that all have the same header. Inferring types takes an extra pass; without it all is text."""
-    return spark.read.csv(path, inferSchema=infer_types, **_CSV_OPTIONS)
+def read_wide_csv(spark: SparkSession, path: str, infer_types: bool = True, n_labels: int = 0) -> DataFrame:
+    """CSV files that all have the same header. Inferring types takes an extra pass; without it all is text.
+
+    The first `n_labels` columns stay text even if they look like numbers. A column of numbers such as
+    1.2345678E7, which Spark takes for decimals, is double.
+    """
+    inferred = spark.read.csv(path, inferSchema=infer_types, **_CSV_OPTIONS).schema
+    schema = StructType()
+    for place, field in enumerate(inferred):
+        is_decimal = isinstance(field.dataType, DecimalType)
+        schema.add(field.name, "string" if place < n_labels else "double" if is_decimal else field.dataType)
+    return spark.read.csv(path, schema, **_CSV_OPTIONS)
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:

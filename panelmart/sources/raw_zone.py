@@ -1,63 +1,52 @@
 """The raw zone: delivered files, byte for byte, under their relative paths.
 
 Spark's writers choose their own file names, and its listing passes over empty and hidden files. So
-here Spark shares out the paths, and the tasks list, copy and write the files themselves.
+here Spark shares out the paths, and the tasks list, copy, write and read the files themselves.
 """
 
-import posixpath
-from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from panelmart.errors import ZoneMissing
 from panelmart.scratch import materialize_with
-from panelmart.session import settings, task_count
-from panelmart.sources.storage import Storage, escape_glob
-from panelmart.sources.task_files import RECEIPT, TaskFolder
+from panelmart.session import task_count
+from panelmart.sources.storage import Storage
+from panelmart.sources.task_files import OPENING, OUTCOME, RECEIPT, TaskFolder
 
-_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+PIECE_BYTES = 16 << 20
 
 
 def write_files(files: DataFrame, raw: str) -> DataFrame:
-    """Write the binary `content` of each row that is `wanted` to its `rel_path` under `raw`.
+    """Write the binary `content` of each row to its `rel_path` under `raw`.
 
-    That happens when the result is computed: the rows without `content`, and with a `receipt` of
-    `n_bytes` and `sha256` for each file written. A task that is lost or runs twice does no harm.
+    That happens when the result is computed: the rows without `content`, and with the fields of an
+    `OUTCOME`. A task that is lost or runs twice does no harm.
     """
-    return _store(files, raw, lambda row: pa.BufferReader(row["content"]))
+    zone = _created(files.sparkSession, raw)
+    stored = _with_field(files, "outcome", OUTCOME, lambda row: zone.store(row["rel_path"], row["content"]))
+    return stored.select("*", "outcome.*").drop("outcome")
 
 
 def copy_files(files: DataFrame, source: str, raw: str) -> DataFrame:
-    """Like `write_files`, for files of any size under `source`. An unreadable file gets no receipt."""
-    origin = _existing(files.sparkSession, source)
-    return _store(files, raw, lambda row: origin.open(row["rel_path"]))
+    """Like `write_files`, for files of any size under `source`. One that `raw` already holds is not written."""
+    origin, zone = _existing(files.sparkSession, source), _created(files.sparkSession, raw)
+    copied = _with_field(_dealt(files), "outcome", OUTCOME, lambda row: zone.copy_from(origin, row["rel_path"]))
+    return copied.select("*", "outcome.*").drop("outcome")
 
 
-def _store(files: DataFrame, raw: str, content_of: Callable[[dict], pa.NativeFile | None]) -> DataFrame:
-    Storage(files.sparkSession, raw).create()
-    zone = _existing(files.sparkSession, raw)
-    kept = files.drop("content").schema
-
-    def receipt(row: dict) -> dict | None:
-        content = content_of(row) if row["wanted"] else None
-        return None if content is None else zone.put(row["rel_path"], content)
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            receipts = pa.array(map(receipt, batch.to_pylist()), RECEIPT)
-            yield batch.select(kept.names).append_column("receipt", receipts)
-
-    receipt_field = StructField("receipt", StructType.fromDDL("n_bytes bigint, sha256 string"))
-    return files.mapInArrow(store, StructType([*kept, receipt_field]))
+def inspect_files(files: DataFrame, raw: str) -> DataFrame:
+    """Add what is `found` at each `rel_path` under `raw`: its `n_bytes` and `sha256`, or null if there is no file."""
+    zone = _created(files.sparkSession, raw)
+    return _with_field(_dealt(files), "found", RECEIPT, lambda row: zone.receipt(row["rel_path"]))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `rel_path` and `modified_at` (UTC) of every file under a folder. Tasks list it level by level."""
+    """The `rel_path` of every file under a folder. Tasks list it level by level."""
     root = _existing(spark, folder)
 
     def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +54,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             yield from map(root.entries, batch["rel_path"].to_pylist())
 
     def entries_below(folders: DataFrame) -> DataFrame:
-        listed = folders.mapInArrow(look_inside, "rel_path string, is_file boolean, modified_at timestamp_ntz")
+        listed = folders.mapInArrow(look_inside, "rel_path string, is_file boolean")
         entries, seen = materialize_with(listed, n_folders=F.count_if(~F.col("is_file")))
         if not seen["n_folders"]:
             return entries
@@ -76,52 +65,59 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_first_lines(files: DataFrame, raw: str) -> DataFrame:
-    """Each `rel_path` with the first `line` of that file which is not empty. The rest is never read.
+    """Each `rel_path` with the file's `n_bytes` and its first `line` that is not empty. The rest is never read.
 
     The line is '' for a file without one, and null for a file that is gone.
     """
     zone = _existing(files.sparkSession, raw)
+    paths = _dealt(files.select("rel_path"))
+    opened = _with_field(paths, "opening", OPENING, lambda row: zone.opening(row["rel_path"]))
+    return opened.select("rel_path", "opening.*")
+
+
+def read_lines(files: DataFrame, raw: str) -> DataFrame:
+    """For files with a `rel_path` under `raw` and their `n_bytes`: the other columns with each `line`.
+
+    Only these files are opened, and a large one is read in pieces by many tasks.
+    """
+    zone, piece_bytes = _existing(files.sparkSession, raw), PIECE_BYTES
+    kept = files.drop("rel_path", "n_bytes").schema
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = map(zone.first_line, batch["rel_path"].to_pylist())
-            yield batch.append_column("line", pa.array(lines, pa.string()))
+            held, n_bytes = [], 0
+            for row, piece in enumerate(batch.select(["rel_path", "start"]).to_pylist()):
+                lines = zone.lines(piece["rel_path"], piece["start"], piece["start"] + piece_bytes)
+                held.append(pa.record_batch({"row": pa.repeat(row, len(lines)), "line": lines}))
+                if (n_bytes := n_bytes + lines.nbytes) >= piece_bytes or row + 1 == len(batch):
+                    rows, lines = pa.concat_batches(held).columns
+                    yield pa.record_batch({name: batch[name].take(rows) for name in kept.names} | {"line": lines})
+                    held, n_bytes = [], 0
+
+    pieces = files.withColumn("start", F.expr(f"explode(sequence(0L, greatest(n_bytes - 1, 0), {piece_bytes}L))"))
+    dealt = pieces.repartition(task_count(files.sparkSession), "rel_path", "start")
+    lines = dealt.mapInArrow(read, StructType([*kept]).add("line", "binary"))
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
+def _with_field(files: DataFrame, name: str, data_type: pa.DataType, compute: Callable[[dict], object]) -> DataFrame:
+    """Add a column that a task computes from each row, and drop the rows' `content`."""
+    kept = files.drop("content").schema
 
-    paths = files.select("rel_path").repartition(task_count(files.sparkSession), "rel_path")
-    return paths.mapInArrow(read, "rel_path string, line string")
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(kept.names).append_column(name, pa.array(map(compute, batch.to_pylist()), data_type))
 
+    return files.mapInArrow(extend, StructType([*kept, StructField(name, from_arrow_type(data_type))]))
 
-def is_hidden() -> Column:
-    """Whether Spark's listing passes over `rel_path`, taking a step of it for hidden or unfinished."""
-    return F.col("rel_path").rlike(r"(^|/)[_.]|\._COPYING_(/|$)")
 
+def _dealt(files: DataFrame) -> DataFrame:
+    return files.repartition(task_count(files.sparkSession), "rel_path")
 
-def read_lines(spark: SparkSession, raw: str, suffix: str, hidden: Sequence[str] = ()) -> DataFrame:
-    """`rel_path` and `line` for the lines of the files whose name ends like `suffix`, at any depth under `raw`.
 
-    Large files are read by many tasks. Files in hidden folders are read only if `hidden` names them.
-    """
-    paths = [raw, *(f"{raw}/{name}" for name in hidden)]
-    # Paths are taken literally. Escaping would not do, as Hadoop cannot expand a pattern with a colon.
-    reader = spark.read.option("__globPaths__", "false")
-    pattern = "*" + escape_glob(posixpath.basename(suffix))
-    # Left alone, Spark would start one listing task for every folder.
-    with settings(spark, {_LISTING_TASKS: task_count(spark)}):
-        text = reader.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Cutting bytes rather than characters spares a walk over the whole line.
-    without_last_byte = F.left(F.col("value").cast("binary"), F.octet_length("value") - 1).cast("string")
-    line = F.when(F.col("value").endswith("\r"), without_last_byte).otherwise(F.col("value"))
-    return text.select(_relative_path(spark, raw, F.col("_metadata.file_path")).alias("rel_path"), line.alias("line"))
-
-
-def _relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
-    """The path under `folder` of a file that Spark names by its URI."""
-    root = unquote(urlsplit(Storage(spark, folder).uri).path).rstrip("/")
-    encoded = F.regexp_replace(file_uri, _SCHEME_AND_HOST, "")
-    # In a path a plus sign is itself, where `url_decode` would take it for a space.
-    path = F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
-    # Were it nullable, a join on it would decode the path of every line just to test for null.
-    return F.coalesce(path, F.lit(""))
+def _created(spark: SparkSession, folder: str) -> TaskFolder:
+    Storage(spark, folder).create()
+    return _existing(spark, folder)
 
 
 def _existing(spark: SparkSession, folder: str) -> TaskFolder:

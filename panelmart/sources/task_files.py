@@ -8,18 +8,22 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 
 from panelmart.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-ENTRY = pa.schema([("rel_path", pa.string()), ("is_file", pa.bool_()), ("modified_at", pa.timestamp("us"))])
+ENTRY = pa.schema([("rel_path", pa.string()), ("is_file", pa.bool_())])
 RECEIPT = pa.struct([("n_bytes", pa.int64()), ("sha256", pa.string())])
+OPENING = pa.struct([("n_bytes", pa.int64()), ("line", pa.string())])
+# What came of storing a file: the receipt of what is now in place and whether it had to be written, or the error.
+OUTCOME = pa.struct([("receipt", RECEIPT), ("written", pa.bool_()), ("error", pa.string())])
 
 _CHUNK_BYTES = 1 << 20
 
@@ -33,54 +37,109 @@ class TaskFolder:
     def entries(self, rel_path: str) -> pa.RecordBatch:
         """One `ENTRY` for each file and folder directly inside a subfolder."""
         found = [
-            {"rel_path": posixpath.join(rel_path, info.base_name), "is_file": info.is_file, "modified_at": info.mtime}
-            for info in self._system.get_file_info(FileSelector(posixpath.join(self._root, rel_path)))
+            {"rel_path": posixpath.join(rel_path, info.base_name), "is_file": info.is_file}
+            for info in self._system.get_file_info(FileSelector(self._path(rel_path)))
         ]
         return pa.RecordBatch.from_pylist(found, ENTRY)
 
-    def open(self, rel_path: str) -> pa.NativeFile | None:
-        """A file's bytes as a stream, or None if it cannot be opened."""
-        try:
-            return self.stream(rel_path)
-        except OSError:
-            return None
+    def stream(self, rel_path: str, compression: str | None = None) -> pa.NativeFile:
+        """A file's bytes as a stream. With the `compression` "detect" they are unpacked as the name's ending says."""
+        return self._system.open_input_stream(self._path(rel_path), compression=compression)
 
-    def first_line(self, rel_path: str) -> str | None:
-        """A text file's first line that is not empty, '' if it has none, or None if the file is gone.
+    def size(self, rel_path: str) -> int | None:
+        """A file's bytes, or None if there is no such file."""
+        info = self._system.get_file_info(self._path(rel_path))
+        return info.size if info.is_file else None
+
+    def receipt(self, rel_path: str) -> dict | None:
+        """The `RECEIPT` of a file as it is now, or None if there is no such file."""
+        return None if self.size(rel_path) is None else _digested(self.stream(rel_path))
+
+    def opening(self, rel_path: str) -> dict | None:
+        """A text file's `OPENING`, with its first line that is not empty or else ''; None if the file is gone.
 
         Any other error is raised, so that an outage is retried rather than taken for a bad file.
         """
         try:
-            content = self.stream(rel_path)
+            content = self._system.open_input_file(self._path(rel_path))
         except FileNotFoundError:
             return None
         with io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="\n") as text:
-            return next(filter(None, (re.sub(r"\r?\n", "", line) for line in text)), "")
-
-    def put(self, rel_path: str, content: pa.NativeFile) -> dict:
-        """Write a file, which appears whole or not at all, and return its `RECEIPT`."""
-        n_bytes, digest = 0, hashlib.sha256()
-        with content, self.create(rel_path) as stream:
-            while chunk := content.read_buffer(_CHUNK_BYTES):
-                n_bytes += stream.write(chunk)
-                digest.update(chunk)
-        return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
+            first = next(filter(None, (re.sub(r"\r?\n", "", line) for line in text)), "")
+            return {"n_bytes": content.size(), "line": first}
+
+    def lines(self, rel_path: str, start: int, stop: int) -> pa.Array:
+        """The lines of a file that begin in the bytes `[start, stop)`, whole and without LF or CRLF."""
+        with io.BufferedReader(self._system.open_input_file(self._path(rel_path))) as content:
+            if start:
+                content.seek(start - 1)
+                content.readline()
+            data = content.read(max(min(stop, content.raw.size()) - content.tell(), 0))
+            if data and not data.endswith(b"\n"):
+                data += content.readline()
+        whole = [data.replace(b"\r\n", b"\n").removesuffix(b"\n")] if data else []
+        return pc.split_pattern(pa.array(whole, pa.binary()), b"\n").flatten()
+
+    def store(self, rel_path: str, content: bytes) -> dict:
+        """Write a file and return the `OUTCOME`."""
+        return self._outcome_of(lambda: self._put(rel_path, pa.BufferReader(content)))
+
+    def copy_from(self, origin: "TaskFolder", rel_path: str) -> dict:
+        """Copy a file from another folder, unless this one has the same bytes already, and return the `OUTCOME`."""
+
+        def copy() -> dict:
+            size = self.size(rel_path)
+            if size is not None and size == origin.size(rel_path):
+                if (held := self.receipt(rel_path)) == origin.receipt(rel_path):
+                    return {"receipt": held, "written": False}
+            return self._put(rel_path, origin.stream(rel_path))
+
+        return self._outcome_of(copy)
 
     @contextmanager
     def create(self, rel_path: str) -> Iterator[pa.NativeFile]:
-        """A stream to a file that appears, or replaces its namesake, at the end of the block."""
+        """A stream to a file that appears, or replaces its namesake, only if the block ends well."""
         if {"", ".", ".."} & set(rel_path.split("/")):
             raise ValueError(f"{rel_path!r} is not a path inside the folder")
-        target = draft = posixpath.join(self._root, rel_path)
-        # An object store shows a file only once it is closed; elsewhere it is renamed into place.
+        parent = posixpath.dirname(self._path(rel_path))
         if self._system.type_name in ("local", "hdfs"):
-            self._system.create_dir(posixpath.dirname(target))
-            draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-        with self._system.open_output_stream(draft, compression=None) as stream:
-            yield stream
-        if draft != target:
-            self._system.move(draft, target)
+            self._system.create_dir(parent)
+        draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
+        try:
+            with self._system.open_output_stream(draft, compression=None) as stream:
+                yield stream
+            self._system.move(draft, self._path(rel_path))
+        except BaseException:
+            with suppress(OSError):
+                self._system.delete_file(draft)
+            raise
+
+    def _put(self, rel_path: str, content: pa.NativeFile) -> dict:
+        with content, self.create(rel_path) as stream:
+            return {"receipt": _digested(content, stream), "written": True}
 
-    def stream(self, rel_path: str, compression: str | None = None) -> pa.NativeFile:
-        """A file's bytes as a stream. With the `compression` "detect" they are unpacked as the name's ending says."""
-        return self._system.open_input_stream(posixpath.join(self._root, rel_path), compression=compression)
+    def _outcome_of(self, attempt: Callable[[], dict]) -> dict:
+        """An error counts against one file only if the folder still takes others. An outage is raised."""
+        try:
+            return attempt()
+        except OSError as error:
+            probe = self._path(f".{uuid.uuid4().hex}")
+            with self._system.open_output_stream(probe, compression=None) as stream:
+                stream.write(b"probe")
+            self._system.delete_file(probe)
+            return {"written": False, "error": str(error)}
+
+    def _path(self, rel_path: str) -> str:
+        return posixpath.join(self._root, rel_path)
+
+
+def _digested(content: pa.NativeFile, copy: pa.NativeFile | None = None) -> dict:
+    """Read a stream to its end, on request into a copy, and return its `RECEIPT`."""
+    n_bytes, digest = 0, hashlib.sha256()
+    with content:
+        while chunk := content.read_buffer(_CHUNK_BYTES):
+            n_bytes += chunk.size
+            digest.update(chunk)
+            if copy is not None:
+                copy.write(chunk)
+    return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}

@@ -5,16 +5,18 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, PythonException
 
 from panelmart.errors import OverlappingFolders, ZoneMissing
 from panelmart.jobs import refresh as refreshing
 from panelmart.jobs.cleaning import clean_raw_zone
-from panelmart.jobs.landing import land_files, land_folder, open_ledger
+from panelmart.jobs.landing import land, land_files, land_folder, open_ledger
 from panelmart.jobs.quarantine import quarantine_records
 from panelmart.jobs.refresh import Lake, refresh, resume
-from panelmart.session import settings
 from panelmart.sources.raw_zone import list_files
+from panelmart.sources.task_files import TaskFolder
+from panelmart.sources.zones import write_zone
 from panelmart.study import LIFE_TOTAL, measure_name
 from tests.support import file_row, frame, panel_text, rows_of
 
@@ -104,14 +106,85 @@ def test_a_folder_lands_again_only_where_it_changed(spark, lake, tmp_path, monke
     assert (entry.n_bytes, entry.sha256) == (len(large), hashlib.sha256(large).hexdigest())
 
 
-def test_a_file_split_over_many_tasks_is_cleaned_by_its_first_line(spark, tmp_path):
+@pytest.mark.parametrize("later_time", [1000, 0])
+def test_a_changed_file_lands_whatever_its_time_says(spark, lake, tmp_path, later_time):
+    (tmp_path / "unpacked").mkdir()
+    for content, time in ((b"old", 1000), (b"new", later_time)):
+        (tmp_path / "unpacked" / "a").write_bytes(content)
+        os.utime(tmp_path / "unpacked" / "a", (time, time))
+        assert land_folder(spark, str(tmp_path / "unpacked"), lake.raw, lake.ledger).n_written == 1
+    assert files_in(lake.raw) == {"a": b"new"}
+
+
+@pytest.fixture(params=["table", "folder"])
+def downloads(request, spark, tmp_path):
+    """The files a, b, c and d, each with its name as its text."""
+    if request.param == "table":
+        return delivery(spark, *(file_row(ord(name), name, name) for name in "abcd"))
+    (tmp_path / "unpacked").mkdir()
+    for name in "abcd":
+        (tmp_path / "unpacked" / name).write_text(name)
+    return str(tmp_path / "unpacked")
+
+
+def test_damaged_and_deleted_files_are_restored(spark, lake, downloads):
+    land(spark, downloads, lake.raw, lake.ledger)
+    Path(lake.raw, "a").write_bytes(b"")
+    Path(lake.raw, "b").write_bytes(b"x")
+    Path(lake.raw, "c").unlink()
+    assert land(spark, downloads, lake.raw, lake.ledger).n_written == 3
+    assert files_in(lake.raw) == {name: name.encode() for name in "abcd"}
+
+
+def test_an_unwritable_file_is_counted_stops_no_other_and_lands_next_time(spark, lake, downloads):
+    # A made-up fault: a folder is in the file's place.
+    Path(lake.raw, "b").mkdir(parents=True)
+    landing = land(spark, downloads, lake.raw, lake.ledger)
+    assert (landing.succeeded, landing.uploads, landing.failures) == (False, 3, 1)
+    assert sorted(files_in(lake.raw)) == ["a", "c", "d"]
+    failed = open_ledger(spark, lake.ledger).read().where("error IS NOT NULL")
+    assert rows_of(failed.select("rel_path", "file_id")) == [("b", None)]
+
+    Path(lake.raw, "b").rmdir()
+    landing = land(spark, downloads, lake.raw, lake.ledger)
+    assert (landing.succeeded, landing.n_written, len(files_in(lake.raw))) == (True, 1, 4)
+
+
+def test_a_zone_that_takes_no_file_is_an_outage(tmp_path):
+    (tmp_path / "not a folder").touch()
+    with pytest.raises(OSError):
+        TaskFolder((tmp_path / "not a folder").as_uri()).store("a", b"a")
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 100])
+def test_pieces_of_any_size_hold_each_line_once(tmp_path, size):
+    content = b"ab\r\n\ncdefgh\n\r\ni\rj\nk"
+    (tmp_path / "a").write_bytes(content)
+    pieces = [TaskFolder(tmp_path.as_uri()).lines("a", start, start + size) for start in range(0, len(content), size)]
+    assert [line.as_py() for piece in pieces for line in piece] == [b"ab", b"", b"cdefgh", b"", b"i\rj", b"k"]
+
+
+def test_a_task_that_fails_inside_the_write_leaves_the_old_rows(spark, tmp_path):
+    zone = str(tmp_path / "zone")
+    write_zone(spark.range(3), zone)
+    before = files_in(zone)
+    with pytest.raises((PySparkException, Py4JJavaError), match="made-up fault"):
+        write_zone(spark.range(100).selectExpr("if(id = 99, raise_error('made-up fault'), id) AS id"), zone)
+    assert files_in(zone) == before
+
+    assert write_zone(spark.range(5, 7), zone) == 2
+    assert rows_of(spark.read.parquet(zone)) == [(5,), (6,)]
+    assert "_SUCCESS" in files_in(zone) and os.listdir(tmp_path) == ["zone"]
+
+
+def test_a_file_split_over_many_tasks_is_cleaned_by_its_first_line(spark, tmp_path, monkeypatch):
     good = panel_text(*((f"c{number}", LIFE_TOTAL, number) for number in range(300)), years=range(2005, 2025))
     texts = {"good": "\ufeff" + "\r\n" * 3000 + good + panel_text(), "late header": "preamble\n" + good}
     for office, text in texts.items():
         (tmp_path / "raw" / office).mkdir(parents=True)
         (tmp_path / "raw" / office / "panel.csv").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 1}):
-        cleaning = clean_raw_zone(spark, str(tmp_path / "raw"), str(tmp_path / "trusted"))
+    monkeypatch.setattr("panelmart.sources.raw_zone.PIECE_BYTES", 4096)
+    cleaning = clean_raw_zone(spark, str(tmp_path / "raw"), str(tmp_path / "trusted"))
     assert rows_of(cleaning.rejected) == [("late header/panel.csv", "wrong_labels")]
     trusted = spark.read.parquet(str(tmp_path / "trusted"))
     assert rows_of(trusted.select("2013", "2023")) == [(number, number) for number in range(300)]
