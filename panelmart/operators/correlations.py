@@ -1,8 +1,6 @@
 """Which indicators go together."""
 
 from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelmart.functions.means import count_present
 from panelmart.functions.numbers import correlation
+from panelmart.operators.cells import to_series
 from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.ordering import with_standing
 from panelmart.scratch import materialize
@@ -22,32 +21,15 @@ send_with_tasks(__name__)
 _YEARS = year_columns()
 _TILE = ["country_name", "low_block", "high_block"]
 _PAIR = ["indicator_a", "indicator_b"]
-# Of each side of a pair, over the cells that both sides have: mean, centred squares, least and greatest.
-_SIDE_MOMENTS = ("mean", "squares", "low", "high")
+# Of each side of a pair, over the cells that both sides have: mean, centred squares, least and greatest,
+# and how each is merged once all parts are measured from one mean.
+_SIDE_MOMENTS = {"mean": "first", "squares": "sum", "low": "min", "high": "max"}
+_STACK_ENTRIES = 1 << 16
 _PARTIAL_SCHEMA = "indicator_a string, indicator_b string, n double, products double, " + ", ".join(
     f"{moment}_{side} double" for side in "ab" for moment in _SIDE_MOMENTS
 )
 
 
-class _Tile(NamedTuple):
-    """Some series of one country: their `names`, their `values` by year, and which pairs of them are `wanted`."""
-
-    names: np.ndarray
-    values: np.ndarray
-    wanted: np.ndarray | bool
-
-
-class _Moments(NamedTuple):
-    """Square arrays. Entry [i, j] describes indicator i over the cells that it shares with indicator j."""
-
-    n: np.ndarray
-    products: np.ndarray
-    mean: np.ndarray
-    squares: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-
 def rank_correlations(means: DataFrame, target: str, min_countries: int = 10) -> DataFrame:
     """Spearman's coefficient of each indicator's means with the target's, over countries that have both.
 
@@ -70,14 +52,14 @@ def rank_correlations(means: DataFrame, target: str, min_countries: int = 10) ->
     return indicators.where(F.col("n_countries") >= min_countries)
 
 
-def pairwise_correlations(series: DataFrame, min_pairs: int = 30, block_size: int = 256) -> DataFrame:
+def pairwise_correlations(panel: DataFrame, min_pairs: int = 30, block_size: int = 256) -> DataFrame:
     """Pearson's coefficient of every two indicators, over the countries and years that report both.
 
-    No pairs of rows are formed. Each task multiplies its countries' indicator-by-year matrices and
-    keeps one running set of moments per pair of indicators; only those are shuffled and merged.
+    No pairs of rows are shuffled. A task stacks the indicator-by-year matrices of all countries with
+    equally many series, multiplies them at once, and keeps one set of moments per pair of indicators.
     """
-    partials = _tiles(series, min_pairs, block_size).mapInPandas(
-        lambda frames: _partial_moments(frames, capacity=4 * block_size), _PARTIAL_SCHEMA
+    partials = _tiles(panel, min_pairs, block_size).mapInPandas(
+        lambda frames: _partial_moments(frames, capacity=4 * block_size**2), _PARTIAL_SCHEMA
     )
     n, of_pair = F.col("n"), Window.partitionBy(_PAIR)
 
@@ -99,121 +81,116 @@ def pairwise_correlations(series: DataFrame, min_pairs: int = 30, block_size: in
     return pairs.where(F.col("n_pairs") >= min_pairs)
 
 
-def _tiles(series: DataFrame, min_pairs: int, block_size: int) -> DataFrame:
+def _tiles(panel: DataFrame, min_pairs: int, block_size: int) -> DataFrame:
     """Series sorted into tiles: a whole country or, if it has very many series, two blocks of them.
 
     An indicator with fewer than `min_pairs` values can be in no reported pair and is left out.
     """
-    series = materialize(series.where(F.coalesce(*_YEARS).isNotNull()))
-    sizes = series.groupBy("indicator_name").agg(F.sum(count_present(PANEL_YEARS)).alias("n_values"))
-    usable = series.join(broadcast_if_small(sizes.where(F.col("n_values") >= min_pairs)), "indicator_name", "semi")
-    countries = usable.groupBy("country_name").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
+    panel = panel.where(F.coalesce(*_YEARS).isNotNull())
+    sizes = panel.groupBy("indicator_name").agg(F.sum(count_present(PANEL_YEARS)).alias("n_values"))
+    countries = panel.groupBy("country_name").agg(
+        F.ceil(F.approx_count_distinct("indicator_name", 0.2) / block_size).cast("int").alias("n_blocks")
+    )
     paired = (
-        usable.join(broadcast_if_small(countries.where("n_blocks > 1")), "country_name", "left")
+        to_series(panel)
+        .join(broadcast_if_small(sizes.where(F.col("n_values") >= min_pairs)), "indicator_name", "semi")
+        .join(broadcast_if_small(countries.where("n_blocks > 1")), "country_name", "left")
         .fillna(1, "n_blocks")
         .withColumn("block", F.pmod(F.hash("indicator_name"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
     )
-    return paired.select(*_TILE, "block", "indicator_name", *_YEARS).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    dealt = paired.select(*_TILE, "block", "indicator_name", *_YEARS).repartition(*_TILE)
+    return dealt.sortWithinPartitions(*_TILE, "indicator_name")
 
 
 def _partial_moments(frames: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """One task's moments per pair of indicators, handed over whenever `capacity` indicators are held."""
-    held = _RunningMoments(capacity)
-    for tile in _whole_tiles(frames):
-        if not held.has_room(tile.names):
-            yield held.to_frame()
-            held = _RunningMoments(max(capacity, len(tile.names)))
-        held.add(tile.names, _moments_of(tile))
-    yield held.to_frame()
-
-
-def _whole_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[_Tile]:
-    """The tiles in a task's sorted rows. A frame's last tile is held back, as it may go on in the next."""
+    """One task's moments per pair of indicators, handed over whenever `capacity` pairs are held.
+
+    Inside the task a pair is one integer, made of its two indicators' places in `names`.
+    """
+    names, held = pd.Index([], dtype=object), []
+    for rows in _whole_tiles(frames):
+        names = names.append(pd.Index(rows["indicator_name"]).difference(names))
+        for part in _pair_moments(rows, names.get_indexer(rows["indicator_name"])):
+            held.append(part)
+            if sum(map(len, held)) > 2 * capacity:
+                held = [_merged(held)]
+                if len(held[0]) > capacity:
+                    yield _named(held.pop(), names)
+    if held:
+        yield _named(_merged(held), names)
+
+
+def _whole_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's sorted rows in frames of whole tiles. A frame's last tile is held back, as it may go on in the next."""
     rest = None
     for frame in frames:
         rows = pd.concat([rest, frame], ignore_index=True)
         last_start = _tile_starts(rows)[-1]
-        yield from _split_tiles(rows.iloc[:last_start])
+        yield rows.iloc[:last_start]
         rest = rows.iloc[last_start:]
     if rest is not None:
-        yield from _split_tiles(rest)
+        yield rest
 
 
 def _tile_starts(rows: pd.DataFrame) -> np.ndarray:
     return np.flatnonzero((rows[_TILE] != rows[_TILE].shift()).any(axis=1))
 
 
-def _split_tiles(rows: pd.DataFrame) -> Iterator[_Tile]:
-    names, values, blocks = (rows[columns].to_numpy() for columns in ("indicator_name", _YEARS, "block"))
-    joins_two_blocks = (rows["low_block"] != rows["high_block"]).to_numpy()
-    for start, end in pairwise([*_tile_starts(rows), len(rows)]):
-        if end - start > 1:
+def _pair_moments(rows: pd.DataFrame, places: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The moments of the pairs of series in whole tiles, from stacks of tiles of one size."""
+    values, blocks, starts = rows[_YEARS].to_numpy(), rows["block"].to_numpy(), _tile_starts(rows)
+    one_block = (rows["low_block"] == rows["high_block"]).to_numpy()
+    sizes = np.diff(starts, append=len(rows))
+    for size in np.unique(sizes[sizes > 1]):
+        tiles, depth = starts[sizes == size, None] + np.arange(size), max(_STACK_ENTRIES // size**2, 1)
+        for stack in np.split(tiles, range(depth, len(tiles), depth)):
+            moments = _stack_moments(values[stack])
             # Pairs inside a block belong to that block's own tile.
-            wanted = blocks[start:end, None] != blocks[start:end] if joins_two_blocks[start] else True
-            yield _Tile(names[start:end], values[start:end], wanted)
+            wanted = one_block[stack, None] | (blocks[stack, None] != blocks[stack][:, None])
+            tile, a, b = np.nonzero(np.triu(wanted & (moments["n"] > 0), 1))
+            columns = {"pair": places[stack[tile, a]] << 32 | places[stack[tile, b]]}
+            columns |= {name: moments[name][tile, a, b] for name in ("n", "products")}
+            for name in _SIDE_MOMENTS:
+                columns |= {f"{name}_a": moments[name][tile, a, b], f"{name}_b": moments[name][tile, b, a]}
+            yield pd.DataFrame(columns)
 
 
-def _moments_of(tile: _Tile) -> _Moments:
-    _, values, wanted = tile
+def _stack_moments(values: np.ndarray) -> dict[str, np.ndarray]:
+    """For values by tile, series and year: entry [t, i, j] describes series i over the years it shares with j."""
     seen = ~np.isnan(values)
     present = seen.astype(float)
     # Measuring from each series' median keeps the squares small, so that their differences are accurate.
-    median = np.sort(values)[np.arange(len(values)), seen.sum(axis=1) // 2, None]
+    median = np.take_along_axis(np.sort(values), seen.sum(axis=2, keepdims=True) // 2, axis=2)
     offsets = np.where(seen, values - median, 0.0)
-    n = present @ present.T * wanted
-    sums = offsets @ present.T * wanted
+    n, sums = present @ present.mT, offsets @ present.mT
     means = sums / np.maximum(n, 1)
-    shared = np.where(seen.T[:, None, :] & wanted, values.T[:, :, None], np.nan)
-    return _Moments(
-        n=n,
-        products=offsets @ offsets.T * wanted - sums * means.T,
-        mean=means + median,
-        squares=(offsets * offsets) @ present.T * wanted - sums * means,
-        low=np.fmin.reduce(shared),
-        high=np.fmax.reduce(shared),
-    )
-
-
-def _merged(old: _Moments, new: _Moments) -> _Moments:
-    """The moments of two sets of cells together, by the update of Chan, Golub and LeVeque (1979)."""
-    share = new.n / np.maximum(old.n + new.n, 1)
-    shift = new.mean - old.mean
-    return _Moments(
-        n=old.n + new.n,
-        products=old.products + new.products + old.n * share * shift * shift.T,
-        mean=old.mean + share * shift,
-        squares=old.squares + new.squares + old.n * share * shift * shift,
-        low=np.where(old.n > 0, np.fmin(old.low, new.low), new.low),
-        high=np.where(old.n > 0, np.fmax(old.high, new.high), new.high),
-    )
-
-
-class _RunningMoments:
-    """The moments so far of all pairs of a bounded number of indicators."""
-
-    def __init__(self, capacity: int):
-        self.capacity = capacity
-        self.places: dict[str, int] = {}
-        self.moments = np.zeros((capacity, capacity, len(_Moments._fields)))
-
-    def has_room(self, names: np.ndarray) -> bool:
-        return len(self.places) + sum(name not in self.places for name in names) <= self.capacity
-
-    def add(self, names: np.ndarray, new: _Moments) -> None:
-        places = np.array([self.places.setdefault(name, len(self.places)) for name in names])
-        old = _Moments(*self.moments[places[:, None], places].transpose(2, 0, 1))
-        self.moments[places[:, None], places] = np.stack(_merged(old, new), axis=2)
-
-    def to_frame(self) -> pd.DataFrame:
-        """One row of `_PARTIAL_SCHEMA` for each pair that shares a cell."""
-        names = np.array(sorted(self.places), dtype=object)
-        places = np.array([self.places[name] for name in names], dtype=int)
-        moments = _Moments(*self.moments[places[:, None], places].transpose(2, 0, 1))
-        a, b = np.nonzero(np.triu(moments.n, 1))
-        columns = {"indicator_a": names[a], "indicator_b": names[b]}
-        columns |= {"n": moments.n[a, b], "products": moments.products[a, b]}
-        for name in _SIDE_MOMENTS:
-            columns |= {f"{name}_a": getattr(moments, name)[a, b], f"{name}_b": getattr(moments, name)[b, a]}
-        return pd.DataFrame(columns)
+    shared = np.where(np.moveaxis(seen, 2, 0)[:, :, None], np.moveaxis(values, 2, 0)[..., None], np.nan)
+    return {
+        "n": n,
+        "products": offsets @ offsets.mT - sums * means.mT,
+        "mean": means + median,
+        "squares": (offsets * offsets) @ present.mT - sums * means,
+        "low": np.fmin.reduce(shared),
+        "high": np.fmax.reduce(shared),
+    }
+
+
+def _merged(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    """One row of moments per pair, by the update of Chan, Golub and LeVeque (1979)."""
+    rows = pd.concat(parts, ignore_index=True)
+    pair, n = pd.factorize(rows["pair"])[0], rows["n"]
+    shifts = {}
+    for side in "ab":
+        mean = (np.bincount(pair, n * rows[f"mean_{side}"]) / np.bincount(pair, n))[pair]
+        shifts[side], rows[f"mean_{side}"] = rows[f"mean_{side}"] - mean, mean
+        rows[f"squares_{side}"] += n * shifts[side] ** 2
+    rows["products"] += n * shifts["a"] * shifts["b"]
+    merges = {f"{name}_{side}": merge for name, merge in _SIDE_MOMENTS.items() for side in "ab"}
+    return rows.groupby("pair", as_index=False, sort=False).agg({"n": "sum", "products": "sum"} | merges)
+
+
+def _named(moments: pd.DataFrame, names: pd.Index) -> pd.DataFrame:
+    a, b = np.divmod(moments["pair"].to_numpy(), 1 << 32)
+    return moments.drop(columns="pair").assign(indicator_a=names[a], indicator_b=names[b])

@@ -167,7 +167,7 @@ FROM ranks GROUP BY 1 HAVING n_countries >= 10
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of indicators over all countries and years that report both."""
-    return correlations.pairwise_correlations(to_series(read_panel(spark, data_dir)))
+    return correlations.pairwise_correlations(read_panel(spark, data_dir))
 
 
 INDICATOR_CORRELATIONS_SQL = f"""
