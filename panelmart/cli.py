@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmart.errors import PanelmartError
 from panelmart.jobs import refresh as refreshing
 from panelmart.jobs.cleaning import Selection, clean_raw_zone, clean_release
+from panelmart.jobs.conforming import conform_panel
 from panelmart.jobs.landing import land as land_downloads
 from panelmart.jobs.landing import open_ledger
 from panelmart.jobs.profiling import profile_zone
@@ -22,19 +23,22 @@ from panelmart.operators import measures
 from panelmart.operators.charts import chart_series
 from panelmart.operators.deliveries import current_panel_files
 from panelmart.operators.profiling import column_info
+from panelmart.operators.published_history import published_history
 from panelmart.plans.registry import QUERIES
 from panelmart.session import get_session
 from panelmart.sources.catalog import countries_below, publish_refined
 from panelmart.sources.exports import read_wide_csv, write_csv, write_json_records
 from panelmart.sources.storage import require_outside
-from panelmart.sources.tables import read_like
-from panelmart.sources.zones import read_refined, read_zone
+from panelmart.sources.tables import read_like, read_table
+from panelmart.sources.zones import read_refined, read_zone, write_zone
 from panelmart.streaming.registry import STREAMS
 from panelmart.study import LIFE_TOTAL, LOW_LIFE_EXPECTANCY, PANEL_SUFFIX, STUDY_INDICATORS, TRUSTED_YEARS, measure_name
 
-# Exit codes besides 0: the command could not do its work, or it did but some files were unreadable.
+# Exit codes besides 0: the command could not do its work; it did, but some files could not be landed;
+# or cleaning accepted no file, so that the zones after it are empty.
 FAILED = 1
 FILES_FAILED = 3
+NOTHING_ACCEPTED = 4
 
 Arguments = argparse.Namespace
 
@@ -46,12 +50,13 @@ def land(spark: SparkSession, args: Arguments) -> int:
     return 0 if landing.succeeded else FILES_FAILED
 
 
-def clean(spark: SparkSession, args: Arguments) -> None:
+def clean(spark: SparkSession, args: Arguments) -> int:
     """Replace the trusted zone from the panel files of the raw zone, and list rejected files."""
     ledger = open_ledger(spark, args.ledger).read() if args.ledger else None
     cleaning = clean_raw_zone(spark, args.raw, args.trusted, _selection(args), ledger=ledger)
     print(cleaning)
     _deliver(cleaning.rejected, args)
+    return NOTHING_ACCEPTED if cleaning.n_rejected == cleaning.n_files else 0
 
 
 def inspect_release(spark: SparkSession, args: Arguments) -> None:
@@ -61,7 +66,7 @@ def inspect_release(spark: SparkSession, args: Arguments) -> None:
 
 def slice_release(spark: SparkSession, args: Arguments) -> None:
     """Replace the trusted zone from one CSV release, whichever years it ends with."""
-    print(f"{clean_release(spark, args.csv, args.trusted, args.indicators)} records")
+    print(f"{clean_release(spark, args.csv, args.trusted, args.indicators, args.infer_types)} records")
 
 
 def refine(spark: SparkSession, args: Arguments) -> None:
@@ -73,14 +78,12 @@ def refine(spark: SparkSession, args: Arguments) -> None:
 def refresh(spark: SparkSession, args: Arguments) -> int:
     """Land, clean and refine in one go. This is the command to schedule."""
     lake = refreshing.Lake(args.lake, _selection(args))
-    outcomes = refreshing.refresh(spark, _downloads(spark, args), lake, args.until, args.skip_unchanged)
-    print(json.dumps(outcomes))
-    return 0 if outcomes["land"]["succeeded"] else FILES_FAILED
+    return _report(refreshing.refresh(spark, _downloads(spark, args), lake, args.until, args.skip_unchanged))
 
 
-def resume(spark: SparkSession, args: Arguments) -> None:
+def resume(spark: SparkSession, args: Arguments) -> int:
     """Finish a refresh that stopped."""
-    print(json.dumps(refreshing.resume(spark, refreshing.Lake(args.lake, _selection(args)))))
+    return _report(refreshing.resume(spark, refreshing.Lake(args.lake, _selection(args))))
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -89,19 +92,34 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
     _deliver(quarantine_records(files, args.folder).counts, args)
 
 
+def conform(spark: SparkSession, args: Arguments) -> None:
+    """Replace a table with the raw panel under its listed labels, and a quarantine with the rows that fit none."""
+    for target in (args.conformed, args.quarantine):
+        require_outside(spark, args.data_dir, target)
+    tables = [read_table(spark, args.data_dir, name) for name in ("raw_panel", "countries", "indicators")]
+    print(conform_panel(*tables, args.conformed, args.quarantine))
+
+
+def backfill_history(spark: SparkSession, args: Arguments) -> None:
+    """Replace a table with every figure that refreshes of a table of files published, and when it stood."""
+    require_outside(spark, args.files, args.history)
+    history = published_history(read_like(spark, args.files, "extracted_files"), args.minutes)
+    print(f"{write_zone(history, args.history)} figures")
+
+
 def merge(spark: SparkSession, args: Arguments) -> None:
-    """Upsert a table of corrections into a stored panel. Merging the same ones again changes nothing."""
+    """Upsert a table of corrections into a stored panel. Neither the order of merges nor repeats matter."""
     panel = RevisedPanel(spark, args.folder)
     if args.start_from:
         panel.initialize(read_like(spark, args.start_from, "raw_panel"))
-    panel.merge(args.batch, read_like(spark, args.revisions, "cell_revisions"))
+    panel.merge(read_like(spark, args.revisions, "cell_revisions"))
     _deliver(panel.read(), args)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on an inbox of Parquet files, from where it last stopped."""
     job = STREAMS[args.job].open(spark, args.folder, args.tables)
-    job.start(args.inbox, args.every, args.max_files).awaitTermination()
+    job.catch_up(args.inbox, args.every, args.max_files)
     _deliver(job.result(), args)
 
 
@@ -122,8 +140,9 @@ def list_measures(spark: SparkSession, args: Arguments) -> None:
 
 
 def measure(spark: SparkSession, args: Arguments) -> None:
-    """Give one measure, named in any case, for all countries."""
-    _deliver(measures.select_measure(read_refined(spark, args.refined), args.name), args)
+    """Give one measure, named in any case, for all countries: as two columns or as JSON records."""
+    answer = measures.measure_records if args.json else measures.select_measure
+    _deliver(answer(read_refined(spark, args.refined), args.name), args)
 
 
 def profile(spark: SparkSession, args: Arguments) -> None:
@@ -168,6 +187,14 @@ def _selection(args: Arguments) -> Selection:
     return Selection(args.indicators, range(args.first_year, args.first_year + len(TRUSTED_YEARS)), args.panel_suffix)
 
 
+def _report(outcomes: refreshing.Outcomes) -> int:
+    """Print the outcomes of a refresh and return its exit code."""
+    print(json.dumps(outcomes))
+    if "clean" in outcomes and outcomes["clean"]["n_rejected"] == outcomes["clean"]["n_files"]:
+        return NOTHING_ACCEPTED
+    return FILES_FAILED if "land" in outcomes and not outcomes["land"]["succeeded"] else 0
+
+
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -207,7 +234,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(clean, "raw", "trusted", parents=[layout, output])
     command.add_argument("--ledger", help="the landing's ledger, which spares a search for the files")
     add(inspect_release, "csv", parents=[output])
-    add(slice_release, "csv", "trusted", parents=[studied])
+    command = add(slice_release, "csv", "trusted", parents=[studied])
+    command.add_argument("--infer-types", action="store_true", help="store each year in the type that its cells fit")
     command = add(refine, "trusted", "refined")
     command.add_argument("--strict", action="store_true", help="fail on null countries, missing and repeated rows")
     command.add_argument("--include-last-year", action="store_true", help="average the last trusted year too")
@@ -217,8 +245,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--skip-unchanged", action="store_true", help="keep the zones if no file has changed")
     add(resume, "lake", parents=[layout])
     add(quarantine, "files", "folder", parents=[output])
+    add(conform, "data_dir", "conformed", "quarantine")
+    command = add(backfill_history, "files", "history")
+    command.add_argument("--minutes", type=int, default=20, help="the time between two refreshes")
     command = add(merge, "revisions", "folder", parents=[output])
-    command.add_argument("--batch", type=int, required=True, help="rises from run to run; one that is done is skipped")
     command.add_argument("--start-from", help="the raw panel to store first, if the folder holds none yet")
     command = add(stream, parents=[output])
     command.add_argument("job", choices=STREAMS)
@@ -232,7 +262,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--measure", default=measure_name(LIFE_TOTAL))
     command.add_argument("--threshold", type=float, default=LOW_LIFE_EXPECTANCY)
     add(list_measures, "refined")
-    add(measure, "refined", "name", parents=[output])
+    command = add(measure, "refined", "name", parents=[output])
+    command.add_argument("--json", action="store_true", help="give the records that the data service returns")
     add(profile, "zone", parents=[output])
     add(chart, "refined", parents=[output])
     command = add(export_csv, "zone", "target")

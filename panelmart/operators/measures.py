@@ -65,6 +65,11 @@ def json_records(matrix: DataFrame) -> DataFrame:
     return matrix.select(F.inline(typed))
 
 
+def measure_records(matrix: DataFrame, typed: str | None) -> DataFrame:
+    """The data service's answer: the JSON records of the one measure that a caller named."""
+    return json_records(select_measure(matrix, typed))
+
+
 def parse_json_records(records: DataFrame) -> DataFrame:
     """JSON records together with the country and the value that they hold."""
     members = F.col("members")

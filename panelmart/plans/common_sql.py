@@ -32,6 +32,15 @@ def folded(text: str) -> str:
     return f"lower(regexp_replace({text}, '^{space}|{space}$', '', 'g'))"
 
 
+def meant_code(dimension: str, register: str) -> str:
+    """The listed code that a row of `raw_panel` means, by its own code or else by its name."""
+    listed, own = (folded(f"nfc_normalize({table}.{dimension}_name)") for table in ("listed", "raw_panel"))
+    code = f"{dimension}_code"
+    return f"""coalesce(
+        (SELECT {code} FROM {register} listed WHERE listed.{code} = raw_panel.{code}),
+        (SELECT min({code}) FROM {register} listed WHERE {listed} = nullif({own}, '') HAVING count(*) = 1))"""
+
+
 IS_STUDIED = f"indicator_name IN ({names(STUDY.values())})"
 MEASURE_NAMES = names(map(measure_name, STUDY.values()))
 ZERO_FILLED_MEAN = f"coalesce({mean_of(DECADE)}, 0::FLOAT)"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmart.jobs.quarantine import quarantine_records
 from panelmart.operators import deliveries, panel_files
+from panelmart.operators.published_history import published_history
 from panelmart.plans import common_sql as sql
 from panelmart.scratch import scratch_folder
 from panelmart.sources.tables import read_table
@@ -218,3 +219,32 @@ SELECT rel_path, country_name, indicator_name, obs_year,
        old_value, new_value
 FROM sides WHERE old_value IS DISTINCT FROM new_value
 """
+
+
+def backfill_refined_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each 20-minute refresh published and the next overwrote, as figures with validity intervals."""
+    history = published_history(read_table(spark, data_dir, "extracted_files"))
+    return replace_table(history, scratch_folder(spark, "history"))
+
+
+BACKFILL_REFINED_HISTORY_SQL = f"""
+WITH {sql.cleaned(sql.ALL_PANEL_FILES)},
+spans AS (
+    SELECT file_id,
+           time_bucket(INTERVAL 20 MINUTES, fetched_at - INTERVAL 1 MICROSECOND) + INTERVAL 20 MINUTES AS start,
+           lead(start) OVER (PARTITION BY rel_path ORDER BY fetched_at, file_id) AS stop
+    FROM files WHERE file_text NOTNULL),
+refreshes AS (SELECT start AS moment, lead(start) OVER (ORDER BY start) AS next_moment FROM spans GROUP BY start),
+published AS (
+    SELECT country_name, indicator_name, moment, next_moment, max({sql.ZERO_FILLED_MEAN}) AS avg_value
+    FROM trusted JOIN spans USING (file_id) JOIN refreshes ON start <= moment AND (stop ISNULL OR moment < stop)
+    WHERE country_name NOTNULL GROUP BY 1, 2, 3, 4),
+marked AS (
+    SELECT *, coalesce(lag(next_moment) OVER pair = moment AND lag(avg_value) OVER pair = avg_value, false) AS goes_on
+    FROM published WINDOW pair AS (PARTITION BY country_name, indicator_name ORDER BY moment))
+SELECT country_name AS country, indicator_name, min(moment) AS valid_from,
+       last(next_moment ORDER BY moment) AS valid_to, avg_value
+FROM (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY country_name, indicator_name ORDER BY moment) AS run
+      FROM marked)
+GROUP BY country_name, indicator_name, run, avg_value
+"""

@@ -2,13 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelmart.jobs.conforming import conform_panel
 from panelmart.operators import quality, series
 from panelmart.operators.aliases import alias_groups
 from panelmart.operators.cells import keep_indicators, to_series
 from panelmart.operators.refining import slice_panel
 from panelmart.plans import common_sql as sql
+from panelmart.scratch import scratch_folder
 from panelmart.sources.tables import read_panel, read_table
-from panelmart.study import DECADE, INFANT_DEATHS, LIFE_TOTAL, POPULATION, STUDY, STUDY_INDICATORS, TRUSTED_YEARS
+from panelmart.sources.zones import read_zone
+from panelmart.study import (
+    DECADE,
+    INFANT_DEATHS,
+    LIFE_TOTAL,
+    PANEL_YEARS,
+    POPULATION,
+    STUDY,
+    STUDY_INDICATORS,
+    TRUSTED_YEARS,
+)
 
 
 def panel_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,3 +196,24 @@ SELECT country_name, first(name ORDER BY sizes.n_rows DESC, name) AS main_name,
        count(DISTINCT name) AS n_names, count(DISTINCT code) AS n_codes
 FROM reach JOIN sizes USING (name) JOIN uses USING (name) GROUP BY 1
 """
+
+
+def conform_panel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair misspelt, missing and unknown labels from the register and the catalogue, and return the stored panel."""
+    folder = scratch_folder(spark, "conformed")
+    registers = [read_table(spark, data_dir, name) for name in ("countries", "indicators")]
+    conform_panel(read_panel(spark, data_dir), *registers, f"{folder}/panel", f"{folder}/quarantine")
+    return read_zone(spark, f"{folder}/panel")
+
+
+CONFORM_PANEL_LABELS_SQL = f"""
+SELECT c.country_code, i.indicator_code, c.country_name, i.indicator_name,
+       {sql.each_year('max(y{y}) AS y{y}', PANEL_YEARS)}, count(*) AS n_rows,
+       count(*) FILTER ([p.country_code, p.indicator_code, p.country_name, p.indicator_name]
+           IS DISTINCT FROM [c.country_code, i.indicator_code, c.country_name, i.indicator_name]) AS n_repaired
+FROM (SELECT *, {sql.meant_code('country', 'countries')} AS meant_country,
+             {sql.meant_code('indicator', 'indicators')} AS meant_indicator
+      FROM raw_panel) p
+JOIN countries c ON c.country_code = meant_country JOIN indicators i ON i.indicator_code = meant_indicator
+GROUP BY 1, 2, 3, 4
+"""

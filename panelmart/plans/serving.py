@@ -95,6 +95,14 @@ def measure_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.parse_json_records(read_json_records(spark, folder))
 
 
+def measure_json_response(
+    spark: SparkSession, data_dir: str, name: str = " avg LIFE expectancy at birth, total (years) "
+) -> DataFrame:
+    """The data service's answer from end to end: one measure, found by its typed name, as JSON records."""
+    records = measures.parse_json_records(measures.measure_records(_refined(spark, data_dir), name))
+    return records.select("country", "requested_data_column", "avg_value", "json_record")
+
+
 def resolve_measure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged requests for a measure in bulk: the measure found, or the service's error."""
     matrix = _refined(spark, data_dir)

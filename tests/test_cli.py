@@ -4,10 +4,10 @@ import json
 
 import pytest
 
-from panelmart.cli import FAILED, FILES_FAILED, main
+from panelmart.cli import FAILED, FILES_FAILED, NOTHING_ACCEPTED, main
 from panelmart.plans.registry import QUERIES
 from panelmart.study import LIFE_TOTAL, STUDY_INDICATORS, measure_name
-from tests.support import file_row, panel_row, panel_text, revision_row, rows_of, write_tables
+from tests.support import LABELS, csv_text, file_row, panel_row, panel_text, revision_row, rows_of, write_tables
 
 
 @pytest.fixture
@@ -39,6 +39,9 @@ def test_from_a_download_to_the_reports(spark, run, download, tmp_path):
     listed = json.loads(run("list-measures", refined))
     assert listed == {"available_data_columns": list(map(measure_name, STUDY_INDICATORS))}
     assert "80.0" in run("measure", refined, measure_name(LIFE_TOTAL).upper())
+    assert f'{{"Country":"Aland","{measure_name(LIFE_TOTAL)}":60.0}}' in run(
+        "measure", refined, measure_name(LIFE_TOTAL).lower(), "--json"
+    )
     assert "MeasureNotFound" in run("measure", refined, "height", exit_code=FAILED)
     assert "n_rows=2" in run("profile", refined)
     assert "draw_line" in run("chart", refined)
@@ -55,7 +58,7 @@ def test_stage_by_stage(run, download, tmp_path):
     raw, ledger, trusted = tmp_path / "raw", tmp_path / "ledger", tmp_path / "trusted"
     assert "ZoneMissing" in run("refine", trusted, tmp_path / "refined", exit_code=FAILED)
     run("land", download, raw, ledger)
-    assert "other_years" in run("clean", raw, trusted, *LAYOUT[:2], "--ledger", ledger)
+    assert "other_years" in run("clean", raw, trusted, *LAYOUT[:2], "--ledger", ledger, exit_code=NOTHING_ACCEPTED)
     assert "|1990|4|int|numeric|2|" in run("inspect-release", raw / "release.csv").replace(" ", "")
     assert run("slice-release", raw / "release.csv", trusted) == "2 records\n"
     assert run("refine", trusted, tmp_path / "refined", "--strict") == "2 countries\n"
@@ -68,6 +71,28 @@ def test_unreadable_files_show_in_the_exit_code(run, tmp_path):
     assert "failures=1" in printed
 
 
+def test_a_refresh_that_rejects_every_file_tells_the_scheduler(run, download, tmp_path):
+    outcomes = json.loads(run("refresh", download, tmp_path / "lake", *LAYOUT[:2], exit_code=NOTHING_ACCEPTED))
+    assert outcomes["clean"]["n_rejected"] == 1
+
+
+def test_a_release_keeps_its_inferred_types_on_request(spark, run, tmp_path):
+    years = [7, 0.5, "", "1.2345678E7", "n/a", *[1] * 7]
+    (tmp_path / "release.csv").write_text(csv_text([[*LABELS, *range(2000, 2012)], ["007", 1, LIFE_TOTAL, 2, *years]]))
+    run("slice-release", tmp_path / "release.csv", tmp_path / "trusted", "--infer-types")
+    trusted = spark.read.parquet(str(tmp_path / "trusted"))
+    assert trusted.columns == ["Country Name", "Indicator Name", *map(str, range(2000, 2011))]
+    assert [kind for _, kind in trusted.dtypes[2:7]] == ["int", "double", "string", "double", "string"]
+    assert rows_of(trusted) == [("007", LIFE_TOTAL, 7, 0.5, None, 12345678.0, "n/a", *[1] * 6)]
+
+
+def test_conforming_and_backfilling_write_their_tables(run, tmp_path):
+    files = [file_row(1, "a/panel.csv", panel_text(("a", LIFE_TOTAL, 1)))]
+    data_dir = write_tables(tmp_path / "data", raw_panel=[panel_row("a", "x", [])], extracted_files=files)
+    assert "n_series=0, n_quarantined=1" in run("conform", data_dir, tmp_path / "panel", tmp_path / "quarantine")
+    assert run("backfill-history", f"{data_dir}/extracted_files.parquet", tmp_path / "history") == "1 figures\n"
+
+
 def test_corrections_are_merged_and_streamed(spark, run, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
@@ -76,7 +101,7 @@ def test_corrections_are_merged_and_streamed(spark, run, tmp_path):
         cell_revisions=[revision_row(7, ("a", "LIFE", 2013), 69.0, published=0)],
     )
     revisions, panel = f"{data_dir}/cell_revisions.parquet", f"{data_dir}/raw_panel.parquet"
-    run("merge", revisions, tmp_path / "revised", "--batch", 0, "--start-from", panel, "--output", tmp_path / "merged")
+    run("merge", revisions, tmp_path / "revised", "--start-from", panel, "--output", tmp_path / "merged")
     assert rows_of(spark.read.parquet(str(tmp_path / "merged")).select("y2013", "n_revised")) == [(69.0, 1)]
 
     spark.read.parquet(revisions).write.parquet(str(tmp_path / "inbox"))
