@@ -51,7 +51,8 @@ def damped_mixture(
     """Weights, by characters, that keep large sources from dominating and need no document twice.
 
     A source of at most the average size is used whole. One of r times the average gets r ** exponent
-    times the average. Shares are rounded to about one part in `resolution`.
+    times the average. Shares are rounded to about one part in `resolution`. Sources are taken to be few
+    enough to list, as the weights do: one total per source leaves the executors.
     """
     sizes = dict(docs.groupBy(F.col("source").cast("string")).agg(F.sum(_at_least_one(text_length()))).collect())
     average = sum(sizes.values()) / max(len(sizes), 1)

@@ -21,7 +21,7 @@ from panelmart.llm.text_dedup import TextMatching, near_duplicate_groups
 from panelmart.llm.tokenizer import Tokenizer
 from panelmart.llm.url_filter import hosts_naming, judge_urls
 from panelmart.llm.warc import read_archives, resolve_revisits, write_archives
-from panelmart.scratch import workspace
+from panelmart.scratch import scratch_folder
 
 # The crawl's policy: verdict, host and path prefix.
 URL_RULES = [
@@ -92,9 +92,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record as it is read back from deduplicated web archives."""
-    with workspace(spark, "archives") as folder:
-        write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-        records = resolve_revisits(read_archives(spark, folder, with_payloads=False))
+    folder = scratch_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(read_archives(spark, folder, with_payloads=False))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
