@@ -1,9 +1,10 @@
 """One bit per dimension of a randomly rotated vector, with a factor that makes inner products unbiased.
 
 A unit vector u is rotated, and its code c is the nearest corner of the unit-length hypercube. With the
-stored factor f = c.u, the quotient c.q / f estimates u.q without bias for any unit vector q. Its error
-is sqrt(1 - (u.q)^2) * sqrt(1 - f^2) / f times a coordinate of a random direction in one dimension
-less (Gao and Long, "RaBitQ", 2024).
+stored factor f = c.u, the vector c / f, rotated back, is u plus noise at right angles to u. Over random
+rotations that noise has the mean 0, and in any such direction the variance (1 / f^2 - 1) / (bits - 1)
+(Gao and Long, "RaBitQ", 2024). Two vectors that are coded under independent rotations therefore give
+an unbiased estimate of their inner product, with a known spread, from their codes alone.
 """
 
 import math
@@ -26,10 +27,10 @@ class BinaryCoder:
     rotation: np.ndarray
 
     @classmethod
-    def random(cls, width: int, min_bits: int, seed: int) -> "BinaryCoder":
-        """A coder for vectors of `width` components. Padding them to more bits tightens the bounds."""
+    def random(cls, width: int, min_bits: int, rng: np.random.Generator) -> "BinaryCoder":
+        """A coder for vectors of `width` components. Padding them to more bits lessens the noise."""
         n_bits = 64 * math.ceil(max(width, min_bits) / 64)
-        basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((n_bits, width)))
+        basis, triangle = np.linalg.qr(rng.standard_normal((n_bits, width)))
         return cls((basis * np.sign(np.diag(triangle))).T.astype(np.float32))
 
     @property
@@ -37,20 +38,21 @@ class BinaryCoder:
         """The length of a code."""
         return self.rotation.shape[1]
 
-    def rotate(self, units: np.ndarray) -> np.ndarray:
-        """Unit vectors in the space of the codes."""
-        return units.astype(np.float32) @ self.rotation
-
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each unit vector's code as a row of 64-bit words, and its correction factor."""
-        rotated = self.rotate(units)
+        rotated = units.astype(np.float32) @ self.rotation
         return np.packbits(rotated > 0, axis=1).view(np.int64), np.abs(rotated).sum(axis=1) / math.sqrt(self.n_bits)
 
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
-        """The estimated inner product of each coded vector (rows) with each rotated one (columns)."""
+    def decode(self, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The unbiased estimate of each coded vector."""
         bits = np.unpackbits(codes.view(np.uint8), axis=1).astype(np.float32)
-        return ((2 * bits - 1) / (factors[:, None] * math.sqrt(self.n_bits))) @ rotated.T
+        return (2 * bits - 1) @ self.rotation.T / (factors[:, None] * math.sqrt(self.n_bits))
+
+    def noise(self, factors: np.ndarray) -> np.ndarray:
+        """The variance of each decoded vector in any one direction at right angles to the true one."""
+        return np.maximum(factors**-2 - 1, 0) / (self.n_bits - 1)
+
 
-    def error_bound(self, factors: np.ndarray, cosine: float, deviations: float) -> np.ndarray:
-        """So many standard deviations of each coded vector's estimates, where the true value is `cosine`."""
-        return deviations * np.sqrt((1 - cosine**2) * np.maximum(factors**-2 - 1, 0) / (self.n_bits - 1))
+def estimate_deviation(noise_a: np.ndarray, noise_b: np.ndarray, width: int, cosine: float) -> np.ndarray:
+    """The standard deviation of the inner product of two independently decoded vectors whose true one is `cosine`."""
+    return np.sqrt((1 - cosine**2) * (noise_a + noise_b) + max(width - 2 + cosine**2, 0) * noise_a * noise_b)

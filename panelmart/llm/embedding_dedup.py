@@ -1,12 +1,13 @@
 """Groups of near-duplicate embeddings, from binary codes that decide which cosines are computed exactly.
 
 1. Equal vectors are represented by one of them, with a count.
-2. Each representative gets a binary code with its correction factor, and in each of several tables a
-   bucket from the signs of random projections. The bits per table grow with the number of vectors to
-   keep buckets small, and the tables with the bits to keep the recall.
-3. Within buckets, tiles estimate inner products from the codes. Only pairs whose confidence bound
-   reaches the threshold are recomputed in double precision, in the first table where they meet.
-4. Tasks emit counts of links and spanning stars, never pairs.
+2. Each representative gets two binary codes with their correction factors, one for either side of a
+   comparison, and in each of several tables a bucket from the signs of random projections. The bits per
+   table grow with the number of vectors to keep buckets small, and the tables with the bits to keep the recall.
+3. Only the codes travel to the buckets, where tiles estimate inner products from them. A pair is
+   undecided if its confidence bound reaches the threshold, and is taken up in the first table where it meets.
+4. The few rows with an undecided pair fetch their vectors, and those pairs are recomputed in double
+   precision. Tasks emit counts of links and spanning stars, never pairs.
 
 Vectors within half the threshold's angle of one point are all linked, by the triangle inequality. The
 centres of very large groups are found in a sample, and such a clique is counted without comparing it.
@@ -21,14 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.llm.arrays import as_matrix, matrix_column
-from panelmart.llm.binary_codes import BinaryCoder, unit_vectors
+from panelmart.llm.arrays import as_matrix, matrix_column, offsets_of
+from panelmart.llm.binary_codes import BinaryCoder, estimate_deviation, unit_vectors
 from panelmart.llm.documents import hash_sample, one_row_per_id
 from panelmart.llm.graph import component_roots, least_reachable
-from panelmart.llm.tiles import map_tiles, tile_sides
+from panelmart.llm.tiles import into_tiles, map_tiles, tile_sides
 from panelmart.operators.joins import broadcast_if_small, join_lookup
 from panelmart.scratch import save_result, save_step, save_step_with, workspace
 
+# The coder for each side of a comparison, by the name of the column with its codes.
+Coders = dict[str, BinaryCoder]
+
+_SIDES = ("left_code", "right_code")
 _CLIQUE_SAMPLE_ROWS = 4
 _COMPONENTS_AT_ONCE = 1 << 20
 _FLOAT_ROUNDING, _DOUBLE_ROUNDING = 1e-5, 1e-12
@@ -80,10 +85,11 @@ def embedding_groups(embeddings: DataFrame, matching: VectorMatching = VectorMat
     with workspace(embeddings.sparkSession, "embedding-dedup") as steps:
         distinct = vectors.dropna().groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         distinct, measured = save_step_with(distinct, steps, n=F.count("*"), width=F.max(F.size("vector")))
-        coder = BinaryCoder.random(measured["width"] or 1, matching.code_bits, matching.seed)
-        index = _with_clans(save_step(_indexed(distinct, measured["n"], coder, matching), steps))
+        width, rng = measured["width"] or 1, np.random.default_rng(matching.seed)
+        coders = {side: BinaryCoder.random(width, matching.code_bits, rng) for side in _SIDES}
+        index = _with_clans(save_step(_indexed(distinct, measured["n"], width, coders, matching), steps))
 
-        found = save_step(_links_in_buckets(index, coder, matching), steps)
+        found = save_step(_links_in_buckets(index, width, coders, matching), steps)
         links = found.selectExpr("id AS node", "root").union(index.select("id", "clan")).where("node != root")
         roots = component_roots(links, steps).toDF("id", "root")
         strangers = found.groupBy("id").agg(F.sum("n_links").alias("n_strangers"))
@@ -109,9 +115,8 @@ def clique_centres(units: np.ndarray, threshold: float) -> np.ndarray:
     return unit_vectors(centres)
 
 
-def _indexed(distinct: DataFrame, n_vectors: int, coder: BinaryCoder, matching: VectorMatching) -> DataFrame:
-    """Add each vector's `code`, `factor`, bucket `keys` and the number of its `clique`, which is 0 for none."""
-    width = len(coder.rotation)
+def _indexed(distinct: DataFrame, n_vectors: int, width: int, coders: Coders, matching: VectorMatching) -> DataFrame:
+    """Add each vector's two codes, its bucket `keys` and the number of its `clique`, which is 0 for none."""
     n_tables, n_bits = matching.table_shape(n_vectors)
     planes = np.random.default_rng([matching.seed, 1]).standard_normal((n_tables, width, n_bits))
     sample = hash_sample(distinct, F.col("id"), n_vectors, matching.sample_rows).toArrow()
@@ -121,14 +126,16 @@ def _indexed(distinct: DataFrame, n_vectors: int, coder: BinaryCoder, matching:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unit_vectors(as_matrix(batch["vector"], width))
-            codes, factors = coder.encode(units)
+            columns = {name: batch[name] for name in batch.column_names}
+            for side, coder in coders.items():
+                bits, factors = coder.encode(units)
+                columns[side] = pa.StructArray.from_arrays([matrix_column(bits), factors], ["bits", "factor"])
             keys = np.column_stack([(units @ table > 0) @ (1 << np.arange(n_bits)) for table in planes])
             cliques = np.column_stack([np.full(len(units), half_angle_cosine), units @ centres.T]).argmax(axis=1)
-            added = {"code": matrix_column(codes), "factor": factors, "keys": matrix_column(keys), "clique": cliques}
-            yield pa.record_batch({name: batch[name] for name in batch.column_names} | added)
+            yield pa.record_batch(columns | {"keys": matrix_column(keys.astype(np.int32)), "clique": cliques})
 
-    schema = f"{distinct.schema.toDDL()}, code array<long>, factor float, keys array<long>, clique long"
-    return distinct.mapInArrow(index, schema)
+    codes = ", ".join(f"{side} struct<bits: array<long>, factor: float>" for side in coders)
+    return distinct.mapInArrow(index, f"{distinct.schema.toDDL()}, {codes}, keys array<int>, clique long")
 
 
 def _with_clans(index: DataFrame) -> DataFrame:
@@ -139,46 +146,56 @@ def _with_clans(index: DataFrame) -> DataFrame:
     return clans.drop("clique", "first", "n")
 
 
-def _links_in_buckets(index: DataFrame, coder: BinaryCoder, matching: VectorMatching) -> DataFrame:
+def _links_in_buckets(index: DataFrame, width: int, coders: Coders, matching: VectorMatching) -> DataFrame:
     """Parts of each vector's `n_links` to other clans, each with a `root` that the vector reaches."""
-    members = index.select("*", F.posexplode("keys").alias("table", "key"))
-    members = members.withColumn("bucket", F.xxhash64("table", "key")).drop("key", "clan_size")
 
-    def compare(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def screen(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        needed = np.zeros(len(tiles), bool)
+        for pairs in _undecided_pairs(tiles, width, coders, matching):
+            needed[pairs] = True
+        yield tiles.filter(needed)
+
+    def recompute(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, copies = tiles["id"].to_numpy(), tiles["copies"].to_numpy()
-        for left, right in tile_sides(tiles):
-            a, b = _linked_rows(tiles[left], tiles[right], left == right, coder, matching)
-            if len(a):
-                a, b = a + left.start, b + right.start
-                rows, roots = least_reachable(a, b)
-                n_links = np.bincount(np.concatenate([a, b]), copies[np.concatenate([b, a])]).astype(np.int64)
-                yield pa.record_batch({"id": ids[rows], "n_links": n_links[rows], "root": ids[roots]})
-
-    return map_tiles(members, compare, "id long, n_links long, root long", matching.chunk_rows)
-
-
-def _linked_rows(
-    left: pa.RecordBatch, right: pa.RecordBatch, same: bool, coder: BinaryCoder, matching: VectorMatching
-) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of rows between the two sides of a tile, for which this tile is the first meeting."""
-    width = len(coder.rotation)
-    codes, factors = as_matrix(left["code"], coder.n_bits // 64), left["factor"].to_numpy()
-    right_units = unit_vectors(as_matrix(right["vector"], width))
-    least = matching.threshold - coder.error_bound(factors, matching.threshold, matching.deviations) - _FLOAT_ROUNDING
-    undecided = coder.estimate(codes, factors, coder.rotate(right_units)) >= least[:, None]
-    undecided &= left["clan"].to_numpy()[:, None] != right["clan"].to_numpy()
-    if same:
-        undecided &= left["id"].to_numpy()[:, None] < right["id"].to_numpy()
-    a, b = np.nonzero(undecided)
-    if not len(a):
-        return a, b
-
-    left_keys, right_keys = (as_matrix(side["keys"], len(side["keys"][0])) for side in (left, right))
-    for earlier in range(left["table"][0].as_py()):
-        apart = left_keys[a, earlier] != right_keys[b, earlier]
-        a, b = a[apart], b[apart]
-
-    left_units = unit_vectors(as_matrix(left["vector"], width))
-    parts = np.array_split(np.arange(len(a)), len(a) * width // _COMPONENTS_AT_ONCE + 1)
-    cosines = np.concatenate([np.einsum("ij,ij->i", left_units[a[part]], right_units[b[part]]) for part in parts])
-    return a[cosines >= matching.threshold], b[cosines >= matching.threshold]
+        units = unit_vectors(as_matrix(tiles["vector"], width))
+        for pairs in _undecided_pairs(tiles, width, coders, matching):
+            parts = np.array_split(pairs, pairs.size * width // _COMPONENTS_AT_ONCE + 1, axis=1)
+            cosines = np.concatenate([np.einsum("ij,ij->i", *units[part]) for part in parts])
+            links = pairs[:, cosines >= matching.threshold]
+            rows, roots = least_reachable(*links)
+            n_links = np.bincount(links.ravel(), copies[links[::-1].ravel()]).astype(np.int64)
+            yield pa.record_batch({"id": ids[rows], "n_links": n_links[rows], "root": ids[roots]})
+
+    members = index.select("*", F.posexplode("keys").alias("table", "key")).selectExpr(
+        "xxhash64(table, key) AS bucket", "id", "clan", *_SIDES, "slice(keys, 1, table) AS earlier_keys"
+    )
+    tiled = into_tiles(members, matching.chunk_rows)
+    undecided = map_tiles(tiled, screen, tiled.schema).join(index.select("id", "copies", "vector").hint("merge"), "id")
+    return map_tiles(undecided, recompute, "id long, n_links long, root long")
+
+
+def _undecided_pairs(
+    tiles: pa.RecordBatch, width: int, coders: Coders, matching: VectorMatching
+) -> Iterator[np.ndarray]:
+    """Tile by tile, as two rows: the pairs that meet there first, and that the codes cannot rule out."""
+
+    def decoded(side: str) -> tuple[np.ndarray, np.ndarray]:
+        coder, (bits, factors) = coders[side], tiles[side].flatten()
+        return coder.decode(as_matrix(bits, coder.n_bits // 64), factors.to_numpy()), coder.noise(factors.to_numpy())
+
+    (lefts, left_noise), (rights, right_noise) = map(decoded, _SIDES)
+    ids, clans = tiles["id"].to_numpy(), tiles["clan"].to_numpy()
+    earlier = tiles["earlier_keys"]
+    keys, n_earlier = earlier.flatten().to_numpy(), earlier.value_lengths().to_numpy()
+    first_key = offsets_of(n_earlier)
+
+    for left, right in tile_sides(tiles):
+        deviation = estimate_deviation(left_noise[left, None], right_noise[right], width, matching.threshold)
+        upper_bounds = lefts[left] @ rights[right].T + matching.deviations * deviation
+        a, b = np.nonzero(upper_bounds >= matching.threshold - _FLOAT_ROUNDING)
+        a, b = a + left.start, b + right.start
+        pairs = np.array([a, b])[:, (clans[a] != clans[b]) & ((ids[a] < ids[b]) | (left != right))]
+        for table in range(n_earlier[left.start]):
+            pairs = pairs[:, np.not_equal(*keys[first_key[pairs] + table])]
+        if pairs.size:
+            yield pairs

@@ -26,7 +26,7 @@ from panelmart.llm.documents import filter_by_id, one_row_per_id, text_column
 from panelmart.llm.graph import LINK_SCHEMA, as_stars, component_roots
 from panelmart.llm.minhash import MinHasher
 from panelmart.llm.shingles import hashed_shingles, numbered_shingles
-from panelmart.llm.tiles import facing_pairs, map_tiles
+from panelmart.llm.tiles import facing_pairs, into_tiles, map_tiles
 from panelmart.operators.joins import broadcast_if_small, join_lookup
 from panelmart.scratch import save_result, save_step, workspace
 from panelmart.session import task_count
@@ -168,7 +168,7 @@ def _tile_requests(crowd: DataFrame, roots: DataFrame, matching: TextMatching) -
         if n_found:
             yield rows.requests(found)
 
-    return map_tiles(members, screen, _REQUEST_SCHEMA, matching.chunk_rows)
+    return map_tiles(into_tiles(members, matching.chunk_rows), screen, _REQUEST_SCHEMA)
 
 
 class _Sketches:

@@ -12,19 +12,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelmart.llm.arrays import bounded_slices, owners, ranges, run_offsets, whole_groups
 from panelmart.operators.joins import join_lookup
 from panelmart.session import task_count
 
 
-def map_tiles(
-    members: DataFrame, compare: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str, chunk_rows: int
-) -> DataFrame:
-    """Apply `compare` to batches of whole tiles. Members have a `bucket`, an `id`, a `clan` and anything else.
+def into_tiles(members: DataFrame, chunk_rows: int) -> DataFrame:
+    """A row per member and `tile`, with its `side`. Members have a `bucket`, an `id`, a `clan` and anything else.
 
-    Any two members of a bucket that differ in clan face each other in exactly one `tile`. Its rows are
-    sorted by `side`: those at -1 face those at 1, or all are at 0 and face each other.
+    Any two members of a bucket that differ in clan face each other in exactly one tile. Its rows at
+    side -1 face those at 1, or all are at 0 and face each other.
     """
     clans = members.groupBy("bucket", "clan").agg(F.count("*").alias("n"))
     buckets = clans.groupBy("bucket").agg(F.max(F.struct("n", "clan")).alias("core"), F.sum("n").alias("n"))
@@ -35,7 +34,7 @@ def map_tiles(
         f"ceil((n - core.n) / {chunk_rows}) AS n_outer",
     )
     chunk = "if(clan = core_clan, n_outer + pmod(xxhash64(id), n_core), pmod(xxhash64(id), n_outer))"
-    tiled = (
+    return (
         join_lookup(members, layout, ["bucket"], ["id"])
         .withColumn("chunk", F.expr(chunk))
         .withColumn("other", F.expr("explode(sequence(0, n_outer + if(chunk < n_outer, n_core, 0) - 1))"))
@@ -43,11 +42,17 @@ def map_tiles(
         .select(*members.columns, "tile", F.expr("tinyint(sign(chunk - other))").alias("side"))
     )
 
+
+def map_tiles(
+    tiled: DataFrame, compare: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Apply `compare` to batches of whole tiles, each sorted by side."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile"):
             yield from compare(tiles)
 
-    dealt = tiled.repartition(task_count(members.sparkSession), "tile")
+    dealt = tiled.repartition(task_count(tiled.sparkSession), "tile")
     return dealt.sortWithinPartitions("tile", "bucket", "side").mapInArrow(run, schema)
 
 

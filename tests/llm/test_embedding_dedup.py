@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from panelmart.llm.binary_codes import BinaryCoder, unit_vectors
+from panelmart.llm.binary_codes import BinaryCoder, estimate_deviation, unit_vectors
 from panelmart.llm.embedding_dedup import VectorMatching, clique_centres, embedding_groups
 from panelmart.operators.joins import BROADCAST_LIMIT_SETTING
 from panelmart.session import settings
@@ -26,11 +26,15 @@ def turned(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.nda
 
 @pytest.mark.parametrize("cosine", [0.0, 0.6, 0.95])
 def test_estimates_are_unbiased_with_the_stated_spread(cosine):
-    rng, coder = np.random.default_rng(0), BinaryCoder.random(48, 128, seed=1)
+    rng = np.random.default_rng(0)
     units = unit_vectors(rng.standard_normal((2000, 48)))
-    codes, factors = coder.encode(units)
-    errors = np.diag(coder.estimate(codes, factors, coder.rotate(turned(units, cosine, rng)))) - cosine
-    scores = errors / coder.error_bound(factors, cosine, deviations=1)
+    estimates, noises = [], []
+    for side in (units, turned(units, cosine, rng)):
+        coder = BinaryCoder.random(48, 128, rng)
+        codes, factors = coder.encode(side)
+        estimates.append(coder.decode(codes, factors))
+        noises.append(coder.noise(factors))
+    scores = (np.einsum("ij,ij->i", *estimates) - cosine) / estimate_deviation(*noises, 48, cosine)
     assert abs(scores.mean()) < 0.08 and scores.std() == pytest.approx(1, abs=0.08) and np.abs(scores).max() < 5
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelmart.llm.arrays import whole_groups
 from panelmart.llm.documents import with_offsets
 from panelmart.llm.graph import component_roots, least_reachable
-from panelmart.llm.tiles import facing_pairs, map_tiles, tile_sides
+from panelmart.llm.tiles import facing_pairs, into_tiles, map_tiles, tile_sides
 from tests.llm.support import least_of_components
 
 
@@ -58,7 +58,8 @@ def test_strangers_meet_once_in_small_tiles_and_a_huge_clan_never_meets_itself(s
         for a, b in facing_pairs(tiles, 64):
             yield pa.record_batch({"a": tiles["id"].take(a), "b": tiles["id"].take(b)})
 
-    rows = map_tiles(spark.createDataFrame(members, "bucket long, id long, clan long"), compare, "a long, b long", 8)
+    tiled = into_tiles(spark.createDataFrame(members, "bucket long, id long, clan long"), chunk_rows=8)
+    rows = map_tiles(tiled, compare, "a long, b long")
     met, sizes = Counter(), []
     for a, b in rows.collect():
         if a < 0:
