@@ -1,9 +1,12 @@
 """Each operator applied to its whole table in a data folder, with the parameters for production.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
-`embeddings` (vec_id, embedding) and `pages` (page_id, url, html).
+`embeddings` (vec_id, embedding) and `pages` (page_id, url, html). Where DuckDB's SQL can state a
+result by brute force, the statement follows the query, and the tests compare the two.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from panelmart.llm.pivot_search import quantized, top_inner_products
 from panelmart.llm.quality.classifier import classify_quality, trusted_documents
 from panelmart.llm.text_dedup import TextMatching, near_duplicate_groups
 from panelmart.llm.tokenizer import Tokenizer
-from panelmart.llm.url_filter import hosts_naming, judge_urls
+from panelmart.llm.url_filter import UNWANTED_HOST_WORDS, hosts_naming, judge_urls
 from panelmart.llm.warc import read_archives, resolve_revisits, write_archives
 from panelmart.scratch import scratch_folder
 
@@ -53,6 +56,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 85% of five-word shingles in common."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), TextMatching(MinHasher(0.85)))
@@ -65,6 +80,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules, hosts_naming(pages))
 
 
+URL_VERDICTS_SQL = f"""
+WITH parts AS (
+    SELECT page_id, row_number() OVER () AS row_no, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}')
+               AS host
+    FROM pages)
+SELECT page_id, host, path, rule_host || rule_path AS rule,
+       coalesce(ruling, if(names_trade, 'block', 'allow')) AS verdict,
+       if(ruling ISNULL AND names_trade, host, NULL) AS listed_host
+FROM (SELECT *, list_has_any(regexp_split_to_array(host, '[^a-z]+'), {list(UNWANTED_HOST_WORDS)}) AS names_trade
+      FROM parts)
+LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) AS rules (ruling, rule_host, rule_path)
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1
+"""
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled as good, and whether it passes."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -7,6 +7,7 @@ candidates of all pages are the universe of a Bloom filter cascade, which tells
 
 import math
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame, cascade
 
 
 def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def _entries(rules: DataFrame, blocklist: DataFrame) -> DataFrame:

@@ -3,28 +3,29 @@
 import hashlib
 import re
 
+import duckdb
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from panelmart.llm import queries
+from panelmart.llm.__main__ import main
 from panelmart.llm.pii.patterns import base_spans
 from panelmart.llm.tokenizer import Tokenizer
 from tests.llm.support import documents, table
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_text_dedup import all_pairs
-from tests.support import read_pandas, rows_of
+from tests.support import assert_same_rows, read_pandas, rows_of
 
 # The columns with which each query's result starts.
 RESULTS = {
-    queries.nearest_vectors: "query_id bigint, rank int, vec_id bigint, score bigint",
-    queries.url_verdicts: "page_id bigint, host string, path string, rule string, verdict string",
     queries.near_duplicate_vectors: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
     queries.source_schedule: "doc_id bigint, source string, epoch int, start bigint, end bigint",
     queries.archived_pages: "page_id bigint, payload_bytes bigint, payload_digest string, record_type string",
     queries.length_bucket_batches: "doc_id bigint, token_start bigint, n_tokens int, bucket int",
 }
-TABLE_OF_ID = {"doc_id": "documents", "page_id": "pages", "vec_id": "embeddings", "query_id": "embeddings"}
+TABLE_OF_ID = {"doc_id": "documents", "page_id": "pages", "vec_id": "embeddings"}
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,16 @@ def test_results_cover_their_whole_table(spark, small_dir, query):
     result = query(spark, small_dir)
     assert ", ".join(map(" ".join, result.dtypes)).startswith(RESULTS[query])
     ids = read_pandas(small_dir, TABLE_OF_ID[result.columns[0]]).iloc[:, 0]
-    assert {row[0] for row in result.collect()} == set(ids[ids % 50 == 0] if query is queries.nearest_vectors else ids)
+    assert {row[0] for row in result.collect()} == set(ids)
+
+
+@pytest.mark.parametrize("name, source", [("nearest_vectors", "embeddings"), ("url_verdicts", "pages")])
+def test_the_command_line_writes_what_the_statement_says(spark, medium_dir, tmp_path, name, source):
+    main([name, medium_dir, str(tmp_path / "result")])
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {source} AS SELECT * FROM '{medium_dir}/{source}.parquet'")
+        expected = pa.table(connection.sql(getattr(queries, f"{name.upper()}_SQL")))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")).toArrow(), expected)
 
 
 def test_personal_data(spark, small_dir, docs):
