@@ -2,8 +2,9 @@
 
 A cell is a task with one shard and a part of the trigrams that need it. A shard in much demand, say for
 a pair of words that fills a third of the corpus, is copied to as many cells as its demand takes, and
-the documents are divided among those. Every step is a sum by document that does not depend on how rows
-were batched, so any task can be run again.
+the input's partitions are divided among those. Partial sums go back to a task for the partition that
+they came from. Both keep parcels large, since a task writes one per shard however many cells there
+are. No sum depends on how a partition's rows were batched, so any task can be run again.
 """
 
 import itertools
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,55 +21,61 @@ from panelmart.llm.quality.parcels import PARCEL_SCHEMA, address, contents, tota
 from panelmart.llm.quality.trigram_model import Shard, TrigramModel, joined, shard_of
 from panelmart.llm.quality.vocabulary import SLICE_BYTES
 from panelmart.operators.joins import broadcast_if_small
+from panelmart.session import task_count
 
 # Log-probabilities are summed as integers in this unit, so that the order of summing does not matter.
 _TICKS_PER_NAT = 1 << 12
 _DEMAND_SAMPLE = 0.05
-_CELLS_PER_SUM = 4
 
 
 def perplexities(texts: DataFrame, model: TrigramModel, cell_trigrams: int = 4_000_000) -> DataFrame:
     """For rows of a non-null `key` and a `text`: each key's `n_tokens` and `perplexity`.
 
-    Rows that share a key are scored together, and a key without words gets no row.
+    Rows that share a key are scored together, and a key without words gets no row. A shard is not
+    copied for fewer than `cell_trigrams`.
     """
     vocabulary, smoothing, n_shards = model.vocabulary, model.smoothing, model.n_shards
-    copies = np.maximum(np.rint(_demand(texts, model) / cell_trigrams).astype(np.int64), 1)
+    demand = _demand(texts, model)
+    fair_share = max(cell_trigrams, demand.sum() / task_count(texts.sparkSession))
+    copies = np.maximum(np.rint(demand / fair_share).astype(np.int64), 1)
     first_cell = offsets_of(copies)
-    n_sums = -(-int(first_cell[-1]) // _CELLS_PER_SUM)
+    n_cells = int(first_cell[-1])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition = TaskContext.get().partitionId()
+        own_cells = first_cell[:-1] + partition % copies
         for batch in text_slices(batches, SLICE_BYTES):
             row, *tokens = vocabulary.trigrams(batch["text"])
             keys, shards = batch["key"].to_numpy()[row], shard_of(joined(*tokens[1:]), n_shards)
-            yield address(first_cell[shards] + shard_of(keys, copies[shards]), keys, *tokens)
+            yield address(own_cells[shards], keys, np.full(len(keys), partition % n_cells), *tokens)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, batches = _leading_shard(batches)
         log_terms = shard.scorer(smoothing)
-        for keys, *tokens in contents(batches):
-            ticks = np.rint(-log_terms(*tokens) * _TICKS_PER_NAT).astype(np.int64)
+        for keys, origins, *tokens in contents(batches):
             offsets = run_offsets(keys)
-            keys, ticks = keys[offsets[:-1]], np.add.reduceat(ticks, offsets[:-1])
+            starts, n_tokens = offsets[:-1], np.diff(offsets)
+            ticks = np.add.reduceat(np.rint(-log_terms(*tokens) * _TICKS_PER_NAT).astype(np.int64), starts)
             # A backoff that is charged early can make a part negative, and parcels take no signs.
-            yield address(shard_of(~keys, n_sums), keys, np.diff(offsets), ticks.clip(0), (-ticks).clip(0))
+            yield address(origins[starts], keys[starts], n_tokens, ticks.clip(0), (-ticks).clip(0))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n_tokens, costs, refunds = totals(contents(batches), 4)
-        perplexity = np.exp((costs - refunds) / _TICKS_PER_NAT / n_tokens)
-        yield pa.record_batch({"key": keys, "n_tokens": n_tokens, "perplexity": perplexity})
+        yield pa.record_batch({"key": keys, "n": n_tokens, "ticks": costs - refunds})
 
-    cells = pa.table({"target": owners(first_cell), "cell": np.arange(first_cell[-1], dtype=np.int32)})
+    cells = pa.table({"target": owners(first_cell), "cell": np.arange(n_cells, dtype=np.int32)})
     shards = model.shards.join(broadcast_if_small(texts.sparkSession.createDataFrame(cells)), "target")
     trigrams = texts.select("key", "text").mapInArrow(send, PARCEL_SCHEMA)
     return (
         trigrams.selectExpr("target", "parcel", "false AS is_shard")
         .union(shards.selectExpr("cell", "parcel", "true"))
-        .repartitionById(int(first_cell[-1]), "target")
+        .repartitionById(n_cells, "target")
         .sortWithinPartitions(F.desc("is_shard"))
         .mapInArrow(score, PARCEL_SCHEMA)
-        .repartitionById(n_sums, "target")
-        .mapInArrow(add_up, "key long, n_tokens long, perplexity double")
+        .repartitionById(n_cells, "target")
+        .mapInArrow(add_up, "key long, n long, ticks long")
+        .groupBy("key")
+        .agg(F.sum("n").alias("n_tokens"), F.exp(F.sum("ticks") / F.sum("n") / _TICKS_PER_NAT).alias("perplexity"))
     )
 
 
