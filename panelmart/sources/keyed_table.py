@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelmart.errors import LayoutError
 from panelmart.operators.joins import total_bytes, with_join_hint
 from panelmart.scratch import materialize_with, no_rows, observed
 from panelmart.sources.storage import Storage, escape_glob
@@ -40,7 +41,8 @@ class KeyedTable:
     A batch writes only the rows it changes, to a slot that counts once it is marked. So a stopped write
     is never seen, and a batch that runs again replaces only itself. After `compact_every` batches their
     buckets, and no others, are rewritten to the side that is not in use. Slots and sides are used in
-    turn, so old versions expire by themselves and the table never takes more than about twice its size.
+    turn, so old versions expire by themselves: storage holds two copies of each bucket at most, and
+    twice `compact_every` batches.
     """
 
     def __init__(
@@ -82,10 +84,10 @@ class KeyedTable:
         state = self._state(before=batch)
         slot = (state.pending[-1][0] + 1) % (2 * self.compact_every) if state.pending else 0
         changes, written = self._stored_form(changes, state, spread=False)
-        changes.write.mode("overwrite").parquet(f"{self.path}/changes_{slot}")
+        changes.write.mode("overwrite").parquet(f"{self.path}/slot_{slot}")
         if len(state.pending) >= self.compact_every:
             state = self._compacted(state)
-        self._mark(f"changes_{slot}", batch, replace(state, pending=[*state.pending, (slot, written.get["buckets"])]))
+        self._mark(f"slot_{slot}", batch, replace(state, pending=[*state.pending, (slot, written.get["buckets"])]))
 
     def last_changes(self) -> DataFrame:
         """The rows that the last batch wrote, with their `DELETED` column."""
@@ -158,19 +160,21 @@ class KeyedTable:
         return rows.where(~F.col(DELETED)).drop(_SIDE)
 
     def _scan_slot(self, slot: int) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(f"{escape_glob(self.path)}/changes_{slot}")
+        return self.spark.read.schema(self._schema).parquet(f"{escape_glob(self.path)}/slot_{slot}")
 
     def _mark(self, folder: str, batch: int, state: _State) -> None:
         self._storage.create_json(f"{folder}/_batch_{batch}", asdict(state))
 
     def _marks(self) -> dict[int, str]:
-        return {int(name.rpartition("_")[2]): name for name in self._storage.glob("{initial,changes_*}/_batch_*")}
+        return {int(name.rpartition("_")[2]): name for name in self._storage.glob("{initial,slot_*}/_batch_*")}
 
     def _state(self, before: int | None = None) -> _State:
         marks = sorted(self._marks().items())
         earlier = [name for batch, name in marks if before is None or batch < before]
         if len(marks) - len(earlier) > self.compact_every:
             raise ValueError(f"{self.path} no longer holds its rows from before batch {before}")
+        if not marks and self._storage.glob("{changes,snapshot}_*"):
+            raise LayoutError(f"{self.path} holds a table from before buckets; rebuild it in a new folder")
         if not earlier:
             return _State(int(self.spark.conf.get(BUCKETS_SETTING, "16")))
         return _State(**self._storage.read_json(earlier[-1]))

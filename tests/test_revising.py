@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
+from panelmart.errors import LayoutError
 from panelmart.jobs.revising import RevisedMeans, RevisedPanel
 from panelmart.operators.batches import in_batches
 from panelmart.plans.common_sql import ZERO_FILLED_MEAN, revised_panel
@@ -41,7 +42,7 @@ def test_a_table_follows_its_changes_through_compactions_in_bounded_space(spark,
         assert dict(table.read().collect()) == state
     table.commit(8, changes(spark, c=8))
     assert rows_of(table.read(matching=changes(spark, a=0, c=0, z=0).select("key"))) == [("a", 7), ("c", 8)]
-    assert len(list(tmp_path.glob("*/changes_*"))) == 4
+    assert len(list(tmp_path.glob("*/slot_*"))) == 4
     assert {side.name for side in tmp_path.glob("*/base/*/_side=*")} == {"_side=0", "_side=1"}
     with pytest.raises(ValueError, match="no longer"):
         table.read(before=3)
@@ -66,12 +67,33 @@ def test_a_merge_reads_and_compacts_only_the_bucket_that_it_touches(spark, small
 def test_a_half_written_batch_is_invisible_until_it_is_written_again(spark, table, tmp_path):
     table.commit(0, changes(spark, a=1))
     unfinished = changes(spark, a=2, b=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(str(tmp_path / "changes_1"))
+    unfinished.parquet(str(tmp_path / "slot_1"))
     assert (table.has(1), rows_of(table.read())) == (False, [("a", 1)])
     table.commit(1, changes(spark, a=3))
     assert (table.has(1), rows_of(table.read())) == (True, [("a", 3)])
 
 
+def test_a_stop_during_a_compaction_leaves_the_table_as_it_was(spark, table, monkeypatch):
+    def stop(*_):
+        raise OSError("made-up outage")
+
+    table.initialize(changes(spark, a=0, b=0))
+    table.commit(0, changes(spark, a=1))
+    table.commit(1, changes(spark, b=None))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(KeyedTable, "_mark", stop)
+        table.commit(2, changes(spark, c=2))
+    assert (table.has(2), rows_of(table.read())) == (False, [("a", 1)])
+    table.commit(2, changes(spark, c=2))
+    assert rows_of(table.read()) == [("a", 1), ("c", 2)]
+
+
+def test_a_table_without_buckets_is_refused_rather_than_taken_for_empty(table, tmp_path):
+    (tmp_path / "changes_0").mkdir()
+    with pytest.raises(LayoutError, match="rebuild"):
+        table.read()
+
+
 def test_batches_hold_every_row_once_in_order(spark, small_dir):
     revisions = read_table(spark, small_dir, "cell_revisions")
     batches = [rows_of(batch.select("received_at")) for batch in in_batches(revisions, F.col("received_at"), 4)]
