@@ -47,8 +47,8 @@ def train_identifier(
 
     Each language gets an equal part of `sample_chars`, filled with whole documents in a random order until
     one reaches past it. That bounds the models, which go to every task, at about 100 bytes per character
-    of the sample at worst. A fifth of the sample is held back for calibration, and a language's limit
-    rejects about the share `false_rejection` of its own documents.
+    of the sample at worst. A fifth of the sample is held back for calibration, and the limits reject
+    about the share `false_rejection` of documents like those.
     """
     rows = labelled.select(F.col("lang").cast("string"), text_column(), document_key().alias("key"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
@@ -142,7 +142,9 @@ def _calibrated(identifier: LanguageIdentifier, held_back: DataFrame, false_reje
     targets[rows, truth] += 1 - doubt
     sharpness = max(_SHARPNESSES, key=lambda trial: (targets * _log_confidences(bits, lengths, trial)).sum())
 
-    limits = identifier.limits.copy()
+    # A small language has too few documents for a far quantile, so all share the margin above their own median.
+    usual, costs = identifier.limits.copy(), bits[rows, truth]
     for number in np.unique(truth):
-        limits[number] = np.quantile(bits[truth == number, number], 1 - false_rejection, method="higher")
-    return replace(identifier, limits=limits, sharpness=float(sharpness))
+        usual[number] = np.median(costs[truth == number])
+    margin = np.quantile(costs - usual[truth], 1 - false_rejection, method="higher")
+    return replace(identifier, limits=usual + margin, sharpness=float(sharpness))

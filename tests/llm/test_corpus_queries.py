@@ -13,6 +13,7 @@ from panelmart.llm import queries
 from panelmart.llm.__main__ import main
 from panelmart.llm.pii.patterns import base_spans
 from panelmart.llm.tokenizer import Tokenizer
+from tests.conftest import data_folder
 from tests.llm.support import documents, table
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_text_dedup import all_pairs
@@ -77,6 +78,12 @@ def test_document_languages(spark, medium_dir):
     assert (named.lang_pred == named.lang)[named.held_out].mean() > 0.95
 
 
+def test_about_one_held_out_document_in_a_hundred_is_rejected(spark):
+    # Only the largest folder has enough documents to estimate so far a quantile.
+    named = queries.document_languages(spark, data_folder("sf0.1")).toPandas()
+    assert 0.003 < named.rejected[named.held_out].mean() < 0.02
+
+
 def test_the_pipeline_ends_in_clean_distinct_redacted_tokens(spark, small_dir, docs):
     sequences = corpus_pipeline.run(spark, small_dir).toPandas().sort_values("token_start")
     decode = Tokenizer.load().encoding().decode
