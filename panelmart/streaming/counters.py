@@ -11,7 +11,7 @@ from panelmart.operators.measures import with_answers
 from panelmart.sources.keyed_table import KeyedTable
 from panelmart.sources.tables import read_table
 from panelmart.streaming.job import StreamJob
-from panelmart.study import COUNTRY_KEY, STUDY_INDICATORS, UNKNOWN, measure_name
+from panelmart.study import COUNTRY_KEY, MEASURE_ROUTE, STUDY_INDICATORS, UNKNOWN, measure_name
 
 _GROUP = ["window_start", "label"]
 _GROUP_SCHEMA = "window_start timestamp_ntz, label string"
@@ -92,6 +92,9 @@ class RequestOutcomes(DistinctCounter):
     input_table = "measure_requests"
     counters = ("n_requests", "n_callers")
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("route") == MEASURE_ROUTE)
+
     def events(self, rows: DataFrame) -> DataFrame:
         ids = "stack(2, 0, request_id, 1, 0, 1, caller_id, 0, 1) AS (kind, id, n_requests, n_callers)"
         answers = with_answers(rows, [COUNTRY_KEY, *map(measure_name, STUDY_INDICATORS)])
