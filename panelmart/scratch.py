@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmart.errors import SharedFolderUnset
-from panelmart.session import is_local, settings
+from panelmart.session import SMALL_ARROW_BATCHES, is_local, settings
 from panelmart.sources.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,7 +45,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
     """
     with (
         Storage(spark, shared_folder(spark)).temporary_folder(purpose) as folder,
-        settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}),
+        settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"} | SMALL_ARROW_BATCHES),
     ):
         yield folder
 

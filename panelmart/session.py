@@ -20,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task holds each batch for Python several times over, all outside the heap. With rows as wide as whole
+# texts, Spark's default size costs hundreds of megabytes per task.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20}
+
 
 def get_session(app_name: str = "panelmart") -> SparkSession:
     """The running session, or a new one. Master, memory and partitions come from spark-submit."""
