@@ -18,7 +18,7 @@ from panelmart.llm.quality.classifier import drop_low_quality, trusted_documents
 from panelmart.llm.text_dedup import drop_near_duplicates
 from panelmart.llm.tokenizer import Tokenizer
 from panelmart.scratch import save_result, save_step, workspace
-from panelmart.session import get_session
+from panelmart.session import SMALL_ARROW_BATCHES, get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +33,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and access tokens by marks."""
+    # The rows are computed only when the caller writes them, so the limit has to stay on the session.
+    for name, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(name, value)
     return redact_personal_data(docs, fit_tagger(docs))
 
 

@@ -50,6 +50,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int, row_bytes: int
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + row_bytes
         yield from (batch[rows] for rows in bounded_slices(sizes, n_bytes))
+    # Workers outlive their tasks, and Arrow would keep what splitting the texts took.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from panelmart.llm.arrays import list_column, offsets_of, owners, text_slices
 from panelmart.llm.documents import document_key, text_column, with_offsets
 from panelmart.llm.tokenizer import Tokenizer, encode_column
 from panelmart.scratch import save_result
+from panelmart.session import SMALL_ARROW_BATCHES, settings
 
 _SLICE_BYTES = 8 << 20
 
@@ -87,7 +88,8 @@ def pack_batches(
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("need 1 <= max_length <= token_budget, and at least one bucket")
-    sequences = save_result(cut_sequences(docs, tokenizer, max_length, with_tokens), "sequences")
+    with settings(docs.sparkSession, SMALL_ARROW_BATCHES):
+        sequences = save_result(cut_sequences(docs, tokenizer, max_length, with_tokens), "sequences")
     histogram = dict(sequences.where("n_tokens > 0").groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, n_buckets)
     capacities = [token_budget // boundary for boundary in boundaries]
