@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmart.operators.joins import broadcast_if_small, total_bytes, with_join_hint
-from panelmart.scratch import materialize_with
+from panelmart.operators.ordering import with_row_index
+from panelmart.scratch import materialize, materialize_with
 from panelmart.session import task_count
 
 
@@ -41,12 +42,8 @@ def one_row_per_id(rows: DataFrame, name: str, content: str) -> DataFrame:
     Only the ids are shuffled to find repeats, and the rows stay where they are unless there are any.
     """
     rows = rows.where(F.col(name).isNotNull())
-    counts = rows.select(F.col(name).alias("id")).groupBy("id").count()
-    repeated = counts.where("count > 1").select("id")
-    repeated, measured = materialize_with(repeated, n_bytes=total_bytes(repeated))
-    if not measured["n_bytes"]:
+    if (repeated := _repeated_values(rows.select(F.col(name).alias("id")))) is None:
         return rows
-    repeated = with_join_hint(repeated, measured["n_bytes"])
     packed = rows.select(F.col(name).alias("id"), F.struct(content).alias("content"), F.struct("*").alias("row"))
     chosen = packed.join(repeated, "id", "semi").groupBy("id").agg(F.max_by("row", "content").alias("row"))
     return packed.join(repeated, "id", "anti").select("row.*").union(chosen.select("row.*"))
@@ -58,12 +55,27 @@ def hash_sample(rows: DataFrame, key: Column, n_rows: int, size: int) -> DataFra
     return rows.where(draw < size).orderBy(draw, key).limit(size)
 
 
+def redraw_ties(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Give each of the rows that share a `draw` one of its own, so that copies neither adjoin nor fill one task.
+
+    Copies are numbered along the `order` columns, and the number is hashed into the draw. Only those that
+    agree in these columns too may trade places when the input is partitioned otherwise. Just the draws are
+    shuffled to find ties, and all other rows stay where they are.
+    """
+    if (tied := _repeated_values(rows.select("draw"))) is None:
+        return rows
+    copies = materialize(rows.join(tied, "draw", "semi").withColumn("copy", F.monotonically_increasing_id()))
+    redrawn = with_row_index(copies, [*order, "copy"], ["draw"]).withColumn("draw", F.xxhash64("draw", "row_index"))
+    return rows.join(tied, "draw", "anti").unionByName(redrawn.select(rows.columns))
+
+
 def with_offsets(rows: DataFrame, group: str) -> DataFrame:
     """Lay each group's rows end to end in the order of `draw`, and add the `offset` at which each starts.
 
     Rows need a `size` and a `draw`, a 64-bit hash. Its leading bits cut every group, however hot, into
     cells of even size. One window runs over the cells' totals and another inside each cell, so none
-    holds a group. The offsets do not depend on the number of cells. A null group is a group.
+    holds a group. The offsets do not depend on the number of cells. A null group is a group. Equal draws
+    share a cell, so rows that may repeat go through `redraw_ties` first.
     """
     cell_bits = (4 * task_count(rows.sparkSession)).bit_length()
     rows = rows.withColumn("cell", F.struct(group, F.shiftright("draw", 64 - cell_bits).alias("number")))
@@ -79,3 +91,10 @@ def with_offsets(rows: DataFrame, group: str) -> DataFrame:
         .withColumn("offset", F.col("cell_offset") + total_before("cell", "draw", "size"))
         .drop("cell", "cell_offset")
     )
+
+
+def _repeated_values(values: DataFrame) -> DataFrame | None:
+    """The values that occur more than once in the one column, measured for a join; None if there are none."""
+    repeated = values.groupBy(values.columns).count().where("count > 1").drop("count")
+    repeated, measured = materialize_with(repeated, n_bytes=total_bytes(repeated))
+    return with_join_hint(repeated, measured["n_bytes"]) if measured["n_bytes"] else None

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.llm.documents import document_key, text_length, with_offsets
+from panelmart.llm.documents import document_key, redraw_ties, text_length, with_offsets
 from panelmart.operators.joins import broadcast_if_small
 
 BLOCK_SIZE = 8192
@@ -91,7 +91,7 @@ def schedule_blocks(docs: DataFrame, mixture: Mixture, size: Column | None = Non
 
     A null or empty text has the size 1, and a long one fills several blocks. A null source is a source.
     Sources without a weight get no slots and are not selected. Rows with a null or repeated id are placed
-    like any other. Other columns are ignored, and an empty table gives no rows.
+    like any other, each at a place of its own. Other columns are ignored, and an empty table gives no rows.
     """
     return _placed(docs, F.col("doc_id"), mixture, size, seed).withColumnRenamed("document", "doc_id")
 
@@ -116,7 +116,7 @@ def _placed(docs: DataFrame, document: Column, mixture: Mixture, size: Column |
     sources, turns = _timetable(rows, mixture)
     width, period = f"{mixture.block_size}L", f"{sum(mixture.weights.values())}L"
     parts = (
-        with_offsets(rows, "source")
+        with_offsets(redraw_ties(rows, ["source", "size"]), "source")
         .join(sources, F.col("source").eqNullSafe(F.col("name")), "left")
         .selectExpr("*", f"explode(sequence(0, if(weight IS NULL, 0, {mixture.epochs - 1}))) AS epoch")
         .withColumn("offset", F.expr("offset + epoch * coalesce(supply, 0)"))
@@ -150,8 +150,12 @@ def _timetable(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]
         return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}), schema)
 
     weighted = table("name string, number long, weight long", name=names, number=range(len(names)), weight=weights)
-    supply = rows.groupBy("source").agg(F.sum("size").alias("supply"))
-    sources = weighted.join(supply, F.col("source").eqNullSafe(F.col("name"))).drop("source")
+    # Only later epochs need to know where a source ends, which takes a pass over the corpus.
+    if mixture.epochs > 1:
+        supply = rows.groupBy("source").agg(F.sum("size").alias("supply"))
+        sources = weighted.join(supply, F.col("source").eqNullSafe(F.col("name"))).drop("source")
+    else:
+        sources = weighted.withColumn("supply", F.lit(None).cast("bigint"))
     slots = table(
         "number long, turn long, first_slot long",
         number=[number for number, _ in turns],

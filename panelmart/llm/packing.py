@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.llm.arrays import list_column, offsets_of, owners, text_slices
-from panelmart.llm.documents import document_key, text_column, with_offsets
+from panelmart.llm.documents import document_key, redraw_ties, text_column, with_offsets
 from panelmart.llm.tokenizer import Tokenizer, encode_column
 from panelmart.scratch import save_result
 from panelmart.session import SMALL_ARROW_BATCHES, settings
@@ -82,9 +82,9 @@ def pack_batches(
     the last of a bucket are full.
 
     A long text becomes several sequences and loses nothing. A null or empty text gives one row of no
-    tokens, with no bucket or batch. Rows with a null or repeated id are packed like any other. Other
-    columns are ignored, and an empty table gives no rows. Only the histogram, of at most `max_length`
-    rows, leaves the executors.
+    tokens, with no bucket or batch. Rows with a null or repeated id are packed like any other, and
+    copies are scattered over the batches. Other columns are ignored, and an empty table gives no rows.
+    Only the histogram, of at most `max_length` rows, leaves the executors.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("need 1 <= max_length <= token_budget, and at least one bucket")
@@ -107,7 +107,7 @@ def pack_batches(
             "size": F.lit(1),
         }
     )
-    ranked = with_offsets(bucketed, "bucket").withColumn("capacity", of_bucket(capacities))
+    ranked = with_offsets(redraw_ties(bucketed, ["n_tokens"]), "bucket").withColumn("capacity", of_bucket(capacities))
     return ranked.select(
         "doc_id",
         "token_start",

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelmart.llm.arrays import whole_groups
-from panelmart.llm.documents import with_offsets
+from panelmart.llm.documents import redraw_ties, with_offsets
 from panelmart.llm.graph import component_roots, least_reachable
 from panelmart.llm.tiles import facing_pairs, into_tiles, map_tiles, tile_sides
 from tests.llm.support import least_of_components
+from tests.support import rows_of
 
 
 @given(st.lists(st.integers(0, 5)), st.integers(1, 4))
@@ -48,6 +49,13 @@ def test_a_hot_group_gets_gapless_offsets_from_all_tasks(spark):
     assert placed[placed.team.isna()].task.value_counts(normalize=True).max() < 0.5
 
 
+def test_only_tied_rows_are_drawn_again_and_alike_on_any_partitioning(spark):
+    rows = spark.range(900).selectExpr("if(id < 600, -1, id) AS key", "id % 2 AS size", "xxhash64(key) AS draw")
+    first, second = (rows_of(redraw_ties(rows.repartition(n), ["size"]).select(rows.columns)) for n in (1, 5))
+    assert first == second and len({draw for *_, draw in first}) == 900
+    assert first[600:] == rows_of(rows)[600:]
+
+
 def test_strangers_meet_once_in_small_tiles_and_a_huge_clan_never_meets_itself(spark):
     members = [(0, number, number if number < 12 else -1) for number in range(400)]
     members += [(1, number, number % 2) for number in range(4)] + [(2, number, 7) for number in range(50)]

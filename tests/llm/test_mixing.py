@@ -60,6 +60,15 @@ def test_documents_come_in_stream_order_with_their_columns(spark):
     assert len({row.doc_id for row in rows}) == 40 and {row.slot for row in rows} == {"extra"}
 
 
+def test_copies_of_one_row_are_spread_over_the_stream_and_the_tasks(spark):
+    docs = documents(spark, [(min(number, 500), "text", None, "a") for number in range(2000)])
+    schedule = schedule_blocks(docs, Mixture({"a": 1}, n_slots=20, block_size=100), size=F.lit(1))
+    placed = schedule.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.slot * 100 + placed.position) == list(range(2000))
+    copies = placed[placed.doc_id == 500]
+    assert copies.slot.nunique() == 20 and copies.task.value_counts(normalize=True).max() < 0.5
+
+
 def test_only_sources_above_the_average_are_damped(spark):
     sizes = {"hot": 1600, "a": 190, "b": 100, "c": 100, None: 10}
     docs = documents(spark, [(number, "x" * size, None, name) for number, (name, size) in enumerate(sizes.items())])

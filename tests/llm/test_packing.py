@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelmart.llm.packing import optimal_boundaries, pack_batches
 from panelmart.llm.tokenizer import Tokenizer, encode_column
@@ -69,6 +70,15 @@ def test_batches_are_full_within_the_budget_and_decode_to_the_texts(spark, token
     assert min(room) == 0 and sum(map(bool, room)) <= 4
 
 
+def test_copies_of_one_row_are_spread_over_the_batches_and_the_tasks(spark, tokenizer):
+    docs = documents(spark, [(number if number < 500 else None, "a") for number in range(2000)])
+    packed = pack_batches(docs, tokenizer, max_length=8, token_budget=100, with_tokens=True)
+    placed = packed.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.batch_id * 100 + placed.batch_row) == list(range(2000))
+    copies = placed[placed.doc_id.isna()]
+    assert copies.batch_id.nunique() == 20 and copies.task.value_counts(normalize=True).max() < 0.5
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_tokens_have_no_batches(spark, tokenizer, rows):
     assert [row.batch_id for row in pack_batches(documents(spark, rows), tokenizer).collect()] == [None] * len(rows)
