@@ -12,7 +12,6 @@ from panelmart.operators.joins import broadcast_if_small
 from panelmart.operators.ordering import with_standing
 from panelmart.operators.refining import series_means, study_means
 from panelmart.operators.stacking import stack_columns
-from panelmart.scratch import materialize
 from panelmart.study import (
     BY_AREA,
     DECADE,
@@ -28,6 +27,7 @@ from panelmart.study import (
 _BY_SEX = ("life_female", "life_male", "mortality_female", "mortality_male")
 # With this many buckets per place, hardly more cells clear a bar than there are places.
 _BUCKETS_PER_PLACE = 4
+_COUNTRIES_PER_ASKED = 8
 
 
 def gender_gaps(panel: DataFrame) -> DataFrame:
@@ -153,8 +153,7 @@ def extremes(series: DataFrame, n: int = 10) -> DataFrame:
     Ranking needs a sort, so cells that provably cannot place are dropped first. Spark then applies
     the rank limit inside every task before it shuffles, which takes care of long runs of ties.
     """
-    series = materialize(series)
-    barred = series.join(broadcast_if_small(_entry_bars(series, n)), "indicator_name")
+    barred = series.join(broadcast_if_small(_entry_bars(series, n)), "indicator_name", "left")
     value, year = F.col("obs_value"), F.col("obs_year")
     is_middling = (in_year("bottom_bars", year) < value) & (value < in_year("top_bars", year))
     contenders = to_observations(barred, ["indicator_name", "country_name", "top_bars", "bottom_bars"]).where(
@@ -176,10 +175,13 @@ def _entry_bars(series: DataFrame, n: int) -> DataFrame:
 
     Countries are hashed into a fixed number of buckets. The buckets' maxima belong to different
     countries, so the n-th greatest of them is such a value. It is null if fewer buckets have a cell.
+    Any countries give valid bars, so only a share of them is asked. That lets some more cells contend,
+    and spares storing the series or shuffling them all twice.
     """
     columns = year_columns()
     bucket = F.pmod(F.xxhash64("country_name"), _BUCKETS_PER_PLACE * n)
-    buckets = series.groupBy("indicator_name", bucket).agg(
+    asked = series.where(F.pmod(F.hash("country_name"), _COUNTRIES_PER_ASKED) == 0)
+    buckets = asked.groupBy("indicator_name", bucket).agg(
         F.array(*map(F.max, columns)).alias("highs"), F.array(*map(F.min, columns)).alias("lows")
     )
 

@@ -27,6 +27,14 @@ def test_extremes_survive_pruning_with_ties_and_few_cells(spark):
     }
 
 
+def test_an_indicator_with_a_single_country_has_extremes(spark):
+    rows = [{"country_name": f"c{number}", "indicator_name": f"i{number}", "y2013": 1.0} for number in range(20)]
+    found = comparisons.extremes(to_series(frame(spark, "raw_panel", rows))).collect()
+    assert sorted((row.indicator_name, row.side) for row in found) == sorted(
+        (f"i{number}", side) for number in range(20) for side in ("bottom", "top")
+    )
+
+
 def test_variance_is_split_between_and_within_groups(spark):
     panel = frame(spark, "raw_panel", [panel_row(code, "x", [value] * 10) for code, value in zip("abcd", (1, 3, 5, 7))])
     shares = comparisons.variance_shares(panel, register(spark, "continent", a="North", b="North", c=None, d=None))
