@@ -28,4 +28,4 @@ def discounts(classes: Sequence[int]) -> np.ndarray:
 
 def discount_of(counts: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The discount of each count."""
-    return table.take(counts, mode="clip")
+    return table[np.minimum(counts, len(table) - 1)]

@@ -1,6 +1,7 @@
 """Columns of integers that cross a shuffle as one compressed value per target task.
 
 A row per n-gram would cost several times the size of the text. In a parcel an n-gram takes about four bytes.
+Inside a task, too, every column but the first keeps the narrowest unsigned type that holds it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,11 +10,19 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from panelmart.llm.arrays import run_offsets, sum_by_key
+from panelmart.llm.arrays import run_offsets
 
 PARCEL_SCHEMA = "target int, parcel binary"
 
-_ROWS_AT_ONCE = 1 << 19
+# Keys as signed 64-bit integers, and equally long columns that are not negative.
+Columns = list[np.ndarray]
+
+_ROWS_AT_ONCE = 1 << 18
+
+
+def narrowed(column: np.ndarray) -> np.ndarray:
+    """Integers that are not negative, in the fewest bytes that hold the greatest."""
+    return column.astype(np.min_scalar_type(column.max(initial=0)), order="C", copy=False)
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -22,7 +31,7 @@ def pack(*columns: np.ndarray) -> bytes:
     Every byte position of a column is compressed apart, because each has its own distribution.
     """
     columns = (np.diff(columns[0].astype(np.int64), prepend=0).view(np.uint64), *columns[1:])
-    columns = [column.astype(np.min_scalar_type(column.max(initial=0))) for column in columns]
+    columns = list(map(narrowed, columns))
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(column.nbytes for column in columns))
     parts = [bytes([len(columns), *(column.itemsize for column in columns)])]
     for column in columns:
@@ -31,14 +40,12 @@ def pack(*columns: np.ndarray) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
-def unpack(parcel: bytes) -> np.ndarray:
-    """The columns that were packed, as the rows of one array."""
+def unpack(parcel: bytes) -> Columns:
+    """The columns that were packed."""
     widths = parcel[1 : 1 + parcel[0]]
     planes = iter(np.frombuffer(zstandard.decompress(parcel[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1))
-    columns = [np.stack([next(planes) for _ in range(width)], axis=1).view(f"<u{width}")[:, 0] for width in widths]
-    table = np.array([column.astype(np.int64) for column in columns])
-    np.cumsum(table[0], out=table[0])
-    return table
+    steps, *others = (np.stack([next(planes) for _ in range(n)], axis=1).view(f"<u{n}")[:, 0] for n in widths)
+    return [np.cumsum(steps, dtype=np.uint64).view(np.int64), *others]
 
 
 def address(targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -51,23 +58,37 @@ def address(targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """The columns of all parcels, several small ones at a time."""
     held, n_rows = [], 0
     for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
         held.append(unpack(parcel.as_py()))
-        if (n_rows := n_rows + held[-1].shape[1]) >= _ROWS_AT_ONCE:
-            yield np.hstack(held)
-            held, n_rows = [], 0
+        if (n_rows := n_rows + len(held[-1][0])) >= _ROWS_AT_ONCE:
+            table, held, n_rows = _stacked(held), [], 0
+            yield table
     if held:
-        yield np.hstack(held)
+        yield _stacked(held)
 
 
-def totals(tables: Iterable[np.ndarray], n_columns: int) -> np.ndarray:
+def totals(tables: Iterable[Columns], n_columns: int) -> Columns:
     """The tables' columns summed by the first one. Memory follows the distinct keys, however often they repeat."""
-    held = [np.empty((n_columns, 0), np.int64)]
+    held = [[np.empty(0, np.int64), *np.empty((n_columns - 1, 0), np.uint8)]]
     for table in tables:
         held.append(table)
-        if sum(part.shape[1] for part in held[1:]) > held[0].shape[1] + _ROWS_AT_ONCE:
-            held = [np.array(sum_by_key(*np.hstack(held)))]
-    return np.array(sum_by_key(*np.hstack(held)))
+        if sum(len(part[0]) for part in held[1:]) > len(held[0][0]) + _ROWS_AT_ONCE:
+            held = [_summed(held)]
+    return _summed(held)
+
+
+def _stacked(tables: list[Columns]) -> Columns:
+    return [np.concatenate(parts) for parts in zip(*tables)]
+
+
+def _summed(tables: list[Columns]) -> Columns:
+    """The distinct keys in ascending order and the sums for them. Only one column is ever wide at a time."""
+    columns = map(np.concatenate, zip(*tables))
+    keys = next(columns)
+    order = np.argsort(keys)
+    starts = run_offsets(keys := keys[order])[:-1]
+    keys = keys[starts]
+    return [keys, *(narrowed(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in columns)]

@@ -60,7 +60,7 @@ def perplexities(texts: DataFrame, model: TrigramModel, cell_trigrams: int = 4_0
             yield address(origins[starts], keys[starts], n_tokens, ticks.clip(0), (-ticks).clip(0))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n_tokens, costs, refunds = totals(contents(batches), 4)
+        keys, n_tokens, costs, refunds = (column.astype(np.int64) for column in totals(contents(batches), 4))
         yield pa.record_batch({"key": keys, "n": n_tokens, "ticks": costs - refunds})
 
     cells = pa.table({"target": owners(first_cell), "cell": np.arange(n_cells, dtype=np.int32)})
@@ -95,7 +95,7 @@ def _demand(texts: DataFrame, model: TrigramModel) -> np.ndarray:
 
 def _leading_shard(batches: Iterator[pa.RecordBatch]) -> tuple[Shard, Iterator[pa.RecordBatch]]:
     """A cell's shard, which is its first row unless the shard is empty, and its other rows."""
-    entries, head = np.empty((5, 0), np.int64), list(itertools.islice(batches, 1))
+    entries, head = list(np.empty((5, 0), np.int64)), list(itertools.islice(batches, 1))
     if head and head[0]["is_shard"][0].as_py():
         entries, head = unpack(head[0]["parcel"][0].as_py()), [head[0][1:]]
     return Shard(entries), itertools.chain(head, batches)

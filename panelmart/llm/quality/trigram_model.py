@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from panelmart.llm.arrays import run_offsets, scramble, text_slices
 from panelmart.llm.kneser_ney import count_classes, discount_of, discounts
-from panelmart.llm.quality.parcels import PARCEL_SCHEMA, address, contents, totals
+from panelmart.llm.quality.parcels import PARCEL_SCHEMA, Columns, address, contents, narrowed, totals
 from panelmart.llm.quality.vocabulary import NO_TOKEN, SLICE_BYTES, TOKEN_BITS, Vocabulary
 from panelmart.scratch import save_step
 
@@ -37,7 +37,7 @@ _FOLLOWERS, _LEADERS, _PAIR_CLASSES, _TRIGRAM_CLASSES, _N_FIGURES = 0, 1, slice(
 
 def joined(*tokens: np.ndarray) -> np.ndarray:
     """Several tokens as one integer, which sorts as they do."""
-    return sum(token << (TOKEN_BITS * place) for place, token in enumerate(reversed(tokens)))
+    return sum(np.left_shift(token, TOKEN_BITS * place, dtype=np.int64) for place, token in enumerate(reversed(tokens)))
 
 
 def shard_of(keys: np.ndarray, n_shards: int | np.ndarray) -> np.ndarray:
@@ -75,11 +75,11 @@ class Shard:
     and the numbers of tokens that follow the context once, twice, and more often.
     """
 
-    def __init__(self, entries: np.ndarray):
+    def __init__(self, entries: Columns):
         is_context = entries[0] & NO_TOKEN == NO_TOKEN
-        self._trigrams, self._contexts = entries[:, ~is_context], entries[:, is_context]
+        self._trigrams, self._contexts = ([column[rows] for column in entries] for rows in (~is_context, is_context))
         offsets = run_offsets(self._trigrams[0] >> TOKEN_BITS)
-        self._pairs, self._leaders = self._trigrams[0, offsets[:-1]] >> TOKEN_BITS, np.diff(offsets)
+        self._pairs, self._leaders = self._trigrams[0][offsets[:-1]] >> TOKEN_BITS, np.diff(offsets)
 
     def figures(self, n_tokens: int) -> np.ndarray:
         """This shard's part of the figures per token."""
@@ -94,10 +94,10 @@ class Shard:
     def scorer(self, smoothing: Smoothing):
         """A function from trigrams, as three arrays, to their terms of the text's log-probability."""
         discount = smoothing.trigram_discounts
-        (keys, counts), masses = self._trigrams[:2], discount[1:] @ self._trigrams[2:]
+        (keys, counts), masses = self._trigrams[:2], sum(map(np.multiply, discount[1:], self._trigrams[2:]))
         trigram_term = _lookup(keys, (counts - discount_of(counts, discount)) / masses, 0)
         pair_term = _lookup(self._pairs, self._leaders - discount_of(self._leaders, smoothing.pair_discounts), 0)
-        (keys, counts), masses = self._contexts[:2], discount[1:] @ self._contexts[2:]
+        (keys, counts), masses = self._contexts[:2], sum(map(np.multiply, discount[1:], self._contexts[2:]))
         next_backoff = _lookup(keys >> TOKEN_BITS, masses / counts, 1)
 
         def log_terms(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -138,7 +138,7 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, folder: str, n_shards:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = totals(contents(batches), 5)
-        yield address(np.full(entries.shape[1], TaskContext.get().partitionId()), *entries)
+        yield address(np.full(len(entries[0]), TaskContext.get().partitionId()), *entries)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in contents(batches):
@@ -161,14 +161,16 @@ def shard_count(n_words: float, shard_words: int) -> int:
     return max(math.ceil(n_words / shard_words), 1)
 
 
-def _entries(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _entries(keys: np.ndarray, counts: np.ndarray) -> Columns:
     """The entries, in order, of sorted trigrams uvw among which are all that share a context."""
     offsets = run_offsets(keys >> TOKEN_BITS)
-    contexts = [joined(keys[offsets[:-1]] >> TOKEN_BITS, np.int64(NO_TOKEN))]
-    contexts += [np.add.reduceat(part, offsets[:-1]) for part in (counts, counts == 1, counts == 2, counts > 2)]
-    rotated = joined(keys & ((1 << 2 * TOKEN_BITS) - 1), keys >> 2 * TOKEN_BITS)
-    entries = np.hstack([contexts, [rotated, counts, *np.repeat(contexts[2:], np.diff(offsets), axis=1)]])
-    return entries[:, np.argsort(entries[0])]
+    parts = (counts, counts == 1, counts == 2, counts > 2)
+    contexts = [joined(keys[offsets[:-1]] >> TOKEN_BITS, NO_TOKEN)]
+    contexts += [narrowed(np.add.reduceat(part, offsets[:-1], dtype=np.uint64)) for part in parts]
+    trigrams = [joined(keys & ((1 << 2 * TOKEN_BITS) - 1), keys >> 2 * TOKEN_BITS), counts]
+    trigrams += [np.repeat(followers, np.diff(offsets)) for followers in contexts[2:]]
+    order = np.argsort(np.concatenate([contexts[0], trigrams[0]]))
+    return [np.concatenate(both)[order] for both in zip(contexts, trigrams)]
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, default: float):

@@ -1,6 +1,7 @@
 """Sharded perplexities equal those of the textbook formula, and tell junk from prose."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from panelmart.llm.quality.classifier import classify_quality, drop_low_quality, trusted_documents
-from panelmart.llm.quality.parcels import pack, unpack
+from panelmart.llm.quality.parcels import pack, totals, unpack
 from panelmart.llm.quality.perplexity import perplexities
 from panelmart.llm.quality.trigram_model import train_model
 from panelmart.llm.quality.vocabulary import Vocabulary, learn_vocabulary
@@ -25,7 +26,16 @@ def trigrams(vocabulary: Vocabulary, *texts: str | None) -> list[tuple]:
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 2**63 - 1), st.integers(0, 9)), min_size=1))
 def test_parcels_round_trip(rows):
     columns = np.array(rows, np.int64).T
-    assert (unpack(pack(*columns)) == columns).all()
+    assert [column.tolist() for column in unpack(pack(*columns))] == columns.tolist()
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(-2, 2), st.sampled_from([0, 1, 255, 65_535, 2**32 - 1])), min_size=1)))
+def test_totals_outgrow_the_types_of_their_parts(parcels):
+    expected = Counter()
+    for key, count in sum(parcels, []):
+        expected[key] += count
+    keys, sums = totals((unpack(pack(*np.array(rows).T)) for rows in parcels), 2)
+    assert list(zip(keys.tolist(), sums.tolist())) == sorted(expected.items())
 
 
 def test_tokens_are_words_shapes_and_run_lengths():
