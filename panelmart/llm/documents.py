@@ -1,5 +1,6 @@
 """Idioms for tables of documents, which have a `doc_id`, a `text` and any other columns."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,20 @@ def text_length() -> Column:
     return F.coalesce(F.length("text"), F.lit(0))
 
 
+def stored_place(rows: DataFrame) -> tuple[Column, Column]:
+    """Each row's `file` and its `row` number there, which give the order in which a Parquet table was written.
+
+    Spark reads files by size, so its partitions do not. Any other table counts as one file without a name,
+    in the order of its partitions.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        rows.select(stored["row_index"])
+    except AnalysisException:
+        return F.lit("").alias("file"), F.monotonically_increasing_id().alias("row")
+    return stored["file_path"].alias("file"), stored["row_index"].alias("row")
+
+
 def filter_by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The rows whose id is ("semi") or is not ("anti") in the one column of `ids`, with their columns in place."""
     [name] = ids.columns
@@ -73,22 +88,30 @@ def with_offsets(rows: DataFrame, group: str) -> DataFrame:
     """Lay each group's rows end to end in the order of `draw`, and add the `offset` at which each starts.
 
     Rows need a `size` and a `draw`, a 64-bit hash. Its leading bits cut every group, however hot, into
-    cells of even size. One window runs over the cells' totals and another inside each cell, so none
-    holds a group. The offsets do not depend on the number of cells. A null group is a group. Equal draws
-    share a cell, so rows that may repeat go through `redraw_ties` first.
+    stretches of even size. The offsets do not depend on their number. Equal draws share a stretch, so rows
+    that may repeat go through `redraw_ties` first.
+    """
+    stretch_bits = (4 * task_count(rows.sparkSession)).bit_length()
+    return with_offsets_along(rows, group, F.shiftright("draw", 64 - stretch_bits), ["draw", "size"])
+
+
+def with_offsets_along(rows: DataFrame, group: str, stretch: Column, order: list[str]) -> DataFrame:
+    """Add the `offset` of each row: the `size` of its group's rows before it, by `stretch` and then by `order`.
+
+    A cell is what a group has in one stretch. One window runs over the cells' totals and another inside
+    each cell, so none holds a group. A null group is a group.
     """
-    cell_bits = (4 * task_count(rows.sparkSession)).bit_length()
-    rows = rows.withColumn("cell", F.struct(group, F.shiftright("draw", 64 - cell_bits).alias("number")))
+    rows = rows.withColumn("cell", F.struct(group, stretch.alias("stretch")))
 
-    def total_before(partition: str, *order: str) -> Column:
-        window = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    def total_before(partition: str, *keys: str) -> Column:
+        window = Window.partitionBy(partition).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("size").over(window) - F.col("size")
 
     cells = rows.groupBy("cell").agg(F.sum("size").alias("size"))
-    starts = cells.select("cell", total_before(f"cell.{group}", "cell.number").alias("cell_offset"))
+    starts = cells.select("cell", total_before(f"cell.{group}", "cell.stretch").alias("cell_offset"))
     return (
         rows.join(broadcast_if_small(starts), "cell")
-        .withColumn("offset", F.col("cell_offset") + total_before("cell", "draw", "size"))
+        .withColumn("offset", F.col("cell_offset") + total_before("cell", *order))
         .drop("cell", "cell_offset")
     )
 

@@ -2,11 +2,12 @@
 
 Documents are tokenized and cut into sequences that fit the model's context. Dynamic programming over
 the histogram of all sequence lengths chooses the padded lengths. The sequences of each such bucket are
-then shuffled and dealt into batches that fit a budget of tokens.
+then dealt into batches that fit a budget of tokens, shuffled or in the order of a mixed stream. The
+buckets take turns, so that every part of a training run sees all lengths.
 """
 
 from collections.abc import Iterator, Mapping
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.llm.arrays import list_column, offsets_of, owners, text_slices
-from panelmart.llm.documents import document_key, redraw_ties, text_column, with_offsets
+from panelmart.llm.documents import (
+    document_key,
+    redraw_ties,
+    stored_place,
+    text_column,
+    with_offsets,
+    with_offsets_along,
+)
 from panelmart.llm.tokenizer import Tokenizer, encode_column
 from panelmart.scratch import save_result
 from panelmart.session import SMALL_ARROW_BATCHES, settings
 
 _SLICE_BYTES = 8 << 20
+_STRETCH_DOCUMENTS = 1 << 15
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -42,8 +51,9 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
     return boundaries[::-1]
 
 
-def cut_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int, with_tokens: bool) -> DataFrame:
-    """Every document's tokens in sequences of `max_length`, but for a shorter last one."""
+def cut_sequences(texts: DataFrame, tokenizer: Tokenizer, max_length: int, with_tokens: bool) -> DataFrame:
+    """The tokens of every `text` in sequences of `max_length`, but for a shorter last one. Other columns stay."""
+    carried = texts.drop("text").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoding().encode_ordinary
@@ -54,14 +64,13 @@ def cut_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int, with_t
             doc = owners(first_sequence)
             starts = (np.arange(len(doc)) - first_sequence[doc]) * max_length
             lengths = np.minimum(totals[doc] - starts, max_length).astype(np.int32)
-            columns = {name: batch[name].take(doc) for name in ("doc_id", "key")}
+            columns = {name: batch[name].take(doc) for name in carried.names}
             columns |= {"token_start": starts, "n_tokens": lengths}
             if with_tokens:
                 columns["token_ids"] = list_column(tokens.values, offsets_of(lengths))
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, key long, token_start long, n_tokens int" + (", token_ids array<int>" if with_tokens else "")
-    texts = docs.select(F.col("doc_id").cast("bigint"), document_key().alias("key"), text_column())
+    schema = f"{carried.toDDL()}, token_start long, n_tokens int" + (", token_ids array<int>" if with_tokens else "")
     return texts.mapInArrow(cut, schema)
 
 
@@ -73,48 +82,74 @@ def pack_batches(
     token_budget: int = 65_536,
     with_tokens: bool = False,
     seed: int = 0,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Give every token of every document a place in a batch: one row per sequence.
 
     A row has the `doc_id`, the sequence's `token_start` and `n_tokens`, its `bucket` and that bucket's
     `padded_length`, its `batch_id` and `batch_row`, and on request its unpadded `token_ids`. Batches are
-    numbered from 0 without gaps. Each holds at most `token_budget` tokens with its padding, and all but
-    the last of a bucket are full.
+    numbered from 0 without gaps, with those of each bucket evenly spread. Each holds at most `token_budget`
+    tokens with its padding, and all but the last of a bucket are full.
+
+    A bucket's sequences are shuffled by `seed`. With `keep_order` they follow the order in which the
+    documents are stored instead, so that the interleaving of a mixed stream reaches the batches.
 
     A long text becomes several sequences and loses nothing. A null or empty text gives one row of no
-    tokens, with no bucket or batch. Rows with a null or repeated id are packed like any other, and
-    copies are scattered over the batches. Other columns are ignored, and an empty table gives no rows.
+    tokens, with no bucket or batch. Rows with a null or repeated id are packed like any other, and a
+    shuffle scatters copies over the batches. Other columns are ignored, and an empty table gives no rows.
     Only the histogram, of at most `max_length` rows, leaves the executors.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("need 1 <= max_length <= token_budget, and at least one bucket")
+    place = stored_place(docs) if keep_order else [document_key().alias("key")]
+    texts = docs.select(F.col("doc_id").cast("bigint"), *place, text_column())
     with settings(docs.sparkSession, SMALL_ARROW_BATCHES):
-        sequences = save_result(cut_sequences(docs, tokenizer, max_length, with_tokens), "sequences")
+        sequences = save_result(cut_sequences(texts, tokenizer, max_length, with_tokens), "sequences")
     histogram = dict(sequences.where("n_tokens > 0").groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, n_buckets)
     capacities = [token_budget // boundary for boundary in boundaries]
     members = [sum(histogram.get(n + 1, 0) for n in range(*lengths)) for lengths in pairwise([0, *boundaries])]
-    first_batches = list(accumulate((-(-n // capacity) for n, capacity in zip(members, capacities)), initial=0))
-
-    def of_bucket(values: list[int]) -> Column:
-        return F.get(F.lit(values).cast("array<bigint>"), "bucket")
+    n_batches = [-(-n // capacity) for n, capacity in zip(members, capacities)]
 
     bucket = sum(((F.col("n_tokens") > boundary).cast("int") for boundary in boundaries), F.lit(0))
-    bucketed = sequences.withColumns(
-        {
-            "bucket": F.when(F.col("n_tokens") > 0, bucket),
-            "draw": F.xxhash64("key", "token_start", F.lit(seed)),
-            "size": F.lit(1),
-        }
-    )
-    ranked = with_offsets(redraw_ties(bucketed, ["n_tokens"]), "bucket").withColumn("capacity", of_bucket(capacities))
-    return ranked.select(
+    bucketed = sequences.withColumns({"bucket": F.when(F.col("n_tokens") > 0, bucket), "size": F.lit(1)})
+    ranked = _in_stored_order(bucketed) if keep_order else _shuffled(bucketed, seed)
+    return ranked.withColumn("capacity", _of_bucket(capacities)).select(
         "doc_id",
         "token_start",
         "n_tokens",
         "bucket",
-        of_bucket(boundaries).cast("int").alias("padded_length"),
-        (of_bucket(first_batches) + F.expr("offset div capacity")).alias("batch_id"),
+        _of_bucket(boundaries).cast("int").alias("padded_length"),
+        _batch_id(F.expr("offset div capacity"), n_batches).alias("batch_id"),
         F.expr("int(offset % capacity)").alias("batch_row"),
         *(["token_ids"] if with_tokens else []),
     )
+
+
+def _shuffled(sequences: DataFrame, seed: int) -> DataFrame:
+    drawn = sequences.withColumn("draw", F.xxhash64("key", "token_start", F.lit(seed)))
+    return with_offsets(redraw_ties(drawn, ["n_tokens"]), "bucket")
+
+
+def _in_stored_order(sequences: DataFrame) -> DataFrame:
+    # Part numbers outgrow their five digits, so a longer name comes later.
+    stretch = F.expr(f"struct(length(file) AS width, file, row div {_STRETCH_DOCUMENTS} AS number)")
+    return with_offsets_along(sequences, "bucket", stretch, ["row", "token_start"])
+
+
+def _of_bucket(values: list[int]) -> Column:
+    return F.get(F.lit(values).cast("array<bigint>"), "bucket")
+
+
+def _batch_id(number: Column, n_batches: list[int]) -> Column:
+    """The place of a bucket's batch among all, if batch j of a bucket's n is due at (j + 1/2) / n of the run.
+
+    That is how many batches of each bucket are due earlier, where a tie goes to the lower bucket.
+    """
+
+    def n_earlier(n: Column, other: Column) -> Column:
+        scaled_time = (2 * number + 1) * n - (other >= F.col("bucket")).cast("int")
+        return F.shiftright(F.call_function("div", scaled_time, _of_bucket(n_batches)) + 1, 1)
+
+    earlier = F.transform(F.lit(n_batches).cast("array<bigint>"), n_earlier)
+    return F.when(F.col("bucket").isNotNull(), F.aggregate(earlier, F.lit(0).cast("bigint"), lambda a, b: a + b))

@@ -1,6 +1,7 @@
 """Buckets are optimal, and batches hold every token once."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from panelmart.llm.mixing import Mixture, mix_documents
 from panelmart.llm.packing import optimal_boundaries, pack_batches
 from panelmart.llm.tokenizer import Tokenizer, encode_column
 from tests.llm.support import documents, prose
@@ -44,12 +46,14 @@ def test_pieces_give_the_tokens_of_the_whole_text(encoding, texts):
     assert encode_column(column, encode).to_pylist() == [encode(text or "") for text in texts]
 
 
-def test_batches_are_full_within_the_budget_and_decode_to_the_texts(spark, tokenizer, encoding):
+@pytest.mark.parametrize("keep_order", [False, True])
+def test_batches_are_full_within_the_budget_and_decode_to_the_texts(spark, tokenizer, encoding, keep_order):
     texts = {number: prose(number, number * 7 % 45 + 1) for number in range(150)}
     texts |= {200: prose(0, 20_000), 201: "<|endoftext|> \U0001f600", None: "no id"}
     odd = [(300, ""), (301, None), (302, "twice"), (302, "twice")]
     docs = documents(spark, [*texts.items(), *odd])
-    rows = pack_batches(docs, tokenizer, max_length=64, n_buckets=4, token_budget=256, with_tokens=True).collect()
+    shapes = {"max_length": 64, "n_buckets": 4, "token_budget": 256}
+    rows = pack_batches(docs, tokenizer, **shapes, with_tokens=True, keep_order=keep_order).collect()
 
     tokens = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.token_start):
@@ -79,6 +83,32 @@ def test_copies_of_one_row_are_spread_over_the_batches_and_the_tasks(spark, toke
     assert copies.batch_id.nunique() == 20 and copies.task.value_counts(normalize=True).max() < 0.5
 
 
+def test_the_buckets_take_turns(spark, tokenizer):
+    docs = documents(spark, [(number, prose(number, number % 20 + 1)) for number in range(600)])
+    packed = pack_batches(docs, tokenizer, max_length=32, n_buckets=4, token_budget=96).collect()
+    buckets = [bucket for _, bucket in sorted({(row.batch_id, row.bucket) for row in packed})]
+    due = [(Fraction(2 * number + 1, n), bucket) for bucket, n in Counter(buckets).items() for number in range(n)]
+    assert len(set(buckets)) == 4 and buckets == [bucket for _, bucket in sorted(due)]
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_each_bucket_follows_the_order_of_a_mixed_stream(spark, tokenizer, tmp_path, stored):
+    rows = [(number, prose(number, number % 30 + 1), None, "ab"[number % 2]) for number in range(400)]
+    stream = mix_documents(documents(spark, rows), Mixture({"a": 3, "b": 1}, n_slots=260, block_size=1), F.lit(1))
+    place = {row.doc_id: number for number, row in enumerate(stream.collect())}
+    if stored:
+        stream.withColumn("_metadata", F.lit("extra")).write.option("maxRecordsPerFile", 25).parquet(f"{tmp_path}/mix")
+        stream = spark.read.parquet(f"{tmp_path}/mix")
+        assert [row.doc_id for row in stream.collect()] != list(place)
+
+    packed = pack_batches(stream, tokenizer, max_length=32, n_buckets=3, token_budget=128, keep_order=True).collect()
+    assert {row.doc_id for row in packed} == set(place)
+    as_batched = sorted(packed, key=lambda row: (row.bucket, row.batch_id, row.batch_row))
+    assert as_batched == sorted(packed, key=lambda row: (row.bucket, place[row.doc_id], row.token_start))
+
+
+@pytest.mark.parametrize("keep_order", [False, True])
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_tables_without_tokens_have_no_batches(spark, tokenizer, rows):
-    assert [row.batch_id for row in pack_batches(documents(spark, rows), tokenizer).collect()] == [None] * len(rows)
+def test_tables_without_tokens_have_no_batches(spark, tokenizer, rows, keep_order):
+    packed = pack_batches(documents(spark, rows), tokenizer, keep_order=keep_order)
+    assert [row.batch_id for row in packed.collect()] == [None] * len(rows)
