@@ -45,8 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and deal their sequences into batches."""
-    return pack_batches(docs, Tokenizer.load(), with_tokens=True)
+    """Tokenize the documents and deal their sequences into batches, in the order of the mixed stream."""
+    return pack_batches(docs, Tokenizer.load(), with_tokens=True, keep_order=True)
 
 
 STAGES = [
