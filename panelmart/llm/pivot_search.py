@@ -138,7 +138,7 @@ def top_inner_products(
     }
 
     def dealt(rows: DataFrame, own: str, other: str):
-        rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
+        rows = rows.withColumn(own, F.pmod("lot", F.lit(blocks[own]))).drop("lot")
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
     meetings = dealt(queries, "query_block", "candidate_block").cogroup(
@@ -154,12 +154,15 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add the `distances` to the pivots, and a `lot` that deals rows evenly even if they are all alike."""
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distances = pivot_distances(as_matrix(batch["vector"], pivots.shape[1]), pivots)
             yield batch.append_column("distances", matrix_column(distances.T))
 
-    return rows.mapInArrow(measure, "vec_id long, vector array<long>, distances array<double>")
+    measured = rows.mapInArrow(measure, "vec_id long, vector array<long>, distances array<double>")
+    return measured.withColumn("lot", F.hash(F.monotonically_increasing_id()))
 
 
 def _as_table(rows: pa.Table, pivots: np.ndarray) -> PivotTable:

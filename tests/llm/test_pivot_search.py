@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from panelmart.llm import pivot_search
 from panelmart.llm.pivot_search import (
     PivotTable,
     choose_pivots,
@@ -53,6 +54,18 @@ def test_most_of_a_clustered_table_is_never_scored():
     assert np.mean(work) < 1000
 
 
+def test_copies_of_one_row_do_not_fill_one_block(spark, monkeypatch):
+    def search_small_table(block, *arguments):
+        if len(block.ids) > 200:
+            raise MemoryError(f"a block of {len(block.ids)} rows")
+        return search_table(block, *arguments)
+
+    monkeypatch.setattr(pivot_search, "search_table", search_small_table)
+    vectors = integer_vectors(spark, [(0, [1.0]), (1, [2.0])] + [(2, [1.0])] * 1000)
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, 3, candidate_block=100)
+    assert rows_of(found) == [(0, 1, 1, 131072), (0, 2, 2, 65536), (0, 3, 2, 65536)]
+
+
 def test_few_and_no_candidates(spark):
     vectors = integer_vectors(spark, [(0, [1.0]), (1, [-0.5])])
     assert rows_of(top_inner_products(vectors, vectors)) == [(0, 1, 1, -32768), (1, 1, 0, -32768)]
