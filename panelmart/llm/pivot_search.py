@@ -25,8 +25,8 @@ from panelmart.scratch import save_step, save_step_with, scratch_folder, workspa
 
 _FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 _FIRST_STEP = 32
-# Bounds are computed in double precision and widened by this share of the magnitudes involved.
-_ROUNDING = 1e-12
+# Distances are kept in single precision, so bounds are widened by this share of the magnitudes involved.
+_ROUNDING = 1e-6
 
 
 class PivotTable(NamedTuple):
@@ -61,7 +61,17 @@ def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The distance of each pivot (rows) from each vector (columns)."""
-    return np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots])
+    return np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots], np.float32)
+
+
+def in_exact_type(*tables: PivotTable) -> list[PivotTable]:
+    """The tables with their vectors in the fastest type that holds all inner products exactly.
+
+    By the Cauchy-Schwarz inequality no partial sum exceeds the largest squared norm.
+    """
+    largest = max(table.squares.max(initial=0) for table in tables)
+    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+    return [table._replace(vectors=table.vectors.astype(exact)) for table in tables]
 
 
 def search_table(
@@ -69,7 +79,7 @@ def search_table(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The ids and scores of one query's k best candidates, and how many candidates had to be scored."""
     gaps = table.distances - distances[:, None]
-    nearest = np.abs(gaps, out=gaps).max(axis=0)
+    nearest = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
     squares = table.squares + float(query @ query)
     bounds = (squares - nearest**2) / 2 + _ROUNDING * (squares + distances.max() ** 2)
     waiting = np.argsort(-bounds)
@@ -80,7 +90,7 @@ def search_table(
     while len(waiting):
         step, waiting = np.split(waiting, [max(_FIRST_STEP, k, n_scored)])
         n_scored += len(step)
-        new_scores = np.einsum("ij,j->i", table.vectors[step], query)
+        new_scores = (table.vectors.take(step, axis=0) @ query).astype(np.int64)
         contends = new_scores >= scores[-1] if len(scores) else slice(None)
         ids, scores = np.append(ids, table.ids[step][contends]), np.append(scores, new_scores[contends])
         best = np.lexsort((ids, -scores))[:k]
@@ -125,7 +135,7 @@ def top_inner_products(
         queries, candidates = (save_step(_with_distances(rows, pivots), tables) for rows in (queries, candidates))
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        asking, table = _as_table(query_rows, pivots), _as_table(candidate_rows, pivots)
+        asking, table = in_exact_type(_as_table(query_rows, pivots), _as_table(candidate_rows, pivots))
         found = [np.empty((3, 0), np.int64)]
         for query_id, query, distances in zip(asking.ids, asking.vectors, asking.distances.T):
             ids, scores, _ = search_table(table, query_id, query, distances, k)
@@ -161,7 +171,7 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
             distances = pivot_distances(as_matrix(batch["vector"], pivots.shape[1]), pivots)
             yield batch.append_column("distances", matrix_column(distances.T))
 
-    measured = rows.mapInArrow(measure, "vec_id long, vector array<long>, distances array<double>")
+    measured = rows.mapInArrow(measure, "vec_id long, vector array<long>, distances array<float>")
     return measured.withColumn("lot", F.hash(F.monotonically_increasing_id()))
 
 

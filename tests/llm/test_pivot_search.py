@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelmart.llm import pivot_search
 from panelmart.llm.pivot_search import (
     PivotTable,
     choose_pivots,
+    in_exact_type,
     pivot_distances,
     quantized,
     search_table,
@@ -54,6 +56,21 @@ def test_most_of_a_clustered_table_is_never_scored():
     assert np.mean(work) < 1000
 
 
+@pytest.mark.parametrize("length, exact", [(2800, np.float32), (3000, np.float64), (10**9, np.int64)])
+def test_rounding_never_changes_a_close_ranking(length, exact):
+    # In two dimensions the bounds are all but tight, and these vectors differ in their last digits only.
+    rng = np.random.default_rng(0)
+    vectors = length * rng.choice([-1, 1], (600, 2)) + rng.integers(-3, 4, (600, 2))
+    distances = pivot_distances(vectors, choose_pivots(vectors, 16))
+    [pivots] = in_exact_type(PivotTable(np.arange(600), vectors, np.square(vectors).sum(axis=1), distances))
+    assert pivots.vectors.dtype == exact
+    for query in range(100):
+        ids, scores, _ = search_table(pivots, query, pivots.vectors[query], distances[:, query], 5)
+        ranking = np.argsort(-vectors @ vectors[query], kind="stable")
+        assert ids.tolist() == ranking[ranking != query][:5].tolist()
+        assert scores.tolist() == (vectors[ids] @ vectors[query]).tolist()
+
+
 def test_copies_of_one_row_do_not_fill_one_block(spark, monkeypatch):
     def search_small_table(block, *arguments):
         if len(block.ids) > 200:
