@@ -24,7 +24,6 @@ class QualityBar:
 
     quantile: float = 0.5
     tolerance: float = 8.0
-    vocabulary_words: int = 32_000
     n_folds: int = 2
     shard_words: int = 1_000_000
 
@@ -67,7 +66,7 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, bar: QualityBar) -> DataFrame
     fold = F.pmod(F.xxhash64("text"), F.lit(bar.n_folds))
 
     with workspace(spark, "quality") as steps:
-        vocabulary = learn_vocabulary(trusted, steps, bar.vocabulary_words)
+        vocabulary = learn_vocabulary(trusted, steps)
         n_shards = shard_count(vocabulary.n_seen * (1 - 1 / bar.n_folds), bar.shard_words)
         scores = []
         for number in range(bar.n_folds):

@@ -1,6 +1,6 @@
 """Columns of integers that cross a shuffle as one compressed value per target task.
 
-A row per n-gram would cost several times the size of the text. In a parcel an n-gram takes about four bytes.
+A row per n-gram would cost several times the size of the text. In a parcel an n-gram takes a few bytes.
 Inside a task, too, every column but the first keeps the narrowest unsigned type that holds it.
 """
 
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from panelmart.llm.arrays import run_offsets
+from panelmart.llm.arrays import owners, run_offsets
 
 PARCEL_SCHEMA = "target int, parcel binary"
 
@@ -70,25 +70,31 @@ def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         yield _stacked(held)
 
 
-def totals(tables: Iterable[Columns], n_columns: int) -> Columns:
-    """The tables' columns summed by the first one. Memory follows the distinct keys, however often they repeat."""
+def totals(tables: Iterable[Columns], n_columns: int, n_keys: int = 1) -> Columns:
+    """The tables' columns summed by the first one or two. Memory follows the distinct keys, not their repeats."""
     held = [[np.empty(0, np.int64), *np.empty((n_columns - 1, 0), np.uint8)]]
     for table in tables:
         held.append(table)
         if sum(len(part[0]) for part in held[1:]) > len(held[0][0]) + _ROWS_AT_ONCE:
-            held = [_summed(held)]
-    return _summed(held)
+            held = [_summed(held, n_keys)]
+    return _summed(held, n_keys)
+
+
+def key_order(first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+    """The order of rows by a key and then by a second of at most 32 bits, faster than `np.lexsort` finds it."""
+    order = np.argsort(first)
+    return order if second is None else order[np.argsort(owners(run_offsets(first[order])) << 32 | second[order])]
 
 
 def _stacked(tables: list[Columns]) -> Columns:
     return [np.concatenate(parts) for parts in zip(*tables)]
 
 
-def _summed(tables: list[Columns]) -> Columns:
-    """The distinct keys in ascending order and the sums for them. Only one column is ever wide at a time."""
+def _summed(tables: list[Columns], n_keys: int) -> Columns:
+    """The distinct keys in ascending order and the sums for them. Only one sum is ever wide at a time."""
     columns = map(np.concatenate, zip(*tables))
-    keys = next(columns)
-    order = np.argsort(keys)
-    starts = run_offsets(keys := keys[order])[:-1]
-    keys = keys[starts]
-    return [keys, *(narrowed(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in columns)]
+    keys = [next(columns) for _ in range(n_keys)]
+    order = key_order(*keys)
+    starts = run_offsets(*(keys := [key[order] for key in keys]))[:-1]
+    keys = [key[starts] for key in keys]
+    return [*keys, *(narrowed(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in columns)]

@@ -16,16 +16,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.llm.arrays import offsets_of, owners, run_offsets, text_slices
+from panelmart.llm.arrays import offsets_of, owners, run_offsets
 from panelmart.llm.quality.parcels import PARCEL_SCHEMA, address, contents, totals, unpack
-from panelmart.llm.quality.trigram_model import Shard, TrigramModel, joined, shard_of
-from panelmart.llm.quality.vocabulary import SLICE_BYTES
+from panelmart.llm.quality.trigram_model import Shard, TrigramModel, joined, lookup, shard_of
+from panelmart.llm.quality.vocabulary import FIRST_WORD, Lexicon, map_with_lexicon
 from panelmart.operators.joins import broadcast_if_small
 from panelmart.session import task_count
 
 # Log-probabilities are summed as integers in this unit, so that the order of summing does not matter.
-_TICKS_PER_NAT = 1 << 12
+# A position is rounded twice: its token's cost, and its shard's term.
+_TICKS_PER_NAT = 1 << 13
 _DEMAND_SAMPLE = 0.05
+# In a cell the trigrams come after the two parts of the shard.
+_TRIGRAMS_PART = 2
 
 
 def perplexities(texts: DataFrame, model: TrigramModel, cell_trigrams: int = 4_000_000) -> DataFrame:
@@ -34,28 +37,33 @@ def perplexities(texts: DataFrame, model: TrigramModel, cell_trigrams: int = 4_0
     Rows that share a key are scored together, and a key without words gets no row. A shard is not
     copied for fewer than `cell_trigrams`.
     """
-    vocabulary, smoothing, n_shards = model.vocabulary, model.smoothing, model.n_shards
+    other_costs, smoothing, n_shards = model.other_costs, model.smoothing, model.n_shards
     demand = _demand(texts, model)
     fair_share = max(cell_trigrams, demand.sum() / task_count(texts.sparkSession))
     copies = np.maximum(np.rint(demand / fair_share).astype(np.int64), 1)
     first_cell = offsets_of(copies)
     n_cells = int(first_cell[-1])
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         own_cells = first_cell[:-1] + partition % copies
-        for batch in text_slices(batches, SLICE_BYTES):
-            row, *tokens = vocabulary.trigrams(batch["text"])
+        known = np.append(np.arange(FIRST_WORD), lexicon.words["token"].to_numpy())
+        cost_of = lookup(known, _ticks(np.append(other_costs, lexicon.words["cost"].to_numpy())), 0)
+        for batch in batches:
+            row, *tokens = lexicon.trigrams(batch["text"])
             keys, shards = batch["key"].to_numpy()[row], shard_of(joined(*tokens[1:]), n_shards)
-            yield address(own_cells[shards], keys, np.full(len(keys), partition % n_cells), *tokens)
+            # The costs of all of a text's tokens travel with its first trigram.
+            costs, starts = np.zeros(len(row), np.int64), run_offsets(row)[:-1]
+            costs[starts] = np.add.reduceat(cost_of(tokens[2]), starts)
+            yield address(own_cells[shards], keys, np.full(len(keys), partition % n_cells), costs, *tokens)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, batches = _leading_shard(batches)
         log_terms = shard.scorer(smoothing)
-        for keys, origins, *tokens in contents(batches):
+        for keys, origins, costs, *tokens in contents(batches):
             offsets = run_offsets(keys)
             starts, n_tokens = offsets[:-1], np.diff(offsets)
-            ticks = np.add.reduceat(np.rint(-log_terms(*tokens) * _TICKS_PER_NAT).astype(np.int64), starts)
+            ticks = np.add.reduceat(costs.astype(np.int64) - _ticks(log_terms(*tokens)), starts)
             # A backoff that is charged early can make a part negative, and parcels take no signs.
             yield address(origins[starts], keys[starts], n_tokens, ticks.clip(0), (-ticks).clip(0))
 
@@ -65,12 +73,12 @@ def perplexities(texts: DataFrame, model: TrigramModel, cell_trigrams: int = 4_0
 
     cells = pa.table({"target": owners(first_cell), "cell": np.arange(n_cells, dtype=np.int32)})
     shards = model.shards.join(broadcast_if_small(texts.sparkSession.createDataFrame(cells)), "target")
-    trigrams = texts.select("key", "text").mapInArrow(send, PARCEL_SCHEMA)
+    trigrams = map_with_lexicon(texts.select("key", "text"), model.words, send, PARCEL_SCHEMA, model.folder)
     return (
-        trigrams.selectExpr("target", "parcel", "false AS is_shard")
-        .union(shards.selectExpr("cell", "parcel", "true"))
+        trigrams.withColumn("part", F.lit(_TRIGRAMS_PART))
+        .union(shards.select("cell", "parcel", "part"))
         .repartitionById(n_cells, "target")
-        .sortWithinPartitions(F.desc("is_shard"))
+        .sortWithinPartitions("part")
         .mapInArrow(score, PARCEL_SCHEMA)
         .repartitionById(n_cells, "target")
         .mapInArrow(add_up, "key long, n long, ticks long")
@@ -81,21 +89,29 @@ def perplexities(texts: DataFrame, model: TrigramModel, cell_trigrams: int = 4_0
 
 def _demand(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     """An estimate of the trigrams that need each shard. It only balances the work."""
-    vocabulary, n_shards = model.vocabulary, model.n_shards
+    n_shards = model.n_shards
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            counts = np.bincount(shard_of(joined(*vocabulary.trigrams(batch["text"])[2:]), n_shards))
+    def count(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.bincount(shard_of(joined(*lexicon.trigrams(batch["text"])[2:]), n_shards))
             yield pa.record_batch({"shard": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    counts = texts.select("text").sample(_DEMAND_SAMPLE, seed=0).mapInArrow(count, "shard long, n long")
+    sample = texts.select("text").sample(_DEMAND_SAMPLE, seed=0)
+    counts = map_with_lexicon(sample, model.words, count, "shard long, n long", model.folder)
     sums = counts.groupBy("shard").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(sums["shard"].to_numpy(), sums["n"].to_numpy(), n_shards) / _DEMAND_SAMPLE
 
 
+def _ticks(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats * _TICKS_PER_NAT).astype(np.int64)
+
+
 def _leading_shard(batches: Iterator[pa.RecordBatch]) -> tuple[Shard, Iterator[pa.RecordBatch]]:
-    """A cell's shard, which is its first row unless the shard is empty, and its other rows."""
-    entries, head = list(np.empty((5, 0), np.int64)), list(itertools.islice(batches, 1))
-    if head and head[0]["is_shard"][0].as_py():
-        entries, head = unpack(head[0]["parcel"][0].as_py()), [head[0][1:]]
-    return Shard(entries), itertools.chain(head, batches)
+    """A cell's shard, which is its first two rows unless the shard is empty, and its other rows."""
+    parts = []
+    for batch in batches:
+        n_parts = np.searchsorted(batch["part"].to_numpy(), _TRIGRAMS_PART)
+        parts += [unpack(parcel.as_py()) for parcel in batch["parcel"][:n_parts]]
+        if n_parts < len(batch):
+            return Shard(*parts), itertools.chain([batch[n_parts:]], batches)
+    return Shard(*parts), batches

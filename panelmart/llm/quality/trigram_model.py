@@ -7,10 +7,11 @@ different tokens before vw,
     P(w | v)  = (N(vw) - D) / N(v) + M(v) / N(v) * P(w)
 
 A shard is responsible for pairs of tokens. For the pair vw it holds the trigrams uvw with the counts
-that make up their M(uv), and the counts of vw as a context. The factor M(uv) / c(uv) is charged one
-position early, where uv is the pair. So one lookup in one shard settles a position, and only figures
-per single token, as many as the vocabulary has, go to every task. No pair has more entries than there
-are tokens, so no shard grows with a hot one.
+that make up their M(uv), the counts of vw as a context, and the figures of the single tokens v and w.
+The factor M(uv) / c(uv) is charged one position early, where uv is the pair. Every token w has the cost
+-log(M(w) / N(w) * P(w)) wherever it stands, which over a whole text settles all pairs as if they were
+unseen. One lookup in one shard then gives what a position gains from having been seen. No pair has more
+entries than there are tokens, so no shard grows with a hot one.
 """
 
 import math
@@ -24,20 +25,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.llm.arrays import run_offsets, scramble, text_slices
-from panelmart.llm.kneser_ney import count_classes, discount_of, discounts
-from panelmart.llm.quality.parcels import PARCEL_SCHEMA, Columns, address, contents, narrowed, totals
-from panelmart.llm.quality.vocabulary import NO_TOKEN, SLICE_BYTES, TOKEN_BITS, Vocabulary
-from panelmart.scratch import save_step
+from panelmart.llm.arrays import owners, run_offsets, scramble
+from panelmart.llm.kneser_ney import discount_of, discounts
+from panelmart.llm.quality.parcels import PARCEL_SCHEMA, Columns, address, contents, key_order, narrowed, totals, unpack
+from panelmart.llm.quality.vocabulary import FIRST_WORD, LAST_TOKEN, TOKEN_BITS, Lexicon, Vocabulary, map_with_lexicon
+from panelmart.scratch import save_step, save_step_with
 
-# The rows of the figures per token v: N(v), the tokens before v, and the numbers of pairs vw and
-# of trigrams uvw whose count is 1, 2, 3, 4 or more.
-_FOLLOWERS, _LEADERS, _PAIR_CLASSES, _TRIGRAM_CLASSES, _N_FIGURES = 0, 1, slice(2, 7), slice(7, 12), 12
+# The figures per token v: N(v), the tokens before v, and the numbers of pairs vw and of trigrams uvw
+# whose count is 1, 2, 3, 4 or more.
+_CLASSES = range(1, 6)
+_PAIR_CLASSES, _TRIGRAM_CLASSES = ([f"{name}_{n}" for n in _CLASSES] for name in ("pairs", "trigrams"))
+_FIGURES = ["followers", "leaders", *_PAIR_CLASSES, *_TRIGRAM_CLASSES]
+_LOWER_ORDERS = ["scale", "backoff", "unigram"]
+_ENTRY_COLUMNS = 6
 
 
-def joined(*tokens: np.ndarray) -> np.ndarray:
-    """Several tokens as one integer, which sorts as they do."""
-    return sum(np.left_shift(token, TOKEN_BITS * place, dtype=np.int64) for place, token in enumerate(reversed(tokens)))
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two tokens as one integer, which sorts as they do."""
+    return np.left_shift(first, TOKEN_BITS, dtype=np.int64) | second
 
 
 def shard_of(keys: np.ndarray, n_shards: int | np.ndarray) -> np.ndarray:
@@ -45,77 +50,88 @@ def shard_of(keys: np.ndarray, n_shards: int | np.ndarray) -> np.ndarray:
     return (scramble(keys.view(np.uint64)) >> 1).view(np.int64) % n_shards
 
 
+def lookup(keys: np.ndarray, values: np.ndarray, default: float):
+    """A function from an array of keys to their values."""
+    index, values = pd.Index(keys), np.append(values, default)
+    return lambda wanted: values[index.get_indexer(wanted)]
+
+
 @dataclass(frozen=True)
 class Smoothing:
-    """What all shards share: the discounts, and for each token P(w), 1 / N(v) and M(v) / N(v)."""
+    """The discounts, which all shards share."""
 
     trigram_discounts: np.ndarray
     pair_discounts: np.ndarray
-    unigram: np.ndarray
-    pair_scale: np.ndarray
-    pair_backoff: np.ndarray
-
-    @classmethod
-    def from_figures(cls, figures: np.ndarray) -> "Smoothing":
-        """Work out the discounts and the lower orders from the sums of all shards' `figures`."""
-        followers, leaders, pair_classes = figures[_FOLLOWERS], figures[_LEADERS], figures[_PAIR_CLASSES]
-        taken = discount_of(leaders, discounts(count_classes(leaders)))
-        unigram = leaders - taken + taken.mean() if leaders.any() else np.ones(len(leaders))
-        pair_discounts = discounts(pair_classes.sum(axis=1)[:4])
-        scale = 1 / np.maximum(followers, 1)
-        backoff = np.where(followers > 0, discount_of(np.arange(1, 6), pair_discounts) @ pair_classes * scale, 1)
-        trigram_discounts = discounts(figures[_TRIGRAM_CLASSES].sum(axis=1)[:4])
-        return cls(trigram_discounts, pair_discounts, unigram / unigram.sum(), scale, backoff)
 
 
 class Shard:
-    """One shard inside a task.
+    """One shard inside a task; without arguments an empty one.
 
-    Its entries are sorted by a key of v, w and u, where a context has `NO_TOKEN` for u. Each has a count,
-    and the numbers of tokens that follow the context once, twice, and more often.
+    Its `entries` are sorted by the pair vw and then by u + 1, for which a context has 0. Each has a count,
+    and the numbers of tokens that follow the context once, twice, and more often. `lower_orders` has the
+    tokens of its pairs in order, and for each the bits of 1 / N(v), M(v) / N(v) and P(w) as 32-bit floats.
     """
 
-    def __init__(self, entries: Columns):
-        is_context = entries[0] & NO_TOKEN == NO_TOKEN
+    def __init__(self, entries: Columns | None = None, lower_orders: Columns | None = None):
+        entries = entries or list(np.empty((_ENTRY_COLUMNS, 0), np.int64))
+        self._lower_orders = lower_orders or list(np.empty((1 + len(_LOWER_ORDERS), 0), np.int64))
+        is_context = entries[1] == 0
         self._trigrams, self._contexts = ([column[rows] for column in entries] for rows in (~is_context, is_context))
-        offsets = run_offsets(self._trigrams[0] >> TOKEN_BITS)
-        self._pairs, self._leaders = self._trigrams[0][offsets[:-1]] >> TOKEN_BITS, np.diff(offsets)
-
-    def figures(self, n_tokens: int) -> np.ndarray:
-        """This shard's part of the figures per token."""
-        figures = np.zeros((_N_FIGURES, n_tokens), np.int64)
-        np.add.at(figures[_FOLLOWERS], self._pairs >> TOKEN_BITS, self._leaders)
-        np.add.at(figures[_LEADERS], self._pairs & NO_TOKEN, 1)
-        np.add.at(figures[_PAIR_CLASSES], (np.minimum(self._leaders, 5) - 1, self._pairs >> TOKEN_BITS), 1)
-        keys, counts = self._trigrams[:2]
-        np.add.at(figures[_TRIGRAM_CLASSES], (np.minimum(counts, 5) - 1, keys >> 2 * TOKEN_BITS), 1)
-        return figures
+        self._offsets = run_offsets(self._trigrams[0])
+        self._pairs, self._leaders = self._trigrams[0][self._offsets[:-1]], np.diff(self._offsets)
+
+    def figures(self) -> dict[str, np.ndarray]:
+        """Every `token` of this shard's pairs, and the shard's part of its figures."""
+        places, tokens = pd.factorize(np.concatenate([self._pairs >> TOKEN_BITS, self._pairs & LAST_TOKEN]))
+        v, w = np.split(places, 2)
+        figures = np.zeros((len(_FIGURES), len(tokens)), np.int64)
+        (followers, leaders), (pair_classes, trigram_classes) = figures[:2], np.split(figures[2:], 2)
+        np.add.at(followers, v, self._leaders)
+        np.add.at(leaders, w, 1)
+        np.add.at(pair_classes, (np.minimum(self._leaders, 5) - 1, v), 1)
+        np.add.at(trigram_classes, (np.minimum(self._trigrams[2], 5) - 1, np.repeat(v, self._leaders)), 1)
+        return {"token": tokens} | dict(zip(_FIGURES, figures))
 
     def scorer(self, smoothing: Smoothing):
-        """A function from trigrams, as three arrays, to their terms of the text's log-probability."""
-        discount = smoothing.trigram_discounts
-        (keys, counts), masses = self._trigrams[:2], sum(map(np.multiply, discount[1:], self._trigrams[2:]))
-        trigram_term = _lookup(keys, (counts - discount_of(counts, discount)) / masses, 0)
-        pair_term = _lookup(self._pairs, self._leaders - discount_of(self._leaders, smoothing.pair_discounts), 0)
-        (keys, counts), masses = self._contexts[:2], sum(map(np.multiply, discount[1:], self._contexts[2:]))
-        next_backoff = _lookup(keys >> TOKEN_BITS, masses / counts, 1)
+        """A function from trigrams, as three arrays, to their terms of the log-probability beyond the tokens' costs."""
+        tokens, *bits = self._lower_orders
+        scale, backoff, unigram = (column.astype(np.uint32).view(np.float32).astype(np.float64) for column in bits)
+        first, second = map(pd.Index(tokens).get_indexer, (self._pairs >> TOKEN_BITS, self._pairs & LAST_TOKEN))
+        unseen = backoff[first] * unigram[second]
+        pair_terms = (self._leaders - discount_of(self._leaders, smoothing.pair_discounts)) * scale[first]
+        pair_index, pair_gains = pd.Index(self._pairs), np.append(pair_terms / unseen, 0)
+
+        discount, own_pair = smoothing.trigram_discounts, owners(self._offsets)
+        (_, leaders, counts), masses = self._trigrams[:3], sum(map(np.multiply, discount[1:], self._trigrams[3:]))
+        gains = (counts - discount_of(counts, discount)) / masses / unseen[own_pair]
+        trigram_gain = lookup(joined(own_pair, leaders - 1), gains, 0)
+        (keys, _, counts), masses = self._contexts[:3], sum(map(np.multiply, discount[1:], self._contexts[3:]))
+        # Every context ends some trigram, since a text ends in the two boundaries with which it begins.
+        next_backoffs = np.ones(len(pair_gains))
+        next_backoffs[np.searchsorted(self._pairs, keys)] = masses / counts
 
         def log_terms(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-            pairs = joined(v, w)
-            bigram = pair_term(pairs) * smoothing.pair_scale[v] + smoothing.pair_backoff[v] * smoothing.unigram[w]
-            return np.log((trigram_term(joined(pairs, u)) + bigram) * next_backoff(pairs))
+            pair = pair_index.get_indexer(joined(v, w))
+            return np.log((1 + pair_gains[pair] + trigram_gain(joined(pair, u))) * next_backoffs[pair])
 
         return log_terms
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. `shards` has a parcel for each of the `n_shards` that is not empty."""
+    """A trained model, whose tables lie under `folder`.
+
+    `words` is the vocabulary with the `cost` of each word, and `other_costs` are those of the tokens before
+    `FIRST_WORD`. Each of the `n_shards` that is not empty has two parcels in `shards`: its entries as `part` 0,
+    and its lower orders as `part` 1.
+    """
 
-    vocabulary: Vocabulary
+    words: DataFrame
+    other_costs: np.ndarray
     smoothing: Smoothing
     shards: DataFrame
     n_shards: int
+    folder: str
 
 
 def train_model(texts: DataFrame, vocabulary: Vocabulary, folder: str, n_shards: int) -> TrigramModel:
@@ -123,37 +139,53 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, folder: str, n_shards:
 
     Tasks count their own trigrams first. One shuffle brings each context's together, and a second moves
     every trigram to the shard of its last two tokens. A shard should get about a million words.
+
+    A word without a token of its own gets only a share of its shape's probability: one part in as many as there
+    are rare trusted words, and one more. All shapes count together, so one without examples is no cheaper.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            keys = np.sort(joined(*vocabulary.trigrams(batch["text"])[1:]))
-            offsets = run_offsets(keys)
-            keys = keys[offsets[:-1]]
-            yield address(shard_of(keys >> TOKEN_BITS, n_shards), keys, np.diff(offsets))
+    def count(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, u, v, w = lexicon.trigrams(batch["text"])
+            order = key_order(contexts := joined(u, v), w)
+            offsets = run_offsets(contexts[order], w[order])
+            rows = order[offsets[:-1]]
+            yield address(shard_of(contexts[rows], n_shards), contexts[rows], w[rows], np.diff(offsets))
 
     def describe_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _entries(*totals(contents(batches), 2))
-        yield address(shard_of(entries[0] >> TOKEN_BITS, n_shards), *entries)
+        entries = _entries(*totals(contents(batches), 3, n_keys=2))
+        yield address(shard_of(entries[0], n_shards), *entries)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = totals(contents(batches), 5)
+        entries = totals(contents(batches), _ENTRY_COLUMNS, n_keys=2)
         yield address(np.full(len(entries[0]), TaskContext.get().partitionId()), *entries)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in contents(batches):
-            figures = Shard(entries).figures(vocabulary.n_tokens).ravel()
-            yield pa.record_batch({"figure": np.flatnonzero(figures), "n": figures[figures > 0]})
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            figures = Shard(unpack(row["parcel"])).figures()
+            yield pa.record_batch({"target": np.full(len(figures["token"]), row["target"], np.int32)} | figures)
+
+    def gather(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("token")
+        bits = (rows[name].to_numpy().view(np.uint32) for name in _LOWER_ORDERS)
+        return pa.table(address(rows["target"].to_numpy(), rows["token"].to_numpy(), *bits))
 
-    shards = texts.select("text").mapInArrow(count, PARCEL_SCHEMA)
+    shards = map_with_lexicon(texts.select("text"), vocabulary.words, count, PARCEL_SCHEMA, folder)
     for step in (describe_contexts, merge):
         shards = shards.repartitionById(n_shards, "target").mapInArrow(step, PARCEL_SCHEMA)
     shards = save_step(shards, folder)
 
-    sums = shards.mapInArrow(measure, "figure long, n long").groupBy("figure").agg(F.sum("n").alias("n")).toArrow()
-    figures = np.zeros(_N_FIGURES * vocabulary.n_tokens, np.int64)
-    figures[sums["figure"].to_numpy()] = sums["n"].to_numpy()
-    return TrigramModel(vocabulary, Smoothing.from_figures(figures.reshape(_N_FIGURES, -1)), shards, n_shards)
+    schema = ", ".join(["target int", *(f"{name} long" for name in ["token", *_FIGURES])])
+    figures = save_step(shards.mapInArrow(measure, schema), folder)
+    smoothing, tokens = _smoothed(figures, vocabulary.n_tokens, folder)
+    needed = figures.select("target", "token").join(tokens.hint("merge"), "token")
+    lower_orders = save_step(needed.groupBy("target").applyInArrow(gather, PARCEL_SCHEMA), folder)
+    shards = shards.withColumn("part", F.lit(0)).union(lower_orders.withColumn("part", F.lit(1)))
+
+    costs = tokens.selectExpr("token", "-ln(backoff) - ln(unigram) AS cost")
+    words = save_step(vocabulary.words.join(costs.hint("merge"), "token"), folder)
+    others = np.array([cost for _, cost in sorted(costs.where(F.col("token") < FIRST_WORD).collect())])
+    return TrigramModel(words, others - np.log(vocabulary.shares), smoothing, shards, n_shards, folder)
 
 
 def shard_count(n_words: float, shard_words: int) -> int:
@@ -161,18 +193,34 @@ def shard_count(n_words: float, shard_words: int) -> int:
     return max(math.ceil(n_words / shard_words), 1)
 
 
-def _entries(keys: np.ndarray, counts: np.ndarray) -> Columns:
-    """The entries, in order, of sorted trigrams uvw among which are all that share a context."""
-    offsets = run_offsets(keys >> TOKEN_BITS)
+def _entries(pairs: np.ndarray, w: np.ndarray, counts: np.ndarray) -> Columns:
+    """The entries, in order, of sorted trigrams as `pairs` uv and `w`, among which are all that share a context."""
+    offsets = run_offsets(pairs)
     parts = (counts, counts == 1, counts == 2, counts > 2)
-    contexts = [joined(keys[offsets[:-1]] >> TOKEN_BITS, NO_TOKEN)]
+    contexts = [pairs[offsets[:-1]], np.zeros(len(offsets) - 1, np.uint8)]
     contexts += [narrowed(np.add.reduceat(part, offsets[:-1], dtype=np.uint64)) for part in parts]
-    trigrams = [joined(keys & ((1 << 2 * TOKEN_BITS) - 1), keys >> 2 * TOKEN_BITS), counts]
-    trigrams += [np.repeat(followers, np.diff(offsets)) for followers in contexts[2:]]
-    order = np.argsort(np.concatenate([contexts[0], trigrams[0]]))
+    trigrams = [joined(pairs & LAST_TOKEN, w), narrowed((pairs >> TOKEN_BITS) + 1), counts]
+    trigrams += [np.repeat(followers, np.diff(offsets)) for followers in contexts[3:]]
+    order = key_order(*map(np.concatenate, zip(contexts[:2], trigrams[:2])))
     return [np.concatenate(both)[order] for both in zip(contexts, trigrams)]
 
 
-def _lookup(keys: np.ndarray, values: np.ndarray, default: float):
-    index, values = pd.Index(keys), np.append(values, default)
-    return lambda wanted: values[index.get_indexer(wanted)]
+def _smoothed(figures: DataFrame, n_tokens: int, folder: str) -> tuple[Smoothing, DataFrame]:
+    """From all shards' `figures`: the discounts, and a table of every token's 1 / N(v), M(v) / N(v) and P(w)."""
+    sums = figures.groupBy("token").agg(*(F.sum(name).alias(name) for name in _FIGURES))
+    sums = figures.sparkSession.range(n_tokens).toDF("token").join(sums.hint("merge"), "token", "left").fillna(0)
+    followers, leaders = F.col("followers"), F.col("leaders")
+    token_classes = {f"tokens_{n}": F.count_if(F.least(leaders, F.lit(5)) == n) for n in _CLASSES}
+    sums, total = save_step_with(sums, folder, **token_classes, **{name: F.sum(name) for name in _FIGURES})
+    token_discounts, pair_discounts, trigram_discounts = (
+        discounts([total[name] for name in names][:4]) for names in (token_classes, _PAIR_CLASSES, _TRIGRAM_CLASSES)
+    )
+
+    taken = F.get(F.lit(token_discounts.tolist()), F.least(leaders, F.lit(3)).cast("int"))
+    freed = float(discount_of(_CLASSES, token_discounts) @ [total[name] for name in token_classes])
+    unigram = (leaders - taken + freed / n_tokens) / total["leaders"] if total["leaders"] else F.lit(1 / n_tokens)
+    mass = sum(F.col(name) * float(d) for name, d in zip(_PAIR_CLASSES, discount_of(_CLASSES, pair_discounts)))
+    scale = 1 / F.greatest(followers, F.lit(1))
+    backoff = F.when(followers > 0, mass * scale).otherwise(1)
+    columns = (value.cast("float").alias(name) for name, value in zip(_LOWER_ORDERS, (scale, backoff, unigram)))
+    return Smoothing(trigram_discounts, pair_discounts), sums.select("token", *columns)

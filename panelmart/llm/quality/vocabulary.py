@@ -1,37 +1,39 @@
-"""Texts as trigrams of 16-bit tokens.
+"""Texts as trigrams of tokens.
 
-Frequent words of the trusted text are tokens of their own, without sentence punctuation or an initial
-capital. Every other word is the token of its shape: its case, whether it has digits, and the symbol it
-ends in. So a rare name is unsurprising, while shouting and markup are not. A word that repeats its
+Every word that the trusted text has five times or more is a token of its own, without sentence punctuation or an
+initial capital. Every other word is the token of its shape: its case, whether it has digits, and the symbol it
+ends in. So the model knows where rare names occur, and that shouting and markup do not. A word that repeats its
 predecessor is the token of how long the run has lasted, since trigrams alone cannot see that.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.llm.arrays import offsets_of, owners, text_slices
+from panelmart.llm.arrays import offsets_of, owners, run_offsets, text_slices
 from panelmart.llm.texts import split_words, utf8_bytes
-from panelmart.scratch import save_step_with
-from panelmart.session import settings
+from panelmart.operators.joins import broadcast_limit, total_bytes
+from panelmart.operators.ordering import with_row_index
+from panelmart.scratch import save_step, save_step_with
 
 SLICE_BYTES = 4 << 20
-TOKEN_BITS = 16
-NO_TOKEN = (1 << TOKEN_BITS) - 1
+TOKEN_BITS = 31
+LAST_TOKEN = (1 << TOKEN_BITS) - 1
 
 # Token 0 is the boundary of a text. Run lengths, shapes and words follow.
 _LONGEST_RUN = 15
 _ENDINGS = np.array([string.punctuation.find(chr(code)) + 1 for code in range(256)])
 _FIRST_SHAPE = 1 + _LONGEST_RUN
-_FIRST_WORD = _FIRST_SHAPE + 8 * (len(string.punctuation) + 1)
-_LONGEST_WORD_BYTES = 64
+FIRST_WORD = _FIRST_SHAPE + 8 * (len(string.punctuation) + 1)
+_LEAST_COUNT = 5
 
 
 class Trigrams(NamedTuple):
@@ -45,15 +47,27 @@ class Trigrams(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The `words` with tokens of their own, and the length of the text from which they were learned."""
+    """The table of `words`, each `word` with its `token`, and how many different tokens there are in all.
 
-    words: pa.Array
+    They were learned from a text of `n_seen` words, in which `n_rare` different ones were too rare for a token.
+    """
+
+    words: DataFrame
+    n_tokens: int
     n_seen: int
+    n_rare: int
 
     @property
-    def n_tokens(self) -> int:
-        """How many different tokens there are."""
-        return _FIRST_WORD + len(self.words)
+    def shares(self) -> np.ndarray:
+        """For each token before `FIRST_WORD`, the part of its probability that goes to one word that it stands for."""
+        return np.where(np.arange(FIRST_WORD) < _FIRST_SHAPE, 1, 1 / (self.n_rare + 1))
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Inside a task, rows of a vocabulary's `words` among which are all that the task's texts need."""
+
+    words: pa.Table
 
     def trigrams(self, texts: pa.Array) -> Trigrams:
         """A trigram per word and two more per text, whose ends are padded with two boundaries; none without words."""
@@ -75,18 +89,12 @@ class Vocabulary:
 
     def _tokens(self, spellings: pa.Array) -> np.ndarray:
         words = _normalised(spellings)
-        data, offsets = utf8_bytes(words)
-        shapes = _ENDINGS[np.concatenate([np.zeros(1, np.uint8), data])[offsets[1:]]]
-        for trait in (pc.utf8_is_lower(words), pc.utf8_is_upper(words), pc.match_substring_regex(words, "[0-9]")):
-            shapes = 2 * shapes + trait.to_numpy(zero_copy_only=False)
-        known = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return np.where(known >= 0, _FIRST_WORD + known, _FIRST_SHAPE + shapes)
+        known = self.words["token"].take(pc.index_in(words, self.words["word"])).fill_null(-1).to_numpy()
+        return np.where(known >= 0, known, _shapes(words))
 
 
-def learn_vocabulary(texts: DataFrame, steps: str, n_words: int = 32_000) -> Vocabulary:
-    """The most frequent words of all texts. Those seen under five times stay shapes, which so get examples."""
-    if _FIRST_WORD + n_words > NO_TOKEN:
-        raise ValueError(f"a vocabulary has at most {NO_TOKEN - _FIRST_WORD} words")
+def learn_vocabulary(texts: DataFrame, steps: str) -> Vocabulary:
+    """The words of all texts, kept under `steps`. Those seen under five times stay shapes, which so get examples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
@@ -95,12 +103,62 @@ def learn_vocabulary(texts: DataFrame, steps: str, n_words: int = 32_000) -> Voc
             yield pa.record_batch({"word": _normalised(words.distinct).cast(pa.string()), "n": counts})
 
     counts = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts, seen = save_step_with(counts, steps, n=F.sum("n"))
-    eligible = counts.where(f"n >= 5 AND octet_length(word) <= {_LONGEST_WORD_BYTES}")
-    # A distributed sort sends the top words once, where a top-k would send those of every partition.
-    with settings(texts.sparkSession, {"spark.sql.execution.topKSortFallbackThreshold": 0}):
-        top = eligible.orderBy(F.desc("n"), "word").take(n_words)
-    return Vocabulary(pa.array([row.word for row in top], pa.string()), seen["n"] or 0)
+    frequent, rare = F.col("n") >= _LEAST_COUNT, F.col("n").between(1, _LEAST_COUNT - 1)
+    counts, seen = save_step_with(counts, steps, n=F.sum("n"), n_words=F.count_if(frequent), n_rare=F.count_if(rare))
+    n_tokens = FIRST_WORD + seen["n_words"]
+    if n_tokens > LAST_TOKEN:
+        raise ValueError(f"{seen['n_words']} different words are too many for tokens of {TOKEN_BITS} bits")
+
+    # Frequent words get small numbers, which compress best.
+    ranked = with_row_index(counts.where(frequent).selectExpr("word", "-n AS rarity"), ["rarity", "word"])
+    words = save_step(ranked.selectExpr("word", f"{FIRST_WORD} + row_index AS token"), steps)
+    return Vocabulary(words, n_tokens, seen["n"] or 0, seen["n_rare"])
+
+
+def map_with_lexicon(
+    texts: DataFrame,
+    words: DataFrame,
+    work: Callable[[Lexicon, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    steps: str,
+) -> DataFrame:
+    """What `work` makes of slices of `texts`, given the rows of `words` for the words of their `text`.
+
+    Up to the broadcast limit every task gets all rows. Beyond it each slice's distinct words are joined
+    to the table, so that no task holds more of it than one slice needs. The tokens are the same either way.
+    """
+    if words.select(total_bytes(words)).first()[0] <= broadcast_limit(texts.sparkSession):
+        whole = Lexicon(words.toArrow())
+        return texts.mapInArrow(lambda batches: work(whole, text_slices(batches, SLICE_BYTES)), schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(text_slices(batches, SLICE_BYTES), TaskContext.get().partitionId() << 32):
+            yield batch.append_column("slice", pa.array(np.full(len(batch), number)))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_BYTES):
+            offsets = run_offsets(numbers := batch["slice"].to_numpy())
+            for start, stop in zip(offsets, offsets[1:]):
+                wanted = _normalised(split_words(batch["text"][start:stop]).distinct).unique().cast(pa.string())
+                yield pa.record_batch({"slice": np.full(len(wanted), numbers[start]), "word": wanted})
+
+    def apply(rows: pa.Table, found: pa.Table) -> pa.Table:
+        # A slice that was read back in several batches has asked for some words more than once.
+        lexicon = Lexicon(found.take(np.unique(found["token"].to_numpy(), return_index=True)[1]))
+        return pa.Table.from_batches(work(lexicon, iter(rows.combine_chunks().to_batches())))
+
+    # Both readers have to see the same slices, so they are written first.
+    sliced = save_step(texts.mapInArrow(cut, f"{texts.schema.toDDL()}, slice long"), steps)
+    found = sliced.select("slice", "text").mapInArrow(ask, "slice long, word string").join(words.hint("merge"), "word")
+    return sliced.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(apply, schema)
+
+
+def _shapes(words: pa.Array) -> np.ndarray:
+    data, offsets = utf8_bytes(words)
+    shapes = _ENDINGS[np.concatenate([np.zeros(1, np.uint8), data])[offsets[1:] * (np.diff(offsets) > 0)]]
+    for trait in (pc.utf8_is_lower(words), pc.utf8_is_upper(words), pc.match_substring_regex(words, "[0-9]")):
+        shapes = 2 * shapes + trait.to_numpy(zero_copy_only=False)
+    return _FIRST_SHAPE + shapes
 
 
 def _normalised(words: pa.Array) -> pa.Array:

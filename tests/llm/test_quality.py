@@ -13,14 +13,29 @@ from panelmart.llm.quality.classifier import classify_quality, drop_low_quality,
 from panelmart.llm.quality.parcels import pack, totals, unpack
 from panelmart.llm.quality.perplexity import perplexities
 from panelmart.llm.quality.trigram_model import train_model
-from panelmart.llm.quality.vocabulary import Vocabulary, learn_vocabulary
+from panelmart.llm.quality.vocabulary import FIRST_WORD, Lexicon, learn_vocabulary
+from panelmart.operators.joins import BROADCAST_LIMIT_SETTING
+from panelmart.session import settings
 from tests.llm.kneser_ney_by_hand import kneser_ney
 from tests.llm.support import documents, prose, table
 from tests.support import rows_of
 
 
-def trigrams(vocabulary: Vocabulary, *texts: str | None) -> list[tuple]:
-    return list(zip(*(tokens.tolist() for tokens in vocabulary.trigrams(pa.array(texts, pa.string()))[1:])))
+def trigrams(lexicon: Lexicon, *texts: str | None) -> list[tuple]:
+    return list(zip(*(tokens.tolist() for tokens in lexicon.trigrams(pa.array(texts, pa.string()))[1:])))
+
+
+def perplexities_after(spark, folder, trusted: list[str], texts: list[str]) -> list[float]:
+    training = documents(spark, enumerate(trusted))
+    model = train_model(training, learn_vocabulary(training, str(folder)), str(folder), n_shards=3)
+    scored = perplexities(table(spark, "key long, text string", enumerate(texts)), model)
+    return [row.perplexity for row in sorted(scored.collect())]
+
+
+@pytest.fixture(params=[{}, {BROADCAST_LIMIT_SETTING: 0}], ids=["broadcast", "joined"])
+def either_lookup(spark, request):
+    with settings(spark, request.param):
+        yield
 
 
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 2**63 - 1), st.integers(0, 9)), min_size=1))
@@ -39,32 +54,62 @@ def test_totals_outgrow_the_types_of_their_parts(parcels):
 
 
 def test_tokens_are_words_shapes_and_run_lengths():
-    vocabulary = Vocabulary(pa.array(["the", "cat"]), 0)
-    the, cat = vocabulary.n_tokens - 2, vocabulary.n_tokens - 1
-    assert trigrams(vocabulary, None, "The cat.", " ") == [(0, 0, the), (0, the, cat), (the, cat, 0), (cat, 0, 0)]
-    assert [token for *_, token in trigrams(vocabulary, "cat cat cat", "cat")] == [cat, 1, 2, 0, 0, cat, 0, 0]
-    dog, fox, *others = [token for *_, token in trigrams(vocabulary, "dog Fox, CAT dog# dog! 12 ...")][:-2]
+    the, cat = FIRST_WORD, FIRST_WORD + 1
+    lexicon = Lexicon(pa.table({"word": ["the", "cat"], "token": [the, cat]}))
+    assert trigrams(lexicon, None, "The cat.", " ") == [(0, 0, the), (0, the, cat), (the, cat, 0), (cat, 0, 0)]
+    assert [token for *_, token in trigrams(lexicon, "cat cat cat", "cat")] == [cat, 1, 2, 0, 0, cat, 0, 0]
+    dog, fox, *others = [token for *_, token in trigrams(lexicon, "dog Fox, CAT dog# dog! 12 ...")][:-2]
     assert dog == fox and len({dog, cat, *others}) == 7
+    assert trigrams(lexicon, "dog# ...")[1][2] == others[-1]
 
 
-def test_sharded_joins_give_the_perplexity_of_the_formula(spark, tmp_path):
+def test_sharded_joins_give_the_perplexity_of_the_formula(spark, tmp_path, either_lookup):
     trusted = [prose(seed, 150) for seed in range(40)]
     texts = dict(enumerate([prose(seed, 30) for seed in range(30, 130)], -5))
     texts |= {200: "ka ka " * 4000, 201: "ka", 202: prose(0, 40, "bb").upper(), -(2**63): prose(1, 9)}
     training = documents(spark, enumerate(trusted))
-    vocabulary = learn_vocabulary(training, str(tmp_path), n_words=150)
+    vocabulary = learn_vocabulary(training, str(tmp_path))
     model = train_model(training, vocabulary, str(tmp_path), n_shards=5)
     scored = table(spark, "key long, text string", [*texts.items(), (300, None), (301, " ")])
     found = {row.key: row[1:] for row in perplexities(scored, model, cell_trigrams=300).collect()}
 
-    probability = kneser_ney(trigrams(vocabulary, *trusted), 3, vocabulary.n_tokens)
-    assert len(vocabulary.words) == 150 and found.keys() == texts.keys()
+    lexicon, counts = Lexicon(vocabulary.words.toArrow()), Counter(" ".join(trusted).split())
+    n_rare = sum(count < 5 for count in counts.values())
+    sharers = dict.fromkeys(range(16, FIRST_WORD), n_rare + 1)
+    probability = kneser_ney(trigrams(lexicon, *trusted), 3, vocabulary.n_tokens)
+    assert sorted(lexicon.words["word"].to_pylist()) == sorted(word for word, count in counts.items() if count >= 5)
+    assert sorted(lexicon.words["token"].to_pylist()) == list(range(FIRST_WORD, vocabulary.n_tokens))
+    assert n_rare and found.keys() == texts.keys()
     assert sum(probability((0, 0, token)) for token in range(vocabulary.n_tokens)) == pytest.approx(1)
     for key, text in texts.items():
-        costs = [-math.log(probability(trigram)) for trigram in trigrams(vocabulary, text)]
+        costs = [-math.log(probability(trigram) / sharers.get(trigram[2], 1)) for trigram in trigrams(lexicon, text)]
         assert found[key] == (len(costs), pytest.approx(math.exp(np.mean(costs)), rel=2e-4))
 
 
+def test_every_frequent_word_keeps_its_own_counts_however_many_there_are(spark, tmp_path, either_lookup):
+    # Made-up words: more than 16 bits can number, and a very long one.
+    words = [f"w{number:05}" for number in range(69_999)] + ["z" * 100]
+    lines = [words[start : start + 100] for start in range(0, len(words), 100)]
+    texts = [lines[0], lines[-1], lines[-1][::-1], words[::700]]
+    found = perplexities_after(spark, tmp_path, [" ".join(line) for line in lines] * 5, list(map(" ".join, texts)))
+
+    def spelled(line: list[str]) -> list[tuple]:
+        padded = ["", "", *line, "", ""]
+        return list(zip(padded, padded[1:], padded[2:]))
+
+    probability = kneser_ney([trigram for line in lines for trigram in spelled(line)] * 5, 3, FIRST_WORD + len(words))
+    expected = [math.exp(-np.log(list(map(probability, spelled(text)))).mean()) for text in texts]
+    assert found == pytest.approx(expected, rel=2e-4)
+
+
+def test_unseen_words_do_not_get_the_probability_of_all_rare_words_together(spark, tmp_path):
+    # Made-up text in which every other line has only words that occur nowhere else.
+    rare = [" ".join(f"r{line}x{place}" for place in range(100)) for line in range(41)]
+    trusted = [*rare[1:], *(prose(seed, 100) for seed in range(40))]
+    gibberish, ordinary = perplexities_after(spark, tmp_path, trusted, [rare[0], prose(99, 100)])
+    assert gibberish > 8 * ordinary
+
+
 def test_junk_goes_and_prose_stays_in_every_language(spark):
     clean = [(seed, prose(seed, 100 + seed, lang), lang) for seed, lang in enumerate(["aa", "bb"] * 150)]
     words = prose(999, 120).split()
