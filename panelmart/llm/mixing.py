@@ -6,23 +6,27 @@ at slot floor(j / w) and due before slot ceil((j + 1) / w). Of the released bloc
 earliest deadline goes next. After any t slots every source has then supplied w * t blocks, give or
 take less than one (Baruah et al., "Proportionate Progress", 1996).
 
-With integer weights the schedule repeats after their sum. Only that period is worked out in sequence.
-Every block finds its slot from it by arithmetic, so the corpus is never ordered in one place.
+With integer weights the schedule repeats after their sum. That period is cut into stretches, which
+tasks schedule side by side, each from the very state that a single run would have reached there.
+Every block finds its slot from the period by arithmetic, so the corpus is never ordered in one place.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.llm.documents import document_key, redraw_ties, text_length, with_offsets
 from panelmart.operators.joins import broadcast_if_small
+from panelmart.session import task_count
 
 BLOCK_SIZE = 8192
+_STRETCH_SLOTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,13 +49,11 @@ class Mixture:
             raise ValueError("block_size and epochs must be positive")
 
 
-def damped_mixture(
-    docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE, resolution: int = 100_000
-) -> Mixture:
+def damped_mixture(docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> Mixture:
     """Weights, by characters, that keep large sources from dominating and need no document twice.
 
     A source of at most the average size is used whole. One of r times the average gets r ** exponent
-    times the average. Shares are rounded to about one part in `resolution`. Sources are taken to be few
+    times the average. Each weight is the source's number of blocks. Sources are taken to be few
     enough to list, as the weights do: one total per source leaves the executors.
     """
     sizes = dict(docs.groupBy(F.col("source").cast("string")).agg(F.sum(_at_least_one(text_length()))).collect())
@@ -60,18 +62,22 @@ def damped_mixture(
         source: math.ceil(min(size, average * (size / average) ** exponent) / block_size)
         for source, size in sizes.items()
     }
-    periods = math.ceil(sum(blocks.values()) / resolution)
-    weights = {source: math.ceil(n_blocks / periods) for source, n_blocks in blocks.items()}
-    return Mixture(weights, periods * sum(weights.values()), block_size)
+    return Mixture(blocks, sum(blocks.values()), block_size)
 
 
-def earliest_deadline_first(weights: Sequence[int]) -> list[tuple[int, int]]:
-    """The source and its block for every slot of one period. Equal deadlines go to the earlier source."""
-    period = sum(weights)
-    waiting = [(0, source, 0) for source in range(len(weights))]
+def earliest_deadline_first(
+    weights: Sequence[int], supplied: Sequence[int] | None = None, n_slots: int | None = None
+) -> list[tuple[int, int]]:
+    """The source and its block for every slot of one period. Equal deadlines go to the earlier source.
+
+    Given how many blocks each source has `supplied` so far, it goes on from there, for at most `n_slots`.
+    """
+    supplied = supplied or [0] * len(weights)
+    period, start = sum(weights), sum(supplied)
+    waiting = sorted((block * period // weights[source], source, block) for source, block in enumerate(supplied))
     released: list[tuple[int, int, int]] = []
     turns = []
-    for slot in range(period):
+    for slot in range(start, period)[:n_slots]:
         while waiting and waiting[0][0] <= slot:
             _, source, block = heapq.heappop(waiting)
             heapq.heappush(released, (-(-(block + 1) * period // weights[source]), source, block))
@@ -81,6 +87,41 @@ def earliest_deadline_first(weights: Sequence[int]) -> list[tuple[int, int]]:
     return turns
 
 
+def backlog_lows(weights: Sequence[int], start: int, n_slots: int) -> np.ndarray:
+    """For each n up to the number of sources, a stretch's last slot that leaves at most n released blocks waiting.
+
+    It is -1 where there is none. As every slot takes one block, that does not depend on which block it takes.
+    """
+    period, before = sum(weights), _n_released(weights, start)
+    blocks = map(range, before, _n_released(weights, start + n_slots))
+    releases = [block * period // weight - start for weight, own in zip(weights, blocks) for block in own]
+    backlog = sum(before) - start + np.cumsum(np.bincount(np.array(releases, np.int64), minlength=n_slots) - 1)
+    lows = np.full(len(weights) + 1, -1)
+    np.maximum.at(lows, backlog, start + np.arange(n_slots))
+    return np.maximum.accumulate(lows)
+
+
+def stretch_states(weights: Sequence[int], n_slots: int, lows: Iterable[Sequence[int]]) -> Iterator[list[int]]:
+    """The blocks that each source has supplied at the outset and after each stretch, from their `backlog_lows`.
+
+    Only a source's last released block can still be waiting. Whenever the backlog was too short to hold
+    all of those that had been released, the ones with the earliest deadlines had gone.
+    """
+    period, latest = sum(weights), -1
+    yield [0] * len(weights)
+    for number, own_lows in enumerate(lows, 1):
+        slot, latest, waiting = number * n_slots, np.maximum(latest, own_lows), []
+        supplied = _n_released(weights, slot)
+        windows = (((n - 1) * period // weight, -(-n * period // weight)) for n, weight in zip(supplied, weights))
+        for (release, deadline), source in sorted(zip(windows, range(len(weights)))):
+            heapq.heappush(waiting, (deadline, source))
+            if len(waiting) > np.searchsorted(latest, release):
+                heapq.heappop(waiting)
+        for _, source in waiting:
+            supplied[source] -= 1
+        yield supplied
+
+
 def schedule_blocks(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed: int = 0) -> DataFrame:
     """Where every part of every document lies in the mixed stream: a row per document, block and epoch.
 
@@ -102,6 +143,11 @@ def mix_documents(docs: DataFrame, mixture: Mixture, size: Column | None = None,
     return placed.where("selected AND start = 0").orderBy("slot", "position").select("document.*")
 
 
+def _n_released(weights: Sequence[int], slot: int) -> list[int]:
+    period = sum(weights)
+    return [-(-slot * weight // period) for weight in weights]
+
+
 def _at_least_one(size: Column) -> Column:
     return F.greatest(size.cast("bigint"), F.lit(1))
 
@@ -124,6 +170,8 @@ def _placed(docs: DataFrame, document: Column, mixture: Mixture, size: Column |
         .withColumn("turn", F.expr("coalesce(block % weight, block)"))
     )
     slot = f"(block div weight) * {period} + first_slot"
+    # A block's number times the period can outgrow 64 bits.
+    wide_period = f"CAST({period} AS DECIMAL(19))"
     return parts.join(turns, ["number", "turn"], "left").selectExpr(
         "document",
         "source",
@@ -132,8 +180,8 @@ def _placed(docs: DataFrame, document: Column, mixture: Mixture, size: Column |
         f"least((block + 1) * {width} - offset, size) AS end",
         "block",
         f"greatest(offset - block * {width}, 0) AS position",
-        f"block * {period} div weight AS release",
-        f"((block + 1) * {period} + weight - 1) div weight AS deadline",
+        f"block * {wide_period} div weight AS release",
+        f"((block + 1) * {wide_period} + weight - 1) div weight AS deadline",
         f"{slot} AS slot",
         f"coalesce({slot} < {mixture.n_slots}, false) AS selected",
     )
@@ -144,7 +192,6 @@ def _timetable(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]
     spark = rows.sparkSession
     names = sorted((name for name, weight in mixture.weights.items() if weight), key=lambda name: (name is None, name))
     weights = [mixture.weights[name] for name in names]
-    turns = earliest_deadline_first(weights)
 
     def table(schema: str, **columns: Sequence) -> DataFrame:
         return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}), schema)
@@ -156,10 +203,26 @@ def _timetable(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]
         sources = weighted.join(supply, F.col("source").eqNullSafe(F.col("name"))).drop("source")
     else:
         sources = weighted.withColumn("supply", F.lit(None).cast("bigint"))
-    slots = table(
-        "number long, turn long, first_slot long",
-        number=[number for number, _ in turns],
-        turn=[turn for _, turn in turns],
-        first_slot=range(len(turns)),
-    )
-    return broadcast_if_small(sources), broadcast_if_small(slots)
+    return broadcast_if_small(sources), broadcast_if_small(_first_period(spark, weights))
+
+
+def _first_period(spark: SparkSession, weights: list[int]) -> DataFrame:
+    """The slot of every source's every turn. Only a figure per source and stretch leaves the executors."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            yield pa.record_batch({"start": [start], "lows": [backlog_lows(weights, start, _STRETCH_SLOTS)]})
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for supplied in (supplied for batch in batches for supplied in batch["supplied"].to_pylist()):
+            turns = np.array(earliest_deadline_first(weights, supplied, _STRETCH_SLOTS), np.int64).reshape(-1, 2)
+            slots = sum(supplied) + np.arange(len(turns))
+            yield pa.record_batch({"number": turns[:, 0], "turn": turns[:, 1], "first_slot": slots})
+
+    lows, last_start = [], sum(weights) - _STRETCH_SLOTS
+    if last_start > 0:
+        measured = spark.range(0, last_start, _STRETCH_SLOTS).mapInArrow(measure, "start long, lows array<long>")
+        lows = measured.toArrow().sort_by("start")["lows"].to_numpy()
+    states = pa.array(stretch_states(weights, _STRETCH_SLOTS, lows), pa.list_(pa.int64()))
+    stretches = spark.createDataFrame(pa.table({"supplied": states})).repartition(min(len(states), task_count(spark)))
+    return stretches.mapInArrow(schedule, "number long, turn long, first_slot long")

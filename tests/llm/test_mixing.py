@@ -3,12 +3,21 @@
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelmart.llm.mixing import Mixture, damped_mixture, earliest_deadline_first, mix_documents, schedule_blocks
+from panelmart.llm.mixing import (
+    Mixture,
+    backlog_lows,
+    damped_mixture,
+    earliest_deadline_first,
+    mix_documents,
+    schedule_blocks,
+    stretch_states,
+)
 from tests.llm.support import documents
 from tests.support import rows_of
 
@@ -29,6 +38,13 @@ def test_every_block_runs_between_its_release_and_its_deadline(weights):
     assert greatest_lag([source for source, _ in turns], dict(enumerate(weights))) < 1
 
 
+@given(st.lists(st.integers(1, 4) | st.integers(1, 80), min_size=1, max_size=12), st.integers(1, 20))
+def test_stretches_scheduled_apart_make_up_the_schedule_of_a_single_run(weights, n_slots):
+    lows = [backlog_lows(weights, start, n_slots) for start in range(0, sum(weights) - n_slots, n_slots)]
+    stretches = [earliest_deadline_first(weights, state, n_slots) for state in stretch_states(weights, n_slots, lows)]
+    assert sum(stretches, []) == earliest_deadline_first(weights)
+
+
 def test_the_stream_has_full_blocks_in_the_right_shares_on_any_partitioning(spark):
     sources = ["hot", "hot", "hot", "b", None, "unweighted"]
     rows = [(number, "x" * (number * 37 % 90), None, sources[number % 6]) for number in range(240)]
@@ -73,7 +89,17 @@ def test_only_sources_above_the_average_are_damped(spark):
     sizes = {"hot": 1600, "a": 190, "b": 100, "c": 100, None: 10}
     docs = documents(spark, [(number, "x" * size, None, name) for number, (name, size) in enumerate(sizes.items())])
     assert damped_mixture(docs, block_size=10) == Mixture({"hot": 80, "a": 19, "b": 10, "c": 10, None: 1}, 120, 10)
-    assert damped_mixture(docs, block_size=10, resolution=60).weights == {"hot": 40, "a": 10, "b": 5, "c": 5, None: 1}
+
+
+def test_a_long_stream_has_no_gaps_and_keeps_to_the_exact_block_counts(spark):
+    sizes = {"a": 70_001, "b": 70_003, "c": 69_997, "d": 70_000, "tiny": 2}
+    docs = documents(spark, [(number, "x" * size, None, name) for number, (name, size) in enumerate(sizes.items())])
+    mixture = damped_mixture(docs, exponent=1, block_size=1)
+    stream = schedule_blocks(docs, mixture).toPandas().sort_values("slot")
+    assert stream.selected.all() and np.array_equal(stream.slot, np.arange(sum(sizes.values())))
+    assert stream.slot.between(stream.release, stream.deadline - 1).all()
+    for name, size in sizes.items():
+        assert ((stream.source == name).cumsum() * len(stream) - (stream.slot + 1) * size).abs().max() < len(stream)
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
