@@ -131,5 +131,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and row of every sequence of every document."""
-    return pack_batches(read_corpus_table(spark, data_dir, "documents"), Tokenizer.load())
+    """The batch, row and token ids of every sequence of every document."""
+    return pack_batches(read_corpus_table(spark, data_dir, "documents"), Tokenizer.load(), with_tokens=True)

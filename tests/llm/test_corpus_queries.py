@@ -84,6 +84,14 @@ def test_about_one_held_out_document_in_a_hundred_is_rejected(spark):
     assert 0.003 < named.rejected[named.held_out].mean() < 0.02
 
 
+def test_length_bucket_batches_hold_the_tokens_of_every_text(spark, small_dir, docs):
+    sequences = queries.length_bucket_batches(spark, small_dir).toPandas().sort_values("token_start")
+    decode = Tokenizer.load().encoding().decode
+    texts = sequences.groupby("doc_id").token_ids.agg(lambda parts: decode([token for ids in parts for token in ids]))
+    assert (sequences.token_ids.map(len) == sequences.n_tokens).all()
+    assert texts.to_dict() == dict(zip(docs.doc_id, docs.text))
+
+
 def test_the_pipeline_ends_in_clean_distinct_redacted_tokens(spark, small_dir, docs):
     sequences = corpus_pipeline.run(spark, small_dir).toPandas().sort_values("token_start")
     decode = Tokenizer.load().encoding().decode
