@@ -95,6 +95,7 @@ def test_a_long_stream_has_no_gaps_and_keeps_to_the_exact_block_counts(spark):
     sizes = {"a": 70_001, "b": 70_003, "c": 69_997, "d": 70_000, "tiny": 2}
     docs = documents(spark, [(number, "x" * size, None, name) for number, (name, size) in enumerate(sizes.items())])
     mixture = damped_mixture(docs, exponent=1, block_size=1)
+    assert mixture == Mixture(sizes, sum(sizes.values()), 1)
     stream = schedule_blocks(docs, mixture).toPandas().sort_values("slot")
     assert stream.selected.all() and np.array_equal(stream.slot, np.arange(sum(sizes.values())))
     assert stream.slot.between(stream.release, stream.deadline - 1).all()
