@@ -139,9 +139,6 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, folder: str, n_shards:
 
     Tasks count their own trigrams first. One shuffle brings each context's together, and a second moves
     every trigram to the shard of its last two tokens. A shard should get about a million words.
-
-    A word without a token of its own gets only a share of its shape's probability: one part in as many as there
-    are rare trusted words, and one more. All shapes count together, so one without examples is no cheaper.
     """
 
     def count(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +182,7 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, folder: str, n_shards:
     costs = tokens.selectExpr("token", "-ln(backoff) - ln(unigram) AS cost")
     words = save_step(vocabulary.words.join(costs.hint("merge"), "token"), folder)
     others = np.array([cost for _, cost in sorted(costs.where(F.col("token") < FIRST_WORD).collect())])
-    return TrigramModel(words, others - np.log(vocabulary.shares), smoothing, shards, n_shards, folder)
+    return TrigramModel(words, others, smoothing, shards, n_shards, folder)
 
 
 def shard_count(n_words: float, shard_words: int) -> int:

@@ -49,18 +49,12 @@ class Trigrams(NamedTuple):
 class Vocabulary:
     """The table of `words`, each `word` with its `token`, and how many different tokens there are in all.
 
-    They were learned from a text of `n_seen` words, in which `n_rare` different ones were too rare for a token.
+    They were learned from a text of `n_seen` words.
     """
 
     words: DataFrame
     n_tokens: int
     n_seen: int
-    n_rare: int
-
-    @property
-    def shares(self) -> np.ndarray:
-        """For each token before `FIRST_WORD`, the part of its probability that goes to one word that it stands for."""
-        return np.where(np.arange(FIRST_WORD) < _FIRST_SHAPE, 1, 1 / (self.n_rare + 1))
 
 
 @dataclass(frozen=True)
@@ -103,8 +97,8 @@ def learn_vocabulary(texts: DataFrame, steps: str) -> Vocabulary:
             yield pa.record_batch({"word": _normalised(words.distinct).cast(pa.string()), "n": counts})
 
     counts = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent, rare = F.col("n") >= _LEAST_COUNT, F.col("n").between(1, _LEAST_COUNT - 1)
-    counts, seen = save_step_with(counts, steps, n=F.sum("n"), n_words=F.count_if(frequent), n_rare=F.count_if(rare))
+    frequent = F.col("n") >= _LEAST_COUNT
+    counts, seen = save_step_with(counts, steps, n=F.sum("n"), n_words=F.count_if(frequent))
     n_tokens = FIRST_WORD + seen["n_words"]
     if n_tokens > LAST_TOKEN:
         raise ValueError(f"{seen['n_words']} different words are too many for tokens of {TOKEN_BITS} bits")
@@ -112,7 +106,7 @@ def learn_vocabulary(texts: DataFrame, steps: str) -> Vocabulary:
     # Frequent words get small numbers, which compress best.
     ranked = with_row_index(counts.where(frequent).selectExpr("word", "-n AS rarity"), ["rarity", "word"])
     words = save_step(ranked.selectExpr("word", f"{FIRST_WORD} + row_index AS token"), steps)
-    return Vocabulary(words, n_tokens, seen["n"] or 0, seen["n_rare"])
+    return Vocabulary(words, n_tokens, seen["n"] or 0)
 
 
 def map_with_lexicon(

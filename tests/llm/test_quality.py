@@ -74,15 +74,13 @@ def test_sharded_joins_give_the_perplexity_of_the_formula(spark, tmp_path, eithe
     found = {row.key: row[1:] for row in perplexities(scored, model, cell_trigrams=300).collect()}
 
     lexicon, counts = Lexicon(vocabulary.words.toArrow()), Counter(" ".join(trusted).split())
-    n_rare = sum(count < 5 for count in counts.values())
-    sharers = dict.fromkeys(range(16, FIRST_WORD), n_rare + 1)
     probability = kneser_ney(trigrams(lexicon, *trusted), 3, vocabulary.n_tokens)
     assert sorted(lexicon.words["word"].to_pylist()) == sorted(word for word, count in counts.items() if count >= 5)
     assert sorted(lexicon.words["token"].to_pylist()) == list(range(FIRST_WORD, vocabulary.n_tokens))
-    assert n_rare and found.keys() == texts.keys()
+    assert found.keys() == texts.keys()
     assert sum(probability((0, 0, token)) for token in range(vocabulary.n_tokens)) == pytest.approx(1)
     for key, text in texts.items():
-        costs = [-math.log(probability(trigram) / sharers.get(trigram[2], 1)) for trigram in trigrams(lexicon, text)]
+        costs = [-math.log(probability(trigram)) for trigram in trigrams(lexicon, text)]
         assert found[key] == (len(costs), pytest.approx(math.exp(np.mean(costs)), rel=2e-4))
 
 
@@ -102,14 +100,6 @@ def test_every_frequent_word_keeps_its_own_counts_however_many_there_are(spark,
     assert found == pytest.approx(expected, rel=2e-4)
 
 
-def test_unseen_words_do_not_get_the_probability_of_all_rare_words_together(spark, tmp_path):
-    # Made-up text in which every other line has only words that occur nowhere else.
-    rare = [" ".join(f"r{line}x{place}" for place in range(100)) for line in range(41)]
-    trusted = [*rare[1:], *(prose(seed, 100) for seed in range(40))]
-    gibberish, ordinary = perplexities_after(spark, tmp_path, trusted, [rare[0], prose(99, 100)])
-    assert gibberish > 8 * ordinary
-
-
 def test_junk_goes_and_prose_stays_in_every_language(spark):
     clean = [(seed, prose(seed, 100 + seed, lang), lang) for seed, lang in enumerate(["aa", "bb"] * 150)]
     words = prose(999, 120).split()
