@@ -13,6 +13,8 @@ _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _ROW_BYTES, _SLOT_BYTES = 16, 8
 _SALT, _SALTS_PER_TASK = "_lookup_salt", 4
 _FILTER_WORDS = 1 << 22
+# As many words as fit the default broadcast limit, for the filters that one job makes several of.
+_SMALL_FILTER_WORDS = _DEFAULT_BROADCAST_LIMIT // (_ROW_BYTES + 2 * _SLOT_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -55,6 +57,19 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread: list
     return join_salted(rows, table, keys, spread, how)
 
 
+def join_exceptions(rows: DataFrame, table: DataFrame, keys: list[str], spread: list[str]) -> DataFrame:
+    """A left `join_lookup` that leaves rows without a match where they are, however large the table is.
+
+    Beyond the broadcast limit a Bloom filter of the table's keys picks the rows that need the shuffled join.
+    """
+    table, measured = materialize_with(table, n_bytes=total_bytes(table))
+    if measured["n_bytes"] <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), keys, "left")
+    words, may_match = _bloom_filter(table, keys, _SMALL_FILTER_WORDS)
+    joined = join_salted(rows.join(words, may_match, "semi"), table, keys, spread, "left")
+    return joined.unionByName(rows.join(words, may_match, "anti"), allowMissingColumns=True)
+
+
 def join_salted(rows: DataFrame, table: DataFrame, keys: list[str], spread: list[str], how: str = "inner") -> DataFrame:
     """A shuffled join in which the rows of one key are dealt to all tasks by their `spread` columns.
 
@@ -75,14 +90,18 @@ def fetch(rows: DataFrame, wanted: DataFrame, key: str, n_bytes: int | None = No
         wanted, measured = materialize_with(wanted, n_bytes=total_bytes(wanted))
         n_bytes = measured["n_bytes"]
     if n_bytes > broadcast_limit(rows.sparkSession):
-        word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
-        bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {key}) & 63)" for seed in range(2)))
-        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-        rows = rows.join(F.broadcast(words), may_be_wanted, "semi")
+        rows = rows.join(*_bloom_filter(wanted, [key], _FILTER_WORDS), "semi")
     return rows.join(with_join_hint(wanted, n_bytes), key)
 
 
+def _bloom_filter(table: DataFrame, keys: list[str], n_words: int) -> tuple[DataFrame, Column]:
+    """At most `n_words` rows to broadcast, and a join condition that the table's keys meet and few others do."""
+    word = F.pmod(F.xxhash64(*keys), F.lit(n_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {', '.join(keys)}) & 63)" for seed in range(2)))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
     """A value's slot in the row, and whatever it takes beyond that."""
     if isinstance(data_type, StringType | BinaryType):

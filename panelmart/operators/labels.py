@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions.text import folded
-from panelmart.operators.joins import join_lookup
+from panelmart.operators.joins import join_exceptions, join_lookup
 from panelmart.study import year_columns
 
 DIMENSIONS = ("country", "indicator")
@@ -17,13 +17,15 @@ def with_listed_entries(panel: DataFrame, countries: DataFrame, indicators: Data
     """Add each row's `country` and `indicator`: the `code` and `name` of the entry that it means, or null.
 
     A listed code decides, whatever the name says. Otherwise the name does, if it is that of exactly one
-    entry, ignoring case, outer white space and Unicode form. Each distinct label is resolved once.
+    entry, ignoring case, outer white space and Unicode form. Each distinct label is resolved once, and
+    rows that are labelled as listed need no shuffle to learn so.
     """
     rows = panel
     for dimension, register in zip(DIMENSIONS, (countries, indicators)):
-        meanings = _meanings(panel, register, dimension)
+        meanings = _meanings(panel, register, dimension).withColumn("deviates", F.lit(True))
         labelled = rows.withColumn("label", _label(dimension))
-        rows = join_lookup(labelled, meanings, ["label"], panel.columns, "left").drop("label")
+        rows = join_exceptions(labelled, meanings, ["label"], panel.columns)
+        rows = rows.withColumn(dimension, F.nvl2("deviates", dimension, "label")).drop("label", "deviates")
     return rows
 
 
@@ -53,13 +55,17 @@ def _label(dimension: str) -> Column:
 
 
 def _meanings(panel: DataFrame, register: DataFrame, dimension: str) -> DataFrame:
-    """Each distinct `label` of one dimension, with its entry in a column named after the dimension."""
+    """Each distinct `label` that is not its own entry, with its entry in a column named after the dimension."""
     entries = register.select(_label(dimension).alias("entry"))
     by_code = entries.select("entry.code", F.col("entry").alias("coded"))
     by_name = entries.select(_comparable("entry.name").alias("spelling"), "entry").groupBy("spelling")
     by_name = by_name.agg(F.max("entry").alias("named"), F.count("*").alias("n")).where("n = 1 AND spelling != ''")
+    as_listed = by_code.groupBy("code").agg(F.max("coded").alias("label"), F.count("*").alias("n"))
+    as_listed = as_listed.where("n = 1 AND code IS NOT NULL")
 
     labels = panel.select(_label(dimension).alias("label")).distinct()
+    # An anti join would be pushed below the `distinct`, and so shuffle a label per row.
+    labels = labels.join(as_listed.select("label", "n").hint("merge"), "label", "left").where("n IS NULL")
     labels = labels.select("label", "label.code", _comparable("label.name").alias("spelling"))
     labels = join_lookup(labels, by_code, ["code"], ["label"], "left")
     labels = join_lookup(labels, by_name, ["spelling"], ["label"], "left")
