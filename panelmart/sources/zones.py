@@ -18,6 +18,11 @@ from panelmart.study import BY_NAME, COUNTRY_HEADER, COUNTRY_KEY, INDICATOR_HEAD
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# By default a task sorts all its rows by partition before it writes any, and spills them once they outgrow
+# its memory. With a file open per partition it holds one small row group of each instead. Spark still sorts
+# whatever is left when a task meets more partitions than this.
+_UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": 32, "parquet.block.size": 8 << 20}
+
 
 def write_zone(rows: DataFrame, path: str) -> int:
     """Replace the content of a Parquet folder and return the number of rows written."""
@@ -57,7 +62,8 @@ def _replace(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> No
 
     def overwrite(content: DataFrame, target: str, **options: str) -> None:
         writer = content.write.options(partitionOverwriteMode="static", **options)
-        writer.parquet(target, "overwrite", list(partition_by) or None)
+        with settings(content.sparkSession, _UNSORTED_PARTITIONS if partition_by else {}):
+            writer.parquet(target, "overwrite", list(partition_by) or None)
 
     folder = Storage(rows.sparkSession, path)
     if not folder.exists() or not folder.has_data():

@@ -4,8 +4,10 @@ import re
 
 from panelmart.operators.joins import BROADCAST_LIMIT_SETTING
 from panelmart.operators.labels import with_listed_entries
+from panelmart.plans.zones import panel_to_observations
 from panelmart.session import settings
-from tests.support import frame, panel_row
+from panelmart.study import PANEL_YEARS
+from tests.support import frame, panel_row, rows_of, write_tables
 
 NO_BROADCAST = {
     BROADCAST_LIMIT_SETTING: 0,
@@ -39,3 +41,13 @@ def test_only_rows_with_deviating_labels_are_shuffled_to_resolve_them(spark):
     assert {(row.country_code, row.country_name): row.country for row in found} == dict(zip(labels, meant))
     assert [row.indicator for row in found] == [("x", "x")] * len(labels)
     assert count_shuffled(resolved, "y2013") == len(deviating)
+
+
+def test_observations_are_stored_by_year_without_being_sorted(spark, tmp_path):
+    rows = [panel_row(country, "x", list(map(float, PANEL_YEARS)), PANEL_YEARS[0]) for country in "ab"]
+    stored = panel_to_observations(spark, write_tables(tmp_path, raw_panel=rows))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in write and not re.search(r"\bSort\b", write)
+    assert {path.split("/")[-2] for path in stored.inputFiles()} == {f"obs_year={year}" for year in PANEL_YEARS}
+    assert rows_of(stored) == [(country, "x", year, year, 1, False) for country in "ab" for year in PANEL_YEARS]
