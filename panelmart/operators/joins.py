@@ -94,6 +94,23 @@ def fetch(rows: DataFrame, wanted: DataFrame, key: str, n_bytes: int | None = No
     return rows.join(with_join_hint(wanted, n_bytes), key)
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame, n_bytes: int) -> DataFrame:
+    """A semi join on all columns of `keys`, which take `n_bytes`. Hardly any of the other rows are shuffled."""
+    if n_bytes > broadcast_limit(rows.sparkSession):
+        rows = rows.join(*_bloom_filter(keys, keys.columns, _SMALL_FILTER_WORDS), "semi")
+    return rows.join(with_join_hint(keys, n_bytes), keys.columns, "semi")
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join on all columns of the stored `keys`. Hardly any of the rows that stay are shuffled."""
+    [n_bytes] = keys.agg(total_bytes(keys)).first()
+    if n_bytes <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(keys), keys.columns, "anti")
+    words, may_match = _bloom_filter(keys, keys.columns, _SMALL_FILTER_WORDS)
+    cleared = rows.join(words, may_match, "semi").join(keys.hint("merge"), keys.columns, "anti")
+    return cleared.unionByName(rows.join(words, may_match, "anti"))
+
+
 def _bloom_filter(table: DataFrame, keys: list[str], n_words: int) -> tuple[DataFrame, Column]:
     """At most `n_words` rows to broadcast, and a join condition that the table's keys meet and few others do."""
     word = F.pmod(F.xxhash64(*keys), F.lit(n_words))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmart.errors import LayoutError
-from panelmart.operators.joins import total_bytes, with_join_hint
+from panelmart.operators.joins import drop_keys, keep_keys, total_bytes
 from panelmart.scratch import materialize_with, no_rows, observed
 from panelmart.sources.storage import Storage, escape_glob
 
@@ -99,21 +99,25 @@ class KeyedTable:
         `matching` holds values for key columns, among them those that decide the bucket. Only rows with
         those values are returned, and only their buckets are read.
         """
-        state, buckets = self._state(before), None
+        state, buckets, n_bytes = self._state(before), None, 0
         if not state.base and not state.pending:
             return no_rows(self.spark, self._schema[:-2])
         if matching is not None:
+            # Keys are compared by their hashes too, which depend on their types.
+            matching = matching.select([F.col(key).cast(self._schema[key].dataType) for key in matching.columns])
             touched = F.collect_set(self._bucket_of(state))
             matching, seen = materialize_with(matching.distinct(), n_bytes=total_bytes(matching), buckets=touched)
-            matching, buckets = with_join_hint(matching, seen["n_bytes"]), set(seen["buckets"])
-        return self._newest(state, buckets, matching).where(~F.col(DELETED)).select(self._schema.names[:-2])
+            buckets, n_bytes = set(seen["buckets"]), seen["n_bytes"]
+        return self._newest(state, buckets, matching, n_bytes).where(~F.col(DELETED)).select(self._schema.names[:-2])
 
-    def _newest(self, state: _State, buckets: set[int] | None, matching: DataFrame | None = None) -> DataFrame:
+    def _newest(
+        self, state: _State, buckets: set[int] | None, matching: DataFrame | None = None, n_bytes: int = 0
+    ) -> DataFrame:
         """Each key's newest row in some buckets or in all. Deletions since the last compaction are rows too."""
 
         def narrowed(rows: DataFrame) -> DataFrame:
             rows = rows if buckets is None else rows.where(_is_one_of(buckets))
-            return rows if matching is None else rows.join(matching, matching.columns, "semi")
+            return rows if matching is None else keep_keys(rows, matching, n_bytes)
 
         base = narrowed(self._scan_base([pair for pair in state.base if buckets is None or pair[0] in buckets]))
         slots = [slot for slot, touched in state.pending if buckets is None or buckets.intersection(touched)]
@@ -124,8 +128,10 @@ class KeyedTable:
         if len(slots) > 1:
             rank = F.row_number().over(Window.partitionBy(self.keys).orderBy("_age"))
             newest = changed.withColumn("_age", rank).where("_age = 1")
-        # The base is most of the table. While the changed keys are few, it is not shuffled.
-        return newest.drop("_age").unionByName(base.join(changed.select(self.keys), self.keys, "anti"))
+        # Unless `matching` has narrowed it, the base is most of the table, and its unchanged rows stay where they are.
+        replaced = changed.select(self.keys)
+        unchanged = drop_keys(base, replaced) if matching is None else base.join(replaced, self.keys, "anti")
+        return newest.drop("_age").unionByName(unchanged)
 
     def _compacted(self, state: _State) -> _State:
         """Fold the pending batches into their buckets. Their deletions stay one turn, so no bucket is empty."""

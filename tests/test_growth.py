@@ -2,10 +2,13 @@
 
 import re
 
+import pytest
+
 from panelmart.operators.joins import BROADCAST_LIMIT_SETTING
 from panelmart.operators.labels import with_listed_entries
 from panelmart.plans.zones import panel_to_observations
 from panelmart.session import settings
+from panelmart.sources.keyed_table import KeyedTable
 from panelmart.study import PANEL_YEARS
 from tests.support import frame, panel_row, rows_of, write_tables
 
@@ -51,3 +54,15 @@ def test_observations_are_stored_by_year_without_being_sorted(spark, tmp_path):
     assert "WriteFiles" in write and not re.search(r"\bSort\b", write)
     assert {path.split("/")[-2] for path in stored.inputFiles()} == {f"obs_year={year}" for year in PANEL_YEARS}
     assert rows_of(stored) == [(country, "x", year, year, 1, False) for country in "ab" for year in PANEL_YEARS]
+
+
+@pytest.mark.parametrize("wanted", [None, range(985, 1005)])
+def test_a_stored_table_shuffles_only_the_rows_that_are_changed_or_asked_for(spark, tmp_path, wanted):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, payload string", ["id"])
+    table.initialize(spark.range(1000).selectExpr("id", "'old' AS payload"))
+    table.commit(0, spark.range(995, 1002).selectExpr("id", "'new' AS payload"))
+    with settings(spark, NO_BROADCAST):
+        rows = table.read(matching=wanted and spark.range(wanted.start, wanted.stop))
+        found = rows_of(rows)
+    assert found == [(n, "old" if n < 995 else "new") for n in range(1002) if wanted is None or n in wanted]
+    assert 0 < count_shuffled(rows, "payload") < 30
