@@ -15,8 +15,8 @@ from panelmart.operators.stacking import numbered_names
 from panelmart.scratch import materialize
 from panelmart.study import BY_NAME, COUNTRY_KEY, STUDY, STUDY_INDICATORS, TRUSTED_YEARS, measure_name, year_columns
 
-# Up to here one conditional aggregate per measure is faster than a pivot, and saves it a shuffle.
-# A stream cannot pivot, so it takes the aggregate for any number.
+# Up to here one conditional aggregate per measure is faster than gathering a map, and saves a shuffle.
+# A stream cannot aggregate twice, so it takes the conditional aggregates for any number.
 _FEW_MEASURES = 32
 
 
@@ -60,8 +60,13 @@ def country_matrix(
     else:
         # One row per column of the result, so the schema bounds what is broadcast.
         places = F.broadcast(numbered_names(panel.sparkSession, names, "indicator_name"))
-        countries = means.join(places, "indicator_name").groupBy("country_name")
-        matrix = countries.pivot("place", list(range(len(names)))).max("avg_value")
+        series = means.join(places, "indicator_name").groupBy("country_name", "place")
+        cells = series.agg(F.max("avg_value").alias("avg_value"))
+        # A pivot would hold a slot per column for every country that a task meets. A map holds only what is
+        # reported, and becomes columns one row at a time.
+        reported = F.map_from_entries(F.collect_list(F.struct("place", "avg_value")))
+        countries = cells.repartition("country_name").groupBy("country_name").agg(reported.alias("reported"))
+        matrix = countries.selectExpr("country_name", *(f"reported[{place}]" for place in range(len(names))))
     return matrix.toDF(COUNTRY_KEY, *map(measure_name, names))
 
 

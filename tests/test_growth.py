@@ -6,11 +6,12 @@ import pytest
 
 from panelmart.operators.joins import BROADCAST_LIMIT_SETTING
 from panelmart.operators.labels import with_listed_entries
+from panelmart.operators.refining import country_matrix
 from panelmart.plans.zones import panel_to_observations
 from panelmart.session import settings
 from panelmart.sources.keyed_table import KeyedTable
 from panelmart.study import PANEL_YEARS
-from tests.support import frame, panel_row, rows_of, write_tables
+from tests.support import frame, panel_row, plan_of, rows_of, write_tables
 
 NO_BROADCAST = {
     BROADCAST_LIMIT_SETTING: 0,
@@ -66,3 +67,12 @@ def test_a_stored_table_shuffles_only_the_rows_that_are_changed_or_asked_for(spa
         found = rows_of(rows)
     assert found == [(n, "old" if n < 995 else "new") for n in range(1002) if wanted is None or n in wanted]
     assert 0 < count_shuffled(rows, "payload") < 30
+
+
+def test_a_wide_matrix_holds_no_slot_per_column_while_it_groups(spark):
+    names = [f"x{n:03}" for n in range(120)]
+    series = [("a", "x000", 1.0), ("a", "x000", 3.0), ("a", "x119", -2.0), ("b", "x001", None)]
+    panel = frame(spark, "raw_panel", [panel_row(country, name, [value] * 10) for country, name, value in series])
+    matrix = country_matrix(panel, names)
+    assert set(re.findall(r"Aggregate Attributes \[(\d+)]", plan_of(matrix, "formatted"))) == {"1"}
+    assert rows_of(matrix) == [("a", 3.0, *[None] * 118, -2.0), ("b", None, 0.0, *[None] * 118)]
