@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import to_series
 from panelmart.operators.revisions import REVISION_TYPE, addresses_cell, apply_updates, count_corrected, series_updates
+from panelmart.scratch import materialize
 from panelmart.sources.keyed_table import KeyedTable
 from panelmart.sources.zones import append_unseen
 from panelmart.study import BY_CODE, DECADE, PANEL_YEARS, year_columns
@@ -26,6 +27,8 @@ class RevisedPanel:
 
     def merge(self, revisions: DataFrame) -> None:
         """Upsert a batch of corrections and withdrawals. Batches may come in any order, and more than once."""
+        # The quarantine, the lookup and the updates all need the batch, which may be cut from a much longer log.
+        revisions = materialize(revisions)
         append_unseen(revisions.where(~addresses_cell()), self.quarantine, "revision_id")
         self.table.commit(self.table.next_batch(), _revised(self.table, revisions, PANEL_YEARS))
 

@@ -119,19 +119,25 @@ class KeyedTable:
             rows = rows if buckets is None else rows.where(_is_one_of(buckets))
             return rows if matching is None else keep_keys(rows, matching, n_bytes)
 
-        base = narrowed(self._scan_base([pair for pair in state.base if buckets is None or pair[0] in buckets]))
+        sides = [pair for pair in state.base if buckets is None or pair[0] in buckets]
         slots = [slot for slot, touched in state.pending if buckets is None or buckets.intersection(touched)]
+        base = self._scan_base(sides)
         if not slots:
-            return base
-        scans = [self._scan_slot(slot).withColumn("_age", F.lit(age)) for age, slot in enumerate(reversed(slots))]
-        changed = newest = narrowed(reduce(DataFrame.union, scans))
-        if len(slots) > 1:
-            rank = F.row_number().over(Window.partitionBy(self.keys).orderBy("_age"))
-            newest = changed.withColumn("_age", rank).where("_age = 1")
-        # Unless `matching` has narrowed it, the base is most of the table, and its unchanged rows stay where they are.
-        replaced = changed.select(self.keys)
-        unchanged = drop_keys(base, replaced) if matching is None else base.join(replaced, self.keys, "anti")
-        return newest.drop("_age").unionByName(unchanged)
+            return narrowed(base)
+        layers = [self._scan_slot(slot) for slot in reversed(slots)]
+        if matching is not None and sides:
+            layers.append(base)
+        aged = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)]
+        versions = newest = narrowed(reduce(DataFrame.unionByName, aged))
+        if len(layers) > 1:
+            # For a rank limit Spark would sort before the shuffle too, in vain: no layer holds a key twice.
+            newer = F.lag("_age").over(Window.partitionBy(self.keys).orderBy("_age"))
+            newest = versions.withColumn("_newer", newer).where("_newer IS NULL")
+        newest = newest.select(self._schema.names)
+        if matching is not None:
+            return newest
+        # Without `matching` the base is most of the table, and its unchanged rows stay where they are.
+        return newest.unionByName(drop_keys(narrowed(base), versions.select(self.keys)))
 
     def _compacted(self, state: _State) -> _State:
         """Fold the pending batches into their buckets. Their deletions stay one turn, so no bucket is empty."""

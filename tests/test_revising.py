@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from panelmart.errors import LayoutError
 from panelmart.jobs.revising import RevisedMeans, RevisedPanel
 from panelmart.operators.batches import in_batches
+from panelmart.operators.joins import BROADCAST_LIMIT_SETTING
 from panelmart.plans.common_sql import ZERO_FILLED_MEAN, revised_panel
 from panelmart.plans.revisions import MERGE_REVISIONS_SQL
+from panelmart.session import settings
 from panelmart.sources.keyed_table import DELETED, KeyedTable
 from panelmart.sources.tables import read_panel, read_table
 from panelmart.study import DECADE
@@ -64,6 +66,29 @@ def test_a_merge_reads_and_compacts_only_the_bucket_that_it_touches(spark, small
     assert before < after and len(after - before) == 1
 
 
+def test_a_merge_scans_its_batch_and_each_part_of_the_table_once(spark, small_dir, tmp_path, stored_plans):
+    panel = RevisedPanel(spark, str(tmp_path))
+    panel.initialize(read_panel(spark, small_dir))
+    batches = in_batches(read_table(spark, small_dir, "cell_revisions"), F.col("received_at"))
+    for n_earlier, revisions in enumerate(batches):
+        stored_plans.clear()
+        panel.merge(revisions)
+        scans = re.findall(r"\) Scan parquet *\nOutput .*", "".join(stored_plans))
+        assert sum("obs_year" in columns for columns in scans) == 1
+        assert sum("_bucket" in columns for columns in scans) == 1 + n_earlier
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_LIMIT_SETTING: 0}])
+def test_a_lookup_finds_the_newest_row_among_stored_and_pending_ones(spark, table, limits):
+    table.initialize(changes(spark, a=0, b=0, c=0, d=0, unasked=0))
+    table.commit(0, changes(spark, b=1, c=None, d=1, e=1))
+    table.commit(1, changes(spark, c=2, d=None, e=2))
+    wanted = spark.createDataFrame([(key,) for key in [*"aabcdez", None]], "key string")
+    with settings(spark, limits):
+        assert rows_of(table.read(1, wanted)) == [("a", 0), ("b", 1), ("d", 1), ("e", 1)]
+        assert rows_of(table.read(matching=wanted)) == [("a", 0), ("b", 1), ("c", 2), ("e", 2)]
+
+
 def test_a_half_written_batch_is_invisible_until_it_is_written_again(spark, table, tmp_path):
     table.commit(0, changes(spark, a=1))
     unfinished = changes(spark, a=2, b=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -121,6 +146,19 @@ def test_unusable_revisions_are_quarantined_once(spark, tmp_path):
     assert rows_of(panel.read()) == [("a", "x", 1.0, *[None] * 24, 1)]
 
 
+def test_empty_repeated_late_and_unlabelled_revisions_do_no_harm(spark, tmp_path):
+    panel = RevisedPanel(spark, str(tmp_path))
+    series = [("a", [1.0, 5.0]), ("a", [2.0, None]), ("b", [3.0, 3.0]), (None, [9.0, 9.0])]
+    panel.initialize(frame(spark, "raw_panel", [panel_row(country, "x", values, 2000) for country, values in series]))
+    withdrawal, unlabelled = revision_row(1, ("a", "x", 2001), None, 10), revision_row(2, (None, "x", 2000), 7.0, 0)
+    late, added = revision_row(3, ("a", "x", 2001), 8.0, 5), revision_row(4, ("", "x", 2000), 4.0, 0)
+    for batch in ([], [withdrawal, withdrawal, unlabelled], [unlabelled], [late, added, withdrawal]):
+        panel.merge(frame(spark, "cell_revisions", batch))
+    stored = panel.read().select("country_code", "y2000", "y2001", "n_revised")
+    assert rows_of(stored) == [("", 4.0, None, 1), ("a", 2.0, None, 1), ("b", 3.0, 3.0, 0)]
+    assert [row.asDict() for row in spark.read.parquet(panel.quarantine).collect()] == [unlabelled]
+
+
 def test_only_new_and_changed_means_are_reported(spark, tmp_path):
     means = RevisedMeans(spark, str(tmp_path))
     means.initialize(frame(spark, "raw_panel", [panel_row(country, "x", [10.0] * 10) for country in "abcd"]))
