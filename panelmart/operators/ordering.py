backfill_refined_history: find figures in force with running maxima

Symptom: Backfilling 24 MB of files wrote 170 MB of shuffle and read 207 MB.
Evidence: The segment tree made a row per level of each span and change. 173,800 spans became 3.4 million rows in one join (94 MB), and its 1.4 million results (34 MB) were read twice.
Fix: A span now gives two rows, its start and its stop, and the levels are running maxima over them. They run in range slices sized by the number of spans, so a pair that every file reports is still spread over tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 517 -> 434 s, shuffle 1.80 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 554 -> 138 MB; at 6 GB of input CPU 1609 -> 1142 s, shuffle 11.26 -> 0.69 GB, spill 0.91 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 705 -> 138 MB; with hot keys, at 1 GB of input CPU 447 -> 395 s, shuffle 1.51 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 554 -> 136 MB.

@@ -65,14 +65,17 @@ class Sliced:
     source: DataFrame
     # The hash of every prefix of the keys with which a slice other than the first begins.
     edges: list[int]
+    n_slices: int
 
     @classmethod
-    def along(cls, rows: DataFrame, keys: Sequence[str]) -> "Sliced":
-        """Cut rows along two or more ascending keys. Rows that tie in all of them share a slice."""
-        numbered = (
-            rows.repartitionByRange(*keys)
-            .sortWithinPartitions(*keys[:-1])
-            .withColumns({SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    def along(cls, rows: DataFrame, keys: Sequence[str], n_slices: int | None = None) -> "Sliced":
+        """Cut rows along two or more ascending keys. Rows that tie in all of them share a slice.
+
+        Without `n_slices`, adaptive execution sizes the slices by their shuffled bytes.
+        """
+        cut = rows.repartitionByRange(*keys) if n_slices is None else rows.repartitionByRange(n_slices, *keys)
+        numbered = cut.sortWithinPartitions(*keys[:-1]).withColumns(
+            {SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
         opens_slice = (F.col(SLICE) > 0) & (F.col("_id") % _IDS_PER_PARTITION == 0)
         prefixes = F.array(*(F.xxhash64(*keys[:length]) for length in range(1, len(keys))))
@@ -80,14 +83,23 @@ class Sliced:
         stored, seen = materialize_with(
             numbered, last=F.max(SLICE), edges=F.flatten(F.collect_set(F.when(opens_slice, prefixes)))
         )
-        stored = stored.drop("_id")
-        return cls(stored.repartitionById((seen["last"] or 0) + 1, SLICE), list(keys), stored, list(seen["edges"]))
+        stored, n_slices = stored.drop("_id"), (seen["last"] or 0) + 1
+        return cls(stored.repartitionById(n_slices, SLICE), list(keys), stored, list(seen["edges"]), n_slices)
 
     def where(self, condition: Column) -> "Sliced":
         """The rows that meet a condition, in the same slices."""
         kept = self.rows.where(condition)
         return replace(self, rows=kept, source=kept)
 
+    def select(self, *columns: Column | str) -> "Sliced":
+        """The same rows with `SLICE`, the keys and other columns. Aggregate new ones only once `materialized`."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def materialized(self) -> "Sliced":
+        """The same rows in the same slices, computed once rather than again for each later summary."""
+        stored = materialize(self.rows)
+        return replace(self, rows=stored.repartitionById(self.n_slices, SLICE), source=stored)
+
     def with_running(self, group: Sequence[str], **columns: Running) -> "Sliced":
         """Add running aggregates. `group` is a prefix of the keys, without nulls; the other keys give the order."""
         part, order = [SLICE, *group], self.keys[len(group) :]

@@ -1,12 +1,19 @@
 """What every past refresh published, worked out from the versions of the files instead of by replaying them.
 
 Refreshes are numbered by time. A version of a file is in force for a span of those numbers, and a
-published figure is the greatest mean among the spans in force. That maximum over overlapping spans is
-taken through a segment tree, laid out as rows: a span is filed under the few aligned ranges of 2^level
-refreshes that make it up, and a refresh looks into the one range per level that holds it. So neither a
-pair that all files report nor a long time line is ever gathered in one task.
+published figure is the greatest mean among the spans in force.
+
+A running maximum cannot forget a span that has stopped, so each span is seen as two halves. Its level is
+the highest bit in which its start and stop differ. With time cut into blocks of 2^level refreshes, the two
+lie in neighbouring blocks: one half runs from the start to the end of its block, and the other from the
+beginning of the next block to the stop. At a refresh, the spans of a level that are in force are therefore
+those that have started in its block and those that will stop in it. That takes two running maxima per level,
+over just two rows per span. They run in slices, so neither a pair that all files report nor a long time line
+is ever gathered in one task.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +21,14 @@ from panelmart.functions.means import zero_filled_mean
 from panelmart.operators.cells import with_all_of
 from panelmart.operators.deliveries import is_panel_file, version
 from panelmart.operators.joins import fetch
-from panelmart.operators.ordering import Running, Sliced, with_running
+from panelmart.operators.ordering import SLICE, Running, Sliced, with_running
 from panelmart.operators.panel_files import clean_files
-from panelmart.scratch import materialize, materialize_with
+from panelmart.scratch import materialize_with
 from panelmart.study import BY_NAME
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# A slice is sorted with a column per level, which its shuffled bytes do not show. So it is sized by its rows.
+SPANS_PER_SLICE = 25_000
 
 
 def published_history(files: DataFrame, minutes: int = 20) -> DataFrame:
@@ -37,11 +46,12 @@ def published_history(files: DataFrame, minutes: int = 20) -> DataFrame:
         "latest.file_id", f"start - {first}L AS start", f"coalesce(stop - {first}L, {1 << n_levels}L) AS stop"
     )
     records = with_all_of(clean_files(fetch(versions, spans, "file_id"), ["file_id", "start", "stop"]), BY_NAME)
-    means = materialize(records.groupBy(*BY_NAME, "start", "stop").agg(F.max(zero_filled_mean()).alias("mean")))
+    means = records.groupBy(*BY_NAME, "start", "stop").agg(F.max(zero_filled_mean()).alias("mean"))
+    means, counted = materialize_with(means, n_spans=F.count("*"))
 
     differs = ~F.equal_null("previous.mean", "mean")
     runs = (
-        Sliced.along(_greatest_in_force(means, n_levels), [*BY_NAME, "refresh"])
+        _greatest_in_force(means, counted["n_spans"], n_levels)
         .with_running(BY_NAME, previous=Running("max", F.struct("refresh", "mean")))
         .where(differs)
         .with_running(BY_NAME, next_change=Running("min", "refresh", "after"))
@@ -65,19 +75,33 @@ def _next_refresh(minutes: int) -> Column:
     return F.expr(f"({micros} + pmod(-{micros}, {period}L)) div {period}L")
 
 
-def _greatest_in_force(means: DataFrame, n_levels: int) -> DataFrame:
+def _greatest_in_force(means: DataFrame, n_spans: int, n_levels: int) -> Sliced:
     """For each pair and each `refresh` at which one of its spans starts or stops, the greatest `mean` or null."""
-    level = F.expr(f"explode(sequence(0, {n_levels})) AS level")
-    inside = means.select("*", level).selectExpr(
-        *BY_NAME, "mean", "level", "-shiftright(-start, level) AS low", "shiftright(stop, level) AS high"
-    )
-    # Of the ranges inside a span, only those at its ends can have a parent that reaches outside.
-    ends = "explode(array_compact(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))) AS node"
-    nodes = inside.where("low < high").selectExpr(*BY_NAME, "level", "mean", ends)
-    nodes = nodes.groupBy(*BY_NAME, "level", "node").agg(F.max("mean").alias("mean"))
-
-    changes = means.select(*BY_NAME, F.explode(F.array("start", "stop")).alias("refresh"))
-    changes = changes.where(F.col("refresh") < 1 << n_levels).distinct()
-    looks = changes.select("*", level).withColumn("node", F.expr("shiftright(refresh, level)"))
-    found = looks.join(nodes, [*BY_NAME, "level", "node"], "left")
-    return found.groupBy(*BY_NAME, "refresh").agg(F.max("mean").alias("mean"))
+    ends = means.selectExpr(*BY_NAME, "stack(2, start, stop, stop, start) AS (refresh, other_end)", "mean")
+    n_slices = min(n_spans // SPANS_PER_SLICE + 1, int(means.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sliced = Sliced.along(ends.where(F.col("refresh") < 1 << n_levels), [*BY_NAME, "refresh", "other_end"], n_slices)
+    sliced = _with_greatest_half(sliced, "after", n_levels, next_end=Running("min", "refresh", "after"))
+    sliced = _with_greatest_half(sliced, "before", n_levels)
+
+    # Only a refresh's last row has all of its starts behind it and none of its stops ahead.
+    changes = sliced.where(~F.equal_null("next_end", "refresh"))
+    greatest = F.greatest("mean_before", F.expr("if(refresh < other_end, mean, NULL)"), "mean_after")
+    return changes.select(SLICE, *changes.keys, greatest.alias("mean")).materialized()
+
+
+def _with_greatest_half(ends: Sliced, frame: Literal["before", "after"], n_levels: int, **others: Running) -> Sliced:
+    """Add the greatest mean of the halves that cover a row, and any `others` that can share the pass.
+
+    It is `mean_before` for the halves that start before the row, and `mean_after` for those that stop after it.
+    """
+    direction = 1 if frame == "before" else -1
+    opens_half = (F.col("other_end") - F.col("refresh")) * direction > 0
+    nearest, covering = {}, []
+    for level in range(n_levels + 1):
+        name, block = f"level_{level}", F.shiftright("refresh", level) * direction
+        has_level = F.expr(f"shiftright(refresh ^ other_end, {level}) = 1")
+        # Structs compare field by field, so this is the greatest mean of the nearest block that has one.
+        nearest[name] = Running("max", F.when(opens_half & has_level, F.struct(block.alias("block"), "mean")), frame)
+        covering.append(F.when(F.col(f"{name}.block") == block, F.col(f"{name}.mean")))
+    greatest = F.array_max(F.array(*covering)).alias(f"mean_{frame}")
+    return ends.with_running(BY_NAME, **nearest, **others).select(*ends.rows.columns, *others, greatest)

@@ -6,12 +6,13 @@ import pytest
 
 from panelmart.operators.joins import BROADCAST_LIMIT_SETTING
 from panelmart.operators.labels import with_listed_entries
+from panelmart.operators.published_history import published_history
 from panelmart.operators.refining import country_matrix
 from panelmart.plans.zones import panel_to_observations
 from panelmart.session import settings
 from panelmart.sources.keyed_table import KeyedTable
-from panelmart.study import PANEL_YEARS
-from tests.support import frame, panel_row, plan_of, rows_of, write_tables
+from panelmart.study import LIFE_TOTAL, PANEL_YEARS
+from tests.support import file_row, frame, panel_row, panel_text, plan_of, rows_of, write_tables
 
 NO_BROADCAST = {
     BROADCAST_LIMIT_SETTING: 0,
@@ -69,6 +70,24 @@ def test_a_stored_table_shuffles_only_the_rows_that_are_changed_or_asked_for(spa
     assert 0 < count_shuffled(rows, "payload") < 30
 
 
+def test_a_history_shuffles_a_few_rows_per_record_however_long_its_time_line_is(spark, monkeypatch):
+    n_files, minutes_apart = 60, 100_003
+    texts = [panel_text(("x", LIFE_TOTAL, n)) for n in range(n_files)]
+    versions = [file_row(n, f"{n % 7}/panel.csv", text, n * minutes_apart) for n, text in enumerate(texts)]
+    files = frame(spark, "extracted_files", versions)
+    steps, checkpoint = [], type(files).checkpoint
+
+    def recording(rows):
+        steps.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(files), "checkpoint", recording)
+    with settings(spark, NO_BROADCAST):
+        history = published_history(files)
+        assert [row[-1] for row in rows_of(history)] == list(range(n_files))
+    assert 0 < sum(count_shuffled(rows, "country_name") for rows in [*steps, history]) < 8 * n_files
+
+
 def test_a_wide_matrix_holds_no_slot_per_column_while_it_groups(spark):
     names = [f"x{n:03}" for n in range(120)]
     series = [("a", "x000", 1.0), ("a", "x000", 3.0), ("a", "x119", -2.0), ("b", "x001", None)]
