@@ -14,6 +14,8 @@ from panelmart.operators.joins import fetch
 from panelmart.study import BY_NAME, DECADE, STUDY_INDICATORS, TRUSTED_YEARS, year_columns
 
 LINES_PER_PIECE = 500
+# A text up to this size is a small part of an input split, so the task that reads it can parse it too.
+SMALL_FILE_BYTES = 8 << 20
 
 
 def open_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -54,14 +56,16 @@ def reports_one_of(line: Column, indicators: Sequence[str]) -> Column:
     return csv.field_is_one_of(line, csv.INDICATOR_FIELD, indicators)
 
 
-def indicator_lines(opened: DataFrame, key: Sequence[str], indicators: Sequence[str]) -> DataFrame:
+def indicator_lines(opened: DataFrame, key: Sequence[str], indicators: Sequence[str], spread: bool = True) -> DataFrame:
     """One row per record of these indicators in opened files: the file's other columns and the `line`.
 
-    Other records are dropped where the file is read. Only the rest is dealt out in pieces to be parsed.
+    Other records are dropped where the file is read. With `spread`, the rest is dealt out in pieces to be parsed.
     """
     lines = opened.select("*", F.posexplode_outer(csv.split_lines(F.col("file_text"))).alias("place", "line"))
     kept = lines.drop("file_text").where(reports_one_of(F.col("line"), indicators))
-    return kept.repartition(*key, F.expr(f"place div {LINES_PER_PIECE}")).drop("place")
+    if spread:
+        kept = kept.repartition(*key, F.expr(f"place div {LINES_PER_PIECE}"))
+    return kept.drop("place")
 
 
 def trusted_records(lines: DataFrame, keep: Sequence[str], years: range = TRUSTED_YEARS) -> DataFrame:
@@ -81,11 +85,18 @@ def trusted_records(lines: DataFrame, keep: Sequence[str], years: range = TRUSTE
 
 
 def clean_files(
-    files: DataFrame, key: Sequence[str], indicators: Sequence[str] = STUDY_INDICATORS, years: range = TRUSTED_YEARS
+    files: DataFrame,
+    key: Sequence[str],
+    indicators: Sequence[str] = STUDY_INDICATORS,
+    years: range = TRUSTED_YEARS,
+    spread: bool = True,
 ) -> DataFrame:
-    """The trusted records of the files whose header is accepted, each with its file's `key`. Works on streams too."""
+    """The trusted records of the files whose header is accepted, each with its file's `key`. Works on streams too.
+
+    `spread` shuffles the lines, so that many tasks parse one file. Only texts above `SMALL_FILE_BYTES` need that.
+    """
     accepted = with_verdict(open_files(files, key), years).where("verdict = 'ok'")
-    return trusted_records(indicator_lines(accepted, key, indicators), key, years)
+    return trusted_records(indicator_lines(accepted, key, indicators, spread), key, years)
 
 
 def check_headers(versions: DataFrame, years: range = TRUSTED_YEARS) -> DataFrame:

@@ -22,7 +22,7 @@ from panelmart.operators.cells import with_all_of
 from panelmart.operators.deliveries import is_panel_file, version
 from panelmart.operators.joins import fetch
 from panelmart.operators.ordering import SLICE, Running, Sliced, with_running
-from panelmart.operators.panel_files import clean_files
+from panelmart.operators.panel_files import SMALL_FILE_BYTES, clean_files
 from panelmart.scratch import materialize_with
 from panelmart.study import BY_NAME
 
@@ -37,16 +37,21 @@ def published_history(files: DataFrame, minutes: int = 20) -> DataFrame:
     The value was published from `valid_from` until just before `valid_to`, which is null while it stands.
     """
     versions = files.where(is_panel_file() & F.isnotnull("file_text"))
-    read = versions.groupBy("rel_path", _next_refresh(minutes).alias("start")).agg(F.max(version()).alias("latest"))
-    read, seen = materialize_with(read, first=F.min("start"), last=F.max("start"))
+    read = (
+        versions.withColumn("n_bytes", F.octet_length("file_text"))
+        .groupBy("rel_path", _next_refresh(minutes).alias("start"))
+        .agg(F.max(version("n_bytes")).alias("latest"))
+    )
+    read, seen = materialize_with(read, first=F.min("start"), last=F.max("start"), largest=F.max("latest.n_bytes"))
     first = seen["first"] or 0
     n_levels = ((seen["last"] or 0) - first).bit_length()
 
     spans = with_running(read, ["rel_path"], ["start"], stop=Running("min", "start", "after")).selectExpr(
         "latest.file_id", f"start - {first}L AS start", f"coalesce(stop - {first}L, {1 << n_levels}L) AS stop"
     )
-    records = with_all_of(clean_files(fetch(versions, spans, "file_id"), ["file_id", "start", "stop"]), BY_NAME)
-    means = records.groupBy(*BY_NAME, "start", "stop").agg(F.max(zero_filled_mean()).alias("mean"))
+    any_is_large = (seen["largest"] or 0) > SMALL_FILE_BYTES
+    records = clean_files(fetch(versions, spans, "file_id"), ["file_id", "start", "stop"], spread=any_is_large)
+    means = with_all_of(records, BY_NAME).groupBy(*BY_NAME, "start", "stop").agg(F.max(zero_filled_mean()).alias("mean"))
     means, counted = materialize_with(means, n_spans=F.count("*"))
 
     differs = ~F.equal_null("previous.mean", "mean")

@@ -1,10 +1,12 @@
 """The history of published figures where many versions overlap. All files are made up, the damaged ones too."""
 
 import random
+import re
 
 import pytest
 
 from panelmart.operators import published_history
+from panelmart.operators.panel_files import SMALL_FILE_BYTES
 from panelmart.plans.deliveries import BACKFILL_REFINED_HISTORY_SQL, backfill_refined_history
 from panelmart.session import settings
 from panelmart.study import INFANT_DEATHS, LIFE_TOTAL
@@ -38,3 +40,15 @@ def test_a_version_that_comes_twice_counts_once(spark, tmp_path):
     versions = [file_row(n, "a/panel.csv", text, 20 * n) for n, text in enumerate(texts)]
     history = backfill_refined_history(spark, write_tables(tmp_path, extracted_files=versions * 2))
     assert rows_of(history) == [("x", LIFE_TOTAL, at(0), at(40), 70), ("x", LIFE_TOTAL, at(40), at(60), 60)]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_lines_are_shuffled_only_if_a_file_is_too_large_for_one_task(spark, tmp_path, stored_plans, is_large):
+    other_record = "z" * 1023 + "\n"
+    padding = other_record * (SMALL_FILE_BYTES // len(other_record) if is_large else 1)
+    texts = [panel_text(("x", LIFE_TOTAL, 60)), panel_text(("x", LIFE_TOTAL, 70), (None, LIFE_TOTAL, 99)) + padding]
+    versions = [file_row(n, f"{n}/panel.csv", text, 20 * n) for n, text in enumerate([*texts, None, ""])]
+    history = backfill_refined_history(spark, write_tables(tmp_path, extracted_files=versions))
+    assert rows_of(history) == [("x", LIFE_TOTAL, at(0), at(20), 60), ("x", LIFE_TOTAL, at(20), None, 70)]
+    moved = "".join(re.findall(r"\) (?:Exchange|Sort)\nInput .*", "".join(stored_plans)))
+    assert ("line#" in moved, "file_text#" in moved) == (is_large, False)
