@@ -101,9 +101,13 @@ def keep_keys(rows: DataFrame, keys: DataFrame, n_bytes: int) -> DataFrame:
     return rows.join(with_join_hint(keys, n_bytes), keys.columns, "semi")
 
 
-def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """An anti join on all columns of the stored `keys`. Hardly any of the rows that stay are shuffled."""
-    [n_bytes] = keys.agg(total_bytes(keys)).first()
+def drop_keys(rows: DataFrame, keys: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """An anti join on all columns of the stored `keys`. Hardly any of the rows that stay are shuffled.
+
+    The keys are scanned once more to measure them, unless `n_bytes` gives their size.
+    """
+    if n_bytes is None:
+        [n_bytes] = keys.agg(total_bytes(keys)).first()
     if n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(keys), keys.columns, "anti")
     words, may_match = _bloom_filter(keys, keys.columns, _SMALL_FILTER_WORDS)

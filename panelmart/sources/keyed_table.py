@@ -24,12 +24,20 @@ class _State:
     """Where the rows are after a batch.
 
     `base` pairs each bucket with the side that holds it. `pending` pairs the slot of each batch since
-    the last compaction with the buckets that it touched, oldest first.
+    the last compaction with the buckets that it touched, oldest first. `key_bytes` is the size of those
+    batches' keys. Older marks lack it, and readers then measure the keys until the next compaction.
     """
 
     n_buckets: int
     base: list = field(default_factory=list)
     pending: list = field(default_factory=list)
+    key_bytes: int | None = None
+
+    def with_batch(self, slot: int, buckets: list[int], key_bytes: int) -> "_State":
+        """The state with one more pending batch."""
+        earlier = self.key_bytes if self.pending else 0
+        total = None if earlier is None else earlier + key_bytes
+        return replace(self, pending=[*self.pending, (slot, buckets)], key_bytes=total)
 
 
 class KeyedTable:
@@ -67,7 +75,8 @@ class KeyedTable:
         """Store the rows that the table starts with, unless it has been started before."""
         if not self._marks():
             state = self._state()
-            rows, written = self._stored_form(rows, state, spread=True)
+            rows = self._stored_form(rows, state).hint("rebalance", _BUCKET)
+            rows, written = observed(rows, buckets=F.collect_set(_BUCKET))
             self._write_base(rows, F.lit(0), "static")
             self._mark("initial", _INITIAL, replace(state, base=[(bucket, 0) for bucket in written.get["buckets"]]))
 
@@ -83,11 +92,13 @@ class KeyedTable:
         """Upsert one row per key. A row whose optional `DELETED` column is true deletes its key."""
         state = self._state(before=batch)
         slot = (state.pending[-1][0] + 1) % (2 * self.compact_every) if state.pending else 0
-        changes, written = self._stored_form(changes, state, spread=False)
+        changes = self._stored_form(changes, state).sortWithinPartitions(_BUCKET, *self.keys)
+        key_bytes = total_bytes(changes.select(self.keys))
+        changes, written = observed(changes, buckets=F.collect_set(_BUCKET), key_bytes=key_bytes)
         changes.write.mode("overwrite").parquet(f"{self.path}/slot_{slot}")
         if len(state.pending) >= self.compact_every:
             state = self._compacted(state)
-        self._mark(f"slot_{slot}", batch, replace(state, pending=[*state.pending, (slot, written.get["buckets"])]))
+        self._mark(f"slot_{slot}", batch, state.with_batch(slot, **written.get))
 
     def last_changes(self) -> DataFrame:
         """The rows that the last batch wrote, with their `DELETED` column."""
@@ -137,7 +148,7 @@ class KeyedTable:
         if matching is not None:
             return newest
         # Without `matching` the base is most of the table, and its unchanged rows stay where they are.
-        return newest.unionByName(drop_keys(narrowed(base), versions.select(self.keys)))
+        return newest.unionByName(drop_keys(narrowed(base), versions.select(self.keys), state.key_bytes))
 
     def _compacted(self, state: _State) -> _State:
         """Fold the pending batches into their buckets. Their deletions stay one turn, so no bucket is empty."""
@@ -145,18 +156,16 @@ class KeyedTable:
         sides |= {bucket: 1 - sides.get(bucket, 1) for bucket in touched}
         rows = self._newest(state, touched).hint("rebalance", _BUCKET)
         self._write_base(rows, _is_one_of([bucket for bucket in touched if sides[bucket]]).cast("int"), "dynamic")
-        return replace(state, base=sorted(sides.items()), pending=[])
+        return replace(state, base=sorted(sides.items()), pending=[], key_bytes=0)
 
     def _bucket_of(self, state: _State) -> Column:
         return F.expr(self._bucket) if self._bucket else F.pmod(F.xxhash64(*self._hashed), state.n_buckets).cast("int")
 
-    def _stored_form(self, rows: DataFrame, state: _State, spread: bool):
-        """Rows in the stored columns and order, and the observation of their `buckets`."""
+    def _stored_form(self, rows: DataFrame, state: _State) -> DataFrame:
+        """Rows in the stored columns."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        rows = rows.to(self._schema[:-1]).withColumn(_BUCKET, self._bucket_of(state))
-        rows = rows.hint("rebalance", _BUCKET) if spread else rows.sortWithinPartitions(_BUCKET, *self.keys)
-        return observed(rows, buckets=F.collect_set(_BUCKET))
+        return rows.to(self._schema[:-1]).withColumn(_BUCKET, self._bucket_of(state))
 
     def _write_base(self, rows: DataFrame, side: Column, overwrite_mode: str) -> None:
         rows = rows.withColumn(_SIDE, side).sortWithinPartitions(_BUCKET, _SIDE, *self.keys)

@@ -1,5 +1,6 @@
 """Tables that take upserts, and the jobs that merge corrections into them."""
 
+import json
 import re
 from urllib.parse import unquote
 
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 from panelmart.errors import LayoutError
 from panelmart.jobs.revising import RevisedMeans, RevisedPanel
 from panelmart.operators.batches import in_batches
-from panelmart.operators.joins import BROADCAST_LIMIT_SETTING
+from panelmart.operators.joins import BROADCAST_LIMIT_SETTING, total_bytes
 from panelmart.plans.common_sql import ZERO_FILLED_MEAN, revised_panel
 from panelmart.plans.revisions import MERGE_REVISIONS_SQL
 from panelmart.session import settings
 from panelmart.sources.keyed_table import DELETED, KeyedTable
 from panelmart.sources.tables import read_panel, read_table
 from panelmart.study import DECADE
-from tests.support import assert_same_rows, frame, panel_row, revision_row, rows_of, run_sql
+from tests.support import assert_same_rows, frame, panel_row, plan_of, revision_row, rows_of, run_sql
 
 
 @pytest.fixture
@@ -89,6 +90,46 @@ def test_a_lookup_finds_the_newest_row_among_stored_and_pending_ones(spark, tabl
         assert rows_of(table.read(matching=wanted)) == [("a", 0), ("b", 1), ("c", 2), ("e", 2)]
 
 
+def last_query(spark) -> int:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+
+def is_broadcast_within(table: KeyedTable, n_keys: int) -> bool:
+    """Whether a read broadcasts the pending keys if the limit has room for so many keys of one letter."""
+    key = changes(table.spark, a=0).select("key")
+    [n_bytes] = key.agg(total_bytes(key)).first()
+    with settings(table.spark, {BROADCAST_LIMIT_SETTING: n_keys * n_bytes}):
+        return "SortMergeJoin" not in plan_of(table.read())
+
+
+def test_a_read_knows_the_size_of_the_pending_keys_without_scanning_them(spark, table):
+    table.compact_every = 3
+    table.initialize(changes(spark, a=0, b=0, z=0))
+    for batch, values in [(0, {"a": 1, "b": None}), (1, {}), (2, {"a": 2, "c": 2}), (2, {"a": 2, "c": 2})]:
+        table.commit(batch, changes(spark, **values))
+    last_write = last_query(spark)
+    rows = table.read()
+    assert last_query(spark) == last_write
+    assert rows_of(rows) == [("a", 2), ("c", 2), ("z", 0)]
+    assert is_broadcast_within(table, 4) and not is_broadcast_within(table, 3)
+
+
+def test_keys_without_a_recorded_size_are_measured_until_the_next_compaction(spark, table, tmp_path):
+    table.initialize(changes(spark, z=0))
+    table.commit(0, changes(spark, a=0, b=0))
+    mark = json.loads((tmp_path / "slot_0/_batch_0").read_text())
+    (tmp_path / "slot_0/_batch_1").write_text(json.dumps({key: mark[key] for key in ("n_buckets", "base", "pending")}))
+    table.commit(2, changes(spark, a=None))
+    assert is_broadcast_within(table, 3) and not is_broadcast_within(table, 2)
+    table.commit(3, changes(spark, c=3))
+    last_write = last_query(spark)
+    rows = table.read()
+    assert last_query(spark) == last_write
+    assert rows_of(rows) == [("b", 0), ("c", 3), ("z", 0)]
+    assert is_broadcast_within(table, 1)
+
+
 def test_a_half_written_batch_is_invisible_until_it_is_written_again(spark, table, tmp_path):
     table.commit(0, changes(spark, a=1))
     unfinished = changes(spark, a=2, b=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
