backfill_refined_history: keep indicator names out of the shuffles

Symptom: Backfilling 24 MB of files still wrote 20 MB of shuffle and read 23 MB.
Evidence: Four shuffles, 19 MB together, carried an indicator name of up to 55 characters in every row. The first also repeated the country and the span for each indicator.
Fix: The first aggregate has one row per country and span, with a column per study indicator. After it an indicator goes by its number, and gets its name back in the result.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 517 -> 434 s, shuffle 1.80 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 554 -> 138 MB; at 6 GB of input CPU 1609 -> 1142 s, shuffle 11.26 -> 0.69 GB, spill 0.91 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 705 -> 138 MB; with hot keys, at 1 GB of input CPU 447 -> 395 s, shuffle 1.51 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 554 -> 136 MB.

@@ -17,16 +17,19 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmart.functions.columns import text_array
 from panelmart.functions.means import zero_filled_mean
-from panelmart.operators.cells import with_all_of
+from panelmart.operators.cells import greatest_per_indicator, with_all_of
 from panelmart.operators.deliveries import is_panel_file, version
 from panelmart.operators.joins import fetch
 from panelmart.operators.ordering import SLICE, Running, Sliced, with_running
 from panelmart.operators.panel_files import SMALL_FILE_BYTES, clean_files
 from panelmart.scratch import materialize_with
-from panelmart.study import BY_NAME
+from panelmart.study import BY_NAME, STUDY, STUDY_INDICATORS
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# An indicator's name would be most of a shuffled row, so its place in `STUDY` stands in for it until the end.
+_PAIR = ("country_name", "indicator_no")
 # A slice is sorted with a column per level, which its shuffled bytes do not show. So it is sized by its rows.
 SPANS_PER_SLICE = 25_000
 
@@ -51,21 +54,21 @@ def published_history(files: DataFrame, minutes: int = 20) -> DataFrame:
     )
     any_is_large = (seen["largest"] or 0) > SMALL_FILE_BYTES
     records = clean_files(fetch(versions, spans, "file_id"), ["file_id", "start", "stop"], spread=any_is_large)
-    means = with_all_of(records, BY_NAME).groupBy(*BY_NAME, "start", "stop").agg(F.max(zero_filled_mean()).alias("mean"))
-    means, counted = materialize_with(means, n_spans=F.count("*"))
+    means, counted = materialize_with(_greatest_per_span(records), n_spans=F.count("*"))
 
     differs = ~F.equal_null("previous.mean", "mean")
     runs = (
         _greatest_in_force(means, counted["n_spans"], n_levels)
-        .with_running(BY_NAME, previous=Running("max", F.struct("refresh", "mean")))
+        .with_running(_PAIR, previous=Running("max", F.struct("refresh", "mean")))
         .where(differs)
-        .with_running(BY_NAME, next_change=Running("min", "refresh", "after"))
+        .with_running(_PAIR, next_change=Running("min", "refresh", "after"))
     )
 
     def time_of(refresh: str) -> str:
         return f"{_EPOCH} + ({refresh} + {first}L) * INTERVAL {minutes} MINUTES"
 
-    return runs.rows.where("mean IS NOT NULL").selectExpr(
+    named = runs.rows.withColumn("indicator_name", F.get(text_array(STUDY_INDICATORS), "indicator_no"))
+    return named.where("mean IS NOT NULL").selectExpr(
         "country_name AS country",
         "indicator_name",
         f"{time_of('refresh')} AS valid_from",
@@ -80,11 +83,19 @@ def _next_refresh(minutes: int) -> Column:
     return F.expr(f"({micros} + pmod(-{micros}, {period}L)) div {period}L")
 
 
+def _greatest_per_span(records: DataFrame) -> DataFrame:
+    """The greatest `mean` of each pair, `start` and `stop`. A country's indicators cross the shuffle in one row."""
+    spans = with_all_of(records, BY_NAME).groupBy("country_name", "start", "stop")
+    wide = spans.agg(*greatest_per_indicator(zero_filled_mean(), STUDY))
+    means = wide.select("country_name", "start", "stop", F.posexplode(F.array(*STUDY)).alias("indicator_no", "mean"))
+    return means.where("mean IS NOT NULL")
+
+
 def _greatest_in_force(means: DataFrame, n_spans: int, n_levels: int) -> Sliced:
     """For each pair and each `refresh` at which one of its spans starts or stops, the greatest `mean` or null."""
-    ends = means.selectExpr(*BY_NAME, "stack(2, start, stop, stop, start) AS (refresh, other_end)", "mean")
+    ends = means.selectExpr(*_PAIR, "stack(2, start, stop, stop, start) AS (refresh, other_end)", "mean")
     n_slices = min(n_spans // SPANS_PER_SLICE + 1, int(means.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sliced = Sliced.along(ends.where(F.col("refresh") < 1 << n_levels), [*BY_NAME, "refresh", "other_end"], n_slices)
+    sliced = Sliced.along(ends.where(F.col("refresh") < 1 << n_levels), [*_PAIR, "refresh", "other_end"], n_slices)
     sliced = _with_greatest_half(sliced, "after", n_levels, next_end=Running("min", "refresh", "after"))
     sliced = _with_greatest_half(sliced, "before", n_levels)
 
@@ -109,4 +120,4 @@ def _with_greatest_half(ends: Sliced, frame: Literal["before", "after"], n_level
         nearest[name] = Running("max", F.when(opens_half & has_level, F.struct(block.alias("block"), "mean")), frame)
         covering.append(F.when(F.col(f"{name}.block") == block, F.col(f"{name}.mean")))
     greatest = F.array_max(F.array(*covering)).alias(f"mean_{frame}")
-    return ends.with_running(BY_NAME, **nearest, **others).select(*ends.rows.columns, *others, greatest)
+    return ends.with_running(_PAIR, **nearest, **others).select(*ends.rows.columns, *others, greatest)

@@ -9,7 +9,7 @@ from panelmart.operators import published_history
 from panelmart.operators.panel_files import SMALL_FILE_BYTES
 from panelmart.plans.deliveries import BACKFILL_REFINED_HISTORY_SQL, backfill_refined_history
 from panelmart.session import settings
-from panelmart.study import INFANT_DEATHS, LIFE_TOTAL
+from panelmart.study import INFANT_DEATHS, LIFE_TOTAL, STUDY_INDICATORS
 from tests.support import assert_same_rows, at, file_row, panel_text, rows_of, run_sql, write_tables
 
 
@@ -42,6 +42,17 @@ def test_a_version_that_comes_twice_counts_once(spark, tmp_path):
     assert rows_of(history) == [("x", LIFE_TOTAL, at(0), at(40), 70), ("x", LIFE_TOTAL, at(40), at(60), 60)]
 
 
+def test_indicators_keep_their_figures_although_their_names_are_never_shuffled(spark, tmp_path, stored_plans):
+    complete = [("x", name, place) for place, name in enumerate(STUDY_INDICATORS)]
+    odd = [("x", LIFE_TOTAL, -1), ("y", INFANT_DEATHS, None), (None, LIFE_TOTAL, 9), ("y", None, 9), ("y", "other", 9)]
+    versions = [file_row(0, "a/panel.csv", panel_text(*complete, *odd)), file_row(1, "a/panel.csv", panel_text(), 20)]
+    history = backfill_refined_history(spark, write_tables(tmp_path, extracted_files=versions))
+    published = [*complete, ("y", INFANT_DEATHS, 0)]
+    assert rows_of(history) == [(country, name, at(0), at(20), value) for country, name, value in published]
+    moved = "".join(re.findall(r"\) (?:Exchange|Sort)\nInput .*", "".join(stored_plans)))
+    assert "country_name#" in moved and "indicator_name#" not in moved
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_lines_are_shuffled_only_if_a_file_is_too_large_for_one_task(spark, tmp_path, stored_plans, is_large):
     other_record = "z" * 1023 + "\n"
